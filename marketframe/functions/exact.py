@@ -16,7 +16,8 @@ _LARGEST_DOUBLE_SAFE_CHANGE = 2**52 // BASIS_POINTS
 def scale_down(value: str, numerator: str, denominator: str) -> Column:
     """``floor(value * numerator / denominator)`` for positive bigints; null if it overflows."""
     product = f"(CAST({value} AS DECIMAL(19, 0)) * {numerator})"
-    return F.expr(f"try_cast(({product} - {product} % {denominator}) / {denominator} AS BIGINT)")
+    quotient = f"try_divide({product} - {product} % {denominator}, {denominator})"
+    return F.expr(f"try_cast({quotient} AS BIGINT)")
 
 
 def _half_even_sql(numerator: str, denominator: str) -> str:

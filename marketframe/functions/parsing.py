@@ -11,9 +11,9 @@ _FORM_DATE = "[0-9]{2}/[0-9]{2}/" + _YEAR
 
 def _unpadded_sql(text: str, pattern: str) -> str:
     """The text without its padding if it matches ``pattern``, else null."""
-    # Most texts have no padding, and testing for a match is much cheaper than extracting one.
+    # Nearly all padding is plain spaces, and testing for a match is cheaper than extracting one.
     padded = rf"r'\A{_PADDING}({pattern}){_PADDING}\z'"
-    return rf"""CASE WHEN {text} RLIKE r'\A{pattern}\z' THEN {text}
+    return rf"""CASE WHEN {text} RLIKE r'\A *+{pattern} *+\z' THEN trim({text})
         WHEN {text} RLIKE {padded} THEN regexp_extract({text}, {padded}) END"""
 
 
@@ -34,7 +34,10 @@ def parse_count(text: str, sql_type: str) -> Column:
 
 def parse_ymd(text: str) -> Column:
     """A real date written as eight ASCII digits, ``yyyyMMdd``."""
-    return F.expr(f"try_to_date({_unpadded_sql(text, _YEAR + '[0-9]{4}')}, 'yyyyMMdd')")
+    digits = _unpadded_sql(text, _YEAR + "[0-9]{4}")
+    # Casting yyyy-MM-dd is several times faster than parsing with a date pattern.
+    dashed = f"overlay(overlay({digits} PLACING '-' FROM 7 FOR 0) PLACING '-' FROM 5 FOR 0)"
+    return F.expr(f"try_cast({dashed} AS DATE)")
 
 
 def parse_date_range(text: str) -> dict[str, Column]:

@@ -8,7 +8,7 @@ dropped. A code's confidences sum to 1, so even the most popular has few rules t
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.operators.skew import lookup_join, salted_join
+from marketframe.operators.skew import lookup_join, number_rows, salted_join
 from marketframe.schemas import SYMBOL_KEY
 from marketframe.session import materialize
 
@@ -50,18 +50,13 @@ def _popular_votes(lists: DataFrame, wanted: DataFrame, places: int) -> DataFram
 
     A list gets as many as it has codes, plus ``places``, which always leaves enough new ones.
     """
-    depth = (wanted.agg(F.max(F.size("codes"))).first()[0] or 0) + places
-    most_watched = Window.partitionBy("market").orderBy(F.desc("count"), "suggestion")
-    popular = (
-        lists.selectExpr("market", "explode(codes) AS suggestion")
-        .groupBy("market", "suggestion")
-        .count()
-        .withColumn("rank", F.row_number().over(most_watched))
-        .where(F.col("rank") <= depth)
-    )
-    ranks = wanted.selectExpr("run_id", "market", f"explode(sequence(1, size(codes) + {places})) AS rank")
-    return salted_join(ranks, popular, ["market", "rank"], ["run_id"]).selectExpr(
-        "run_id", "suggestion", f"{MIN_CONFIDENCE}D / (rank + 1) AS confidence"
+    counts = lists.selectExpr("market", "explode(codes) AS suggestion")
+    counts = counts.groupBy("market", "suggestion").count()
+    popular = number_rows(counts, ["market"], [F.desc("count"), "suggestion"])
+    needed = f"explode(sequence(1L, size(codes) + {places})) AS place"
+    votes = wanted.selectExpr("run_id", "market", needed)
+    return salted_join(votes, popular, ["market", "place"], ["run_id"]).selectExpr(
+        "run_id", "suggestion", f"{MIN_CONFIDENCE}D / (place + 1) AS confidence"
     )
 
 

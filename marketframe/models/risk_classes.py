@@ -55,8 +55,8 @@ def risk_classes(bars: DataFrame, n_classes: int = 4) -> DataFrame:
     if n_classes < 2:
         return points.withColumn("risk_class", F.lit(1))
     scaled = _standardized(points)
-    model = _fit(scaled, n_classes)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    class_numbers = [sorted(centres).index(centre) + 1 for centre in centres]
-    risk_class = F.get(F.lit(class_numbers), "prediction").alias("risk_class")
-    return model.transform(scaled).select(*points.columns, risk_class)
+    classed = _fit(scaled, n_classes).transform(scaled)
+    moves = classed.groupBy("prediction").agg(F.avg("mean_move_pct").alias("move")).collect()
+    calmest_first = [row.prediction for row in sorted(moves, key=lambda row: row.move)]
+    risk_class = F.array_position(F.lit(calmest_first), F.col("prediction")).cast("int")
+    return classed.select(*points.columns, risk_class.alias("risk_class"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.operators.panel import valid_runs, watch_list_panel, with_marks
-from marketframe.operators.skew import WIDE_ROWS_PER_SALT, salted_join
+from marketframe.operators.skew import salted_join, series_join
 from marketframe.session import materialize, write_scratch
 
 MIN_DAYS = 21
@@ -131,7 +131,7 @@ def _positions(members: DataFrame, state: DataFrame) -> DataFrame:
     dot_product = "aggregate(zip_with(unit, path, (u, p) -> u * p), 0D, (s, term) -> s + term)"
     own_share = 1 - KEPT_CORRELATION
     return (
-        salted_join(members, paths, ["run_id"], ["code"], "inner", WIDE_ROWS_PER_SALT)
+        series_join(members, paths, ["run_id"], ["code"])
         .selectExpr(*members.columns, f"{KEPT_CORRELATION}D * {dot_product} AS exposure")
         .selectExpr("*", f"2 / (exposure + sqrt(pow(exposure, 2) + 4 * {own_share}D)) AS position")
     )

@@ -11,7 +11,7 @@ from marketframe.functions.series import reindex
 from marketframe.operators.components import connected_components
 from marketframe.operators.history import close_histories
 from marketframe.operators.prices import positive_closes
-from marketframe.operators.skew import WIDE_ROWS_PER_SALT, salted_join
+from marketframe.operators.skew import salted_join, series_join
 from marketframe.schemas import SYMBOL_KEY
 from marketframe.session import materialize
 
@@ -20,15 +20,21 @@ CODES_PER_TILE = 128
 
 
 def _return_series(bars: DataFrame, min_days: int) -> DataFrame:
-    """The ``dates`` and daily ``returns`` of each symbol that has at least ``min_days`` of them."""
+    """The daily ``returns`` of each symbol that has at least ``min_days`` of them.
+
+    They come with their day numbers (``days``), and again as ``slots`` for every day from the
+    first, in which another symbol's days can be looked up by position.
+    """
+    later, earlier = "slice(closes, 2, size(closes))", "slice(closes, 1, size(closes) - 1)"
     return (
         close_histories(positive_closes(bars))
         .where(f"size(dates) > {min_days}")
         .selectExpr(
             *SYMBOL_KEY,
-            "slice(dates, 2, size(dates)) AS dates",
-            "transform(slice(closes, 2, size(closes)), (price, i) -> price / closes[i] - 1) AS returns",
+            "transform(slice(dates, 2, size(dates)), day -> unix_date(day)) AS days",
+            f"zip_with({later}, {earlier}, (price, previous) -> price / previous - 1) AS returns",
         )
+        .withColumn("slots", reindex("days", "returns", "sequence(days[0], element_at(days, -1))"))
     )
 
 
@@ -74,27 +80,20 @@ def pair_correlations(
     measurable = salted_join(entries, series.select(*SYMBOL_KEY), SYMBOL_KEY, ["run_id"])
     pairs = materialize(watched_pairs(measurable))
 
-    # One side has a slot for every day, so that the other's dates can be looked up by position.
-    every_day = "sequence(unix_date(dates[0]), unix_date(element_at(dates, -1)))"
-    side_a = series.withColumnRenamed("code", "code_a")
-    side_b = series.select(
-        "market",
-        F.col("code").alias("code_b"),
-        F.expr("dates[0] AS first_date"),
-        reindex("transform(dates, day -> unix_date(day))", "returns", every_day).alias("slots"),
-    )
-    with_a = salted_join(pairs, side_a, ["market", "code_a"], ["code_b"], "inner", WIDE_ROWS_PER_SALT)
-    with_both = salted_join(
-        with_a, side_b, ["market", "code_b"], ["code_a"], "inner", WIDE_ROWS_PER_SALT, count_on=pairs
-    )
+    side_a = series.selectExpr("market", "code AS code_a", "days", "returns")
+    side_b = series.selectExpr("market", "code AS code_b", "days[0] AS first_day", "slots")
+    with_a = series_join(pairs, side_a, ["market", "code_a"], ["code_b"])
+    with_both = series_join(with_a, side_b, ["market", "code_b"], ["code_a"], count_on=pairs)
+    # The built-in corr raises an error on a constant series.
+    pearson = "try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))"
     return (
         with_both.selectExpr("*", "posexplode(returns) AS (i, x)")
-        .selectExpr(*pairs.columns, "x", "get(slots, datediff(dates[i], first_date)) AS y")
+        .selectExpr(*pairs.columns, "x", "get(slots, days[i] - first_day) AS y")
         .where("y IS NOT NULL")
         .groupBy(*pairs.columns)
         .agg(
             F.expr("count(*) AS n_days"),
-            F.expr("if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation"),
+            F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS correlation"),
         )
         .where(F.col("n_days") >= min_days)
     )

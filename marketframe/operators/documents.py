@@ -11,7 +11,7 @@ from marketframe.functions.display import (
     ymd_number,
 )
 from marketframe.operators.metrics import headline_figures
-from marketframe.operators.skew import number_rows
+from marketframe.operators.skew import number_rows, salted_join
 from marketframe.schemas import SYMBOL_KEY
 
 CATALOG_FRAGMENTS = 1024
@@ -136,7 +136,7 @@ def backtest_documents(normalized: DataFrame, daily: DataFrame) -> DataFrame:
 def report_table(figures: DataFrame, panel: DataFrame, symbols: DataFrame) -> DataFrame:
     """Each run's figures as display text, labelled with its first member."""
     leads = panel.where("is_lead").select("run_id", *SYMBOL_KEY)
-    named = leads.join(symbols.select(*SYMBOL_KEY, "symbol_name"), SYMBOL_KEY, "left")
+    named = salted_join(leads, symbols, SYMBOL_KEY, ["run_id"], "left")
     return figures.join(named, "run_id").select(
         "run_id",
         symbol_label("code", "symbol_name").alias("lead_label"),

@@ -31,7 +31,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
     """Add ``trade_date``, the six numbers, ``bad_fields`` and the line's first fault as ``reason``.
 
     An unreadable field becomes null and is named in ``bad_fields``; a number that was sent as null
-    is merely missing. ``reason`` is null for usable lines.
+    is merely missing. ``reason`` is null for a line without faults.
     """
     numbers = [parse_integer(text).alias(name) for name, text in NUMBER_TEXTS.items()]
     typed = F.struct(parse_ymd("date_text").alias("trade_date"), *numbers)
@@ -41,7 +41,6 @@ def type_lines(lines: DataFrame) -> DataFrame:
     ]
     bad_fields = f"concat_ws(',', if(trade_date IS NULL, 'date_text', NULL), {', '.join(bad_numbers)})"
     reason = """CASE
-        WHEN adjusted != 0 THEN 'adjusted'
         WHEN trade_date IS NULL THEN 'bad_date'
         WHEN bad_fields != '' THEN 'bad_number'
         WHEN trade_date > as_of THEN 'after_as_of' END"""
@@ -55,7 +54,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
 
 def readable_lines(lines: DataFrame) -> DataFrame:
     """Typed lines, raw or adjusted, that are well formed and not dated after their base date."""
-    return type_lines(lines).where("bad_fields = '' AND trade_date <= as_of")
+    return type_lines(lines).where("reason IS NULL")
 
 
 def usable_lines(lines: DataFrame) -> DataFrame:
@@ -75,9 +74,9 @@ def flag_known(lines: DataFrame, symbols: DataFrame, line_key: Sequence[str]) ->
 
 
 def rejected_lines(lines: DataFrame, symbols: DataFrame, line_key: Sequence[str]) -> DataFrame:
-    """The lines that are not accepted, with their texts and a ``reason``."""
+    """The malformed, future-dated and orphan lines, with their texts and a ``reason``."""
     reason = F.expr("coalesce(reason, if(is_known, NULL, 'unknown_symbol'))")
-    judged = type_lines(flag_known(lines, symbols, line_key)).withColumn("reason", reason)
+    judged = flag_known(type_lines(lines), symbols, line_key).withColumn("reason", reason)
     return judged.where("reason IS NOT NULL")
 
 
@@ -91,19 +90,24 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     return last_per_key(usable_lines(lines), BAR_KEY, LINE_ORDER, BAR_NUMBERS)
 
 
-def unseen_bars(incoming: DataFrame, bars: DataFrame) -> DataFrame:
-    """The incoming bars that are not stored, including those that fill older holes."""
-    return incoming.join(bars, BAR_KEY, "left_anti")
+def unseen_bars(feed_rows: DataFrame, symbols: DataFrame, bars: DataFrame) -> DataFrame:
+    """The first accepted version of each bar that is not stored, even if it fills an older hole."""
+    return of_known_symbols(first_versions(feed_rows).join(bars, BAR_KEY, "left_anti"), symbols)
 
 
-def bars_after_high_water(incoming: DataFrame, bars: DataFrame) -> DataFrame:
-    """The incoming bars newer than their symbol's newest stored bar.
+def bars_after_high_water(
+    lines: DataFrame, symbols: DataFrame, bars: DataFrame, order: Sequence[str]
+) -> DataFrame:
+    """The first accepted version of each bar that is newer than its symbol's newest stored bar.
 
     Cheaper than ``unseen_bars``, as only one row per stored symbol is shuffled, but holes stay.
     """
     marks = bar_coverage(bars).selectExpr(*SYMBOL_KEY, "last_date AS high_water")
-    marked = incoming.join(marks, SYMBOL_KEY, "left")
-    return marked.where("high_water IS NULL OR trade_date > high_water").drop("high_water")
+    return (
+        of_known_symbols(first_versions(lines, order), symbols)
+        .join(marks, SYMBOL_KEY, "left")
+        .where("high_water IS NULL OR trade_date > high_water")
+    )
 
 
 def changed_bars(incoming: DataFrame, bars: DataFrame) -> DataFrame:
@@ -118,7 +122,8 @@ def changed_bars(incoming: DataFrame, bars: DataFrame) -> DataFrame:
 
 def line_verdicts(feed_rows: DataFrame, symbols: DataFrame, bars: DataFrame) -> DataFrame:
     """What a load would do with each line: a fault, unknown_symbol, stored, duplicate or new."""
-    lines = materialize(type_lines(feed_rows).select(*BAR_KEY, *LINE_ORDER, "reason").distinct())
+    reason = "if(adjusted != 0, 'adjusted', reason) AS reason"
+    lines = materialize(type_lines(feed_rows).selectExpr(*BAR_KEY, *LINE_ORDER, reason).distinct())
     usable = lines.where("reason IS NULL")
     per_bar = (
         first_per_key(usable, BAR_KEY, LINE_ORDER)

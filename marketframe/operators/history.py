@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.series import count_before
-from marketframe.operators.skew import WIDE_ROWS_PER_SALT, salted_join
+from marketframe.operators.skew import series_join
 from marketframe.schemas import SYMBOL_KEY
 
 
@@ -34,10 +34,9 @@ def attach_history(requests: DataFrame, bars: DataFrame, row_id: Sequence[str])
         F.expr("min(start_date) AS wanted_from"), F.expr("max(end_date) AS wanted_to")
     )
     wanted = bars.join(demand, SYMBOL_KEY).where("trade_date BETWEEN wanted_from AND wanted_to")
-    histories = close_histories(wanted)
-    in_range = "n_before + 1, greatest(n_through - n_before, 0)"
+    in_range = "n_before + 1, if(start_date <= end_date, n_through - n_before, 0)"
     return (
-        salted_join(requests, histories, SYMBOL_KEY, row_id, "left", WIDE_ROWS_PER_SALT)
+        series_join(requests, close_histories(wanted), SYMBOL_KEY, row_id, "left")
         .withColumns(
             {
                 "n_before": count_before("dates", "start_date"),

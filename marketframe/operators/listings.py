@@ -49,15 +49,13 @@ def attach_names(codes: DataFrame, code_names: DataFrame) -> DataFrame:
 
 
 def symbol_candidates(listed: DataFrame, code_names: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Listed symbols that the master lacks, as master rows with a ``reason`` if they are unfit."""
+    """Listed symbols that the master lacks, with their names and a ``reason`` if they are unfit."""
     reason = f"""CASE
         WHEN length(code) > {MAX_CODE_LENGTH} THEN 'code_too_long'
         WHEN symbol_name IS NULL THEN 'name_missing'
         WHEN length(symbol_name) > {MAX_NAME_LENGTH} THEN 'name_too_long' END"""
     unseen = listed.join(symbols, SYMBOL_KEY, "left_anti")
-    return attach_names(unseen, code_names).selectExpr(
-        "*", "date(NULL) AS first_date", "date(NULL) AS last_date", f"{reason} AS reason"
-    )
+    return attach_names(unseen, code_names).withColumn("reason", F.expr(reason))
 
 
 def stored_codes(symbols: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ FIGURES = ["final_money", "total_return_pct", "mdd_pct", "best_day_pct", "worst_
 TRADING_DAYS_PER_YEAR = 252
 
 _BY_DAY = f"({BY_PORTFOLIO} ORDER BY trade_date)"
+_SO_FAR = f"({BY_PORTFOLIO} ORDER BY trade_date ROWS UNBOUNDED PRECEDING)"
 
 
 def daily_returns(curve: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def daily_returns(curve: DataFrame) -> DataFrame:
     daily_return = F.when(is_invested, change_pct("equity", "previous")).otherwise(0.0)
     return (
         curve.selectExpr(
-            "*", f"lag(equity) OVER {_BY_DAY} AS previous", f"max(equity) OVER {_BY_DAY} AS peak"
+            "*", f"lag(equity) OVER {_BY_DAY} AS previous", f"max(equity) OVER {_SO_FAR} AS peak"
         )
         .withColumns(
             {"daily_return_pct": daily_return, "drawdown_pct": change_pct("equity", "peak")}
@@ -90,16 +91,17 @@ def drawdown_trace(daily: DataFrame) -> DataFrame:
     The peak is remembered when a fall starts or recovers. A fall is settled when it recovers, or
     on the last day if it is still open.
     """
-    since_peak = f"({BY_PORTFOLIO}, peak ORDER BY trade_date)"
+    # The peak never falls, so this is the lowest equity since the present peak was set.
+    low = f"-(max(struct(peak, -equity AS negated)) OVER {_SO_FAR}).negated"
     settled = """CASE
         WHEN peak > before.peak AND before.low < before.peak THEN before
         WHEN is_last_day AND low < peak THEN struct(low, peak) END"""
 
     def latest(value: str) -> str:
-        return f"last({value}) IGNORE NULLS OVER {_BY_DAY}"
+        return f"last({value}) IGNORE NULLS OVER {_SO_FAR}"
 
     return (
-        daily.selectExpr("*", f"min(equity) OVER {since_peak} AS low")
+        daily.selectExpr("*", f"{low} AS low")
         .selectExpr(
             "*",
             f"lag(struct(low, peak)) OVER {_BY_DAY} AS before",
@@ -112,8 +114,8 @@ def drawdown_trace(daily: DataFrame) -> DataFrame:
             "trade_date",
             "equity",
             f"{latest('if(low < peak OR settled IS NOT NULL, peak, NULL)')} AS peak",
-            f"coalesce({latest('settled.low')}, first(equity) OVER {_BY_DAY}) AS trough",
-            f"coalesce(min(depth_pct) OVER {_BY_DAY}, 0D) AS mdd_pct",
+            f"coalesce({latest('settled.low')}, first(equity) OVER {_SO_FAR}) AS trough",
+            f"coalesce(min(depth_pct) OVER {_SO_FAR}, 0D) AS mdd_pct",
         )
     )
 
@@ -141,7 +143,7 @@ def monthly_returns(curve: DataFrame) -> DataFrame:
 
 def risk_stats(daily: DataFrame) -> DataFrame:
     """Best and worst date, yearly volatility, Sharpe ratio and the longest spell below a peak."""
-    last_day_at_peak = f"max(if(equity = peak, day_no, NULL)) OVER {_BY_DAY}"
+    last_day_at_peak = f"max(if(equity = peak, day_no, NULL)) OVER {_SO_FAR}"
     yearly_mean = f"double(sum_bps) / 100 / (n_days - 1) * {TRADING_DAYS_PER_YEAR}"
     return (
         daily.selectExpr("*", f"row_number() OVER {_BY_DAY} AS day_no")

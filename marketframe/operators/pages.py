@@ -17,6 +17,7 @@ PAGE_LINE_ORDER = ["received_at", *PAGE_LINE_KEY]
 _HAS_MORE = "(next_flag <=> '2')"
 # The values by which a line is recognized as one of a symbol's stored bars.
 _QUOTE = ["trade_date", "close_price", "volume"]
+_SORTED_QUOTES = f"sort_array(collect_list(struct({', '.join(_QUOTE)})))"
 
 
 def page_lines(pages: DataFrame) -> DataFrame:
@@ -35,26 +36,27 @@ def page_lines(pages: DataFrame) -> DataFrame:
 
 def fetch_completeness(pages: DataFrame) -> DataFrame:
     """Per fetch: whether its chain of pages is whole, and else the first page to ask for again."""
-    place = f"count_if(page_no > 0) OVER (PARTITION BY {', '.join(FETCH.names)} ORDER BY page_no)"
-    is_complete = "coalesce(final_page <= n_unbroken, false)"
+    # The first absent page is page 1 or follows a present one, so these get a row without an id.
+    slots = "stack(3, bigint(page_no), page_id, page_no + 1L, NULL, 1L, NULL) AS (page_no, page_id)"
+    is_complete = "coalesce(final_page < first_absent, false)"
     return (
-        pages.groupBy(*FETCH.names, "page_no")
+        pages.selectExpr(*FETCH.names, "next_flag", slots)
+        .groupBy(*FETCH.names, "page_no")
         .agg(
-            F.expr("count(DISTINCT page_id) - 1 AS n_retries"),
-            F.expr(f"bool_or(NOT {_HAS_MORE}) AS is_final"),
+            F.expr("count(DISTINCT page_id) AS n_replies"),
+            F.expr(f"bool_or(page_id IS NOT NULL AND NOT {_HAS_MORE}) AS is_final"),
         )
-        .selectExpr("*", f"page_no > 0 AND page_no = {place} AS is_unbroken")
         .groupBy(*FETCH.names)
         .agg(
-            F.expr("int(count(*)) AS n_pages"),
-            F.expr("int(sum(n_retries)) AS n_retries"),
-            F.expr("min(page_no) FILTER (WHERE is_final) AS final_page"),
-            F.expr("int(count_if(is_unbroken)) AS n_unbroken"),
+            F.expr("int(count_if(n_replies > 0)) AS n_pages"),
+            F.expr("int(sum(greatest(n_replies - 1, 0))) AS n_retries"),
+            F.expr("int(min(page_no) FILTER (WHERE is_final)) AS final_page"),
+            F.expr("int(min(page_no) FILTER (WHERE n_replies = 0 AND page_no > 0)) AS first_absent"),
         )
         .selectExpr(
-            "* EXCEPT (n_unbroken)",
+            "* EXCEPT (first_absent)",
             f"{is_complete} AS is_complete",
-            f"if({is_complete}, NULL, n_unbroken + 1) AS resume_page",
+            f"if({is_complete}, NULL, first_absent) AS resume_page",
         )
     )
 
@@ -64,12 +66,13 @@ def misfiled_pages(pages: DataFrame, bars: DataFrame) -> DataFrame:
 
     Lines are compared as quotes of date, close and volume. Joining all quotes to all bars would
     pair up every page and symbol that share a common quote. Instead, pages that their own symbol
-    explains are set aside, equal pages are examined once, and only against symbols that can win.
+    explains are set aside, equal pages and equal symbols are examined once, and a page only against
+    symbols that can win.
     """
     stored = bars.where("close_price > 0 AND volume > 0").select(*SYMBOL_KEY, *_QUOTE)
     suspects = materialize(_suspect_pages(pages, stored))
     quotes = suspects.selectExpr("content_id", "n_needed", "inline(quotes)").distinct()
-    holders = materialize(stored.join(quotes.select(*_QUOTE).distinct(), _QUOTE, "left_semi"))
+    holders = materialize(_distinct_holders(quotes, stored))
     matches = (
         _possible_owners(quotes, holders)
         .join(quotes, "content_id")
@@ -98,13 +101,27 @@ def _suspect_pages(pages: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(
             F.expr("int(count(*)) AS n_compared"),
             F.expr("greatest(ceil(count(*) / 2), count(is_own) + 1) AS n_needed"),
-            F.sort_array(F.collect_list(F.struct(*_QUOTE))).alias("quotes"),
+            F.expr(f"{_SORTED_QUOTES} AS quotes"),
         )
         .where("n_needed <= n_compared")
         .selectExpr("*", "unhex(sha2(to_json(struct(n_needed, quotes)), 256)) AS content_id")
     )
 
 
+def _distinct_holders(quotes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored bars that show one of ``quotes``.
+
+    Symbols that hold the very same ones tie on every page, so only the lowest of them is kept.
+    """
+    holdings = (
+        stored.join(quotes.select(*_QUOTE), _QUOTE, "left_semi")
+        .groupBy(*SYMBOL_KEY)
+        .agg(F.expr(f"{_SORTED_QUOTES} AS quotes"))
+    )
+    lowest = first_per_key(holdings, ["quotes"], SYMBOL_KEY)
+    return lowest.selectExpr(*SYMBOL_KEY, "inline(quotes)")
+
+
 def _possible_owners(quotes: DataFrame, holders: DataFrame) -> DataFrame:
     """The symbols that may hold ``n_needed`` of a page's quotes.
 

@@ -86,7 +86,7 @@ def _align(members: DataFrame) -> DataFrame:
         )
     )
     return (
-        members.join(calendars, ["run_id", "shard"])
+        members.join(calendars.hint("merge"), ["run_id", "shard"])
         .withColumn("closes", reindex("dates", "closes", "days"))
         .selectExpr(
             "* EXCEPT (dates, closes, shard, lead_pos)",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.exact import BASIS_POINTS
 from marketframe.operators.panel import with_marks
-from marketframe.operators.skew import WIDE_ROWS_PER_SALT, salted_join
+from marketframe.operators.skew import series_join
 
 PORTFOLIO = ["run_id", "timing_period", "top_k"]
 BY_PORTFOLIO = f"PARTITION BY {', '.join(PORTFOLIO)}"
@@ -36,7 +36,7 @@ def price_picks(picks: DataFrame, panel: DataFrame, fill_delay: int = 0) -> Data
     )
     series = with_marks(panel).select("run_id", "pos", "code", "closes", "marks")
     return (
-        dated.join(series, ["run_id", "pos"])
+        dated.join(series.hint("merge"), ["run_id", "pos"])
         .where("buy_idx < size(closes)")
         .selectExpr(
             *PORTFOLIO,
@@ -94,7 +94,7 @@ def compound(portfolios: DataFrame, priced_picks: DataFrame, charge_bps: int = 0
         (so_far, picks) -> concat(so_far, array({next_wealth})))"""
     per_epoch = "posexplode(arrays_zip(buy_idx, sell_idx, picks, wealth)) AS (epoch, fields)"
     funded = (
-        portfolios.join(_rebalances(priced_picks), PORTFOLIO, "left")
+        portfolios.join(_rebalances(priced_picks).hint("merge"), PORTFOLIO, "left")
         .withColumn("rebalances", F.expr(f"concat({opening}, coalesce(rebalances, array()))"))
         .selectExpr(
             *PORTFOLIO,
@@ -147,6 +147,38 @@ def purchases(epochs: DataFrame) -> DataFrame:
     return held.where("shares IS NOT NULL")
 
 
+def buy_orders(epochs: DataFrame) -> DataFrame:
+    """Every purchase, with the rebalance and the rank that led to it."""
+    return purchases(epochs).selectExpr(
+        "run_id",
+        "epoch",
+        "bought_on AS trade_date",
+        "pos",
+        "code",
+        "pick_rank",
+        "price",
+        "shares",
+        "price * shares AS amount",
+    )
+
+
+def sell_orders(epochs: DataFrame) -> DataFrame:
+    """Every sale, with the purchase that it closes and the gain realized before charges."""
+    sold = purchases(epochs).where("sold_on IS NOT NULL")
+    return sold.withColumn("gain", F.expr("try_multiply(exit_price - price, shares)")).selectExpr(
+        "run_id",
+        "epoch + 1 AS epoch",
+        "sold_on AS trade_date",
+        "pos",
+        "code",
+        "bought_on",
+        "exit_price AS price",
+        "shares",
+        "try_multiply(exit_price, shares) AS amount",
+        "gain",
+    )
+
+
 def trade_ledger(epochs: DataFrame) -> DataFrame:
     """Every trade, numbered per run by date, then sales in purchase order, then buys by rank."""
     legs = """array(
@@ -244,7 +276,7 @@ def buy_and_hold_curve(panel: DataFrame) -> DataFrame:
     counts = bought.groupBy("run_id").agg(F.expr("int(count(*)) AS n_held"))
     gain = "try_sum(try_multiply(initial_money div n_held div price, mark - price))"
     return (
-        with_marks(salted_join(bought, counts, ["run_id"], ["pos"], "inner", WIDE_ROWS_PER_SALT))
+        with_marks(series_join(bought, counts, ["run_id"], ["pos"]))
         .selectExpr("run_id", "initial_money", "n_held", "closes[0] AS price", "days", "marks")
         .selectExpr("*", "inline(arrays_zip(days, marks)) AS (trade_date, mark)")
         .groupBy("run_id", "initial_money", "n_held", "trade_date")

@@ -26,7 +26,7 @@ def close_moves(bars: DataFrame) -> DataFrame:
     return positive_closes(bars).selectExpr(
         "*",
         f"lag(close_price) OVER {BY_DATE} AS previous",
-        f"max(close_price) OVER {BY_DATE} AS peak",
+        f"max(close_price) OVER ({BY_SYMBOL} ORDER BY trade_date ROWS UNBOUNDED PRECEDING) AS peak",
     ).selectExpr("*", "close_price / previous AS ratio")
 
 
@@ -121,7 +121,8 @@ def adjusted_history(feed_rows: DataFrame, bars: DataFrame) -> DataFrame:
         .selectExpr(*BAR_KEY, "close_price AS rescaled")
     )
     anchor = "if(rescaled > 0 AND close_price > 0, struct(trade_date, rescaled, close_price), NULL)"
-    next_anchor = f"last({anchor}) IGNORE NULLS OVER ({BY_SYMBOL} ORDER BY trade_date DESC)"
+    from_here_on = f"({BY_SYMBOL} ORDER BY trade_date DESC ROWS UNBOUNDED PRECEDING)"
+    next_anchor = f"last({anchor}) IGNORE NULLS OVER {from_here_on}"
     adjusted_close = F.when(F.expr("anchor IS NULL"), F.col("close_price")).otherwise(
         scale_down("close_price", "anchor.rescaled", "anchor.close_price")
     )

@@ -30,7 +30,7 @@ def period_samples(panel: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode_outer(sampled) AS (sample_no, day_idx)")
         .where("day_idx IS NOT NULL")
         .selectExpr(
-            "* EXCEPT (days, closes, sampled, sample_no)",
+            "* EXCEPT (days, closes, sampled)",
             "days[day_idx] AS trade_date",
             "closes[day_idx] AS close_price",
             "closes[get(sampled, sample_no - 1)] AS base_price",
@@ -45,7 +45,7 @@ def period_returns(samples: DataFrame) -> DataFrame:
 
 def momentum_signals(panel: DataFrame) -> DataFrame:
     """The samples that have a momentum."""
-    return period_returns(period_samples(panel).where("base_price IS NOT NULL"))
+    return period_returns(period_samples(panel).where("sample_no > 0"))
 
 
 def rebalance_schedule(

@@ -2,23 +2,25 @@
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.session import materialize
 
-# Bounds the broadcast list of hot keys. Any key beyond it holds under a ten-thousandth of the rows.
+# A key is hot beyond this many rows: plain rows, and rows that each pick up a time series.
+ROWS_PER_SALT = 20_000
+SERIES_PER_SALT = 500
+# More pieces of one key than this per shuffle partition would not balance the tasks any better.
+SALTS_PER_PARTITION = 4
+
+# The limits of all explicit broadcasts. A key that is not among the hottest MAX_HOT_KEYS holds
+# less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
-# Bounds the broadcast in key_filter: a million 8-byte hashes.
 MAX_BROADCAST_HASHES = 1_000_000
-# Bounds the broadcast in lookup_join.
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 32
 
-# How many rows of one key a task takes: plain rows, and rows that carry a price history.
-THIN_ROWS_PER_SALT = 200_000
-WIDE_ROWS_PER_SALT = 1_000
-
 
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str] = ()
@@ -36,45 +38,83 @@ def last_per_key(
     return rows.groupBy(*key).agg(winner).select(*key, "winner.*")
 
 
+def _hot_keys(rows: DataFrame, key: Sequence[str], rows_per_salt: int) -> DataFrame | None:
+    """The ``key_hash`` of each hot key and its number of pieces, or None if no key is hot."""
+    spark = rows.sparkSession
+    max_salts = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hottest = (
+        rows.groupBy(F.xxhash64(*key).alias("key_hash"))
+        .count()
+        .where(f"count > {rows_per_salt}")
+        .orderBy(F.desc("count"))
+        .selectExpr("key_hash", f"least(ceil(count / {rows_per_salt}), {max_salts}) AS n_salts")
+        .take(MAX_HOT_KEYS)
+    )
+    if not hottest:
+        return None
+    return spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in hottest]))
+
+
+def _join_in_pieces(
+    many: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    row_id: Sequence[str],
+    how: str,
+    hot_keys: DataFrame | None,
+    strategy: str | None = None,
+) -> DataFrame:
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        sized = side.join(F.broadcast(hot_keys), F.xxhash64(*key) == F.col("key_hash"), "left")
+        return sized.selectExpr("* EXCEPT (key_hash, n_salts)", f"{salt} AS salt")
+
+    join_key = list(key)
+    if hot_keys is not None:
+        many = with_salt(many, f"pmod(xxhash64({', '.join(row_id)}), coalesce(n_salts, 1))")
+        lookup = with_salt(lookup, "explode(sequence(0L, coalesce(n_salts, 1) - 1))")
+        join_key.append("salt")
+    return many.join(lookup.hint(strategy) if strategy else lookup, join_key, how).drop("salt")
+
+
 def salted_join(
     many: DataFrame,
     lookup: DataFrame,
     key: Sequence[str],
     row_id: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = THIN_ROWS_PER_SALT,
-    count_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``many`` to ``lookup``, splitting each hot key into pieces of about ``rows_per_salt``.
-
-    The rows of a hot key are dealt out by the hash of ``row_id``, and only that key's ``lookup``
-    rows are copied. The result is that of the plain inner or left join. Adaptive execution alone is
-    not enough: it goes by input bytes, so it misses small rows that each pick up a whole history,
-    and it cannot split a join that an aggregate feeds directly.
+    """An inner or left join in which no task takes all the rows that ``many`` has for a hot key.
 
-    ``count_on`` may give a table with the same keys as ``many`` that is cheaper to count.
+    The keys are counted first. A hot key's rows are dealt out by the hash of ``row_id``, and only
+    its ``lookup`` rows are copied. Adaptive execution cannot split a join that feeds or is fed by
+    an aggregate, as most of these are.
     """
-    key_hash = f"xxhash64({', '.join(key)})"
-    hot_keys = (
-        (many if count_on is None else count_on)
-        .groupBy(F.expr(f"{key_hash} AS key_hash"))
-        .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS n_salts"))
-        .where("n_salts > 1")
-        .orderBy(F.desc("n_salts"), "key_hash")
-        .limit(MAX_HOT_KEYS)
-    )
+    return _join_in_pieces(many, lookup, key, row_id, how, _hot_keys(many, key, ROWS_PER_SALT))
 
-    def with_salt(side: DataFrame, salt: str) -> DataFrame:
-        counted = side.join(F.broadcast(hot_keys), F.expr(f"{key_hash} = key_hash"), "left")
-        return counted.selectExpr("* EXCEPT (key_hash, n_salts)", f"{salt} AS salt")
 
-    dealt = with_salt(many, f"pmod(xxhash64({', '.join(row_id)}), coalesce(n_salts, 1))")
-    copied = with_salt(lookup, "explode(sequence(0L, coalesce(n_salts, 1) - 1))")
-    return dealt.join(copied, [*key, "salt"], how).drop("salt")
+def series_join(
+    many: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "inner",
+    count_on: DataFrame | None = None,
+) -> DataFrame:
+    """A ``salted_join`` whose rows each end up with a whole time series, and so weigh far more.
+
+    Series compress too well for Spark to judge their size, so neither side is broadcast.
+    ``count_on`` may give a table with the same keys as ``many`` that is cheaper to count.
+    """
+    hot_keys = _hot_keys(many if count_on is None else count_on, key, SERIES_PER_SALT)
+    return _join_in_pieces(many, lookup, key, row_id, how, hot_keys, strategy="merge")
 
 
 def lookup_join(
-    many: DataFrame, lookup: DataFrame, key: Sequence[str], row_id: Sequence[str], how: str
+    many: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Measure ``lookup``, then broadcast it if it is small and use ``salted_join`` if not."""
     row_bytes = f"octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}"
@@ -84,7 +124,7 @@ def lookup_join(
 
 
 def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that sheds a large table's rows with other keys than ``wanted``, before a shuffle.
+    """A function that sheds the rows with other keys than ``wanted`` before a table is shuffled.
 
     Only a prefilter: other keys may remain, with all their rows, and all do when ``wanted`` has too
     many keys to broadcast. ``wanted`` is counted here, so it should be cheap to read.
@@ -115,11 +155,10 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     plus the group's rows in earlier ones. Range bounds are sampled, so the sorted rows are
     materialized before they are read twice.
     """
-    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     sliced = materialize(
-        ranged.withColumns(
-            {"slice_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
-        )
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumns({"slice_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()})
     )
     whole_group = Window.partitionBy(*group)
     rows_before = F.sum("n_rows").over(whole_group.orderBy("slice_no")) - F.col("n_rows")

@@ -45,13 +45,6 @@ def worklist_table(night: str) -> TableSpec:
     return TableSpec(f"worklists/{night}", columns, SYMBOL_KEY, ["market"])
 
 
-def adopt_tables(store: Store, symbols: DataFrame, bars: DataFrame) -> None:
-    """Make an existing master and bar table the store's content."""
-    run_together(
-        store.spark, lambda: store.symbols.replace(symbols), lambda: store.bars.replace(bars)
-    )
-
-
 def add_symbols(store: Store, candidates: DataFrame, load_id: str | None = None) -> None:
     """Append the fit ``symbol_candidates`` to the master and quarantine the others."""
     run_together(
@@ -76,18 +69,18 @@ def record_coverage(store: Store, bars: DataFrame | None = None) -> None:
 
 
 def quarantine_lines(store: Store, lines: DataFrame, table: TableSpec = REJECTED_LINES) -> None:
-    """Keep the lines that no load accepts, with their texts and the reason."""
+    """Keep the faulty lines with the reason. Sound adjusted lines are just not meant for loading."""
     store.table(table).insert_new(feed.rejected_lines(lines, store.symbols.read(), table.key))
 
 
 def _append_unseen(
     store: Store, feed_rows: DataFrame, symbols: DataFrame, load_id: str | None
 ) -> None:
-    unseen = feed.unseen_bars(feed.first_versions(feed_rows), store.bars.read())
+    unseen = feed.unseen_bars(feed_rows, symbols, store.bars.read())
     run_together(
         store.spark,
         lambda: quarantine_lines(store, feed_rows),
-        lambda: store.bars.append(feed.of_known_symbols(unseen, symbols), load_id),
+        lambda: store.bars.append(unseen, load_id),
     )
 
 
@@ -102,11 +95,11 @@ def load_bars(
 def load_newer_bars(store: Store, bar_pages: DataFrame, load_id: str | None = None) -> None:
     """Store only those bars of the pages that are newer than their symbol's newest stored bar."""
     lines = pages.page_lines(bar_pages)
-    newer = feed.bars_after_high_water(feed.first_versions(lines, PAGE_LINE_ORDER), store.bars.read())
+    newer = feed.bars_after_high_water(lines, store.symbols.read(), store.bars.read(), PAGE_LINE_ORDER)
     run_together(
         store.spark,
         lambda: quarantine_lines(store, lines, REJECTED_PAGE_LINES),
-        lambda: store.bars.append(feed.of_known_symbols(newer, store.symbols.read()), load_id),
+        lambda: store.bars.append(newer, load_id),
     )
     record_coverage(store)
 

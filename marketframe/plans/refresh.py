@@ -33,27 +33,28 @@ def _results(runs: DataFrame, bars: DataFrame) -> DataFrame:
 def load_and_refresh(store: Store, runs: DataFrame, feed_rows: DataFrame, load_id: str) -> DataFrame:
     """Load the feed, then recompute only the runs that its new bars touch.
 
-    The first call also writes the results of all runs on the bars as they were. To resume after a
+    Runs that have no stored result yet first get one on the bars as they were. To resume after a
     stop, call again with the same ``load_id``. Returns the touched runs' results as written, with
     their ``old_final_money``.
     """
     results = store.table(RUN_RESULTS)
-    earlier_bars = store.bars.read_with_origin().where(F.col("load_id") != load_id)
 
-    def ensure_results() -> DataFrame:
-        if not results.exists():
-            results.replace(_results(runs, earlier_bars))
-        return results.read().selectExpr("run_id", "final_money AS old_final_money")
+    def fill_in_results() -> None:
+        missing = materialize(runs.join(results.read(), "run_id", "left_anti"))
+        if not missing.isEmpty():
+            results.append(_results(missing, store.bars.read_without(load_id)))
 
-    def recompute() -> tuple[DataFrame, DataFrame]:
+    def load_and_recompute() -> DataFrame:
         load_bars(store, feed_rows, load_id=load_id)
         touched = materialize(touched_runs(runs, store.bars.read_load(load_id)))
-        return touched, _results(touched, store.bars.read())
+        counts = touched.select("run_id", "n_new_bars")
+        return materialize(counts.join(_results(touched, store.bars.read()), "run_id"))
 
-    old, (touched, new) = run_together(store.spark, ensure_results, recompute)
-    results.upsert(new, load_id)
+    _, recomputed = run_together(store.spark, fill_in_results, load_and_recompute)
+    results.upsert(recomputed, load_id)
+    old = results.read_without(load_id).selectExpr("run_id", "final_money AS old_final_money")
     return (
-        touched.select("run_id", "n_new_bars")
-        .join(old, "run_id", "left")
+        recomputed.select("run_id", "n_new_bars")
+        .join(old, "run_id")
         .join(results.read_load(load_id).drop("initial_money"), "run_id")
     )

@@ -11,7 +11,7 @@ from marketframe.operators import metrics, portfolio
 from marketframe.operators.metrics import FIGURES
 from marketframe.operators.panel import market_panel, watch_list_panel
 from marketframe.operators.signals import Trigger, momentum_rank, momentum_top_k
-from marketframe.operators.skew import WIDE_ROWS_PER_SALT, salted_join, top_per_group
+from marketframe.operators.skew import salted_join, series_join, top_per_group
 from marketframe.plans.backtest import Backtest, Rules, daily_results
 from marketframe.schemas import BAR_KEY
 from marketframe.session import materialize
@@ -164,7 +164,7 @@ def walk_forward(
         .where("place = 1")
         .selectExpr("run_id", "top_k", "timing_period", "total_return_pct AS train_return_pct")
     )
-    tuned = salted_join(testing, chosen, ["run_id"], ["pos"], "inner", WIDE_ROWS_PER_SALT)
+    tuned = series_join(testing, chosen, ["run_id"], ["pos"])
     tested = Backtest(materialize(tuned)).figures.selectExpr(
         "run_id",
         "final_money AS test_final_money",

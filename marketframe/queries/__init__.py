@@ -1,8 +1,36 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over a folder of input tables.
 
 The folder is never changed. A query that writes tables takes an optional ``target`` for its store,
-and uses a new one in the shared folder without it.
+and uses a new one in the shared folder without it. Given the same ``target`` again, a load or
+stream carries on from what is stored there.
 
 Each ``*_sql`` module states the results of its neighbour again, independently, as DuckDB SQL. The
 tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marketframe.queries import (
+    backtests,
+    feed,
+    loads,
+    market,
+    models,
+    streams,
+    studies,
+    symbols,
+    web,
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query, by its name."""
+    return {
+        name: value
+        for module in (loads, symbols, feed, web, backtests, studies, market, models, streams)
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and inspect.getmodule(value) is module and name[0] != "_"
+    }

@@ -80,6 +80,16 @@ def rebalance_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.rebalance_cash(_backtest(spark, data_dir).epochs)
 
 
+def buy_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole shares that each run buys at each rebalance."""
+    return portfolio.buy_orders(_backtest(spark, data_dir).epochs)
+
+
+def sell_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's sales, with what each gained or lost since its purchase."""
+    return portfolio.sell_orders(_backtest(spark, data_dir).epochs)
+
+
 def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase and sale of every run, in order."""
     return portfolio.trade_ledger(_backtest(spark, data_dir).epochs)

@@ -44,6 +44,17 @@ MOMENTUM_TOP_K = f"{_STAGES} SELECT {_RANKED} FROM picks"
 
 REBALANCE_CASH = f"{_STAGES} SELECT * FROM balances"
 
+BUY_ORDERS = f"""{_STAGES}
+SELECT run_id, epoch, trade_date, pos, code, pick_rank, price, shares, price * shares AS amount
+FROM purchases
+"""
+
+SELL_ORDERS = f"""{_STAGES}
+SELECT run_id, epoch + 1 AS epoch, sold_on AS trade_date, pos, code, p.trade_date AS bought_on,
+    exit_price AS price, shares, exit_price * shares AS amount, amount - p.price * shares AS gain
+FROM purchases p WHERE sold_on IS NOT NULL
+"""
+
 TRADE_LEDGER = f"""{_STAGES},
 trades AS (
     SELECT run_id, trade_date, code, 'buy' AS side, price, shares, pick_rank FROM purchases

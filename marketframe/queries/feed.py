@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketframe.operators import feed, pages
 from marketframe.plans.loads import check_feed_symbols
 from marketframe.queries.workspace import open_store
-from marketframe.schemas import BAR_NUMBERS, SYMBOL_KEY
+from marketframe.schemas import BAR_NUMBERS, BARS, SYMBOL_KEY
 from marketframe.sources.inputs import read_input, read_inputs
 
 
@@ -29,6 +29,20 @@ def rows_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.line_verdicts(*read_inputs(spark, data_dir, "feed_rows", "symbols", "bars"))
 
 
+def bars_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the price load: the bars that it would add, and the line behind each."""
+    unseen = feed.unseen_bars(*read_inputs(spark, data_dir, "feed_rows", "symbols", "bars"))
+    return unseen.select(*BARS.names, *feed.LINE_ORDER)
+
+
+def bars_after_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the append-only load: its bars, their pages and the mark that each passes."""
+    bar_pages, symbols, bars = read_inputs(spark, data_dir, "bar_pages", "symbols", "bars")
+    lines = pages.page_lines(bar_pages)
+    newer = feed.bars_after_high_water(lines, symbols, bars, pages.PAGE_LINE_ORDER)
+    return newer.select(*BARS.names, *pages.PAGE_LINE_KEY, "high_water")
+
+
 def bars_as_of(spark: SparkSession, data_dir: str, base_date: date = date(2024, 5, 31)) -> DataFrame:
     """Raw and adjusted prices as the feed showed them on a past day, before later restatements."""
     return feed.history_as_of(read_input(spark, data_dir, "feed_rows"), base_date)

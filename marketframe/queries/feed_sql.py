@@ -33,6 +33,23 @@ FROM checked
 WINDOW arrivals AS (PARTITION BY market, code, trade_date, obstacle ORDER BY received_at, line_id)
 """
 
+BARS_INSERT_NEW = f"""
+WITH {FEED_LINES}
+SELECT market, code, trade_date, {NUMBERS}, received_at, line_id
+FROM typed SEMI JOIN (FROM ({ROWS_VALIDATE}) WHERE verdict = 'new') USING (line_id)
+"""
+
+BARS_AFTER_HIGH_WATER = f"""
+WITH {PAGE_LINES}
+SELECT market, code, trade_date, {NUMBERS}, page_id, line_no, high_water
+FROM accepted
+LEFT JOIN (SELECT market, code, max(trade_date) AS high_water FROM bars GROUP BY ALL)
+    USING (market, code)
+WHERE coalesce(trade_date > high_water, true)
+QUALIFY row_number() OVER (
+    PARTITION BY market, code, trade_date ORDER BY received_at, page_id, line_no) = 1
+"""
+
 BARS_AS_OF = f"""
 WITH {FEED_LINES}
 SELECT market, code, adjusted, trade_date, as_of, {NUMBERS}

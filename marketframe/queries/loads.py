@@ -70,11 +70,13 @@ def bars_apply_corrections(
     return store.bars.read_with_origin().select(*BARS.names, outcome.alias("outcome"))
 
 
-def nightly_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Run one night's routine; returns the master with what it did to each symbol."""
+def nightly_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, night: str | None = None
+) -> DataFrame:
+    """Run or resume a night's routine; returns the master with what it did to each symbol."""
     store = store_with_prices(spark, data_dir, target)
     received = read_inputs(spark, data_dir, "code_lists", "code_names", "feed_rows")
-    return loads.nightly_refresh(store, new_load_id(), *received)
+    return loads.nightly_refresh(store, night or new_load_id(), *received)
 
 
 def legacy_prices_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

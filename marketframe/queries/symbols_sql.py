@@ -35,6 +35,14 @@ WITH {LISTINGS}
 SELECT *, code || ' : ' || coalesce(symbol_name, '') AS label FROM listed
 """
 
+SYMBOLS_INSERT_NEW = f"""
+WITH {LISTINGS}
+SELECT *, CASE WHEN length(code) > 6 THEN 'code_too_long'
+    WHEN symbol_name IS NULL THEN 'name_missing'
+    WHEN length(symbol_name) > 40 THEN 'name_too_long' END AS reason
+FROM listed ANTI JOIN symbols USING (market, code)
+"""
+
 LISTING_CHANGES = f"""
 WITH {LISTINGS},
 changes AS (

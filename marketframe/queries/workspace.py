@@ -2,10 +2,9 @@
 
 from pyspark.sql import SparkSession
 
-from marketframe.plans.loads import adopt_tables
-from marketframe.session import scratch_path
-from marketframe.sources.inputs import read_input, read_inputs
-from marketframe.sources.store import Store
+from marketframe.session import run_together, scratch_path
+from marketframe.sources.inputs import read_input
+from marketframe.sources.store import Store, Table
 
 
 def open_store(spark: SparkSession, target: str | None) -> Store:
@@ -14,14 +13,19 @@ def open_store(spark: SparkSession, target: str | None) -> Store:
 
 
 def store_with_master(spark: SparkSession, data_dir: str, target: str | None) -> Store:
-    """A store whose master starts as the folder's ``symbols``."""
+    """Like ``open_store``; a missing master starts as the data folder's ``symbols``."""
     store = open_store(spark, target)
-    store.symbols.replace(read_input(spark, data_dir, "symbols"))
+    _seed(store.symbols, data_dir)
     return store
 
 
 def store_with_prices(spark: SparkSession, data_dir: str, target: str | None) -> Store:
-    """A store that starts as the folder's ``symbols`` and ``bars``."""
+    """Like ``store_with_master``; a missing bar table starts as the data folder's ``bars``."""
     store = open_store(spark, target)
-    adopt_tables(store, *read_inputs(spark, data_dir, "symbols", "bars"))
+    run_together(spark, lambda: _seed(store.symbols, data_dir), lambda: _seed(store.bars, data_dir))
     return store
+
+
+def _seed(table: Table, data_dir: str) -> None:
+    if not table.exists():
+        table.replace(read_input(table.spark, data_dir, table.spec.name))

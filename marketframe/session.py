@@ -17,6 +17,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A backtest compiles more classes than the default cache holds, and streams repeat it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression slows plan building down several times.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

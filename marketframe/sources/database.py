@@ -19,11 +19,11 @@ DEFAULT_CONNECTIONS = 8
 _MASTER_COLUMN_TYPES = "market VARCHAR(255), code VARCHAR(255)"
 
 
-def session_connection(spark: SparkSession) -> dict[str, str]:
+def session_connection(spark: SparkSession, allow_embedded: bool = False) -> dict[str, str]:
     """The JDBC options given as ``spark.marketframe.jdbc.<option>`` settings.
 
-    A local session without any gets a new in-memory database from the Derby engine that ships with
-    Spark. Only that one process can see it, so a cluster must name a real database.
+    With ``allow_embedded``, a local session that names no database gets a new in-memory one from
+    the Derby engine that ships with Spark. Only that process sees it, so a cluster cannot use it.
     """
     options = {
         name.removeprefix(SETTING_PREFIX): value
@@ -32,9 +32,9 @@ def session_connection(spark: SparkSession) -> dict[str, str]:
     }
     if "url" in options:
         return options
-    if not is_local(spark):
-        raise ValueError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
-    return {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}
+    if allow_embedded and is_local(spark):
+        return {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}
+    raise ValueError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
 
 
 def write_table(

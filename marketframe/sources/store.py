@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe import schemas
@@ -26,15 +27,20 @@ from marketframe.schemas import BAR_KEY, STRING, SYMBOL_KEY, struct_of
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's folder name, columns, the key that inserts and upserts match on, and partitions."""
+    """A table's folder name and layout.
+
+    Inserts and upserts match on ``key``. A write may leave out the ``optional`` columns, which are
+    then null; columns that the schema lacks are ignored.
+    """
 
     name: str
     schema: StructType
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    optional: Sequence[str] = ()
 
 
-SYMBOLS = TableSpec("symbols", schemas.SYMBOLS, SYMBOL_KEY, ["market"])
+SYMBOLS = TableSpec("symbols", schemas.SYMBOLS, SYMBOL_KEY, ["market"], ["first_date", "last_date"])
 BARS = TableSpec("bars", schemas.BARS, BAR_KEY, ["market"])
 
 
@@ -43,8 +49,24 @@ def new_load_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def _number(folder: str) -> int:
+    return int(folder.removeprefix("write=").split("-")[0])
+
+
 def _mode(folder: str) -> str:
-    return folder.split("-")[1]
+    return folder.split("-", 2)[1]
+
+
+def _load_id(folder: str) -> str:
+    return folder.split("-", 2)[2]
+
+
+def _write_folders(spark: SparkSession, path: str, finished_only: bool = False) -> list[str]:
+    """The names of a table's write folders, oldest first, on any file system that Spark can use."""
+    marker = "/_SUCCESS" if finished_only else ""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/write=*{marker}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(str(file.getPath()).removesuffix(marker).rpartition("/")[2] for file in found)
 
 
 class Table:
@@ -59,28 +81,26 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist."""
-        return self.read_with_origin().drop("write_mode", "load_id")
-
-    def read_load(self, load_id: str) -> DataFrame:
-        """The current rows that were written under ``load_id``; other files are not opened."""
-        rows = self.read_with_origin()
-        return rows.where(rows["load_id"] == load_id).drop("write_mode", "load_id")
+        return self._rows(self._live_folders()).selectExpr(*self.spec.schema.names)
 
     def read_with_origin(self) -> DataFrame:
         """The current rows, each with the ``write_mode`` and ``load_id`` that stored it."""
-        folders = self._live_folders()
-        rows = self._scan(folders)
-        upserts = [folder for folder in folders[1:] if _mode(folder) == "upsert"]
-        if upserts:
-            newer = self._scan(upserts)
-            same_key = [rows[name] == newer[name] for name in self.spec.key]
-            rows = rows.join(newer, [*same_key, rows["write"] < newer["write"]], "left_anti")
-        return rows.selectExpr(
+        return self._rows(self._live_folders()).selectExpr(
             *self.spec.schema.names,
             "split(write, '-', 3)[1] AS write_mode",
             "split(write, '-', 3)[2] AS load_id",
         )
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that were written under ``load_id``; other files are not opened."""
+        folders = [folder for folder in self._live_folders() if _load_id(folder) == load_id]
+        return self._rows(folders).selectExpr(*self.spec.schema.names)
+
+    def read_without(self, load_id: str) -> DataFrame:
+        """The rows as they would be without the writes of ``load_id``."""
+        folders = [folder for folder in self._live_folders() if _load_id(folder) != load_id]
+        return self._rows(folders).selectExpr(*self.spec.schema.names)
+
     def create(self, reset: bool = False) -> None:
         """Start the table empty if it is missing, or in any case with ``reset``."""
         if reset or not self.exists():
@@ -120,22 +140,33 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and unfinished writes, which an operator may delete while no job runs."""
-        live = set(self._live_folders())
-        return [f"{self.path}/{folder}" for folder in self._folders() if folder not in live]
+        obsolete = set(_write_folders(self.spark, self.path)) - set(self._live_folders())
+        return [f"{self.path}/{folder}" for folder in sorted(obsolete)]
 
     def _write(self, rows: DataFrame, mode: str, load_id: str | None) -> None:
         load_id = load_id or new_load_id()
         if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"a load id may hold only letters, digits and _.- but is {load_id!r}")
-        numbers = [int(re.search(r"\d+", folder)[0]) for folder in self._folders()]
-        folder = f"write={max(numbers, default=0) + 1:08d}-{mode}-{load_id}"
-        rows = rows.select(*self.spec.schema.names).to(self.spec.schema)
+        last_number = max(map(_number, _write_folders(self.spark, self.path)), default=0)
+        folder = f"write={last_number + 1:08d}-{mode}-{load_id}"
+        omitted = {name: F.lit(None) for name in self.spec.optional if name not in rows.columns}
+        rows = rows.withColumns(omitted).selectExpr(*self.spec.schema.names).to(self.spec.schema)
         if self.spec.key:
             # Sorted files let Parquet statistics skip most of a table when few keys are wanted.
             rows = rows.sortWithinPartitions(*dict.fromkeys([*self.spec.partition_by, *self.spec.key]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder}", partitionBy=list(self.spec.partition_by) or None)
 
+    def _rows(self, folders: list[str]) -> DataFrame:
+        """The rows of these writes, less those that a later upsert among them has replaced."""
+        rows = self._scan(folders)
+        upserts = [folder for folder in folders[1:] if _mode(folder) == "upsert"]
+        if not upserts:
+            return rows
+        latest = self._scan(upserts).groupBy(*self.spec.key).agg(F.max("write").alias("upserted"))
+        same_key = [rows[name] == latest[name] for name in self.spec.key]
+        return rows.join(latest, [*same_key, F.expr("write < upserted")], "left_anti")
+
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = struct_of(self.spec.schema, write=STRING)
         reader = self.spark.read.schema(schema)
@@ -146,17 +177,10 @@ class Table:
         return rows.fillna("", list(self.spec.partition_by)) if self.spec.partition_by else rows
 
     def _live_folders(self) -> list[str]:
-        finished = self._folders("/_SUCCESS")
+        finished = _write_folders(self.spark, self.path, finished_only=True)
         replaces = [place for place, folder in enumerate(finished) if _mode(folder) == "replace"]
         return finished[max(replaces, default=0) :]
 
-    def _folders(self, containing: str = "") -> list[str]:
-        """The names of the write folders, oldest first, on any file system that Spark can use."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/write=*{containing}")
-        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        paths = [status.getPath().toString() for status in files.globStatus(pattern) or []]
-        return sorted(path.removesuffix(containing).rpartition("/")[2] for path in paths)
-
 
 class Store:
     """The symbol master, the bar table, and the quarantine and result tables beside them."""
@@ -180,3 +204,10 @@ class Store:
         table = self.table(TableSpec(name, rows.schema.toNullable(), partition_by=partition_by))
         table.replace(rows)
         return table.read()
+
+    def published(self, name: str) -> DataFrame:
+        """The result table ``name`` as it was last published."""
+        finished = _write_folders(self.spark, f"{self.root}/{name}", finished_only=True)
+        if not finished:
+            raise FileNotFoundError(f"nothing has been published as {self.root}/{name}")
+        return self.spark.read.parquet(f"{self.root}/{name}/{finished[-1]}")

@@ -1,25 +1,83 @@
-"""Helpers shared by the tests: data folders, DuckDB, and comparing tables."""
+"""Helpers shared by the tests: building inputs, running DuckDB, and comparing tables."""
 
 import math
 import os
+from collections import Counter
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketframe.schemas import INPUTS
 from marketframe.sources.inputs import input_path
 
+# Every other floating-point column is a rounded percentage, and must match to the bit and sign.
+UNROUNDED_COLUMNS = {
+    "correlation",
+    "growth",
+    "index_level",
+    "intercept",
+    "r_squared",
+    "sharpe",
+    "slope",
+    "volatility_pct",
+}
+
 
 def data_folder(scale: str) -> str:
     """One of the folders of test tables, such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    """Rows of an input table; columns that a row leaves out are null."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(INPUTS[name]))
+
+
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Like ``arrow_table``, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), INPUTS[name])
+
+
+def write_tables(folder, **tables: list[dict]) -> str:
+    """Make ``folder`` a data folder with these input tables."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), input_path(str(folder), name))
+    return str(folder)
+
+
+def values(result: DataFrame, *columns: str) -> list[tuple]:
+    """The named columns, or all, as tuples in ascending order."""
+    columns = columns or result.columns
+    return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
+
+
+def bag(result: DataFrame) -> Counter:
+    """The rows in no order, counting repeats."""
+    return Counter(map(tuple, result.collect()))
+
+
+@contextmanager
+def settings(spark: SparkSession, overrides: dict[str, str]):
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in overrides}
+    try:
+        for name, value in overrides.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in INPUTS:
-            path = input_path(str(data_dir), name)
+            path = input_path(data_dir, name)
             if os.path.exists(path):
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
@@ -39,19 +97,6 @@ def _is_same(column: str, actual, expected) -> bool:
     return repr(actual) == repr(float(expected))
 
 
-# Every other floating-point column is a rounded percentage, and must match to the bit and sign.
-UNROUNDED_COLUMNS = {
-    "correlation",
-    "growth",
-    "index_level",
-    "intercept",
-    "r_squared",
-    "sharpe",
-    "slope",
-    "volatility_pct",
-}
-
-
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The tables have the same columns in the same order, and the same rows in any order."""
     names = actual.column_names
