@@ -13,9 +13,28 @@ from marketframe.queries.workspace import store_with_prices
 from marketframe.session import build_session
 from marketframe.sources import database
 from marketframe.sources.inputs import read_input, read_inputs, stream_input
-from marketframe.sources.store import Store
+from marketframe.sources.store import BARS, SYMBOLS, Store
 from marketframe.streaming import activity, boards, ingest, serving
 
+# The tables that get another piece with every load or batch, and that no stream compacts itself.
+GROWING_TABLES = [
+    SYMBOLS,
+    BARS,
+    loads.REJECTED_CODES,
+    loads.REJECTED_LINES,
+    loads.REJECTED_PAGE_LINES,
+    loads.REJECTED_LEGACY_PRICES,
+    exports.REJECTED_REQUESTS,
+    exports.REJECTED_SERIES_REQUESTS,
+    exports.REQUESTED_RUNS,
+    refresh.RUN_RESULTS,
+    ingest.BAR_ORIGINS,
+    boards.FEED_CLOSES,
+    activity.HEALTH_LOG,
+    activity.FETCH_LOG,
+    serving.BACKTEST_ANSWERS,
+]
+
 
 def init(store: Store, reset: bool) -> None:
     """Create the symbol master and the bar table where they are missing."""
@@ -104,6 +123,12 @@ def export_master(store: Store, table: str) -> None:
     database.export_master(store.symbols.read(), database.session_connection(store.spark), table)
 
 
+def import_master(store: Store, table: str) -> None:
+    """Add the missing symbols of a table of the database in spark.marketframe.jdbc.url."""
+    connection = database.session_connection(store.spark)
+    store.symbols.insert_new(database.import_master(store.spark, connection, table))
+
+
 def stream_symbols(store: Store, data: str, every: str | None) -> None:
     """Add symbols as code lists land."""
     lists = stream_input(store.spark, data, "code_lists")
@@ -149,8 +174,8 @@ def stream_backtests(store: Store, data: str, every: str | None) -> None:
 
 
 def compact(store: Store) -> None:
-    """Rewrite the master and the bars in one piece each, and list the folders now obsolete."""
-    for table in (store.symbols, store.bars):
+    """Rewrite each growing table in one piece, and list the folders that may now be deleted."""
+    for table in map(store.table, GROWING_TABLES):
         table.compact()
         for folder in table.obsolete_folders():
             print(folder)
@@ -173,6 +198,7 @@ JOBS = [
     export_series,
     export_backtests,
     export_master,
+    import_master,
     stream_symbols,
     stream_bars,
     stream_latest_closes,

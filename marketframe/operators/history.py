@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.series import count_before
+from marketframe.operators.pruning import among_few_codes
 from marketframe.operators.skew import series_join
 from marketframe.schemas import SYMBOL_KEY
 
@@ -24,19 +25,27 @@ def close_histories(bars: DataFrame) -> DataFrame:
     )
 
 
+def _requested_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """The bars that some request may need."""
+    is_requested = among_few_codes(requests)
+    if is_requested is not None:
+        return bars.where(is_requested)
+    demand = requests.groupBy(*SYMBOL_KEY).agg(
+        F.expr("min(start_date) AS wanted_from"), F.expr("max(end_date) AS wanted_to")
+    )
+    return bars.join(demand, SYMBOL_KEY).where("trade_date BETWEEN wanted_from AND wanted_to")
+
+
 def attach_history(requests: DataFrame, bars: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """Add ``dates`` and ``closes`` to rows of ``market``, ``code``, ``start_date``, ``end_date``.
 
     The range is inclusive. Every request is kept, with empty arrays if it matches no bar.
     ``row_id`` names the columns that tell requests apart; popular symbols are split along them.
     """
-    demand = requests.groupBy(*SYMBOL_KEY).agg(
-        F.expr("min(start_date) AS wanted_from"), F.expr("max(end_date) AS wanted_to")
-    )
-    wanted = bars.join(demand, SYMBOL_KEY).where("trade_date BETWEEN wanted_from AND wanted_to")
+    histories = close_histories(_requested_bars(requests, bars))
     in_range = "n_before + 1, if(start_date <= end_date, n_through - n_before, 0)"
     return (
-        series_join(requests, close_histories(wanted), SYMBOL_KEY, row_id, "left")
+        series_join(requests, histories, SYMBOL_KEY, row_id, "left")
         .withColumns(
             {
                 "n_before": count_before("dates", "start_date"),

@@ -49,7 +49,7 @@ def universe_prices(entries: DataFrame) -> DataFrame:
 
 def watch_list_panel(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """The panel of each run's watch list. Runs without members have no rows."""
-    members = watch_entries(runs, bars).where("size(dates) > 0")
+    members = watch_entries(runs, _blank_unusable(bars)).where("size(dates) > 0")
     shard = f"pos div {ENTRIES_PER_SHARD} AS shard"
     return _align(members.selectExpr("* EXCEPT (start_date, end_date)", shard))
 
@@ -60,7 +60,13 @@ def market_panel(bars: DataFrame) -> DataFrame:
     ``pos`` only has to order the members, so the code serves as it and no list is ever built.
     """
     shard = f"pmod(xxhash64(code), {MARKET_SHARDS}) AS shard"
-    return _align(close_histories(bars).selectExpr("*", "market AS run_id", "code AS pos", shard))
+    histories = close_histories(_blank_unusable(bars))
+    return _align(histories.selectExpr("*", "market AS run_id", "code AS pos", shard))
+
+
+def _blank_unusable(bars: DataFrame) -> DataFrame:
+    """Null the closes that nothing can be traded at. Their bars still count toward the calendar."""
+    return bars.withColumn("close_price", F.expr("if(close_price > 0, close_price, NULL)"))
 
 
 def _align(members: DataFrame) -> DataFrame:
@@ -87,12 +93,8 @@ def _align(members: DataFrame) -> DataFrame:
     )
     return (
         members.join(calendars.hint("merge"), ["run_id", "shard"])
-        .withColumn("closes", reindex("dates", "closes", "days"))
-        .selectExpr(
-            "* EXCEPT (dates, closes, shard, lead_pos)",
-            "pos = lead_pos AS is_lead",
-            "transform(closes, price -> if(price > 0, price, NULL)) AS closes",
-        )
+        .withColumns({"closes": reindex("dates", "closes", "days"), "is_lead": F.expr("pos = lead_pos")})
+        .drop("dates", "shard", "lead_pos")
     )
 
 

@@ -34,20 +34,22 @@ def price_picks(picks: DataFrame, panel: DataFrame, fill_delay: int = 0) -> Data
         f"day_idx + {fill_delay} AS buy_idx",
         f"min(day_idx) OVER ({BY_PORTFOLIO} {later_days}) + {fill_delay} AS sell_idx",
     )
-    series = with_marks(panel).select("run_id", "pos", "code", "closes", "marks")
-    return (
-        dated.join(series.hint("merge"), ["run_id", "pos"])
+    series = panel.select("run_id", "pos", "code", "closes").hint("merge")
+    through_sale = (
+        dated.join(series, ["run_id", "pos"])
         .where("buy_idx < size(closes)")
-        .selectExpr(
-            *PORTFOLIO,
-            "buy_idx",
-            "pick_rank",
-            "pos",
-            "code",
-            "get(closes, buy_idx) AS price",
-            "get(marks, sell_idx) AS exit_price",
-            "slice(marks, buy_idx + 1, coalesce(sell_idx, size(marks)) - buy_idx) AS marks",
-        )
+        .selectExpr("*", "coalesce(sell_idx, size(closes)) - buy_idx AS n_days")
+        .withColumn("closes", F.expr("slice(closes, buy_idx + 1, n_days + 1)"))
+    )
+    return with_marks(through_sale).selectExpr(
+        *PORTFOLIO,
+        "buy_idx",
+        "pick_rank",
+        "pos",
+        "code",
+        "closes[0] AS price",
+        "get(marks, n_days) AS exit_price",
+        "slice(marks, 1, n_days) AS marks",
     )
 
 

@@ -1,6 +1,6 @@
 """Joins, winners and rankings that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +14,9 @@ SERIES_PER_SALT = 500
 # More pieces of one key than this per shuffle partition would not balance the tasks any better.
 SALTS_PER_PARTITION = 4
 
-# The limits of all explicit broadcasts. A key that is not among the hottest MAX_HOT_KEYS holds
+# The limits of the broadcasts below. A key that is not among the hottest MAX_HOT_KEYS holds
 # less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_HASHES = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 32
 
@@ -123,19 +122,6 @@ def lookup_join(
     return salted_join(many, lookup, key, row_id, how)
 
 
-def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that sheds the rows with other keys than ``wanted`` before a table is shuffled.
-
-    Only a prefilter: other keys may remain, with all their rows, and all do when ``wanted`` has too
-    many keys to broadcast. ``wanted`` is counted here, so it should be cheap to read.
-    """
-    key_hash = F.xxhash64(*key)
-    hashes = wanted.select(key_hash.alias("key_hash")).distinct()
-    if hashes.count() > MAX_BROADCAST_HASHES:
-        return lambda table: table
-    return lambda table: table.join(F.broadcast(hashes), key_hash == F.col("key_hash"), "left_semi")
-
-
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

@@ -10,10 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.functions.display import ymd_number
+from marketframe.functions.parsing import parse_ymd
 from marketframe.session import is_local
 
 SETTING_PREFIX = "spark.marketframe.jdbc."
 DEFAULT_CONNECTIONS = 8
+WRITE_ATTEMPTS = 3
 
 # Key columns need a type that every database can compare; names keep its type for long text.
 _MASTER_COLUMN_TYPES = "market VARCHAR(255), code VARCHAR(255)"
@@ -78,6 +80,7 @@ def export_master(symbols: DataFrame, connection: Mapping[str, str], table: str)
 
     The application keeps coverage as the integers ``odate`` and ``rdate``, -1 for never loaded.
     """
+    spark = symbols.sparkSession
     layout = symbols.select(
         "market",
         "code",
@@ -85,5 +88,21 @@ def export_master(symbols: DataFrame, connection: Mapping[str, str], table: str)
         ymd_number("first_date").alias("odate"),
         ymd_number("last_date").alias("rdate"),
     )
-    write_table(layout, connection, table, column_types=_MASTER_COLUMN_TYPES)
-    return read_table(symbols.sparkSession, connection, table, code_slices())
+    n_symbols = symbols.count()
+    # A task that is lost just after it commits is run again, and would leave its rows twice.
+    for _ in range(WRITE_ATTEMPTS):
+        write_table(layout, connection, table, column_types=_MASTER_COLUMN_TYPES)
+        if read_query(spark, connection, f"SELECT count(*) AS n FROM {table}").first()[0] == n_symbols:
+            return read_table(spark, connection, table, code_slices())
+    raise RuntimeError(f"{table} does not hold each of the {n_symbols} symbols once")
+
+
+def import_master(spark: SparkSession, connection: Mapping[str, str], table: str) -> DataFrame:
+    """The master from a table, view or subquery in the layout that ``export_master`` writes."""
+    return read_table(spark, connection, table, code_slices()).select(
+        "market",
+        "code",
+        "symbol_name",
+        parse_ymd("string(odate)").alias("first_date"),
+        parse_ymd("string(rdate)").alias("last_date"),
+    )

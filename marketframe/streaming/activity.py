@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketframe import schemas
 from marketframe.operators.feed import type_lines
 from marketframe.operators.prices import BY_SYMBOL
-from marketframe.operators.skew import key_filter
+from marketframe.operators.pruning import key_filter, symbol_filter
 from marketframe.schemas import BOOLEAN, DATE, LONG, STRING, SYMBOL_KEY, TIMESTAMP, struct_of
 from marketframe.session import materialize
 from marketframe.sources.store import Store, Table, TableSpec
@@ -132,7 +132,7 @@ def update_fetch_sessions(store: Store, feed_rows: DataFrame) -> None:
             F.expr("count(*) AS n_lines"),
         )
     )
-    store.table(FETCH_SESSIONS).upsert(_sessions(key_filter(lines, SYMBOL_KEY)(slots.read())))
+    store.table(FETCH_SESSIONS).upsert(_sessions(symbol_filter(lines)(slots.read())))
 
 
 def stream_feed_health(store: Store, feed_rows: DataFrame, every: str | None = None) -> StreamingQuery:

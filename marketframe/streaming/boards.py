@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from marketframe import schemas
 from marketframe.operators import feed, prices
 from marketframe.operators.feed import LINE_ORDER
-from marketframe.operators.skew import key_filter, last_per_key
+from marketframe.operators.pruning import symbol_filter
+from marketframe.operators.skew import last_per_key
 from marketframe.schemas import BAR_KEY, DATE, DOUBLE, LONG, STRING, SYMBOL_KEY, TIMESTAMP, struct_of
 from marketframe.session import materialize, run_together
 from marketframe.sources.store import Store, TableSpec
@@ -73,7 +74,7 @@ def update_drawdowns(store: Store, feed_rows: DataFrame, symbols: DataFrame, bar
     table = store.table(FEED_CLOSES)
     versions = last_per_key(_priced_lines(feed_rows), BAR_KEY, LINE_ORDER, ["close_price"])
     arrivals = materialize(feed.of_known_symbols(versions, symbols))
-    of_batch = key_filter(arrivals, SYMBOL_KEY)
+    of_batch = symbol_filter(arrivals)
     remembered = of_batch(table.read())
 
     arrival = f"struct({', '.join(LINE_ORDER)})"

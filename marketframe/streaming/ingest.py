@@ -5,13 +5,16 @@ that it added came from. That record is written before the rows themselves, so a
 always tell its own additions from rows that were there before.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe import schemas
 from marketframe.operators import catalog, feed, listings
 from marketframe.operators.pages import PAGE_LINE_ORDER, page_lines
-from marketframe.operators.skew import first_per_key, key_filter
+from marketframe.operators.pruning import symbol_filter
+from marketframe.operators.skew import first_per_key
 from marketframe.plans import loads
 from marketframe.schemas import BAR_KEY, DATE, INT, LONG, SYMBOL_KEY, TIMESTAMP, struct_of
 from marketframe.session import materialize, run_together
@@ -61,7 +64,7 @@ def ingest_pages(store: Store, bar_pages: DataFrame) -> None:
 def _store_earliest(store: Store, versions: DataFrame) -> None:
     origins, master = store.table(BAR_ORIGINS), store.symbols.read()
     arrivals = materialize(feed.of_known_symbols(versions, master))
-    of_batch = key_filter(arrivals, SYMBOL_KEY)
+    of_batch = symbol_filter(arrivals)
     arrival = f"struct({', '.join(PAGE_LINE_ORDER)})"
     stored = of_batch(store.bars.read()).selectExpr(*BAR_KEY, "true AS is_stored")
     recorded = of_batch(origins.read()).selectExpr(*BAR_KEY, f"{arrival} AS origin")
@@ -79,15 +82,14 @@ def stream_symbols(
     store: Store, code_lists: DataFrame, code_names: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Add newly listed symbols to the master as the stream ``code_lists`` delivers them."""
-    return start_stream(
-        code_lists, store, "symbols", lambda batch: ingest_code_lists(store, batch, code_names), every
-    )
+    handle = partial(ingest_code_lists, store, code_names=code_names)
+    return start_stream(code_lists, store, "symbols", handle, every, [SYMBOL_ORIGINS])
 
 
 def stream_bars(store: Store, bar_pages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Bring the recorded coverage up to date, then store bars as ``bar_pages`` delivers them."""
     loads.record_coverage(store)
-    return start_stream(bar_pages, store, "bars", lambda batch: ingest_pages(store, batch), every)
+    return start_stream(bar_pages, store, "bars", partial(ingest_pages, store), every)
 
 
 def streamed_symbols(store: Store) -> DataFrame:

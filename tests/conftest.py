@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketframe.operators import correlation, panel, skew
+from marketframe.operators import correlation, panel, pruning, skew
 from marketframe.session import CHECKPOINT_DIR, build_session
 from marketframe.sources.store import Store
 from tests import awkward_data
@@ -48,7 +48,8 @@ def as_on_a_large_cluster(spark, monkeypatch):
     monkeypatch.setattr(skew, "SERIES_PER_SALT", 4)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 0)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_HASHES", 0)
+    monkeypatch.setattr(pruning, "MAX_PUSHED_CODES", 0)
     monkeypatch.setattr(panel, "ENTRIES_PER_SHARD", 2)
     monkeypatch.setattr(correlation, "CODES_PER_TILE", 2)
     overrides = {

@@ -20,6 +20,18 @@ def test_the_master_replaces_a_table_of_another_layout(spark, connection):
     for _ in range(2):
         stored = database.export_master(symbols, connection, "master")
     assert values(stored) == [("kospi", code, "'한' ", 20200102, -1) for code in ("", "007 ", "Z9")]
+    assert values(database.import_master(spark, connection, "master")) == values(symbols)
+
+
+def test_rows_doubled_by_a_retried_task_are_written_again(spark, connection, monkeypatch):
+    write_table, copies = database.write_table, iter([2, 1])
+
+    def write_copies(rows, *arguments, **options):
+        write_table(rows.union(rows) if next(copies) == 2 else rows, *arguments, **options)
+
+    monkeypatch.setattr(database, "write_table", write_copies)
+    symbols = frame(spark, "symbols", [{"market": "kospi", "code": "1", "symbol_name": "a"}])
+    assert database.export_master(symbols, connection, "master").count() == 1
 
 
 def test_rows_can_be_appended_and_a_query_read(spark, connection):

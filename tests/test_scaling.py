@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe import session
-from marketframe.operators import feed, skew
+from marketframe.operators import feed, pruning, skew
 from marketframe.operators.components import connected_components
 from marketframe.queries import backtests, loads, market, studies
 from marketframe.sources.inputs import read_input
@@ -40,9 +40,9 @@ def test_a_hot_key_is_shared_between_tasks_without_changing_the_join(
 
 def test_the_key_filter_gives_way_when_there_are_too_many_keys(spark, lopsided, monkeypatch):
     wanted = spark.range(1, 4).toDF("key")
-    assert skew.key_filter(wanted, ["key"])(lopsided).count() == 24
-    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 2)
-    assert skew.key_filter(wanted, ["key"])(lopsided) is lopsided
+    assert pruning.key_filter(wanted, ["key"])(lopsided).count() == 24
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_HASHES", 2)
+    assert pruning.key_filter(wanted, ["key"])(lopsided) is lopsided
 
 
 def test_rows_are_numbered_across_partitions(as_on_a_large_cluster, lopsided):
@@ -66,9 +66,10 @@ def test_reading_one_market_prunes_the_other_partitions(spark):
     assert re.search(r"PartitionFilters: \[[^]]*market[^]]*kospi", physical)
 
 
-def test_backtests_read_only_the_closes(spark):
+def test_a_few_backtests_read_only_the_closes_of_their_own_codes(spark):
     physical = plan(backtests.universe_members(spark, data_folder("sf0.001")))
     assert "close_price" in physical and "volume" not in physical
+    assert "PushedFilters: [In(code" in physical
 
 
 def test_feed_filters_reach_the_scan_and_texts_are_parsed_once(spark):
