@@ -9,7 +9,7 @@ is solved inside one task; a list too long for that is solved across the cluster
 import sys
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,10 @@ from marketframe.session import materialize, write_scratch
 MIN_DAYS = 21
 # The share of each correlation that is kept. Below 1, the solution exists and is unique.
 KEPT_CORRELATION = 0.9
-MAX_CODES_PER_TASK = 1_000
+MAX_CODES_PER_TASK = 2_000
 TOLERANCE = 1e-9
 MAX_STEPS = 2_000
 
-_WEIGHTS = "run_id bigint, code string, volatility double, weight double"
-
 # Sends the solver along with its tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,11 +38,7 @@ def risk_parity_weights(
     """Each run's distinct codes with their ``volatility`` and ``weight``; flat ones are left out."""
     lists = valid_runs(runs).withColumn("codes", F.array_distinct("codes"))
     fits_task = F.size("codes") <= max_codes_per_task
-    weights = (
-        _daily_returns(lists.where(fits_task), bars)
-        .groupBy("run_id")
-        .applyInArrow(lambda members: _solve_in_task(members, tolerance), _WEIGHTS)
-    )
+    weights = _solve_in_tasks(_daily_returns(lists.where(fits_task), bars), tolerance)
     long_lists = lists.where(~fits_task)
     if long_lists.isEmpty():
         return weights
@@ -53,6 +47,7 @@ def risk_parity_weights(
 
 def _daily_returns(runs: DataFrame, bars: DataFrame) -> DataFrame:
     returns = "transform(slice(marks, 2, size(marks)), (mark, i) -> coalesce(mark / marks[i] - 1, 0))"
+    # The generator keeps the filter from being pushed down, which would compute the returns thrice.
     return (
         with_marks(watch_list_panel(runs, bars).where(f"size(days) >= {MIN_DAYS}"))
         .selectExpr("run_id", "code", f"explode(array({returns})) AS returns")
@@ -60,10 +55,8 @@ def _daily_returns(runs: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _solve_in_task(members: pa.Table, tolerance: float) -> pa.Table:
-    """One run's weights by damped Newton steps, which keep the positions positive."""
-    members = members.sort_by("code")
-    returns = np.stack(members["returns"].to_numpy())
+def _newton_solution(returns: np.ndarray, tolerance: float) -> dict[str, np.ndarray]:
+    """One list's volatilities and weights. Damping the Newton steps keeps the positions positive."""
     volatility = returns.std(axis=1, ddof=1)
     shrunk = KEPT_CORRELATION * np.atleast_2d(np.corrcoef(returns))
     np.fill_diagonal(shrunk, 1.0)
@@ -75,11 +68,26 @@ def _solve_in_task(members: pa.Table, tolerance: float) -> pa.Table:
         positions -= step / (1 + decrement)
         if decrement < tolerance:
             amounts = positions / volatility
-            columns = {"volatility": volatility, "weight": amounts / amounts.sum()}
-            return pa.table({"run_id": members["run_id"], "code": members["code"], **columns})
+            return {"volatility": volatility, "weight": amounts / amounts.sum()}
     raise ArithmeticError("risk parity weights did not converge")
 
 
+def _solve_in_tasks(returns: DataFrame, tolerance: float) -> DataFrame:
+    """The weights of lists that are short enough to be solved one per row."""
+
+    @F.pandas_udf("volatility array<double>, weight array<double>")
+    def solve(matrices: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_newton_solution(np.stack(rows), tolerance) for rows in matrices])
+
+    per_code = "inline(arrays_zip(codes, solution.volatility, solution.weight))"
+    return (
+        returns.groupBy("run_id")
+        .agg(F.expr("sort_array(collect_list(struct(code, returns))) AS members"))
+        .select("run_id", F.col("members.code").alias("codes"), solve("members.returns").alias("solution"))
+        .selectExpr("run_id", f"{per_code} AS (code, volatility, weight)")
+    )
+
+
 def _solve_across_tasks(returns: DataFrame, tolerance: float) -> DataFrame:
     """The weights of long lists, without a correlation matrix and with each list spread out.
 

@@ -76,8 +76,8 @@ def flag_known(lines: DataFrame, symbols: DataFrame, line_key: Sequence[str]) ->
 def rejected_lines(lines: DataFrame, symbols: DataFrame, line_key: Sequence[str]) -> DataFrame:
     """The malformed, future-dated and orphan lines, with their texts and a ``reason``."""
     reason = F.expr("coalesce(reason, if(is_known, NULL, 'unknown_symbol'))")
-    judged = flag_known(type_lines(lines), symbols, line_key).withColumn("reason", reason)
-    return judged.where("reason IS NOT NULL")
+    checked = flag_known(type_lines(lines), symbols, line_key).withColumn("reason", reason)
+    return checked.where("reason IS NOT NULL")
 
 
 def first_versions(lines: DataFrame, order: Sequence[str] = tuple(LINE_ORDER)) -> DataFrame:
@@ -136,9 +136,9 @@ def line_verdicts(feed_rows: DataFrame, symbols: DataFrame, bars: DataFrame) ->
         WHEN is_stored THEN 'stored'
         WHEN line_id != first_line_id THEN 'duplicate'
         ELSE 'new' END"""
-    judged = salted_join(usable, per_bar, BAR_KEY, ["line_id"])
+    checked = salted_join(usable, per_bar, BAR_KEY, ["line_id"])
     faulty = lines.where("reason IS NOT NULL")
-    return judged.selectExpr("line_id", *BAR_KEY, f"{verdict} AS verdict").unionByName(
+    return checked.selectExpr("line_id", *BAR_KEY, f"{verdict} AS verdict").unionByName(
         faulty.selectExpr("line_id", *BAR_KEY, "reason AS verdict")
     )
 

@@ -101,7 +101,7 @@ def series_join(
 ) -> DataFrame:
     """A ``salted_join`` whose rows each end up with a whole time series, and so weigh far more.
 
-    Series compress too well for Spark to judge their size, so neither side is broadcast.
+    Series compress too well for Spark to estimate their size, so neither side is broadcast.
     ``count_on`` may give a table with the same keys as ``many`` that is cheaper to count.
     """
     hot_keys = _hot_keys(many if count_on is None else count_on, key, SERIES_PER_SALT)

@@ -24,6 +24,12 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.watch_entries(*read_inputs(spark, data_dir, "runs", "bars"))
 
 
+def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel for a query that reads it only once, and so need not materialize it."""
+    runs, bars = read_inputs(spark, data_dir, "runs", "bars")
+    return panel.watch_list_panel(panel.valid_runs(runs), bars)
+
+
 def _backtest(spark: SparkSession, data_dir: str) -> Backtest:
     return Backtest.of(*read_inputs(spark, data_dir, "runs", "bars"))
 
@@ -45,17 +51,17 @@ def universe_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's trading days, which are those of its longest price series."""
-    return panel.trading_calendar(_backtest(spark, data_dir).panel)
+    return panel.trading_calendar(_panel(spark, data_dir))
 
 
 def align_to_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member on every trading day of its run, with gaps shown and last prices carried."""
-    return panel.align_to_calendar(_backtest(spark, data_dir).panel)
+    return panel.align_to_calendar(_panel(spark, data_dir))
 
 
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's close once per period, and its momentum since the sample before."""
-    samples = signals.period_samples(_backtest(spark, data_dir).panel)
+    samples = signals.period_samples(_panel(spark, data_dir))
     return signals.period_returns(samples).select(*_SAMPLE, "base_price", "momentum_pct")
 
 
@@ -67,12 +73,12 @@ def rebalance_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ranking of each rebalance day, including the members that missed the cut."""
-    return signals.momentum_rank(_backtest(spark, data_dir).signals).select(*_RANKED)
+    return signals.momentum_rank(signals.momentum_signals(_panel(spark, data_dir))).select(*_RANKED)
 
 
 def momentum_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that each run wants to hold after each rebalance."""
-    return _backtest(spark, data_dir).picks.select(*_RANKED)
+    return Backtest(_panel(spark, data_dir)).picks.select(*_RANKED)
 
 
 def rebalance_cash(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,6 +173,7 @@ def backtest(
     any_member: bool = False,
     fill_delay: int = 0,
     charge_bps: int = 0,
+    scored_signals: str = "SELECT *, momentum_pct AS score FROM signals",
 ) -> str:
     """A ``WITH`` clause that holds every stage of the backtest, from ``entries`` to ``figures``."""
     shares = "coalesce(wealth // (top_k * price), 0)"
@@ -212,9 +213,9 @@ samples AS (
 ),
 signals AS (SELECT * FROM samples WHERE base_price IS NOT NULL),
 ranked AS (
-    SELECT *, row_number() OVER (same_day ORDER BY momentum_pct DESC, pos) AS pick_rank,
+    SELECT *, row_number() OVER (same_day ORDER BY score DESC, pos) AS pick_rank,
         count(*) OVER same_day AS n_candidates
-    FROM signals WINDOW same_day AS (PARTITION BY run_id, day_idx)
+    FROM ({scored_signals}) WINDOW same_day AS (PARTITION BY run_id, day_idx)
     QUALIFY bool_or(is_lead OR {any_member}) OVER same_day
 ),
 picks AS (SELECT ranked.*, top_k FROM ranked JOIN valid USING (run_id) WHERE pick_rank <= top_k),

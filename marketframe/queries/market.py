@@ -57,7 +57,7 @@ def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tails and median of daily returns per market and year, to judge extreme days by."""
+    """The tails and median of daily returns per market and year, to put extreme days in context."""
     return market.return_quantiles(read_input(spark, data_dir, "bars"))
 
 

@@ -101,6 +101,16 @@ FROM (SELECT *, max(worth) OVER (PARTITION BY run_id ORDER BY day_idx) AS peak F
 JOIN figures USING (run_id) GROUP BY run_id, n_held, final_money, mdd_pct
 """
 
+_BY_FORECAST = """
+SELECT signals.*, coalesce(forecast, momentum_pct) AS score
+FROM signals JOIN valid USING (run_id) LEFT JOIN forecasts USING (market, code, trade_date)
+"""
+
+# Needs the model's output as a further table, named forecasts.
+FIGURES_BY_FORECAST = f"""
+SELECT run_id, {FIGURES} FROM runs LEFT JOIN {_figures(scored_signals=_BY_FORECAST)} USING (run_id)
+"""
+
 RUN_LEADERBOARD = f"""{backtest()}
 SELECT market, timing_period,
     row_number() OVER (rivals ORDER BY total_return_pct DESC, mdd_pct DESC, run_id) AS place,

@@ -69,10 +69,14 @@ def _log_and_recall(lines: DataFrame, log: Table, group: Sequence[str]) -> DataF
     A group must lie within one day.
     """
     days = lines.agg(F.collect_set("received_day")).first()[0]
-    on_those_days = F.col("received_day").isin(days)
-    unseen = lines.join(log.read().where(on_those_days), "line_id", "left_anti")
-    log.append(unseen.hint("rebalance", "received_day"))
-    return key_filter(lines, group)(log.read().where(on_those_days))
+    of_groups = key_filter(lines, group)
+
+    def logged() -> DataFrame:
+        return of_groups(log.read().where(F.col("received_day").isin(days)))
+
+    # Ranges share a busy day between tasks without giving every task a file for every day.
+    log.append(lines.join(logged(), "line_id", "left_anti").repartitionByRange("received_day", "line_id"))
+    return logged()
 
 
 def update_feed_health(store: Store, feed_rows: DataFrame) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.operators.metrics import FIGURES
+from marketframe.operators.pruning import key_filter
 from marketframe.operators.requests import accepted_runs, normalize_requests
 from marketframe.plans.backtest import FIGURE_COLUMNS, Backtest
 from marketframe.plans.exports import quarantine_requests
@@ -26,7 +27,8 @@ def answer_requests(store: Store, raw_requests: DataFrame, bars: DataFrame) -> N
     Answers are written last, so a request that has one has also been quarantined if need be.
     """
     answers = store.table(BACKTEST_ANSWERS)
-    unanswered = raw_requests.join(answers.read(), "request_id", "left_anti")
+    answered = key_filter(raw_requests, ["request_id"])(answers.read())
+    unanswered = raw_requests.join(answered, "request_id", "left_anti")
     normalized = materialize(normalize_requests(unanswered))
     _, backtest = run_together(
         store.spark,

@@ -2,11 +2,10 @@
 
 import pytest
 
-from marketframe.operators import correlation, panel, pruning, skew
 from marketframe.session import CHECKPOINT_DIR, build_session
 from marketframe.sources.store import Store
 from tests import awkward_data
-from tests.support import data_folder, settings, write_tables
+from tests.support import data_folder, shrunken_limits, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,23 +41,8 @@ def awkward_dir(awkward_tables, tmp_path_factory):
 
 
 @pytest.fixture
-def as_on_a_large_cluster(spark, monkeypatch):
-    """Shrink every size limit, so that small tables take the paths meant for huge ones."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
-    monkeypatch.setattr(skew, "SERIES_PER_SALT", 4)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(pruning, "MAX_BROADCAST_HASHES", 0)
-    monkeypatch.setattr(pruning, "MAX_PUSHED_CODES", 0)
-    monkeypatch.setattr(panel, "ENTRIES_PER_SHARD", 2)
-    monkeypatch.setattr(correlation, "CODES_PER_TILE", 2)
-    overrides = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with settings(spark, overrides):
+def as_on_a_large_cluster(spark):
+    with shrunken_limits(spark):
         yield
 
 

@@ -4,6 +4,7 @@ import math
 import os
 from collections import Counter
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from marketframe.operators import correlation, panel, pruning, skew
 from marketframe.schemas import INPUTS
 from marketframe.sources.inputs import input_path
 
@@ -73,9 +75,30 @@ def settings(spark: SparkSession, overrides: dict[str, str]):
             spark.conf.set(name, value)
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+@contextmanager
+def shrunken_limits(spark: SparkSession):
+    """Make small tables take the paths meant for huge ones, in an unusual time zone."""
+    overrides = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    with (
+        settings(spark, overrides),
+        patch.multiple(skew, ROWS_PER_SALT=4, SERIES_PER_SALT=4, MAX_HOT_KEYS=5, MAX_BROADCAST_BYTES=0),
+        patch.multiple(pruning, MAX_BROADCAST_HASHES=0, MAX_PUSHED_CODES=0),
+        patch.multiple(panel, ENTRIES_PER_SHARD=2),
+        patch.multiple(correlation, CODES_PER_TILE=2),
+    ):
+        yield
+
+
+def run_sql(data_dir: str, sql: str, **further_tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
+        for name, table in further_tables.items():
+            connection.register(name, table)
         for name in INPUTS:
             path = input_path(data_dir, name)
             if os.path.exists(path):

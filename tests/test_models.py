@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.models import direction, recommendations, return_forecast, risk_classes, risk_parity
-from marketframe.queries import backtests_sql, models, models_sql, studies
+from marketframe.queries import backtests_sql, models, models_sql, studies, studies_sql
+from marketframe.session import materialize
 from marketframe.sources.inputs import read_input
-from tests.support import data_folder, frame, run_sql, values
+from tests.support import assert_same_table, data_folder, frame, run_sql, values
 
 
 def merged(result, data_dir: str, sql: str, key: list[str]) -> pd.DataFrame:
@@ -213,10 +214,13 @@ def test_forecasts_ignore_later_bars(spark):
     assert [row[3] for row in with_future] == pytest.approx([row[3] for row in without])
 
 
-def test_the_learned_signal_is_compared_with_the_plain_backtest(spark, data_dir):
-    result = studies.backtest_learned_signal(spark, data_dir)
+def test_the_learned_signal_trades_on_its_forecasts_and_is_compared_with_momentum(spark, data_dir):
+    result = materialize(studies.backtest_learned_signal(spark, data_dir))
+    forecasts = return_forecast.forecast_returns(read_input(spark, data_dir, "bars")).toArrow()
+    by_forecast = run_sql(data_dir, studies_sql.FIGURES_BY_FORECAST, forecasts=forecasts)
+    assert_same_table(result.select(by_forecast.column_names).toArrow(), by_forecast)
+
     rows = merged(result, data_dir, backtests_sql.BACKTEST_SUMMARY, ["run_id"])
     assert rows.momentum_final_money.equals(rows.final_money_sql)
-    assert rows.final_money.isna().equals(rows.final_money_sql.isna())
     assert (rows.excess_money[rows.n_model_rebalances == 0] == 0).all()
     assert (rows.excess_money[rows.n_model_rebalances > 0] != 0).any()

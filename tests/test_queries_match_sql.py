@@ -1,11 +1,13 @@
 """Every query with an exact result equals its independent statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
 from marketframe.queries import all_queries
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, data_folder, run_sql, shrunken_limits
 
 QUERIES = all_queries()
 SQL = {
@@ -15,8 +17,25 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "awkward"])
+def answers(request, spark, awkward_dir):
+    """Both answers to each selected query, as futures; one small query leaves most cores idle."""
+    is_awkward = request.param == "awkward"
+    data_dir = awkward_dir if is_awkward else data_folder(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["answers"] == request.param]
+
+    def answer(name: str):
+        return QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, SQL[name])
+
+    with shrunken_limits(spark) if is_awkward else nullcontext():
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(answer, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, SQL[name])
+def test_query_matches_sql(answers, name):
+    actual, expected = answers[name].result()
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(actual, expected)

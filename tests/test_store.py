@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,12 @@ def test_odd_market_names_survive_partitioning(store, named, market):
     assert values(in_market(store.symbols.read(), market), "market", "code") == [(market, "a")]
 
 
+def test_files_are_sorted_by_key_so_that_readers_can_skip(store, named):
+    store.symbols.replace(named(c="x", a="x", d="x", b="x").union(named("kosdaq", e="x")).coalesce(1))
+    (file,) = Path(store.symbols.path).glob("*/market=kospi/*.parquet")
+    assert pq.read_table(file)["code"].to_pylist() == ["a", "b", "c", "d"]
+
+
 def test_publishing_again_replaces_the_result(store, named):
     store.publish("report", named(a="old"), ["market"])
     store.publish("report", named("kosdaq", b="new"), ["market"])
