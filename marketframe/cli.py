@@ -3,19 +3,27 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from marketframe.operators.metrics import FIGURES
+from marketframe.operators.portfolio import trade_ledger
+from marketframe.operators.prices import symbol_closes
+from marketframe.operators.requests import DEFAULT_MARKET
 from marketframe.operators.signals import Trigger
 from marketframe.plans import backtest, exports, loads, refresh
 from marketframe.queries import all_queries
 from marketframe.queries.workspace import store_with_prices
+from marketframe.schemas import RUNS
 from marketframe.session import build_session
 from marketframe.sources import database
 from marketframe.sources.inputs import read_input, read_inputs, stream_input
 from marketframe.sources.store import BARS, SYMBOLS, Store
 from marketframe.streaming import activity, boards, ingest, serving
 
+MAX_SHOWN_ROWS = 10_000
+
 # The tables that get another piece with every load or batch, and that no stream compacts itself.
 GROWING_TABLES = [
     SYMBOLS,
@@ -129,6 +137,36 @@ def import_master(store: Store, table: str) -> None:
     store.symbols.insert_new(database.import_master(store.spark, connection, table))
 
 
+def import_prices(store: Store, table: str) -> None:
+    """Add the missing bars of a database table or view that has the columns of legacy_prices."""
+    connection = database.session_connection(store.spark)
+    old_prices = database.read_table(store.spark, connection, table, database.code_slices())
+    loads.import_legacy_prices(store, old_prices)
+
+
+def show_prices(store: Store, market: str | None, code: str, start: date, end: date) -> None:
+    """Print one symbol's closes."""
+    closes = symbol_closes(store.bars.read(), market or DEFAULT_MARKET, code, start, end)
+    closes.show(MAX_SHOWN_ROWS)
+
+
+def try_run(
+    store: Store,
+    market: str | None,
+    codes: list[str],
+    start: date,
+    end: date,
+    money: int,
+    top_k: int,
+    period: int,
+) -> None:
+    """Backtest one watch list without saving it, and print its trades and figures."""
+    run = (0, market or DEFAULT_MARKET, start, end, money, top_k, period, codes)
+    trial = backtest.Backtest.of(store.spark.createDataFrame([run], RUNS), store.bars.read())
+    trade_ledger(trial.epochs).drop("run_id").orderBy("seq").show(MAX_SHOWN_ROWS)
+    trial.figures.select(*FIGURES).show()
+
+
 def stream_symbols(store: Store, data: str, every: str | None) -> None:
     """Add symbols as code lists land."""
     lists = stream_input(store.spark, data, "code_lists")
@@ -199,6 +237,9 @@ JOBS = [
     export_backtests,
     export_master,
     import_master,
+    import_prices,
+    show_prices,
+    try_run,
     stream_symbols,
     stream_bars,
     stream_latest_closes,
@@ -214,13 +255,20 @@ OPTIONS = {
     "store": {"required": True, "help": "folder of the store"},
     "data": {"required": True, "help": "folder that holds the input tables"},
     "reset": {"action": "store_true", "help": "empty the tables even if they exist"},
-    "market": {"help": "load only this market"},
+    "market": {"help": f"by default all markets for a load, otherwise {DEFAULT_MARKET}"},
+    "code": {"required": True},
+    "codes": {"required": True, "nargs": "+", "help": "the watch list, in order"},
+    "start": {"required": True, "type": date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
+    "end": {"required": True, "type": date.fromisoformat, "help": "last date, as YYYY-MM-DD"},
+    "money": {"required": True, "type": int, "help": "money to start with"},
+    "top_k": {"required": True, "type": int, "help": "how many symbols to hold"},
+    "period": {"required": True, "type": int, "help": "trading days between rebalances"},
     "load_id": {"required": True, "help": "name of this load; give it again to resume"},
     "include_loaded": {"action": "store_true", "help": "do not wait for never-loaded symbols"},
     "trigger": {"choices": ["lead", "any"], "default": "lead", "help": "whose signal rebalances"},
     "fill_delay": {"type": int, "default": 0, "help": "trading days from signal to trade"},
     "sale_charge_bps": {"type": int, "default": 0, "help": "charge on sales, in basis points"},
-    "table": {"default": "symbol_master", "help": "name of the database table"},
+    "table": {"required": True, "help": "name of the database table"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 

@@ -56,6 +56,7 @@ def risk_classes(bars: DataFrame, n_classes: int = 4) -> DataFrame:
         return points.withColumn("risk_class", F.lit(1))
     scaled = _standardized(points)
     classed = _fit(scaled, n_classes).transform(scaled)
+    # One row per class.
     moves = classed.groupBy("prediction").agg(F.avg("mean_move_pct").alias("move")).collect()
     calmest_first = [row.prediction for row in sorted(moves, key=lambda row: row.move)]
     risk_class = F.array_position(F.lit(calmest_first), F.col("prediction")).cast("int")

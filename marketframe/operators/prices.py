@@ -3,6 +3,8 @@
 Windows here span one symbol, which has at most one bar per date.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,13 @@ BY_DATE = f"({BY_SYMBOL} ORDER BY trade_date)"
 GRAINS = ("week", "month")
 
 
+def symbol_closes(bars: DataFrame, market: str, code: str, start: date, end: date) -> DataFrame:
+    """One symbol's stored closes over an inclusive range, oldest first."""
+    is_wanted = (F.col("market") == market) & (F.col("code") == code)
+    in_range = bars.where(is_wanted & F.col("trade_date").between(start, end))
+    return in_range.select("trade_date", "close_price").orderBy("trade_date")
+
+
 def positive_closes(bars: DataFrame) -> DataFrame:
     """The closes that can be computed with."""
     return bars.where("close_price > 0").select(*BAR_KEY, "close_price")

@@ -169,10 +169,11 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = struct_of(self.spec.schema, write=STRING)
-        reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{f}" for f in folders))
+            nulls = (f"NULL AS {name}" for name in schema.names)
+            return self.spark.range(0).limit(0).selectExpr(*nulls).to(schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         # Spark reads an empty string back from a partition folder as null.
         return rows.fillna("", list(self.spec.partition_by)) if self.spec.partition_by else rows
 

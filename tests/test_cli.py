@@ -1,12 +1,13 @@
 """The command line, from an empty store to published results."""
 
 import inspect
+from datetime import date
 
 import pytest
 
 from marketframe import cli
 from marketframe.queries import all_queries
-from tests.support import data_folder
+from tests.support import data_folder, frame
 
 
 def test_every_query_is_listed_with_a_description(capsys):
@@ -39,3 +40,16 @@ def test_jobs_build_on_each_other_in_one_store(store, capsys):
     assert store.bars.read().count() == n_bars > 0
     assert set(store.bars.obsolete_folders()) <= set(capsys.readouterr().out.splitlines())
     assert not store.published("backtest_summary").dropna().isEmpty()
+
+
+def test_one_series_and_one_run_can_be_looked_at(spark, store, capsys):
+    days = [date(2024, 5, day) for day in (1, 2, 3)]
+    bars = [{"market": "kospi", "code": "007", "trade_date": d, "close_price": 100 * d.day} for d in days]
+    store.bars.replace(frame(spark, "bars", bars))
+    shared = ["--store", store.root, "--start", "2024-05-01", "--end", "2024-05-03"]
+    cli.main(["show-prices", *shared, "--code", "007"])
+    cli.main(["try-run", *shared, "--codes", "007", "--money", "1000", "--top-k", "1", "--period", "1"])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|2024-05-03|300|" in printed
+    assert "|1|2024-05-02|007|buy|200|5|1000|" in printed
+    assert "|1500|50.0|" in printed

@@ -1,5 +1,6 @@
 """The streams end with the batch answer, whatever the arrival order and wherever they stop."""
 
+import json
 import shutil
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -12,10 +13,11 @@ from marketframe.plans.exports import REJECTED_REQUESTS
 from marketframe.plans.loads import REJECTED_CODES, REJECTED_PAGE_LINES
 from marketframe.queries import streams, streams_sql
 from marketframe.queries.workspace import store_with_prices
+from marketframe.schemas import BAR_PAGES
 from marketframe.sources.inputs import input_path, stream_input
-from marketframe.streaming import activity, runner
+from marketframe.streaming import activity, ingest, runner
 from tests.faults import stopped_after_writing
-from tests.support import arrow_table, assert_same_table, bag, run_sql, values
+from tests.support import arrow_table, assert_same_table, bag, frame, run_sql, values
 
 
 def land(data_dir, name: str, file_no: int, rows: list[dict]) -> None:
@@ -90,3 +92,16 @@ def test_a_running_stream_joins_two_sessions_when_a_late_line_bridges_them(
         running.stop()
     assert values(sessions.read(), "n_lines") == [(1,), (3,)]
     assert sessions.obsolete_folders()
+
+
+def test_pages_can_land_as_json_and_the_earliest_received_wins(spark, store, tmp_path):
+    store.symbols.replace(frame(spark, "symbols", [{"market": "kospi", "code": "007"}]))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for page_id, hour in enumerate([12, 10, 11]):
+        page = {"page_id": page_id, "market": "kospi", "code": "007", "as_of": "2024-05-02", "adjusted": 0}
+        page["received_at"] = f"2024-05-02T{hour}:00:00Z"
+        page["page_lines"] = [{"date_text": "20240502", "close_text": str(hour)}]
+        (landing / f"{page_id}.json").write_text(json.dumps(page))
+        ingest.stream_bars(store, spark.readStream.schema(BAR_PAGES).json(str(landing))).awaitTermination()
+    assert values(ingest.streamed_bars(store), "code", "close_price", "page_id") == [("007", 10, 1)]
