@@ -1,12 +1,13 @@
 """Watch the feed itself: how much arrives each hour, and in which bursts a symbol is fetched.
 
-A line counts once however late it is repeated, so each job logs the lines that it has seen. A
-repeat carries its original arrival time, and the log is partitioned by day of arrival, so a batch
-reads only the days that it touches. Figures are recounted from the log, never incremented, which
-makes a replayed batch harmless.
+A line counts once however late it is repeated, so each job logs the ids that it has seen. The log
+holds one bit per line, in a bigint for each reply and block of 64 ids. Neighbouring ids thus
+collapse before the shuffle, and since setting a bit again changes nothing, neither a repeated line
+nor a replayed batch is counted twice. A repeat carries its original arrival time, and the log is
+partitioned by day of arrival, so a batch reads only the days that it touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,23 +18,24 @@ from marketframe import schemas
 from marketframe.operators.feed import type_lines
 from marketframe.operators.prices import BY_SYMBOL
 from marketframe.operators.pruning import key_filter, symbol_filter
-from marketframe.schemas import BOOLEAN, DATE, LONG, STRING, SYMBOL_KEY, TIMESTAMP, struct_of
-from marketframe.session import materialize
-from marketframe.sources.store import Store, Table, TableSpec
+from marketframe.schemas import DATE, LONG, STRING, SYMBOL_KEY, TIMESTAMP, struct_of
+from marketframe.session import materialize, run_together
+from marketframe.sources.store import Store, Table, TableSpec, new_load_id
 from marketframe.streaming.runner import start_stream
 
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 SESSION_PAUSE_SECONDS = 1_800
 
-_LOGGED = struct_of(schemas.SYMBOL, line_id=LONG, received_at=TIMESTAMP, received_day=DATE)
+_BLOCK = struct_of(
+    schemas.SYMBOL, received_day=DATE, period_start=TIMESTAMP, received_at=TIMESTAMP, block_no=LONG
+)
 _BURST = struct_of(session_start=TIMESTAMP, session_end=TIMESTAMP, n_replies=LONG, n_lines=LONG)
 
 HEALTH_LOG = TableSpec(
     "feed_health_log",
-    struct_of(_LOGGED, hour_start=TIMESTAMP, is_malformed=BOOLEAN, is_future=BOOLEAN),
-    ["line_id"],
-    ["received_day"],
+    struct_of(_BLOCK, seen=LONG, malformed=LONG, future=LONG),
+    partition_by=["received_day"],
 )
 FEED_HEALTH = TableSpec(
     "feed_health",
@@ -42,67 +44,79 @@ FEED_HEALTH = TableSpec(
     ),
     ["market", "hour_start"],
 )
-FETCH_LOG = TableSpec(
-    "fetch_log", struct_of(_LOGGED, slot_start=TIMESTAMP), ["line_id"], ["received_day"]
-)
+FETCH_LOG = TableSpec("fetch_log", struct_of(_BLOCK, seen=LONG), partition_by=["received_day"])
 FETCH_SLOTS = TableSpec(
-    "fetch_slots", struct_of(schemas.SYMBOL, _BURST, slot_start=TIMESTAMP), [*SYMBOL_KEY, "slot_start"]
+    "fetch_slots", struct_of(schemas.SYMBOL, _BURST, period_start=TIMESTAMP), [*SYMBOL_KEY, "period_start"]
 )
 # Keyed by symbol: an upsert replaces all its sessions, since a late line can merge two of them.
 FETCH_SESSIONS = TableSpec("fetch_sessions", struct_of(schemas.SYMBOL, _BURST), SYMBOL_KEY)
 
 
-def _period_sql(seconds: int) -> str:
-    """The start of the UTC period in which a line was received, whatever the session's time zone."""
-    return f"timestamp_seconds(floor(unix_seconds(received_at) / {seconds}) * {seconds})"
+def _line_bitmaps(lines: DataFrame, period_seconds: int, **conditions: str) -> DataFrame:
+    """Log rows for ``lines``, with a bitmap of the ids that meet each of the named conditions."""
+    # Counting from the epoch gives UTC days and periods, whatever the session's time zone.
+    day_no = f"int(floor(unix_seconds(received_at) / {DAY_SECONDS}))"
+    period_no = f"floor(unix_seconds(received_at) / {period_seconds})"
+    bit = "shiftleft(1L, int(line_id & 63))"
+    return lines.selectExpr(
+        *SYMBOL_KEY,
+        f"date_from_unix_date({day_no}) AS received_day",
+        f"timestamp_seconds({period_no} * {period_seconds}) AS period_start",
+        "received_at",
+        "shiftright(line_id, 6) AS block_no",
+        *(f"if({condition}, {bit}, 0L) AS {name}" for name, condition in conditions.items()),
+    )
 
 
-def _distinct_lines(lines: DataFrame, log: Table) -> DataFrame:
-    day = f"date_from_unix_date(int(floor(unix_seconds(received_at) / {DAY_SECONDS})))"
-    dated = lines.withColumn("received_day", F.expr(day))
-    return materialize(dated.select(*log.spec.schema.names).distinct())
+def _merge_bitmaps(blocks: DataFrame) -> DataFrame:
+    bitmaps = [name for name in blocks.columns if name not in _BLOCK.names]
+    return blocks.groupBy(*_BLOCK.names).agg(*(F.bit_or(name).alias(name) for name in bitmaps))
 
 
-def _log_and_recall(lines: DataFrame, log: Table, group: Sequence[str]) -> DataFrame:
-    """Log the unseen ``lines``, and return all logged lines of the groups that they fall into.
+def _log_and_recount(
+    log: Table, blocks: DataFrame, group: Sequence[str], recount: Callable[[DataFrame], None]
+) -> None:
+    """Log a batch, and pass ``recount`` every block, old or new, of the groups that it touches.
 
     A group must lie within one day.
     """
-    days = lines.agg(F.collect_set("received_day")).first()[0]
-    of_groups = key_filter(lines, group)
-
-    def logged() -> DataFrame:
-        return of_groups(log.read().where(F.col("received_day").isin(days)))
-
+    batch = materialize(_merge_bitmaps(blocks))
+    days = batch.agg(F.collect_set("received_day")).first()[0]
+    earlier = key_filter(batch, group)(log.read().where(F.col("received_day").isin(days)))
     # Ranges share a busy day between tasks without giving every task a file for every day.
-    log.append(lines.join(logged(), "line_id", "left_anti").repartitionByRange("received_day", "line_id"))
-    return logged()
+    by_day = batch.repartitionByRange("received_day", "block_no")
+    run_together(
+        log.spark,
+        lambda: log.append(by_day),
+        lambda: recount(_merge_bitmaps(batch.unionByName(earlier))),
+    )
 
 
 def update_feed_health(store: Store, feed_rows: DataFrame) -> None:
     """Recount the hours in which a batch's lines were received."""
-    log = store.table(HEALTH_LOG)
-    flagged = type_lines(feed_rows).selectExpr(
-        "*",
-        f"{_period_sql(HOUR_SECONDS)} AS hour_start",
-        "bad_fields != '' AS is_malformed",
-        "bad_fields = '' AND trade_date > as_of AS is_future",
-    )
-    store.table(FEED_HEALTH).upsert(
-        _log_and_recall(_distinct_lines(flagged, log), log, FEED_HEALTH.key)
-        .groupBy(*FEED_HEALTH.key)
-        .agg(
-            F.expr("count(*) AS n_lines"),
+
+    def recount(blocks: DataFrame) -> None:
+        hours = blocks.groupBy("market", F.col("period_start").alias("hour_start")).agg(
+            F.expr("sum(bit_count(seen)) AS n_lines"),
             F.expr("count(DISTINCT code) AS n_codes"),
-            F.expr("count_if(is_malformed) AS n_malformed"),
-            F.expr("count_if(is_future) AS n_future"),
+            F.expr("sum(bit_count(malformed)) AS n_malformed"),
+            F.expr("sum(bit_count(future)) AS n_future"),
         )
+        store.table(FEED_HEALTH).upsert(hours)
+
+    bitmaps = _line_bitmaps(
+        type_lines(feed_rows),
+        HOUR_SECONDS,
+        seen="true",
+        malformed="bad_fields != ''",
+        future="reason = 'after_as_of'",
     )
+    _log_and_recount(store.table(HEALTH_LOG), bitmaps, ["market", "period_start"], recount)
 
 
 def _sessions(slots: DataFrame) -> DataFrame:
     """Join each symbol's slots into sessions wherever the pause between them is short enough."""
-    in_order = f"({BY_SYMBOL} ORDER BY slot_start)"
+    in_order = f"({BY_SYMBOL} ORDER BY period_start)"
     pause_micros = f"unix_micros(session_start) - unix_micros(lag(session_end) OVER {in_order})"
     return (
         slots.selectExpr("*", f"{pause_micros} > {SESSION_PAUSE_SECONDS * 10**6} AS follows_pause")
@@ -123,20 +137,22 @@ def update_fetch_sessions(store: Store, feed_rows: DataFrame) -> None:
     Lines are first reduced to slots as long as the longest allowed pause. No session ends inside a
     slot, and even the most polled symbol has only a few slots per day to put in order.
     """
-    log, slots = store.table(FETCH_LOG), store.table(FETCH_SLOTS)
-    slotted = feed_rows.withColumn("slot_start", F.expr(_period_sql(SESSION_PAUSE_SECONDS)))
-    lines = _distinct_lines(slotted, log)
-    slots.upsert(
-        _log_and_recall(lines, log, FETCH_SLOTS.key)
-        .groupBy(*FETCH_SLOTS.key)
-        .agg(
+    slots = store.table(FETCH_SLOTS)
+
+    def recount(blocks: DataFrame) -> None:
+        load_id = new_load_id()
+        counted = blocks.groupBy(*FETCH_SLOTS.key).agg(
             F.expr("min(received_at) AS session_start"),
             F.expr("max(received_at) AS session_end"),
             F.expr("count(DISTINCT received_at) AS n_replies"),
-            F.expr("count(*) AS n_lines"),
+            F.expr("sum(bit_count(seen)) AS n_lines"),
         )
-    )
-    store.table(FETCH_SESSIONS).upsert(_sessions(symbol_filter(lines)(slots.read())))
+        slots.upsert(counted, load_id)
+        of_batch = symbol_filter(slots.read_load(load_id))
+        store.table(FETCH_SESSIONS).upsert(_sessions(of_batch(slots.read())))
+
+    bitmaps = _line_bitmaps(feed_rows, SESSION_PAUSE_SECONDS, seen="true")
+    _log_and_recount(store.table(FETCH_LOG), bitmaps, FETCH_SLOTS.key, recount)
 
 
 def stream_feed_health(store: Store, feed_rows: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -145,10 +161,7 @@ def stream_feed_health(store: Store, feed_rows: DataFrame, every: str | None = N
     return start_stream(feed_rows, store, FEED_HEALTH.name, handle, every, [FEED_HEALTH])
 
 
-def stream_fetch_sessions(
-    store: Store, feed_rows: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def stream_fetch_sessions(store: Store, feed_rows: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``FETCH_SESSIONS`` current: each symbol's bursts of replies."""
     handle = partial(update_fetch_sessions, store)
-    compacting = [FETCH_SLOTS, FETCH_SESSIONS]
-    return start_stream(feed_rows, store, FETCH_SESSIONS.name, handle, every, compacting)
+    return start_stream(feed_rows, store, FETCH_SESSIONS.name, handle, every, [FETCH_SLOTS, FETCH_SESSIONS])
