@@ -45,12 +45,12 @@ def coverage_lag(bars: DataFrame) -> DataFrame:
     )
 
 
-def with_coverage(symbols: DataFrame, bars: DataFrame, widen_only: bool = False) -> DataFrame:
-    """The master with the dates of ``bars``; symbols without any keep their recorded dates.
+def with_coverage(symbols: DataFrame, coverage: DataFrame, widen_only: bool = False) -> DataFrame:
+    """The master with the dates of a ``bar_coverage``; other symbols keep their recorded dates.
 
-    With ``widen_only``, ``bars`` may be just the latest additions: recorded ranges only grow.
+    With ``widen_only``, it may be that of just the latest additions: recorded ranges only grow.
     """
-    found = bar_coverage(bars).selectExpr(*SYMBOL_KEY, "first_date AS oldest", "last_date AS newest")
+    found = coverage.selectExpr(*SYMBOL_KEY, "first_date AS oldest", "last_date AS newest")
     earlier, later = ("least", "greatest") if widen_only else ("coalesce", "coalesce")
     return symbols.join(found, SYMBOL_KEY, "left").selectExpr(
         *SYMBOL_KEY,

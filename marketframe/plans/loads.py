@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketframe import schemas
 from marketframe.operators import catalog, feed, legacy, listings, pages, prices
 from marketframe.operators.pages import PAGE_LINE_KEY, PAGE_LINE_ORDER
+from marketframe.operators.pruning import symbol_filter
 from marketframe.schemas import BOOLEAN, INT, LONG, STRING, SYMBOL_KEY, TIMESTAMP, struct_of
 from marketframe.session import materialize, run_together
 from marketframe.sources.store import Store, TableSpec
@@ -62,10 +63,11 @@ def load_symbols(
     add_symbols(store, listings.symbol_candidates(listed, code_names, store.symbols.read()), load_id)
 
 
-def record_coverage(store: Store, bars: DataFrame | None = None) -> None:
-    """Record the oldest and newest date of ``bars``, by default all stored ones, in the master."""
-    bars = store.bars.read() if bars is None else bars
-    store.symbols.replace(catalog.with_coverage(store.symbols.read(), bars))
+def record_coverage(store: Store, coverage: DataFrame | None = None) -> None:
+    """Write a ``bar_coverage``, by default that of all stored bars, into the master."""
+    if coverage is None:
+        coverage = catalog.bar_coverage(store.bars.read())
+    store.symbols.replace(catalog.with_coverage(store.symbols.read(), coverage))
 
 
 def quarantine_lines(store: Store, lines: DataFrame, table: TableSpec = REJECTED_LINES) -> None:
@@ -73,23 +75,18 @@ def quarantine_lines(store: Store, lines: DataFrame, table: TableSpec = REJECTED
     store.table(table).insert_new(feed.rejected_lines(lines, store.symbols.read(), table.key))
 
 
-def _append_unseen(
-    store: Store, feed_rows: DataFrame, symbols: DataFrame, load_id: str | None
+def load_bars(
+    store: Store, feed_rows: DataFrame, market: str | None = None, load_id: str | None = None
 ) -> None:
-    unseen = feed.unseen_bars(feed_rows, symbols, store.bars.read())
+    """Store the first accepted version of each bar that is missing, in one market or in all."""
+    of_market = partial(catalog.in_market, market=market)
+    unseen = feed.unseen_bars(of_market(feed_rows), store.symbols.read(), of_market(store.bars.read()))
     run_together(
         store.spark,
-        lambda: quarantine_lines(store, feed_rows),
+        lambda: quarantine_lines(store, of_market(feed_rows)),
         lambda: store.bars.append(unseen, load_id),
     )
-
-
-def load_bars(
-    store: Store, feed_rows: DataFrame, market: str | None = None, load_id: str | None = None
-) -> None:
-    """Store the first accepted version of each bar that is missing, in one market or in all."""
-    _append_unseen(store, catalog.in_market(feed_rows, market), store.symbols.read(), load_id)
-    record_coverage(store, catalog.in_market(store.bars.read(), market))
+    record_coverage(store, catalog.bar_coverage(of_market(store.bars.read())))
 
 
 def load_newer_bars(store: Store, bar_pages: DataFrame, load_id: str | None = None) -> None:
@@ -147,9 +144,16 @@ def nightly_refresh(
         master = store.symbols.read_with_origin().withColumn("is_new", F.col("load_id") == night)
         worklist.replace(catalog.refresh_worklist(master, include_loaded))
     due = worklist.read()
-    _append_unseen(store, feed_rows, due, night)
-    record_coverage(store, feed.of_known_symbols(store.bars.read(), due))
+    of_due = symbol_filter(due)
+    unseen = feed.unseen_bars(of_due(feed_rows), due, of_due(store.bars.read()))
+    run_together(
+        store.spark, lambda: quarantine_lines(store, feed_rows), lambda: store.bars.append(unseen, night)
+    )
+    record_coverage(store, feed.of_known_symbols(catalog.bar_coverage(of_due(store.bars.read())), due))
+    return _night_report(store, night, due)
+
 
+def _night_report(store: Store, night: str, due: DataFrame) -> DataFrame:
     added = store.bars.read_load(night).groupBy(*SYMBOL_KEY).count()
     return (
         store.symbols.read()

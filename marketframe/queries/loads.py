@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.catalog import in_market
+from marketframe.operators.catalog import bar_coverage, in_market
 from marketframe.plans import loads
 from marketframe.queries.workspace import open_store, store_with_master, store_with_prices
 from marketframe.schemas import BARS, SYMBOL_KEY, SYMBOLS
@@ -90,7 +90,7 @@ def coverage_update(spark: SparkSession, data_dir: str, target: str | None = Non
     store = store_with_master(spark, data_dir, target)
     dates = "struct(first_date, last_date)"
     before = store.symbols.read().selectExpr(*SYMBOL_KEY, f"{dates} AS recorded")
-    loads.record_coverage(store, read_input(spark, data_dir, "bars"))
+    loads.record_coverage(store, bar_coverage(read_input(spark, data_dir, "bars")))
     after = store.symbols.read().join(before, SYMBOL_KEY)
     return after.selectExpr(*SYMBOLS.names, f"{dates} IS DISTINCT FROM recorded AS changed")
 

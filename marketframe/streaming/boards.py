@@ -1,5 +1,7 @@
 """Live tables with one row per symbol: its newest price, and its fall from its peak."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -78,9 +80,8 @@ def update_drawdowns(store: Store, feed_rows: DataFrame, symbols: DataFrame, bar
     remembered = of_batch(table.read())
 
     arrival = f"struct({', '.join(LINE_ORDER)})"
-    newer = arrivals.join(remembered.selectExpr(*BAR_KEY, f"{arrival} AS held"), BAR_KEY, "left").where(
-        f"held IS NULL OR {arrival} > held"
-    )
+    held = remembered.selectExpr(*BAR_KEY, f"{arrival} AS held")
+    newer = arrivals.join(held, BAR_KEY, "left").where(f"held IS NULL OR {arrival} > held")
     # Stored closes have no arrival time, so any line of the same date outranks them.
     candidates = arrivals.unionByName(remembered).unionByName(
         prices.positive_closes(of_batch(bars)), allowMissingColumns=True
@@ -100,11 +101,5 @@ def stream_drawdowns(
     store: Store, feed_rows: DataFrame, symbols: DataFrame, bars: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``SYMBOL_DRAWDOWNS`` current as new, corrected and backfilled closes arrive."""
-    return start_stream(
-        feed_rows,
-        store,
-        SYMBOL_DRAWDOWNS.name,
-        lambda batch: update_drawdowns(store, batch, symbols, bars),
-        every,
-        [SYMBOL_DRAWDOWNS],
-    )
+    handle = partial(update_drawdowns, store, symbols=symbols, bars=bars)
+    return start_stream(feed_rows, store, SYMBOL_DRAWDOWNS.name, handle, every, [SYMBOL_DRAWDOWNS])

@@ -75,7 +75,7 @@ def _store_earliest(store: Store, versions: DataFrame) -> None:
     )
     origins.merge(winners, "origin IS NOT NULL")
     store.bars.merge(winners, "is_stored IS NOT NULL")
-    store.symbols.replace(catalog.with_coverage(master, winners, widen_only=True))
+    store.symbols.replace(catalog.with_coverage(master, catalog.bar_coverage(winners), widen_only=True))
 
 
 def stream_symbols(

@@ -1,5 +1,7 @@
 """Answer backtest requests as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,10 +46,5 @@ def stream_backtests(
     store: Store, raw_requests: DataFrame, bars: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Give each request of the stream exactly one row in ``BACKTEST_ANSWERS``."""
-    return start_stream(
-        raw_requests,
-        store,
-        BACKTEST_ANSWERS.name,
-        lambda batch: answer_requests(store, batch, bars),
-        every,
-    )
+    handle = partial(answer_requests, store, bars=bars)
+    return start_stream(raw_requests, store, BACKTEST_ANSWERS.name, handle, every)

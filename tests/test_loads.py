@@ -156,7 +156,7 @@ def test_a_load_that_is_stopped_and_rerun_ends_like_an_unbroken_one(
     load(spark, awkward_dir, resumed.root)
     assert bag(resumed.bars.read()) == bag(unbroken.bars.read())
     master = resumed.symbols.read()
-    assert bag(master) == bag(catalog.with_coverage(master, resumed.bars.read()))
+    assert bag(master) == bag(catalog.with_coverage(master, catalog.bar_coverage(resumed.bars.read())))
 
 
 @pytest.mark.parametrize("stage", ["symbols", "worklists/tonight", "bars", None])

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from marketframe.operators.catalog import with_coverage
+from marketframe.operators.catalog import bar_coverage, with_coverage
 from marketframe.plans.exports import REJECTED_REQUESTS
 from marketframe.plans.loads import REJECTED_CODES, REJECTED_PAGE_LINES
 from marketframe.queries import streams, streams_sql
@@ -66,7 +66,7 @@ def test_shuffled_batches_and_restarts_give_the_batch_answer(
         assert set(rejected.values()) == {1}
     if source == "bar_pages":
         master = store.symbols.read()
-        assert bag(master) == bag(with_coverage(master, store.bars.read()))
+        assert bag(master) == bag(with_coverage(master, bar_coverage(store.bars.read())))
 
 
 def test_a_running_stream_joins_two_sessions_when_a_late_line_bridges_them(
