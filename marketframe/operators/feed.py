@@ -76,7 +76,7 @@ def flag_known(lines: DataFrame, symbols: DataFrame, line_key: Sequence[str]) ->
 def rejected_lines(lines: DataFrame, symbols: DataFrame, line_key: Sequence[str]) -> DataFrame:
     """The malformed, future-dated and orphan lines, with their texts and a ``reason``."""
     reason = F.expr("coalesce(reason, if(is_known, NULL, 'unknown_symbol'))")
-    checked = flag_known(type_lines(lines), symbols, line_key).withColumn("reason", reason)
+    checked = type_lines(flag_known(lines, symbols, line_key)).withColumn("reason", reason)
     return checked.where("reason IS NOT NULL")
 
 

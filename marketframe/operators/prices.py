@@ -32,11 +32,11 @@ def positive_closes(bars: DataFrame) -> DataFrame:
 
 def close_moves(bars: DataFrame) -> DataFrame:
     """Each positive close with the ``previous`` one, their ``ratio`` and the ``peak`` so far."""
-    return positive_closes(bars).selectExpr(
-        "*",
-        f"lag(close_price) OVER {BY_DATE} AS previous",
-        f"max(close_price) OVER ({BY_SYMBOL} ORDER BY trade_date ROWS UNBOUNDED PRECEDING) AS peak",
-    ).selectExpr("*", "close_price / previous AS ratio")
+    so_far = f"({BY_SYMBOL} ORDER BY trade_date ROWS UNBOUNDED PRECEDING)"
+    moves = positive_closes(bars).selectExpr(
+        "*", f"lag(close_price) OVER {BY_DATE} AS previous", f"max(close_price) OVER {so_far} AS peak"
+    )
+    return moves.selectExpr("*", "close_price / previous AS ratio")
 
 
 def month_closes(bars: DataFrame) -> DataFrame:

@@ -45,14 +45,13 @@ def market_days(bars: DataFrame) -> DataFrame:
     A symbol is active from its first bar to its last. The active ones are counted as a running
     sum of listings and delistings, so symbols are never multiplied out by dates.
     """
-    events = "array(struct(first_date, 0, 1, 0), struct(last_date AS first_date, 0, 0, 1))"
-    columns = ["market", "trade_date", "n_bars", "n_listed", "n_ended"]
+    counted = ["n_bars", "n_listed", "n_ended"]
+    ends = f"stack(2, first_date, 0, 1, 0, last_date, 0, 0, 1) AS (trade_date, {', '.join(counted)})"
     counts = (
-        bars.selectExpr("market", "trade_date", "1", "0", "0")
-        .union(bar_coverage(bars).selectExpr("market", f"inline({events})"))
-        .toDF(*columns)
+        bars.selectExpr("market", "trade_date", "1 AS n_bars", "0 AS n_listed", "0 AS n_ended")
+        .unionByName(bar_coverage(bars).selectExpr("market", ends))
         .groupBy("market", "trade_date")
-        .agg(*(F.sum(name).alias(name) for name in columns[2:]))
+        .agg(*(F.sum(name).alias(name) for name in counted))
     )
     n_active = "n_ended + sum(n_listed - n_ended) OVER (PARTITION BY market ORDER BY trade_date)"
     return counts.selectExpr("market", "trade_date", f"2 * n_bars >= {n_active} AS is_trading")

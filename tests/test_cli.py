@@ -1,7 +1,9 @@
 """The command line, from an empty store to published results."""
 
 import inspect
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,11 @@ def test_every_query_is_listed_with_a_description(capsys):
     assert listed.keys() == all_queries().keys()
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^### (\w+)", guide, re.MULTILINE) == list(all_queries())
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_its_options(capsys, job):
     with pytest.raises(SystemExit, match="0"):
