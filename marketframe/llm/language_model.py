@@ -27,7 +27,8 @@ from marketframe.llm.maxent import BRANCHES, ClassTree, class_tree, context_gain
 
 # Added to the count of every token, the unknown one included.
 SMOOTHING = 0.5
-MAX_WORDS = 2**16 - 2
+# The tasks get the counts of this many frequent words, each up to this long. Other words are joined.
+SENT_WORDS = 2**17
 MAX_WORD_BYTES = 64
 # An update travels in this many blocks, and one task averages a block from up to FAN_IN updates.
 UPDATE_BLOCKS = 32
@@ -37,19 +38,24 @@ _END_WORD = ""
 _UPDATE = "shard long, block_no long, steps binary, visits binary"
 _SCORES = "n_tokens long, n_known long, log_counts double, gain double, rare_words array<string>"
 _BYTES_TO_COUNT = 2**24
-_BYTES_AT_ONCE = 2**21
+_BYTES_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The end, and the frequent words, with their counts. The next id stands for any other word."""
+    """The end and then the most frequent words, with their counts. ``tree`` tells the first ones apart."""
 
     words: pa.Array
     counts: np.ndarray
     tree: ClassTree
 
-    def ids(self, tokens: pa.Array) -> np.ndarray:
-        return pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy().astype(np.uint16)
+    def ranks(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's place in ``words``. All others get the next place, whose count is 0."""
+        return pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
+
+    def ids(self, ranks: np.ndarray) -> np.ndarray:
+        """The leaves of ``tree`` for some ``ranks``. The last leaf stands for all rarer words."""
+        return np.minimum(ranks, len(self.tree.path_lengths) - 1).astype(np.uint16)
 
 
 @dataclass(frozen=True)
@@ -65,23 +71,25 @@ class LanguageModel:
 
 def fit_language_model(
     docs: DataFrame,
-    n_words: int = MAX_WORDS,
+    n_words: int = 2**14,
     hash_bits: int = 18,
     n_steps: int = 3,
     shard_tokens: int = 3_000_000,
 ) -> LanguageModel:
     """Learn from every whole ``text`` of ``docs``; a null text is empty.
 
-    ``n_words`` and ``hash_bits`` bound all that leaves the cluster: so many words, and two to that
-    power of rows of weights. A task trains on about ``shard_tokens`` at most. Shards and their order
-    follow from hashes, so the model does not depend on how ``docs`` is partitioned. Rows with equal id
-    and text all add to the counts, but are one example for the gradient.
+    The model tells ``n_words`` frequent words apart and has ``2 ** hash_bits`` rows of weights. A task
+    trains on about ``shard_tokens`` at most. Shards and their order follow from hashes, so the model
+    does not depend on how ``docs`` is partitioned. Rows with equal id and text all add to the counts,
+    but are one example for the gradient.
     """
+    if not 0 <= n_words <= 2**16 - 2:
+        raise ValueError("the ids of n_words, the end and the rare words must fit 16 bits")
     texts = spread(docs.select(F.xxhash64(*doc_key()).alias("draw"), text_or_empty()))
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
     counts = write_step(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "token-counts")
     n_tokens, n_distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    vocabulary = _vocabulary(counts, n_tokens, n_distinct, min(n_words, MAX_WORDS))
+    vocabulary = _vocabulary(counts, n_tokens, n_distinct, n_words)
 
     weights, visits = np.zeros((2**hash_bits, BRANCHES), np.float32), np.zeros(2**hash_bits, np.float32)
     n_shards = max(1, math.ceil(n_tokens / n_steps / shard_tokens))
@@ -134,12 +142,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _vocabulary(counts: DataFrame, n_tokens: int, n_distinct: int, n_words: int) -> Vocabulary:
-    is_end = F.col("word") == _END_WORD
-    frequent = counts.where(F.octet_length("word") <= MAX_WORD_BYTES)
-    frequent = frequent.orderBy(is_end.desc(), F.desc("count"), "word").limit(n_words + 1)
-    found = write_step(frequent, "vocabulary").toArrow().sort_by("word").to_pydict()
+    by_rank = [F.col("word") != _END_WORD, F.desc("count"), "word"]
+    frequent = counts.where(F.octet_length("word") <= MAX_WORD_BYTES).orderBy(*by_rank).limit(SENT_WORDS)
+    found = write_step(frequent, "vocabulary").orderBy(*by_rank).toArrow().to_pydict()
     words, own_counts = found["word"] or [_END_WORD], np.array(found["count"] or [0])
-    masses = own_counts + SMOOTHING
+    masses = own_counts[: n_words + 1] + SMOOTHING
     other_mass = max(n_tokens + SMOOTHING * (n_distinct + 1) - masses.sum(), SMOOTHING)
     return Vocabulary(pa.array(words), np.append(own_counts, 0), class_tree(np.append(masses, other_mass)))
 
@@ -188,7 +195,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, _BYTES_AT_ONCE):
         tokens = _tokenize(batch["text"])
-        ids = to_binaries(vocabulary.ids(tokens.flatten()), list_lengths(tokens))
+        ids = to_binaries(vocabulary.ids(vocabulary.ranks(tokens.flatten())), list_lengths(tokens))
         yield pa.record_batch({"draw": batch["draw"], "ids": ids})
 
 
@@ -209,15 +216,16 @@ def _score(
     log_counts = np.log10(vocabulary.counts + SMOOTHING)
     for batch in text_portions(batches, _BYTES_AT_ONCE):
         tokens = _tokenize(batch["text"])
-        ids, lengths = vocabulary.ids(tokens.flatten()), list_lengths(tokens)
-        is_rare = ids == len(vocabulary.words)
+        ranks, lengths = vocabulary.ranks(tokens.flatten()), list_lengths(tokens)
+        gains = context_gains(vocabulary.tree, weights, vocabulary.ids(ranks))
+        is_rare = ranks == len(vocabulary.words)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": lengths,
-                "n_known": sums_of(vocabulary.counts[ids] > 0, lengths),
-                "log_counts": sums_of(log_counts[ids], lengths),
-                "gain": sums_of(context_gains(vocabulary.tree, weights, ids), lengths) / math.log(10),
+                "n_known": sums_of(vocabulary.counts[ranks] > 0, lengths),
+                "log_counts": sums_of(log_counts[ranks], lengths),
+                "gain": sums_of(gains, lengths) / math.log(10),
                 "rare_words": to_lists(tokens.flatten().filter(is_rare), sums_of(is_rare, lengths)),
             }
         )

@@ -72,7 +72,8 @@ def test_shards_learn_word_order_from_adjacent_and_skipped_words(spark, gap):
     assert ordered.perplexity < 8 and shuffled.perplexity > 40
 
 
-def test_odd_rows_and_words_beyond_the_vocabulary(spark):
+def test_odd_rows_and_words_beyond_the_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SENT_WORDS", 500)
     training = [*odd_rows(), (1, prose(1, 400_000)), (2, "x" * 100_000)]
     rows = [*training, (3, prose(2, 500, n_distinct=50_000))]
     docs = with_clashing_columns(documents(spark, training))
