@@ -110,8 +110,12 @@ def series_documents(series: DataFrame) -> DataFrame:
     )
 
 
-def backtest_documents(normalized: DataFrame, daily: DataFrame) -> DataFrame:
-    """The answer to each backtest request: six figures as text, and the equity curve."""
+def backtest_documents(normalized: DataFrame, portfolios: DataFrame, daily: DataFrame) -> DataFrame:
+    """The answer to each backtest request: six figures as text, and the equity curve.
+
+    A request with members is one of the ``portfolios``, and so ``ok``. If its money outgrew a bigint,
+    it has no ``daily`` rows, and its answer no results and no payload.
+    """
     point = F.struct(ymd_number("trade_date").alias("day"), "equity")
     texts = {
         "initial_money": F.expr("string(initial_money)"),
@@ -123,13 +127,18 @@ def backtest_documents(normalized: DataFrame, daily: DataFrame) -> DataFrame:
         headline_figures(daily, F.sort_array(F.collect_list(point)).alias("curve"))
         .withColumns(texts)
         .withColumn("payload", payload)
-        .selectExpr("run_id AS request_id", "bigint(size(curve)) AS n_days", *texts, "payload")
+        .select("run_id", *texts, "payload")
+        .drop("initial_money")
+    )
+    backtested = portfolios.selectExpr(
+        "run_id", "bigint(size(days)) AS n_days", "string(initial_money) AS initial_money"
     )
     status = "CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN n_days > 0 THEN 'ok' ELSE 'no_data' END"
     return (
-        normalized.select("request_id", "reason")
-        .join(answers, "request_id", "left")
-        .selectExpr("request_id", f"{status} AS status", "n_days", *texts, "payload")
+        normalized.selectExpr("request_id AS run_id", "reason")
+        .join(backtested, "run_id", "left")
+        .join(answers, "run_id", "left")
+        .selectExpr("run_id AS request_id", f"{status} AS status", "n_days", *texts, "payload")
     )
 
 

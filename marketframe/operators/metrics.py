@@ -36,7 +36,7 @@ def daily_returns(curve: DataFrame) -> DataFrame:
 
 
 def headline_figures(daily: DataFrame, *extra_aggregates: Column) -> DataFrame:
-    """Each portfolio's ``initial_money`` and ``FIGURES``; no row if its money overflowed."""
+    """Each portfolio's ``initial_money`` and ``FIGURES``."""
     return (
         daily.groupBy(*PORTFOLIO)
         .agg(
@@ -45,11 +45,8 @@ def headline_figures(daily: DataFrame, *extra_aggregates: Column) -> DataFrame:
             F.expr("min(drawdown_pct) AS mdd_pct"),
             F.expr("max(daily_return_pct) AS best_day_pct"),
             F.expr("min(daily_return_pct) AS worst_day_pct"),
-            F.expr("count(equity) = count(*) AS is_exact"),
             *extra_aggregates,
         )
-        .where("is_exact")
-        .drop("is_exact")
         .withColumn("total_return_pct", change_pct("final_money", "initial_money"))
     )
 
@@ -86,7 +83,17 @@ def drawdown_episodes(daily: DataFrame) -> DataFrame:
 
 
 def drawdown_trace(daily: DataFrame) -> DataFrame:
-    """Day by day: the remembered ``peak``, the last settled ``trough`` and worst settled fall.
+    """Each run's equity and the fields of ``with_trace``, day by day."""
+    return trace_table(with_trace(daily))
+
+
+def trace_table(traced: DataFrame) -> DataFrame:
+    """The published columns of the result of ``with_trace``."""
+    return traced.select("run_id", "trade_date", "equity", "trace.*")
+
+
+def with_trace(daily: DataFrame) -> DataFrame:
+    """Add the struct ``trace``: the remembered ``peak``, last settled ``trough`` and worst settled fall.
 
     The peak is remembered when a fall starts or recovers. A fall is settled when it recovers, or
     on the last day if it is still open.
@@ -100,6 +107,10 @@ def drawdown_trace(daily: DataFrame) -> DataFrame:
     def latest(value: str) -> str:
         return f"last({value}) IGNORE NULLS OVER {_SO_FAR}"
 
+    trace = f"""struct(
+        {latest("if(low < peak OR settled IS NOT NULL, peak, NULL)")} AS peak,
+        coalesce({latest("settled.low")}, first(equity) OVER {_SO_FAR}) AS trough,
+        coalesce(min(depth_pct) OVER {_SO_FAR}, 0D) AS mdd_pct)"""
     return (
         daily.selectExpr("*", f"{low} AS low")
         .selectExpr(
@@ -109,14 +120,7 @@ def drawdown_trace(daily: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"{settled} AS settled")
         .withColumn("depth_pct", change_pct("settled.low", "settled.peak"))
-        .selectExpr(
-            "run_id",
-            "trade_date",
-            "equity",
-            f"{latest('if(low < peak OR settled IS NOT NULL, peak, NULL)')} AS peak",
-            f"coalesce({latest('settled.low')}, first(equity) OVER {_SO_FAR}) AS trough",
-            f"coalesce(min(depth_pct) OVER {_SO_FAR}, 0D) AS mdd_pct",
-        )
+        .selectExpr(*daily.columns, f"{trace} AS trace")
     )
 
 

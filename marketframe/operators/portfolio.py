@@ -4,8 +4,8 @@ A *portfolio* is a run under one setting of ``timing_period`` and ``top_k``. Its
 *epochs*: epoch 0 lasts until the first rebalance, and every rebalance starts another.
 
 Buying whole shares makes each epoch's wealth depend on the one before, so that single step is a
-fold over a portfolio's epochs. It sees at most ``top_k`` prices per trading day, however many
-symbols the run chooses from. Money that outgrows a bigint becomes null for that portfolio alone.
+fold over a portfolio's epochs. It sees only the prices at which the picks are bought and sold. A
+portfolio whose money outgrows a bigint on any day has no epochs, and so no rows in any result.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +19,11 @@ PORTFOLIO = ["run_id", "timing_period", "top_k"]
 BY_PORTFOLIO = f"PARTITION BY {', '.join(PORTFOLIO)}"
 
 
+def by_portfolio(rows: DataFrame) -> DataFrame:
+    """Bring each portfolio's rows together. They grow into days later, so small tasks are not merged."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PORTFOLIO)
+
+
 def price_picks(picks: DataFrame, panel: DataFrame, fill_delay: int = 0) -> DataFrame:
     """Give each pick its purchase ``price``, its daily ``marks`` while held and its ``exit_price``.
 
@@ -68,66 +73,84 @@ def _wealth_after_sql(wealth: str, picks: str, charge_bps: int) -> str:
     return f"aggregate({picks}, {unallotted}, (total, pick) -> try_add(total, {slot_value}))"
 
 
-def _rebalances(priced_picks: DataFrame) -> DataFrame:
-    """One row per portfolio: its rebalances in order, each with the picks that can be bought."""
-    pick = "struct(pick_rank, pos, code, price, exit_price, marks)"
-    return (
-        priced_picks.repartition(*PORTFOLIO)
-        .groupBy(*PORTFOLIO, "buy_idx")
-        .agg(F.expr(f"sort_array(collect_list({pick}) FILTER (WHERE price IS NOT NULL)) AS picks"))
-        .groupBy(*PORTFOLIO)
-        .agg(F.expr("sort_array(collect_list(struct(buy_idx, picks))) AS rebalances"))
-    )
-
-
 def compound(portfolios: DataFrame, priced_picks: DataFrame, charge_bps: int = 0) -> DataFrame:
-    """One row per portfolio and epoch, with its ``days``, ``wealth``, ``holdings`` and ``cash``.
+    """One row per portfolio and epoch: ``days``, ``wealth``, ``holdings``, ``cash`` and daily ``equities``.
 
     ``portfolios`` supplies ``initial_money`` and the calendar ``days``. Every pick gets
     ``wealth / top_k`` to spend, also when there are fewer picks than slots. What buys no whole
     share stays in cash; the next rank is not promoted.
     """
-    # Epoch 0 is a rebalance on day 0 that picks nothing.
-    opening = "array(named_struct('buy_idx', 0, 'picks', array()))"
+    # Both sides of the join use all the columns of the rebalances, and so share their one shuffle.
+    rebalances = _rebalances(portfolios, priced_picks)
+    funded = (
+        rebalances.join(_fold(rebalances, charge_bps).hint("merge"), PORTFOLIO)
+        .selectExpr("*", "int(array_position(starts, buy_idx)) AS place")
+        .selectExpr("*", "element_at(starts, place + 1) AS sell_idx")
+        .selectExpr(
+            *PORTFOLIO,
+            "place - 1 AS epoch",
+            "element_at(days, buy_idx + 1) AS bought_on",
+            "try_element_at(days, sell_idx + 1) AS sold_on",
+            "slice(days, buy_idx + 1, sell_idx - buy_idx) AS days",
+            "coalesce(opening.initial_money, element_at(wealths, place)) AS wealth",
+            "picks",
+        )
+    )
+    fits = f"min(forall(equities, equity -> equity IS NOT NULL)) OVER ({BY_PORTFOLIO})"
+    return _buy(funded).selectExpr("*", f"{fits} AS fits").where("fits").drop("fits")
+
+
+def _rebalances(portfolios: DataFrame, priced_picks: DataFrame) -> DataFrame:
+    """One row per rebalance, with the picks that can be bought. Nothing after this needs a shuffle."""
+    # Epoch 0 is a rebalance on day 0 that picks nothing, and brings the money and the calendar along.
+    openings = portfolios.selectExpr(*PORTFOLIO, "0 AS buy_idx", "struct(initial_money, days) AS opening")
+    pick = "struct(pick_rank, pos, code, price, exit_price, marks)"
+    return (
+        by_portfolio(priced_picks.unionByName(openings, allowMissingColumns=True))
+        .groupBy(*PORTFOLIO, "buy_idx")
+        .agg(
+            F.expr(f"sort_array(collect_list({pick}) FILTER (WHERE price IS NOT NULL)) AS picks"),
+            F.expr("any_value(opening, true) AS opening"),
+        )
+    )
+
+
+def _fold(rebalances: DataFrame, charge_bps: int) -> DataFrame:
+    """One row per portfolio: its ``days``, the ``starts`` and end of its epochs, and their ``wealths``."""
+    prices = "transform(picks, pick -> struct(pick.price, pick.exit_price))"
     next_wealth = _wealth_after_sql("element_at(so_far, -1)", "picks", charge_bps)
     wealths = f"""aggregate(
-        slice(rebalances.picks, 1, size(rebalances) - 1),
-        array(initial_money),
+        slice(epochs.prices, 1, size(epochs) - 1),
+        array(opening.initial_money),
         (so_far, picks) -> concat(so_far, array({next_wealth})))"""
-    per_epoch = "posexplode(arrays_zip(buy_idx, sell_idx, picks, wealth)) AS (epoch, fields)"
-    funded = (
-        portfolios.join(_rebalances(priced_picks).hint("merge"), PORTFOLIO, "left")
-        .withColumn("rebalances", F.expr(f"concat({opening}, coalesce(rebalances, array()))"))
+    return (
+        rebalances.groupBy(*PORTFOLIO)
+        .agg(
+            F.expr(f"sort_array(collect_list(struct(buy_idx, {prices} AS prices))) AS epochs"),
+            F.expr("any_value(opening, true) AS opening"),
+        )
         .selectExpr(
             *PORTFOLIO,
-            "days",
-            "rebalances.buy_idx",
-            "array_append(slice(rebalances.buy_idx, 2, size(rebalances)), size(days)) AS sell_idx",
-            "rebalances.picks",
-            f"{wealths} AS wealth",
+            "opening.days",
+            "array_append(epochs.buy_idx, size(opening.days)) AS starts",
+            f"{wealths} AS wealths",
         )
-        .selectExpr(*PORTFOLIO, "days", per_epoch)
-        .selectExpr(*PORTFOLIO, "days", "epoch", "fields.*")
     )
-    return _buy(funded)
 
 
 def _buy(funded: DataFrame) -> DataFrame:
-    """Turn each epoch's ``wealth`` and ``picks`` into dated ``holdings`` and ``cash``."""
+    """Turn each epoch's ``wealth`` and ``picks`` into ``holdings``, ``cash`` and daily ``equities``."""
     shares = "(wealth div top_k div pick.price)"
     holding = f"""struct(
         pick.pick_rank, pick.pos, pick.code, pick.price, pick.exit_price, pick.marks,
         {shares} AS shares)"""
+    equities = """aggregate(holdings, array_repeat(cash, size(days)), (totals, held) -> zip_with(
+        totals, held.marks, (total, mark) -> try_add(total, try_multiply(held.shares, mark))))"""
     return funded.selectExpr(
-        *PORTFOLIO,
-        "epoch",
-        "days[buy_idx] AS bought_on",
-        "get(days, sell_idx) AS sold_on",
-        "slice(days, buy_idx + 1, sell_idx - buy_idx) AS days",
-        "wealth",
+        "* EXCEPT (picks)",
         f"transform(filter(picks, pick -> {shares} > 0), pick -> {holding}) AS holdings",
         f"aggregate(picks, wealth, (rest, pick) -> rest - {shares} * pick.price) AS cash",
-    )
+    ).selectExpr("*", f"{equities} AS equities")
 
 
 def rebalance_cash(epochs: DataFrame) -> DataFrame:
@@ -145,7 +168,7 @@ def rebalance_cash(epochs: DataFrame) -> DataFrame:
 
 def purchases(epochs: DataFrame) -> DataFrame:
     """One row per holding; ``sold_on`` and ``exit_price`` are null if it is kept to the end."""
-    held = epochs.selectExpr("* EXCEPT (holdings, wealth, cash)", "inline_outer(holdings)")
+    held = epochs.selectExpr("* EXCEPT (holdings, wealth, cash, equities)", "inline_outer(holdings)")
     return held.where("shares IS NOT NULL")
 
 
@@ -225,15 +248,13 @@ def daily_positions(epochs: DataFrame) -> DataFrame:
 
 def equity_curve(epochs: DataFrame) -> DataFrame:
     """One row per portfolio and day, after that day's trades: cash plus the value of holdings."""
-    equities = """aggregate(holdings, array_repeat(cash, size(days)), (totals, held) -> zip_with(
-        totals, held.marks, (total, mark) -> try_add(total, try_multiply(held.shares, mark))))"""
     return epochs.selectExpr(
         *PORTFOLIO,
         "cash",
         "size(holdings) AS n_positions",
         "array_join(holdings.code, ',') AS held_codes",
         "days",
-        f"{equities} AS equities",
+        "equities",
     ).selectExpr(
         "* EXCEPT (days, equities)", "inline(arrays_zip(days, equities)) AS (trade_date, equity)"
     )

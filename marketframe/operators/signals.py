@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from marketframe.functions.exact import change_pct
 from marketframe.functions.series import known_places
 
+_BY_DAY = "PARTITION BY run_id, timing_period, day_idx"
+
 
 class Trigger(Enum):
     """Whose signal makes a run rebalance: its first member's, or any member's."""
@@ -65,11 +67,20 @@ def rebalance_schedule(
     )
 
 
+def contenders(signals: DataFrame, max_top_k: int) -> DataFrame:
+    """Each day's lead signal, which may trigger a rebalance, and at least its ``max_top_k`` best others.
+
+    The bound is a constant, so Spark drops all further signals before it shuffles a day together.
+    """
+    place = f"row_number() OVER ({_BY_DAY} ORDER BY is_lead DESC, momentum_pct DESC, pos)"
+    return signals.selectExpr("*", f"{place} AS place").where(F.col("place") <= max_top_k + 1).drop("place")
+
+
 def momentum_rank(
     signals: DataFrame, trigger: Trigger = Trigger.LEAD, by: str = "momentum_pct"
 ) -> DataFrame:
     """Rank each rebalance day's signals by the column ``by``, highest first, list order on ties."""
-    ranking = f"PARTITION BY run_id, timing_period, day_idx ORDER BY {by} DESC, pos"
+    ranking = f"{_BY_DAY} ORDER BY {by} DESC, pos"
     whole_day = f"{ranking} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     fires = f"max(is_lead) OVER ({whole_day})" if trigger is Trigger.LEAD else "true"
     ranked = signals.selectExpr(
@@ -82,9 +93,5 @@ def momentum_rank(
 
 
 def momentum_top_k(ranked: DataFrame) -> DataFrame:
-    """The picks: the best ``top_k`` of each rebalance day, negative signals included.
-
-    With a constant ``top_k`` and ``Trigger.ANY``, as for a whole market, Spark drops the other
-    signals before the shuffle. Otherwise a day has at most one row per entry of one watch list.
-    """
+    """The picks: the best ``top_k`` of each rebalance day, negative signals included."""
     return ranked.where("pick_rank <= top_k")

@@ -13,7 +13,7 @@ from marketframe.operators import metrics, portfolio
 from marketframe.operators.metrics import FIGURES
 from marketframe.operators.panel import valid_runs, watch_list_panel
 from marketframe.operators.portfolio import PORTFOLIO
-from marketframe.operators.signals import Trigger, momentum_rank, momentum_signals, momentum_top_k
+from marketframe.operators.signals import Trigger, contenders, momentum_rank, momentum_signals, momentum_top_k
 from marketframe.schemas import DOUBLE, LONG, struct_of
 from marketframe.session import materialize, run_together
 from marketframe.sources.store import Store
@@ -51,7 +51,8 @@ class Rules:
 class Backtest:
     """The stages of a backtest over a price panel, each as a lazy DataFrame.
 
-    Invalid runs and runs without members have no rows in any stage.
+    Invalid runs and runs without members have no rows in any stage. Runs whose money outgrows a bigint
+    have none from ``epochs`` on.
     """
 
     panel: DataFrame
@@ -75,7 +76,9 @@ class Backtest:
     @cached_property
     def picks(self) -> DataFrame:
         """The members wanted at each rebalance, whether or not a share is affordable."""
-        return momentum_top_k(momentum_rank(self.signals, self.rules.trigger))
+        max_top_k = self.panel.selectExpr("max(top_k)").first()[0] or 0
+        ranked = momentum_rank(contenders(self.signals, max_top_k), self.rules.trigger)
+        return momentum_top_k(ranked).drop("n_candidates")
 
     @cached_property
     def epochs(self) -> DataFrame:
@@ -123,12 +126,21 @@ def run_backtests(
     Returns the summary as written.
     """
     epochs = materialize(Backtest.of(runs, bars, rules).epochs)
-    daily = daily_results(epochs)
-    *_, summary = run_together(
+
+    def publish_daily_tables() -> DataFrame:
+        # The epochs are dealt out before they become days, so that no daily row is ever shuffled.
+        daily = materialize(metrics.with_trace(daily_results(portfolio.by_portfolio(epochs))))
+        *_, summary = run_together(
+            store.spark,
+            lambda: store.publish("equity_curve", equity_table(daily)),
+            lambda: store.publish("drawdown_trace", metrics.trace_table(daily)),
+            lambda: store.publish("backtest_summary", summarize(runs, metrics.headline_figures(daily))),
+        )
+        return summary
+
+    _, summary = run_together(
         store.spark,
         lambda: store.publish("trade_ledger", portfolio.trade_ledger(epochs)),
-        lambda: store.publish("equity_curve", equity_table(daily)),
-        lambda: store.publish("drawdown_trace", metrics.drawdown_trace(daily)),
-        lambda: store.publish("backtest_summary", summarize(runs, metrics.headline_figures(daily))),
+        publish_daily_tables,
     )
     return summary

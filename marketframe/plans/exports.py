@@ -59,8 +59,9 @@ def export_backtests(store: Store, raw_requests: DataFrame, bars: DataFrame) ->
     normalized = materialize(requests.normalize_requests(raw_requests))
 
     def answer() -> DataFrame:
-        daily = Backtest.of(requests.accepted_runs(normalized), bars).daily
-        return store.publish("backtest_payloads", documents.backtest_documents(normalized, daily))
+        backtest = Backtest.of(requests.accepted_runs(normalized), bars)
+        payloads = documents.backtest_documents(normalized, backtest.portfolios, backtest.daily)
+        return store.publish("backtest_payloads", payloads)
 
     _, written = run_together(store.spark, lambda: quarantine_requests(store, normalized), answer)
     return written

@@ -78,7 +78,8 @@ def momentum_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that each run wants to hold after each rebalance."""
-    return Backtest(_panel(spark, data_dir)).picks.select(*_RANKED)
+    ranked = signals.momentum_rank(signals.momentum_signals(_panel(spark, data_dir)))
+    return signals.momentum_top_k(ranked).select(*_RANKED)
 
 
 def rebalance_cash(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from marketframe.operators.metrics import FIGURES
 from marketframe.operators.pruning import key_filter
 from marketframe.operators.requests import accepted_runs, normalize_requests
 from marketframe.plans.backtest import FIGURE_COLUMNS, Backtest
-from marketframe.plans.exports import quarantine_requests
+from marketframe.plans.exports import REJECTED_REQUESTS, quarantine_requests
 from marketframe.schemas import LONG, STRING, TIMESTAMP, struct_of
 from marketframe.session import materialize, run_together
 from marketframe.sources.store import Store, TableSpec
@@ -37,9 +37,10 @@ def answer_requests(store: Store, raw_requests: DataFrame, bars: DataFrame) -> N
         lambda: quarantine_requests(store, normalized),
         lambda: Backtest.of(accepted_runs(normalized), bars),
     )
-    figures = backtest.figures.selectExpr("run_id AS request_id", *FIGURES)
-    status = F.expr("coalesce(reason, if(final_money IS NULL, 'no_data', 'ok'))")
-    answers.append(normalized.join(figures, "request_id", "left").withColumn("status", status))
+    results = backtest.portfolios.join(backtest.figures.select("run_id", *FIGURES), "run_id", "left")
+    results = results.selectExpr("run_id AS request_id", "'ok' AS outcome", *FIGURES)
+    status = F.expr("coalesce(reason, outcome, 'no_data')")
+    answers.append(normalized.join(results, "request_id", "left").withColumn("status", status))
 
 
 def stream_backtests(
@@ -47,4 +48,5 @@ def stream_backtests(
 ) -> StreamingQuery:
     """Give each request of the stream exactly one row in ``BACKTEST_ANSWERS``."""
     handle = partial(answer_requests, store, bars=bars)
-    return start_stream(raw_requests, store, BACKTEST_ANSWERS.name, handle, every)
+    written = [BACKTEST_ANSWERS, REJECTED_REQUESTS]
+    return start_stream(raw_requests, store, BACKTEST_ANSWERS.name, handle, every, written)

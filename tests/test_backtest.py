@@ -9,8 +9,10 @@ from marketframe.operators import metrics, portfolio
 from marketframe.operators.metrics import FIGURES
 from marketframe.operators.signals import Trigger
 from marketframe.plans.backtest import Backtest, Rules, daily_results, run_backtests, summarize
+from marketframe.plans.exports import export_backtests
 from marketframe.session import materialize
 from marketframe.sources.inputs import read_inputs
+from marketframe.streaming import serving
 from tests.support import bag, frame, settings, values
 
 DAYS = [date(2016, 1, 4) + timedelta(step) for step in range(7)]
@@ -25,6 +27,7 @@ CLOSES = {
     "B ends": [200, 198, 210, 220],
     "late": [MISSING, MISSING, MISSING, 30, 33, 34, 44],
     "triples": [100, 100, 300],
+    "spikes": [100, 100, 100, 300, 100],
     "touches": [100, 100, 90, 100, 80, 101],
 }
 # Each run's codes, money, slots and period.
@@ -44,6 +47,7 @@ RUNS = {
     "delisted": (["A", "B ends", "C"], 10_000, 2, 2),
     "rich": (["triples"], 3 * 10**18, 1, 1),
     "overflowing": (["triples"], 9 * 10**18, 1, 1),
+    "overflowing while held": (["spikes"], 9 * 10**18, 1, 2),
     "no money": (["A"], 0, 1, 1),
     "no slots": (["A"], 100, 0, 1),
     "no period": (["A"], 100, 1, 0),
@@ -166,6 +170,26 @@ def test_a_bad_run_gets_null_figures_and_fails_nothing(figures, run):
     assert figures[run] == (None,) * 5
 
 
+@pytest.mark.parametrize("run", ["overflowing", "overflowing while held"])
+def test_a_run_whose_money_overflows_has_no_details_either(epochs, daily, figures, run):
+    assert figures[run] == (None,) * 5
+    assert of(run, epochs).isEmpty() and of(run, daily).isEmpty()
+
+
+def test_a_request_with_members_is_ok_even_if_its_money_overflows(spark, store, bars):
+    form = {"startenddate": "01/04/2016 - 01/10/2016", "number_keep": "1", "timing_period": "1"}
+    asked = [("9,000,000,000,000,000,000", "triples"), ("100", "triples"), ("100", "?")]
+    rows = [
+        form | {"request_id": number, "initial_money": money, "consider_item__list": code}
+        for number, (money, code) in enumerate(asked)
+    ]
+    requests = frame(spark, "raw_requests", rows)
+    serving.answer_requests(store, requests, bars)
+    for answers in (export_backtests(store, requests, bars), store.table(serving.BACKTEST_ANSWERS).read()):
+        outcomes = values(answers.selectExpr("request_id", "status", "bigint(final_money)"))
+        assert outcomes == [(0, "ok", None), (1, "ok", 300), (2, "no_data", None)]
+
+
 @pytest.mark.parametrize(
     ("run", "bought", "cash"),
     [
