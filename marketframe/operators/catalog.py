@@ -18,9 +18,13 @@ def symbol_catalog(symbols: DataFrame) -> DataFrame:
     return symbols.where("code != ''").select(*SYMBOLS.names)
 
 
-def symbol_counts(symbols: DataFrame) -> DataFrame:
-    """Per market: all symbols, those never loaded, and those with only a first date recorded."""
-    return symbols.groupBy("market").agg(
+def symbol_counts(symbols: DataFrame, code: str | None = None) -> DataFrame:
+    """Per market: all symbols, those never loaded, and those with only a first date recorded.
+
+    With ``code``, only that code is counted, and markets without it have no row.
+    """
+    counted = symbols if code is None else symbols.where(F.col("code") == code)
+    return counted.groupBy("market").agg(
         F.expr("count(*) AS n_symbols"),
         F.expr("count_if(first_date IS NULL) AS n_pending"),
         F.expr("count_if(first_date IS NOT NULL AND last_date IS NULL) AS n_half_recorded"),
@@ -50,11 +54,22 @@ def with_coverage(symbols: DataFrame, coverage: DataFrame, widen_only: bool = Fa
 
     With ``widen_only``, it may be that of just the latest additions: recorded ranges only grow.
     """
+    return _beside_recorded(symbols, coverage, widen_only, "left").drop("recorded")
+
+
+def coverage_changes(symbols: DataFrame, coverage: DataFrame, widen_only: bool = False) -> DataFrame:
+    """Those rows of ``with_coverage`` that differ from the master's."""
+    covered = _beside_recorded(symbols, coverage, widen_only, "inner")
+    return covered.where("struct(first_date, last_date) != recorded").drop("recorded")
+
+
+def _beside_recorded(symbols: DataFrame, coverage: DataFrame, widen_only: bool, how: str) -> DataFrame:
     found = coverage.selectExpr(*SYMBOL_KEY, "first_date AS oldest", "last_date AS newest")
     earlier, later = ("least", "greatest") if widen_only else ("coalesce", "coalesce")
-    return symbols.join(found, SYMBOL_KEY, "left").selectExpr(
+    return symbols.join(found, SYMBOL_KEY, how).selectExpr(
         *SYMBOL_KEY,
         "symbol_name",
+        "struct(first_date, last_date) AS recorded",
         f"{earlier}(oldest, first_date) AS first_date",
         f"{later}(newest, last_date) AS last_date",
     )

@@ -7,6 +7,7 @@ so lines are reduced to one per bar before they meet the master or the bar table
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.parsing import parse_integer, parse_ymd
 from marketframe.operators.catalog import bar_coverage
 from marketframe.operators.listings import stored_codes
+from marketframe.operators.pruning import bar_filter
 from marketframe.operators.skew import first_per_key, last_per_key, lookup_join, salted_join
 from marketframe.schemas import BAR_KEY, BAR_NUMBERS, NUMBER_TEXTS, SYMBOL_KEY
 from marketframe.session import materialize
@@ -73,11 +75,34 @@ def flag_known(lines: DataFrame, symbols: DataFrame, line_key: Sequence[str]) ->
     return lookup_join(lines, known, SYMBOL_KEY, line_key, "left").fillna({"is_known": False})
 
 
-def rejected_lines(lines: DataFrame, symbols: DataFrame, line_key: Sequence[str]) -> DataFrame:
-    """The malformed, future-dated and orphan lines, with their texts and a ``reason``."""
+class Delivery(NamedTuple):
+    """What some lines come to: one accepted version of each bar, and the lines to quarantine."""
+
+    versions: DataFrame
+    rejected: DataFrame
+
+
+def sift_lines(
+    lines: DataFrame, symbols: DataFrame, order: Sequence[str] = tuple(LINE_ORDER), latest: bool = False
+) -> Delivery:
+    """Parse ``lines`` once, keeping each bar's first accepted line in ``order``, or its ``latest``.
+
+    Malformed, future-dated and orphan lines are rejected, with their texts and a ``reason``. Sound
+    adjusted lines are just not meant for loading.
+    """
     reason = F.expr("coalesce(reason, if(is_known, NULL, 'unknown_symbol'))")
-    checked = type_lines(flag_known(lines, symbols, line_key)).withColumn("reason", reason)
-    return checked.where("reason IS NOT NULL")
+    checked = (
+        type_lines(flag_known(lines, symbols, order))
+        .withColumn("reason", reason)
+        .where("reason IS NOT NULL OR adjusted = 0")
+        .withColumn("rejected", F.when(F.col("reason").isNotNull(), F.struct(*lines.columns, "reason")))
+    )
+    winners = last_per_key if latest else first_per_key
+    sifted = materialize(winners(checked, [*BAR_KEY, "rejected"], order, BAR_NUMBERS))
+    return Delivery(
+        sifted.where("rejected IS NULL").drop("rejected"),
+        sifted.where("rejected IS NOT NULL").select("rejected.*"),
+    )
 
 
 def first_versions(lines: DataFrame, order: Sequence[str] = tuple(LINE_ORDER)) -> DataFrame:
@@ -85,29 +110,25 @@ def first_versions(lines: DataFrame, order: Sequence[str] = tuple(LINE_ORDER)) -
     return first_per_key(usable_lines(lines), BAR_KEY, order, BAR_NUMBERS)
 
 
-def latest_versions(lines: DataFrame) -> DataFrame:
-    """Per bar, the usable line that arrived last."""
-    return last_per_key(usable_lines(lines), BAR_KEY, LINE_ORDER, BAR_NUMBERS)
+def accepted_versions(
+    lines: DataFrame, symbols: DataFrame, order: Sequence[str] = tuple(LINE_ORDER)
+) -> DataFrame:
+    """The ``versions`` of ``sift_lines``, for a caller that has no use for the rejected lines."""
+    return materialize(of_known_symbols(first_versions(lines, order), symbols))
 
 
-def unseen_bars(feed_rows: DataFrame, symbols: DataFrame, bars: DataFrame) -> DataFrame:
-    """The first accepted version of each bar that is not stored, even if it fills an older hole."""
-    return of_known_symbols(first_versions(feed_rows).join(bars, BAR_KEY, "left_anti"), symbols)
+def unseen_bars(versions: DataFrame, bars: DataFrame) -> DataFrame:
+    """The versions of bars that are not stored, even if they fill an older hole."""
+    return versions.join(bars, BAR_KEY, "left_anti")
 
 
-def bars_after_high_water(
-    lines: DataFrame, symbols: DataFrame, bars: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    """The first accepted version of each bar that is newer than its symbol's newest stored bar.
+def bars_after_high_water(versions: DataFrame, bars: DataFrame) -> DataFrame:
+    """The versions of bars that are newer than their symbol's newest stored bar.
 
     Cheaper than ``unseen_bars``, as only one row per stored symbol is shuffled, but holes stay.
     """
     marks = bar_coverage(bars).selectExpr(*SYMBOL_KEY, "last_date AS high_water")
-    return (
-        of_known_symbols(first_versions(lines, order), symbols)
-        .join(marks, SYMBOL_KEY, "left")
-        .where("high_water IS NULL OR trade_date > high_water")
-    )
+    return versions.join(marks, SYMBOL_KEY, "left").where("high_water IS NULL OR trade_date > high_water")
 
 
 def changed_bars(incoming: DataFrame, bars: DataFrame) -> DataFrame:
@@ -128,7 +149,7 @@ def line_verdicts(feed_rows: DataFrame, symbols: DataFrame, bars: DataFrame) ->
     per_bar = (
         first_per_key(usable, BAR_KEY, LINE_ORDER)
         .selectExpr(*BAR_KEY, "line_id AS first_line_id")
-        .join(bars.selectExpr(*BAR_KEY, "true AS is_stored"), BAR_KEY, "left")
+        .join(bar_filter(usable)(bars).selectExpr(*BAR_KEY, "true AS is_stored"), BAR_KEY, "left")
         .join(symbols.selectExpr(*SYMBOL_KEY, "true AS is_known"), SYMBOL_KEY, "left")
     )
     verdict = """CASE
@@ -168,10 +189,10 @@ def feed_symbols(feed_rows: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def store_conflicts(feed_rows: DataFrame, symbols: DataFrame, bars: DataFrame) -> DataFrame:
     """The stored bars that at least one accepted line reports with other numbers."""
-    lines = usable_lines(feed_rows).select(*BAR_KEY, *LINE_ORDER, *BAR_NUMBERS).distinct()
-    stored = bars.selectExpr(*BAR_KEY, f"{_NUMBERS} AS stored")
+    lines = materialize(usable_lines(feed_rows).select(*BAR_KEY, *LINE_ORDER, *BAR_NUMBERS).distinct())
+    stored = bar_filter(lines)(bars).selectExpr(*BAR_KEY, f"{_NUMBERS} AS stored")
     conflicts = (
-        salted_join(materialize(lines), stored, BAR_KEY, ["line_id"])
+        salted_join(lines, stored, BAR_KEY, ["line_id"])
         .selectExpr("*", f"stored IS DISTINCT FROM {_NUMBERS} AS differs")
         .groupBy(*BAR_KEY, F.expr("stored.close_price AS stored_close"))
         .agg(

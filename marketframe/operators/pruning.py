@@ -41,3 +41,25 @@ def symbol_filter(wanted: DataFrame) -> Prefilter:
     if is_wanted is None:
         return key_filter(wanted, SYMBOL_KEY)
     return lambda table: table.where(is_wanted)
+
+
+def range_filter(wanted: DataFrame, column: str) -> Prefilter:
+    """Shed values of ``column`` outside the range of those wanted, which skips files sorted by it."""
+    lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
+    return lambda table: table.where(F.col(column).between(lowest, highest) | F.col(column).isNull())
+
+
+def bar_filter(wanted: DataFrame, and_later: bool = False) -> Prefilter:
+    """Shed the bars of other symbols and dates; with ``and_later``, keep all dates after the first.
+
+    Of a table that has a ``trade_year``, as those in the store do, other years are never opened.
+    """
+    first, last, years = wanted.agg(
+        F.min("trade_date"), F.max("trade_date"), F.collect_set(F.year("trade_date"))
+    ).first()
+    if and_later:
+        dates, years = F.col("trade_date") >= first, F.col("trade_year") >= min(years, default=None)
+    else:
+        dates, years = F.col("trade_date").between(first, last), F.col("trade_year").isin(years)
+    of_symbols = symbol_filter(wanted)
+    return lambda bars: of_symbols(bars.where(dates & years if "trade_year" in bars.columns else dates))

@@ -3,9 +3,14 @@
 Each can be rerun after a stop at any point and then ends with the same tables. Input that cannot be
 stored goes to a quarantine table with a reason and never affects other rows. A ``load_id`` labels
 the rows that a job writes; see ``Table.read_with_origin``.
+
+A price load costs what its batch costs: it parses the feed once, opens only the years of stored bars
+that the batch touches, and rewrites only the rows of the master whose coverage changes.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,10 +19,10 @@ from pyspark.sql import functions as F
 from marketframe import schemas
 from marketframe.operators import catalog, feed, legacy, listings, pages, prices
 from marketframe.operators.pages import PAGE_LINE_KEY, PAGE_LINE_ORDER
-from marketframe.operators.pruning import symbol_filter
+from marketframe.operators.pruning import bar_filter, symbol_filter
 from marketframe.schemas import BOOLEAN, INT, LONG, STRING, SYMBOL_KEY, TIMESTAMP, struct_of
 from marketframe.session import materialize, run_together
-from marketframe.sources.store import Store, TableSpec
+from marketframe.sources.store import Store, TableSpec, new_load_id
 
 REJECTED_CODES = TableSpec(
     "rejected_codes", struct_of(schemas.SYMBOL, symbol_name=STRING, reason=STRING), SYMBOL_KEY
@@ -39,6 +44,27 @@ REJECTED_LEGACY_PRICES = TableSpec(
 )
 ORPHAN_LINES = TableSpec("orphan_lines", schemas.FEED_ROWS, ["line_id"])
 
+# The load id under which the master takes in the coverage of the bar table up to a numbered write.
+_COVERAGE_ID = "coverage-of-bars-{}"
+
+
+@contextmanager
+def resumable_load(store: Store, job: str, load_id: str | None = None) -> Iterator[str]:
+    """``load_id``, or without one the id of the job's unfinished load, or else a new one.
+
+    A new id is kept in the store before the block starts, and until it has finished.
+    """
+    if load_id:
+        yield load_id
+        return
+    unfinished = store.table(TableSpec(f"open_loads/{job}", struct_of(open_id=STRING)))
+    found = unfinished.read().first()
+    load_id = found.open_id if found else new_load_id()
+    if not found:
+        unfinished.replace(store.spark.range(1, numPartitions=1).select(F.lit(load_id).alias("open_id")))
+    yield load_id
+    unfinished.create(reset=True)
+
 
 def worklist_table(night: str) -> TableSpec:
     """The worklist of one nightly refresh. New symbols are pending, so it holds them all."""
@@ -63,53 +89,80 @@ def load_symbols(
     add_symbols(store, listings.symbol_candidates(listed, code_names, store.symbols.read()), load_id)
 
 
-def record_coverage(store: Store, coverage: DataFrame | None = None) -> None:
-    """Write a ``bar_coverage``, by default that of all stored bars, into the master."""
-    if coverage is None:
-        coverage = catalog.bar_coverage(store.bars.read())
-    store.symbols.replace(catalog.with_coverage(store.symbols.read(), coverage))
+def set_coverage(store: Store, coverage: DataFrame) -> None:
+    """Write a ``bar_coverage`` into the master; symbols that it lacks keep their recorded dates."""
+    store.symbols.upsert(catalog.coverage_changes(store.symbols.read(), coverage))
 
 
-def quarantine_lines(store: Store, lines: DataFrame, table: TableSpec = REJECTED_LINES) -> None:
-    """Keep the faulty lines with the reason. Sound adjusted lines are just not meant for loading."""
-    store.table(table).insert_new(feed.rejected_lines(lines, store.symbols.read(), table.key))
+def record_coverage(store: Store) -> None:
+    """Bring the master's coverage up to date with the stored bars.
 
+    All bars are read only the first time after either table was replaced, as the master may then lag.
+    From there on, the recorded ranges are widened by the bars written since the last call.
+    """
+    bar_writes, covered = list(store.bars.history()), _covered_write(store)
+    if not bar_writes or covered == bar_writes[-1]:
+        return
+    load_id = _COVERAGE_ID.format(bar_writes[-1])
+    master, coverage = store.symbols.read(), catalog.bar_coverage(store.bars.read_since(covered))
+    if covered < bar_writes[0]:
+        store.symbols.replace(catalog.with_coverage(master, coverage), load_id)
+    else:
+        store.symbols.upsert(catalog.coverage_changes(master, coverage, widen_only=True), load_id)
 
-def load_bars(
-    store: Store, feed_rows: DataFrame, market: str | None = None, load_id: str | None = None
+
+def _covered_write(store: Store) -> int:
+    """The number of the bar table's last write that the master's coverage is known to reflect, or 0."""
+    marks = (re.fullmatch(_COVERAGE_ID.format(r"(\d+)"), name) for name in store.symbols.history().values())
+    return max((int(mark[1]) for mark in marks if mark), default=0)
+
+
+def store_delivery(
+    store: Store, delivery: feed.Delivery, quarantine: TableSpec, store_bars: Callable[[DataFrame], None]
 ) -> None:
-    """Store the first accepted version of each bar that is missing, in one market or in all."""
-    of_market = partial(catalog.in_market, market=market)
-    unseen = feed.unseen_bars(of_market(feed_rows), store.symbols.read(), of_market(store.bars.read()))
+    """Quarantine the rejected lines while ``store_bars`` deals with the accepted versions."""
     run_together(
         store.spark,
-        lambda: quarantine_lines(store, of_market(feed_rows)),
-        lambda: store.bars.append(unseen, load_id),
+        lambda: store.table(quarantine).insert_new(delivery.rejected),
+        lambda: store_bars(delivery.versions),
     )
-    record_coverage(store, catalog.bar_coverage(of_market(store.bars.read())))
+
+
+def _append_unseen(store: Store, load_id: str | None, versions: DataFrame) -> None:
+    store.bars.append(feed.unseen_bars(versions, store.bars.read(bar_filter(versions))), load_id)
+
+
+def load_bars(
+    store: Store, feed_rows: DataFrame, market: str | None = None, load_id: str | None = None
+) -> None:
+    """Store the first accepted version of each bar that is missing, in one market or in all."""
+    delivery = feed.sift_lines(catalog.in_market(feed_rows, market), store.symbols.read())
+    store_delivery(store, delivery, REJECTED_LINES, partial(_append_unseen, store, load_id))
+    record_coverage(store)
 
 
 def load_newer_bars(store: Store, bar_pages: DataFrame, load_id: str | None = None) -> None:
     """Store only those bars of the pages that are newer than their symbol's newest stored bar."""
-    lines = pages.page_lines(bar_pages)
-    newer = feed.bars_after_high_water(lines, store.symbols.read(), store.bars.read(), PAGE_LINE_ORDER)
-    run_together(
-        store.spark,
-        lambda: quarantine_lines(store, lines, REJECTED_PAGE_LINES),
-        lambda: store.bars.append(newer, load_id),
-    )
+
+    def append_newer(versions: DataFrame) -> None:
+        # A stored bar that is older than the whole batch holds nothing back.
+        stored = store.bars.read(bar_filter(versions, and_later=True))
+        store.bars.append(feed.bars_after_high_water(versions, stored), load_id)
+
+    delivery = feed.sift_lines(pages.page_lines(bar_pages), store.symbols.read(), PAGE_LINE_ORDER)
+    store_delivery(store, delivery, REJECTED_PAGE_LINES, append_newer)
     record_coverage(store)
 
 
 def apply_corrections(store: Store, feed_rows: DataFrame, load_id: str | None = None) -> None:
     """Store the latest accepted version of each bar, replacing unfinished and restated ones."""
-    changed = feed.changed_bars(feed.latest_versions(feed_rows), store.bars.read())
-    changes = feed.of_known_symbols(changed, store.symbols.read())
-    run_together(
-        store.spark,
-        lambda: quarantine_lines(store, feed_rows),
-        lambda: store.bars.merge(materialize(changes), "is_stored", load_id),
-    )
+
+    def merge_changed(versions: DataFrame) -> None:
+        changed = feed.changed_bars(versions, store.bars.read(bar_filter(versions)))
+        store.bars.merge(materialize(changed), "is_stored", load_id)
+
+    delivery = feed.sift_lines(feed_rows, store.symbols.read(), latest=True)
+    store_delivery(store, delivery, REJECTED_LINES, merge_changed)
     record_coverage(store)
 
 
@@ -127,7 +180,7 @@ def rebuild_store(
 
 def nightly_refresh(
     store: Store,
-    night: str,
+    night: str | None,
     code_lists: DataFrame,
     code_names: DataFrame,
     feed_rows: DataFrame,
@@ -135,21 +188,29 @@ def nightly_refresh(
 ) -> DataFrame:
     """Add new symbols, fix a worklist, load its bars and record their coverage.
 
-    ``night`` names this routine. Calling it again under that name resumes it with the same
-    worklist. Returns the master with what the night did to each symbol.
+    Calling it again after a stop resumes it with the same worklist, whether under the same name
+    ``night`` or again without one. Returns the master with what the night did to each symbol.
     """
-    worklist = store.table(worklist_table(night))
-    if not worklist.exists():
-        load_symbols(store, code_lists, code_names, night)
-        master = store.symbols.read_with_origin().withColumn("is_new", F.col("load_id") == night)
-        worklist.replace(catalog.refresh_worklist(master, include_loaded))
-    due = worklist.read()
-    of_due = symbol_filter(due)
-    unseen = feed.unseen_bars(of_due(feed_rows), due, of_due(store.bars.read()))
-    run_together(
-        store.spark, lambda: quarantine_lines(store, feed_rows), lambda: store.bars.append(unseen, night)
-    )
-    record_coverage(store, feed.of_known_symbols(catalog.bar_coverage(of_due(store.bars.read())), due))
+    with resumable_load(store, "nightly_refresh", night) as load_id:
+        worklist = store.table(worklist_table(load_id))
+        if not worklist.exists():
+            load_symbols(store, code_lists, code_names, load_id)
+            master = store.symbols.read_with_origin().withColumn("is_new", F.col("load_id") == load_id)
+            worklist.replace(catalog.refresh_worklist(master, include_loaded))
+        _load_worklist(store, load_id, worklist.read(), feed_rows)
+        return _night_report(store, load_id, worklist.read())
+
+
+def _load_worklist(store: Store, night: str, due: DataFrame, feed_rows: DataFrame) -> None:
+    delivery = feed.sift_lines(feed_rows, store.symbols.read())
+    delivery = delivery._replace(versions=feed.of_known_symbols(delivery.versions, due))
+    store_delivery(store, delivery, REJECTED_LINES, partial(_append_unseen, store, night))
+    if _covered_write(store) or due.count() == store.symbols.read().count():
+        record_coverage(store)
+    else:
+        # The recorded dates of the symbols that were not due may lag, but are not this night's to mend.
+        coverage = catalog.bar_coverage(store.bars.read(symbol_filter(due)))
+        set_coverage(store, feed.of_known_symbols(coverage, due))
     return _night_report(store, night, due)
 
 
@@ -170,10 +231,11 @@ def _night_report(store: Store, night: str, due: DataFrame) -> DataFrame:
     )
 
 
-def import_legacy_prices(store: Store, legacy_prices: DataFrame) -> DataFrame:
+def import_legacy_prices(store: Store, legacy_prices: DataFrame, swap_high_low: bool = True) -> DataFrame:
     """Add the missing bars of an old database dump; returns every row with its ``outcome``."""
-    repaired = legacy.repair_dump(legacy_prices)
-    outcomes = materialize(legacy.import_outcomes(repaired, store.symbols.read(), store.bars.read()))
+    repaired = materialize(legacy.repair_dump(legacy_prices, swap_high_low))
+    stored = store.bars.read(bar_filter(repaired))
+    outcomes = materialize(legacy.import_outcomes(repaired, store.symbols.read(), stored))
     rejected = outcomes.where("outcome IN ('bad_date', 'unknown_symbol')")
     quarantine = store.table(REJECTED_LEGACY_PRICES)
     run_together(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators.panel import valid_runs, watch_entries
 from marketframe.plans.backtest import FIGURE_COLUMNS, Backtest, summarize
-from marketframe.plans.loads import load_bars
+from marketframe.plans.loads import load_bars, resumable_load
 from marketframe.schemas import LONG, struct_of
 from marketframe.session import materialize, run_together
 from marketframe.sources.store import Store, TableSpec
@@ -30,13 +30,20 @@ def _results(runs: DataFrame, bars: DataFrame) -> DataFrame:
     return summarize(runs, Backtest.of(runs, bars).figures)
 
 
-def load_and_refresh(store: Store, runs: DataFrame, feed_rows: DataFrame, load_id: str) -> DataFrame:
+def load_and_refresh(
+    store: Store, runs: DataFrame, feed_rows: DataFrame, load_id: str | None = None
+) -> DataFrame:
     """Load the feed, then recompute only the runs that its new bars touch.
 
     Runs that have no stored result yet first get one on the bars as they were. To resume after a
-    stop, call again with the same ``load_id``. Returns the touched runs' results as written, with
-    their ``old_final_money``.
+    stop, call again with the same ``load_id``, or again without one. Returns the touched runs' results
+    as written, with their ``old_final_money``.
     """
+    with resumable_load(store, RUN_RESULTS.name, load_id) as open_id:
+        return _refresh(store, runs, feed_rows, open_id)
+
+
+def _refresh(store: Store, runs: DataFrame, feed_rows: DataFrame, load_id: str) -> DataFrame:
     results = store.table(RUN_RESULTS)
 
     def fill_in_results() -> None:

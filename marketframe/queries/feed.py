@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import feed, pages
+from marketframe.operators.pruning import bar_filter, symbol_filter
 from marketframe.plans.loads import check_feed_symbols
 from marketframe.queries.workspace import open_store
 from marketframe.schemas import BAR_NUMBERS, BARS, SYMBOL_KEY
@@ -31,15 +32,16 @@ def rows_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the price load: the bars that it would add, and the line behind each."""
-    unseen = feed.unseen_bars(*read_inputs(spark, data_dir, "feed_rows", "symbols", "bars"))
-    return unseen.select(*BARS.names, *feed.LINE_ORDER)
+    feed_rows, symbols, bars = read_inputs(spark, data_dir, "feed_rows", "symbols", "bars")
+    versions = feed.accepted_versions(feed_rows, symbols)
+    return feed.unseen_bars(versions, bar_filter(versions)(bars)).select(*BARS.names, *feed.LINE_ORDER)
 
 
 def bars_after_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the append-only load: its bars, their pages and the mark that each passes."""
     bar_pages, symbols, bars = read_inputs(spark, data_dir, "bar_pages", "symbols", "bars")
-    lines = pages.page_lines(bar_pages)
-    newer = feed.bars_after_high_water(lines, symbols, bars, pages.PAGE_LINE_ORDER)
+    versions = feed.accepted_versions(pages.page_lines(bar_pages), symbols, pages.PAGE_LINE_ORDER)
+    newer = feed.bars_after_high_water(versions, symbol_filter(versions)(bars))
     return newer.select(*BARS.names, *pages.PAGE_LINE_KEY, "high_water")
 
 

@@ -76,7 +76,7 @@ def nightly_refresh(
     """Run or resume a night's routine; returns the master with what it did to each symbol."""
     store = store_with_prices(spark, data_dir, target)
     received = read_inputs(spark, data_dir, "code_lists", "code_names", "feed_rows")
-    return loads.nightly_refresh(store, night or new_load_id(), *received)
+    return loads.nightly_refresh(store, night, *received)
 
 
 def legacy_prices_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def coverage_update(spark: SparkSession, data_dir: str, target: str | None = Non
     store = store_with_master(spark, data_dir, target)
     dates = "struct(first_date, last_date)"
     before = store.symbols.read().selectExpr(*SYMBOL_KEY, f"{dates} AS recorded")
-    loads.record_coverage(store, bar_coverage(read_input(spark, data_dir, "bars")))
+    loads.set_coverage(store, bar_coverage(read_input(spark, data_dir, "bars")))
     after = store.symbols.read().join(before, SYMBOL_KEY)
     return after.selectExpr(*SYMBOLS.names, f"{dates} IS DISTINCT FROM recorded AS changed")
 

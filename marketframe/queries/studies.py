@@ -7,7 +7,6 @@ from marketframe.plans import studies
 from marketframe.plans.refresh import load_and_refresh
 from marketframe.queries.workspace import store_with_prices
 from marketframe.sources.inputs import read_input, read_inputs
-from marketframe.sources.store import new_load_id
 
 
 def backtest_any_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +66,4 @@ def backtest_refresh_after_load(
     """Load the feed and update the stored results of the runs that its new bars affect."""
     runs, feed_rows = read_inputs(spark, data_dir, "runs", "feed_rows")
     store = store_with_prices(spark, data_dir, target)
-    return load_and_refresh(store, runs, feed_rows, new_load_id())
+    return load_and_refresh(store, runs, feed_rows)

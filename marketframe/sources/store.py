@@ -4,25 +4,27 @@ Plain Parquet cannot be updated in place, and an overwrite or append that stops
 table damaged. So every write goes to a new, numbered subfolder, which counts only once Spark has
 put its ``_SUCCESS`` marker there::
 
-    bars/write=00000001-replace-<load id>/market=kospi/part-....parquet
-    bars/write=00000002-append-<load id>/market=kospi/part-....parquet
+    bars/write=00000001-replace-<load id>/market=kospi/trade_year=2023/part-....parquet
+    bars/write=00000002-append-<load id>/market=kospi/trade_year=2024/part-....parquet
 
-A table is its last ``replace`` and the writes after it. A stopped job therefore leaves each table
+A table is its last ``replace`` and the writes after it. A write such as ``append.2`` holds the rows
+of all writes from number 2 on, and stands in for them. A stopped job therefore leaves each table
 whole, a DataFrame keeps showing the table as it was when read, and no file is ever deleted. A
 table must have only one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe import schemas
-from marketframe.schemas import BAR_KEY, STRING, SYMBOL_KEY, struct_of
+from marketframe.operators.pruning import Prefilter, key_filter, range_filter
+from marketframe.schemas import BAR_KEY, INT, STRING, SYMBOL_KEY, struct_of
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class TableSpec:
     """A table's folder name and layout.
 
     Inserts and upserts match on ``key``. A write may leave out the ``optional`` columns, which are
-    then null; columns that the schema lacks are ignored.
+    then null; columns that the schema lacks are ignored. ``periods`` divides the partitions further, by
+    named integer expressions of the key that only prefilters get to see.
     """
 
     name: str
@@ -38,10 +41,12 @@ class TableSpec:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     optional: Sequence[str] = ()
+    periods: Mapping[str, str] = field(default_factory=dict)
 
 
+BY_YEAR = {"trade_year": "year(trade_date)"}
 SYMBOLS = TableSpec("symbols", schemas.SYMBOLS, SYMBOL_KEY, ["market"], ["first_date", "last_date"])
-BARS = TableSpec("bars", schemas.BARS, BAR_KEY, ["market"])
+BARS = TableSpec("bars", schemas.BARS, BAR_KEY, ["market"], periods=BY_YEAR)
 
 
 def new_load_id() -> str:
@@ -54,7 +59,12 @@ def _number(folder: str) -> int:
 
 
 def _mode(folder: str) -> str:
-    return folder.split("-", 2)[1]
+    return folder.split("-", 2)[1].partition(".")[0]
+
+
+def _first_number(folder: str) -> int:
+    """The number of the oldest write whose rows the folder holds."""
+    return int(folder.split("-", 2)[1].partition(".")[2] or _number(folder))
 
 
 def _load_id(folder: str) -> str:
@@ -79,15 +89,24 @@ class Table:
         """Whether any write has finished."""
         return bool(self._live_folders())
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table does not exist."""
-        return self._rows(self._live_folders()).selectExpr(*self.spec.schema.names)
+    def read(self, prefilter: Prefilter | None = None) -> DataFrame:
+        """The current rows, or those whose keys pass ``prefilter``; none if the table does not exist."""
+        return self._rows(self._live_folders(), prefilter).selectExpr(*self.spec.schema.names)
+
+    def read_since(self, number: int) -> DataFrame:
+        """The rows of the writes after the one with this number; other files are not opened."""
+        folders = [folder for folder in self._live_folders() if _number(folder) > number]
+        return self._rows(folders).selectExpr(*self.spec.schema.names)
+
+    def history(self) -> dict[int, str]:
+        """The number and load id of the last ``replace`` and of each write since."""
+        return {_number(folder): _load_id(folder) for folder in self._since_replace()}
 
     def read_with_origin(self) -> DataFrame:
         """The current rows, each with the ``write_mode`` and ``load_id`` that stored it."""
         return self._rows(self._live_folders()).selectExpr(
             *self.spec.schema.names,
-            "split(write, '-', 3)[1] AS write_mode",
+            "split(write, '[-.]', 3)[1] AS write_mode",
             "split(write, '-', 3)[2] AS load_id",
         )
 
@@ -117,7 +136,11 @@ class Table:
     def insert_new(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add one row for each key that the table lacks, so that a rerun adds nothing."""
         key = list(self.spec.key)
-        self.append(rows.dropDuplicates(key).join(self.read(), key, "left_anti"), load_id)
+        new = rows.dropDuplicates(key)
+        if self.exists():
+            stored = key_filter(rows, key)(self.read(range_filter(rows, key[0])))
+            new = new.join(stored, key, "left_anti")
+        self.append(new, load_id)
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` in place of all stored rows with their keys, writing only ``rows``."""
@@ -138,6 +161,26 @@ class Table:
         if len(self._live_folders()) > max_writes:
             self.replace(self.read().hint("rebalance"))
 
+    def compact_recent(self, max_writes: int) -> None:
+        """Rewrite the newest writes as one if there are more than ``max_writes``; drops their load ids.
+
+        An older write is taken along only if it stands for no more writes than the newer ones do. A row
+        is thus rewritten a logarithmic number of times, and the last ``replace`` never.
+        """
+        live = self._live_folders()
+        older = [folder for folder in live if _mode(folder) != "replace"]
+        if len(live) <= max_writes or len(older) < 2:
+            return
+
+        def n_writes(*folders: str) -> int:
+            return sum(_number(folder) - _first_number(folder) + 1 for folder in folders)
+
+        recent = [older.pop()]
+        while older and (len(live) - len(recent) >= max_writes or n_writes(older[-1]) <= n_writes(*recent)):
+            recent.insert(0, older.pop())
+        mode = "upsert" if "upsert" in map(_mode, recent) else "append"
+        self._write(self._rows(recent).hint("rebalance"), f"{mode}.{_first_number(recent[0])}", None)
+
     def obsolete_folders(self) -> list[str]:
         """Replaced and unfinished writes, which an operator may delete while no job runs."""
         obsolete = set(_write_folders(self.spark, self.path)) - set(self._live_folders())
@@ -151,24 +194,27 @@ class Table:
         folder = f"write={last_number + 1:08d}-{mode}-{load_id}"
         omitted = {name: F.lit(None) for name in self.spec.optional if name not in rows.columns}
         rows = rows.withColumns(omitted).selectExpr(*self.spec.schema.names).to(self.spec.schema)
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in self.spec.periods.items()})
+        partitions = [*self.spec.partition_by, *self.spec.periods]
         if self.spec.key:
             # Sorted files let Parquet statistics skip most of a table when few keys are wanted.
-            rows = rows.sortWithinPartitions(*dict.fromkeys([*self.spec.partition_by, *self.spec.key]))
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*partitions, *self.spec.key]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder}", partitionBy=list(self.spec.partition_by) or None)
+        writer.parquet(f"{self.path}/{folder}", partitionBy=partitions or None)
 
-    def _rows(self, folders: list[str]) -> DataFrame:
+    def _rows(self, folders: list[str], prefilter: Prefilter | None = None) -> DataFrame:
         """The rows of these writes, less those that a later upsert among them has replaced."""
-        rows = self._scan(folders)
+        prefilter = prefilter or (lambda rows: rows)
+        rows = prefilter(self._scan(folders))
         upserts = [folder for folder in folders[1:] if _mode(folder) == "upsert"]
         if not upserts:
             return rows
-        latest = self._scan(upserts).groupBy(*self.spec.key).agg(F.max("write").alias("upserted"))
+        latest = prefilter(self._scan(upserts)).groupBy(*self.spec.key).agg(F.max("write").alias("upserted"))
         same_key = [rows[name] == latest[name] for name in self.spec.key]
         return rows.join(latest, [*same_key, F.expr("write < upserted")], "left_anti")
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = struct_of(self.spec.schema, write=STRING)
+        schema = struct_of(self.spec.schema, write=STRING, **dict.fromkeys(self.spec.periods, INT))
         if not folders:
             nulls = (f"NULL AS {name}" for name in schema.names)
             return self.spark.range(0).limit(0).selectExpr(*nulls).to(schema)
@@ -178,6 +224,14 @@ class Table:
         return rows.fillna("", list(self.spec.partition_by)) if self.spec.partition_by else rows
 
     def _live_folders(self) -> list[str]:
+        live = []
+        for folder in self._since_replace():
+            while live and _number(live[-1]) >= _first_number(folder):
+                live.pop()
+            live.append(folder)
+        return live
+
+    def _since_replace(self) -> list[str]:
         finished = _write_folders(self.spark, self.path, finished_only=True)
         replaces = [place for place, folder in enumerate(finished) if _mode(folder) == "replace"]
         return finished[max(replaces, default=0) :]

@@ -158,10 +158,11 @@ def update_fetch_sessions(store: Store, feed_rows: DataFrame) -> None:
 def stream_feed_health(store: Store, feed_rows: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``FEED_HEALTH`` current: lines, codes and unusable lines per market and UTC hour."""
     handle = partial(update_feed_health, store)
-    return start_stream(feed_rows, store, FEED_HEALTH.name, handle, every, [FEED_HEALTH])
+    return start_stream(feed_rows, store, FEED_HEALTH.name, handle, every, [HEALTH_LOG, FEED_HEALTH])
 
 
 def stream_fetch_sessions(store: Store, feed_rows: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``FETCH_SESSIONS`` current: each symbol's bursts of replies."""
     handle = partial(update_fetch_sessions, store)
-    return start_stream(feed_rows, store, FETCH_SESSIONS.name, handle, every, [FETCH_SLOTS, FETCH_SESSIONS])
+    written = [FETCH_LOG, FETCH_SLOTS, FETCH_SESSIONS]
+    return start_stream(feed_rows, store, FETCH_SESSIONS.name, handle, every, written)

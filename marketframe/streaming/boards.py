@@ -102,4 +102,5 @@ def stream_drawdowns(
 ) -> StreamingQuery:
     """Keep ``SYMBOL_DRAWDOWNS`` current as new, corrected and backfilled closes arrive."""
     handle = partial(update_drawdowns, store, symbols=symbols, bars=bars)
-    return start_stream(feed_rows, store, SYMBOL_DRAWDOWNS.name, handle, every, [SYMBOL_DRAWDOWNS])
+    written = [FEED_CLOSES, SYMBOL_DRAWDOWNS]
+    return start_stream(feed_rows, store, SYMBOL_DRAWDOWNS.name, handle, every, written)

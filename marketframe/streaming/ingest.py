@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe import schemas
-from marketframe.operators import catalog, feed, listings
+from marketframe.operators import feed, listings
 from marketframe.operators.pages import PAGE_LINE_ORDER, page_lines
-from marketframe.operators.pruning import symbol_filter
+from marketframe.operators.pruning import bar_filter
 from marketframe.operators.skew import first_per_key
 from marketframe.plans import loads
 from marketframe.schemas import BAR_KEY, DATE, INT, LONG, SYMBOL_KEY, TIMESTAMP, struct_of
-from marketframe.session import materialize, run_together
-from marketframe.sources.store import Store, TableSpec
+from marketframe.session import materialize
+from marketframe.sources.store import BARS, BY_YEAR, SYMBOLS, Store, TableSpec
 from marketframe.streaming.runner import start_stream
 
 SYMBOL_ORIGINS = TableSpec(
@@ -29,6 +29,7 @@ BAR_ORIGINS = TableSpec(
     struct_of(schemas.SYMBOL, trade_date=DATE, received_at=TIMESTAMP, page_id=LONG, line_no=INT),
     BAR_KEY,
     ["market"],
+    periods=BY_YEAR,
 )
 
 
@@ -53,21 +54,16 @@ def ingest_code_lists(store: Store, code_lists: DataFrame, code_names: DataFrame
 
 def ingest_pages(store: Store, bar_pages: DataFrame) -> None:
     """Add one batch of pages to the bar table and widen the recorded coverage."""
-    lines = page_lines(bar_pages)
-    run_together(
-        store.spark,
-        lambda: loads.quarantine_lines(store, lines, loads.REJECTED_PAGE_LINES),
-        lambda: _store_earliest(store, feed.first_versions(lines, PAGE_LINE_ORDER)),
-    )
+    delivery = feed.sift_lines(page_lines(bar_pages), store.symbols.read(), PAGE_LINE_ORDER)
+    loads.store_delivery(store, delivery, loads.REJECTED_PAGE_LINES, partial(_store_earliest, store))
+    loads.record_coverage(store)
 
 
-def _store_earliest(store: Store, versions: DataFrame) -> None:
-    origins, master = store.table(BAR_ORIGINS), store.symbols.read()
-    arrivals = materialize(feed.of_known_symbols(versions, master))
-    of_batch = symbol_filter(arrivals)
+def _store_earliest(store: Store, arrivals: DataFrame) -> None:
+    origins, of_batch = store.table(BAR_ORIGINS), bar_filter(arrivals)
     arrival = f"struct({', '.join(PAGE_LINE_ORDER)})"
-    stored = of_batch(store.bars.read()).selectExpr(*BAR_KEY, "true AS is_stored")
-    recorded = of_batch(origins.read()).selectExpr(*BAR_KEY, f"{arrival} AS origin")
+    stored = store.bars.read(of_batch).selectExpr(*BAR_KEY, "true AS is_stored")
+    recorded = origins.read(of_batch).selectExpr(*BAR_KEY, f"{arrival} AS origin")
     winners = materialize(
         arrivals.join(stored, BAR_KEY, "left")
         .join(recorded, BAR_KEY, "left")
@@ -75,7 +71,6 @@ def _store_earliest(store: Store, versions: DataFrame) -> None:
     )
     origins.merge(winners, "origin IS NOT NULL")
     store.bars.merge(winners, "is_stored IS NOT NULL")
-    store.symbols.replace(catalog.with_coverage(master, catalog.bar_coverage(winners), widen_only=True))
 
 
 def stream_symbols(
@@ -83,13 +78,14 @@ def stream_symbols(
 ) -> StreamingQuery:
     """Add newly listed symbols to the master as the stream ``code_lists`` delivers them."""
     handle = partial(ingest_code_lists, store, code_names=code_names)
-    return start_stream(code_lists, store, "symbols", handle, every, [SYMBOL_ORIGINS])
+    written = [SYMBOLS, SYMBOL_ORIGINS, loads.REJECTED_CODES]
+    return start_stream(code_lists, store, "symbols", handle, every, written)
 
 
 def stream_bars(store: Store, bar_pages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Bring the recorded coverage up to date, then store bars as ``bar_pages`` delivers them."""
-    loads.record_coverage(store)
-    return start_stream(bar_pages, store, "bars", partial(ingest_pages, store), every)
+    """Store bars as the stream ``bar_pages`` delivers them, and keep the recorded coverage current."""
+    written = [SYMBOLS, BARS, BAR_ORIGINS, loads.REJECTED_PAGE_LINES]
+    return start_stream(bar_pages, store, "bars", partial(ingest_pages, store), every, written)
 
 
 def streamed_symbols(store: Store) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.sources.store import Store, TableSpec
 
-# A table that every batch upserts is rewritten as one piece after this many writes.
-WRITES_BETWEEN_COMPACTIONS = 100
+# A table that every batch writes is read from at most this many folders, however long a job runs.
+MAX_LIVE_WRITES = 24
 
 
 def start_stream(
@@ -32,7 +32,7 @@ def start_stream(
     def handle(batch: DataFrame, _batch_id: int) -> None:
         handle_batch(batch)
         for spec in compacting:
-            store.table(spec).compact(WRITES_BETWEEN_COMPACTIONS)
+            store.table(spec).compact_recent(MAX_LIVE_WRITES)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -1,6 +1,7 @@
 """Stopping a job at a chosen write, to test that it can be resumed."""
 
 from contextlib import contextmanager
+from fnmatch import fnmatch
 from unittest.mock import patch
 
 import pytest
@@ -10,12 +11,15 @@ from marketframe.sources.store import Table
 
 @contextmanager
 def stopped_after_writing(table_name: str):
-    """Expect the job in the block to die just after its first write to that table has finished."""
+    """Expect the job in the block to die just after its first write to that table has finished.
+
+    The name may be a pattern such as ``worklists/*``.
+    """
     write = Table._write
 
     def write_then_stop(table, *arguments):
         write(table, *arguments)
-        if table.spec.name == table_name:
+        if fnmatch(table.spec.name, table_name):
             raise RuntimeError("simulated stop")
 
     with patch.object(Table, "_write", write_then_stop):

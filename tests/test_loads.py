@@ -2,15 +2,17 @@
 
 from contextlib import nullcontext
 from datetime import UTC, date, datetime
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from marketframe.operators import catalog, legacy
+from marketframe.operators import catalog, feed, legacy
 from marketframe.plans import loads
 from marketframe.plans.backtest import Backtest, summarize
 from marketframe.plans.refresh import RUN_RESULTS, load_and_refresh
 from marketframe.queries import loads as queries
-from marketframe.queries import loads_sql, studies_sql
+from marketframe.queries import loads_sql, studies, studies_sql
 from marketframe.queries.workspace import store_with_prices
 from marketframe.sources.inputs import read_input, read_inputs
 from marketframe.sources.store import Store
@@ -98,6 +100,34 @@ def test_faulty_lines_are_quarantined_once_and_spare_their_neighbours(store, fee
     ]
 
 
+@pytest.mark.parametrize("load", [loads.load_bars, loads.apply_corrections, loads.load_newer_bars])
+def test_a_one_day_load_parses_once_and_opens_no_other_year(spark, store, feed_of, load):
+    old_bar = {"market": "kospi", "code": "A", "trade_date": date(2019, 5, 4), "close_price": 50}
+    store.bars.append(frame(spark, "bars", [old_bar]))
+    loads.record_coverage(store)
+    (old_file,) = Path(store.bars.path).glob("*/*/trade_year=2019/*.parquet")
+    # Deliberately corrupted, so that any job that opens the file fails.
+    old_file.write_bytes(b"?" * old_file.stat().st_size)
+
+    page = line(0) | {"page_id": 7, "page_lines": [line(4)]}
+    delivered = frame(spark, "bar_pages", [page]) if load is loads.load_newer_bars else feed_of(line(4))
+    last_master_write = max(store.symbols.history())
+    with patch.object(feed, "type_lines", wraps=feed.type_lines) as parse:
+        load(store, delivered, load_id="today")
+    assert parse.call_count == 1
+    assert values(store.bars.read_load("today"), "trade_date") == [(day(4),)]
+    rewritten = store.symbols.read_since(last_master_write)
+    assert values(rewritten) == [("kospi", "A", "a", date(2019, 5, 4), day(4))]
+
+
+def test_coverage_catches_up_with_a_stopped_load_even_if_another_feed_follows(store, feed_of):
+    loads.record_coverage(store)
+    with stopped_after_writing("bars"):
+        loads.load_bars(store, feed_of(line(8)))
+    loads.load_bars(store, feed_of(line(2, market="kosdaq")))
+    assert values(store.symbols.read(), "first_date", "last_date") == [(day(1), day(8)), (day(2), day(2))]
+
+
 def test_orphan_lines_are_saved(store, feed_of):
     feed_rows = feed_of(line(4), line(4, code="B"))
     loads.check_feed_symbols(store, feed_rows.union(feed_rows), store.symbols.read())
@@ -191,3 +221,27 @@ def test_refreshed_results_equal_a_full_recomputation_even_after_a_stop(spark, a
         report = load_and_refresh(store, runs, feed_rows, "tonight")
         assert_same_table(report.toArrow(), expected_report)
         assert bag(store.table(RUN_RESULTS).read()) == recomputed
+
+
+def test_an_unnamed_night_resumes_from_the_target_alone(spark, awkward_dir, tmp_path):
+    store = store_with_prices(spark, awkward_dir, str(tmp_path / "nightly"))
+    for table in ["open_loads/*", "symbols", "worklists/*", "bars", "symbols"]:
+        with stopped_after_writing(table):
+            queries.nightly_refresh(spark, awkward_dir, store.root)
+    report = queries.nightly_refresh(spark, awkward_dir, store.root)
+    assert_same_table(report.toArrow(), run_sql(awkward_dir, loads_sql.NIGHTLY_REFRESH))
+    assert len(list(Path(store.root, "worklists").iterdir())) == 1
+    next_night = queries.nightly_refresh(spark, awkward_dir, store.root)
+    assert next_night.where("is_new").isEmpty()
+
+
+def test_an_unnamed_refresh_resumes_from_the_target_alone(spark, awkward_dir, tmp_path):
+    store = store_with_prices(spark, awkward_dir, str(tmp_path / "refresh"))
+    for table in ["open_loads/*", "bars", "symbols", RUN_RESULTS.name]:
+        with stopped_after_writing(table):
+            studies.backtest_refresh_after_load(spark, awkward_dir, store.root)
+    report = studies.backtest_refresh_after_load(spark, awkward_dir, store.root)
+    assert_same_table(report.toArrow(), run_sql(awkward_dir, studies_sql.BACKTEST_REFRESH_AFTER_LOAD))
+    runs = read_input(spark, awkward_dir, "runs")
+    recomputed = summarize(runs, Backtest.of(runs, store.bars.read()).figures)
+    assert bag(store.table(RUN_RESULTS).read()) == bag(recomputed)

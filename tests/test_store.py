@@ -62,6 +62,19 @@ def test_the_latest_upsert_wins_and_loads_can_be_told_apart(store, named):
     assert len(table.obsolete_folders()) == 3
 
 
+def test_recent_writes_are_compacted_without_rewriting_the_old_ones(store, named):
+    table, current = store.symbols, {"a": "0", "z": "0"}
+    table.replace(named(**current))
+    for number in range(1, 9):
+        written = {"a" if number % 3 == 0 else f"n{number}": str(number)}
+        (table.upsert if "a" in written else table.append)(named(**written))
+        table.compact_recent(max_writes=4)
+        current |= written
+        assert names(table.read()) == sorted(current.items())
+        assert len(table.history()) - len(table.obsolete_folders()) <= 4
+    assert ("z", "0") not in names(table.read_since(1))
+
+
 def test_a_dataframe_keeps_showing_the_table_as_it_was_read(store, named):
     store.symbols.replace(named(a="old"))
     before = store.symbols.read()

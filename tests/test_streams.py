@@ -2,7 +2,7 @@
 
 import json
 import shutil
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -72,7 +72,7 @@ def test_shuffled_batches_and_restarts_give_the_batch_answer(
 def test_a_running_stream_joins_two_sessions_when_a_late_line_bridges_them(
     spark, store, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(runner, "WRITES_BETWEEN_COMPACTIONS", 1)
+    monkeypatch.setattr(runner, "MAX_LIVE_WRITES", 1)
     start = datetime(2024, 5, 1, 23, 20, tzinfo=UTC)
 
     def at(minutes: int) -> dict:
@@ -105,3 +105,22 @@ def test_pages_can_land_as_json_and_the_earliest_received_wins(spark, store, tmp
         (landing / f"{page_id}.json").write_text(json.dumps(page))
         ingest.stream_bars(store, spark.readStream.schema(BAR_PAGES).json(str(landing))).awaitTermination()
     assert values(ingest.streamed_bars(store), "code", "close_price", "page_id") == [("007", 10, 1)]
+
+
+def test_many_batches_leave_few_folders_and_rewrite_only_changed_symbols(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_LIVE_WRITES", 3)
+    store.symbols.replace(frame(spark, "symbols", [{"market": "kospi", "code": code} for code in "ABC"]))
+    store.bars.create()
+    for day in range(1, 7):
+        page = {"page_id": day, "market": "kospi", "code": "A", "as_of": date(2024, 5, 9), "adjusted": 0}
+        page["received_at"] = datetime(2024, 5, 9, day, tzinfo=UTC)
+        page["page_lines"] = [{"date_text": f"2024050{day}"}, {"date_text": "no date"}]
+        land(tmp_path, "bar_pages", day, [page])
+    ingest.stream_bars(store, stream_input(spark, str(tmp_path), "bar_pages", 1)).awaitTermination()
+
+    for table in (store.bars, store.table(ingest.BAR_ORIGINS), store.table(REJECTED_PAGE_LINES)):
+        assert table.read().count() == 6
+        assert len(table.history()) - len(table.obsolete_folders()) <= 3
+    reconciled = min(store.symbols.history())
+    rewritten = values(store.symbols.read_since(reconciled), "code", "first_date", "last_date")
+    assert reconciled == 2 and rewritten == [("A", date(2024, 5, 1), date(2024, 5, 6))]
