@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -16,15 +17,13 @@ from marketframe.plans import backtest, exports, loads, refresh
 from marketframe.queries import all_queries
 from marketframe.queries.workspace import store_with_prices
 from marketframe.schemas import RUNS
-from marketframe.session import build_session
+from marketframe.session import build_session, materialize
 from marketframe.sources import database
 from marketframe.sources.inputs import read_input, read_inputs, stream_input
 from marketframe.sources.store import BARS, SYMBOLS, Store
 from marketframe.streaming import activity, boards, ingest, serving
 
-MAX_SHOWN_ROWS = 10_000
-
-# The tables that get another piece with every load or batch, and that no stream compacts itself.
+# The tables that get another piece with every load or batch.
 GROWING_TABLES = [
     SYMBOLS,
     BARS,
@@ -36,10 +35,16 @@ GROWING_TABLES = [
     exports.REJECTED_SERIES_REQUESTS,
     exports.REQUESTED_RUNS,
     refresh.RUN_RESULTS,
+    ingest.SYMBOL_ORIGINS,
     ingest.BAR_ORIGINS,
+    boards.LATEST_CLOSES,
     boards.FEED_CLOSES,
+    boards.SYMBOL_DRAWDOWNS,
     activity.HEALTH_LOG,
+    activity.FEED_HEALTH,
     activity.FETCH_LOG,
+    activity.FETCH_SLOTS,
+    activity.FETCH_SESSIONS,
     serving.BACKTEST_ANSWERS,
 ]
 
@@ -85,7 +90,7 @@ def import_legacy(store: Store, data: str) -> None:
     loads.import_legacy_prices(store, read_input(store.spark, data, "legacy_prices"))
 
 
-def nightly(store: Store, data: str, load_id: str, include_loaded: bool) -> None:
+def nightly(store: Store, data: str, load_id: str | None, include_loaded: bool) -> None:
     """Load new symbols, then the bars of the worklist, then their coverage."""
     received = read_inputs(store.spark, data, "code_lists", "code_names", "feed_rows")
     loads.nightly_refresh(store, load_id, *received, include_loaded)
@@ -104,7 +109,7 @@ def run_backtests(
     backtest.run_backtests(store, read_input(store.spark, data, "runs"), store.bars.read(), rules)
 
 
-def refresh_results(store: Store, data: str, load_id: str) -> None:
+def refresh_results(store: Store, data: str, load_id: str | None) -> None:
     """Load the feed and recompute only the saved runs that its new bars touch."""
     refresh.load_and_refresh(store, *read_inputs(store.spark, data, "runs", "feed_rows"), load_id)
 
@@ -126,28 +131,35 @@ def export_backtests(store: Store, data: str) -> None:
     exports.export_backtests(store, requests, store.bars.read())
 
 
-def export_master(store: Store, table: str) -> None:
+def export_master(store: Store, table: str, market: str | None) -> None:
     """Replace a table of the database in spark.marketframe.jdbc.url with the master."""
-    database.export_master(store.symbols.read(), database.session_connection(store.spark), table)
+    database.export_master(store.symbols.read(), database.session_connection(store.spark), table, market)
+
 
+def export_prices(store: Store, table: str, market: str | None) -> None:
+    """Replace a table of the database in spark.marketframe.jdbc.url with the bars."""
+    database.export_bars(store.bars.read(), database.session_connection(store.spark), table, market)
 
-def import_master(store: Store, table: str) -> None:
+
+def import_master(store: Store, table: str, market: str | None, slices: int) -> None:
     """Add the missing symbols of a table of the database in spark.marketframe.jdbc.url."""
     connection = database.session_connection(store.spark)
-    store.symbols.insert_new(database.import_master(store.spark, connection, table))
+    symbols = database.import_master(store.spark, connection, table, market, slices)
+    store.symbols.insert_new(materialize(symbols))
 
 
-def import_prices(store: Store, table: str) -> None:
-    """Add the missing bars of a database table or view that has the columns of legacy_prices."""
+def import_prices(store: Store, table: str, market: str | None, slices: int, true_high_low: bool) -> None:
+    """Add the missing bars of a price table of the database in spark.marketframe.jdbc.url."""
     connection = database.session_connection(store.spark)
-    old_prices = database.read_table(store.spark, connection, table, database.code_slices())
-    loads.import_legacy_prices(store, old_prices)
+    old_prices = database.read_price_dump(store.spark, connection, table, market, slices)
+    loads.import_legacy_prices(store, old_prices, swap_high_low=not true_high_low)
 
 
-def show_prices(store: Store, market: str | None, code: str, start: date, end: date) -> None:
-    """Print one symbol's closes."""
-    closes = symbol_closes(store.bars.read(), market or DEFAULT_MARKET, code, start, end)
-    closes.show(MAX_SHOWN_ROWS)
+def show_prices(
+    store: Store, market: str | None, code: str, start: date, end: date, output: str | None
+) -> None:
+    """Print or write one symbol's closes."""
+    _deliver(symbol_closes(store.bars.read(), market or DEFAULT_MARKET, code, start, end), output)
 
 
 def try_run(
@@ -159,12 +171,13 @@ def try_run(
     money: int,
     top_k: int,
     period: int,
+    output: str | None,
 ) -> None:
-    """Backtest one watch list without saving it, and print its trades and figures."""
+    """Backtest one watch list without saving it; print or write its trades, and print its figures."""
     run = (0, market or DEFAULT_MARKET, start, end, money, top_k, period, codes)
     trial = backtest.Backtest.of(store.spark.createDataFrame([run], RUNS), store.bars.read())
-    trade_ledger(trial.epochs).drop("run_id").orderBy("seq").show(MAX_SHOWN_ROWS)
-    trial.figures.select(*FIGURES).show()
+    _deliver(trade_ledger(trial.epochs).drop("run_id").orderBy("seq"), output)
+    _deliver(trial.figures.select(*FIGURES), None)
 
 
 def stream_symbols(store: Store, data: str, every: str | None) -> None:
@@ -214,7 +227,7 @@ def stream_backtests(store: Store, data: str, every: str | None) -> None:
 def compact(store: Store) -> None:
     """Rewrite each growing table in one piece, and list the folders that may now be deleted."""
     for table in map(store.table, GROWING_TABLES):
-        table.compact()
+        table.compact(max_writes=0)
         for folder in table.obsolete_folders():
             print(folder)
 
@@ -236,6 +249,7 @@ JOBS = [
     export_series,
     export_backtests,
     export_master,
+    export_prices,
     import_master,
     import_prices,
     show_prices,
@@ -255,7 +269,7 @@ OPTIONS = {
     "store": {"required": True, "help": "folder of the store"},
     "data": {"required": True, "help": "folder that holds the input tables"},
     "reset": {"action": "store_true", "help": "empty the tables even if they exist"},
-    "market": {"help": f"by default all markets for a load, otherwise {DEFAULT_MARKET}"},
+    "market": {"help": f"by default all markets for a load or a database table, otherwise {DEFAULT_MARKET}"},
     "code": {"required": True},
     "codes": {"required": True, "nargs": "+", "help": "the watch list, in order"},
     "start": {"required": True, "type": date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
@@ -263,12 +277,15 @@ OPTIONS = {
     "money": {"required": True, "type": int, "help": "money to start with"},
     "top_k": {"required": True, "type": int, "help": "how many symbols to hold"},
     "period": {"required": True, "type": int, "help": "trading days between rebalances"},
-    "load_id": {"required": True, "help": "name of this load; give it again to resume"},
+    "load_id": {"help": "name of this load; without one, an unfinished load is resumed"},
     "include_loaded": {"action": "store_true", "help": "do not wait for never-loaded symbols"},
     "trigger": {"choices": ["lead", "any"], "default": "lead", "help": "whose signal rebalances"},
     "fill_delay": {"type": int, "default": 0, "help": "trading days from signal to trade"},
     "sale_charge_bps": {"type": int, "default": 0, "help": "charge on sales, in basis points"},
     "table": {"required": True, "help": "name of the database table"},
+    "slices": {"type": int, "default": database.DEFAULT_CONNECTIONS, "help": "tasks that read it"},
+    "true_high_low": {"action": "store_true", "help": "its high and low are not exchanged"},
+    "output": {"help": "new Parquet folder for the result; else all its rows are printed"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 
@@ -280,7 +297,7 @@ def _parser(queries: dict[str, Callable]) -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query on a data folder.")
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("--data", **OPTIONS["data"])
-    query.add_argument("--output", help="new Parquet folder for the result; else it is shown")
+    query.add_argument("--output", **OPTIONS["output"])
     for job in JOBS:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -294,7 +311,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show()
+        for row in chain([result.columns], result.toLocalIterator()):
+            print("|", " | ".join(map(str, row)), "|")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -2,29 +2,43 @@
 
 ``connection`` holds Spark's JDBC options (``url``, ``user``, ``password`` and so on). The caller
 supplies it, directly or through the session's settings.
+
+A database holds either one table for all markets, with a ``market`` column, or the web application's
+tables, of which each market has its own. Jobs use the latter layout when they are given a ``market``.
 """
 
-import uuid
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.functions.display import ymd_number
 from marketframe.functions.parsing import parse_ymd
+from marketframe.schemas import LEGACY_PRICES, SYMBOL_KEY
 from marketframe.session import is_local
 
 SETTING_PREFIX = "spark.marketframe.jdbc."
 DEFAULT_CONNECTIONS = 8
 WRITE_ATTEMPTS = 3
 
-# Key columns need a type that every database can compare; names keep its type for long text.
-_MASTER_COLUMN_TYPES = "market VARCHAR(255), code VARCHAR(255)"
+# What the web application's per-market tables call the columns of the master and of a price dump.
+APPLICATION_NAMES = {
+    "symbol_name": "name",
+    "date_ymd": "date",
+    "open_price": "open",
+    "low_price": "low",
+    "high_price": "high",
+    "close_price": "close",
+    "trade_count": "count",
+    "trade_money": "money",
+}
 
 
 def session_connection(spark: SparkSession, allow_embedded: bool = False) -> dict[str, str]:
     """The JDBC options given as ``spark.marketframe.jdbc.<option>`` settings.
 
-    With ``allow_embedded``, a local session that names no database gets a new in-memory one from
+    With ``allow_embedded``, a local session that names no database gets an in-memory one from
     the Derby engine that ships with Spark. Only that process sees it, so a cluster cannot use it.
     """
     options = {
@@ -35,7 +49,7 @@ def session_connection(spark: SparkSession, allow_embedded: bool = False) -> dic
     if "url" in options:
         return options
     if allow_embedded and is_local(spark):
-        return {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}
+        return {"url": "jdbc:derby:memory:marketframe;create=true"}
     raise ValueError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
 
 
@@ -64,23 +78,38 @@ def read_table(
     return spark.read.jdbc(connection["url"], table, predicates=slices, properties=dict(connection))
 
 
-def read_query(spark: SparkSession, connection: Mapping[str, str], query: str) -> DataFrame:
-    """Read the result of a query that the database evaluates, over one connection."""
-    return spark.read.format("jdbc").options(**connection).option("query", query).load()
-
+def read_query(
+    spark: SparkSession, connection: Mapping[str, str], query: str, slices: Sequence[str] | None = None
+) -> DataFrame:
+    """Read the result of a query that the database evaluates, once for each of ``slices``."""
+    return read_table(spark, connection, f"({query}) queried", slices)
 
-def code_slices(column: str = '"code"') -> list[str]:
-    """Conditions that divide all values of a code column between ten tasks, by first digit."""
-    inner = [f"{column} >= '{digit}' AND {column} < '{digit + 1}'" for digit in range(1, 9)]
-    return [f"{column} < '1' OR {column} IS NULL", *inner, f"{column} >= '9'"]
 
+def code_slices(
+    spark: SparkSession, connection: Mapping[str, str], table: str, n_slices: int = DEFAULT_CONNECTIONS
+) -> list[str]:
+    """Up to ``n_slices`` ranges of ``code`` that divide all rows of ``table`` about evenly.
 
-def export_master(symbols: DataFrame, connection: Mapping[str, str], table: str) -> DataFrame:
-    """Replace ``table`` with the master in the web application's layout, and read it back.
+    The database counts the rows per code. Bounds are six digits, which every collation orders alike.
+    """
+    counts = read_query(spark, connection, f'SELECT "code", count(*) AS n FROM {table} GROUP BY "code"')
+    number = F.rpad(F.regexp_extract("code", "^[0-9]{0,6}", 0), 6, "0").cast("int")
+    shares = [place / n_slices for place in range(n_slices)]
+    quantiles = counts.select(F.percentile(number, shares, F.col("n").cast("long"))).first()[0] or []
+    bounds = sorted({f"'{round(quantile):06d}'" for quantile in quantiles[1:]})
+    if not bounds:
+        return ["1 = 1"]
+    inner = [f'"code" >= {low} AND "code" < {high}' for low, high in pairwise(bounds)]
+    return [f'"code" < {bounds[0]} OR "code" IS NULL', *inner, f'"code" >= {bounds[-1]}']
+
+
+def export_master(
+    symbols: DataFrame, connection: Mapping[str, str], table: str, market: str | None = None
+) -> DataFrame:
+    """Replace ``table`` with the master, or with one ``market`` of it, and read it back.
 
-    The application keeps coverage as the integers ``odate`` and ``rdate``, -1 for never loaded.
+    The database keeps coverage as the integers ``odate`` and ``rdate``, -1 for never loaded.
     """
-    spark = symbols.sparkSession
     layout = symbols.select(
         "market",
         "code",
@@ -88,21 +117,72 @@ def export_master(symbols: DataFrame, connection: Mapping[str, str], table: str)
         ymd_number("first_date").alias("odate"),
         ymd_number("last_date").alias("rdate"),
     )
-    n_symbols = symbols.count()
-    # A task that is lost just after it commits is run again, and would leave its rows twice.
-    for _ in range(WRITE_ATTEMPTS):
-        write_table(layout, connection, table, column_types=_MASTER_COLUMN_TYPES)
-        if read_query(spark, connection, f"SELECT count(*) AS n FROM {table}").first()[0] == n_symbols:
-            return read_table(spark, connection, table, code_slices())
-    raise RuntimeError(f"{table} does not hold each of the {n_symbols} symbols once")
+    _replace_exactly(layout, connection, table, market)
+    return _read_by_code(symbols.sparkSession, connection, table, market, DEFAULT_CONNECTIONS)
 
 
-def import_master(spark: SparkSession, connection: Mapping[str, str], table: str) -> DataFrame:
-    """The master from a table, view or subquery in the layout that ``export_master`` writes."""
-    return read_table(spark, connection, table, code_slices()).select(
+def import_master(
+    spark: SparkSession,
+    connection: Mapping[str, str],
+    table: str,
+    market: str | None = None,
+    n_slices: int = DEFAULT_CONNECTIONS,
+) -> DataFrame:
+    """The master from a table, view or subquery in a layout that ``export_master`` writes."""
+    return _read_by_code(spark, connection, table, market, n_slices).select(
         "market",
         "code",
         "symbol_name",
         parse_ymd("string(odate)").alias("first_date"),
         parse_ymd("string(rdate)").alias("last_date"),
     )
+
+
+def export_bars(
+    bars: DataFrame, connection: Mapping[str, str], table: str, market: str | None = None
+) -> None:
+    """Replace ``table`` with the bars, or those of one ``market``. High and low are not exchanged."""
+    layout = bars.select(
+        "market",
+        "code",
+        ymd_number("trade_date").alias("date_ymd"),
+        *("open_price", "low_price", "high_price", "close_price"),
+        F.col("volume").alias("trade_count"),
+        F.col("turnover").alias("trade_money"),
+    )
+    _replace_exactly(layout, connection, table, market)
+
+
+def read_price_dump(
+    spark: SparkSession,
+    connection: Mapping[str, str],
+    table: str,
+    market: str | None = None,
+    n_slices: int = DEFAULT_CONNECTIONS,
+) -> DataFrame:
+    """A price table of all markets, or of one ``market``, with the columns of ``legacy_prices``."""
+    return _read_by_code(spark, connection, table, market, n_slices).select(*LEGACY_PRICES.names)
+
+
+def _read_by_code(
+    spark: SparkSession, connection: Mapping[str, str], table: str, market: str | None, n_slices: int
+) -> DataFrame:
+    rows = read_table(spark, connection, table, code_slices(spark, connection, table, n_slices))
+    if market is None:
+        return rows
+    own_names = {theirs: ours for ours, theirs in APPLICATION_NAMES.items()}
+    return rows.withColumnsRenamed(own_names).select(F.lit(market).alias("market"), "*")
+
+
+def _replace_exactly(rows: DataFrame, connection: Mapping[str, str], table: str, market: str | None) -> None:
+    if market is not None:
+        rows = rows.where(F.col("market") == market).drop("market").withColumnsRenamed(APPLICATION_NAMES)
+    # Key columns need a type that every database can compare; names keep its type for long text.
+    column_types = ", ".join(f"{name} VARCHAR(255)" for name in SYMBOL_KEY if name in rows.columns)
+    n_rows, count_query = rows.count(), f"SELECT count(*) AS n FROM {table}"
+    # A task that is lost just after it commits is run again, and would leave its rows twice.
+    for _ in range(WRITE_ATTEMPTS):
+        write_table(rows, connection, table, column_types=column_types)
+        if read_query(rows.sparkSession, connection, count_query).first()[0] == n_rows:
+            return
+    raise RuntimeError(f"{table} does not hold each of the {n_rows} rows once")

@@ -49,7 +49,7 @@ def test_jobs_build_on_each_other_in_one_store(store, capsys):
     assert not store.published("backtest_summary").dropna().isEmpty()
 
 
-def test_one_series_and_one_run_can_be_looked_at(spark, store, capsys):
+def test_one_series_and_one_run_can_be_looked_at(spark, store, capsys, tmp_path):
     days = [date(2024, 5, day) for day in (1, 2, 3)]
     bars = [{"market": "kospi", "code": "007", "trade_date": d, "close_price": 100 * d.day} for d in days]
     store.bars.replace(frame(spark, "bars", bars))
@@ -60,3 +60,5 @@ def test_one_series_and_one_run_can_be_looked_at(spark, store, capsys):
     assert "|2024-05-03|300|" in printed
     assert "|1|2024-05-02|007|buy|200|5|1000|" in printed
     assert "|1500|50.0|" in printed
+    cli.main(["show-prices", *shared, "--code", "007", "--output", str(tmp_path / "closes")])
+    assert spark.read.parquet(str(tmp_path / "closes")).count() == 3

@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
+from marketframe.operators.legacy import repair_dump
 from marketframe.sources import database
-from tests.support import frame, values
+from marketframe.sources.inputs import read_input, read_inputs
+from tests.support import bag, data_folder, frame, values
 
 
 @pytest.fixture
@@ -23,6 +25,31 @@ def test_the_master_replaces_a_table_of_another_layout(spark, connection):
     assert values(database.import_master(spark, connection, "master")) == values(symbols)
 
 
+def test_one_market_goes_to_the_applications_tables_and_back(spark, connection):
+    symbols, bars = read_inputs(spark, data_folder("sf0.001"), "symbols", "bars")
+    database.export_master(symbols, connection, "codes.kosdaq", "kosdaq")
+    database.export_bars(bars, connection, "kosdaq.prices", "kosdaq")
+    assert database.read_table(spark, connection, "codes.kosdaq").columns == "code name odate rdate".split()
+    columns = database.read_table(spark, connection, "kosdaq.prices").columns
+    assert columns == "code date open low high close count money".split()
+
+    master = database.import_master(spark, connection, "codes.kosdaq", "kosdaq")
+    dump = database.read_price_dump(spark, connection, "kosdaq.prices", "kosdaq", n_slices=3)
+    assert bag(master) == bag(symbols.where("market = 'kosdaq'"))
+    repaired = repair_dump(dump, swap_high_low=False).select(bars.columns)
+    assert bag(repaired) == bag(bars.where("market = 'kosdaq'")) != {}
+
+
+@pytest.mark.parametrize("n_slices", [1, 4, 16])
+def test_slices_are_about_even_and_hold_every_row_once(spark, connection, n_slices):
+    symbols = read_input(spark, data_folder("sf0.1"), "symbols")
+    database.export_master(symbols, connection, "master")
+    master = database.import_master(spark, connection, "master", n_slices=n_slices)
+    sizes = bag(master.selectExpr("spark_partition_id()")).values()
+    assert len(sizes) == n_slices and max(sizes) < 1.5 * symbols.count() / n_slices
+    assert bag(master) == bag(symbols)
+
+
 def test_rows_doubled_by_a_retried_task_are_written_again(spark, connection, monkeypatch):
     write_table, copies = database.write_table, iter([2, 1])
 
