@@ -130,11 +130,9 @@ def _possible_owners(quotes: DataFrame, holders: DataFrame) -> DataFrame:
     """
     frequencies = holders.groupBy(*_QUOTE).agg(F.count("*").alias("n_holders"))
     most_common = Window.partitionBy("content_id").orderBy(F.desc("n_holders"), *_QUOTE)
-    return (
-        quotes.join(frequencies, _QUOTE)
+    rare = materialize(
+        salted_join(quotes, frequencies, _QUOTE, ["content_id"])
         .withColumn("place", F.row_number().over(most_common))
         .where("place >= n_needed")
-        .join(holders, _QUOTE)
-        .select("content_id", *SYMBOL_KEY)
-        .distinct()
     )
+    return salted_join(rare, holders, _QUOTE, ["content_id"]).select("content_id", *SYMBOL_KEY).distinct()

@@ -127,7 +127,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``place`` and the full ``group_size``.
 
-    The size is a separate aggregate, which lets Spark cut each group down before the shuffle.
+    The size is a separate aggregate, which lets Spark cut each group down before the shuffle. The rows
+    are thus read twice, and should be materialized if they are costly.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     top = rows.withColumn("place", place).where(F.col("place") <= limit)
