@@ -48,7 +48,8 @@ def encode(docs: DataFrame, tokenizer: str, as_bytes: bool = False, leaf_chars:
     def concatenate_leaves(leaves: pa.Table) -> pa.Table:
         leaves = leaves.sort_by("leaf_no")
         whole = concatenate(codec, list(map(Piece, leaves["text"].to_pylist(), leaves["ids"].to_pylist())))
-        return pa.table({**_result(leaves["doc_id"][:1], [whole.ids], as_bytes), "count": leaves["count"][:1]})
+        first = leaves[:1]
+        return pa.table({**_result(first["doc_id"], [whole.ids], as_bytes), "count": first["count"]})
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     is_long = F.octet_length("text") > leaf_chars
@@ -89,7 +90,9 @@ def _result(doc_ids: pa.Array, encodings: list[bytes], as_bytes: bool) -> dict:
     return {"doc_id": doc_ids, "n_tokens": n_tokens, "ids": ids}
 
 
-def _encode_whole(codec: Codec, as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_whole(
+    codec: Codec, as_bytes: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, _BYTES_AT_ONCE):
         encodings = list(map(codec.encode, batch["text"].to_pylist()))
         yield pa.record_batch(_result(batch["doc_id"], encodings, as_bytes))

@@ -50,7 +50,9 @@ class CollisionIndex:
         count = NormalDist(n_projections * chance, math.sqrt(n_projections * chance * (1 - chance)))
         self.threshold = max(0, math.floor(count.inv_cdf(1 - recall)))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per query, the ids and inner products of its ``k`` nearest under another id, nearest first."""
         units = queries / np.abs(queries).max(axis=1, keepdims=True)
         units /= np.linalg.norm(units, axis=1, keepdims=True)
@@ -78,7 +80,8 @@ class CollisionIndex:
         half_width = WINDOW * radii[:, None]
         projections = np.arange(len(self.before))[:, None]
         edges = projections + 1j * np.stack([(projected - half_width).T, (projected + half_width).T])
-        first, end = np.searchsorted(self.page_starts.ravel(), edges) - projections * self.page_starts.shape[1]
+        earlier_pages = projections * self.page_starts.shape[1]
+        first, end = np.searchsorted(self.page_starts.ravel(), edges) - earlier_pages
         windows = self.before[projections, end]
         windows ^= self.before[projections, np.maximum(first - 1, 0)]
         frequent = at_least(windows, self.threshold).view(np.uint8)

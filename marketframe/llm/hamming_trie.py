@@ -42,7 +42,8 @@ def _descend(pairs: np.ndarray, zeros_before: np.ndarray, max_distance: int) ->
     right_children = (right_start, right_split), (right_split, right_end)
     may_differ = errors < max_distance
     # Below a node that is paired with itself, the branches (1, 0) would only mirror (0, 1).
-    allowed = {(0, 0): True, (1, 1): True, (0, 1): may_differ, (1, 0): may_differ & (left_start != right_start)}
+    may_mirror = may_differ & (left_start != right_start)
+    allowed = {(0, 0): True, (1, 1): True, (0, 1): may_differ, (1, 0): may_mirror}
     children = []
     for (left_bit, right_bit), within_budget in allowed.items():
         left, right = left_children[left_bit], right_children[right_bit]

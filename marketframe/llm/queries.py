@@ -102,7 +102,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the blocks of lines that it repeats, and how many lines those were."""
-    return line_dedup.remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_chunks(docs)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ WITH docs AS MATERIALIZED (
 ), rates AS (
     SELECT host,
            CASE WHEN spread > 0 THEN spread / (mean * (1 - mean)) - noise ELSE 0 END AS excess,
-           CASE WHEN excess > 0 THEN least(greatest((1 - noise) / excess - 1, 2), 1e6) ELSE 1e6 END AS strength,
+           CASE WHEN excess > 0 THEN least(greatest((1 - noise) / excess - 1, 2), 1e6)
+                ELSE 1e6 END AS strength,
            (n_failed + strength * mean) / (n_docs + strength) AS host_rate
     FROM moments
 )

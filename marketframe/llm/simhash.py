@@ -116,7 +116,8 @@ def _subtries(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     # A subtrie over this size has enough free bits to give every set one, so the loop ends.
     max_leaves = max(MAX_LEAVES, 2**max_distance)
     subtrie = ["mask", "path"]
-    members = fingerprints.selectExpr("0L AS mask", "0L AS path", "fingerprint")
+    placing = ["mask", "fingerprint & mask AS path", "fingerprint"]
+    members = fingerprints.selectExpr("0L AS mask", "fingerprint").selectExpr(*placing)
     small_enough = []
     while True:
         oversized = members.groupBy(*subtrie).count().where(F.col("count") > max_leaves)
@@ -126,7 +127,7 @@ def _subtries(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         placed = lookup_join(members, branches, subtrie, ["fingerprint"], "left")
         small_enough.append(placed.where("child_masks IS NULL").drop("child_masks"))
         children = placed.selectExpr("explode(child_masks) AS mask", "fingerprint")
-        members = write_step(children.selectExpr("mask", "fingerprint & mask AS path", "fingerprint"), "trie")
+        members = write_step(children.selectExpr(*placing), "trie")
 
 
 def _with_child_masks(oversized: DataFrame, n_sets: int, max_leaves: int) -> DataFrame:
@@ -134,9 +135,10 @@ def _with_child_masks(oversized: DataFrame, n_sets: int, max_leaves: int) -> Dat
     depth = f"if(mask = 0, ceil(log2(count / {max_leaves})) + 1, 64)"
     chosen = f"filter(free_bits, (bit, i) -> i % {n_sets} = set_no AND i < {n_sets} * {depth})"
     child_mask = f"aggregate({chosen}, mask, (child, bit) -> child | shiftleft(1L, bit))"
-    return oversized.selectExpr(
-        "*", "filter(sequence(63, 0), bit -> getbit(mask, bit) = 0) AS free_bits"
-    ).selectExpr("mask", "path", f"transform(sequence(0, {n_sets - 1}), set_no -> {child_mask}) AS child_masks")
+    free_bits = F.expr("filter(sequence(63, 0), bit -> getbit(mask, bit) = 0)")
+    return oversized.withColumn("free_bits", free_bits).selectExpr(
+        "mask", "path", f"transform(sequence(0, {n_sets - 1}), set_no -> {child_mask}) AS child_masks"
+    )
 
 
 def _join_subtries(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

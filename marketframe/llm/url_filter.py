@@ -117,7 +117,8 @@ def gram_log_ratios(grams: DataFrame, order: int) -> DataFrame:
     if not all(longest.agg(*map(F.sum, verdicts)).first()):
         return longest.selectExpr("gram", "0D AS log_ratio")
 
-    endings = longest.selectExpr("*", f"explode(transform(sequence(1, {order}), n -> right(gram, n))) AS ending")
+    every_order = f"transform(sequence(1, {order}), n -> right(gram, n))"
+    endings = longest.selectExpr("*", f"explode({every_order}) AS ending")
     by_ending = (
         endings.groupBy("ending")
         .agg(*(F.sum(verdict).alias(verdict) for verdict in verdicts))

@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "\n\nlines\n\nlines\n",
-    "ÉCOLE école İ ΣΑΣ é \U0001f600 no break　wide\x1fsep\x00nul\x85end",
+    "ÉCOLE école İ ΣΑΣ e\u0301 \U0001f600 no\u00a0break\u3000wide\x1fsep\x00nul\x85end",
     "it's <|endoftext|> 3.14, a,b.c #*$%&|<> \\ '",
 ]
 

@@ -20,8 +20,8 @@ from tests.support import bag, data_folder, values
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 # Made-up fragments that change with their neighbours: contractions, marks, jamo and special tokens.
-FRAGMENTS = [*"aA1'.,!<| \n\t\x1f\xa0　̣́İΣé漢각\U0001f600", "'s", "'re", "ab", "the"]
-FRAGMENTS += ["ing ", "<|endoftext|>", "<|startoftext|>", "oneword", ". "]
+FRAGMENTS = [*"aA1'.,!<| \n\t\x1f\xa0\u3000\u0301\u0323İΣé漢\u1100\u1161\u11a8\U0001f600"]
+FRAGMENTS += ["'s", "'re", "ab", "the", "ing ", "<|endoftext|>", "<|startoftext|>", "oneword", ". "]
 stretches = st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 17, 150, 301]))
 
 
@@ -52,7 +52,8 @@ def leaves_of(name, text, leaf_chars):
 @given(st.lists(stretches, max_size=30), st.sampled_from([7, 70, 200, 700]))
 def test_joins_are_mended_wherever_they_fall(name, parts, leaf_chars):
     text = "".join(fragment * repeats for fragment, repeats in parts)
-    assert concatenate(codec(name), leaves_of(name, text, leaf_chars)) == (text, as_bytes(plain_ids(name, text)))
+    whole = concatenate(codec(name), leaves_of(name, text, leaf_chars))
+    assert whole == (text, as_bytes(plain_ids(name, text)))
 
 
 @pytest.mark.parametrize("separator", [" ", ""])
@@ -68,7 +69,7 @@ def test_digests_of_the_given_documents(spark):
     def digests(text):
         ids = plain_ids(FILES[0], text)
         decoded = library(FILES[0]).decode(ids, skip_special_tokens=False)
-        return len(ids), hashlib.sha256(as_bytes(ids)).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
+        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (as_bytes(ids), decoded.encode()))
 
     expected = Counter((doc_id, *digests(text)) for doc_id, text in given_rows())
     assert bag(queries.bpe_round_trip(spark, data_folder("sf0.01"))) == expected
@@ -76,7 +77,8 @@ def test_digests_of_the_given_documents(spark):
 
 @pytest.mark.parametrize("name", FILES)
 def test_odd_and_long_rows(spark, name):
-    rows = [*odd_rows(), (1, prose(1, 30_000)), (2, "a" * 5001), (3, " " * 3000 + "x"), (None, "漢字" * 700)]
+    rows = [*odd_rows(), (1, prose(1, 30_000)), (2, "a" * 5001), (3, " " * 3000 + "x")]
+    rows += [(None, "漢字" * 700)]
     path = bpe.tokenizer_file(name)
     encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), path, leaf_chars=250)
     found = [(row.doc_id, row.n_tokens, row.ids, row.decoded) for row in bpe.decode(encoded, path).collect()]

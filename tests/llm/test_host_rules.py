@@ -12,8 +12,8 @@ def assert_equals_sql(result, docs):
     expected = run_sql("", queries_sql.HOST_QUALITY_VERDICTS, documents=docs)
     actual = result.select(expected.column_names).toArrow()
     actual, expected = (sorted(rows.to_pylist(), key=repr) for rows in (actual, expected))
-    rates, expected_rates = (np.array([row.pop("host_rate") for row in rows], float) for rows in (actual, expected))
-    assert actual == expected and rates == pytest.approx(expected_rates, rel=1e-9, nan_ok=True)
+    rates, wanted = (np.array([row.pop("host_rate") for row in rows], float) for rows in (actual, expected))
+    assert actual == expected and rates == pytest.approx(wanted, rel=1e-9, nan_ok=True)
 
 
 def test_the_given_documents_equal_sql(spark):
@@ -28,13 +28,16 @@ def test_odd_rows_equal_sql(spark, as_on_a_large_cluster):
 
 def test_statistics_by_hand(spark):
     text = "a b c é\n \na b c é\n \nA b c #|\nx x x x"
-    assert values(host_rules.rule_statistics(documents(spark, [(1, text, "h")]))) == [(1, "h", 16, 17, 2, 1, 12)]
+    statistics = host_rules.rule_statistics(documents(spark, [(1, text, "h")]))
+    assert values(statistics) == [(1, "h", 16, 17, 2, 1, 12)]
 
 
 def test_a_bad_host_loses_its_good_pages_and_a_small_one_gets_the_benefit_of_the_doubt(spark):
-    pages = {f"fair{number}": (18, 2) for number in range(20)} | {"spam": (4, 36), "small": (1, 2), None: (1, 9)}
-    good, bad = prose(1, 60), "too short"
-    rows = [(0, text, host) for host, (n_good, n_bad) in pages.items() for text in [good] * n_good + [bad] * n_bad]
+    pages = {f"fair{number}": (18, 2) for number in range(20)}
+    pages |= {"spam": (4, 36), "small": (1, 2), None: (1, 9)}
+    rows = []
+    for host, (n_good, n_bad) in pages.items():
+        rows += [(0, prose(1, 60), host)] * n_good + [(0, "too short", host)] * n_bad
     judged = host_rules.judge_documents(documents(spark, rows)).collect()
     assert {row.host for row in judged if row.kept} == pages.keys() - {"spam"}
     assert not any(row.kept and row.base_failed for row in judged)
@@ -44,7 +47,8 @@ def test_the_prior_recovers_the_distribution_that_made_the_hosts(spark):
     random = np.random.default_rng(0)
     sizes = random.integers(1, 60, 4000)
     failures = random.binomial(sizes, random.beta(2, 8, len(sizes)))
-    prior = host_rules.fit_prior(spark.createDataFrame(np.column_stack([sizes, failures]), ["n_docs", "n_failed"]))
+    counts = spark.createDataFrame(np.column_stack([sizes, failures]), ["n_docs", "n_failed"])
+    prior = host_rules.fit_prior(counts)
     assert (prior.mean, prior.strength) == pytest.approx((0.2, 10), rel=0.1)
 
 

@@ -21,7 +21,8 @@ def plain_base(training_rows, rows):
     total = counts.total() + 0.5 * (len(counts) + 1)
     for doc_id, text in rows:
         seen = [counts[token] for token in [*lower_words(text), None]]
-        yield doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((count + 0.5) / total) for count in seen)
+        score = sum(math.log10((count + 0.5) / total) for count in seen)
+        yield doc_id, len(seen), sum(map(bool, seen)), score
 
 
 def assert_base_is_exact(scored, training_rows, rows):

@@ -44,7 +44,7 @@ def test_the_given_documents(spark):
 
 def test_a_shared_block_goes_wherever_it_stands_and_own_lines_stay(spark):
     block = lines_of(99, 40)
-    own = {doc_id: [*lines_of(doc_id, doc_id), "one shared line", *lines_of(-doc_id, 3)] for doc_id in range(1, 12)}
+    own = {n: [*lines_of(n, n), "one shared line", *lines_of(-n, 3)] for n in range(1, 12)}
     rows = [(doc_id, "\n".join(lines[:-2] + block + lines[-2:])) for doc_id, lines in own.items()]
     for row in line_dedup.remove_repeated_chunks(documents(spark, rows)).collect():
         assert [line for line in row.text.split("\n") if line not in block] == own[row.doc_id]
@@ -54,15 +54,20 @@ def test_a_shared_block_goes_wherever_it_stands_and_own_lines_stay(spark):
 def test_bytes_decide_even_if_all_hashes_collide(spark, as_on_a_large_cluster):
     rows = [(doc_id, "\n".join(lines_of(doc_id % 4, 9))) for doc_id in range(30)]
     chunks = line_dedup.line_chunks
-    with patch.object(line_dedup, "line_chunks", lambda *given: chunks(*given).withColumn("chunk_hash", F.lit(0))):
+
+    def colliding(*arguments):
+        return chunks(*arguments).withColumn("chunk_hash", F.lit(0))
+
+    with patch.object(line_dedup, "line_chunks", colliding):
         cleaned = line_dedup.remove_repeated_chunks(documents(spark, rows))
     assert bag(cleaned.select(RESULT)) == plain_dedup(rows)
 
 
 def test_odd_and_long_rows(spark):
     block = "\n".join(lines_of(1, 12))
-    rows = [*odd_rows(), (5, block), (5, block), (None, block), (6, block.replace("\n", "\r\n")), (7, "\n" * 50)]
-    rows += [(8, "\n".join(lines_of(2, 50) * 2000)), (9, "same\n" * 50_000), (10, "same\n" * 50_000)]
+    rows = [*odd_rows(), (5, block), (5, block), (None, block), (6, block.replace("\n", "\r\n"))]
+    rows += [(7, "\n" * 50), (8, "\n".join(lines_of(2, 50) * 2000))]
+    rows += [(9, "same\n" * 50_000), (10, "same\n" * 50_000)]
     docs = with_clashing_columns(documents(spark, rows))
     cleaned = line_dedup.remove_repeated_chunks(docs)
     assert cleaned.columns == [*docs.columns, "n_removed_lines"]

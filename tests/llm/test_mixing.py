@@ -16,7 +16,8 @@ def test_sizes_of_the_given_documents_equal_sql(spark):
     expected = run_sql("", queries_sql.SOURCE_SIZES, documents=given_table("documents"))
     assert_same_table(mixed.select(expected.column_names), expected)
     rows = mixed.to_pylist()
-    assert sum({row["source"]: row["target"] for row in rows}.values()) == pytest.approx(sum(r["size"] for r in rows))
+    targets = {row["source"]: row["target"] for row in rows}
+    assert sum(targets.values()) == pytest.approx(sum(row["size"] for row in rows))
     assert all(row["taken"] == row["copies"] * row["size"] <= 3 * row["size"] for row in rows)
 
 
@@ -30,7 +31,9 @@ def test_the_excess_of_full_sources_is_shared_again_and_again(spark):
 
 def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark, as_on_a_large_cluster):
     docs = spark.range(9000).selectExpr(
-        "id AS doc_id", "repeat('w ', int(id % 7) + 1) AS text", "array('a', 'a', 'a', 'b', 'c')[id % 5] AS source"
+        "id AS doc_id",
+        "repeat('w ', int(id % 7) + 1) AS text",
+        "array('a', 'a', 'a', 'b', 'c')[id % 5] AS source",
     )
     weigh = mixing.fixed_weights({"a": 1, "b": 1})
     plan = mixing.plan_mix(docs, weigh).collect()
@@ -43,10 +46,12 @@ def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark,
 
 
 def test_odd_rows(spark):
-    rows = [(*row, [None, "", "b"][place % 3]) for place, row in enumerate([*odd_rows(), (1, "w " * 500_000)])]
+    rows = [*odd_rows(), (1, "w " * 500_000)]
+    rows = [(*row, [None, "", "b"][place % 3]) for place, row in enumerate(rows)]
     docs = with_clashing_columns(documents(spark, rows))
     plan = mixing.plan_mix(docs, CYCLE).collect()
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((i, len(split_words(t))) for i, t, _ in rows)
+    sizes = Counter((doc_id, len(split_words(text))) for doc_id, text, _ in rows)
+    assert Counter((row.doc_id, row.size) for row in plan) == sizes
     mixed = mixing.mix(docs, CYCLE, share=10)
     assert mixed.columns == docs.columns
     assert bag(mixed) == Counter({row: 3 * count for row, count in bag(docs).items()})

@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline, each on what the one before kept."""
 
+import re
 from collections import Counter
 from unittest.mock import patch
 
@@ -29,7 +30,8 @@ def unlabelled_folder(spark, folder, rows):
 
 def test_every_stage_takes_effect_on_the_given_documents(spark):
     data_dir = data_folder("sf0.01")
-    good, cleaned, distinct, mixed, encoded = stage_results(spark, read_table(spark, data_dir, "documents"), data_dir)
+    docs = read_table(spark, data_dir, "documents")
+    good, cleaned, distinct, mixed, encoded = stage_results(spark, docs, data_dir)
     quality = {row["doc_id"]: row["quality"] for row in given_table("labels").to_pylist()}
     passed, labelled = Counter(quality.get(row.doc_id) for row in good), Counter(quality.values())
     assert passed[1] > 0.98 * labelled[1] and passed[0] < 0.1 * labelled[0]
@@ -55,7 +57,8 @@ def test_no_documents(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.host_quality_verdicts, queries.source_mix, queries.url_verdicts, queries.deduplicated_lines]
+    "query",
+    [queries.host_quality_verdicts, queries.source_mix, queries.url_verdicts, queries.deduplicated_lines],
 )
 def test_the_operators_of_built_in_functions_run_no_python_and_no_cross_join(spark, query, capsys):
     def explained(rows, name):
@@ -64,5 +67,4 @@ def test_the_operators_of_built_in_functions_run_no_python_and_no_cross_join(spa
 
     with patch.object(frames, "write_scratch", explained):
         query(spark, data_folder("sf0.001")).explain()
-    plans = capsys.readouterr().out
-    assert not [node for node in ("Python", "InArrow", "InPandas", "Cartesian", "NestedLoop") if node in plans]
+    assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", capsys.readouterr().out)

@@ -56,8 +56,8 @@ def test_held_out_accuracy_on_the_given_documents(spark):
     assert len(scored) == given_table("documents", "sf0.1").num_rows
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
     for label, least_share in ((0, 0.95), (1, 0.99)):
-        tested = [row.predicted == label for row in scored if row.held_out and quality.get(row.doc_id) == label]
-        assert np.mean(tested) >= least_share
+        tested = [row for row in scored if row.held_out and quality.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in tested]) >= least_share
 
 
 def test_the_sample_is_bounded_and_independent_of_the_partitions(spark):
@@ -72,8 +72,9 @@ def test_the_sample_is_bounded_and_independent_of_the_partitions(spark):
 def test_odd_rows_and_labels(spark):
     rows = [*odd_rows(), (1, prose(1, 300_000))]
     docs = with_clashing_columns(documents(spark, rows))
-    labels = [(1000, 0), (1000, 0), (1003, 0), (1004, 0), (1004, 1), (1005, None), (1006, 7), (None, 1), (1050, 1)]
-    scored = score_quality(docs, fit_classifier(docs, with_clashing_columns(label_table(spark, labels)), steps=20))
+    ignored = [(1004, 0), (1004, 1), (1005, None), (1006, 7), (None, 1)]
+    labels = label_table(spark, [(1000, 0), (1000, 0), (1003, 0), (1050, 1), *ignored])
+    scored = score_quality(docs, fit_classifier(docs, with_clashing_columns(labels), steps=20))
     assert scored.columns == docs.columns
     scores = [(row.text or "", row.score) for row in scored.collect()]
     assert len(scores) == len(rows) and len(set(scores)) == len(dict(scores))

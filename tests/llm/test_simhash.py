@@ -39,13 +39,14 @@ def plain_groups(rows):
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     distinct = {value for _, value in prints}
     group = groups_of(distinct, all_close_pairs(distinct))
-    return [
-        (doc_id, value, min((i for i, other in prints if other in group[value] and i is not None), default=None))
-        for doc_id, value in prints
-    ]
 
+    def first_id(members):
+        return min((i for i, value in prints if value in members and i is not None), default=None)
 
-flipped_bits = st.sets(st.sampled_from([0, 1, 2, 17, 31, 32, 62, 63])).map(lambda bits: sum(1 << b for b in bits))
+    return [(doc_id, value, first_id(group[value])) for doc_id, value in prints]
+
+
+flipped_bits = st.sets(st.sampled_from([1 << bit for bit in (0, 1, 2, 17, 31, 32, 62, 63)])).map(sum)
 
 
 @settings(deadline=None)
@@ -71,13 +72,15 @@ def test_crowded_subtries_are_split_without_losing_a_link(spark):
 
 
 def test_groups_of_the_given_documents(spark):
-    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in plain_groups(given_rows("sf0.001"))]
+    groups = plain_groups(given_rows("sf0.001"))
+    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups]
     assert bag(queries.simhash_groups(spark, data_folder("sf0.001"))) == Counter(expected)
 
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     long_text = prose(1, 70_000)
-    rows = [*odd_rows(), (7, long_text), (5, long_text.upper() + " more"), *((i, "a b c d") for i in range(10, 20))]
+    rows = [*odd_rows(), (7, long_text), (5, long_text.upper() + " more")]
+    rows += [(doc_id, "a b c d") for doc_id in range(10, 20)]
     docs, expected = with_clashing_columns(documents(spark, rows)), plain_groups(rows)
     found = simhash.near_duplicate_groups(docs).collect()
     assert Counter((doc_id, value % 2**64, first) for doc_id, value, first in found) == Counter(expected)
@@ -86,7 +89,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     survivors = simhash.drop_near_duplicates(docs)
     assert survivors.columns == docs.columns
     leaders = {(doc_id, value) for doc_id, value, first in expected if doc_id == first}
-    assert Counter((row.doc_id, plain_fingerprint(row.text)) for row in survivors.collect()) == Counter(leaders)
+    kept = [(row.doc_id, plain_fingerprint(row.text)) for row in survivors.collect()]
+    assert Counter(kept) == Counter(leaders)
 
 
 def test_no_documents(spark):

@@ -51,7 +51,8 @@ def test_hosts_paths_and_rules_by_hand(spark):
         None: ("", "", None, None),
     }
     ruled = url_filter.apply_rules(pages(spark, cases), rule_table(spark, queries.URL_RULES))
-    assert [row[1:] for row in values(ruled, "page_id", "host", "path", "rule", "verdict")] == list(cases.values())
+    found = values(ruled, "page_id", "host", "path", "rule", "verdict")
+    assert [row[1:] for row in found] == list(cases.values())
 
 
 def test_unruled_urls_follow_the_ruled_ones_that_they_resemble(spark, as_on_a_large_cluster):
@@ -62,12 +63,13 @@ def test_unruled_urls_follow_the_ruled_ones_that_they_resemble(spark, as_on_a_la
     def gamble(seed, domain):
         return f"http://win{seed * 7919}.{domain}/casino.php?bonus={seed**3}"
 
-    ruled = [make(seed, domain) for make, domain in ((article, "good"), (gamble, "bad")) for seed in range(60)]
+    ruled = [url for seed in range(60) for url in (article(seed, "good"), gamble(seed, "bad"))]
     unruled = {make(seed, "test"): make is article for make in (article, gamble) for seed in range(100, 110)}
     rules = rule_table(spark, [("allow", "good", "/"), ("block", "bad", "/")])
     judged = url_filter.judge_urls(pages(spark, [*ruled, *unruled]), rules)
-    judged = judged.withColumn("trains", F.pmod(F.xxhash64("url"), url_filter.CALIBRATION_FOLDS) != 0).collect()
-    allowed, blocked = ([row.url for row in judged if row.trains and row.rule == rule] for rule in ("good/", "bad/"))
+    trains = F.pmod(F.xxhash64("url"), url_filter.CALIBRATION_FOLDS) != 0
+    judged = judged.withColumn("teaches", F.when(trains, F.col("rule"))).collect()
+    allowed, blocked = ([row.url for row in judged if row.teaches == rule] for rule in ("good/", "bad/"))
     assert {row.url: row.verdict == "allow" for row in judged if row.rule is None} == unruled
     for row in judged[::7]:
         expected = plain_log_likelihood(allowed, row.url) - plain_log_likelihood(blocked, row.url)
@@ -84,7 +86,8 @@ def test_calibration_puts_even_odds_between_the_verdicts(spark):
 
 def test_the_models_agree_with_the_rules_on_the_given_pages(spark):
     judged = queries.url_verdicts(spark, data_folder("sf0.1")).collect()
-    assert sorted(row.page_id for row in judged) == sorted(given_table("pages", "sf0.1")["page_id"].to_pylist())
+    page_ids = given_table("pages", "sf0.1")["page_id"].to_pylist()
+    assert sorted(row.page_id for row in judged) == sorted(page_ids)
     agreeing = [(row.allow_probability >= 0.5) == (row.verdict == "allow") for row in judged if row.rule]
     assert sum(agreeing) > 0.9 * len(agreeing)
 
