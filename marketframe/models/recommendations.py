@@ -1,21 +1,19 @@
 """Suggest further symbols for a watch list, from association rules learned on all lists.
 
-A rule "who watches A also watches B" is learned from codes that stand near each other on a list,
-so training is linear in the length of the lists. Rules below a minimum confidence are noise and are
-dropped. A code's confidences sum to 1, so even the most popular has few rules to apply.
+Every pair of codes on a list supports the rule "who watches A also watches B". Its confidence is the
+share of A's lists that hold B, and a suggestion scores by its strongest rule. A list of n codes then
+needs only the best ``n + places`` rules of each code: any further one is outranked by enough new codes.
+So even the most popular code costs each list little, and the result is still exact.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.operators.correlation import watched_pairs
 from marketframe.operators.skew import lookup_join, number_rows, salted_join
 from marketframe.schemas import SYMBOL_KEY
 from marketframe.session import materialize
 
-# How many places apart two codes may stand and still count as watched together.
-CONTEXT = 3
-MIN_CONFIDENCE = 0.01
-
 
 def known_lists(runs: DataFrame, symbols: DataFrame) -> DataFrame:
     """Each run's distinct codes that the master has, in order of first appearance."""
@@ -28,50 +26,49 @@ def known_lists(runs: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
+def _entries(lists: DataFrame) -> DataFrame:
+    return lists.selectExpr("run_id", "market", "size(codes) AS n_codes", "explode(codes) AS code")
+
+
 def learn_rules(lists: DataFrame) -> DataFrame:
-    """The rules ``code`` -> ``suggestion``, with the share of the code's neighbours that it is."""
-    counts = (
-        lists.selectExpr("market", "codes", "posexplode(codes) AS (pos, earlier)")
-        .selectExpr("market", "earlier", f"explode(slice(codes, pos + 2, {CONTEXT})) AS later")
-        .selectExpr("market", "stack(2, earlier, later, later, earlier) AS (code, suggestion)")
-        .groupBy(*SYMBOL_KEY, "suggestion")
-        .count()
+    """All rules ``code`` -> ``suggestion``, with their ``confidence`` and ``place`` among the code's."""
+    both_ways = "stack(2, code_a, code_b, code_b, code_a) AS (code, suggestion)"
+    pairs = materialize(watched_pairs(_entries(lists))).selectExpr("market", "n_runs", both_ways)
+    watchers = _entries(lists).groupBy(*SYMBOL_KEY).count()
+    ranked = number_rows(pairs, SYMBOL_KEY, [F.desc("n_runs"), "suggestion"])
+    return lookup_join(ranked, watchers, SYMBOL_KEY, ["suggestion"]).selectExpr(
+        *SYMBOL_KEY, "place", "suggestion", "n_runs / count AS confidence"
     )
-    totals = counts.groupBy(*SYMBOL_KEY).agg(F.sum("count").alias("total"))
-    return (
-        salted_join(counts, totals, SYMBOL_KEY, ["suggestion"])
-        .selectExpr(*SYMBOL_KEY, "suggestion", "count / total AS confidence")
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+
+
+def _popular_codes(lists: DataFrame) -> DataFrame:
+    """Each market's codes from the most watched, with negative confidences that outrank no rule."""
+    counts = _entries(lists).groupBy("market", F.col("code").alias("suggestion")).count()
+    return number_rows(counts, ["market"], [F.desc("count"), "suggestion"]).selectExpr(
+        "market", "place", "suggestion", "double(-place) AS confidence"
     )
 
 
-def _popular_votes(lists: DataFrame, wanted: DataFrame, places: int) -> DataFrame:
-    """Votes for the market's most watched codes, too weak to outrank any rule.
+def suggest(lists: DataFrame, wanted: DataFrame, places: int = 5) -> DataFrame:
+    """Learn from ``lists``, and give each list of ``wanted`` its best codes that it lacks.
 
-    A list gets as many as it has codes, plus ``places``, which always leaves enough new ones.
+    Where the rules name too few, the market's most watched codes fill the remaining places.
     """
-    counts = lists.selectExpr("market", "explode(codes) AS suggestion")
-    counts = counts.groupBy("market", "suggestion").count()
-    popular = number_rows(counts, ["market"], [F.desc("count"), "suggestion"])
-    needed = f"explode(sequence(1L, size(codes) + {places})) AS place"
-    votes = wanted.selectExpr("run_id", "market", needed)
-    return salted_join(votes, popular, ["market", "place"], ["run_id"]).selectExpr(
-        "run_id", "suggestion", f"{MIN_CONFIDENCE}D / (place + 1) AS confidence"
-    )
 
+    def votes(askers: DataFrame, ranking: DataFrame, key: list[str]) -> DataFrame:
+        asked = askers.selectExpr("run_id", *key, f"explode(sequence(1L, n_codes + {places})) AS place")
+        found = salted_join(asked, ranking, [*key, "place"], ["run_id"])
+        return found.select("run_id", F.col("suggestion").alias("code"), "confidence")
 
-def suggest(lists: DataFrame, wanted: DataFrame, places: int = 5) -> DataFrame:
-    """Learn from ``lists``, and give each list of ``wanted`` its best codes that it lacks."""
-    own = wanted.selectExpr("run_id", "market", "explode(codes) AS code")
-    by_rule = salted_join(own, materialize(learn_rules(lists)), SYMBOL_KEY, ["run_id"])
-    by_popularity = _popular_votes(lists, wanted, places)
+    own = _entries(wanted)
+    # The entries are dealt out first, so that no task asks for all the rules of one long list.
+    by_rule = votes(own.repartition("run_id", "code"), learn_rules(lists), SYMBOL_KEY)
+    by_popularity = votes(wanted.withColumn("n_codes", F.size("codes")), _popular_codes(lists), ["market"])
     best_first = Window.partitionBy("run_id").orderBy(F.desc("score"), "code")
-    # Summing decimals makes the scores, and so the ties, independent of the order of the rows.
     return (
-        by_rule.select(*by_popularity.columns)
-        .unionByName(by_popularity)
-        .groupBy("run_id", F.col("suggestion").alias("code"))
-        .agg(F.expr("double(sum(CAST(confidence AS DECIMAL(18, 15)))) AS score"))
+        by_rule.union(by_popularity)
+        .groupBy("run_id", "code")
+        .agg(F.max("confidence").alias("score"))
         .join(own, ["run_id", "code"], "left_anti")
         .select("run_id", F.row_number().over(best_first).alias("place"), "code", "score")
         .where(F.col("place") <= places)

@@ -20,7 +20,7 @@ FEATURES = {"last_week": (5, 0), "rest_of_month": (20, 5), "rest_of_quarter": (6
 HORIZON = 20
 # Log returns are clipped to this size, so that share splits do not dominate the fit.
 MAX_MOVE = 0.3
-MIN_SAMPLES = 250
+# The ridge term makes the fit solvable from the first known outcome on.
 RIDGE_PER_SAMPLE = 1e-4
 
 _MONTH = ["market", "month_start"]
@@ -78,27 +78,31 @@ def _weight_sql(feature: str) -> str:
 
 def monthly_models(bars: DataFrame) -> DataFrame:
     """Per market and month, the weights fitted on the outcomes known before that month began."""
+    return _fit_months(materialize(_samples(bars)))
+
+
+def _fit_months(samples: DataFrame) -> DataFrame:
     pairs = combinations_with_replacement([*FEATURES, "outcome"], 2)
     sums = {"n_samples": "1", **{_moment(left, right): f"{left} * {right}" for left, right in pairs}}
     learned = (
-        _samples(bars)
-        .where("known_on IS NOT NULL")
+        samples.where("known_on IS NOT NULL")
         .groupBy("market", F.expr("trunc(known_on, 'month') AS month_start"))
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()))
     )
-    months = bars.selectExpr("market", "trunc(trade_date, 'month') AS month_start").distinct()
+    months = samples.selectExpr("market", "trunc(trade_date, 'month') AS month_start").distinct()
     earlier = "PARTITION BY market ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
         months.join(learned, _MONTH, "left")
         .selectExpr(*_MONTH, *(f"sum({name}) OVER ({earlier}) AS {name}" for name in sums))
-        .where(f"n_samples >= {MIN_SAMPLES}")
+        .where("n_samples > 0")
         .selectExpr(*_MONTH, "n_samples", *(f"{_weight_sql(name)} AS {name}_weight" for name in FEATURES))
     )
 
 
 def forecast_returns(bars: DataFrame) -> DataFrame:
     """The ``forecast`` log return after each close that has a model; it uses no later bar."""
-    dated = _samples(bars).selectExpr("*", "trunc(trade_date, 'month') AS month_start")
+    samples = materialize(_samples(bars))
+    dated = samples.selectExpr("*", "trunc(trade_date, 'month') AS month_start")
     forecast = " + ".join(f"{name} * {name}_weight" for name in FEATURES)
-    scored = lookup_join(dated, materialize(monthly_models(bars)), _MONTH, ["code"], "inner")
+    scored = lookup_join(dated, materialize(_fit_months(samples)), _MONTH, ["code"], "inner")
     return scored.selectExpr(*BAR_KEY, f"{forecast} AS forecast")

@@ -2,47 +2,53 @@
 
 In units of each symbol's volatility, the positions ``y`` solve ``y * (R @ y) = 1``, where ``R`` is
 the correlation matrix with its off-diagonal entries shrunk. That is the minimum of a strictly
-convex function (Spinu, "An Algorithm for Computing Risk Parity Weights", 2013). An ordinary list
-is solved inside one task; a list too long for that is solved across the cluster.
+convex function (Spinu, "An Algorithm for Computing Risk Parity Weights", 2013), which is found by
+Newton's method with conjugate gradients. ``R`` is never formed, so a list of any length costs a task
+only its returns: eight bytes per code and day.
 """
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.operators.panel import valid_runs, watch_list_panel, with_marks
-from marketframe.operators.skew import salted_join, series_join
-from marketframe.session import materialize, write_scratch
 
 MIN_DAYS = 21
 # The share of each correlation that is kept. Below 1, the solution exists and is unique.
 KEPT_CORRELATION = 0.9
-MAX_CODES_PER_TASK = 2_000
+# The solution is accepted once every symbol's risk is within this share of the common value.
 TOLERANCE = 1e-9
-MAX_STEPS = 2_000
+MAX_STEPS = 200
 
 # Sends the solver along with its tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Product = Callable[[np.ndarray], np.ndarray]
+
+
+def risk_parity_weights(runs: DataFrame, bars: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Each run's distinct codes with their ``volatility`` and ``weight``; flat ones are left out.
+
+    A list that is not solved within ``max_steps`` gets null weights and affects no other.
+    """
+
+    def solve(members: pa.Table) -> pa.Table:
+        members = members.sort_by("code")
+        returns = members["returns"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
+        volatility = returns.std(axis=1, ddof=1)
+        amounts = _equal_risk_positions(returns, max_steps) / volatility
+        weight = pa.array(amounts / amounts.sum(), from_pandas=True)
+        solved = {"volatility": volatility, "weight": weight}
+        return pa.table({"run_id": members["run_id"], "code": members["code"], **solved})
 
-def risk_parity_weights(
-    runs: DataFrame,
-    bars: DataFrame,
-    max_codes_per_task: int = MAX_CODES_PER_TASK,
-    tolerance: float = TOLERANCE,
-) -> DataFrame:
-    """Each run's distinct codes with their ``volatility`` and ``weight``; flat ones are left out."""
     lists = valid_runs(runs).withColumn("codes", F.array_distinct("codes"))
-    fits_task = F.size("codes") <= max_codes_per_task
-    weights = _solve_in_tasks(_daily_returns(lists.where(fits_task), bars), tolerance)
-    long_lists = lists.where(~fits_task)
-    if long_lists.isEmpty():
-        return weights
-    return weights.unionByName(_solve_across_tasks(_daily_returns(long_lists, bars), tolerance))
+    by_run = _daily_returns(lists, bars).groupBy("run_id")
+    return by_run.applyInArrow(solve, "run_id long, code string, volatility double, weight double")
 
 
 def _daily_returns(runs: DataFrame, bars: DataFrame) -> DataFrame:
@@ -55,120 +61,47 @@ def _daily_returns(runs: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _newton_solution(returns: np.ndarray, tolerance: float) -> dict[str, np.ndarray]:
-    """One list's volatilities and weights. Damping the Newton steps keeps the positions positive."""
-    volatility = returns.std(axis=1, ddof=1)
-    shrunk = KEPT_CORRELATION * np.atleast_2d(np.corrcoef(returns))
-    np.fill_diagonal(shrunk, 1.0)
-    positions = np.full(len(shrunk), np.sqrt(len(shrunk) / shrunk.sum()))
-    for _ in range(MAX_STEPS):
-        gradient = shrunk @ positions - 1 / positions
-        step = np.linalg.solve(shrunk + np.diag(positions**-2), gradient)
-        decrement = np.sqrt(abs(gradient @ step))
-        positions -= step / (1 + decrement)
-        if decrement < tolerance:
-            amounts = positions / volatility
-            return {"volatility": volatility, "weight": amounts / amounts.sum()}
-    raise ArithmeticError("risk parity weights did not converge")
-
-
-def _solve_in_tasks(returns: DataFrame, tolerance: float) -> DataFrame:
-    """The weights of lists that are short enough to be solved one per row."""
-
-    @F.pandas_udf("volatility array<double>, weight array<double>")
-    def solve(matrices: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_newton_solution(np.stack(rows), tolerance) for rows in matrices])
-
-    per_code = "inline(arrays_zip(codes, solution.volatility, solution.weight))"
-    return (
-        returns.groupBy("run_id")
-        .agg(F.expr("sort_array(collect_list(struct(code, returns))) AS members"))
-        .select("run_id", F.col("members.code").alias("codes"), solve("members.returns").alias("solution"))
-        .selectExpr("run_id", f"{per_code} AS (code, volatility, weight)")
-    )
-
-
-def _solve_across_tasks(returns: DataFrame, tolerance: float) -> DataFrame:
-    """The weights of long lists, without a correlation matrix and with each list spread out.
-
-    Given the portfolio's daily returns (``path``), each position follows in closed form. The path
-    is moved until the positions reproduce it, by gradient descent with the step rule of Malitsky
-    and Mishchenko, "Adaptive Gradient Descent without Descent" (2020).
-    """
-    members = materialize(_unit_returns(returns))
-    state = members.selectExpr("run_id", "explode(sequence(0, size(unit) - 1)) AS day").distinct()
-    state = state.selectExpr(
-        "*",
-        "0D AS path",
-        "double(NULL) AS last_gradient",
-        "1e-6 AS step",
-        "double('inf') AS growth",
-    )
-    for _ in range(MAX_STEPS):
-        state = write_scratch(_descend(state, _positions(members, state)), "risk-parity")
-        if state.where(F.col("residual") > tolerance).isEmpty():
-            amounts = _positions(members, state).selectExpr(
-                "run_id", "code", "volatility", "position / volatility AS amount"
-            )
-            totals = amounts.groupBy("run_id").agg(F.sum("amount").alias("total"))
-            return salted_join(amounts, totals, ["run_id"], ["code"]).selectExpr(
-                "run_id", "code", "volatility", "amount / total AS weight"
-            )
-    raise ArithmeticError("risk parity weights did not converge")
-
-
-def _unit_returns(returns: DataFrame) -> DataFrame:
-    """Returns centred and scaled to length 1 (``unit``), so that a dot product is a correlation."""
-    return (
-        returns.selectExpr("*", "aggregate(returns, 0D, (s, r) -> s + r) / size(returns) AS mean")
-        .selectExpr("*", "sqrt(aggregate(returns, 0D, (s, r) -> s + pow(r - mean, 2))) AS norm")
-        .selectExpr(
-            "run_id",
-            "code",
-            "norm / sqrt(size(returns) - 1) AS volatility",
-            "transform(returns, r -> (r - mean) / norm) AS unit",
-        )
-    )
-
-
-def _positions(members: DataFrame, state: DataFrame) -> DataFrame:
-    """Each member's ``position`` at which it adds one unit of risk to the current path."""
-    paths = state.groupBy("run_id").agg(
-        F.expr("sort_array(collect_list(struct(day, path))).path AS path")
-    )
-    dot_product = "aggregate(zip_with(unit, path, (u, p) -> u * p), 0D, (s, term) -> s + term)"
-    own_share = 1 - KEPT_CORRELATION
-    return (
-        series_join(members, paths, ["run_id"], ["code"])
-        .selectExpr(*members.columns, f"{KEPT_CORRELATION}D * {dot_product} AS exposure")
-        .selectExpr("*", f"2 / (exposure + sqrt(pow(exposure, 2) + 4 * {own_share}D)) AS position")
-    )
-
-
-def _descend(state: DataFrame, positions: DataFrame) -> DataFrame:
-    """Move each run's path one step toward the path that its positions give."""
-
-    def norm(vector: str) -> str:
-        return f"sqrt(sum(pow({vector}, 2)) OVER (PARTITION BY run_id))"
-
-    implied = (
-        positions.selectExpr("run_id", "position", "posexplode(unit) AS (day, move)")
-        .groupBy("run_id", "day")
-        .agg(F.expr("sum(position * move) AS implied"))
-    )
-    by_curvature = f"try_divide(step * {norm('last_gradient')}, 2 * {norm('gradient - last_gradient')})"
-    return (
-        state.join(implied, ["run_id", "day"])
-        .selectExpr("*", "path - implied AS gradient")
-        .selectExpr("*", f"{by_curvature} AS by_curvature")
-        .selectExpr("*", "least(sqrt(1 + growth) * step, coalesce(by_curvature, step)) AS next_step")
-        .selectExpr(
-            "run_id",
-            "day",
-            "path - next_step * gradient AS path",
-            "gradient AS last_gradient",
-            "next_step / step AS growth",
-            "next_step AS step",
-            f"{norm('gradient')} AS residual",
-        )
-    )
+def _equal_risk_positions(returns: np.ndarray, max_steps: int) -> np.ndarray:
+    """The positions ``y`` of one list, or NaN if they are not found in time."""
+    units = returns - returns.mean(axis=1, keepdims=True)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+
+    def exposures(positions: np.ndarray) -> np.ndarray:
+        return KEPT_CORRELATION * (units @ (positions @ units)) + (1 - KEPT_CORRELATION) * positions
+
+    def objective(positions: np.ndarray) -> float:
+        return positions @ exposures(positions) / 2 - np.log(positions).sum()
+
+    positions = np.ones(len(units))
+    positions /= np.sqrt(exposures(positions).mean())
+    for _ in range(max_steps):
+        gradient = exposures(positions) - 1 / positions
+        if np.abs(positions * gradient).max() < TOLERANCE:
+            return positions
+        step = _conjugate_gradients(exposures, positions**-2, gradient)
+        # The damped step always stays positive and makes progress. Longer ones are tried first.
+        damped, length = 1 / (1 + np.sqrt(gradient @ step)), 1.0
+        while length > damped and (
+            (length * step >= positions).any() or objective(positions - length * step) > objective(positions)
+        ):
+            length /= 2
+        positions = positions - max(length, damped) * step
+    return np.full(len(units), np.nan)
+
+
+def _conjugate_gradients(product: Product, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Roughly solve ``product(x) + diagonal * x = target``, for a matrix with ones on its diagonal."""
+    solution, residual = np.zeros_like(target), target.copy()
+    direction = residual / (1 + diagonal)
+    error = first_error = residual @ direction
+    for _ in range(len(target)):
+        image = product(direction) + diagonal * direction
+        length = error / (direction @ image)
+        solution += length * direction
+        residual -= length * image
+        scaled = residual / (1 + diagonal)
+        error, error_before = residual @ scaled, error
+        if error <= 1e-6 * first_error:
+            break
+        direction = scaled + error / error_before * direction
+    return solution

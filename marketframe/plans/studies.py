@@ -213,8 +213,8 @@ def leaderboard(runs: DataFrame, bars: DataFrame, places: int = 10) -> DataFrame
 def learned_signal(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """Rank each rebalance's candidates by forecast return, and compare with plain momentum.
 
-    Both sides trade on the same days and choose among the same members. Until a market has enough
-    history for a model, its runs rank by momentum; ``n_model_rebalances`` counts the other days.
+    Both sides trade on the same days and choose among the same members. Until a market has its first
+    known outcome, its runs rank by momentum; ``n_model_rebalances`` counts the other days.
     """
     backtest = Backtest.of(runs, bars)
     scored = salted_join(backtest.signals, forecast_returns(bars), BAR_KEY, ["run_id", "pos"], "left")

@@ -120,18 +120,29 @@ def test_risk_parity_weights_equalize_risk(spark, data_dir):
         assert (weights > 0).all() and weights.sum() == pytest.approx(1)
 
 
-def test_a_list_too_long_for_one_task_gets_the_same_weights(spark):
-    rng = np.random.default_rng(1)
-    moves = rng.normal(0, 0.02, 40) + rng.normal(0, 0.02, (6, 40)) * rng.uniform(0.2, 2, (6, 1))
-    closes = dict(zip("ABCDEF", 10_000 * np.exp(moves.cumsum(axis=1)), strict=True))
+def runs_of(spark, *lists: list[str]):
     run = {"market": "kospi", "start_date": date.min, "end_date": date.max}
     run |= {"initial_money": 1, "top_k": 1, "timing_period": 1}
-    lists = [run | {"run_id": n, "codes": list("ABCDEF"[:n])} for n in (2, 4, 6)]
-    runs, bars = frame(spark, "runs", lists), bars_of(spark, closes)
-    in_task = values(risk_parity.risk_parity_weights(runs, bars))
-    spread_out = values(risk_parity.risk_parity_weights(runs, bars, 3, tolerance=1e-6))
-    assert [row[:2] for row in spread_out] == [row[:2] for row in in_task]
-    np.testing.assert_allclose([row[2:] for row in spread_out], [row[2:] for row in in_task], 1e-5)
+    return frame(spark, "runs", [run | {"run_id": n, "codes": codes} for n, codes in enumerate(lists)])
+
+
+@pytest.mark.parametrize("market_swing", [0, 0.02])
+def test_a_list_of_thousands_of_codes_gets_equal_risks(spark, market_swing):
+    rng = np.random.default_rng(1)
+    moves = rng.normal(0, market_swing, 40) + rng.normal(0, 0.02, (2500, 40)) * rng.uniform(0.2, 2, (2500, 1))
+    closes = (10_000 * np.exp(moves.cumsum(axis=1))).astype(int)
+    codes = [f"{number:06d}" for number in range(len(closes))]
+    result = risk_parity.risk_parity_weights(runs_of(spark, codes), bars_of(spark, dict(zip(codes, closes))))
+    weights = np.array([weight for _, weight in values(result, "code", "weight")])
+    covariance = np.cov(closes[:, 1:] / closes[:, :-1] - 1)
+    risks = weights * (0.9 * covariance @ weights + 0.1 * covariance.diagonal() * weights)
+    np.testing.assert_allclose(risks, risks.mean(), rtol=2 * risk_parity.TOLERANCE)
+
+
+def test_an_unsolved_list_fails_no_other(spark):
+    closes = dict(zip("ABC", np.random.default_rng(1).integers(100, 200, (3, 30)), strict=True))
+    result = risk_parity.risk_parity_weights(runs_of(spark, ["A"], list("ABC")), bars_of(spark, closes), 1)
+    assert values(result, "run_id", "weight") == [(0, 1.0), *[(1, None)] * 3]
 
 
 def visible_and_hidden(data_dir: str) -> tuple[dict, dict]:
@@ -188,6 +199,19 @@ def test_suggestions_do_not_depend_on_the_hidden_codes(spark):
     assert suggestions("ABC", "ACDE", "EF", "BDA") == suggestions("ABG", "ACDB", "EF", "BDF") != []
 
 
+def test_a_partner_is_found_however_far_away_it_stands(spark):
+    lists = [["A", *(f"{run}-{place}" for place in range(9)), "Z", "hidden"] for run in range(150)]
+    symbols = frame(spark, "symbols", [{"market": "kospi", "code": c} for c in {"B"}.union(*lists)])
+    result = recommendations.held_out_suggestions(runs_of(spark, ["A", "B", "Z"], *lists), symbols)
+    best, second, *_ = values(result.where("run_id = 0"), "place", "code", "score", "is_hidden")
+    assert best == (1, "Z", 150 / 151, True) and second == (2, "0-0", 1 / 151, False)
+
+
+def test_a_forecast_is_fitted_from_the_first_known_outcome(spark):
+    fitted = return_forecast.monthly_models(bars_of(spark, {"A": [0] * 10 + list(range(100, 122))}))
+    assert values(fitted, "month_start", "n_samples") == [(date(2022, 2, 1), 1)]
+
+
 def test_forecast_weights_are_the_ridge_fit_on_outcomes_known_before_the_month(spark):
     rng = np.random.default_rng(2)
     closes = (10_000 * np.exp(rng.normal(0, 0.03, (4, 200)).cumsum(axis=1))).astype(int)
