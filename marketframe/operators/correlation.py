@@ -1,7 +1,8 @@
 """How alike the symbols move that users watch together.
 
 Only pairs that stand on a watch list are ever formed, never all pairs of a market, and each is
-measured once however many lists hold it.
+measured once however many lists hold it. Symbols of the same lists are kept together in blocks, and a
+symbol's returns travel once to each block that holds partners of it, not once to each partner.
 """
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,13 @@ from marketframe.functions.series import reindex
 from marketframe.operators.components import connected_components
 from marketframe.operators.history import close_histories
 from marketframe.operators.prices import positive_closes
-from marketframe.operators.skew import salted_join, series_join
+from marketframe.operators.skew import number_rows, salted_join, series_join
 from marketframe.schemas import SYMBOL_KEY
-from marketframe.session import materialize
+from marketframe.session import materialize, run_together
 
 MIN_SHARED_DAYS = 60
 CODES_PER_TILE = 128
+CODES_PER_BLOCK = 64
 
 
 def _return_series(bars: DataFrame, min_days: int) -> DataFrame:
@@ -70,25 +72,54 @@ def watched_pairs(entries: DataFrame) -> DataFrame:
     )
 
 
+def _block_places(entries: DataFrame) -> DataFrame:
+    """Each symbol's ``block`` and its ``seat`` in it, beside the other symbols of its longest list."""
+    homes = entries.groupBy(*SYMBOL_KEY).agg(F.expr("max(struct(n_codes, run_id)) AS home"))
+    return number_rows(homes, ["market"], ["home", "code"]).selectExpr(
+        *SYMBOL_KEY,
+        f"(place - 1) div {CODES_PER_BLOCK} AS block",
+        f"int((place - 1) % {CODES_PER_BLOCK}) AS seat",
+    )
+
+
+def _visits(pairs: DataFrame, places: DataFrame) -> DataFrame:
+    """One row per ``code_a`` and block in which it has ``partners``."""
+    seated = salted_join(pairs, places.withColumnRenamed("code", "code_b"), ["market", "code_b"], ["code_a"])
+    partners = F.expr("collect_list(struct(code_b, seat, n_runs)) AS partners")
+    return seated.groupBy("market", "code_a", "block").agg(partners)
+
+
 def pair_correlations(
     runs: DataFrame, bars: DataFrame, min_days: int = MIN_SHARED_DAYS
 ) -> DataFrame:
     """The Pearson correlation of daily returns for watched pairs with ``min_days`` in common."""
-    entries = runs.selectExpr("run_id", "market", "explode(array_distinct(codes)) AS code")
+    entries = runs.selectExpr(
+        "run_id", "market", "size(codes) AS n_codes", "explode(array_distinct(codes)) AS code"
+    )
     watched_bars = bars.join(entries.select(*SYMBOL_KEY).distinct(), SYMBOL_KEY)
     series = materialize(_return_series(watched_bars, min_days))
     measurable = salted_join(entries, series.select(*SYMBOL_KEY), SYMBOL_KEY, ["run_id"])
-    pairs = materialize(watched_pairs(measurable))
+    pairs, places = run_together(
+        runs.sparkSession,
+        lambda: materialize(watched_pairs(measurable)),
+        lambda: materialize(_block_places(measurable)),
+    )
+    visits = materialize(_visits(pairs, places))
 
-    side_a = series.selectExpr("market", "code AS code_a", "days", "returns")
-    side_b = series.selectExpr("market", "code AS code_b", "days[0] AS first_day", "slots")
-    with_a = series_join(pairs, side_a, ["market", "code_a"], ["code_b"])
-    with_both = series_join(with_a, side_b, ["market", "code_b"], ["code_a"], count_on=pairs)
+    visitors = series.selectExpr("market", "code AS code_a", "days", "returns")
+    blocks = (
+        series.join(places, SYMBOL_KEY)
+        .groupBy("market", "block")
+        .agg(F.expr("sort_array(collect_list(struct(seat, days[0] AS first_day, slots))) AS seats"))
+    )
+    with_a = series_join(visits, visitors, ["market", "code_a"], ["block"])
+    with_both = series_join(with_a, blocks, ["market", "block"], ["code_a"], count_on=visits)
     # The built-in corr raises an error on a constant series.
     pearson = "try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))"
     return (
-        with_both.selectExpr("*", "posexplode(returns) AS (i, x)")
-        .selectExpr(*pairs.columns, "x", "get(slots, days[i] - first_day) AS y")
+        with_both.selectExpr("*", "inline(partners)")
+        .selectExpr("*", "posexplode(returns) AS (i, x)")
+        .selectExpr(*pairs.columns, "x", "get(seats[seat].slots, days[i] - seats[seat].first_day) AS y")
         .where("y IS NOT NULL")
         .groupBy(*pairs.columns)
         .agg(

@@ -9,6 +9,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -31,6 +32,8 @@ UNROUNDED_COLUMNS = {
 
 def data_folder(scale: str) -> str:
     """One of the folders of test tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -89,7 +92,7 @@ def shrunken_limits(spark: SparkSession):
         patch.multiple(skew, ROWS_PER_SALT=4, SERIES_PER_SALT=4, MAX_HOT_KEYS=5, MAX_BROADCAST_BYTES=0),
         patch.multiple(pruning, MAX_BROADCAST_HASHES=0, MAX_PUSHED_CODES=0),
         patch.multiple(panel, ENTRIES_PER_SHARD=2),
-        patch.multiple(correlation, CODES_PER_TILE=2),
+        patch.multiple(correlation, CODES_PER_TILE=2, CODES_PER_BLOCK=3),
     ):
         yield
 

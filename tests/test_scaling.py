@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe import session
-from marketframe.operators import feed, pruning, skew
+from marketframe.operators import correlation, feed, pruning, skew
 from marketframe.operators.components import connected_components
 from marketframe.queries import backtests, loads, market, studies
 from marketframe.sources.inputs import read_input
@@ -80,9 +80,15 @@ def test_feed_filters_reach_the_scan_and_texts_are_parsed_once(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [studies.backtest_whole_market, studies.run_leaderboard, market.market_momentum_screen]
+    "query",
+    [
+        backtests.buy_orders,
+        studies.backtest_whole_market,
+        studies.run_leaderboard,
+        market.market_momentum_screen,
+    ],
 )
-def test_rankings_of_a_whole_market_are_cut_before_the_shuffle(spark, query):
+def test_rankings_are_cut_before_the_shuffle(spark, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan(query(spark, data_folder("sf0.001"))))
 
 
@@ -95,6 +101,25 @@ def test_plans_stay_in_the_jvm_and_join_on_keys(spark, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", physical)
 
 
+def test_a_backtest_shuffles_no_daily_rows_and_its_marks_only_once(spark):
+    result = backtests.equity_curve(spark, data_folder("sf0.001"))
+    result.collect()
+    physical = plan(result).partition("== Initial Plan ==")[0]
+    above_first_shuffle = physical.partition("Exchange")[0]
+    assert "arrays_zip(days" in above_first_shuffle and "lag(equity" in above_first_shuffle
+    assert re.search(r"ReusedExchange .*marks.*opening", physical)
+
+
+def test_a_series_travels_once_per_block_and_not_once_per_pair(spark):
+    entries = spark.range(600).selectExpr(
+        "id % 3 AS run_id", "'kospi' AS market", "200 AS n_codes", "string(id) AS code"
+    )
+    pairs = correlation.watched_pairs(entries)
+    visits = correlation._visits(pairs, correlation._block_places(entries))
+    n_visits, n_pairs = visits.selectExpr("count(*)", "sum(size(partners))").first()
+    assert n_pairs == 3 * 200 * 199 // 2 and n_visits < n_pairs / 30
+
+
 def fake_cluster(checkpoint_dir: str | None, chosen: list):
     context = SimpleNamespace(
         master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
