@@ -158,6 +158,11 @@ def test_the_legacy_import_swaps_high_and_low_and_quarantines(spark, store):
     assert legacy.repair_dump(dump, swap_high_low=False).first().high_price == 1
 
 
+def test_one_code_can_be_counted(store):
+    assert values(catalog.symbol_counts(store.symbols.read(), "A"), "n_symbols") == [(1,), (1,)]
+    assert catalog.symbol_counts(store.symbols.read(), "B").isEmpty()
+
+
 def test_loaded_symbols_can_be_put_on_the_worklist_beside_pending_ones(spark):
     rows = [{"market": "kospi", "code": "A", "first_date": day(1)}, {"market": "kospi", "code": "B"}]
     symbols = frame(spark, "symbols", rows)
