@@ -37,7 +37,7 @@ FAN_IN = 64
 _END_WORD = ""
 _UPDATE = "shard long, block_no long, steps binary, visits binary"
 _SCORES = "n_tokens long, n_known long, log_counts double, gain double, rare_words array<string>"
-_BYTES_TO_COUNT = 2**24
+_BYTES_TO_COUNT = 2**23
 _BYTES_AT_ONCE = 2**22
 
 
@@ -89,7 +89,7 @@ def fit_language_model(
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
     counts = write_step(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "token-counts")
     n_tokens, n_distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    vocabulary = _vocabulary(counts, n_tokens, n_distinct, n_words)
+    vocabulary = _vocabulary(counts, n_tokens, n_distinct, n_words, 2**hash_bits)
 
     weights, visits = np.zeros((2**hash_bits, BRANCHES), np.float32), np.zeros(2**hash_bits, np.float32)
     n_shards = max(1, math.ceil(n_tokens / n_steps / shard_tokens))
@@ -99,6 +99,7 @@ def fit_language_model(
             .mapInArrow(partial(_encode, vocabulary), "draw long, ids binary")
             .groupBy(F.pmod(F.xxhash64("draw"), n_shards).alias("shard"))
             .agg(F.expr("sort_array(collect_set(struct(draw, ids))).ids AS texts"))
+            .repartitionById(n_shards, F.col("shard").cast("int"))
         )
         updates = shards.mapInArrow(partial(_train, vocabulary.tree, weights, visits), _UPDATE)
         mean = _average(updates, n_shards).toArrow().sort_by("block_no")
@@ -141,14 +142,18 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _vocabulary(counts: DataFrame, n_tokens: int, n_distinct: int, n_words: int) -> Vocabulary:
+def _vocabulary(counts: DataFrame, n_tokens: int, n_distinct: int, n_words: int, n_rows: int) -> Vocabulary:
     by_rank = [F.col("word") != _END_WORD, F.desc("count"), "word"]
-    frequent = counts.where(F.octet_length("word") <= MAX_WORD_BYTES).orderBy(*by_rank).limit(SENT_WORDS)
+    # Few words can be this frequent, which bounds what the tasks hand to the final ranking.
+    contends = (F.col("count") >= n_tokens / (128 * SENT_WORDS)) | (F.col("word") == _END_WORD)
+    frequent = counts.where(contends & (F.octet_length("word") <= MAX_WORD_BYTES))
+    frequent = frequent.orderBy(*by_rank).limit(SENT_WORDS)
     found = write_step(frequent, "vocabulary").orderBy(*by_rank).toArrow().to_pydict()
     words, own_counts = found["word"] or [_END_WORD], np.array(found["count"] or [0])
     masses = own_counts[: n_words + 1] + SMOOTHING
     other_mass = max(n_tokens + SMOOTHING * (n_distinct + 1) - masses.sum(), SMOOTHING)
-    return Vocabulary(pa.array(words), np.append(own_counts, 0), class_tree(np.append(masses, other_mass)))
+    tree = class_tree(np.append(masses, other_mass), n_rows)
+    return Vocabulary(pa.array(words), np.append(own_counts, 0), tree)
 
 
 def _average(updates: DataFrame, n_shards: int) -> DataFrame:

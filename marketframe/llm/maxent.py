@@ -2,13 +2,17 @@
 
 The softmax over the vocabulary is factored by classes (Goodman, "Classes for Fast Maximum Entropy
 Training", 2001): a token is a choice of class, of subclass and so on, each among a few branches.
-Each n-gram or skip feature of the context, hashed together with the class, names one row of weights
-for those branches (Mikolov et al., "Strategies for Training Large Scale Neural Network Language
-Models", 2011). With all weights 0, the model is the unigram model.
+The hash of each n-gram or skip feature of the context names one of the class's rows of weights for
+those branches (Mikolov et al., "Strategies for Training Large Scale Neural Network Language Models",
+2011). With all weights 0, the model is the unigram model.
+
+Choices are worked through class by class, so that the weights in use stay in the processor's cache.
 """
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -18,41 +22,50 @@ from marketframe.llm.arrays import offsets_of, ranges
 # The id of the token that ends a text, which is also the context before a text's first word.
 END = 0
 BRANCHES = 16
-# Each feature is the tokens so many places back: a bigram, a trigram and a skip-bigram.
+# Each feature is the tokens so many places back, four at most: a bigram, a trigram and a skip-bigram.
 FEATURES = ((1,), (1, 2), (2,))
 
 LEARNING_RATE = 0.7
 # A row's steps shrink with the root of its visits, counted from this many.
 PRIOR_VISITS = 16.0
-BATCH_TOKENS = 1024
+BATCH_CHOICES = 2048
 
-_MAX_LOGIT = 60.0
-_MIX = np.uint32(0x9E3779B1)
+_TOKENS_AT_ONCE = 2**18
+_MAX_LOGIT = 20.0
+_SQUARINGS = 9
+_FEATURE_MASKS = np.uint64([[sum(0xFFFF << 16 * (back - 1) for back in feature)] for feature in FEATURES])
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class ClassTree(NamedTuple):
-    """Each token's path of classes and branches, and the unigram log probability of every branch."""
+    """Each token's path of classes and branches, and each class's unigram priors and rows of weights."""
 
     path_starts: np.ndarray
     path_lengths: np.ndarray
     classes: np.ndarray
     branches: np.ndarray
-    log_priors: np.ndarray
+    priors: np.ndarray
+    first_rows: np.ndarray
+    n_rows: np.ndarray
+
 
+def class_tree(masses: np.ndarray, n_rows: int) -> ClassTree:
+    """Nest the tokens in classes of similar mass, as a Huffman code does; frequent ones get short paths.
 
-def class_tree(masses: np.ndarray) -> ClassTree:
-    """Nest the tokens in classes of similar mass, as a Huffman code does; frequent ones get short paths."""
+    The classes divide ``n_rows`` between them. A heavier one meets more contexts, but not in proportion.
+    """
     n_tokens = len(masses)
     waiting = sorted((mass, token) for token, mass in enumerate(masses.tolist()))
-    parents, branches, log_priors = {}, {}, []
+    parents, branches, priors, claims = {}, {}, [], []
     # The rarest class takes the remainder, so that all the others are full.
     size = (n_tokens - 2) % (BRANCHES - 1) + 2
     while len(waiting) > 1:
         shares, members = zip(*(heapq.heappop(waiting) for _ in range(size)), strict=True)
-        parents |= dict.fromkeys(members, len(log_priors))
+        parents |= dict.fromkeys(members, len(priors))
         branches |= {member: branch for branch, member in enumerate(members)}
-        heapq.heappush(waiting, (sum(shares), n_tokens + len(log_priors)))
-        log_priors.append([*np.log(np.divide(shares, sum(shares))), *[-_MAX_LOGIT] * (BRANCHES - size)])
+        heapq.heappush(waiting, (sum(shares), n_tokens + len(priors)))
+        priors.append(np.pad(shares, (0, BRANCHES - size)) / sum(shares))
+        claims.append(sum(shares) ** 0.7)
         size = BRANCHES
 
     def path(node: int) -> Iterator[tuple[int, int]]:
@@ -62,70 +75,89 @@ def class_tree(masses: np.ndarray) -> ClassTree:
 
     paths = [list(path(token)) for token in range(n_tokens)]
     lengths = np.array([len(steps) for steps in paths])
-    steps = np.array([step for steps in paths for step in steps], np.int32)
-    return ClassTree(offsets_of(lengths)[:-1], lengths, *steps.T.copy(), np.array(log_priors, np.float32))
+    steps = np.array([step for steps in paths for step in steps], np.uint16)
+    shares = np.divide(claims, sum(claims)) * (n_rows - 1)
+    rows = np.array([np.cumsum(shares) - shares, shares], np.int64)
+    return ClassTree(offsets_of(lengths)[:-1], lengths, *steps.T.copy(), np.float32(priors), *rows)
 
 
 def context_gains(tree: ClassTree, weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Per token of some whole texts: the natural log of its probability over its unigram probability."""
-    features = _feature_hashes(tokens)
-    gains = np.empty(len(tokens))
-    for first in range(0, len(tokens), BATCH_TOKENS):
-        batch = slice(first, first + BATCH_TOKENS)
-        choices = _Choices(tree, weights, tokens[batch], features[batch])
-        per_choice = np.log(choices.odds.take(choices.taken) / choices.totals) - choices.taken_priors
-        gains[batch] = np.bincount(choices.token, per_choice)
+    gains = np.zeros(len(tokens), np.float32)
+    for batch in _choices(tree, weights, tokens):
+        np.add.at(gains, batch.tokens, np.log(batch.boosts / batch.totals))
     return gains
 
 
 def descend(tree: ClassTree, weights: np.ndarray, visits: np.ndarray, tokens: np.ndarray) -> None:
     """One pass of mini-batch gradient steps over some whole texts; it updates ``weights`` and ``visits``."""
-    features = _feature_hashes(tokens)
-    n_batches = -(-len(tokens) // BATCH_TOKENS)
     # NumPy scatters two weights at the price of one if they are the parts of a complex number.
-    weight_pairs, pairs_in_row = weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
-    for first in range(n_batches):
-        # Taking every n-th token makes each batch a cross-section of all the texts.
-        choices = _Choices(tree, weights, tokens[first::n_batches], features[first::n_batches])
-        gradient = choices.odds
-        gradient *= (-1 / choices.totals)[:, None]
-        gradient.ravel()[choices.taken] += 1
-        for rows in choices.rows:
+    pairs, pairs_per_row = weights.view(np.complex64).ravel(), BRANCHES // 2
+    pair_nos = np.tile(np.arange(pairs_per_row), BATCH_CHOICES)
+    for batch in _choices(tree, weights, tokens):
+        gradient = -batch.odds
+        gradient.ravel()[batch.taken] += batch.totals
+        for rows in batch.rows:
             np.add.at(visits, rows, np.float32(1))
-            steps = gradient * (LEARNING_RATE / np.sqrt(PRIOR_VISITS + visits.take(rows)))[:, None]
-            places = rows[:, None] * len(pairs_in_row) + pairs_in_row
-            np.add.at(weight_pairs, places.ravel(), steps.view(np.complex64).ravel())
-
-
-class _Choices:
-    """The softmaxes on the paths of a batch of tokens, one per row."""
-
-    def __init__(self, tree: ClassTree, weights: np.ndarray, tokens: np.ndarray, features: np.ndarray):
-        lengths = tree.path_lengths.take(tokens)
-        steps = ranges(tree.path_starts.take(tokens), lengths)
-        classes = tree.classes.take(steps)
-        self.token = np.repeat(np.arange(len(tokens)), lengths)
-        self.taken = np.arange(len(steps)) * BRANCHES + tree.branches.take(steps)
-        self.rows = (features.T.take(self.token, axis=1) + classes) & (len(weights) - 1)
-        logits = tree.log_priors.take(classes, axis=0)
-        self.taken_priors = logits.take(self.taken)
-        for rows in self.rows:
-            logits += weights.take(rows, axis=0)
-        self.odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT / 3, out=logits), out=logits)
-        self.totals = np.einsum("ij->i", self.odds)
-
-
-def _feature_hashes(tokens: np.ndarray) -> np.ndarray:
-    """Per token and feature, a hash of that part of its context, which never reaches into another text."""
-    back = {0: tokens}
-    for distance in range(1, max(map(max, FEATURES)) + 1):
-        shifted = np.concatenate([np.array([END], tokens.dtype), back[distance - 1][:-1]])
-        back[distance] = shifted if distance == 1 else np.where(back[1] == END, END, shifted)
-    hashes = np.empty((len(tokens), len(FEATURES)), np.uint32)
-    for number, distances in enumerate(FEATURES):
-        mixed = np.full(len(tokens), (number + 1) << 24, np.uint32)
-        for distance in distances:
-            mixed = (mixed ^ back[distance]) * _MIX
-            mixed ^= mixed >> 15
-        hashes[:, number] = mixed
-    return hashes
+            rates = LEARNING_RATE / np.sqrt(PRIOR_VISITS + visits.take(rows))
+            steps = (gradient * (rates / batch.totals)[:, None]).view(np.complex64).ravel()
+            np.add.at(pairs, np.repeat(rows * pairs_per_row, pairs_per_row) + pair_nos[: len(steps)], steps)
+
+
+class _Choices(NamedTuple):
+    """A batch of softmaxes. ``boosts`` is what the weights multiply the priors of the ``taken`` odds by."""
+
+    tokens: np.ndarray
+    rows: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+    taken: np.ndarray
+    boosts: np.ndarray
+
+
+def _choices(tree: ClassTree, weights: np.ndarray, tokens: np.ndarray) -> Iterator[_Choices]:
+    """All choices on the paths of ``tokens``. Each batch sees the weights as they are by then."""
+    contexts = _contexts(tokens)
+    for positions, steps in _steps_by_class(tree, tokens):
+        classes = tree.classes.take(steps).astype(np.intp)
+        hashes = ((contexts.take(positions) | ~_FEATURE_MASKS) * _MULTIPLIER >> np.uint64(32)).view(np.int64)
+        rows = tree.first_rows.take(classes) + (hashes * tree.n_rows.take(classes) >> 32)
+        taken = np.arange(len(steps)) * BRANCHES + tree.branches.take(steps)
+        odds = _exponential(reduce(iadd, (weights.take(feature_rows, axis=0) for feature_rows in rows)))
+        boosts = odds.take(taken)
+        odds *= tree.priors.take(classes, axis=0)
+        yield _Choices(positions, rows, odds, np.einsum("ij->i", odds), taken, boosts)
+
+
+def _exponential(logits: np.ndarray) -> np.ndarray:
+    """``(1 + x / n) ** n`` for a large ``n``, in place; squaring is several times faster than ``exp``."""
+    logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    logits *= 0.5**_SQUARINGS
+    logits += 1
+    for _ in range(_SQUARINGS):
+        np.square(logits, out=logits)
+    return logits
+
+
+def _steps_by_class(tree: ClassTree, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of positions in ``tokens``, each with one step of its token's path."""
+    n_sweeps = -(-len(tokens) // _TOKENS_AT_ONCE)
+    for sweep in range(n_sweeps):
+        # Taking every n-th token makes each sweep a cross-section of all the texts.
+        positions, swept = np.arange(sweep, len(tokens), n_sweeps), tokens[sweep::n_sweeps]
+        lengths = tree.path_lengths.take(swept)
+        steps = ranges(tree.path_starts.take(swept), lengths)
+        order = np.argsort(tree.classes.take(steps), kind="stable")
+        positions, steps = np.repeat(positions, lengths).take(order), steps.take(order)
+        for first in range(0, len(steps), BATCH_CHOICES):
+            yield positions[first : first + BATCH_CHOICES], steps[first : first + BATCH_CHOICES]
+
+
+def _contexts(tokens: np.ndarray) -> np.ndarray:
+    """The ids before each token, 16 bits each from the nearest up. Before a text's start, all are ``END``."""
+    contexts = np.zeros(len(tokens), np.uint64)
+    for _ in range(max(map(max, FEATURES))):
+        contexts[1:] = contexts[:-1] << np.uint64(16)
+        contexts[1:] |= tokens[:-1]
+        contexts[1:][tokens[:-1] == END] = END
+    return contexts

@@ -44,7 +44,7 @@ def patterned(seed, gap):
 def test_probabilities_sum_to_one_in_any_context(n_tokens):
     draw = np.random.default_rng(n_tokens)
     masses = draw.pareto(1, n_tokens) + 0.5
-    tree, weights = class_tree(masses), draw.normal(size=(64, BRANCHES)).astype(np.float32)
+    tree, weights = class_tree(masses, 64), draw.normal(size=(64, BRANCHES)).astype(np.float32)
     texts = np.array([[1, 1, token, END] for token in range(n_tokens)], np.uint16)
     gains = context_gains(tree, weights, texts.ravel()).reshape(texts.shape)
     assert masses @ np.exp(gains[:, 2]) / masses.sum() == pytest.approx(1, abs=1e-5)
