@@ -3,6 +3,9 @@
 A Spark row costs more than a record of a few bytes, in time and on disk. Tasks therefore combine
 their records, and pack those bound for one bucket into one row for Spark to shuffle. With very many
 buckets a block would shrink to a single record, so the records then get there in several shuffles.
+
+Where a record goes may depend on the records that it was combined with. A task that is run again must
+send all of them the same way, so every task has to meet its input in a fixed order.
 """
 
 import math
@@ -15,19 +18,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.arrays import runs_of
+from marketframe.llm.arrays import flat_bytes, runs_of
 
 # These limits change the plan, never the result. Sizes are those of the unpacked records.
 BUCKET_BYTES = 2**22
 BUFFER_BYTES = 2**24
-FAN_OUT_BITS = 9
+# Below this size a block compresses so badly that a further shuffle is cheaper.
+MIN_BLOCK_BYTES = 2**12
 
 Producer = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
 class RecordKind(NamedTuple):
-    """How records shrink before a shuffle, and the 32-bit hashes whose top bits are their buckets."""
+    """Records, how they shrink before a shuffle, and the 32-bit hashes whose top bits are their buckets."""
 
+    schema: pa.Schema
     combine: Callable[[pa.RecordBatch], pa.RecordBatch]
     route: Callable[[pa.RecordBatch], np.ndarray]
 
@@ -39,52 +44,53 @@ def bucket_bits(n_bytes: float) -> int:
 
 def into_buckets(rows: DataFrame, produce: Producer, kind: RecordKind, bits: int) -> DataFrame:
     """One row of ``blocks`` per bucket, with the records that ``produce`` makes from ``rows``."""
-    n_shuffles = math.ceil(bits / FAN_OUT_BITS)
+    n_shuffles = math.ceil(bits / math.log2(BUFFER_BYTES / MIN_BLOCK_BYTES))
     for shuffle in range(1, n_shuffles + 1):
         known_bits = bits * shuffle // n_shuffles
         pack = partial(_pack, produce, kind, known_bits, BUFFER_BYTES)
         # Until all bits are known, a bucket is dealt into as many parts as it will become.
-        part = F.pmod(F.xxhash64("block"), 2 ** (bits - known_bits))
-        blocks = rows.mapInArrow(pack, "bucket long, block binary")
-        rows = blocks.groupBy("bucket", part).agg(F.collect_list("block").alias("blocks")).select("blocks")
-        produce = unpack
+        part = F.pmod(F.xxhash64("block"), 2 ** (bits - known_bits)).alias("part")
+        rows = (
+            rows.mapInArrow(pack, "bucket long, block binary")
+            .groupBy("bucket", part)
+            .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+            .sortWithinPartitions("bucket", "part")
+            .select("blocks")
+        )
+        produce = partial(unpack, kind)
     return rows
 
 
-def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unpack(kind: RecordKind, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records of each row of ``into_buckets``, as one batch per bucket."""
     for batch in batches:
         for blocks in batch["blocks"]:
-            readers = (pa.ipc.open_stream(block.as_buffer(), options=_read_options()) for block in blocks.values)
-            yield pa.concat_batches([reader.read_next_batch() for reader in readers])
+            compressed = pa.BufferReader(flat_bytes(blocks.values))
+            messages = pa.ipc.MessageReader.open_stream(pa.CompressedInputStream(compressed, "zstd"))
+            yield pa.concat_batches([pa.ipc.read_record_batch(message, kind.schema) for message in messages])
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
-    """A 32-bit hash of each 64-bit value."""
+    """A 64-bit hash of each 64-bit value, whose upper bits are evenly spread."""
     product = values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    product = (product ^ (product >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (product >> np.uint64(32)).astype(np.uint32)
+    return (product ^ (product >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _read_options() -> pa.ipc.IpcReadOptions:
-    return pa.ipc.IpcReadOptions(use_threads=False)
+def route_of(hashes: np.ndarray) -> np.ndarray:
+    """The upper halves of 64-bit hashes."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
 def _pack(
     produce: Producer, kind: RecordKind, bits: int, buffer_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-
     def block(records: pa.RecordBatch) -> bytes:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
-            writer.write_batch(records)
-        return sink.getvalue().to_pybytes()
+        return pa.compress(records.serialize(), "zstd", asbytes=True)
 
     for records in map(kind.combine, _buffered(produce(batches), buffer_bytes)):
         buckets = kind.route(records) >> np.uint32(32 - bits)
         order = np.argsort(buckets.astype(np.min_scalar_type(2**bits - 1)), kind="stable")
-        records, buckets = records.take(order), buckets[order].astype(np.int64)
+        records, buckets = records.cast(kind.schema).take(order), buckets[order].astype(np.int64)
         starts, sizes = runs_of(buckets)
         blocks = pa.array(map(block, map(records.slice, starts, sizes)), pa.binary())
         yield pa.record_batch({"bucket": buckets[starts], "block": blocks})

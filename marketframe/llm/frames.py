@@ -64,10 +64,15 @@ def join_findings(keyed: DataFrame, findings: DataFrame, how: str = "left") -> D
     return keyed.join(findings.hint("shuffle_hash"), DOC_KEY, how)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is a single file, which is often one row group and so one task's work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) == 1 else rows
+def spread(rows: DataFrame, *order: str) -> DataFrame:
+    """Deal out a table that is a single file, which is often one row group and so one task's work.
+
+    Given an ``order``, a task that is run again meets its rows in the same sequence, as in a file.
+    """
+    if len(rows.inputFiles()) != 1:
+        return rows
+    rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.sortWithinPartitions(*order) if order else rows
 
 
 def write_step(rows: DataFrame, name: str) -> DataFrame:

@@ -3,12 +3,13 @@
 No machine could hold the suffix array of a corpus, so it is built in buckets that Spark deals out
 by anchor; ``suffix_records`` explains the terms. Equal windows always meet in one bucket.
 
-1. Anchors alone are shuffled, to find the passages whose anchors several documents have.
+1. Anchors alone are shuffled, to find the passages whose anchors occur more than once.
 2. Those passages are shuffled as bytes, and each bucket's suffixes are sorted by bucket-pointer
    refinement. Hashes only choose buckets; bytes decide what is a repeat.
 3. The spans found are joined back to the documents.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm import blocks
-from marketframe.llm.blocks import Producer, bucket_bits, into_buckets, mixed, unpack
+from marketframe.llm.blocks import Producer, bucket_bits, into_buckets, route_of, unpack
 from marketframe.llm.frames import doc_key, spread, text_or_empty, write_step
 from marketframe.llm.suffix_buckets import Q
 from marketframe.llm.suffix_records import (
@@ -38,6 +39,8 @@ from marketframe.llm.suffix_records import (
 CROWDING = 1.5
 # Crowded buckets are sent to the tasks as a bitmap, which tells apart at most this many bits of them.
 MAX_BITMAP_BITS = 24
+# Sightings carry just enough of an anchor that one in this many meets another by chance.
+FALSE_SHARING_ODDS = 256
 _RECORD_BYTES = 32
 
 
@@ -50,12 +53,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     A null text is empty. Rows with equal ids take nothing from each other. A null id is neither smaller
     nor larger than any, so such a row stays whole and takes from none. Other columns are ignored.
+    ``docs`` should be read from files: it is scanned several times, and must keep its order if a task is
+    run again.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), doc_key()[1], text_or_empty().cast("binary").alias("text"))
+    _, text_key = doc_key()
+    rows = docs.select(F.col("doc_id").cast("long"), text_key, text_or_empty().cast("binary").alias("text"))
     found = find_repeats(rows.where("doc_id IS NOT NULL"), min_bytes)
     gap_start = "coalesce(get(spans, i - 1).end, 0)"
     gap_end = "coalesce(get(spans, i).start, length(text))"
-    gaps = f"transform(sequence(0, size(spans)), i -> string(substr(text, {gap_start} + 1, {gap_end} - {gap_start})))"
+    gap = f"string(substr(text, {gap_start} + 1, {gap_end} - {gap_start}))"
+    gaps = f"transform(sequence(0, size(spans)), i -> {gap})"
     return (
         rows.join(found.hint("shuffle_hash"), ["doc_id", "text_key"], "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
@@ -84,8 +91,9 @@ def find_repeats(rows: DataFrame, window: int) -> DataFrame:
 def _shared_passages(rows: DataFrame, window: int) -> DataFrame:
     """The ``text`` and ``start`` of the passages that hold all windows which several documents have."""
     n_runs = _expected_runs(rows, window)
-    texts = spread(rows.select("doc_id", "text"))
-    buckets = into_buckets(texts, partial(_sightings, window), SIGHTINGS, bucket_bits(n_runs * _RECORD_BYTES))
+    texts = spread(rows.select("doc_id", "text"), "doc_id", "text")
+    produce = partial(_sightings, window, math.ceil(math.log2((n_runs + 1) * FALSE_SHARING_ODDS)))
+    buckets = into_buckets(texts, produce, SIGHTINGS, bucket_bits(n_runs * _RECORD_BYTES))
     shared = _spans_per_document(buckets, _shared_spans, n_runs).drop("text_key")
     passages = (
         rows.join(shared.hint("shuffle_hash"), "doc_id")
@@ -126,17 +134,18 @@ def _spans_per_document(buckets: DataFrame, produce: Producer, max_spans: float)
     return write_step(merged.groupBy("doc_id", "text_key").agg(spans), "spans")
 
 
-def _sightings(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (sightings(docs, runs) for docs in batches for runs in find_runs(docs["text"], window))
+def _sightings(window: int, anchor_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in batches:
+        yield from (sightings(docs, runs, anchor_bits) for runs in find_runs(docs["text"], window))
 
 
 def _shared_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(shared_spans, unpack(batches))
+    return map(shared_spans, unpack(SIGHTINGS, batches))
 
 
 def _bucket_sizes(window: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for passages in batches:
-        found = [(mixed(runs.anchors), runs.lengths) for runs in find_runs(passages["text"], window)]
+        found = [(route_of(runs.anchors), runs.lengths) for runs in find_runs(passages["text"], window)]
         if found:
             routes, lengths = map(np.concatenate, zip(*found, strict=True))
             sizes = pa.table({"bucket": (routes >> np.uint32(32 - bits)).astype(np.int64), "length": lengths})
@@ -159,8 +168,8 @@ def _fragments(
 
 
 def _repeated_spans(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (spans for bucket in unpack(batches) for spans in repeated_spans(bucket, window))
+    return (spans for bucket in unpack(FRAGMENTS, batches) for spans in repeated_spans(bucket, window))
 
 
 def _merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(merge_spans, unpack(batches))
+    return map(merge_spans, unpack(SPANS, batches))

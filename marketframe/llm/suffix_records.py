@@ -9,7 +9,7 @@ windows all have one anchor. Three kinds of records describe runs:
 - a *span* is any range of bytes of a document.
 
 Whatever a task can decide from its own records it settles at once. Settled records no longer
-travel by anchor but by place, which is what keeps a passage of many documents out of one bucket.
+travel by anchor but are dealt out, which keeps a passage of many documents out of one bucket.
 """
 
 from collections.abc import Iterator
@@ -31,12 +31,19 @@ from marketframe.llm.arrays import (
     to_binaries,
     to_lists,
 )
-from marketframe.llm.blocks import RecordKind, mixed
+from marketframe.llm.blocks import RecordKind, mixed, route_of
 from marketframe.llm.suffix_buckets import Q, equal_prefix_buckets, q_grams
 
+_DOCUMENT = {"doc_id": pa.int64(), "text_key": pa.int64()}
+_SIGHTING = pa.schema(dict(anchor=pa.uint64(), doc_id=pa.int64(), start=pa.int32(), length=pa.int32()))
+_FRAGMENT = pa.schema(
+    dict(_DOCUMENT, starts=pa.list_(pa.int32()), length=pa.int32(), route=pa.uint32(), text=pa.binary())
+)
+_SPAN = pa.schema(dict(_DOCUMENT, start=pa.int32(), end=pa.int32()))
+
 _BYTES_AT_ONCE = 2**16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# The anchor of a sighting that is known to be shared. True anchors are odd.
+# The anchor of a sighting that is known to be shared. Those of the others are odd.
 _SHARED = np.uint64(0)
 
 
@@ -68,7 +75,7 @@ def find_runs(texts: pa.Array, window: int) -> Iterator[Runs]:
         inside = base + positions + window <= offsets[rows + 1]
         positions, rows, lengths = positions[inside], rows[inside], lengths[inside].astype(np.int32)
         starts = (base + positions - offsets[rows]).astype(np.int32)
-        yield Runs(data, positions, rows, starts, lengths, anchors[positions] | np.uint64(1))
+        yield Runs(data, positions, rows, starts, lengths, mixed(anchors[positions]))
 
 
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -96,26 +103,27 @@ def _columns(records: pa.RecordBatch, *names: str) -> list[np.ndarray]:
 
 def _scattered(records: pa.RecordBatch) -> np.ndarray:
     """A route for settled records, which any bucket may take."""
-    doc_ids, lengths = _columns(records, "doc_id", "length")
-    return mixed(doc_ids ^ (lengths.astype(np.int64) << 40))
+    return route_of(mixed(records["doc_id"].to_numpy() ^ (np.arange(len(records)) << 32)))
+
 
+def sightings(docs: pa.RecordBatch, runs: Runs, anchor_bits: int) -> pa.RecordBatch:
+    """The sightings of some ``runs`` of ``docs``, with only the upper ``anchor_bits`` of each anchor.
 
-def sightings(docs: pa.RecordBatch, runs: Runs) -> pa.RecordBatch:
-    """The sightings of some ``runs`` of ``docs``."""
-    doc_ids = docs["doc_id"].take(runs.rows)
-    return pa.record_batch({"anchor": runs.anchors, "doc_id": doc_ids, "start": runs.starts, "length": runs.lengths})
+    Anchors that collide only make a passage look shared, which the bytes then disprove.
+    """
+    anchors = runs.anchors & np.uint64(2**64 - 2 ** (64 - anchor_bits)) | np.uint64(1)
+    return pa.record_batch([anchors, docs["doc_id"].take(runs.rows), runs.starts, runs.lengths], _SIGHTING)
 
 
 def _settle_sightings(records: pa.RecordBatch) -> pa.RecordBatch:
-    """Mark the sightings of anchors that several documents have.
+    """Mark the sightings of anchors that occur more than once.
 
     Each such anchor leaves one sighting of length 0, which tells the sightings in other tasks.
     """
     records = records.take(np.argsort(records["anchor"].to_numpy()))
-    anchors, doc_ids, lengths = _columns(records, "anchor", "doc_id", "length")
+    anchors, lengths = _columns(records, "anchor", "length")
     firsts, sizes = runs_of(anchors)
-    proves_sharing = (lengths == 0) | (doc_ids != np.repeat(doc_ids[firsts], sizes))
-    shared = np.logical_or.reduceat(proves_sharing, firsts) & (anchors[firsts] != _SHARED)
+    shared = ((sizes > 1) | (lengths[firsts] == 0)) & (anchors[firsts] != _SHARED)
     notices = records.take(firsts[shared])
     notices = notices.set_column(3, "length", pa.array(np.zeros(len(notices), np.int32)))
     marked = records.set_column(0, "anchor", pa.array(np.where(np.repeat(shared, sizes), _SHARED, anchors)))
@@ -124,11 +132,11 @@ def _settle_sightings(records: pa.RecordBatch) -> pa.RecordBatch:
 
 def _route_sightings(records: pa.RecordBatch) -> np.ndarray:
     anchors = records["anchor"].to_numpy()
-    return np.where(anchors == _SHARED, _scattered(records), mixed(anchors))
+    return np.where(anchors == _SHARED, _scattered(records), route_of(anchors))
 
 
 def shared_spans(bucket: pa.RecordBatch) -> pa.RecordBatch:
-    """The spans of a bucket's sightings whose anchor several documents have. Their ``text_key`` is 0."""
+    """The spans of a bucket's sightings whose anchor occurs more than once. Their ``text_key`` is 0."""
     settled = _settle_sightings(bucket)
     shared = settled.filter(settled["anchor"].to_numpy() == _SHARED)
     doc_ids, starts, lengths = _columns(shared, "doc_id", "start", "length")
@@ -144,7 +152,7 @@ def fragments(passages: pa.RecordBatch, runs: Runs) -> pa.RecordBatch:
             "text_key": owners["text_key"],
             "starts": to_lists(owners["start"].to_numpy() + runs.starts, np.ones(len(owners), int)),
             "length": runs.lengths,
-            "route": mixed(runs.anchors),
+            "route": route_of(runs.anchors),
             "text": to_binaries(runs.data[ranges(runs.positions, runs.lengths)], runs.lengths),
         }
     )
@@ -163,10 +171,16 @@ def _settle_fragments(records: pa.RecordBatch) -> pa.RecordBatch:
     repeats = repeats.append_column("text", pa.nulls(len(repeats), pa.binary()))
     rows = np.flatnonzero(stays)
     rows = rows[np.argsort(codes[rows], kind="stable")]
-    firsts, _ = runs_of(codes[rows], text_keys[rows])
-    starts = records["starts"].take(rows)
-    starts = pa.ListArray.from_arrays(starts.offsets.take(np.append(firsts, len(rows))), starts.values)
-    return pa.concat_batches([records.take(rows[firsts]).set_column(2, "starts", starts), repeats])
+    is_first = changes(codes[rows], text_keys[rows])
+    starts = _united_lists(records["starts"].take(rows), np.cumsum(is_first))
+    return pa.concat_batches([records.take(rows[is_first]).set_column(2, "starts", starts), repeats])
+
+
+def _united_lists(lists: pa.ListArray, groups: np.ndarray) -> pa.ListArray:
+    """Per group of non-empty lists, the distinct numbers that they hold."""
+    numbers = np.sort(np.repeat(groups, list_lengths(lists)) << 32 | lists.flatten().to_numpy())
+    numbers = numbers[changes(numbers)]
+    return to_lists(numbers.astype(np.int32), runs_of(numbers >> 32)[1])
 
 
 def _route_fragments(records: pa.RecordBatch) -> np.ndarray:
@@ -184,7 +198,7 @@ def single_windows(records: pa.RecordBatch, window: int) -> pa.RecordBatch:
     shifts, sizes = ranges(np.zeros_like(lengths), n_windows), np.full(len(rows), window)
     positions = offsets_of(lengths)[rows] + shifts
     windows = _parts(records, rows, shifts, sizes)
-    windows = windows.append_column("route", pa.array(mixed(_hashes(data, window)[positions])))
+    windows = windows.append_column("route", pa.array(route_of(_hashes(data, window)[positions])))
     windows = windows.append_column("text", to_binaries(data[ranges(positions, sizes)], sizes))
     return pa.concat_batches([settled, windows])
 
@@ -217,7 +231,9 @@ def _later_windows(records: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return _parts(records, rows, later[firsts] - offsets_of(lengths)[rows], n_windows + window - 1)
 
 
-def _parts(records: pa.RecordBatch, rows: np.ndarray, shifts: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+def _parts(
+    records: pa.RecordBatch, rows: np.ndarray, shifts: np.ndarray, lengths: np.ndarray
+) -> pa.RecordBatch:
     """The places of the ``lengths`` bytes that stand ``shifts`` into the fragments ``rows``."""
     parts = records.select(["doc_id", "text_key", "starts"]).take(rows)
     n_starts = list_lengths(parts["starts"])
@@ -234,7 +250,7 @@ def _spans_of(parts: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _spans(*columns: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), ["doc_id", "text_key", "start", "end"])
+    return pa.record_batch(list(columns), _SPAN)
 
 
 def merge_spans(records: pa.RecordBatch) -> pa.RecordBatch:
@@ -249,9 +265,9 @@ def merge_spans(records: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _route_spans(records: pa.RecordBatch) -> np.ndarray:
-    return mixed(np.add(*_columns(records, "doc_id", "text_key")))
+    return route_of(mixed(np.add(*_columns(records, "doc_id", "text_key"))))
 
 
-SIGHTINGS = RecordKind(_settle_sightings, _route_sightings)
-FRAGMENTS = RecordKind(_settle_fragments, _route_fragments)
-SPANS = RecordKind(merge_spans, _route_spans)
+SIGHTINGS = RecordKind(_SIGHTING, _settle_sightings, _route_sightings)
+FRAGMENTS = RecordKind(_FRAGMENT, _settle_fragments, _route_fragments)
+SPANS = RecordKind(_SPAN, merge_spans, _route_spans)

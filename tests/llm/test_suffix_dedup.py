@@ -28,7 +28,8 @@ def plain_removal(rows, window):
             if earliest[data[start : start + window]] < doc_id:
                 removed[start : start + window] = True
         kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
-        yield doc_id, len(data), len(data) - len(kept), sum(flag for flag, _ in groupby(removed.tolist())), kept
+        n_spans = sum(is_removed for is_removed, _ in groupby(removed.tolist()))
+        yield doc_id, len(data), len(data) - len(kept), n_spans, kept
 
 
 def assert_equals_plain_removal(spark, rows, window):
@@ -37,8 +38,11 @@ def assert_equals_plain_removal(spark, rows, window):
     assert Counter(found) == Counter(plain_removal(rows, window))
 
 
+repetitive = st.lists(st.sampled_from([b"a" * 7, b"ab", b"\0", b"\xff" * 9])).map(b"".join)
+
+
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([b"a" * 7, b"ab", b"\0", b"\xff" * 9])).map(b"".join)), st.integers(8, 40))
+@given(st.lists(repetitive), st.integers(8, 40))
 def test_buckets_are_those_of_the_sorted_suffixes(strings, depth):
     expected, offset = defaultdict(list), 0
     for string in strings:
@@ -83,12 +87,27 @@ def test_crowded_buckets_and_several_shuffles(spark, as_on_a_large_cluster, wind
         return bitmaps[-1]
 
     with (
-        patch.multiple(blocks, BUCKET_BYTES=3000, BUFFER_BYTES=5000, FAN_OUT_BITS=5),
+        patch.multiple(blocks, BUCKET_BYTES=3000, BUFFER_BYTES=4800, MIN_BLOCK_BYTES=150),
         patch.multiple(suffix_dedup, MAX_BITMAP_BITS=6, _crowded_buckets=remember),
     ):
         assert_equals_plain_removal(spark, rows, window)
     assert bitmaps[0][0].any()
 
 
+def test_a_third_of_the_rows_being_one_row_crowds_no_bucket(spark):
+    rows = [(doc_id, prose(doc_id, 60)) if doc_id % 3 else (0, prose(0, 15)) for doc_id in range(3000)]
+    sizes = []
+
+    def measured(*arguments):
+        buckets = blocks.into_buckets(*arguments)
+        n_bytes = buckets.selectExpr("aggregate(blocks, 0, (n, block) -> n + length(block))")
+        sizes.append([size for (size,) in n_bytes.collect()])
+        return buckets
+
+    with patch.object(blocks, "BUCKET_BYTES", 40_000), patch.object(suffix_dedup, "into_buckets", measured):
+        assert_equals_plain_removal(spark, rows, 50)
+    assert len(sizes[0]) >= 32 and max(sum(sizes, [])) < 1.5 * np.mean(sizes[0])
+
+
 def test_no_documents(spark):
     assert suffix_dedup.remove_repeats(documents(spark, [])).count() == 0
