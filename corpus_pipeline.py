@@ -45,8 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and ``decoded``: the text as a model will see it."""
-    tokenizer = bpe.tokenizer_file(TOKENIZER)
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    return bpe.encode(docs, bpe.tokenizer_file(TOKENIZER), and_decode=True)
 
 
 STAGES = [

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from marketframe.llm.arrays import byte_lengths, flat_bytes, list_lengths, portions, text_portions, to_lists
-from marketframe.llm.frames import spread, text_or_empty
+from marketframe.llm.frames import for_python, text_or_empty
 from marketframe.llm.token_joins import ID_TYPE, Codec, Piece, concatenate, halves
 
 _BYTES_AT_ONCE = 2**20
@@ -29,13 +29,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(docs: DataFrame, tokenizer: str, as_bytes: bool = False, leaf_chars: int = 2**15) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: str, as_bytes: bool = False, and_decode: bool = False, leaf_chars: int = 2**15
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_tokens`` and the ``ids`` of its whole text.
 
     ``tokenizer`` is a JSON file of the ``tokenizers`` library on the submitting machine. It must split
     at white space before it merges, as word-level and byte-level BPE do. No special tokens are added,
     and nothing is truncated or padded. ``ids`` is an array, or with ``as_bytes`` the little-endian
-    32-bit integers that training loaders read. ``leaf_chars`` changes the plan, never the result.
+    32-bit integers that training loaders read. ``and_decode`` adds what ``decode`` would, without a second
+    Python process for every task. ``leaf_chars`` changes the plan, never the result.
 
     A null text has no tokens. Null and repeated ids are kept, and other columns are ignored.
     """
@@ -44,16 +47,28 @@ def encode(docs: DataFrame, tokenizer: str, as_bytes: bool = False, leaf_chars:
         raise ValueError(f"the tokens of {tokenizer} depend on neighbouring words")
     codec = Codec(definition)
     result = f"doc_id long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
+    result += ", decoded string" if and_decode else ""
+
+    def columns(doc_ids: pa.Array, encodings: list[bytes]) -> dict:
+        raw = pa.array(encodings, pa.binary())
+        ids, n_tokens = flat_bytes(raw).view(ID_TYPE), byte_lengths(raw) // ID_TYPE.itemsize
+        packed = raw if as_bytes else to_lists(ids.astype(np.int32), n_tokens)
+        decoded = {"decoded": codec.decode(ids, n_tokens)} if and_decode else {}
+        return {"doc_id": doc_ids, "n_tokens": n_tokens, "ids": packed, **decoded}
+
+    def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_portions(batches, _BYTES_AT_ONCE):
+            encodings = list(map(codec.encode, batch["text"].to_pylist()))
+            yield pa.record_batch(columns(batch["doc_id"], encodings))
 
     def concatenate_leaves(leaves: pa.Table) -> pa.Table:
         leaves = leaves.sort_by("leaf_no")
         whole = concatenate(codec, list(map(Piece, leaves["text"].to_pylist(), leaves["ids"].to_pylist())))
-        first = leaves[:1]
-        return pa.table({**_result(first["doc_id"], [whole.ids], as_bytes), "count": first["count"]})
+        return pa.table({**columns(leaves["doc_id"][:1], [whole.ids]), "count": leaves["count"][:1]})
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     is_long = F.octet_length("text") > leaf_chars
-    short = spread(texts.where(~is_long)).mapInArrow(partial(_encode_whole, codec, as_bytes), result)
+    short = for_python(texts.where(~is_long)).mapInArrow(encode_whole, result)
     leaf = "doc_id long, digest string, leaf_no int, text string"
     # Counting the leaves deals them out to the tasks, and reduces repeated rows to one on the way.
     long = (
@@ -83,21 +98,6 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return encoded.mapInArrow(partial(_decode, codec, as_bytes), decoded.schema)
 
 
-def _result(doc_ids: pa.Array, encodings: list[bytes], as_bytes: bool) -> dict:
-    ids = pa.array(encodings, pa.binary())
-    n_tokens = byte_lengths(ids) // ID_TYPE.itemsize
-    ids = ids if as_bytes else to_lists(flat_bytes(ids).view(ID_TYPE).astype(np.int32), n_tokens)
-    return {"doc_id": doc_ids, "n_tokens": n_tokens, "ids": ids}
-
-
-def _encode_whole(
-    codec: Codec, as_bytes: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in text_portions(batches, _BYTES_AT_ONCE):
-        encodings = list(map(codec.encode, batch["text"].to_pylist()))
-        yield pa.record_batch(_result(batch["doc_id"], encodings, as_bytes))
-
-
 def _cut_leaves(leaf_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, _BYTES_AT_ONCE):
         leaves = pa.array([halves(text, leaf_chars) for text in batch["text"].to_pylist()])

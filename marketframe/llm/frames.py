@@ -13,6 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 DOC_KEY = ["id_key", "text_key"]
 NULL_ID_KEY = 2**63 - 1
 
+ARROW_BATCH_BYTES = 2**22
+
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -75,6 +78,18 @@ def spread(rows: DataFrame, *order: str) -> DataFrame:
     return rows.sortWithinPartitions(*order) if order else rows
 
 
+def for_python(rows: DataFrame, *order: str) -> DataFrame:
+    """``spread`` rows with whole texts for Python tasks.
+
+    Unless the session limits the bytes of an Arrow batch, it does from now on. A task holds each batch
+    several times over, outside the JVM's heap, and by default that takes hundreds of megabytes.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_LIMIT, None) is None:
+        settings.set(_ARROW_BATCH_LIMIT, str(ARROW_BATCH_BYTES))
+    return spread(rows, *order)
+
+
 def write_step(rows: DataFrame, name: str) -> DataFrame:
     """``write_scratch``, after which Spark drops the step's shuffle files instead of keeping them.
 

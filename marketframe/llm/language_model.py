@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe.llm.arrays import flat_bytes, list_lengths, sums_of, text_portions, to_binaries, to_lists
-from marketframe.llm.frames import doc_key, spread, text_or_empty, write_step
+from marketframe.llm.frames import ARROW_BATCH_BYTES, doc_key, for_python, text_or_empty, write_step
 from marketframe.llm.maxent import BRANCHES, ClassTree, class_tree, context_gains, descend
 
 # Added to the count of every token, the unknown one included.
@@ -37,8 +37,6 @@ FAN_IN = 64
 _END_WORD = ""
 _UPDATE = "shard long, block_no long, steps binary, visits binary"
 _SCORES = "n_tokens long, n_known long, log_counts double, gain double, rare_words array<string>"
-_BYTES_TO_COUNT = 2**23
-_BYTES_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
@@ -85,7 +83,7 @@ def fit_language_model(
     """
     if not 0 <= n_words <= 2**16 - 2:
         raise ValueError("the ids of n_words, the end and the rare words must fit 16 bits")
-    texts = spread(docs.select(F.xxhash64(*doc_key()).alias("draw"), text_or_empty()))
+    texts = for_python(docs.select(F.xxhash64(*doc_key()).alias("draw"), text_or_empty()))
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
     counts = write_step(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "token-counts")
     n_tokens, n_distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
@@ -116,7 +114,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``perplexity`` the model's per token. A null or empty text is just the end token. A model that
     learned from nothing knows only the unknown token, and scores 0. Other columns are ignored.
     """
-    texts = spread(docs.select("doc_id", text_or_empty()))
+    texts = for_python(docs.select("doc_id", text_or_empty()))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
     scored = texts.mapInArrow(partial(_score, model.vocabulary, model.weights), schema)
     scored = write_step(scored.withColumn("row_no", F.monotonically_increasing_id()), "model-scores")
@@ -193,12 +191,12 @@ def _tokenize(texts: pa.Array) -> pa.ListArray:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_portions(batches, _BYTES_TO_COUNT):
+    for batch in text_portions(batches, ARROW_BATCH_BYTES):
         yield pa.record_batch(_tokenize(batch["text"]).flatten().value_counts().flatten(), ["word", "count"])
 
 
 def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_portions(batches, _BYTES_AT_ONCE):
+    for batch in text_portions(batches, ARROW_BATCH_BYTES):
         tokens = _tokenize(batch["text"])
         ids = to_binaries(vocabulary.ids(vocabulary.ranks(tokens.flatten())), list_lengths(tokens))
         yield pa.record_batch({"draw": batch["draw"], "ids": ids})
@@ -219,7 +217,7 @@ def _score(
     vocabulary: Vocabulary, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     log_counts = np.log10(vocabulary.counts + SMOOTHING)
-    for batch in text_portions(batches, _BYTES_AT_ONCE):
+    for batch in text_portions(batches, ARROW_BATCH_BYTES):
         tokens = _tokenize(batch["text"])
         ranks, lengths = vocabulary.ranks(tokens.flatten()), list_lengths(tokens)
         gains = context_gains(vocabulary.tree, weights, vocabulary.ids(ranks))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.arrays import byte_lengths, portions
 from marketframe.llm.byte_cnn import ByteCnn, train
-from marketframe.llm.frames import DOC_KEY, doc_key, spread, text_or_empty, write_step
+from marketframe.llm.frames import DOC_KEY, doc_key, for_python, text_or_empty, write_step
 
 _BYTES_AT_ONCE = 2**21
 
@@ -66,4 +66,4 @@ def score_quality(docs: DataFrame, model: ByteCnn) -> DataFrame:
         return pa.array(np.concatenate([np.empty(0), *parts]))
 
     # Otherwise a filter on the score is pushed below the projection, and every text is scored twice.
-    return spread(docs).withColumn("score", probability.asNondeterministic()(text_or_empty()))
+    return for_python(docs).withColumn("score", probability.asNondeterministic()(text_or_empty()))

@@ -78,8 +78,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     tokenizer = bpe.tokenizer_file(TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer, as_bytes=True)
-    return bpe.decode(encoded, tokenizer).selectExpr(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode(docs, tokenizer, as_bytes=True, and_decode=True).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 

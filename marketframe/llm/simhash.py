@@ -19,9 +19,9 @@ from marketframe.llm.arrays import list_lengths, portions
 from marketframe.llm.frames import (
     DOC_KEY,
     doc_key,
+    for_python,
     join_findings,
     packed,
-    spread,
     text_or_empty,
     unpacked,
     write_step,
@@ -154,7 +154,7 @@ def _join_subtries(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's keys and ``fingerprint``, and as ``leader`` the lowest keys in its group."""
-    texts = spread(docs.select("doc_id", "text"))
+    texts = for_python(docs.select("doc_id", "text"))
     fingerprints = fingerprint(text_or_empty(), shingle_words).alias("fingerprint")
     members = write_step(texts.select("doc_id", *doc_key(), fingerprints), "fingerprints")
     leaves = write_step(first_per_key(members, ["fingerprint"], DOC_KEY, ["doc_id"]), "trie-leaves")

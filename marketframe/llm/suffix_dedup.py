@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm import blocks
 from marketframe.llm.blocks import Producer, bucket_bits, into_buckets, route_of, unpack
-from marketframe.llm.frames import doc_key, spread, text_or_empty, write_step
+from marketframe.llm.frames import doc_key, for_python, text_or_empty, write_step
 from marketframe.llm.suffix_buckets import Q
 from marketframe.llm.suffix_records import (
     FRAGMENTS,
@@ -91,7 +91,7 @@ def find_repeats(rows: DataFrame, window: int) -> DataFrame:
 def _shared_passages(rows: DataFrame, window: int) -> DataFrame:
     """The ``text`` and ``start`` of the passages that hold all windows which several documents have."""
     n_runs = _expected_runs(rows, window)
-    texts = spread(rows.select("doc_id", "text"), "doc_id", "text")
+    texts = for_python(rows.select("doc_id", "text"), "doc_id", "text")
     produce = partial(_sightings, window, math.ceil(math.log2((n_runs + 1) * FALSE_SHARING_ODDS)))
     buckets = into_buckets(texts, produce, SIGHTINGS, bucket_bits(n_runs * _RECORD_BYTES))
     shared = _spans_per_document(buckets, _shared_spans, n_runs).drop("text_key")

@@ -87,6 +87,13 @@ def test_odd_and_long_rows(spark, name):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_packed_ids_decode_alike_at_once_and_later(spark):
+    rows, path = odd_rows(), bpe.tokenizer_file(FILES[1])
+    at_once = bpe.encode(documents(spark, rows), path, as_bytes=True, and_decode=True, leaf_chars=250)
+    both = bpe.decode(at_once.withColumnRenamed("decoded", "at_once"), path)
+    assert bag(both.select("at_once", "decoded")) == Counter((text or "",) * 2 for _, text in rows)
+
+
 def test_decoding_leaves_out_what_is_no_token(spark):
     rows = [(1, None, "old"), (2, [320, None, -5, 10**6, 49407], "old")]
     encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>, decoded string")
