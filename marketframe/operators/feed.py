@@ -92,7 +92,7 @@ def sift_lines(
     """
     reason = F.expr("coalesce(reason, if(is_known, NULL, 'unknown_symbol'))")
     checked = (
-        type_lines(flag_known(lines, symbols, order))
+        type_lines(flag_known(_on_all_cores(lines, order), symbols, order))
         .withColumn("reason", reason)
         .where("reason IS NOT NULL OR adjusted = 0")
         .withColumn("rejected", F.when(F.col("reason").isNotNull(), F.struct(*lines.columns, "reason")))
@@ -105,6 +105,12 @@ def sift_lines(
     )
 
 
+def _on_all_cores(lines: DataFrame, line_key: Sequence[str]) -> DataFrame:
+    """Parsing costs more than a shuffle, so a batch of few files is dealt out first."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, *line_key) if 2 * lines.rdd.getNumPartitions() <= cores else lines
+
+
 def first_versions(lines: DataFrame, order: Sequence[str] = tuple(LINE_ORDER)) -> DataFrame:
     """Per bar, the usable line that arrived first."""
     return first_per_key(usable_lines(lines), BAR_KEY, order, BAR_NUMBERS)

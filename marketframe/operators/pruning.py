@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.schemas import SYMBOL_KEY
+from marketframe.session import run_together
 
 MAX_PUSHED_CODES = 250
 MAX_BROADCAST_HASHES = 1_000_000
@@ -54,12 +55,12 @@ def bar_filter(wanted: DataFrame, and_later: bool = False) -> Prefilter:
 
     Of a table that has a ``trade_year``, as those in the store do, other years are never opened.
     """
-    first, last, years = wanted.agg(
-        F.min("trade_date"), F.max("trade_date"), F.collect_set(F.year("trade_date"))
-    ).first()
+    span = wanted.agg(F.min("trade_date"), F.max("trade_date"), F.collect_set(F.year("trade_date")))
+    (first, last, years), of_symbols = run_together(
+        wanted.sparkSession, span.first, lambda: symbol_filter(wanted)
+    )
     if and_later:
         dates, years = F.col("trade_date") >= first, F.col("trade_year") >= min(years, default=None)
     else:
         dates, years = F.col("trade_date").between(first, last), F.col("trade_year").isin(years)
-    of_symbols = symbol_filter(wanted)
     return lambda bars: of_symbols(bars.where(dates & years if "trade_year" in bars.columns else dates))
