@@ -47,13 +47,10 @@ class Vocabulary:
     counts: np.ndarray
     tree: ClassTree
 
-    def ranks(self, tokens: pa.Array) -> np.ndarray:
-        """Each token's place in ``words``. All others get the next place, whose count is 0."""
-        return pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
-
-    def ids(self, ranks: np.ndarray) -> np.ndarray:
-        """The leaves of ``tree`` for some ``ranks``. The last leaf stands for all rarer words."""
-        return np.minimum(ranks, len(self.tree.path_lengths) - 1).astype(np.uint16)
+    @property
+    def rare_id(self) -> int:
+        """The last leaf of ``tree``, which stands for all words from that rank on."""
+        return len(self.tree.path_lengths) - 1
 
 
 @dataclass(frozen=True)
@@ -70,7 +67,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     n_words: int = 2**14,
-    hash_bits: int = 18,
+    hash_bits: int = 19,
     n_steps: int = 3,
     shard_tokens: int = 3_000_000,
 ) -> LanguageModel:
@@ -190,6 +187,11 @@ def _tokenize(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
 
 
+def _ranks(tokens: pa.ListArray, words: pa.Array) -> np.ndarray:
+    """Each token's place in ``words``; all others get the next place."""
+    return pc.index_in(tokens.flatten(), words).fill_null(len(words)).to_numpy()
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, ARROW_BATCH_BYTES):
         yield pa.record_batch(_tokenize(batch["text"]).flatten().value_counts().flatten(), ["word", "count"])
@@ -198,8 +200,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, ARROW_BATCH_BYTES):
         tokens = _tokenize(batch["text"])
-        ids = to_binaries(vocabulary.ids(vocabulary.ranks(tokens.flatten())), list_lengths(tokens))
-        yield pa.record_batch({"draw": batch["draw"], "ids": ids})
+        ids = _ranks(tokens, vocabulary.words[: vocabulary.rare_id]).astype(np.uint16)
+        yield pa.record_batch({"draw": batch["draw"], "ids": to_binaries(ids, list_lengths(tokens))})
 
 
 def _train(
@@ -219,8 +221,9 @@ def _score(
     log_counts = np.log10(vocabulary.counts + SMOOTHING)
     for batch in text_portions(batches, ARROW_BATCH_BYTES):
         tokens = _tokenize(batch["text"])
-        ranks, lengths = vocabulary.ranks(tokens.flatten()), list_lengths(tokens)
-        gains = context_gains(vocabulary.tree, weights, vocabulary.ids(ranks))
+        ranks, lengths = _ranks(tokens, vocabulary.words), list_lengths(tokens)
+        ids = np.minimum(ranks, vocabulary.rare_id).astype(np.uint16)
+        gains = context_gains(vocabulary.tree, weights, ids)
         is_rare = ranks == len(vocabulary.words)
         yield pa.record_batch(
             {

@@ -12,6 +12,7 @@ Choices are worked through class by class, so that the weights in use stay in th
 import heapq
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 from operator import iadd
 from typing import NamedTuple
 
@@ -21,14 +22,16 @@ from marketframe.llm.arrays import offsets_of, ranges
 
 # The id of the token that ends a text, which is also the context before a text's first word.
 END = 0
-BRANCHES = 16
-# Each feature is the tokens so many places back, four at most: a bigram, a trigram and a skip-bigram.
-FEATURES = ((1,), (1, 2), (2,))
+BRANCHES = 8
+# Each feature is the tokens so many places back, four at most: a bigram, a skip-bigram and a trigram.
+FEATURES = ((1,), (2,), (1, 2))
 
 LEARNING_RATE = 0.7
 # A row's steps shrink with the root of its visits, counted from this many.
 PRIOR_VISITS = 16.0
-BATCH_CHOICES = 2048
+# They also shrink with its visits in the batch, by about the loss's curvature, so that they never overshoot.
+CURVATURE = 0.4
+BATCH_CHOICES = 8192
 
 _TOKENS_AT_ONCE = 2**18
 _MAX_LOGIT = 20.0
@@ -83,9 +86,11 @@ def class_tree(masses: np.ndarray, n_rows: int) -> ClassTree:
 
 def context_gains(tree: ClassTree, weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Per token of some whole texts: the natural log of its probability over its unigram probability."""
-    gains = np.zeros(len(tokens), np.float32)
-    for batch in _choices(tree, weights, tokens):
-        np.add.at(gains, batch.tokens, np.log(batch.boosts / batch.totals))
+    contexts, gains = _contexts(tokens), np.zeros(len(tokens), np.float32)
+    for first in range(0, len(tokens), _TOKENS_AT_ONCE):
+        sweep = slice(first, first + _TOKENS_AT_ONCE)
+        for batch in _choices(tree, weights, tokens[sweep], contexts[sweep]):
+            np.add.at(gains[sweep], batch.tokens, np.log(batch.boosts / batch.totals))
     return gains
 
 
@@ -94,14 +99,22 @@ def descend(tree: ClassTree, weights: np.ndarray, visits: np.ndarray, tokens: np
     # NumPy scatters two weights at the price of one if they are the parts of a complex number.
     pairs, pairs_per_row = weights.view(np.complex64).ravel(), BRANCHES // 2
     pair_nos = np.tile(np.arange(pairs_per_row), BATCH_CHOICES)
-    for batch in _choices(tree, weights, tokens):
-        gradient = -batch.odds
-        gradient.ravel()[batch.taken] += batch.totals
+    # Taking every n-th token makes each sweep a cross-section of all the texts.
+    contexts, n = _contexts(tokens), -(-len(tokens) // _TOKENS_AT_ONCE)
+    sweeps = (_choices(tree, weights, tokens[first::n], contexts[first::n].copy()) for first in range(n))
+    for batch in chain.from_iterable(sweeps):
+        excess = batch.odds
+        excess.ravel()[batch.taken] -= batch.totals
         for rows in batch.rows:
+            earlier = visits.take(rows)
             np.add.at(visits, rows, np.float32(1))
-            rates = LEARNING_RATE / np.sqrt(PRIOR_VISITS + visits.take(rows))
-            steps = (gradient * (rates / batch.totals)[:, None]).view(np.complex64).ravel()
-            np.add.at(pairs, np.repeat(rows * pairs_per_row, pairs_per_row) + pair_nos[: len(steps)], steps)
+            seen = visits.take(rows)
+            inertia = np.sqrt(PRIOR_VISITS + seen) / LEARNING_RATE + CURVATURE * (seen - earlier)
+            rates = -1 / (inertia * batch.totals)
+            steps, places = np.repeat(rates, BRANCHES), np.repeat(rows * pairs_per_row, pairs_per_row)
+            steps *= excess.ravel()
+            places += pair_nos[: len(places)]
+            np.add.at(pairs, places, steps.view(np.complex64))
 
 
 class _Choices(NamedTuple):
@@ -115,9 +128,10 @@ class _Choices(NamedTuple):
     boosts: np.ndarray
 
 
-def _choices(tree: ClassTree, weights: np.ndarray, tokens: np.ndarray) -> Iterator[_Choices]:
+def _choices(
+    tree: ClassTree, weights: np.ndarray, tokens: np.ndarray, contexts: np.ndarray
+) -> Iterator[_Choices]:
     """All choices on the paths of ``tokens``. Each batch sees the weights as they are by then."""
-    contexts = _contexts(tokens)
     for positions, steps in _steps_by_class(tree, tokens):
         classes = tree.classes.take(steps).astype(np.intp)
         hashes = ((contexts.take(positions) | ~_FEATURE_MASKS) * _MULTIPLIER >> np.uint64(32)).view(np.int64)
@@ -141,16 +155,12 @@ def _exponential(logits: np.ndarray) -> np.ndarray:
 
 def _steps_by_class(tree: ClassTree, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of positions in ``tokens``, each with one step of its token's path."""
-    n_sweeps = -(-len(tokens) // _TOKENS_AT_ONCE)
-    for sweep in range(n_sweeps):
-        # Taking every n-th token makes each sweep a cross-section of all the texts.
-        positions, swept = np.arange(sweep, len(tokens), n_sweeps), tokens[sweep::n_sweeps]
-        lengths = tree.path_lengths.take(swept)
-        steps = ranges(tree.path_starts.take(swept), lengths)
-        order = np.argsort(tree.classes.take(steps), kind="stable")
-        positions, steps = np.repeat(positions, lengths).take(order), steps.take(order)
-        for first in range(0, len(steps), BATCH_CHOICES):
-            yield positions[first : first + BATCH_CHOICES], steps[first : first + BATCH_CHOICES]
+    lengths = tree.path_lengths.take(tokens)
+    steps = ranges(tree.path_starts.take(tokens), lengths).astype(np.int32)
+    positions = np.repeat(np.arange(len(tokens), dtype=np.int32), lengths)
+    order = np.argsort(tree.classes.take(steps), kind="stable")
+    for batch in np.split(order, range(BATCH_CHOICES, len(order), BATCH_CHOICES)):
+        yield positions.take(batch), steps.take(batch)
 
 
 def _contexts(tokens: np.ndarray) -> np.ndarray:
