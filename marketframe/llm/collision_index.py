@@ -10,6 +10,7 @@ smallest distance (Neyshabur and Srebro, 2015).
 """
 
 import math
+from itertools import zip_longest
 from statistics import NormalDist
 
 import numpy as np
@@ -18,9 +19,10 @@ import numpy as np
 PAGES = 256
 # Half a window's width per unit of radius; it best tells a neighbour from a typical vector.
 WINDOW = 1.15
-# The first radius as a share of a query's typical distance, and its growth per rehashing.
-FIRST_RADIUS = 0.7
+# A search starts at this share of the radius that the queries before it needed, and grows by this ratio.
+FIRST_RADIUS = 0.95
 RADIUS_GROWTH = 1.15
+_MIN_DISTANCE = 1e-6
 
 
 class CollisionIndex:
@@ -31,7 +33,7 @@ class CollisionIndex:
         scaled = vectors / np.abs(vectors).max()
         squares = np.square(scaled).sum(axis=1)
         self.points = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-        self.centre = self.points.mean(axis=0)
+        self.usual_radius = max(np.sqrt(self.points.var(axis=0).sum()), _MIN_DISTANCE)
         self.directions = _directions(n_projections, self.points.shape[1], seed)
 
         projected = self.directions @ self.points.T
@@ -57,7 +59,7 @@ class CollisionIndex:
         units = queries / np.abs(queries).max(axis=1, keepdims=True)
         units /= np.linalg.norm(units, axis=1, keepdims=True)
         projected = units @ self.directions[:, :-1].T
-        radii = FIRST_RADIUS * _distance(units @ self.centre[:-1])
+        radii = np.full(len(queries), FIRST_RADIUS * self.usual_radius)
         verified = query_ids[:, None] == self.ids
         nearest = [(np.empty(0, np.intp), np.empty(0))] * len(queries)
         searching = np.arange(len(queries))
@@ -73,6 +75,7 @@ class CollisionIndex:
             unfinished = (reach > radii[searching]) & ~verified[searching].all(axis=1)
             radii[searching] = np.minimum(reach, RADIUS_GROWTH * radii[searching])
             searching = searching[unfinished]
+        self.usual_radius = min(np.quantile(radii, 0.75), 2.0)
         return [(self.ids[rows], scores) for rows, scores in nearest]
 
     def _frequent(self, projected: np.ndarray, radii: np.ndarray) -> np.ndarray:
@@ -104,27 +107,24 @@ class CollisionIndex:
 def at_least(bit_sets: np.ndarray, threshold: int) -> np.ndarray:
     """The bits that are set in ``threshold`` or more of ``bit_sets``, counted 64 at a time.
 
-    A count is a list of bit sets, its binary digits from the lowest. Halves are added until one is left.
+    Full adders turn three bit sets into their sum and a carry, until the sum is the counts' lowest binary
+    digit. The carries then give the next digit in the same way.
     """
-    digits = [bit_sets]
-    while len(digits[0]) > 1:
-        if len(digits[0]) % 2:
-            digits = [np.concatenate([digit, np.zeros_like(digit[:1])]) for digit in digits]
-        sums, carry = [], None
-        for left, right in (np.split(digit, 2) for digit in digits):
-            either, both = left ^ right, left & right
-            sums.append(either if carry is None else either ^ carry)
-            carry = both if carry is None else both | (either & carry)
-        digits = [*sums, carry]
     reached = ~np.zeros_like(bit_sets[0])
-    for place, (digit,) in enumerate(digits):
+    for place in range(len(bit_sets).bit_length()):
+        digit, carries = bit_sets[0], []
+        for left, right in zip_longest(bit_sets[1::2], bit_sets[2::2], fillvalue=np.uint64(0)):
+            either = left ^ right
+            carries.append(left & right | either & digit)
+            digit = digit ^ either
         reached = digit & reached if threshold >> place & 1 else digit | reached
+        bit_sets = carries
     return reached
 
 
 def _distance(cosine: np.ndarray) -> np.ndarray:
     """The distance of two unit vectors, kept clear of rounding noise so that a radius can grow."""
-    return np.sqrt(np.maximum(2 - 2 * cosine, 1e-12))
+    return np.sqrt(np.maximum(2 - 2 * cosine, _MIN_DISTANCE**2))
 
 
 def _directions(count: int, dimensions: int, seed: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from marketframe.llm.frames import write_step
 # The expected size of a shard or a block of queries: so many rows, but no more numbers than this.
 ROWS_PER_PART = 8192
 VALUES_PER_PART = 2**22
-_QUERIES_AT_ONCE = 16
+_QUERIES_AT_ONCE = 64
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
