@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.parsing import parse_count, parse_date_range
 from marketframe.operators.history import attach_history
-from marketframe.schemas import RUNS
+from marketframe.schemas import RUNS, SYMBOL_KEY
 
 DEFAULT_MARKET = "kospi"
 
@@ -87,3 +87,40 @@ def popular_codes(
     )
     with_total = counts.withColumn("total_mentions", counts.agg(F.sum("est_mentions")).scalar())
     return with_total.where(F.col("est_mentions") >= min_share * F.col("total_mentions"))
+
+
+def code_mentions(series_requests: DataFrame, raw_requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per market and non-empty code, exactly as given, the number of requests and runs that name it."""
+    charts = series_requests.distinct().selectExpr(f"'{DEFAULT_MARKET}' AS market", "array(code) AS codes")
+    forms = raw_requests.distinct().selectExpr(
+        f"coalesce(market, '{DEFAULT_MARKET}')", "split(consider_item__list, ',')"
+    )
+    lists = charts.union(forms).union(runs.distinct().select("market", "codes"))
+    mentions = lists.selectExpr("market", "explode(array_distinct(codes)) AS code").where("code != ''")
+    return mentions.groupBy(*SYMBOL_KEY).agg(F.count("*").alias("n_mentions"))
+
+
+def look_up_codes(codes: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Add each code's ``n_matches`` in the master and, if it has none, the symbol probably meant.
+
+    Candidates differ from it only in market, outer white space and leading zeros. Its own market wins.
+    """
+    padding = r"\A\p{IsWhite_Space}*+0*+|\p{IsWhite_Space}++\z"
+    stem = F.regexp_replace("code", padding, "").alias("stem")
+    master = symbols.select(*SYMBOL_KEY, stem).where("stem != ''")
+    best = F.min(F.struct(*SYMBOL_KEY))
+    anywhere = master.groupBy("stem").agg(F.count("*").alias("n_similar"), best.alias("best"))
+    suggested = "if(is_known, NULL, coalesce(best_here, best))"
+    return (
+        codes.select("*", stem)
+        .join(symbols.selectExpr(*SYMBOL_KEY, "true AS is_known"), SYMBOL_KEY, "left")
+        .join(master.groupBy("market", "stem").agg(best.alias("best_here")), ["market", "stem"], "left")
+        .join(anywhere, "stem", "left")
+        .selectExpr(
+            *codes.columns,
+            "int(is_known IS TRUE) AS n_matches",
+            "int(if(is_known, 0, coalesce(n_similar, 0))) AS n_candidates",
+            f"{suggested}.market AS suggested_market",
+            f"{suggested}.code AS suggested_code",
+        )
+    )

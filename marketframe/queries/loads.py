@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators.catalog import bar_coverage, in_market
-from marketframe.plans import loads
+from marketframe.plans import app_tables, loads, repair
 from marketframe.queries.workspace import open_store, store_with_master, store_with_prices
 from marketframe.schemas import BARS, SYMBOL_KEY, SYMBOLS
 from marketframe.sources.inputs import read_input, read_inputs
@@ -109,3 +109,15 @@ def weekly_monthly_bars(spark: SparkSession, data_dir: str, target: str | None =
     bars = read_input(spark, data_dir, "bars")
     weekly, monthly = loads.publish_period_bars(open_store(spark, target), bars)
     return weekly.unionByName(monthly)
+
+
+def history_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Mend gaps, bad closes and missing old prices from all sources; returns each defect and its donor."""
+    given = read_inputs(spark, data_dir, "bars", "feed_rows", "bar_pages", "legacy_prices")
+    return repair.repair_history(store_with_prices(spark, data_dir, target), *given)
+
+
+def app_tables_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish symbols and bars as the web application's tables; returns each bar with its outcome."""
+    symbols, bars = read_inputs(spark, data_dir, "symbols", "bars")
+    return app_tables.export_app_tables(open_store(spark, target), symbols, bars)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.models import direction, recommendations, risk_classes, risk_parity
+from marketframe.models import direction, luck, recommendations, risk_classes, risk_parity
 from marketframe.sources.inputs import read_input, read_inputs
 
 
@@ -28,3 +28,8 @@ def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five more symbols for each watch list, marked where one is the code held out from it."""
     return recommendations.held_out_suggestions(*read_inputs(spark, data_dir, "runs", "symbols"))
+
+
+def run_luck_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often random picks from the same watch list would have done as well as each run."""
+    return luck.luck_test(*read_inputs(spark, data_dir, "runs", "bars"))

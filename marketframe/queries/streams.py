@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.queries.workspace import open_store, store_with_master, store_with_prices
 from marketframe.sources.inputs import read_input, read_inputs, stream_input
-from marketframe.streaming import activity, boards, ingest, serving
+from marketframe.streaming import activity, boards, ingest, serving, valuation
 
 
 def stream_symbols_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -65,3 +65,12 @@ def stream_backtest_requests(
     raw_requests = stream_input(spark, data_dir, "raw_requests")
     serving.stream_backtests(store, raw_requests, bars).awaitTermination()
     return store.table(serving.BACKTEST_ANSWERS).read()
+
+
+def stream_portfolio_value(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A live board of what each run's last portfolio is worth at the newest prices."""
+    store, feed_rows = open_store(spark, target), stream_input(spark, data_dir, "feed_rows")
+    symbols, runs, bars = read_inputs(spark, data_dir, "symbols", "runs", "bars")
+    positions = valuation.last_positions(runs, bars)
+    valuation.stream_portfolio_values(store, feed_rows, symbols, positions).awaitTermination()
+    return store.table(valuation.PORTFOLIO_VALUES).read()

@@ -49,3 +49,15 @@ def backtest_export(spark: SparkSession, data_dir: str, target: str | None = Non
     """Take every backtest request from form text to its published result document."""
     raw_requests, bars = read_inputs(spark, data_dir, "raw_requests", "bars")
     return exports.export_backtests(open_store(spark, target), raw_requests, bars)
+
+
+def requested_codes_lookup(
+    spark: SparkSession, data_dir: str, code: str | None = None, market: str = requests.DEFAULT_MARKET
+) -> DataFrame:
+    """Whether the master has each code that users ask for, or one given ``code``, and what was meant."""
+    if code is None:
+        asked = read_inputs(spark, data_dir, "series_requests", "raw_requests", "runs")
+        codes = requests.code_mentions(*asked)
+    else:
+        codes = spark.createDataFrame([(market, code)], "market string, code string")
+    return requests.look_up_codes(codes, read_input(spark, data_dir, "symbols"))

@@ -103,21 +103,28 @@ def code_slices(
     return [f'"code" < {bounds[0]} OR "code" IS NULL', *inner, f'"code" >= {bounds[-1]}']
 
 
+def master_layout(symbols: DataFrame) -> DataFrame:
+    """The master with its coverage as the integers ``odate`` and ``rdate``, -1 for never loaded."""
+    dates = ymd_number("first_date").alias("odate"), ymd_number("last_date").alias("rdate")
+    return symbols.select(*SYMBOL_KEY, "symbol_name", *dates)
+
+
+def price_layout(bars: DataFrame) -> DataFrame:
+    """Bars with the columns of ``legacy_prices``, but with a true high and low."""
+    return bars.select(
+        *SYMBOL_KEY,
+        ymd_number("trade_date").alias("date_ymd"),
+        *("open_price", "low_price", "high_price", "close_price"),
+        F.col("volume").alias("trade_count"),
+        F.col("turnover").alias("trade_money"),
+    )
+
+
 def export_master(
     symbols: DataFrame, connection: Mapping[str, str], table: str, market: str | None = None
 ) -> DataFrame:
-    """Replace ``table`` with the master, or with one ``market`` of it, and read it back.
-
-    The database keeps coverage as the integers ``odate`` and ``rdate``, -1 for never loaded.
-    """
-    layout = symbols.select(
-        "market",
-        "code",
-        "symbol_name",
-        ymd_number("first_date").alias("odate"),
-        ymd_number("last_date").alias("rdate"),
-    )
-    _replace_exactly(layout, connection, table, market)
+    """Replace ``table`` with the master, or with one ``market`` of it, and read it back."""
+    _replace_exactly(master_layout(symbols), connection, table, market)
     return _read_by_code(symbols.sparkSession, connection, table, market, DEFAULT_CONNECTIONS)
 
 
@@ -142,15 +149,7 @@ def export_bars(
     bars: DataFrame, connection: Mapping[str, str], table: str, market: str | None = None
 ) -> None:
     """Replace ``table`` with the bars, or those of one ``market``. High and low are not exchanged."""
-    layout = bars.select(
-        "market",
-        "code",
-        ymd_number("trade_date").alias("date_ymd"),
-        *("open_price", "low_price", "high_price", "close_price"),
-        F.col("volume").alias("trade_count"),
-        F.col("turnover").alias("trade_money"),
-    )
-    _replace_exactly(layout, connection, table, market)
+    _replace_exactly(price_layout(bars), connection, table, market)
 
 
 def read_price_dump(

@@ -51,6 +51,12 @@ def _priced_lines(feed_rows: DataFrame) -> DataFrame:
     return feed.usable_lines(feed_rows).where("close_price > 0")
 
 
+def newest_lines(feed_rows: DataFrame) -> DataFrame:
+    """Per symbol, the latest version of its newest bar with a positive close."""
+    order = ["trade_date", *LINE_ORDER]
+    return last_per_key(_priced_lines(feed_rows), SYMBOL_KEY, order, ["close_price", "volume"])
+
+
 def stream_latest_closes(
     store: Store, feed_rows: DataFrame, symbols: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -58,14 +64,12 @@ def stream_latest_closes(
 
     The state is one line per symbol, so it is left to Spark's streaming aggregation.
     """
-    order = ["trade_date", *LINE_ORDER]
-    newest = last_per_key(_priced_lines(feed_rows), SYMBOL_KEY, order, ["close_price", "volume"])
 
     def upsert(changed: DataFrame) -> None:
         # The state is only committed if the batch is read in full, which a join does not promise.
         store.table(LATEST_CLOSES).upsert(materialize(changed).join(symbols, SYMBOL_KEY))
 
-    return start_stream(newest, store, LATEST_CLOSES.name, upsert, every, [LATEST_CLOSES])
+    return start_stream(newest_lines(feed_rows), store, LATEST_CLOSES.name, upsert, every, [LATEST_CLOSES])
 
 
 def update_drawdowns(store: Store, feed_rows: DataFrame, symbols: DataFrame, bars: DataFrame) -> None:

@@ -6,10 +6,15 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from marketframe.operators import metrics, pages, prices, quality
-from marketframe.plans import studies
+from marketframe.models.luck import luck_test
+from marketframe.operators import metrics, pages, prices, quality, requests
+from marketframe.plans import app_tables, repair, studies
 from marketframe.plans.backtest import Backtest
-from tests.support import frame, values
+from marketframe.sources.inputs import stream_input
+from marketframe.sources.store import Store
+from marketframe.streaming import valuation
+from tests.faults import stopped_after_writing
+from tests.support import frame, values, write_tables
 
 
 def day(number: int) -> date:
@@ -141,3 +146,78 @@ def test_run_risk_stats(spark):
     assert stats.longest_underwater == 2
     assert stats.volatility_pct == pytest.approx(statistics.stdev(returns) * math.sqrt(252))
     assert stats.sharpe == pytest.approx(statistics.mean(returns) * 252 / stats.volatility_pct)
+
+
+def symbols_of(spark, *codes: str, market: str = "kospi"):
+    return frame(spark, "symbols", [{"market": market, "code": code, "symbol_name": "n"} for code in codes])
+
+
+def feed_line(code: str, number: int, close: int) -> dict:
+    fetch = {"market": "kospi", "code": code, "as_of": day(9), "adjusted": 0}
+    return fetch | line(number, close) | {"line_id": close, "received_at": datetime(2024, 1, 9, tzinfo=UTC)}
+
+
+def test_luck(spark):
+    # The run picks A on day 1 and ends with 300. The other two picks would end with 100 and 50.
+    bars = bars_of(spark, A={0: 5, 1: 10, 2: 30}, B={0: 10, 1: 10, 2: 10}, C={0: 10, 1: 10, 2: 5})
+    runs = run_of(spark, 2, initial_money=100, top_k=1, timing_period=1, codes=list("ABC"))
+    assert values(luck_test(runs, bars)) == [(1, 2, 300, 100, pytest.approx(1 / 3, abs=0.06))]
+
+
+def test_code_lookup(spark):
+    symbols = symbols_of(spark, "007", "0").union(symbols_of(spark, "07", "8", market="kosdaq"))
+    charts = frame(spark, "series_requests", [{"request_id": 1, "code": "007"}] * 2)
+    forms = frame(spark, "raw_requests", [{"consider_item__list": "007,007,,8,00"}])
+    mentions = requests.code_mentions(charts, forms, run_of(spark, 0, codes=[None, "\t7 "]))
+    assert values(requests.look_up_codes(mentions, symbols).drop("market")) == [
+        ("\t7 ", 1, 0, 2, "kospi", "007"),
+        ("00", 1, 0, 0, None, None),
+        ("007", 2, 1, 0, None, None),
+        ("8", 1, 0, 1, "kosdaq", "8"),
+    ]
+
+
+def test_app_tables_out_and_in(spark, store, tmp_path):
+    folder = Store(spark, tmp_path / "application")
+    bars = bars_of(spark, A={0: 5, 1: 7, 2: 2**31}, TOOLONG={0: 1})
+    exported = app_tables.export_app_tables(folder, symbols_of(spark, "A", "B", "TOOLONG"), bars)
+    assert values(exported, "outcome", "close_price", "rdate") == [
+        ("overflow", None, None),
+        ("unknown_symbol", None, None),
+        ("written", 5, 20240102),
+        ("written", 7, 20240102),
+    ]
+    imported = app_tables.import_app_tables(store, folder)
+    totals = values(imported, "code", "recorded_last", "last_date", "n_bars", "n_rejected", "sum_close")
+    assert totals == [("A", day(1), day(1), 2, 0, 12), ("B", None, None, 0, 0, 0)]
+
+
+def test_history_repair(spark, store):
+    bars = bars_of(spark, A={1: 10, 2: 0, 5: 10}, B=dict.fromkeys(range(1, 6), 1))
+    store.symbols.replace(symbols_of(spark, "A", "B"))
+    store.bars.replace(bars)
+    feed_rows = frame(spark, "feed_rows", [feed_line("A", *quote) for quote in ((2, 21), (2, 22), (3, 0))])
+    page = feed_line("A", 0, 0) | {"page_id": 1, "page_lines": [line(3, 31), line(3, 32), line(2, 23)]}
+    dump = frame(spark, "legacy_prices", [page | {"date_ymd": 20240101, "close_price": 9}])
+    defects = repair.repair_history(store, bars, feed_rows, frame(spark, "bar_pages", [page]), dump)
+    assert values(defects, "trade_date", "defect", "source", "close_price") == [
+        (day(0), "older", "legacy", 9),
+        (day(2), "bad_close", "feed", 22),
+        (day(3), "gap", "pages", 31),
+        (day(4), "gap", "none", None),
+    ]
+    assert values(store.bars.read().where("code = 'A'"), "close_price") == [(9,), (10,), (10,), (22,), (31,)]
+    assert values(store.published("refetch_list"), "trade_date") == [(day(4),)]
+
+
+def test_live_portfolio_value_after_a_stop(spark, store, tmp_path):
+    # Five shares each of A and B are held from day 1. A's line ties with its newest bar; B's is older.
+    bars = bars_of(spark, A={0: 10, 1: 10, 3: 11}, B={0: 10, 1: 10, 3: 12})
+    runs = run_of(spark, 1, initial_money=100, top_k=2, timing_period=1, codes=["A", "B"])
+    data_dir = write_tables(tmp_path, feed_rows=[feed_line("A", 3, 20), feed_line("B", 2, 99)])
+    given = stream_input(spark, data_dir, "feed_rows"), symbols_of(spark, "A", "B")
+    positions = valuation.last_positions(runs, bars)
+    with stopped_after_writing(valuation.PORTFOLIO_CLOSES.name):
+        valuation.stream_portfolio_values(store, *given, positions).awaitTermination()
+    valuation.stream_portfolio_values(store, *given, positions).awaitTermination()
+    assert values(store.table(valuation.PORTFOLIO_VALUES).read()) == [(1, day(1), 2, 1, 100, 160, 60.0)]
