@@ -106,3 +106,24 @@ SELECT market, code, grain, date_trunc(grain, trade_date)::DATE AS period_start,
     sum(volume)::BIGINT AS volume, sum(turnover)::BIGINT AS turnover
 FROM (SELECT *, unnest(['week', 'month']) AS grain FROM bars) GROUP BY ALL
 """
+
+APP_TABLES_EXPORT = """
+WITH fit AS (
+    SELECT market, code, symbol_name, true AS fits FROM symbols
+    WHERE market IN ('kospi', 'kosdaq') AND length(code) <= 6 AND coalesce(length(symbol_name), 0) <= 40
+),
+judged AS (
+    SELECT *, [0, open_price, high_price, low_price, close_price, volume, turnover] AS numbers,
+        CASE WHEN fits IS NULL THEN 'unknown_symbol'
+             WHEN list_min(numbers) < -2147483648 OR list_max(numbers) > 2147483647 THEN 'overflow'
+             ELSE 'written' END AS outcome
+    FROM bars LEFT JOIN fit USING (market, code)
+),
+written AS (
+    SELECT market, code, trade_date, strftime(trade_date, '%Y%m%d')::INT AS date_ymd,
+        open_price, low_price, high_price, close_price, volume AS trade_count, turnover AS trade_money,
+        symbol_name, min(date_ymd) OVER symbol AS odate, max(date_ymd) OVER symbol AS rdate
+    FROM judged WHERE outcome = 'written' WINDOW symbol AS (PARTITION BY market, code)
+)
+FROM (SELECT market, code, trade_date, outcome FROM judged) LEFT JOIN written USING (market, code, trade_date)
+"""

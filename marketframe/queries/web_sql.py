@@ -50,3 +50,26 @@ WITH mentions AS (
 )
 SELECT code, count(*) AS n_mentions FROM mentions WHERE code <> '' GROUP BY code
 """
+
+_STEM = r"ltrim(regexp_replace(code, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '0')"
+
+REQUESTED_CODES_LOOKUP = f"""
+WITH mentions AS (
+    SELECT 'kospi' AS market, code FROM (SELECT DISTINCT * FROM series_requests)
+    UNION ALL
+    SELECT coalesce(market, 'kospi'), unnest(list_distinct(string_split(consider_item__list, ',')))
+    FROM (SELECT DISTINCT * FROM raw_requests)
+    UNION ALL
+    SELECT market, unnest(list_distinct(codes)) FROM (SELECT DISTINCT * FROM runs)
+),
+asked AS (SELECT market, code, {_STEM} AS stem, count(*) AS n FROM mentions WHERE code != '' GROUP BY ALL),
+master AS (SELECT market, code, {_STEM} AS stem FROM symbols)
+SELECT asked.market, asked.code, n AS n_mentions, count(exact.code) AS n_matches,
+    count(alike.code) AS n_candidates,
+    first(alike.market ORDER BY alike.market != asked.market, alike.market) AS suggested_market,
+    first(alike.code ORDER BY alike.market != asked.market, alike.market, alike.code) AS suggested_code
+FROM asked
+LEFT JOIN master exact ON exact.market = asked.market AND exact.code = asked.code
+LEFT JOIN master alike ON exact.code IS NULL AND alike.stem = asked.stem AND alike.stem != ''
+GROUP BY asked.market, asked.code, n
+"""
