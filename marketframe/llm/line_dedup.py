@@ -45,7 +45,7 @@ def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     keyed = docs.select(*doc_key(), "text")
     hashed = write_step(line_chunks(keyed, window), "chunk-hashes")
     repeated_hashes = hashed.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
-    suspects = _per_document(salted_join(hashed, repeated_hashes, ["chunk_hash"], _PLACE), "chunk-suspects")
+    suspects = _per_document(_join_summary(hashed, repeated_hashes, "chunk_hash"), "chunk-suspects")
     chunks = write_step(
         join_findings(keyed, suspects, "inner")
         .select(*DOC_KEY, F.split("text", "\n").alias("lines"), "chunks")
@@ -55,7 +55,7 @@ def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     )
     firsts = chunks.groupBy("chunk").agg(F.min(F.struct(*_PLACE)).alias("first_place"))
     return (
-        salted_join(chunks, firsts, ["chunk"], _PLACE)
+        _join_summary(chunks, firsts, "chunk")
         .where(F.struct(*_PLACE) != F.col("first_place"))
         .select(*_PLACE, "n_lines")
     )
@@ -88,6 +88,11 @@ def _rotated(value: str, bits: int) -> str:
     return f"(shiftleft({value}, {bits}) | shiftrightunsigned({value}, {64 - bits}))"
 
 
+def _join_summary(chunks: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Salt the hottest keys. Writing ``summary`` first lets adaptive execution split the lesser ones."""
+    return salted_join(chunks, write_step(summary, "chunk-summary"), [key], _PLACE)
+
+
 def _per_document(chunks: DataFrame, name: str) -> DataFrame:
     """One written row per document with its ``chunks``, of which it has fewer than lines."""
     spans = F.collect_set(F.struct("first_line", "n_lines")).alias("chunks")
