@@ -49,8 +49,7 @@ def encode(
     result = f"doc_id long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
     result += ", decoded string" if and_decode else ""
 
-    def columns(doc_ids: pa.Array, encodings: list[bytes]) -> dict:
-        raw = pa.array(encodings, pa.binary())
+    def columns(doc_ids: pa.Array, raw: pa.Array) -> dict:
         ids, n_tokens = flat_bytes(raw).view(ID_TYPE), byte_lengths(raw) // ID_TYPE.itemsize
         packed = raw if as_bytes else to_lists(ids.astype(np.int32), n_tokens)
         decoded = {"decoded": codec.decode(ids, n_tokens)} if and_decode else {}
@@ -58,13 +57,13 @@ def encode(
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches, _BYTES_AT_ONCE):
-            encodings = list(map(codec.encode, batch["text"].to_pylist()))
-            yield pa.record_batch(columns(batch["doc_id"], encodings))
+            yield pa.record_batch(columns(batch["doc_id"], codec.encode_all(batch["text"])))
 
     def concatenate_leaves(leaves: pa.Table) -> pa.Table:
         leaves = leaves.sort_by("leaf_no")
         whole = concatenate(codec, list(map(Piece, leaves["text"].to_pylist(), leaves["ids"].to_pylist())))
-        return pa.table({**columns(leaves["doc_id"][:1], [whole.ids]), "count": leaves["count"][:1]})
+        raw = pa.array([whole.ids], pa.binary())
+        return pa.table({**columns(leaves["doc_id"][:1], raw), "count": leaves["count"][:1]})
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     is_long = F.octet_length("text") > leaf_chars
@@ -109,7 +108,7 @@ def _cut_leaves(leaf_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _encode_leaves(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, _BYTES_AT_ONCE):
-        yield batch.append_column("ids", pa.array(map(codec.encode, batch["text"].to_pylist()), pa.binary()))
+        yield batch.append_column("ids", codec.encode_all(batch["text"]))
 
 
 def _decode(codec: Codec, as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,9 +3,9 @@
 Ids are kept as bytes: little-endian unsigned 32-bit integers.
 """
 
-import re
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from marketframe.llm.arrays import sums_of, to_lists
+from marketframe.llm.arrays import byte_lengths, flat_bytes, offsets_of, sums_of, to_binaries, to_lists
 
 ID_TYPE = np.dtype("<u4")
 # A join is first re-encoded with this many characters on either side.
@@ -21,11 +21,10 @@ FIRST_WINDOW = 64
 # So many tokens before and after the changed ones must agree with those of the two pieces.
 AGREEING_TOKENS = 4
 
-# Places that no token of a word-splitting tokenizer crosses: before white space, full stop or comma.
-_WORD_END = re.compile(r"(?=[ \n.,])(?:(?<=[a-z])|(?<=\S)(?=[ \n]))")
 _PROBE = "It's one, two  and\n3.5 more. Über\n\nall of the words."
 _MAX_CACHED_WORDS = 400_000
 _MAX_CACHED_CHARS = 48
+_WORDS_AT_ONCE = 128
 
 
 class Piece(NamedTuple):
@@ -35,19 +34,44 @@ class Piece(NamedTuple):
     ids: bytes
 
 
-class _WordCache(dict):
+class _WordCache:
     """The ids of the words met so far; it starts afresh when full."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.known = tokenizer, {}
+        # The tokenizer encodes the text on either side of such a token on its own.
+        self.separators = [
+            (token.content, token_id)
+            for token_id, token in tokenizer.get_added_tokens_decoder().items()
+            if not (token.normalized or token.single_word or token.lstrip or token.rstrip)
+        ]
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, ID_TYPE).tobytes()
-        if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_CACHED_CHARS:
-            self[word] = ids
-        return ids
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """The ids that each of ``words`` has when encoded alone."""
+        if len(self.known) >= _MAX_CACHED_WORDS:
+            self.known.clear()
+        found = list(map(self.known.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for first in range(0, len(missing), _WORDS_AT_ONCE):
+            places = missing[first : first + _WORDS_AT_ONCE]
+            for place, ids in zip(places, self._encode([words[place] for place in places]), strict=True):
+                found[place] = ids
+                if len(words[place]) <= _MAX_CACHED_CHARS:
+                    self.known[words[place]] = ids
+        return found
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """A call costs more than a word, so the words share one, unless they hold every separator."""
+        for separator, separator_id in self.separators:
+            ids = _plain_ids(self.tokenizer, separator.join(words))
+            cuts = np.flatnonzero(ids == separator_id).tolist()
+            if len(cuts) == len(words) - 1:
+                return [ids[cut + 1 : end].tobytes() for cut, end in pairwise([-1, *cuts, len(ids)])]
+        return [_plain_ids(self.tokenizer, word).tobytes() for word in words]
+
+
+def _plain_ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
 class Codec:
@@ -75,11 +99,21 @@ class Codec:
         """Whether ``encode``, which goes word by word, agrees with the tokenizer on a probe."""
         added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([_PROBE, *added, _PROBE])
-        return self.encode(probe) == self._words[probe]
+        return self.encode(probe) == _plain_ids(self.tokenizer, probe).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, without added special tokens."""
-        return b"".join(map(self._words.__getitem__, _WORD_END.split(text)))
+        return self.encode_all(pa.array([text], pa.string()))[0].as_py()
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each of some non-null ``texts``. A word that they repeat is looked up once."""
+        data, bounds = flat_bytes(texts), offsets_of(byte_lengths(texts))
+        cuts = np.sort(np.concatenate([word_ends(data), bounds]), kind="stable")
+        words = to_binaries(data, np.diff(cuts)).view(pa.string()).dictionary_encode()
+        distinct = self._words.look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = pa.array(distinct, pa.binary()).take(words.indices)
+        id_bounds = offsets_of(byte_lengths(ids))[np.searchsorted(cuts, bounds)]
+        return to_binaries(flat_bytes(ids), np.diff(id_bounds))
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """The texts of consecutive runs of ``ids``, special tokens included and unknown ids left out."""
@@ -91,6 +125,20 @@ class Codec:
         return pc.binary_join(to_lists(self._tokens.take(ids[known]), sums_of(known, lengths)), " ")
 
 
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 bytes that no token of a word-splitting tokenizer crosses.
+
+    They are before a full stop or comma that follows a-z, and before a space or line end that follows
+    a character which is surely no white space.
+    """
+    places = np.flatnonzero(np.logical_or.reduce([data == byte for byte in b" \n.,"]))
+    last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
+    # Beyond ASCII, white space is two bytes led by C2, or three led by E1 to E3.
+    maybe_space = (last <= ord(" ")) | (second_last == 0xC2) | (0xE1 <= third_last) & (third_last <= 0xE3)
+    after_letter = (ord("a") <= last) & (last <= ord("z"))
+    return places[after_letter | (data[places] <= ord(" ")) & ~maybe_space]
+
+
 def halves(text: str, max_chars: int) -> list[str]:
     """Halve ``text``, wherever the middle falls, until no part has more than ``max_chars``."""
     if len(text) <= max_chars:

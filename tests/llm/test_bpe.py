@@ -8,6 +8,7 @@ from functools import cache
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,6 +57,14 @@ def test_joins_are_mended_wherever_they_fall(name, parts, leaf_chars):
     assert whole == (text, as_bytes(plain_ids(name, text)))
 
 
+@pytest.mark.parametrize("name", FILES)
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *"\x85\u1680\u2003\u2028\x7f"])).map("".join)))
+def test_texts_that_are_encoded_together_keep_their_own_ids(name, texts):
+    together = codec(name).encode_all(pa.array(texts, pa.string()))
+    assert together.to_pylist() == [as_bytes(plain_ids(name, text)) for text in texts]
+
+
 @pytest.mark.parametrize("separator", [" ", ""])
 def test_only_small_windows_are_encoded_again(separator):
     name, text = FILES[0], prose(1, 20_000).replace(" ", separator)
