@@ -9,12 +9,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.frames import doc_key, packed, text_or_empty, unpacked, words, write_step
+from marketframe.llm.frames import DOC_KEY, doc_key, packed, text_or_empty, unpacked, words, write_step
 from marketframe.operators.skew import lookup_join, number_rows
 
 # Adds the column ``weight`` to a table with one row per ``source`` and its ``source_size``.
 Weigher = Callable[[DataFrame], DataFrame]
 
+SEEDS = range(24)
+
 
 def fixed_weights(weights: Mapping[str, float], default: float = 0.0) -> Weigher:
     """Weigh the named sources as given, and all others, null included, by ``default``."""
@@ -40,24 +42,29 @@ def cyclic_weights(cycle: Sequence[float]) -> Weigher:
 
 
 def mix(
-    docs: DataFrame, weigh: Weigher, share: float = 1.0, max_rate: float = 3.0, seed: int = 0
+    docs: DataFrame, weigh: Weigher, share: float = 1.0, max_rate: float = 3.0, seeds: Sequence[int] = SEEDS
 ) -> DataFrame:
     """The mixed corpus: each row of ``docs``, unchanged, as often as ``plan_mix`` says."""
-    planned = _with_copies(docs, weigh, share, max_rate, seed)
+    planned = _with_copies(docs, weigh, share, max_rate, seeds)
     return unpacked(planned.select("row", F.explode(F.array_repeat(F.lit(True), "copies"))))
 
 
 def plan_mix(
-    docs: DataFrame, weigh: Weigher, share: float = 1.0, max_rate: float = 3.0, seed: int = 0
+    docs: DataFrame, weigh: Weigher, share: float = 1.0, max_rate: float = 3.0, seeds: Sequence[int] = SEEDS
 ) -> DataFrame:
     """``docs`` with ``size``, their source's ``source_size``, ``target`` and ``rate``, and ``copies``.
 
     A document gets the whole part of its source's rate, and one more copy with a chance equal to
-    the fraction. The draw is a hash of ``seed``, id and text, so reruns agree, and so do repeated
-    rows. A null text has size 0, and the null source is a source like any other. Input columns
-    named like a result are replaced.
+    the fraction. The draw is a hash of a seed, id and text, so reruns agree, and so do repeated rows.
+
+    Independent draws can leave a small source far from its target, so each source uses the one of
+    ``seeds`` that takes it nearest. This shifts the chance of a document that is a large part of its
+    source; with a single seed, every chance is exactly the fraction.
+
+    A null text has size 0, and the null source is a source like any other. Input columns named like
+    a result are replaced.
     """
-    planned = _with_copies(docs, weigh, share, max_rate, seed)
+    planned = _with_copies(docs, weigh, share, max_rate, seeds)
     return unpacked(planned, "size", "source_size", "target", "rate", "copies")
 
 
@@ -67,7 +74,11 @@ def source_rates(docs: DataFrame, weigh: Weigher, share: float = 1.0, max_rate:
     The sources divide ``share`` times the size of the corpus by weight. None gets more than
     ``max_rate`` times its own size; the others divide the excess. A source without words has rate 0.
     """
-    sizes = docs.groupBy("source").agg(F.sum(_size()).alias("source_size"))
+    return _rates(docs.select("source", _size()), weigh, share, max_rate)
+
+
+def _rates(sized: DataFrame, weigh: Weigher, share: float, max_rate: float) -> DataFrame:
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = write_step(weigh(write_step(sizes, "source-sizes")), "source-weights")
     ceiling = F.col("source_size") * float(max_rate)
     target = F.least(F.col("weight") * _words_per_weight(sources, ceiling, share), ceiling)
@@ -91,15 +102,40 @@ def _words_per_weight(sources: DataFrame, ceiling: Column, share: float) -> floa
 
 
 def _size() -> Column:
-    return F.size(words(text_or_empty())).cast("long")
-
-
-def _with_copies(docs: DataFrame, weigh: Weigher, share: float, max_rate: float, seed: int) -> DataFrame:
-    # Inside a struct, the null source equals itself.
-    source_key = F.struct(F.col("source").alias("name")).alias("source_key")
-    rates = source_rates(docs, weigh, share, max_rate).select(source_key, "source_size", "target", "rate")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *doc_key()), 11) / float(2**53)
-    rows = packed(docs, source_key, _size().alias("size"), draw.alias("draw"))
-    return lookup_join(rows, rates, ["source_key"], ["draw"]).selectExpr(
-        "*", "int(floor(rate)) + int(draw < rate - floor(rate)) AS copies"
-    )
+    return F.size(words(text_or_empty())).cast("long").alias("size")
+
+
+def _source_key() -> Column:
+    """Inside a struct, the null source equals itself."""
+    return F.struct(F.col("source").alias("name")).alias("source_key")
+
+
+def _copies(seed: Column) -> Column:
+    """The whole part of ``rate``, and one more if the document's draw under ``seed`` is below the rest."""
+    draw = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), *DOC_KEY), 11) / float(2**53)
+    whole = F.floor("rate").cast("int")
+    return whole + (draw < F.col("rate") - whole).cast("int")
+
+
+def _with_nearest_seed(sized: DataFrame, rates: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """``rates`` with the ``seed`` that takes each source nearest to its target; ties go to the smaller."""
+
+    def trial(seed: Column) -> Column:
+        miss = F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target"))
+        return F.struct(miss.alias("miss"), seed.alias("seed"))
+
+    nearest = F.array_min(F.array(*(trial(F.lit(seed)) for seed in seeds)))
+    rated = lookup_join(sized.select(_source_key(), "size", *DOC_KEY), rates, ["source_key"], DOC_KEY)
+    return write_step(rated.groupBy(*rates.columns).agg(nearest["seed"].alias("seed")), "source-seeds")
+
+
+def _with_copies(
+    docs: DataFrame, weigh: Weigher, share: float, max_rate: float, seeds: Sequence[int]
+) -> DataFrame:
+    if not seeds:
+        raise ValueError("a mix needs at least one seed")
+    sized = write_step(docs.select("source", _size(), *doc_key()), "document-sizes")
+    rates = _rates(sized, weigh, share, max_rate).select(_source_key(), "source_size", "target", "rate")
+    seeded = _with_nearest_seed(sized, rates, seeds)
+    rows = packed(docs, _source_key(), _size(), *doc_key())
+    return lookup_join(rows, seeded, ["source_key"], DOC_KEY).withColumn("copies", _copies(F.col("seed")))

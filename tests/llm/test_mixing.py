@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe.llm import mixing, queries, queries_sql
 from tests.llm.support import documents, given_table, odd_rows, split_words, with_clashing_columns
@@ -45,6 +46,28 @@ def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark,
     assert Counter(row.doc_id for row in mixed.collect()) == Counter({row.doc_id: row.copies for row in plan})
 
 
+def test_small_sources_of_uneven_documents_come_near_their_targets(spark):
+    docs = spark.range(1200).selectExpr(
+        "id AS doc_id", "repeat('w ', int(pow(2, id % 11))) AS text", "string(id % 30) AS source"
+    )
+
+    def misses(seeds):
+        per_source = mixing.plan_mix(docs, CYCLE, seeds=seeds).groupBy("source")
+        return dict(per_source.agg(F.expr("abs(sum(size * copies) / max(target) - 1)")).collect())
+
+    single, nearest = misses(mixing.SEEDS[:1]), misses(mixing.SEEDS)
+    assert all(nearest[source] <= miss for source, miss in single.items())
+    assert max(nearest.values()) < 0.1 < max(single.values())
+
+
+def test_the_chance_of_one_more_copy_is_the_fraction_whatever_the_size(spark):
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id", "repeat('w ', if(id % 2 = 0, 1, 30)) AS text", "'a' AS source"
+    )
+    copies = dict(mixing.plan_mix(docs, CYCLE, share=1.3).groupBy("size").avg("copies").collect())
+    assert copies == pytest.approx({1: 1.3, 30: 1.3}, abs=0.02)
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (1, "w " * 500_000)]
     rows = [(*row, [None, "", "b"][place % 3]) for place, row in enumerate(rows)]
