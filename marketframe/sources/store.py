@@ -196,6 +196,9 @@ class Table:
         rows = rows.withColumns(omitted).selectExpr(*self.spec.schema.names).to(self.spec.schema)
         rows = rows.withColumns({name: F.expr(sql) for name, sql in self.spec.periods.items()})
         partitions = [*self.spec.partition_by, *self.spec.periods]
+        if self.spec.periods and mode != "replace":
+            # Otherwise every task leaves a small file in every period. Spark splits the large periods again.
+            rows = rows.hint("rebalance", *partitions)
         if self.spec.key:
             # Sorted files let Parquet statistics skip most of a table when few keys are wanted.
             rows = rows.sortWithinPartitions(*dict.fromkeys([*partitions, *self.spec.key]))

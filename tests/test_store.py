@@ -125,3 +125,15 @@ def test_publishing_again_replaces_the_result(store, named):
 def test_a_load_id_cannot_leave_the_table_folder(store, named):
     with pytest.raises(ValueError, match="load id"):
         store.symbols.append(named(a="x"), "../elsewhere")
+
+
+def test_a_small_append_from_many_tasks_leaves_one_file_per_year(spark, store):
+    bars = spark.range(730, numPartitions=4).selectExpr(
+        "'kospi' AS market",
+        "string(id % 5) AS code",
+        "date_add(DATE '2021-01-01', int(id * 7 % 730)) AS trade_date",
+        *(f"id AS {name}" for name in schemas.BAR_NUMBERS),
+    )
+    store.bars.append(bars)
+    assert len(store.bars.read().inputFiles()) == 2
+    assert store.bars.read().count() == 730
