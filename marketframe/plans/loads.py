@@ -211,7 +211,6 @@ def _load_worklist(store: Store, night: str, due: DataFrame, feed_rows: DataFram
         # The recorded dates of the symbols that were not due may lag, but are not this night's to mend.
         coverage = catalog.bar_coverage(store.bars.read(symbol_filter(due)))
         set_coverage(store, feed.of_known_symbols(coverage, due))
-    return _night_report(store, night, due)
 
 
 def _night_report(store: Store, night: str, due: DataFrame) -> DataFrame:
