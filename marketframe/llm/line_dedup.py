@@ -1,8 +1,8 @@
 """Remove blocks of lines that the corpus repeats, such as menus, footers and licence notices.
 
-Texts are cut into chunks where a rolling hash over the line hashes has a local minimum. A cut
-depends only on the lines around it, so a repeated block is cut alike wherever it stands. Chunk
-hashes find the suspects, and only their bytes are shuffled and compared. Only built-in Spark
+A window rolls over each text's worded lines, and each of its positions is a chunk. Chunks overlap and
+depend only on their own lines, so they cover a repeated block from edge to edge wherever it stands.
+Chunk hashes find the suspects, and only their bytes are shuffled and compared. Only built-in Spark
 functions are used.
 """
 
@@ -19,9 +19,10 @@ _PLACE = [*DOC_KEY, "first_line"]
 def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     """``docs`` with repeated chunks cut out of ``text``, and with ``n_lines`` and ``n_removed_lines``.
 
-    A chunk goes if it has two or more lines with a word and the same bytes form a chunk of a document
-    with a smaller ``doc_id`` (null ids last), or an earlier chunk of its own. All else stays byte for
-    byte, single repeated lines included. ``window`` is the number of lines in the rolling hash.
+    A block of ``window`` or more worded lines goes whole if the same bytes stand in a document with a
+    smaller ``doc_id`` (null ids last), or wholly before it in its own. The run of wordless lines on
+    either side goes with it if all of that run repeats too. All else stays byte for byte, single
+    repeated lines included.
 
     Every row is returned. A null text stays null and has no lines; a text that loses all its lines
     becomes empty. Rows with equal id and text are one document and get the same result. Input
@@ -35,7 +36,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
         "row",
         F.expr(f"if(chunks IS NULL, row.text, array_join({remaining}, '\\n')) AS text"),
         F.expr("bigint(coalesce(array_size(lines), 0)) AS n_lines"),
-        F.expr("coalesce(aggregate(chunks, 0L, (n, c) -> n + c.n_lines), 0L) AS n_removed_lines"),
+        F.expr(f"bigint(coalesce(array_size(array_distinct({removed})), 0)) AS n_removed_lines"),
     )
     return unpacked(cleaned, "text", "n_lines", "n_removed_lines")
 
@@ -54,46 +55,50 @@ def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
         "chunk-bytes",
     )
     firsts = chunks.groupBy("chunk").agg(F.min(F.struct(*_PLACE)).alias("first_place"))
+    # A chunk that overlaps its own first occurrence is no repeat of it.
+    latest_original = F.struct(*DOC_KEY, F.expr("first_line - n_lines AS first_line"))
     return (
         _join_summary(chunks, firsts, "chunk")
-        .where(F.struct(*_PLACE) != F.col("first_place"))
+        .where(F.col("first_place") <= latest_original)
         .select(*_PLACE, "n_lines")
     )
 
 
 def line_chunks(keyed: DataFrame, window: int = 2) -> DataFrame:
-    """The place, ``n_lines`` and ``chunk_hash`` of each chunk that has two or more lines with a word.
+    """The place, ``n_lines`` and ``chunk_hash`` of every stretch of ``window`` consecutive worded lines.
 
-    Two minima are never neighbours, and none counts beside a text's first or last line, so every
-    chunk of a text with several lines has at least two. The average is three.
+    A chunk includes the wordless lines between those. Where wordless lines stand before or after it,
+    it is listed once more with them.
     """
-    # The cyclic polynomial hash of the ``window`` lines that end at line i.
-    rolling = " ^ ".join(_rotated(f"coalesce(get(hashes, i - {back}), 0L)", back) for back in range(window))
-    is_cut = "i BETWEEN 2 AND size(lines) - 2 AND rolling[i] < least(rolling[i - 1], rolling[i + 1])"
-    cuts = f"filter(sequence(0, size(lines)), i -> i = 0 OR i = size(lines) OR ({is_cut}))"
-    chunks = """transform(slice(cuts, 2, size(cuts)), (end, i) ->
-        struct(cuts[i] AS first_line, slice(lines, cuts[i] + 1, end - cuts[i]) AS lines))"""
+    if window < 1:
+        raise ValueError(f"a chunk needs at least one line, but window is {window}")
+    line_nos = F.transform("lines", lambda line, i: F.when(line.rlike(WORD), i))
+    first, last = "worded[i]", f"worded[i + {window - 1}]"
+    before, after = "coalesce(get(worded, i - 1), -1)", f"coalesce(get(worded, i + {window}), size(hashes))"
+    variants = ", ".join(
+        f"struct({start} AS first_line, {end} - ({start}) AS n_lines)"
+        for start, end in [(first, f"{last} + 1"), (f"{before} + 1", f"{last} + 1"), (first, after)]
+    )
+    spans = f"transform(sequence(0, size(worded) - {window}), i -> array_distinct(array({variants})))"
+    chunk_hash = "xxhash64(slice(hashes, s.first_line + 1, s.n_lines)) AS chunk_hash"
+    chunks = f"transform(flatten({spans}), s -> struct(s.first_line, s.n_lines, {chunk_hash}))"
     return (
         keyed.select(*DOC_KEY, F.split("text", "\n").alias("lines"))
-        .selectExpr("*", "transform(lines, line -> xxhash64(line)) AS hashes")
-        .selectExpr("*", f"transform(hashes, (hash, i) -> {rolling}) AS rolling")
-        .selectExpr("*", f"{cuts} AS cuts")
-        .selectExpr(*DOC_KEY, f"inline({chunks})")
-        .where(F.size(F.filter("lines", lambda line: line.rlike(WORD))) >= 2)
-        .selectExpr(*_PLACE, "size(lines) AS n_lines", "xxhash64(lines) AS chunk_hash")
+        .select(
+            *DOC_KEY,
+            F.expr("transform(lines, line -> xxhash64(line)) AS hashes"),
+            F.array_compact(line_nos).alias("worded"),
+        )
+        .selectExpr(*DOC_KEY, f"inline(if(size(worded) < {window}, NULL, {chunks}))")
     )
 
 
-def _rotated(value: str, bits: int) -> str:
-    return f"(shiftleft({value}, {bits}) | shiftrightunsigned({value}, {64 - bits}))"
-
-
 def _join_summary(chunks: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Salt the hottest keys. Writing ``summary`` first lets adaptive execution split the lesser ones."""
     return salted_join(chunks, write_step(summary, "chunk-summary"), [key], _PLACE)
 
 
 def _per_document(chunks: DataFrame, name: str) -> DataFrame:
-    """One written row per document with its ``chunks``, of which it has fewer than lines."""
+    """One written row per document with its ``chunks``, of which it has at most three per worded line."""
     spans = F.collect_set(F.struct("first_line", "n_lines")).alias("chunks")
     return write_step(chunks.groupBy(*DOC_KEY).agg(spans), name)

@@ -1,12 +1,12 @@
 """Line dedup against a walk through the documents in order."""
 
 import math
+import random
 from collections import Counter
-from itertools import pairwise
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from marketframe.llm import line_dedup, queries
 from tests.llm.support import documents, given_rows, odd_rows, prose, split_words, with_clashing_columns
@@ -16,20 +16,21 @@ RESULT = ["doc_id", "text", "n_lines", "n_removed_lines"]
 
 
 def plain_chunks(lines):
-    hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
-    rolling = [(now ^ (before << 1 | before >> 63) ^ 2**63) % 2**64 for before, now in pairwise([0, *hashes])]
-    cuts = [i for i in range(2, len(lines) - 1) if rolling[i] < min(rolling[i - 1], rolling[i + 1])]
-    return [tuple(lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])]
+    worded = [-1, *(i for i, line in enumerate(lines) if split_words(line)), len(lines)]
+    for before, first, last, after in zip(worded, worded[1:], worded[2:], worded[3:]):
+        yield from {(first, last + 1), (before + 1, last + 1), (first, after)}
 
 
 def plain_dedup(rows):
-    seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: math.inf if row[0] is None else row[0]):
-        lines, kept = [] if text is None else text.split("\n"), []
-        for chunk in plain_chunks(lines):
-            if chunk not in seen or sum(bool(split_words(line)) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
+    firsts, results = {}, {}
+    for row in sorted(set(rows), key=lambda row: math.inf if row[0] is None else row[0]):
+        doc_id, text = row
+        lines, removed = [] if text is None else text.split("\n"), set()
+        for start, end in plain_chunks(lines):
+            first_row, first_end = firsts.setdefault(tuple(lines[start:end]), (row, end))
+            if first_row is not row or first_end <= start:
+                removed.update(range(start, end))
+        kept = [line for i, line in enumerate(lines) if i not in removed]
         results[doc_id, text] = (doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept))
     return Counter(results[row] for row in rows)
 
@@ -48,7 +49,46 @@ def test_a_shared_block_goes_wherever_it_stands_and_own_lines_stay(spark):
     rows = [(doc_id, "\n".join(lines[:-2] + block + lines[-2:])) for doc_id, lines in own.items()]
     for row in line_dedup.remove_repeated_chunks(documents(spark, rows)).collect():
         assert [line for line in row.text.split("\n") if line not in block] == own[row.doc_id]
-        assert row.n_removed_lines == 0 if row.doc_id == 1 else row.n_removed_lines >= 30
+        assert row.n_removed_lines == (0 if row.doc_id == 1 else 40)
+
+
+@pytest.mark.parametrize("size", range(2, 7))
+def test_a_short_block_between_differing_lines_goes_whole(spark, size):
+    block, own = lines_of(99, size), {n: lines_of(n, 6) for n in range(1, 22)}
+    rows = [(n, "\n".join(lines[: n % 7] + block + lines[n % 7 :])) for n, lines in own.items()]
+    expected = [(*rows[0], 6 + size, 0), *((n, "\n".join(own[n]), 6 + size, size) for n in range(2, 22))]
+    assert bag(line_dedup.remove_repeated_chunks(documents(spark, rows)).select(RESULT)) == Counter(expected)
+
+
+@pytest.mark.parametrize("window", [2, 3])
+def test_exactly_the_blocks_of_any_length_that_stood_before_go(spark, window):
+    draw, seen, rows, expected = random.Random(window), set(), [], Counter()
+    for doc_id in range(60):
+        lines, removed = draw.choices("abcdefghijkl", k=draw.randrange(1, 16)), set()
+        for start in range(len(lines) + 1):
+            seen.update(tuple(lines[earlier:start]) for earlier in range(start))
+            for end in range(start + window, len(lines) + 1):
+                if tuple(lines[start:end]) in seen:
+                    removed.update(range(start, end))
+        kept = [line for i, line in enumerate(lines) if i not in removed]
+        rows.append((doc_id, "\n".join(lines)))
+        expected[doc_id, "\n".join(kept), len(lines), len(removed)] = 1
+    assert bag(line_dedup.remove_repeated_chunks(documents(spark, rows), window).select(RESULT)) == expected
+
+
+def test_wordless_lines_and_runs_of_one_line(spark):
+    cases = [
+        ("\na\n \nb\n", "\na\n \nb\n"),
+        ("\na\n \nb\n", ""),
+        ("c\na\n \nb\n\t\nd", "c\n\t\nd"),
+        ("\na\n \ne\n", "\na\n \ne\n"),
+        ("a\nb", "a\nb"),
+        ("x\nx\nx", "x\nx\nx"),
+        ("y\ny\ny\ny\ny", "y\ny"),
+    ]
+    texts, expected = zip(*cases)
+    cleaned = line_dedup.remove_repeated_chunks(documents(spark, list(enumerate(texts))))
+    assert bag(cleaned.select("doc_id", "text")) == Counter(enumerate(expected))
 
 
 def test_bytes_decide_even_if_all_hashes_collide(spark, as_on_a_large_cluster):
