@@ -3,7 +3,7 @@
 Tokens are words with A-Z in lower case, and one end per text. All of them are counted exactly, in a
 table that is joined and never collected. The most frequent get their own place in the model. The
 others share one class, within which the counts decide, so the probabilities of all known tokens and
-one unknown sum to 1.
+one unknown sum to 1. As context, every word counts as itself, however rare.
 
 Training makes one pass over all texts, in a few steps. In each, tasks run gradient descent on their
 own shards from the same weights, and their updates are averaged in a tree of shuffles.
@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh32_intdigest
 
 from marketframe.llm.arrays import flat_bytes, list_lengths, sums_of, text_portions, to_binaries, to_lists
 from marketframe.llm.frames import ARROW_BATCH_BYTES, doc_key, for_python, text_or_empty, write_step
@@ -35,6 +36,8 @@ UPDATE_BLOCKS = 32
 FAN_IN = 64
 
 _END_WORD = ""
+# Set in every id that is a hash, so that none equals a rank.
+_HASHED = np.uint32(2**31)
 _UPDATE = "shard long, block_no long, steps binary, visits binary"
 _SCORES = "n_tokens long, n_known long, log_counts double, gain double, rare_words array<string>"
 
@@ -73,13 +76,13 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every whole ``text`` of ``docs``; a null text is empty.
 
-    The model tells ``n_words`` frequent words apart and has ``2 ** hash_bits`` rows of weights. A task
+    The model has leaves for ``n_words`` frequent words and ``2 ** hash_bits`` rows of weights. A task
     trains on about ``shard_tokens`` at most. Shards and their order follow from hashes, so the model
     does not depend on how ``docs`` is partitioned. Rows with equal id and text all add to the counts,
     but are one example for the gradient.
     """
     if not 0 <= n_words <= 2**16 - 2:
-        raise ValueError("the ids of n_words, the end and the rare words must fit 16 bits")
+        raise ValueError("the leaves of n_words, the end and the rare words must fit 16 bits")
     texts = for_python(docs.select(F.xxhash64(*doc_key()).alias("draw"), text_or_empty()))
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
     counts = write_step(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "token-counts")
@@ -192,6 +195,14 @@ def _ranks(tokens: pa.ListArray, words: pa.Array) -> np.ndarray:
     return pc.index_in(tokens.flatten(), words).fill_null(len(words)).to_numpy()
 
 
+def _ids(tokens: pa.ListArray, ranks: np.ndarray, rare_id: int) -> np.ndarray:
+    """Each token's rank if it has its own leaf, and otherwise a hash of its bytes."""
+    ids, shares_leaf = ranks.astype(np.uint32), ranks >= rare_id
+    words = tokens.flatten().filter(shares_leaf).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    ids[shares_leaf] = np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words)) | _HASHED
+    return ids
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, ARROW_BATCH_BYTES):
         yield pa.record_batch(_tokenize(batch["text"]).flatten().value_counts().flatten(), ["word", "count"])
@@ -200,7 +211,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, ARROW_BATCH_BYTES):
         tokens = _tokenize(batch["text"])
-        ids = _ranks(tokens, vocabulary.words[: vocabulary.rare_id]).astype(np.uint16)
+        ids = _ids(tokens, _ranks(tokens, vocabulary.words[: vocabulary.rare_id]), vocabulary.rare_id)
         yield pa.record_batch({"draw": batch["draw"], "ids": to_binaries(ids, list_lengths(tokens))})
 
 
@@ -211,7 +222,7 @@ def _train(
     for batch in batches:
         for shard, texts in zip(batch["shard"].to_pylist(), batch["texts"], strict=True):
             own_weights, own_visits = weights.copy(), visits.copy()
-            descend(tree, own_weights, own_visits, flat_bytes(texts.values).view(np.uint16))
+            descend(tree, own_weights, own_visits, flat_bytes(texts.values).view(np.uint32))
             yield _update(shard, block_nos, own_weights - weights, own_visits - visits)
 
 
@@ -222,8 +233,7 @@ def _score(
     for batch in text_portions(batches, ARROW_BATCH_BYTES):
         tokens = _tokenize(batch["text"])
         ranks, lengths = _ranks(tokens, vocabulary.words), list_lengths(tokens)
-        ids = np.minimum(ranks, vocabulary.rare_id).astype(np.uint16)
-        gains = context_gains(vocabulary.tree, weights, ids)
+        gains = context_gains(vocabulary.tree, weights, _ids(tokens, ranks, vocabulary.rare_id))
         is_rare = ranks == len(vocabulary.words)
         yield pa.record_batch(
             {

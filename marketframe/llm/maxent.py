@@ -6,6 +6,9 @@ The hash of each n-gram or skip feature of the context names one of the class's
 those branches (Mikolov et al., "Strategies for Training Large Scale Neural Network Language Models",
 2011). With all weights 0, the model is the unigram model.
 
+A token is a 32-bit id. All ids from the tree's last leaf on are predicted as that leaf, but each is a
+context of its own.
+
 Choices are worked through class by class, so that the weights in use stay in the processor's cache.
 """
 
@@ -23,7 +26,7 @@ from marketframe.llm.arrays import offsets_of, ranges
 # The id of the token that ends a text, which is also the context before a text's first word.
 END = 0
 BRANCHES = 8
-# Each feature is the tokens so many places back, four at most: a bigram, a skip-bigram and a trigram.
+# Each feature is the tokens so many places back, two at most: a bigram, a skip-bigram and a trigram.
 FEATURES = ((1,), (2,), (1, 2))
 
 LEARNING_RATE = 0.7
@@ -36,8 +39,9 @@ BATCH_CHOICES = 8192
 _TOKENS_AT_ONCE = 2**18
 _MAX_LOGIT = 20.0
 _SQUARINGS = 9
-_FEATURE_MASKS = np.uint64([[sum(0xFFFF << 16 * (back - 1) for back in feature)] for feature in FEATURES])
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FEATURE_MASKS = np.uint64([[sum(0xFFFFFFFF << 32 * (back - 1) for back in feature)] for feature in FEATURES])
+# Each half spreads one id of a context evenly: they are the fractions of the golden ratio and of root 2.
+_MULTIPLIER = np.uint64(0x9E3779B9_6A09E667)
 
 
 class ClassTree(NamedTuple):
@@ -155,8 +159,9 @@ def _exponential(logits: np.ndarray) -> np.ndarray:
 
 def _steps_by_class(tree: ClassTree, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of positions in ``tokens``, each with one step of its token's path."""
-    lengths = tree.path_lengths.take(tokens)
-    steps = ranges(tree.path_starts.take(tokens), lengths).astype(np.int32)
+    leaves = np.minimum(tokens, len(tree.path_lengths) - 1)
+    lengths = tree.path_lengths.take(leaves)
+    steps = ranges(tree.path_starts.take(leaves), lengths).astype(np.int32)
     positions = np.repeat(np.arange(len(tokens), dtype=np.int32), lengths)
     order = np.argsort(tree.classes.take(steps), kind="stable")
     for batch in np.split(order, range(BATCH_CHOICES, len(order), BATCH_CHOICES)):
@@ -164,10 +169,10 @@ def _steps_by_class(tree: ClassTree, tokens: np.ndarray) -> Iterator[tuple[np.nd
 
 
 def _contexts(tokens: np.ndarray) -> np.ndarray:
-    """The ids before each token, 16 bits each from the nearest up. Before a text's start, all are ``END``."""
+    """The ids before each token, 32 bits each from the nearest up. Before a text's start, all are ``END``."""
     contexts = np.zeros(len(tokens), np.uint64)
     for _ in range(max(map(max, FEATURES))):
-        contexts[1:] = contexts[:-1] << np.uint64(16)
+        contexts[1:] = contexts[:-1] << np.uint64(32)
         contexts[1:] |= tokens[:-1]
         contexts[1:][tokens[:-1] == END] = END
     return contexts

@@ -73,6 +73,16 @@ def test_shards_learn_word_order_from_adjacent_and_skipped_words(spark, gap):
     assert ordered.perplexity < 8 and shuffled.perplexity > 40
 
 
+def test_words_that_share_a_leaf_are_told_apart_as_context(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SENT_WORDS", 25)
+    docs = documents(spark, [(n, f"cue{n % 40} answer{n % 4}") for n in range(4000)])
+    model = fit_language_model(docs, n_words=4, hash_bits=14, n_steps=1)
+    unseen = [(40 * shift + n, f"cue{(n + shift) % 40} answer{n % 4}") for shift in (0, 1) for n in range(40)]
+    scored = score_documents(documents(spark, unseen), model).orderBy("doc_id").collect()
+    after_own_cue, after_other_cue = np.reshape([row.score for row in scored], (2, 40))
+    assert min(after_own_cue - after_other_cue) > 0.5
+
+
 def test_odd_rows_and_words_beyond_the_vocabulary(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SENT_WORDS", 500)
     training = [*odd_rows(), (1, prose(1, 400_000)), (2, "x" * 100_000)]
