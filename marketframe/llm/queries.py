@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm import (
     bpe,
+    exact_search,
     host_rules,
     language_model,
     line_dedup,
@@ -117,6 +118,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 exactly highest products, in 256ths, of every vector whose id is divisible by 50."""
+    vectors = exact_search.quantize(read_table(spark, data_dir, "embeddings"), scale=256)
+    table = exact_search.build_pivot_table(vectors)
+    return exact_search.top_inner_products(table, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def fit_quality_model(spark: SparkSession, data_dir: str) -> ByteCnn:
     """The quality classifier of a data folder, learned from the labels outside ``QUALITY_FOLD``."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_FOLD))

@@ -9,6 +9,7 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
     "embeddings": "vec_id long, embedding array<double>, label int",
     "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 

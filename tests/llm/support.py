@@ -18,6 +18,7 @@ from tests.support import data_folder
 CLASHING_NAMES = (
     "row row_no id_key text_key count salt score size copies rate draw words lines chunks spans ids digest"
     " fingerprint leader mask path host verdict kept n_lines n_tokens source_key col odd.name"
+    " place n_turns depth node parent content stretch cost audit cell distances rank query_id"
 ).split()
 
 ODD_TEXTS = [
