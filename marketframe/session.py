@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2**22
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -21,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression slows plan building down several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A Python task holds each batch several times over, outside the JVM's heap.
+    ARROW_BATCH_LIMIT: str(ARROW_BATCH_BYTES),
 }
 
 
