@@ -1,11 +1,14 @@
 """DataFrame helpers that the corpus operators share."""
 
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.session import write_scratch
+from marketframe.session import ARROW_BATCH_BYTES, ARROW_BATCH_LIMIT, write_scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -13,10 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 DOC_KEY = ["id_key", "text_key"]
 NULL_ID_KEY = 2**63 - 1
 
-ARROW_BATCH_BYTES = 2**22
-
-_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_settings = Lock()
 
 
 def text_or_empty() -> Column:
@@ -81,12 +82,12 @@ def spread(rows: DataFrame, *order: str) -> DataFrame:
 def for_python(rows: DataFrame, *order: str) -> DataFrame:
     """``spread`` rows with whole texts for Python tasks.
 
-    Unless the session limits the bytes of an Arrow batch, it does from now on. A task holds each batch
-    several times over, outside the JVM's heap, and by default that takes hundreds of megabytes.
+    A task holds each Arrow batch several times over, outside the JVM's heap, and by default that takes
+    hundreds of megabytes. ``build_session`` limits their size; a session without any limit gets that one.
     """
     settings = rows.sparkSession.conf
-    if settings.get(_ARROW_BATCH_LIMIT, None) is None:
-        settings.set(_ARROW_BATCH_LIMIT, str(ARROW_BATCH_BYTES))
+    if settings.get(ARROW_BATCH_LIMIT, None) is None:
+        settings.set(ARROW_BATCH_LIMIT, str(ARROW_BATCH_BYTES))
     return spread(rows, *order)
 
 
@@ -95,10 +96,19 @@ def write_step(rows: DataFrame, name: str) -> DataFrame:
 
     A job then needs the disk of its largest step, not of all its steps together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _cleaning_shuffles(rows.sparkSession):
         return write_scratch(rows, name)
+
+
+@contextmanager
+def _cleaning_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only the thread that turns the setting on turns it off, so it always ends as the caller had it."""
+    with _changing_settings:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            with _changing_settings:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
