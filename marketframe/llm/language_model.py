@@ -1,59 +1,61 @@
 """Score documents by how likely a hashed maximum-entropy language model finds them.
 
 Tokens are words with A-Z in lower case, and one end per text. All of them are counted exactly, in a
-table that is joined and never collected. The most frequent get their own place in the model. The
-others share one class, within which the counts decide, so the probabilities of all known tokens and
-one unknown sum to 1. As context, every word counts as itself, however rare.
+table that is never collected, and every one has a path of classes that the context predicts. The upper
+tree, which all tasks get, ends in the frequent words and in classes of the others; ``rare_words``
+goes on from there. Each such class also keeps a little mass for an unknown word.
 
-Training makes one pass over all texts, in a few steps. In each, tasks run gradient descent on their
-own shards from the same weights, and their updates are averaged in a tree of shuffles.
+The upper tree is trained in one pass over all texts, in a few steps. In each, tasks run gradient descent
+on their own shards from the same weights, and their updates are averaged in a tree of shuffles.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from xxhash import xxh32_intdigest
+from xxhash import xxh64_intdigest
 
 from marketframe.llm.arrays import flat_bytes, list_lengths, sums_of, text_portions, to_binaries, to_lists
 from marketframe.llm.frames import ARROW_BATCH_BYTES, doc_key, for_python, text_or_empty, write_step
-from marketframe.llm.maxent import BRANCHES, ClassTree, class_tree, context_gains, descend
+from marketframe.llm.maxent import BRANCHES, ClassTree, class_tree, context_gains, contexts_of, descend
+from marketframe.llm.rare_words import CLASS_BITS, SMOOTHING, class_of, fit_classes, score_in_classes
 
-# Added to the count of every token, the unknown one included.
-SMOOTHING = 0.5
-# The tasks get the counts of this many frequent words, each up to this long. Other words are joined.
-SENT_WORDS = 2**17
-MAX_WORD_BYTES = 64
+# Beyond this many classes of rare words, the classes grow instead. This bounds the upper tree.
+MAX_CLASSES = 2**20
 # An update travels in this many blocks, and one task averages a block from up to FAN_IN updates.
-UPDATE_BLOCKS = 32
+UPDATE_BLOCKS = 64
 FAN_IN = 64
 
 _END_WORD = ""
-# Set in every id that is a hash, so that none equals a rank.
-_HASHED = np.uint32(2**31)
+# The seed of Spark's own xxhash64, by which a word is known as its key.
+_KEY_SEED = 42
+# Set in every id that is a hash, so that none equals the leaf of a frequent word.
+_HASHED = np.uint32(CLASS_BITS + 1)
 _UPDATE = "shard long, block_no long, steps binary, visits binary"
-_SCORES = "n_tokens long, n_known long, log_counts double, gain double, rare_words array<string>"
+_RARE = "rare array<struct<key long, context long>>"
+_SCORES = f"n_tokens long, n_known long, log_counts double, gain double, {_RARE}"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The end and then the most frequent words, with their counts. ``tree`` tells the first ones apart."""
+    """The ``keys`` and ``counts`` of the end and the frequent words; ``tree`` ends in those and the classes."""
 
-    words: pa.Array
+    keys: pa.Array
     counts: np.ndarray
+    n_classes: int
     tree: ClassTree
 
-    @property
-    def rare_id(self) -> int:
-        """The last leaf of ``tree``, which stands for all words from that rank on."""
-        return len(self.tree.path_lengths) - 1
+    def leaves(self, ids: np.ndarray) -> np.ndarray:
+        """The leaf of each token: its own, or that of its class."""
+        return np.where(ids < _HASHED, ids, len(self.keys) + (ids - _HASHED) % np.uint32(self.n_classes))
 
 
 @dataclass(frozen=True)
@@ -65,46 +67,37 @@ class LanguageModel:
     n_distinct: int
     vocabulary: Vocabulary
     weights: np.ndarray
+    classes: DataFrame
+    class_tokens: int
 
 
 def fit_language_model(
     docs: DataFrame,
-    n_words: int = 2**14,
-    hash_bits: int = 19,
-    n_steps: int = 3,
+    n_frequent: int = 2**17,
+    hash_bits: int = 20,
+    n_steps: int | None = None,
     shard_tokens: int = 3_000_000,
+    class_tokens: int = 2**19,
 ) -> LanguageModel:
-    """Learn from every whole ``text`` of ``docs``; a null text is empty.
+    """Learn from every whole ``text`` of ``docs``, however long; a null text is empty.
 
-    The model has leaves for ``n_words`` frequent words and ``2 ** hash_bits`` rows of weights. A task
-    trains on about ``shard_tokens`` at most. Shards and their order follow from hashes, so the model
-    does not depend on how ``docs`` is partitioned. Rows with equal id and text all add to the counts,
-    but are one example for the gradient.
+    The upper tree holds at most ``n_frequent`` words and about ``2 ** hash_bits`` rows of weights. A task
+    trains it on about ``shard_tokens`` at most, and by default takes one more step whenever the corpus
+    quadruples. A class of the other words has about ``class_tokens`` tokens. Shards and their order follow
+    from hashes, so the model does not depend on how ``docs`` is partitioned. Rows with equal id and text
+    all add to the counts, but are one example for the upper tree.
     """
-    if not 0 <= n_words <= 2**16 - 2:
-        raise ValueError("the leaves of n_words, the end and the rare words must fit 16 bits")
     texts = for_python(docs.select(F.xxhash64(*doc_key()).alias("draw"), text_or_empty()))
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
     counts = write_step(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "token-counts")
     n_tokens, n_distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    vocabulary = _vocabulary(counts, n_tokens, n_distinct, n_words, 2**hash_bits)
+    vocabulary, rare = _split_vocabulary(counts, n_tokens, n_frequent, 2**hash_bits, class_tokens)
 
-    weights, visits = np.zeros((2**hash_bits, BRANCHES), np.float32), np.zeros(2**hash_bits, np.float32)
-    n_shards = max(1, math.ceil(n_tokens / n_steps / shard_tokens))
-    for step in range(n_steps):
-        shards = (
-            texts.where(F.pmod("draw", n_steps) == step)
-            .mapInArrow(partial(_encode, vocabulary), "draw long, ids binary")
-            .groupBy(F.pmod(F.xxhash64("draw"), n_shards).alias("shard"))
-            .agg(F.expr("sort_array(collect_set(struct(draw, ids))).ids AS texts"))
-            .repartitionById(n_shards, F.col("shard").cast("int"))
-        )
-        updates = shards.mapInArrow(partial(_train, vocabulary.tree, weights, visits), _UPDATE)
-        mean = _average(updates, n_shards).toArrow().sort_by("block_no")
-        if mean.num_rows:
-            weights = weights + _numbers(mean, "steps", np.float16).reshape(weights.shape)
-            visits = visits + _numbers(mean, "visits", np.float32) / n_shards
-    return LanguageModel(counts, n_tokens, n_distinct, vocabulary, weights)
+    encoded = write_step(texts.mapInArrow(partial(_encode, vocabulary), f"draw long, ids binary, {_RARE}"), "ids")
+    n_steps = n_steps or max(3, math.ceil(math.log(n_tokens / shard_tokens + 1, 4)))
+    weights = _fit_upper_tree(encoded, vocabulary, n_steps, max(1, math.ceil(n_tokens / n_steps / shard_tokens)))
+    classes = fit_classes(rare, encoded.select(F.inline("rare")), vocabulary.n_classes)
+    return LanguageModel(counts, n_tokens, n_distinct, vocabulary, weights, classes, class_tokens)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -114,44 +107,69 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``perplexity`` the model's per token. A null or empty text is just the end token. A model that
     learned from nothing knows only the unknown token, and scores 0. Other columns are ignored.
     """
-    texts = for_python(docs.select("doc_id", text_or_empty()))
+    texts, n_classes = for_python(docs.select("doc_id", text_or_empty())), model.vocabulary.n_classes
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
     scored = texts.mapInArrow(partial(_score, model.vocabulary, model.weights), schema)
     scored = write_step(scored.withColumn("row_no", F.monotonically_increasing_id()), "model-scores")
-    # The tasks scored each rare word as unknown. Those that the counts know get the difference here.
-    rare = (
-        scored.select("row_no", F.explode("rare_words").alias("word"))
-        .join(model.counts.hint("shuffle_hash"), "word")
-        .groupBy("row_no")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("log_rare"))
-    )
-    log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
-    base_score = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0)) - F.col("n_tokens") * log_total
+    # The tasks scored each rare word as the unknown one of its class. Known words get the difference here.
+    examples = scored.select("row_no", F.inline("rare"))
+    rare = score_in_classes(model.classes, examples, n_classes, 2 * model.class_tokens)
+
+    def normalized(n_unknown: int) -> Column:
+        log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + n_unknown))
+        return F.expr("log_counts + coalesce(log_rare, 0)") - F.col("n_tokens") * log_total
+
     return (
         scored.join(rare, "row_no", "left")
         .select(
             "doc_id",
             "n_tokens",
             F.expr("n_known + coalesce(n_rare, 0) AS n_known"),
-            base_score.alias("base_score"),
-            F.least(base_score + F.col("gain"), F.lit(0.0)).alias("score"),
+            normalized(1).alias("base_score"),
+            F.least(normalized(n_classes) + F.expr("gain + coalesce(rare_gain, 0)"), F.lit(0.0)).alias("score"),
         )
         .withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
     )
 
 
-def _vocabulary(counts: DataFrame, n_tokens: int, n_distinct: int, n_words: int, n_rows: int) -> Vocabulary:
-    by_rank = [F.col("word") != _END_WORD, F.desc("count"), "word"]
+def _split_vocabulary(
+    counts: DataFrame, n_tokens: int, n_frequent: int, n_rows: int, class_tokens: int
+) -> tuple[Vocabulary, DataFrame]:
+    """The upper tree, and the words that it leaves to the classes. Words that end alike stand together."""
+    words = counts.selectExpr("xxhash64(word) AS key", "count", "binary(reverse(right(word, 6))) AS ending")
+    is_end = F.length("ending") == 0
     # Few words can be this frequent, which bounds what the tasks hand to the final ranking.
-    contends = (F.col("count") >= n_tokens / (128 * SENT_WORDS)) | (F.col("word") == _END_WORD)
-    frequent = counts.where(contends & (F.octet_length("word") <= MAX_WORD_BYTES))
-    frequent = frequent.orderBy(*by_rank).limit(SENT_WORDS)
-    found = write_step(frequent, "vocabulary").orderBy(*by_rank).toArrow().to_pydict()
-    words, own_counts = found["word"] or [_END_WORD], np.array(found["count"] or [0])
-    masses = own_counts[: n_words + 1] + SMOOTHING
-    other_mass = max(n_tokens + SMOOTHING * (n_distinct + 1) - masses.sum(), SMOOTHING)
-    tree = class_tree(np.append(masses, other_mass), n_rows)
-    return Vocabulary(pa.array(words), np.append(own_counts, 0), tree)
+    contenders = words.where(is_end | (F.col("count") >= n_tokens / (128 * n_frequent)))
+    frequent = write_step(contenders.orderBy(~is_end, F.desc("count"), "key").limit(n_frequent), "vocabulary")
+    found = frequent.toArrow().sort_by([("ending", "ascending"), ("key", "ascending")])
+    keys = found["key"].combine_chunks() if found.num_rows else pa.array(_keys(pa.array([_END_WORD])))
+    own_counts = np.resize(found["count"].to_numpy(), len(keys))
+
+    rare = words.join(F.broadcast(frequent.select("key")), "key", "left_anti")
+    n_classes = min(max(1, math.ceil((n_tokens - own_counts.sum()) / class_tokens)), MAX_CLASSES)
+    filled = rare.groupBy(class_of("key", n_classes)).agg(F.sum(F.col("count") + SMOOTHING)).toArrow()
+    class_masses = np.bincount(filled[0].to_numpy(), filled[1].to_numpy(), n_classes)
+    tree = class_tree(np.append(own_counts, class_masses) + SMOOTHING, n_rows)
+    return Vocabulary(keys, own_counts, n_classes, tree), rare
+
+
+def _fit_upper_tree(encoded: DataFrame, vocabulary: Vocabulary, n_steps: int, n_shards: int) -> np.ndarray:
+    """The weights of the upper tree, which travel in half precision."""
+    n_rows = UPDATE_BLOCKS * math.ceil(vocabulary.tree.size / UPDATE_BLOCKS)
+    weights, visits = np.zeros((n_rows, BRANCHES), np.float16), np.zeros(n_rows, np.float32)
+    for step in range(n_steps):
+        shards = (
+            encoded.where(F.pmod("draw", n_steps) == step)
+            .groupBy(F.pmod(F.xxhash64("draw"), n_shards).alias("shard"))
+            .agg(F.expr("sort_array(collect_set(struct(draw, ids))).ids AS texts"))
+            .repartitionById(n_shards, F.col("shard").cast("int"))
+        )
+        updates = shards.mapInArrow(partial(_train, vocabulary, weights, visits), _UPDATE)
+        mean = write_step(_average(updates, n_shards), "update").toArrow().sort_by("block_no")
+        if mean.num_rows:
+            weights = weights + _numbers(mean, "steps", np.float16).reshape(weights.shape)
+            visits = visits + _numbers(mean, "visits", np.float32) / n_shards
+    return weights
 
 
 def _average(updates: DataFrame, n_shards: int) -> DataFrame:
@@ -166,8 +184,9 @@ def _average(updates: DataFrame, n_shards: int) -> DataFrame:
         return pa.Table.from_batches([_update(shard, block_no, mean, visits.sum(axis=0))])
 
     while n_shards > 1:
-        grouped = updates.withColumn("branch", F.expr(f"shard div {FAN_IN}")).groupBy("branch", "block_no")
-        updates, n_shards = grouped.applyInArrow(merge, _UPDATE), math.ceil(n_shards / FAN_IN)
+        block, n_tasks = ["branch", "block_no"], math.ceil(n_shards * UPDATE_BLOCKS / FAN_IN)
+        dealt = updates.withColumn("branch", F.expr(f"shard div {FAN_IN}")).repartition(n_tasks, *block)
+        updates, n_shards = dealt.groupBy(*block).applyInArrow(merge, _UPDATE), math.ceil(n_shards / FAN_IN)
     return updates
 
 
@@ -190,17 +209,24 @@ def _tokenize(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
 
 
-def _ranks(tokens: pa.ListArray, words: pa.Array) -> np.ndarray:
-    """Each token's place in ``words``; all others get the next place."""
-    return pc.index_in(tokens.flatten(), words).fill_null(len(words)).to_numpy()
+def _keys(words: pa.Array) -> np.ndarray:
+    raw = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, raw, repeat(_KEY_SEED)), np.uint64, len(raw)).view(np.int64)
 
 
-def _ids(tokens: pa.ListArray, ranks: np.ndarray, rare_id: int) -> np.ndarray:
-    """Each token's rank if it has its own leaf, and otherwise a hash of its bytes."""
-    ids, shares_leaf = ranks.astype(np.uint32), ranks >= rare_id
-    words = tokens.flatten().filter(shares_leaf).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    ids[shares_leaf] = np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words)) | _HASHED
-    return ids
+def _read_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Each token's id and context, and each text's number of tokens and list of rare examples.
+
+    A frequent word's id is its leaf. Any other word's is a part of its key, so it is a context of its own.
+    """
+    tokens = _tokenize(texts)
+    lengths, words = list_lengths(tokens), tokens.flatten().dictionary_encode()
+    keys, word_nos = _keys(words.dictionary), words.indices.to_numpy()
+    own_leaves = pc.index_in(keys, vocabulary.keys).cast(pa.uint32())
+    ids = pc.coalesce(own_leaves, keys.astype(np.uint32) | _HASHED).to_numpy().take(word_nos)
+    contexts, is_rare = contexts_of(ids), ids >= _HASHED
+    rare = pa.StructArray.from_arrays([keys[word_nos[is_rare]], contexts[is_rare].view(np.int64)], ["key", "context"])
+    return ids, contexts, lengths, to_lists(rare, sums_of(is_rare, lengths))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,38 +236,38 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, ARROW_BATCH_BYTES):
-        tokens = _tokenize(batch["text"])
-        ids = _ids(tokens, _ranks(tokens, vocabulary.words[: vocabulary.rare_id]), vocabulary.rare_id)
-        yield pa.record_batch({"draw": batch["draw"], "ids": to_binaries(ids, list_lengths(tokens))})
+        ids, _, lengths, rare = _read_texts(batch["text"], vocabulary)
+        yield pa.record_batch({"draw": batch["draw"], "ids": to_binaries(ids, lengths), "rare": rare})
 
 
 def _train(
-    tree: ClassTree, weights: np.ndarray, visits: np.ndarray, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, weights: np.ndarray, visits: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    block_nos = np.arange(min(UPDATE_BLOCKS, len(weights)))
     for batch in batches:
         for shard, texts in zip(batch["shard"].to_pylist(), batch["texts"], strict=True):
-            own_weights, own_visits = weights.copy(), visits.copy()
-            descend(tree, own_weights, own_visits, flat_bytes(texts.values).view(np.uint32))
-            yield _update(shard, block_nos, own_weights - weights, own_visits - visits)
+            ids = flat_bytes(texts.values).view(np.uint32)
+            own_weights, own_visits = weights.astype(np.float32), visits.copy()
+            descend(vocabulary.tree, own_weights, own_visits, vocabulary.leaves(ids), contexts_of(ids))
+            own_weights -= weights
+            yield _update(shard, np.arange(UPDATE_BLOCKS), own_weights, own_visits - visits)
 
 
 def _score(
     vocabulary: Vocabulary, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    log_counts = np.log10(vocabulary.counts + SMOOTHING)
+    counts, weights = np.pad(vocabulary.counts, (0, vocabulary.n_classes)), weights.astype(np.float32)
+    log_counts = np.log10(counts + SMOOTHING)
     for batch in text_portions(batches, ARROW_BATCH_BYTES):
-        tokens = _tokenize(batch["text"])
-        ranks, lengths = _ranks(tokens, vocabulary.words), list_lengths(tokens)
-        gains = context_gains(vocabulary.tree, weights, _ids(tokens, ranks, vocabulary.rare_id))
-        is_rare = ranks == len(vocabulary.words)
+        ids, contexts, lengths, rare = _read_texts(batch["text"], vocabulary)
+        leaves = vocabulary.leaves(ids)
+        gains = context_gains(vocabulary.tree, weights, leaves, contexts)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": lengths,
-                "n_known": sums_of(vocabulary.counts[ranks] > 0, lengths),
-                "log_counts": sums_of(log_counts[ranks], lengths),
+                "n_known": sums_of(counts[leaves] > 0, lengths),
+                "log_counts": sums_of(log_counts[leaves], lengths),
                 "gain": sums_of(gains, lengths) / math.log(10),
-                "rare_words": to_lists(tokens.flatten().filter(is_rare), sums_of(is_rare, lengths)),
+                "rare": rare,
             }
         )

@@ -6,13 +6,10 @@ The hash of each n-gram or skip feature of the context names one of the class's
 those branches (Mikolov et al., "Strategies for Training Large Scale Neural Network Language Models",
 2011). With all weights 0, the model is the unigram model.
 
-A token is a 32-bit id. All ids from the tree's last leaf on are predicted as that leaf, but each is a
-context of its own.
-
+An example is the leaf that was chosen and its context: the 32-bit ids of the two tokens before it.
 Choices are worked through class by class, so that the weights in use stay in the processor's cache.
 """
 
-import heapq
 from collections.abc import Iterator
 from functools import reduce
 from itertools import chain
@@ -21,8 +18,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from marketframe.llm.arrays import offsets_of, ranges
-
 # The id of the token that ends a text, which is also the context before a text's first word.
 END = 0
 BRANCHES = 8
@@ -34,78 +29,96 @@ LEARNING_RATE = 0.7
 PRIOR_VISITS = 16.0
 # They also shrink with its visits in the batch, by about the loss's curvature, so that they never overshoot.
 CURVATURE = 0.4
+# Even the lightest class has this many rows, so that context has a say in every choice.
+MIN_CLASS_ROWS = 8
 BATCH_CHOICES = 8192
 
 _TOKENS_AT_ONCE = 2**18
 _MAX_LOGIT = 20.0
-_SQUARINGS = 9
 _FEATURE_MASKS = np.uint64([[sum(0xFFFFFFFF << 32 * (back - 1) for back in feature)] for feature in FEATURES])
 # Each half spreads one id of a context evenly: they are the fractions of the golden ratio and of root 2.
 _MULTIPLIER = np.uint64(0x9E3779B9_6A09E667)
 
 
 class ClassTree(NamedTuple):
-    """Each token's path of classes and branches, and each class's unigram priors and rows of weights."""
+    """Leaves nested in classes, and each class's unigram priors and rows of weights.
+
+    The nodes are the leaves and then the classes, the root last. A node's ``slot`` is ``BRANCHES`` times
+    the class that holds it, plus its branch there.
+    """
 
-    path_starts: np.ndarray
-    path_lengths: np.ndarray
-    classes: np.ndarray
-    branches: np.ndarray
+    slots: np.ndarray
     priors: np.ndarray
     first_rows: np.ndarray
     n_rows: np.ndarray
 
+    @property
+    def size(self) -> int:
+        """The rows of weights that all classes have together."""
+        return int(self.n_rows.sum())
+
 
 def class_tree(masses: np.ndarray, n_rows: int) -> ClassTree:
-    """Nest the tokens in classes of similar mass, as a Huffman code does; frequent ones get short paths.
+    """Nest one or more leaves in classes of similar mass, so that frequent ones get short paths.
 
-    The classes divide ``n_rows`` between them. A heavier one meets more contexts, but not in proportion.
+    As in a Huffman code, the lightest nodes are joined first. Among them, neighbours in the given order
+    go together, so that what a context says about related words is learned once. Beyond their
+    ``MIN_CLASS_ROWS``, the classes divide ``n_rows`` by mass.
     """
-    n_tokens = len(masses)
-    waiting = sorted((mass, token) for token, mass in enumerate(masses.tolist()))
-    parents, branches, priors, claims = {}, {}, [], []
-    # The rarest class takes the remainder, so that all the others are full.
-    size = (n_tokens - 2) % (BRANCHES - 1) + 2
-    while len(waiting) > 1:
-        shares, members = zip(*(heapq.heappop(waiting) for _ in range(size)), strict=True)
-        parents |= dict.fromkeys(members, len(priors))
-        branches |= {member: branch for branch, member in enumerate(members)}
-        heapq.heappush(waiting, (sum(shares), n_tokens + len(priors)))
-        priors.append(np.pad(shares, (0, BRANCHES - size)) / sum(shares))
-        claims.append(sum(shares) ** 0.7)
-        size = BRANCHES
-
-    def path(node: int) -> Iterator[tuple[int, int]]:
-        while node in parents:
-            yield parents[node], branches[node]
-            node = n_tokens + parents[node]
-
-    paths = [list(path(token)) for token in range(n_tokens)]
-    lengths = np.array([len(steps) for steps in paths])
-    steps = np.array([step for steps in paths for step in steps], np.uint16)
-    shares = np.divide(claims, sum(claims)) * (n_rows - 1)
-    rows = np.array([np.cumsum(shares) - shares, shares], np.int64)
-    return ClassTree(offsets_of(lengths)[:-1], lengths, *steps.T.copy(), np.float32(priors), *rows)
-
-
-def context_gains(tree: ClassTree, weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Per token of some whole texts: the natural log of its probability over its unigram probability."""
-    contexts, gains = _contexts(tokens), np.zeros(len(tokens), np.float32)
-    for first in range(0, len(tokens), _TOKENS_AT_ONCE):
+    nodes = kinship = np.arange(len(masses))
+    n_nodes = len(nodes)
+    # Empty branches go to one of the lightest classes, so that all the others are full.
+    padding = (max(BRANCHES - n_nodes, -(n_nodes - 1) % (BRANCHES - 1)), 0)
+    nodes, kinship, masses = np.pad(nodes + 1, padding) - 1, np.pad(kinship, padding), np.pad(masses, padding)
+    members, shares = [], []
+    while len(nodes) > 1:
+        order = np.argsort(masses, kind="stable")
+        n_light = np.count_nonzero(masses <= masses[order[:BRANCHES]].sum())
+        light, heavy = np.split(order, [n_light - n_light % BRANCHES])
+        joined = light[np.argsort(kinship[light], kind="stable")].reshape(-1, BRANCHES)
+        members.append(nodes[joined])
+        shares.append(masses[joined])
+        nodes, n_nodes = np.append(nodes[heavy], n_nodes + np.arange(len(joined))), n_nodes + len(joined)
+        masses = np.append(masses[heavy], shares[-1].sum(axis=1))
+        kinship = np.append(kinship[heavy], kinship[joined[:, BRANCHES // 2]])
+
+    shares = np.concatenate(shares)
+    slots = np.argsort(np.concatenate(members).ravel())[padding[0] :].astype(np.int32)
+    totals = shares.sum(axis=1)
+    rows = MIN_CLASS_ROWS + (totals * n_rows / totals.sum()).astype(np.int64)
+    return ClassTree(slots, np.float32(shares / totals[:, None]), np.cumsum(rows) - rows, rows)
+
+
+def contexts_of(tokens: np.ndarray) -> np.ndarray:
+    """The ids before each token of some whole texts, nearest lowest. Before a text's start, all are ``END``."""
+    contexts = np.zeros(len(tokens), np.uint64)
+    for _ in range(max(map(max, FEATURES))):
+        contexts[1:] = contexts[:-1] << np.uint64(32)
+        contexts[1:] |= tokens[:-1]
+        contexts[1:][tokens[:-1] == END] = END
+    return contexts
+
+
+def context_gains(tree: ClassTree, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Per example, the natural log of its probability over its unigram probability."""
+    gains = np.zeros(len(leaves), np.float32)
+    for first in range(0, len(leaves), _TOKENS_AT_ONCE):
         sweep = slice(first, first + _TOKENS_AT_ONCE)
-        for batch in _choices(tree, weights, tokens[sweep], contexts[sweep]):
+        for batch in _choices(tree, weights, leaves[sweep], contexts[sweep]):
             np.add.at(gains[sweep], batch.tokens, np.log(batch.boosts / batch.totals))
     return gains
 
 
-def descend(tree: ClassTree, weights: np.ndarray, visits: np.ndarray, tokens: np.ndarray) -> None:
-    """One pass of mini-batch gradient steps over some whole texts; it updates ``weights`` and ``visits``."""
+def descend(
+    tree: ClassTree, weights: np.ndarray, visits: np.ndarray, leaves: np.ndarray, contexts: np.ndarray
+) -> None:
+    """One pass of mini-batch gradient steps over some examples; it updates ``weights`` and ``visits``."""
     # NumPy scatters two weights at the price of one if they are the parts of a complex number.
     pairs, pairs_per_row = weights.view(np.complex64).ravel(), BRANCHES // 2
     pair_nos = np.tile(np.arange(pairs_per_row), BATCH_CHOICES)
-    # Taking every n-th token makes each sweep a cross-section of all the texts.
-    contexts, n = _contexts(tokens), -(-len(tokens) // _TOKENS_AT_ONCE)
-    sweeps = (_choices(tree, weights, tokens[first::n], contexts[first::n].copy()) for first in range(n))
+    # Taking every n-th example makes each sweep a cross-section of all the texts.
+    n = -(-len(leaves) // _TOKENS_AT_ONCE)
+    sweeps = (_choices(tree, weights, leaves[first::n], contexts[first::n].copy()) for first in range(n))
     for batch in chain.from_iterable(sweeps):
         excess = batch.odds
         excess.ravel()[batch.taken] -= batch.totals
@@ -133,46 +146,31 @@ class _Choices(NamedTuple):
 
 
 def _choices(
-    tree: ClassTree, weights: np.ndarray, tokens: np.ndarray, contexts: np.ndarray
+    tree: ClassTree, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray
 ) -> Iterator[_Choices]:
-    """All choices on the paths of ``tokens``. Each batch sees the weights as they are by then."""
-    for positions, steps in _steps_by_class(tree, tokens):
-        classes = tree.classes.take(steps).astype(np.intp)
+    """All choices on the paths of ``leaves``. Each batch sees the weights as they are by then."""
+    for positions, slots in _steps_by_class(tree, leaves):
+        classes = (slots // BRANCHES).astype(np.intp)
         hashes = ((contexts.take(positions) | ~_FEATURE_MASKS) * _MULTIPLIER >> np.uint64(32)).view(np.int64)
         rows = tree.first_rows.take(classes) + (hashes * tree.n_rows.take(classes) >> 32)
-        taken = np.arange(len(steps)) * BRANCHES + tree.branches.take(steps)
-        odds = _exponential(reduce(iadd, (weights.take(feature_rows, axis=0) for feature_rows in rows)))
+        taken = (np.arange(len(slots)) - classes) * BRANCHES + slots
+        logits = reduce(iadd, (weights.take(feature_rows, axis=0) for feature_rows in rows))
+        odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
         boosts = odds.take(taken)
         odds *= tree.priors.take(classes, axis=0)
         yield _Choices(positions, rows, odds, np.einsum("ij->i", odds), taken, boosts)
 
 
-def _exponential(logits: np.ndarray) -> np.ndarray:
-    """``(1 + x / n) ** n`` for a large ``n``, in place; squaring is several times faster than ``exp``."""
-    logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
-    logits *= 0.5**_SQUARINGS
-    logits += 1
-    for _ in range(_SQUARINGS):
-        np.square(logits, out=logits)
-    return logits
-
-
-def _steps_by_class(tree: ClassTree, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of positions in ``tokens``, each with one step of its token's path."""
-    leaves = np.minimum(tokens, len(tree.path_lengths) - 1)
-    lengths = tree.path_lengths.take(leaves)
-    steps = ranges(tree.path_starts.take(leaves), lengths).astype(np.int32)
-    positions = np.repeat(np.arange(len(tokens), dtype=np.int32), lengths)
-    order = np.argsort(tree.classes.take(steps), kind="stable")
+def _steps_by_class(tree: ClassTree, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of positions in ``leaves``, each with the slot of one node on its leaf's path."""
+    n_classes = len(tree.priors)
+    positions, nodes, levels = np.arange(len(leaves), dtype=np.int32), leaves, []
+    while len(nodes):
+        levels.append((positions, tree.slots.take(nodes)))
+        nodes = levels[-1][1] // BRANCHES + (len(tree.slots) + 1 - n_classes)
+        below_root = np.flatnonzero(nodes < len(tree.slots))
+        positions, nodes = positions.take(below_root), nodes.take(below_root)
+    positions, slots = map(np.concatenate, zip(*levels, strict=True))
+    order = np.argsort((slots // BRANCHES).astype(np.min_scalar_type(n_classes)), kind="stable")
     for batch in np.split(order, range(BATCH_CHOICES, len(order), BATCH_CHOICES)):
-        yield positions.take(batch), steps.take(batch)
-
-
-def _contexts(tokens: np.ndarray) -> np.ndarray:
-    """The ids before each token, 32 bits each from the nearest up. Before a text's start, all are ``END``."""
-    contexts = np.zeros(len(tokens), np.uint64)
-    for _ in range(max(map(max, FEATURES))):
-        contexts[1:] = contexts[:-1] << np.uint64(32)
-        contexts[1:] |= tokens[:-1]
-        contexts[1:][tokens[:-1] == END] = END
-    return contexts
+        yield positions.take(batch), slots.take(batch)

@@ -4,14 +4,16 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
-from marketframe.llm import language_model, queries
+from marketframe.llm import language_model, maxent, queries, rare_words
 from marketframe.llm.language_model import fit_language_model, score_documents
-from marketframe.llm.maxent import BRANCHES, END, class_tree, context_gains
+from marketframe.llm.maxent import BRANCHES, END, class_tree, context_gains, contexts_of, descend
 from tests.llm.support import documents, given_rows, lower_words, odd_rows, prose, with_clashing_columns
 from tests.support import data_folder
 
@@ -40,17 +42,91 @@ def patterned(seed, gap):
     return " ".join(f"w{number}" for number in numbers)
 
 
+def plain_probability(tree, weights, leaf, before_last, last):
+    """The product of the softmaxes from a leaf up to the root."""
+    unused, probability, node = 2**32 - 1, 1.0, leaf
+    features = [unused << 32 | last, before_last << 32 | unused, before_last << 32 | last]
+    while node < len(tree.slots):
+        class_no, branch = divmod(int(tree.slots[node]), BRANCHES)
+        hashes = [feature * 0x9E3779B9_6A09E667 % 2**64 >> 32 for feature in features]
+        rows = [tree.first_rows[class_no] + (own * int(tree.n_rows[class_no]) >> 32) for own in hashes]
+        odds = tree.priors[class_no] * np.exp(weights[rows].astype(float).sum(axis=0))
+        probability, node = probability * odds[branch] / odds.sum(), len(tree.slots) + 1 - len(tree.priors) + class_no
+    return probability
+
+
+def plain_score(model, classes, text):
+    frequent, ids, score = model.vocabulary.keys.to_numpy().view(np.uint64).tolist(), [END, END], 0
+    for word in [*lower_words(text), ""]:
+        key = xxh64_intdigest(word.encode(), 42)
+        class_no = key % 2**31 % model.vocabulary.n_classes
+        leaf = frequent.index(key) if key in frequent else len(frequent) + class_no
+        probability = plain_probability(model.vocabulary.tree, model.weights, leaf, *ids[-2:])
+        if key not in frequent:
+            _, keys, counts, weights = classes[class_no]
+            keys, counts = np.frombuffer(keys, np.uint64).tolist(), np.frombuffer(counts, np.int64)
+            tree = class_tree(counts + 0.5, counts.sum() // rare_words.TOKENS_PER_ROW)
+            weights, unknown = np.frombuffer(weights, np.float16).reshape(-1, BRANCHES), 0.5 / sum(counts + 0.5, 0.5)
+            known = key in keys and (1 - unknown) * plain_probability(tree, weights, keys.index(key), *ids[-2:])
+            probability *= known or unknown
+        score += math.log10(probability)
+        ids.append(leaf if key in frequent else key % 2**31 + 2**31)
+    return score
+
+
 @pytest.mark.parametrize("n_tokens", [2, 16, 17, 300])
 def test_probabilities_sum_to_one_in_any_context(n_tokens):
     draw = np.random.default_rng(n_tokens)
     masses = draw.pareto(1, n_tokens) + 0.5
-    tree, weights = class_tree(masses, 64), draw.normal(size=(64, BRANCHES)).astype(np.float32)
+    tree = class_tree(masses, 64)
+    weights = draw.normal(size=(tree.size, BRANCHES)).astype(np.float32)
     texts = np.array([[1, 1, token, END] for token in range(n_tokens)], np.uint16)
-    gains = context_gains(tree, weights, texts.ravel()).reshape(texts.shape)
+    gains = context_gains(tree, weights, texts.ravel(), contexts_of(texts.ravel())).reshape(texts.shape)
     assert masses @ np.exp(gains[:, 2]) / masses.sum() == pytest.approx(1, abs=1e-5)
     assert np.ptp(gains[:, :2], axis=0) == pytest.approx(0, abs=1e-6)
 
 
+def test_a_training_step_follows_the_numerical_gradient():
+    draw, before_last, last = np.random.default_rng(0), 5, 9
+    tree = class_tree(draw.random(30) + 0.5, 300)
+    before, visits = draw.normal(size=(tree.size, BRANCHES)).astype(np.float32), np.zeros(tree.size, np.float32)
+    after = before.copy()
+    descend(tree, after, visits, np.array([17]), np.uint64([before_last << 32 | last]))
+
+    gradient = np.zeros(before.shape)
+    for place in np.ndindex(before.shape):
+        nudged = before.astype(float)
+        nudged[place] += 1e-6
+        chances = [plain_probability(tree, weights, 17, before_last, last) for weights in (nudged, before)]
+        gradient[place] = math.log(chances[0] / chances[1]) / 1e-6
+    rate = 1 / (math.sqrt(maxent.PRIOR_VISITS + 1) / maxent.LEARNING_RATE + maxent.CURVATURE)
+    assert visits.max() == 1 and after - before == pytest.approx(rate * gradient, abs=1e-5)
+
+
+def test_scores_equal_a_plain_walk_through_both_trees(spark):
+    training = documents(spark, [(seed, prose(seed, 200, n_distinct=600)) for seed in range(50)])
+    model = fit_language_model(training, n_frequent=100, hash_bits=12, n_steps=1, class_tokens=2000)
+    classes = {row.class_no: row for row in model.classes.collect()}
+    assert len(classes) == model.vocabulary.n_classes > 2
+    # The last text has enough of one unknown word for its class to be shared between tasks.
+    rows = [(0, prose(0, 200, n_distinct=600)), (1, prose(99, 300, n_distinct=900)), (2, None), (3, "new " * 4100)]
+    scored = score_documents(documents(spark, rows), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx([plain_score(model, classes, text) for _, text in rows], rel=1e-5)
+
+
+def test_context_chooses_between_words_beyond_the_upper_tree(spark):
+    fillers = [(n, " ".join(f"w{number}" for number in range(2**17))) for n in range(7)]
+    cued = [(10 + n, f"w{n % 100} rare{n % 100}") for n in range(600)]
+    model = fit_language_model(documents(spark, fillers + cued), n_steps=1)
+    assert model.counts.where("count > 6").count() > len(model.vocabulary.keys) == 2**17
+    unseen = [(100 * shift + n, f"w{n} rare{(n + shift) % 100} w7 w7") for shift in (0, 1) for n in range(100)]
+    # Without the upper tree's weights, only the classes of rare words can tell the texts apart.
+    lower_part = replace(model, weights=np.zeros_like(model.weights))
+    scored = score_documents(documents(spark, unseen), lower_part).orderBy("doc_id").collect()
+    own_word, other_word = np.reshape([row.score for row in scored], (2, 100))
+    assert np.mean(own_word > other_word) > 0.85
+
+
 def test_the_given_documents(spark):
     rows = given_rows()
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 5 != 1]
@@ -73,27 +149,25 @@ def test_shards_learn_word_order_from_adjacent_and_skipped_words(spark, gap):
     assert ordered.perplexity < 8 and shuffled.perplexity > 40
 
 
-def test_words_that_share_a_leaf_are_told_apart_as_context(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "SENT_WORDS", 25)
+def test_rare_words_are_told_apart_as_context(spark):
     docs = documents(spark, [(n, f"cue{n % 40} answer{n % 4}") for n in range(4000)])
-    model = fit_language_model(docs, n_words=4, hash_bits=14, n_steps=1)
+    model = fit_language_model(docs, n_frequent=5, hash_bits=14, n_steps=1)
     unseen = [(40 * shift + n, f"cue{(n + shift) % 40} answer{n % 4}") for shift in (0, 1) for n in range(40)]
     scored = score_documents(documents(spark, unseen), model).orderBy("doc_id").collect()
     after_own_cue, after_other_cue = np.reshape([row.score for row in scored], (2, 40))
     assert min(after_own_cue - after_other_cue) > 0.5
 
 
-def test_odd_rows_and_words_beyond_the_vocabulary(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "SENT_WORDS", 500)
+def test_odd_rows_and_words_beyond_the_vocabulary(spark):
     training = [*odd_rows(), (1, prose(1, 400_000)), (2, "x" * 100_000)]
     rows = [*training, (3, prose(2, 500, n_distinct=50_000))]
     docs = with_clashing_columns(documents(spark, training))
-    model = fit_language_model(docs, n_words=50, hash_bits=10, n_steps=1)
+    model = fit_language_model(docs, n_frequent=50, hash_bits=10, n_steps=1)
     scored = score_documents(with_clashing_columns(documents(spark, rows)), model).collect()
     assert_base_is_exact(scored, training, rows)
     assert all(-math.inf < row.score < 0 for row in scored)
-    again = fit_language_model(docs.repartition(5), n_words=50, hash_bits=10, n_steps=1)
-    assert np.array_equal(model.weights, again.weights)
+    again = fit_language_model(docs.repartition(5), n_frequent=50, hash_bits=10, n_steps=1)
+    assert np.array_equal(model.weights, again.weights) and model.classes.collect() == again.classes.collect()
 
 
 def test_nothing_to_learn_from(spark):
