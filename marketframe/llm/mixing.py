@@ -15,7 +15,7 @@ from marketframe.operators.skew import lookup_join, number_rows
 # Adds the column ``weight`` to a table with one row per ``source`` and its ``source_size``.
 Weigher = Callable[[DataFrame], DataFrame]
 
-SEEDS = range(24)
+SEEDS = (0,)
 
 
 def fixed_weights(weights: Mapping[str, float], default: float = 0.0) -> Weigher:
@@ -57,12 +57,12 @@ def plan_mix(
     A document gets the whole part of its source's rate, and one more copy with a chance equal to
     the fraction. The draw is a hash of a seed, id and text, so reruns agree, and so do repeated rows.
 
-    Independent draws can leave a small source far from its target, so each source uses the one of
-    ``seeds`` that takes it nearest. This shifts the chance of a document that is a large part of its
-    source; with a single seed, every chance is exactly the fraction.
+    Independent draws can leave a small source far from its target. Given several ``seeds``, each source
+    uses the one that takes it nearest. That biases the draw: a source of one document is then always
+    rounded to the nearer whole number of copies.
 
-    A null text has size 0, and the null source is a source like any other. Input columns named like
-    a result are replaced.
+    A null text has size 0, a text of any length is counted whole, and the null source is a source like
+    any other. No rows give no rows. Input columns named like a result are replaced.
     """
     planned = _with_copies(docs, weigh, share, max_rate, seeds)
     return unpacked(planned, "size", "source_size", "target", "rate", "copies")
@@ -134,8 +134,10 @@ def _with_copies(
 ) -> DataFrame:
     if not seeds:
         raise ValueError("a mix needs at least one seed")
-    sized = write_step(docs.select("source", _size(), *doc_key()), "document-sizes")
+    sized = docs.select("source", _size(), *doc_key())
+    if len(seeds) > 1:
+        sized = write_step(sized, "document-sizes")
     rates = _rates(sized, weigh, share, max_rate).select(_source_key(), "source_size", "target", "rate")
-    seeded = _with_nearest_seed(sized, rates, seeds)
+    seeded = _with_nearest_seed(sized, rates, seeds) if len(seeds) > 1 else rates.withColumn("seed", F.lit(seeds[0]))
     rows = packed(docs, _source_key(), _size(), *doc_key())
     return lookup_join(rows, seeded, ["source_key"], DOC_KEY).withColumn("copies", _copies(F.col("seed")))

@@ -1,9 +1,11 @@
 """Targets worked by hand, and the draws that meet them."""
 
+import math
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from marketframe.llm import mixing, queries, queries_sql
 from tests.llm.support import documents, given_table, odd_rows, split_words, with_clashing_columns
@@ -22,6 +24,30 @@ def test_sizes_of_the_given_documents_equal_sql(spark):
     assert all(row["taken"] == row["copies"] * row["size"] <= 3 * row["size"] for row in rows)
 
 
+def test_targets_and_draws_of_the_given_documents_equal_a_plain_calculation(spark):
+    docs, sizes = given_table("documents").to_pylist(), Counter()
+    for doc in docs:
+        sizes[doc["source"]] += len(split_words(doc["text"]))
+    weights, full = {source: place % 3 + 1 for place, source in enumerate(sorted(sizes))}, set()
+    for _ in sizes:
+        level = (sizes.total() - sum(3 * sizes[s] for s in full)) / sum(weights[s] for s in sizes.keys() - full)
+        full = {source for source in sizes if level * weights[source] >= 3 * sizes[source]}
+
+    mixed = {row.doc_id: row for row in queries.source_mix(spark, data_folder("sf0.01")).collect()}
+    for doc in docs:
+        target, draw = min(level * weights[doc["source"]], 3 * sizes[doc["source"]]), 42
+        for number in (0, doc["doc_id"], xxh64_intdigest(doc["text"].encode(), 42)):
+            draw = xxh64_intdigest(number.to_bytes(8, "little"), draw)
+        fraction, whole = math.modf(target / sizes[doc["source"]])
+        taken = (whole + (draw / 2**64 < fraction)) * len(split_words(doc["text"]))
+        assert (mixed[doc["doc_id"]].target, mixed[doc["doc_id"]].taken) == (pytest.approx(target), taken)
+
+
+def test_sources_of_one_document_get_their_extra_copy_with_the_chance_of_the_fraction(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat('w ', 10) AS text", "string(id) AS source")
+    assert mixing.mix(docs, mixing.cyclic_weights([1]), share=1.3).count() == pytest.approx(390, abs=20)
+
+
 def test_the_excess_of_full_sources_is_shared_again_and_again(spark):
     # By code point the weights are B 1, a 2, ～ 3, \U0001f600 1 and null 2.
     sizes = {"a": 10, "B": 500, "～": 120, "\U0001f600": 270, None: 0}
@@ -55,7 +81,7 @@ def test_small_sources_of_uneven_documents_come_near_their_targets(spark):
         per_source = mixing.plan_mix(docs, CYCLE, seeds=seeds).groupBy("source")
         return dict(per_source.agg(F.expr("abs(sum(size * copies) / max(target) - 1)")).collect())
 
-    single, nearest = misses(mixing.SEEDS[:1]), misses(mixing.SEEDS)
+    single, nearest = misses(mixing.SEEDS), misses(range(24))
     assert all(nearest[source] <= miss for source, miss in single.items())
     assert max(nearest.values()) < 0.1 < max(single.values())
 
