@@ -41,20 +41,30 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints are linked where they differ in at most ``max_distance`` bits. The component's id is
     the smallest ``doc_id`` that the links reach, and null only if all those are null. Null and
-    wordless texts have the fingerprint 0 and are linked like any other. Other columns are ignored.
+    wordless texts have the fingerprint 0 and are linked like any other. Texts of any length count
+    whole, no rows give no rows, and other columns are ignored.
     """
-    members = _with_leaders(docs, shingle_words, max_distance)
+    members = _with_leaders(_fingerprinted(docs, shingle_words), max_distance)
     return members.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, originals: DataFrame | None = None
+) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
     The smallest ``doc_id`` stays, null ids last. Between equal ids the hash of the text decides.
+
+    Once its shared lines are cut out, a near copy no longer resembles anything. ``originals`` may give
+    the texts from before such a cut. A document then also has the fingerprint of its original, the text
+    with its id that holds its first line, and stays only if it leads the groups of both.
     """
-    members = _with_leaders(docs, shingle_words, max_distance)
-    leaders = members.where("id_key = leader.id_key AND text_key = leader.text_key")
-    leaders = write_step(leaders.groupBy(*DOC_KEY).agg(F.count("*").alias("n_rows")), "simhash-leaders")
+    present = _fingerprinted(docs, shingle_words)
+    members = present if originals is None else present.unionByName(_as_before(docs, originals, shingle_words))
+    led = _with_leaders(members, max_distance)
+    followers = led.where("id_key != leader.id_key OR text_key != leader.text_key").select(*DOC_KEY).distinct()
+    counted = present.groupBy(*DOC_KEY).agg(F.count("*").alias("n_rows"))
+    leaders = write_step(counted.join(followers, DOC_KEY, "left_anti"), "simhash-leaders")
     keyed = packed(docs, *doc_key())
     survivors = join_findings(keyed, leaders.where("n_rows = 1"), "left_semi").select("row")
     repeated = leaders.where("n_rows > 1")
@@ -152,11 +162,29 @@ def _join_subtries(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iter
             yield pa.record_batch({"low": ends.min(axis=0), "high": ends.max(axis=0)})
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's keys and ``fingerprint``, and as ``leader`` the lowest keys in its group."""
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     texts = for_python(docs.select("doc_id", "text"))
     fingerprints = fingerprint(text_or_empty(), shingle_words).alias("fingerprint")
-    members = write_step(texts.select("doc_id", *doc_key(), fingerprints), "fingerprints")
+    return write_step(texts.select("doc_id", *doc_key(), fingerprints), "fingerprints")
+
+
+def _as_before(docs: DataFrame, originals: DataFrame, shingle_words: int) -> DataFrame:
+    """The keys of ``docs`` with the fingerprints of their originals. Only hashes of lines are shuffled."""
+    first_line = F.xxhash64(F.substring_index(text_or_empty(), "\n", 1)).alias("line")
+    lines = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.xxhash64(line)).alias("lines")
+    before = (
+        for_python(originals.select("doc_id", "text"))
+        .select("doc_id", lines, fingerprint(text_or_empty(), shingle_words).alias("fingerprint"))
+        .select("doc_id", "fingerprint", F.explode("lines").alias("line"))
+        .groupBy("doc_id", "line")
+        .agg(F.min("fingerprint").alias("fingerprint"))
+    )
+    matched = docs.select("doc_id", *doc_key(), first_line).distinct().join(before, ["doc_id", "line"])
+    return write_step(matched.drop("line"), "earlier-fingerprints")
+
+
+def _with_leaders(members: DataFrame, max_distance: int) -> DataFrame:
+    """Each written row of keys and ``fingerprint``, with the lowest keys in its group as ``leader``."""
     leaves = write_step(first_per_key(members, ["fingerprint"], DOC_KEY, ["doc_id"]), "trie-leaves")
     roots = connected_components(fingerprint_links(leaves, max_distance))
     linked = write_step(leaves.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint"), "linked")

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 
 import corpus_pipeline
-from marketframe.llm import frames, queries
+from marketframe.llm import frames, queries, simhash
 from marketframe.llm.tables import read_table
 from marketframe.session import write_scratch
 from marketframe.sources.inputs import input_path
@@ -52,6 +52,21 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     assert [len(result) for result in results] == [len(rows)] * 2 + [len(rows) - 7] * 3
 
 
+def test_near_copies_go_although_line_dedup_has_cut_them_down(spark, tmp_path):
+    texts = ["\n".join(prose(8 * number + line, 80) for line in range(8)) for number in range(60)]
+    rows = [*enumerate(texts), *((100 + n, text.replace(" ", " edited ", 1)) for n, text in enumerate(texts))]
+    docs, data_dir = documents(spark, rows), unlabelled_folder(spark, tmp_path, rows)
+    leaders = {row.component_id for row in simhash.near_duplicate_groups(docs).collect()}
+    assert set(range(60)) <= leaders and len(leaders) < 80
+
+    cut = write_scratch(corpus_pipeline.remove_repeated_lines(spark, docs, data_dir), "cut")
+    assert cut.where("doc_id >= 100 AND text NOT LIKE '%\n%'").count() == 60
+    assert {row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, cut, data_dir).collect()} == leaders
+    # Other texts under the same ids owe nothing to those of the folder.
+    unrelated = documents(spark, [(doc_id, prose(-doc_id - 1000, 80)) for doc_id, _ in rows])
+    assert corpus_pipeline.drop_near_duplicates(spark, unrelated, data_dir).count() == len(rows)
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, unlabelled_folder(spark, tmp_path, [])).count() == 0
 
