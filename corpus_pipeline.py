@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, remove repeats, mix the sources, and encode.
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. Every stage takes what the one
-before kept, and all but the last return the columns of ``documents``. A stage ignores any other
-columns, and gives no rows for none.
+before kept, and all but the last return the columns of ``documents``. A stage reads texts of any
+length whole, ignores any other columns, and gives no rows for none.
 """
 
 import argparse
@@ -26,7 +26,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated blocks of lines and recount ``n_chars``. A document that loses every line goes."""
+    """Cut out repeated blocks of lines and recount ``n_chars``.
+
+    A document that loses every line goes. A null text has no lines to lose, and stays null.
+    """
     cleaned = line_dedup.remove_repeated_chunks(docs.select(*COLUMNS))
     n_chars = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     remaining = cleaned.where("n_removed_lines = 0 OR n_removed_lines < n_lines")
@@ -34,8 +37,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. All null and wordless texts are in one group."""
-    return simhash.drop_near_duplicates(docs.select(*COLUMNS), shingle_words=3, max_distance=2)
+    """Keep one row of each group of near duplicates. All null and wordless texts are in one group.
+
+    Line dedup leaves of a near copy only the lines in which it differs, so documents are also compared
+    as they stand in the data folder.
+    """
+    originals = read_table(spark, sf_dir, "documents")
+    return simhash.drop_near_duplicates(docs.select(*COLUMNS), shingle_words=3, max_distance=2, originals=originals)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +52,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and ``decoded``: the text as a model will see it."""
+    """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and ``decoded``: the text as a model will see it.
+
+    A null text is encoded as the empty one.
+    """
     return bpe.encode(docs, bpe.tokenizer_file(TOKENIZER), and_decode=True)
 
 
