@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import chain
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -12,18 +13,20 @@ from marketframe.operators.metrics import FIGURES
 from marketframe.operators.portfolio import trade_ledger
 from marketframe.operators.prices import symbol_closes
 from marketframe.operators.requests import DEFAULT_MARKET
+from marketframe.operators.rules import parse_rules
 from marketframe.operators.signals import Trigger
-from marketframe.plans import backtest, exports, loads, refresh
+from marketframe.plans import app_tables, backtest, checks, exports, intake, loads, refresh, repair
 from marketframe.queries import all_queries
 from marketframe.queries.workspace import store_with_prices
 from marketframe.schemas import RUNS
 from marketframe.session import build_session, materialize
-from marketframe.sources import database
+from marketframe.sources import database, json_lines
+from marketframe.sources.foreign import ForeignTables, TableDatabase, TableFolder
 from marketframe.sources.inputs import read_input, read_inputs, stream_input
 from marketframe.sources.store import BARS, SYMBOLS, Store
-from marketframe.streaming import activity, boards, ingest, serving
+from marketframe.streaming import activity, boards, ingest, serving, valuation
 
-# The tables that get another piece with every load or batch.
+# The tables that loads and streams append files to. All others are rewritten whenever they change.
 GROWING_TABLES = [
     SYMBOLS,
     BARS,
@@ -35,16 +38,12 @@ GROWING_TABLES = [
     exports.REJECTED_SERIES_REQUESTS,
     exports.REQUESTED_RUNS,
     refresh.RUN_RESULTS,
-    ingest.SYMBOL_ORIGINS,
+    intake.PAGES,
+    intake.REJECTED_PAGES,
     ingest.BAR_ORIGINS,
-    boards.LATEST_CLOSES,
     boards.FEED_CLOSES,
-    boards.SYMBOL_DRAWDOWNS,
     activity.HEALTH_LOG,
-    activity.FEED_HEALTH,
     activity.FETCH_LOG,
-    activity.FETCH_SLOTS,
-    activity.FETCH_SESSIONS,
     serving.BACKTEST_ANSWERS,
 ]
 
@@ -75,6 +74,19 @@ def load_bars(store: Store, data: str, market: str | None) -> None:
     loads.load_bars(store, read_input(store.spark, data, "feed_rows"), market)
 
 
+def take_in_pages(store: Store, landing: str) -> None:
+    """Type landed JSON pages and quarantine the damaged; the store then serves load-pages as its data."""
+    intake.take_in_pages(store, json_lines.read_lines(store.spark, landing))
+
+
+def check_table(store: Store, rows: str, rules: str) -> None:
+    """Split any table by a JSON list of rules, which may refer to symbols and bars; print the counts."""
+    name, tables = Path(rows).name.removesuffix(".parquet"), {"symbols": store.symbols, "bars": store.bars}
+    given = store.spark.read.parquet(rows), parse_rules(Path(rules).read_text())
+    known = {table_name: table.read() for table_name, table in tables.items()}
+    _deliver(checks.check_table(store, name, *given, known).orderBy("rule_no"), None)
+
+
 def load_pages(store: Store, data: str) -> None:
     """Store the bars of landed pages that are newer than anything stored for their symbol."""
     loads.load_newer_bars(store, read_input(store.spark, data, "bar_pages"))
@@ -90,6 +102,12 @@ def import_legacy(store: Store, data: str) -> None:
     loads.import_legacy_prices(store, read_input(store.spark, data, "legacy_prices"))
 
 
+def repair_history(store: Store, data: str) -> None:
+    """Mend gaps and unusable closes from the feed, the pages and the old database."""
+    donors = read_inputs(store.spark, data, "feed_rows", "bar_pages", "legacy_prices")
+    repair.repair_history(store, store.bars.read(), *donors)
+
+
 def nightly(store: Store, data: str, load_id: str | None, include_loaded: bool) -> None:
     """Load new symbols, then the bars of the worklist, then their coverage."""
     received = read_inputs(store.spark, data, "code_lists", "code_names", "feed_rows")
@@ -106,7 +124,7 @@ def run_backtests(
 ) -> None:
     """Backtest the saved runs on the stored bars and write their result tables."""
     rules = backtest.Rules(Trigger(trigger), fill_delay, sale_charge_bps)
-    backtest.run_backtests(store, read_input(store.spark, data, "runs"), store.bars.read(), rules)
+    backtest.run_backtests(store, read_input(store.spark, data, "runs"), store.bars.scan(), rules)
 
 
 def refresh_results(store: Store, data: str, load_id: str | None) -> None:
@@ -122,13 +140,13 @@ def export_catalog(store: Store) -> None:
 def export_series(store: Store, data: str) -> None:
     """Publish the answers to the price-chart requests."""
     requests = read_input(store.spark, data, "series_requests")
-    exports.export_series(store, requests, store.bars.read())
+    exports.export_series(store, requests, store.bars.scan())
 
 
 def export_backtests(store: Store, data: str) -> None:
     """Publish the answers to the backtest requests."""
     requests = read_input(store.spark, data, "raw_requests")
-    exports.export_backtests(store, requests, store.bars.read())
+    exports.export_backtests(store, requests, store.bars.scan())
 
 
 def export_master(store: Store, table: str, market: str | None) -> None:
@@ -155,11 +173,33 @@ def import_prices(store: Store, table: str, market: str | None, slices: int, tru
     loads.import_legacy_prices(store, old_prices, swap_high_low=not true_high_low)
 
 
+def export_app_tables(store: Store, folder: str | None) -> None:
+    """Replace the web application's four tables with the master and the bars."""
+    app_tables.export_app_tables(store, _installation(store, folder), store.symbols.read(), store.bars.read())
+
+
+def import_app_tables(store: Store, folder: str | None, true_high_low: bool, output: str | None) -> None:
+    """Take over the web application's four tables; print or write the control totals."""
+    _deliver(app_tables.import_app_tables(store, _installation(store, folder), not true_high_low), output)
+
+
+def _installation(store: Store, folder: str | None) -> ForeignTables:
+    if folder:
+        return TableFolder(store.spark, folder)
+    return TableDatabase(store.spark, database.session_connection(store.spark))
+
+
+def sql(store: Store, statement: str, output: str | None) -> None:
+    """Print or write the answer to a statement over the tables {store}.symbols and {store}.bars."""
+    _deliver(store.sql(statement), output)
+
+
 def show_prices(
     store: Store, market: str | None, code: str, start: date, end: date, output: str | None
 ) -> None:
     """Print or write one symbol's closes."""
-    _deliver(symbol_closes(store.bars.read(), market or DEFAULT_MARKET, code, start, end), output)
+    bars = store.bars.scan().where(f"trade_year BETWEEN {start.year} AND {end.year}")
+    _deliver(symbol_closes(bars, market or DEFAULT_MARKET, code, start, end), output)
 
 
 def try_run(
@@ -175,7 +215,7 @@ def try_run(
 ) -> None:
     """Backtest one watch list without saving it; print or write its trades, and print its figures."""
     run = (0, market or DEFAULT_MARKET, start, end, money, top_k, period, codes)
-    trial = backtest.Backtest.of(store.spark.createDataFrame([run], RUNS), store.bars.read())
+    trial = backtest.Backtest.of(store.spark.createDataFrame([run], RUNS), store.bars.scan())
     _deliver(trade_ledger(trial.epochs).drop("run_id").orderBy("seq"), output)
     _deliver(trial.figures.select(*FIGURES), None)
 
@@ -193,17 +233,21 @@ def stream_bars(store: Store, data: str, every: str | None) -> None:
     ingest.stream_bars(store, pages, every).awaitTermination()
 
 
+def stream_json_pages(store: Store, landing: str, every: str | None) -> None:
+    """Store bars as feed pages land as JSON text."""
+    ingest.stream_json_pages(store, json_lines.stream_lines(store.spark, landing), every).awaitTermination()
+
+
 def stream_latest_closes(store: Store, data: str, every: str | None) -> None:
     """Keep the board of newest prices current."""
     lines = stream_input(store.spark, data, "feed_rows")
-    boards.stream_latest_closes(store, lines, store.symbols.read(), every).awaitTermination()
+    boards.stream_latest_closes(store, lines, store.symbols, every).awaitTermination()
 
 
 def stream_drawdowns(store: Store, data: str, every: str | None) -> None:
     """Keep each symbol's fall from its peak current."""
     lines = stream_input(store.spark, data, "feed_rows")
-    symbols, bars = store.symbols.read(), store.bars.read()
-    boards.stream_drawdowns(store, lines, symbols, bars, every).awaitTermination()
+    boards.stream_drawdowns(store, lines, store.symbols, store.bars, every).awaitTermination()
 
 
 def stream_feed_health(store: Store, data: str, every: str | None) -> None:
@@ -221,15 +265,22 @@ def stream_fetch_sessions(store: Store, data: str, every: str | None) -> None:
 def stream_backtests(store: Store, data: str, every: str | None) -> None:
     """Answer backtest requests as they land."""
     requests = stream_input(store.spark, data, "raw_requests")
-    serving.stream_backtests(store, requests, store.bars.read(), every).awaitTermination()
+    serving.stream_backtests(store, requests, store.bars, every).awaitTermination()
+
+
+def stream_portfolio_values(store: Store, data: str, every: str | None) -> None:
+    """Keep the value of each saved run's last portfolio current."""
+    lines = stream_input(store.spark, data, "feed_rows")
+    positions = valuation.last_positions(read_input(store.spark, data, "runs"), store.bars.scan())
+    valuation.stream_portfolio_values(store, lines, store.symbols, positions, every).awaitTermination()
 
 
 def compact(store: Store) -> None:
-    """Rewrite each growing table in one piece, and list the folders that may now be deleted."""
-    for table in map(store.table, GROWING_TABLES):
-        table.compact(max_writes=0)
-        for folder in table.obsolete_folders():
-            print(folder)
+    """Rewrite the partitions that were appended to, and list the replaced tables that may be deleted."""
+    for spec in GROWING_TABLES:
+        store.table(spec).compact()
+    for folder in store.obsolete_folders():
+        print(folder)
 
 
 JOBS = [
@@ -238,9 +289,12 @@ JOBS = [
     rebuild,
     load_symbols,
     load_bars,
+    take_in_pages,
+    check_table,
     load_pages,
     apply_corrections,
     import_legacy,
+    repair_history,
     nightly,
     roll_up,
     run_backtests,
@@ -252,15 +306,20 @@ JOBS = [
     export_prices,
     import_master,
     import_prices,
+    export_app_tables,
+    import_app_tables,
+    sql,
     show_prices,
     try_run,
     stream_symbols,
     stream_bars,
+    stream_json_pages,
     stream_latest_closes,
     stream_drawdowns,
     stream_feed_health,
     stream_fetch_sessions,
     stream_backtests,
+    stream_portfolio_values,
     compact,
 ]
 
@@ -268,6 +327,11 @@ JOBS = [
 OPTIONS = {
     "store": {"required": True, "help": "folder of the store"},
     "data": {"required": True, "help": "folder that holds the input tables"},
+    "landing": {"required": True, "help": "folder of text files with one JSON page per line"},
+    "folder": {"help": "folder of the tables; else the database in spark.marketframe.jdbc.url"},
+    "rows": {"required": True, "help": "Parquet file or folder to check"},
+    "rules": {"required": True, "help": "JSON file with the list of rules"},
+    "statement": {"required": True, "help": "Spark SQL"},
     "reset": {"action": "store_true", "help": "empty the tables even if they exist"},
     "market": {"help": f"by default all markets for a load or a database table, otherwise {DEFAULT_MARKET}"},
     "code": {"required": True},

@@ -17,7 +17,7 @@ from marketframe.operators.catalog import bar_coverage
 from marketframe.operators.listings import stored_codes
 from marketframe.operators.pruning import bar_filter
 from marketframe.operators.skew import first_per_key, last_per_key, lookup_join, salted_join
-from marketframe.schemas import BAR_KEY, BAR_NUMBERS, NUMBER_TEXTS, SYMBOL_KEY
+from marketframe.schemas import BAR_BUCKET_KEY, BAR_KEY, BAR_NUMBERS, NUMBER_TEXTS, SYMBOL_KEY
 from marketframe.session import materialize
 
 # The order in which single lines arrived.
@@ -123,15 +123,25 @@ def accepted_versions(
     return materialize(of_known_symbols(first_versions(lines, order), symbols))
 
 
+def join_stored(incoming: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """Join on the key of a bar. If ``stored`` is bucketed as in the store, only ``incoming`` is shuffled."""
+    names = {name: f"stored_{name}" for name in BAR_KEY}
+    same_bucket = [F.col(name) == F.col(names[name]) for name in BAR_BUCKET_KEY]
+    # Spark uses buckets only if they cover every equality of a join, so this must not be written as one.
+    same_market = F.expr("market >= stored_market AND market <= stored_market")
+    joined = incoming.join(stored.withColumnsRenamed(names), [*same_bucket, same_market], how)
+    return joined.drop(*names.values())
+
+
 def unseen_bars(versions: DataFrame, bars: DataFrame) -> DataFrame:
     """The versions of bars that are not stored, even if they fill an older hole."""
-    return versions.join(bars, BAR_KEY, "left_anti")
+    return join_stored(versions, bars, "left_anti")
 
 
 def bars_after_high_water(versions: DataFrame, bars: DataFrame) -> DataFrame:
     """The versions of bars that are newer than their symbol's newest stored bar.
 
-    Cheaper than ``unseen_bars``, as only one row per stored symbol is shuffled, but holes stay.
+    Only one row per stored symbol is shuffled, even without buckets, but holes stay.
     """
     marks = bar_coverage(bars).selectExpr(*SYMBOL_KEY, "last_date AS high_water")
     return versions.join(marks, SYMBOL_KEY, "left").where("high_water IS NULL OR trade_date > high_water")
@@ -141,7 +151,7 @@ def changed_bars(incoming: DataFrame, bars: DataFrame) -> DataFrame:
     """The incoming bars that are not stored with the same numbers, flagged ``is_stored``."""
     stored = bars.selectExpr(*BAR_KEY, f"{_NUMBERS} AS stored")
     return (
-        incoming.join(stored, BAR_KEY, "left")
+        join_stored(incoming, stored, "left")
         .where(f"stored IS DISTINCT FROM {_NUMBERS}")
         .selectExpr(*incoming.columns, "stored IS NOT NULL AS is_stored")
     )

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.series import count_before
-from marketframe.operators.pruning import among_few_codes
+from marketframe.operators.pruning import among_few_codes, span_filter
 from marketframe.operators.skew import series_join
 from marketframe.schemas import SYMBOL_KEY
+from marketframe.session import run_together
 
 
 def close_histories(bars: DataFrame) -> DataFrame:
@@ -26,8 +27,11 @@ def close_histories(bars: DataFrame) -> DataFrame:
 
 
 def _requested_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
-    """The bars that some request may need."""
-    is_requested = among_few_codes(requests)
+    """The bars that some request may need. Their dates always reach the scan, and so do a few codes."""
+    in_span, is_requested = run_together(
+        requests.sparkSession, lambda: span_filter(requests), lambda: among_few_codes(requests)
+    )
+    bars = in_span(bars)
     if is_requested is not None:
         return bars.where(is_requested)
     demand = requests.groupBy(*SYMBOL_KEY).agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.operators.rules import Rule, with_reason
 from marketframe.schemas import SYMBOL_KEY
 
 # The broker's ids for the two share markets. Other ids are other product groups.
@@ -11,6 +12,11 @@ MARKET_IDS = {"0": "kospi", "10": "kosdaq"}
 # Lengths that the symbol master allows, in characters.
 MAX_CODE_LENGTH = 6
 MAX_NAME_LENGTH = 40
+NEW_SYMBOL_RULES = [
+    Rule("length", ["code"], limits=[MAX_CODE_LENGTH], reason="code_too_long"),
+    Rule("required", ["symbol_name"], reason="name_missing"),
+    Rule("length", ["symbol_name"], limits=[MAX_NAME_LENGTH], reason="name_too_long"),
+]
 
 
 def list_tokens(code_lists: DataFrame) -> DataFrame:
@@ -50,12 +56,8 @@ def attach_names(codes: DataFrame, code_names: DataFrame) -> DataFrame:
 
 def symbol_candidates(listed: DataFrame, code_names: DataFrame, symbols: DataFrame) -> DataFrame:
     """Listed symbols that the master lacks, with their names and a ``reason`` if they are unfit."""
-    reason = f"""CASE
-        WHEN length(code) > {MAX_CODE_LENGTH} THEN 'code_too_long'
-        WHEN symbol_name IS NULL THEN 'name_missing'
-        WHEN length(symbol_name) > {MAX_NAME_LENGTH} THEN 'name_too_long' END"""
     unseen = listed.join(symbols, SYMBOL_KEY, "left_anti")
-    return attach_names(unseen, code_names).withColumn("reason", F.expr(reason))
+    return with_reason(attach_names(unseen, code_names), NEW_SYMBOL_RULES).drop("rule_no")
 
 
 def stored_codes(symbols: DataFrame) -> DataFrame:

@@ -20,15 +20,19 @@ _QUOTE = ["trade_date", "close_price", "volume"]
 _SORTED_QUOTES = f"sort_array(collect_list(struct({', '.join(_QUOTE)})))"
 
 
+def count_lines_sql() -> str:
+    """The number of ``page_lines`` before the first blank date; null for a null list."""
+    blanks = f"transform(page_lines, line -> {blank_sql('line.date_text')})"
+    return f"int(array_position(array_append({blanks}, true), true)) - 1"
+
+
 def page_lines(pages: DataFrame) -> DataFrame:
     """One row per line. A page ends at its first blank date; later slots hold leftovers.
 
     A repeated page gives its lines again.
     """
-    blanks = f"transform(page_lines, line -> {blank_sql('line.date_text')})"
-    n_lines = f"int(array_position(array_append({blanks}, true), true)) - 1"
     return (
-        pages.selectExpr("*", f"{n_lines} AS n_lines", f"{_HAS_MORE} AS has_more")
+        pages.selectExpr("*", f"{count_lines_sql()} AS n_lines", f"{_HAS_MORE} AS has_more")
         .selectExpr("*", "posexplode(slice(page_lines, 1, n_lines)) AS (line_no, line)")
         .selectExpr(*PAGE_LINE_KEY, *FETCH.names, "page_no", "has_more", "received_at", "line.*")
     )

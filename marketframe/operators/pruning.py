@@ -14,6 +14,8 @@ from marketframe.session import run_together
 
 MAX_PUSHED_CODES = 250
 MAX_BROADCAST_HASHES = 1_000_000
+# Earlier and later years are taken together with these two, which bounds any list of years.
+FIRST_YEAR, LAST_YEAR = 1900, 2100
 
 Prefilter = Callable[[DataFrame], DataFrame]
 
@@ -50,10 +52,38 @@ def range_filter(wanted: DataFrame, column: str) -> Prefilter:
     return lambda table: table.where(F.col(column).between(lowest, highest) | F.col(column).isNull())
 
 
+def span_filter(requests: DataFrame) -> Prefilter:
+    """Shed the bars before the earliest ``start_date`` and after the latest ``end_date``.
+
+    Of a table that has a ``trade_year``, a year that no request touches is never opened, even if it
+    lies between two that are.
+    """
+
+    def listed(year: Column) -> Column:
+        return F.least(F.greatest(year, F.lit(FIRST_YEAR)), F.lit(LAST_YEAR))
+
+    first, last, spans = (
+        requests.where("start_date <= end_date")
+        .agg(
+            F.unix_date(F.min("start_date")),
+            F.unix_date(F.max("end_date")),
+            F.collect_set(F.array(listed(F.year("start_date")), listed(F.year("end_date")))),
+        )
+        .first()
+    )
+    dates = F.col("trade_date").between(*(F.date_from_unix_date(F.lit(day)) for day in (first, last)))
+    touched = {year for start, end in spans for year in range(start, end + 1)}
+    return _within(dates, listed(F.col("trade_year")).isin(sorted(touched)))
+
+
+def _within(dates: Column, years: Column) -> Prefilter:
+    return lambda bars: bars.where(dates & years if "trade_year" in bars.columns else dates)
+
+
 def bar_filter(wanted: DataFrame, and_later: bool = False) -> Prefilter:
     """Shed the bars of other symbols and dates; with ``and_later``, keep all dates after the first.
 
-    Of a table that has a ``trade_year``, as those in the store do, other years are never opened.
+    Of a table that has a ``trade_year``, as a ``scan`` of the store does, other years are never opened.
     """
     span = wanted.agg(F.min("trade_date"), F.max("trade_date"), F.collect_set(F.year("trade_date")))
     (first, last, years), of_symbols = run_together(
@@ -63,4 +93,4 @@ def bar_filter(wanted: DataFrame, and_later: bool = False) -> Prefilter:
         dates, years = F.col("trade_date") >= first, F.col("trade_year") >= min(years, default=None)
     else:
         dates, years = F.col("trade_date").between(first, last), F.col("trade_year").isin(years)
-    return lambda bars: of_symbols(bars.where(dates & years if "trade_year" in bars.columns else dates))
+    return lambda bars: of_symbols(_within(dates, years)(bars))

@@ -1,21 +1,22 @@
-"""The web application's own four tables, kept in a folder: a symbol and a price table per market.
-
-``sources.database`` moves the same layout in and out of a database.
-"""
+"""The web application's own four tables, in a folder or a database: symbols and prices per market."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketframe.functions.display import ymd_number
 from marketframe.functions.parsing import parse_ymd
 from marketframe.operators.catalog import bar_coverage, in_market
+from marketframe.operators.listings import MAX_CODE_LENGTH, MAX_NAME_LENGTH
+from marketframe.operators.rules import Rule, validate
 from marketframe.plans.loads import REJECTED_LEGACY_PRICES, import_legacy_prices
-from marketframe.schemas import BAR_KEY, BAR_NUMBERS, INT, STRING, SYMBOL_KEY, struct_of
-from marketframe.session import materialize
+from marketframe.schemas import BAR_KEY, BAR_NUMBERS, INT, LONG, STRING, SYMBOL_KEY, struct_of
+from marketframe.session import run_together
 from marketframe.sources.database import APPLICATION_NAMES, master_layout, price_layout
-from marketframe.sources.store import Store, TableSpec
+from marketframe.sources.foreign import ForeignTables
+from marketframe.sources.store import Store
 
 MARKETS = ("kospi", "kosdaq")
 # The application's table names and columns.
@@ -25,57 +26,84 @@ PRICE_TABLE = (
     struct_of(code=STRING, date=INT, open=INT, low=INT, high=INT, close=INT, count=INT, money=INT),
 )
 
-
-def write_app_tables(folder: Store, master: DataFrame, prices: DataFrame) -> None:
+# What a symbol and a bar must be like to fit those tables.
+SYMBOL_RULES = [
+    Rule("required", SYMBOL_KEY, reason="key_missing"),
+    Rule("one_of", ["market"], values=MARKETS, reason="other_market"),
+    Rule("length", ["code"], limits=[MAX_CODE_LENGTH], reason="code_too_long"),
+    Rule("length", ["symbol_name"], limits=[MAX_NAME_LENGTH], reason="name_too_long"),
+    Rule("unique", SYMBOL_KEY, order=["symbol_name"], reason="duplicate"),
+]
+BAR_RULES = [
+    Rule("required", BAR_KEY, reason="key_missing"),
+    Rule("reference", SYMBOL_KEY, table="symbols", reason="unknown_symbol"),
+    Rule("integer", BAR_NUMBERS, reason="overflow"),
+    Rule("unique", BAR_KEY, order=BAR_NUMBERS, reason="duplicate"),
+]
+
+
+def write_app_tables(target: ForeignTables, master: DataFrame, prices: DataFrame) -> None:
     """Replace the tables, symbols first, with a ``master_layout`` and a ``price_layout`` as they are."""
-    for (name, schema), rows in ((SYMBOL_TABLE, master), (PRICE_TABLE, prices)):
-        for market in MARKETS:
-            table = folder.table(TableSpec(name.format(market), schema))
-            table.replace(in_market(rows, market).withColumnsRenamed(APPLICATION_NAMES))
+    target.replace(
+        {
+            name.format(market): in_market(rows, market).withColumnsRenamed(APPLICATION_NAMES).to(schema)
+            for (name, schema), rows in ((SYMBOL_TABLE, master), (PRICE_TABLE, prices))
+            for market in MARKETS
+        }
+    )
 
 
-def read_app_tables(folder: Store) -> list[DataFrame]:
-    """The master and the prices as ``write_app_tables`` takes them; a row's market is its table's."""
+def read_app_tables(source: ForeignTables) -> list[DataFrame]:
+    """The master and the prices as ``write_app_tables`` takes them; a row's market is its table's.
+
+    Numbers are read with 64 bits, since an installation may have widened its columns.
+    """
     own_names = {theirs: ours for ours, theirs in APPLICATION_NAMES.items()}
 
-    def read(name: str, schema) -> DataFrame:
-        tables = {market: folder.table(TableSpec(name.format(market), schema)) for market in MARKETS}
-        parts = (table.read().select(F.lit(market).alias("market"), "*") for market, table in tables.items())
+    def read(name: str, schema: StructType) -> DataFrame:
+        wide = struct_of(**{field.name: LONG if field.dataType == INT else STRING for field in schema})
+        tables = {market: source.read(name.format(market), wide) for market in MARKETS}
+        parts = (table.select(F.lit(market).alias("market"), "*") for market, table in tables.items())
         return reduce(DataFrame.union, parts).withColumnsRenamed(own_names)
 
     return [read(*SYMBOL_TABLE), read(*PRICE_TABLE)]
 
 
-def export_app_tables(folder: Store, symbols: DataFrame, bars: DataFrame) -> DataFrame:
-    """Publish all that fits the tables and quarantine the rest; returns each bar as it was written."""
-    unfit = f"""CASE
-        WHEN market NOT IN {MARKETS} THEN 'other_market'
-        WHEN length(code) > 6 THEN 'code_too_long'
-        WHEN length(symbol_name) > 40 THEN 'name_too_long' END"""
-    checked = symbols.selectExpr(*SYMBOL_KEY, "symbol_name", f"{unfit} AS reason")
-    fit = checked.where("reason IS NULL")
-    overflows = " OR ".join(f"try_cast({name} AS INT) IS DISTINCT FROM {name}" for name in BAR_NUMBERS)
-    outcome = f"CASE WHEN fits IS NULL THEN 'unknown_symbol' WHEN {overflows} THEN 'overflow' END"
-    judged = materialize(
-        bars.join(fit.selectExpr(*SYMBOL_KEY, "true AS fits"), SYMBOL_KEY, "left").selectExpr(
-            *BAR_KEY, *BAR_NUMBERS, f"coalesce({outcome}, 'written') AS outcome"
-        )
+def export_app_tables(store: Store, target: ForeignTables, symbols: DataFrame, bars: DataFrame) -> DataFrame:
+    """Publish all that fits the tables, and the rest in ``store``; returns each bar as it was written."""
+    master = validate(symbols.select(*SYMBOL_KEY, "symbol_name"), SYMBOL_RULES)
+    prices = validate(bars.select(*BAR_KEY, *BAR_NUMBERS), BAR_RULES, {"symbols": master.passed})
+    covered = master.passed.join(bar_coverage(prices.passed), SYMBOL_KEY, "left")
+    run_together(
+        store.spark,
+        lambda: store.publish("unexported_symbols", master.failed),
+        lambda: store.publish("unexported_bars", prices.failed),
+        lambda: write_app_tables(target, master_layout(covered), price_layout(prices.typed)),
+    )
+
+    written_master, written_prices = read_app_tables(target)
+    read_back = written_prices.join(written_master, SYMBOL_KEY).withColumn("day", F.col("date_ymd"))
+    as_written = {name: F.col(name).cast(INT) for name, kind in read_back.dtypes if kind == "bigint"}
+    sent = prices.passed.select(*BAR_KEY, F.lit("written").alias("outcome"), ymd_number("trade_date").alias("day"))
+    return (
+        sent.join(read_back.withColumns(as_written), [*SYMBOL_KEY, "day"], "left")
+        .drop("day")
+        .unionByName(prices.failed.selectExpr(*BAR_KEY, "reason AS outcome"), allowMissingColumns=True)
     )
-    written, unwritten = judged.where("outcome = 'written'"), judged.where("outcome != 'written'")
-    folder.publish("unexported_symbols", checked.where("reason IS NOT NULL"))
-    folder.publish("unexported_bars", unwritten.withColumnRenamed("outcome", "reason"))
-    covered = fit.join(bar_coverage(written), SYMBOL_KEY, "left")
-    write_app_tables(folder, master_layout(covered), price_layout(written))
 
-    master, prices = read_app_tables(folder)
-    read_back = prices.join(master, SYMBOL_KEY).withColumn("day", F.col("date_ymd"))
-    outcomes = judged.select(*BAR_KEY, "outcome", ymd_number("trade_date").alias("day"))
-    return outcomes.join(read_back, [*SYMBOL_KEY, "day"], "left").drop("day")
 
+def import_app_tables(store: Store, source: ForeignTables, swap_high_low: bool = True) -> DataFrame:
+    """Fill ``store`` from the tables of ``source``; returns each symbol with control totals.
 
-def import_app_tables(store: Store, folder: Store, swap_high_low: bool = True) -> DataFrame:
-    """Fill ``store`` from the tables in ``folder``; returns each symbol with control totals."""
-    master, prices = read_app_tables(folder)
+    Nothing is written unless all four tables have their columns. Files do not enforce a key as a
+    database does, so rows without one and repeats go to ``unimported_symbols`` and ``unimported_prices``.
+    """
+    master, prices = read_app_tables(source)
+    master, prices = run_together(
+        store.spark,
+        lambda: _with_sound_keys(store, master, SYMBOL_KEY, "unimported_symbols"),
+        lambda: _with_sound_keys(store, prices, [*SYMBOL_KEY, "date_ymd"], "unimported_prices"),
+    )
     store.symbols.insert_new(master)
     import_legacy_prices(store, prices, swap_high_low)
 
@@ -84,7 +112,8 @@ def import_app_tables(store: Store, folder: Store, swap_high_low: bool = True) -
     totals = store.bars.read().groupBy(*SYMBOL_KEY).agg(
         F.count("*").alias("n_bars"), *(F.sum(number).alias(name) for name, number in sums.items())
     )
-    rejected = store.table(REJECTED_LEGACY_PRICES).read().groupBy(*SYMBOL_KEY)
+    quarantines = store.table(REJECTED_LEGACY_PRICES).read(), store.published("unimported_prices")
+    rejected = reduce(DataFrame.union, (rows.select(*SYMBOL_KEY) for rows in quarantines)).groupBy(*SYMBOL_KEY)
     counted = ["n_bars", "n_rejected", *sums]
     return (
         store.symbols.read()
@@ -94,3 +123,11 @@ def import_app_tables(store: Store, folder: Store, swap_high_low: bool = True) -
         .select(*SYMBOL_KEY, "symbol_name", *dates, "first_date", "last_date", *counted)
         .fillna(0, counted)
     )
+
+
+def _with_sound_keys(store: Store, rows: DataFrame, key: list[str], quarantine: str) -> DataFrame:
+    others = [name for name in rows.columns if name not in key]
+    rules = [Rule("required", key, reason="key_missing"), Rule("unique", key, order=others, reason="duplicate")]
+    result = validate(rows, rules)
+    store.publish(quarantine, result.failed)
+    return result.passed

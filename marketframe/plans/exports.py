@@ -7,15 +7,23 @@ from marketframe.operators import documents, requests
 from marketframe.plans.backtest import Backtest
 from marketframe.schemas import STRING, struct_of
 from marketframe.session import materialize, run_together
-from marketframe.sources.store import Store, TableSpec
+from marketframe.sources.store import Store
+from marketframe.sources.tables import TableSpec, by_id_range, by_month
 
+BY_REQUEST_MONTH = by_month("requested_at")
 REJECTED_REQUESTS = TableSpec(
-    "rejected_requests", struct_of(schemas.RAW_REQUESTS, reason=STRING), ["request_id"]
+    "rejected_requests",
+    struct_of(schemas.RAW_REQUESTS, reason=STRING),
+    ["request_id"],
+    periods=BY_REQUEST_MONTH,
 )
 REJECTED_SERIES_REQUESTS = TableSpec(
-    "rejected_series_requests", struct_of(schemas.SERIES_REQUESTS, reason=STRING), ["request_id"]
+    "rejected_series_requests",
+    struct_of(schemas.SERIES_REQUESTS, reason=STRING),
+    ["request_id"],
+    periods=BY_REQUEST_MONTH,
 )
-REQUESTED_RUNS = TableSpec("requested_runs", schemas.RUNS, ["run_id"])
+REQUESTED_RUNS = TableSpec("requested_runs", schemas.RUNS, ["run_id"], periods=by_id_range("run_id"))
 
 
 def quarantine_requests(

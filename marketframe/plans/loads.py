@@ -2,13 +2,12 @@
 
 Each can be rerun after a stop at any point and then ends with the same tables. Input that cannot be
 stored goes to a quarantine table with a reason and never affects other rows. A ``load_id`` labels
-the rows that a job writes; see ``Table.read_with_origin``.
+the symbols and bars that a job writes; see ``Table.read_load``.
 
-A price load costs what its batch costs: it parses the feed once, opens only the years of stored bars
-that the batch touches, and rewrites only the rows of the master whose coverage changes.
+A price load parses the feed once, opens only the years of stored bars that the batch touches, and
+shuffles none of them. Only a correction rewrites stored bars, and only its own markets and years.
 """
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -22,13 +21,17 @@ from marketframe.operators.pages import PAGE_LINE_KEY, PAGE_LINE_ORDER
 from marketframe.operators.pruning import bar_filter, symbol_filter
 from marketframe.schemas import BOOLEAN, INT, LONG, STRING, SYMBOL_KEY, TIMESTAMP, struct_of
 from marketframe.session import materialize, run_together
-from marketframe.sources.store import Store, TableSpec, new_load_id
+from marketframe.sources.store import Store, checked_name, new_load_id
+from marketframe.sources.tables import TableSpec, by_month
 
 REJECTED_CODES = TableSpec(
-    "rejected_codes", struct_of(schemas.SYMBOL, symbol_name=STRING, reason=STRING), SYMBOL_KEY
+    "rejected_codes", struct_of(schemas.SYMBOL, symbol_name=STRING, reason=STRING), SYMBOL_KEY, ["market"]
 )
 REJECTED_LINES = TableSpec(
-    "rejected_lines", struct_of(schemas.FEED_ROWS, reason=STRING), ["line_id"]
+    "rejected_lines",
+    struct_of(schemas.FEED_ROWS, reason=STRING),
+    ["line_id"],
+    periods=by_month("received_at"),
 )
 REJECTED_PAGE_LINES = TableSpec(
     "rejected_page_lines",
@@ -36,16 +39,18 @@ REJECTED_PAGE_LINES = TableSpec(
         schemas.FETCH, schemas.LINE, page_id=LONG, line_no=INT, received_at=TIMESTAMP, reason=STRING
     ),
     PAGE_LINE_KEY,
+    periods=by_month("received_at"),
 )
 REJECTED_LEGACY_PRICES = TableSpec(
     "rejected_legacy_prices",
-    struct_of(schemas.BARS, date_ymd=INT, reason=STRING),
+    struct_of(schemas.BARS, date_ymd=LONG, reason=STRING),
     [*SYMBOL_KEY, "date_ymd"],
+    ["reason"],
 )
 ORPHAN_LINES = TableSpec("orphan_lines", schemas.FEED_ROWS, ["line_id"])
 
-# The load id under which the master takes in the coverage of the bar table up to a numbered write.
-_COVERAGE_ID = "coverage-of-bars-{}"
+# The note in which the master names the version of the bar table that its dates agree with.
+_COVERED = "covered_bars"
 
 
 @contextmanager
@@ -57,19 +62,19 @@ def resumable_load(store: Store, job: str, load_id: str | None = None) -> Iterat
     if load_id:
         yield load_id
         return
-    unfinished = store.table(TableSpec(f"open_loads/{job}", struct_of(open_id=STRING)))
-    found = unfinished.read().first()
-    load_id = found.open_id if found else new_load_id()
-    if not found:
-        unfinished.replace(store.spark.range(1, numPartitions=1).select(F.lit(load_id).alias("open_id")))
+    note = f"open_loads/{job}"
+    load_id = store.folder.note(note)
+    if not load_id:
+        load_id = new_load_id()
+        store.folder.write_note(note, load_id)
     yield load_id
-    unfinished.create(reset=True)
+    store.folder.write_note(note, "")
 
 
 def worklist_table(night: str) -> TableSpec:
     """The worklist of one nightly refresh. New symbols are pending, so it holds them all."""
     columns = struct_of(schemas.SYMBOL, place=INT, is_pending=BOOLEAN, is_new=BOOLEAN)
-    return TableSpec(f"worklists/{night}", columns, SYMBOL_KEY, ["market"])
+    return TableSpec(f"worklists/{checked_name(night)}", columns, SYMBOL_KEY, ["market"])
 
 
 def add_symbols(store: Store, candidates: DataFrame, load_id: str | None = None) -> None:
@@ -89,32 +94,36 @@ def load_symbols(
     add_symbols(store, listings.symbol_candidates(listed, code_names, store.symbols.read()), load_id)
 
 
-def set_coverage(store: Store, coverage: DataFrame) -> None:
+def set_coverage(store: Store, coverage: DataFrame, widen_only: bool = False) -> None:
     """Write a ``bar_coverage`` into the master; symbols that it lacks keep their recorded dates."""
-    store.symbols.upsert(catalog.coverage_changes(store.symbols.read(), coverage))
+    store.symbols.upsert(catalog.coverage_changes(store.symbols.read(), coverage, widen_only))
 
 
 def record_coverage(store: Store) -> None:
-    """Bring the master's coverage up to date with the stored bars.
+    """Bring the master's coverage up to date with all stored bars, unless it is known to be."""
+    if store.bars.exists() and not _is_covered(store):
+        set_coverage(store, catalog.bar_coverage(store.bars.read()))
+        store.symbols.folder.write_note(_COVERED, store.bars.version())
 
-    All bars are read only the first time after either table was replaced, as the master may then lag.
-    From there on, the recorded ranges are widened by the bars written since the last call.
+
+@contextmanager
+def covering(store: Store, arrivals: DataFrame) -> Iterator[None]:
+    """Record coverage after a block that leaves all of the materialized ``arrivals`` stored.
+
+    Normally they just widen the recorded ranges. The keys of all bars are read only if the master may
+    lag: after either table was replaced, or bars were written and their coverage was not.
     """
-    bar_writes, covered = list(store.bars.history()), _covered_write(store)
-    if not bar_writes or covered == bar_writes[-1]:
-        return
-    load_id = _COVERAGE_ID.format(bar_writes[-1])
-    master, coverage = store.symbols.read(), catalog.bar_coverage(store.bars.read_since(covered))
-    if covered < bar_writes[0]:
-        store.symbols.replace(catalog.with_coverage(master, coverage), load_id)
+    was_covered = _is_covered(store)
+    yield
+    if was_covered:
+        set_coverage(store, catalog.bar_coverage(arrivals), widen_only=True)
+        store.symbols.folder.write_note(_COVERED, store.bars.version())
     else:
-        store.symbols.upsert(catalog.coverage_changes(master, coverage, widen_only=True), load_id)
+        record_coverage(store)
 
 
-def _covered_write(store: Store) -> int:
-    """The number of the bar table's last write that the master's coverage is known to reflect, or 0."""
-    marks = (re.fullmatch(_COVERAGE_ID.format(r"(\d+)"), name) for name in store.symbols.history().values())
-    return max((int(mark[1]) for mark in marks if mark), default=0)
+def _is_covered(store: Store) -> bool:
+    return store.symbols.folder.note(_COVERED) == store.bars.version() != ""
 
 
 def store_delivery(
@@ -137,8 +146,8 @@ def load_bars(
 ) -> None:
     """Store the first accepted version of each bar that is missing, in one market or in all."""
     delivery = feed.sift_lines(catalog.in_market(feed_rows, market), store.symbols.read())
-    store_delivery(store, delivery, REJECTED_LINES, partial(_append_unseen, store, load_id))
-    record_coverage(store)
+    with covering(store, delivery.versions):
+        store_delivery(store, delivery, REJECTED_LINES, partial(_append_unseen, store, load_id))
 
 
 def load_newer_bars(store: Store, bar_pages: DataFrame, load_id: str | None = None) -> None:
@@ -147,11 +156,12 @@ def load_newer_bars(store: Store, bar_pages: DataFrame, load_id: str | None = No
     def append_newer(versions: DataFrame) -> None:
         # A stored bar that is older than the whole batch holds nothing back.
         stored = store.bars.read(bar_filter(versions, and_later=True))
-        store.bars.append(feed.bars_after_high_water(versions, stored), load_id)
+        newer = materialize(feed.bars_after_high_water(versions, stored))
+        with covering(store, newer):
+            store.bars.append(newer, load_id)
 
     delivery = feed.sift_lines(pages.page_lines(bar_pages), store.symbols.read(), PAGE_LINE_ORDER)
     store_delivery(store, delivery, REJECTED_PAGE_LINES, append_newer)
-    record_coverage(store)
 
 
 def apply_corrections(store: Store, feed_rows: DataFrame, load_id: str | None = None) -> None:
@@ -162,8 +172,13 @@ def apply_corrections(store: Store, feed_rows: DataFrame, load_id: str | None =
         store.bars.merge(materialize(changed), "is_stored", load_id)
 
     delivery = feed.sift_lines(feed_rows, store.symbols.read(), latest=True)
-    store_delivery(store, delivery, REJECTED_LINES, merge_changed)
-    record_coverage(store)
+    with covering(store, delivery.versions):
+        store_delivery(store, delivery, REJECTED_LINES, merge_changed)
+
+
+def reset_store(store: Store, symbols: DataFrame, bars: DataFrame) -> None:
+    """Make the master and the bar table hold exactly these rows."""
+    run_together(store.spark, lambda: store.symbols.replace(symbols), lambda: store.bars.replace(bars))
 
 
 def rebuild_store(
@@ -195,7 +210,7 @@ def nightly_refresh(
         worklist = store.table(worklist_table(load_id))
         if not worklist.exists():
             load_symbols(store, code_lists, code_names, load_id)
-            master = store.symbols.read_with_origin().withColumn("is_new", F.col("load_id") == load_id)
+            master = store.symbols.scan().withColumn("is_new", F.col("load_id") == load_id)
             worklist.replace(catalog.refresh_worklist(master, include_loaded))
         _load_worklist(store, load_id, worklist.read(), feed_rows)
         return _night_report(store, load_id, worklist.read())
@@ -204,10 +219,12 @@ def nightly_refresh(
 def _load_worklist(store: Store, night: str, due: DataFrame, feed_rows: DataFrame) -> None:
     delivery = feed.sift_lines(feed_rows, store.symbols.read())
     delivery = delivery._replace(versions=feed.of_known_symbols(delivery.versions, due))
-    store_delivery(store, delivery, REJECTED_LINES, partial(_append_unseen, store, night))
-    if _covered_write(store) or due.count() == store.symbols.read().count():
-        record_coverage(store)
+    load = partial(store_delivery, store, delivery, REJECTED_LINES, partial(_append_unseen, store, night))
+    if _is_covered(store) or due.count() == store.symbols.read().count():
+        with covering(store, delivery.versions):
+            load()
     else:
+        load()
         # The recorded dates of the symbols that were not due may lag, but are not this night's to mend.
         coverage = catalog.bar_coverage(store.bars.read(symbol_filter(due)))
         set_coverage(store, feed.of_known_symbols(coverage, due))
@@ -237,12 +254,13 @@ def import_legacy_prices(store: Store, legacy_prices: DataFrame, swap_high_low:
     outcomes = materialize(legacy.import_outcomes(repaired, store.symbols.read(), stored))
     rejected = outcomes.where("outcome IN ('bad_date', 'unknown_symbol')")
     quarantine = store.table(REJECTED_LEGACY_PRICES)
-    run_together(
-        store.spark,
-        lambda: quarantine.insert_new(rejected.withColumnRenamed("outcome", "reason")),
-        lambda: store.bars.append(outcomes.where("outcome = 'added'")),
-    )
-    record_coverage(store)
+    added = outcomes.where("outcome = 'added'")
+    with covering(store, added):
+        run_together(
+            store.spark,
+            lambda: quarantine.insert_new(rejected.withColumnRenamed("outcome", "reason")),
+            lambda: store.bars.append(added),
+        )
     return outcomes
 
 

@@ -8,11 +8,21 @@ from marketframe.plans.backtest import FIGURE_COLUMNS, Backtest, summarize
 from marketframe.plans.loads import load_bars, resumable_load
 from marketframe.schemas import LONG, struct_of
 from marketframe.session import materialize, run_together
-from marketframe.sources.store import Store, TableSpec
+from marketframe.sources.store import Store, checked_name
+from marketframe.sources.tables import TableSpec, by_id_range
 
 RUN_RESULTS = TableSpec(
-    "run_results", struct_of(struct_of(run_id=LONG, initial_money=LONG), FIGURE_COLUMNS), ["run_id"]
+    "run_results",
+    struct_of(struct_of(run_id=LONG, initial_money=LONG), FIGURE_COLUMNS),
+    ["run_id"],
+    periods=by_id_range("run_id"),
 )
+_OLD_RESULT = struct_of(run_id=LONG, old_final_money=LONG)
+
+
+def replaced_results(load_id: str) -> TableSpec:
+    """What the runs that one load touched were worth before it."""
+    return TableSpec(f"replaced_results/{checked_name(load_id)}", _OLD_RESULT, ["run_id"])
 
 
 def touched_runs(runs: DataFrame, new_bars: DataFrame) -> DataFrame:
@@ -55,13 +65,11 @@ def _refresh(store: Store, runs: DataFrame, feed_rows: DataFrame, load_id: str)
         load_bars(store, feed_rows, load_id=load_id)
         touched = materialize(touched_runs(runs, store.bars.read_load(load_id)))
         counts = touched.select("run_id", "n_new_bars")
-        return materialize(counts.join(_results(touched, store.bars.read()), "run_id"))
+        return materialize(counts.join(_results(touched, store.bars.scan()), "run_id"))
 
     _, recomputed = run_together(store.spark, fill_in_results, load_and_recompute)
-    results.upsert(recomputed, load_id)
-    old = results.read_without(load_id).selectExpr("run_id", "final_money AS old_final_money")
-    return (
-        recomputed.select("run_id", "n_new_bars")
-        .join(old, "run_id")
-        .join(results.read_load(load_id).drop("initial_money"), "run_id")
-    )
+    counts, replaced = recomputed.select("run_id", "n_new_bars"), store.table(replaced_results(load_id))
+    # Recorded first and only once, since a resumed load may find the results already overwritten.
+    replaced.insert_new(counts.join(results.read(), "run_id").withColumn("old_final_money", F.col("final_money")))
+    results.upsert(recomputed)
+    return counts.join(replaced.read(), "run_id").join(results.read().drop("initial_money"), "run_id")

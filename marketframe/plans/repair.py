@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketframe.operators import catalog, feed, legacy, pages, quality
 from marketframe.operators.pruning import bar_filter
 from marketframe.operators.skew import first_per_key, last_per_key, lookup_join
-from marketframe.plans.loads import record_coverage
+from marketframe.plans.loads import covering
 from marketframe.schemas import BAR_KEY, BAR_NUMBERS, BARS, SYMBOL_KEY
 from marketframe.session import materialize
 from marketframe.sources.store import Store
@@ -65,7 +65,8 @@ def repair_history(
     defects = materialize(defects.fillna({"source": "none"}))
 
     mended = defects.where("source != 'none'")
-    store.bars.merge(materialize(feed.changed_bars(mended, store.bars.read(bar_filter(mended)))), "is_stored")
+    changed = materialize(feed.changed_bars(mended, store.bars.read(bar_filter(mended))))
+    with covering(store, changed):
+        store.bars.merge(changed, "is_stored")
     store.publish("refetch_list", defects.where("source = 'none'").select(*BAR_KEY, "defect"))
-    record_coverage(store)
     return defects

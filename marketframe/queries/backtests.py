@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.operators import documents, metrics, panel, portfolio, signals
+from marketframe.operators import documents, metrics, panel, portfolio, realism, signals
 from marketframe.plans.backtest import Backtest, equity_table, run_backtests
 from marketframe.queries.workspace import open_store
 from marketframe.sources.inputs import read_input, read_inputs
@@ -137,6 +137,18 @@ def run_risk_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.risk_stats(_backtest(spark, data_dir).daily)
 
 
+def run_market_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's beta, alpha and tracking error against its market's equal-weight index."""
+    runs, bars = read_inputs(spark, data_dir, "runs", "bars")
+    return realism.market_exposure(runs, Backtest.of(runs, bars).epochs, bars)
+
+
+def trade_fill_audit(spark: SparkSession, data_dir: str, max_share: float = 0.1) -> DataFrame:
+    """Whether the market could have filled each net trade, taking at most a tenth of the day's volume."""
+    runs, bars = read_inputs(spark, data_dir, "runs", "bars")
+    return realism.fill_audit(runs, Backtest.of(runs, bars).epochs, bars, max_share)
+
+
 def report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's headline figures as text for display."""
     backtest, symbols = _backtest(spark, data_dir), read_input(spark, data_dir, "symbols")

@@ -1,6 +1,7 @@
 """The stages of the backtest, as DuckDB SQL."""
 
 from marketframe.queries.common_sql import FIGURES, backtest, pct
+from marketframe.queries.market_sql import MARKET_INDEX
 
 _STAGES = backtest()
 
@@ -139,6 +140,40 @@ SELECT run_id, count(*) AS n_days,
 FROM curve c GROUP BY run_id
 """
 
+RUN_MARKET_EXPOSURE = f"""{_STAGES},
+levels AS ({MARKET_INDEX}),
+levelled AS (
+    SELECT run_id, c.trade_date, equity, coalesce(index_level, 100) AS level
+    FROM (FROM curve JOIN (SELECT run_id, market FROM runs) USING (run_id)) c
+    ASOF LEFT JOIN levels l ON l.market = c.market AND c.trade_date >= l.trade_date
+),
+changes AS (
+    SELECT run_id, trade_date, equity / lag(equity) OVER days - 1 AS y, level / lag(level) OVER days - 1 AS x
+    FROM levelled WINDOW days AS (PARTITION BY run_id ORDER BY trade_date)
+)
+SELECT run_id, count(*) AS n_days, if(min(x) < max(x), covar_pop(x, y) / var_pop(x), NULL) AS beta,
+    (avg(y) - beta * avg(x)) * 25200 AS alpha_pct,
+    if(min(x) < max(x) AND min(y) < max(y), corr(x, y) ^ 2, NULL) AS r_squared,
+    100 * stddev_samp(y - x) * sqrt(252) AS tracking_error_pct
+FROM changes c JOIN rebalances r USING (run_id) WHERE epoch = 1 AND c.trade_date > r.trade_date
+GROUP BY run_id HAVING n_days >= 20
+"""
+
+TRADE_FILL_AUDIT = f"""
+WITH netted AS (
+    SELECT run_id, market, trade_date, code, price, sum(if(side = 'buy', shares, -shares))::BIGINT AS net_shares
+    FROM ({TRADE_LEDGER}) JOIN runs USING (run_id) GROUP BY ALL
+)
+SELECT run_id, trade_date, code, net_shares, price, volume,
+    CASE WHEN coalesce(close_price, 0) <= 0 THEN 'no_price' WHEN coalesce(volume, -1) < 0 THEN 'unknown_volume'
+        WHEN volume = 0 THEN 'halted' WHEN abs(net_shares) > volume // 10 THEN 'too_large'
+        ELSE 'ok' END AS verdict,
+    CASE WHEN verdict IN ('no_price', 'halted') THEN abs(net_shares)
+        WHEN verdict = 'too_large' THEN abs(net_shares) - volume // 10
+        WHEN verdict = 'ok' THEN 0 END AS unfilled_shares
+FROM netted LEFT JOIN bars USING (market, code, trade_date) WHERE net_shares <> 0
+"""
+
 REPORT_TABLE = f"""{_STAGES}
 SELECT run_id, code || ' : ' || coalesce(symbol_name, '') AS lead_label,
     format('{{:,}}', f.initial_money) AS initial_money_text,

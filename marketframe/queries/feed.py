@@ -1,14 +1,17 @@
 """Inspections of the broker's price feed. None of them changes the master or the bars."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import feed, pages
 from marketframe.operators.pruning import bar_filter, symbol_filter
+from marketframe.plans.checks import INCOMING_RULES, check_table
 from marketframe.plans.loads import check_feed_symbols
 from marketframe.queries.workspace import open_store
 from marketframe.schemas import BAR_NUMBERS, BARS, SYMBOL_KEY
+from marketframe.session import run_together
 from marketframe.sources.inputs import read_input, read_inputs
 
 
@@ -30,9 +33,27 @@ def rows_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.line_verdicts(*read_inputs(spark, data_dir, "feed_rows", "symbols", "bars"))
 
 
-def bars_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the price load: the bars that it would add, and the line behind each."""
-    feed_rows, symbols, bars = read_inputs(spark, data_dir, "feed_rows", "symbols", "bars")
+def table_rules_check(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Split the broker's names and price lines by the database's rules; returns what each rule stops."""
+    store, tables = open_store(spark, target), {"symbols": read_input(spark, data_dir, "symbols")}
+    checks = (
+        partial(check_table, store, name, read_input(spark, data_dir, name), rules, tables)
+        for name, rules in INCOMING_RULES.items()
+    )
+    return reduce(DataFrame.union, run_together(spark, *checks))
+
+
+def bars_insert_new(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A preview of the price load: the bars that it would add, and the line behind each.
+
+    Given a ``target``, the feed is compared with that store's bucketed bars and its master.
+    """
+    feed_rows = read_input(spark, data_dir, "feed_rows")
+    if target:
+        store = open_store(spark, target)
+        symbols, bars = store.symbols.read(), store.bars.scan()
+    else:
+        symbols, bars = read_inputs(spark, data_dir, "symbols", "bars")
     versions = feed.accepted_versions(feed_rows, symbols)
     return feed.unseen_bars(versions, bar_filter(versions)(bars)).select(*BARS.names, *feed.LINE_ORDER)
 

@@ -1,6 +1,7 @@
 """The results of the feed inspections, as DuckDB SQL."""
 
 from marketframe.queries.common_sql import FEED_LINES, NUMBERS, PAGE_LINES, stripped, ymd_date
+from marketframe.schemas import LINE_TEXTS
 
 BAR_PAGES_FLATTEN = f"""
 WITH {PAGE_LINES}
@@ -125,3 +126,38 @@ SELECT * EXCLUDE (is_own) FROM matches
 QUALIFY NOT is_own AND 2 * n_matching >= n_compared AND row_number() OVER (
     PARTITION BY page_id ORDER BY n_matching DESC, is_own DESC, owner_market, owner_code) = 1
 """
+
+
+def _small_integer(text: str) -> str:
+    return f"if(regexp_full_match({stripped(text)}, '[+-]?[0-9]+'), try_cast({stripped(text)} AS INT), NULL)"
+
+
+_NO_INTEGER = " OR ".join(f"{text} NOTNULL AND {_small_integer(text)} ISNULL" for text in LINE_TEXTS)
+
+TABLE_RULES_CHECK = f"""
+WITH names AS (
+    SELECT *, CASE WHEN code ISNULL OR symbol_name ISNULL THEN 1
+        WHEN length(code) > 6 OR length(symbol_name) > 40 THEN 2 END AS fault
+    FROM code_names
+),
+lines AS (
+    SELECT f.*, {_small_integer("date_text")} AS day, CASE WHEN f.code ISNULL OR date_text ISNULL THEN 1
+        WHEN length(f.code) > 6 THEN 2 WHEN {_NO_INTEGER} THEN 3 WHEN s.code ISNULL THEN 4 END AS fault
+    FROM feed_rows f LEFT JOIN symbols s USING (market, code)
+),
+judged(table_name, fault) AS (
+    SELECT 'code_names', coalesce(fault, if(row_number() OVER (PARTITION BY fault, code) > 1, 3, 9)) FROM names
+    UNION ALL
+    SELECT 'feed_rows',
+        coalesce(fault, if(row_number() OVER (PARTITION BY fault, market, code, adjusted, day) > 1, 5, 9))
+    FROM lines
+),
+rules AS (
+    SELECT table_name, generate_subscripts(kinds, 1) AS rule_no, unnest(kinds) AS kind FROM (VALUES
+        ('code_names', ['required', 'length', 'unique']),
+        ('feed_rows', ['required', 'length', 'integer', 'reference', 'unique'])) t(table_name, kinds)
+)
+SELECT table_name, rule_no, kind, count(*) FILTER (fault >= rule_no) AS n_checked,
+    count(*) FILTER (fault = rule_no) AS n_failed, count(*) FILTER (fault > rule_no) AS n_passed
+FROM rules LEFT JOIN judged USING (table_name) GROUP BY ALL
+"""

@@ -3,17 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.catalog import bar_coverage, in_market
+from marketframe.operators.catalog import bar_coverage, in_market, with_coverage
 from marketframe.plans import app_tables, loads, repair
 from marketframe.queries.workspace import open_store, store_with_master, store_with_prices
 from marketframe.schemas import BARS, SYMBOL_KEY, SYMBOLS
+from marketframe.session import materialize
+from marketframe.sources.foreign import TableFolder
 from marketframe.sources.inputs import read_input, read_inputs
-from marketframe.sources.store import Table, new_load_id
+from marketframe.sources.store import new_load_id
+from marketframe.sources.tables import Table
+
+YEARLY_CLOSES = """
+WITH years AS (
+    SELECT market, code, year(trade_date) AS trade_year, count(*) AS n_bars,
+        min(close_price) FILTER (WHERE close_price > 0) AS min_close,
+        max(close_price) FILTER (WHERE close_price > 0) AS max_close,
+        max_by(close_price, trade_date) AS last_close
+    FROM {store}.bars GROUP BY ALL
+)
+SELECT market, code, trade_year, symbol_name, first_date, last_date, n_bars, min_close, max_close, last_close
+FROM years LEFT JOIN {store}.symbols USING (market, code)
+"""
 
 
 def _marking_new(table: Table, load_id: str) -> DataFrame:
     is_new = (F.col("load_id") == load_id).alias("is_new")
-    return table.read_with_origin().select(*table.spec.schema.names, is_new)
+    return table.scan().select(*table.spec.schema.names, is_new)
 
 
 def store_rebuild(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -67,7 +82,7 @@ def bars_apply_corrections(
         .when(F.col("write_mode") == "append", "inserted")
         .otherwise("updated")
     )
-    return store.bars.read_with_origin().select(*BARS.names, outcome.alias("outcome"))
+    return store.bars.scan().select(*BARS.names, outcome.alias("outcome"))
 
 
 def nightly_refresh(
@@ -89,8 +104,9 @@ def coverage_update(spark: SparkSession, data_dir: str, target: str | None = Non
     """Record each symbol's true first and last bar date; returns the master with changes marked."""
     store = store_with_master(spark, data_dir, target)
     dates = "struct(first_date, last_date)"
-    before = store.symbols.read().selectExpr(*SYMBOL_KEY, f"{dates} AS recorded")
-    loads.set_coverage(store, bar_coverage(read_input(spark, data_dir, "bars")))
+    master, coverage = store.symbols.read(), bar_coverage(read_input(spark, data_dir, "bars"))
+    before = materialize(master.selectExpr(*SYMBOL_KEY, f"{dates} AS recorded"))
+    store.symbols.replace(with_coverage(master, coverage))
     after = store.symbols.read().join(before, SYMBOL_KEY)
     return after.selectExpr(*SYMBOLS.names, f"{dates} IS DISTINCT FROM recorded AS changed")
 
@@ -120,4 +136,19 @@ def history_repair(spark: SparkSession, data_dir: str, target: str | None = None
 def app_tables_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish symbols and bars as the web application's tables; returns each bar with its outcome."""
     symbols, bars = read_inputs(spark, data_dir, "symbols", "bars")
-    return app_tables.export_app_tables(open_store(spark, target), symbols, bars)
+    store = open_store(spark, target)
+    return app_tables.export_app_tables(store, TableFolder(spark, store.root), symbols, bars)
+
+
+def store_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    namespace: str | None = None,
+    statement: str = YEARLY_CLOSES,
+) -> DataFrame:
+    """Reset the named tables, load the feed and answer a SQL statement: by default, each year's closes."""
+    store = open_store(spark, target, namespace)
+    loads.reset_store(store, *read_inputs(spark, data_dir, "symbols", "bars"))
+    loads.load_bars(store, read_input(spark, data_dir, "feed_rows"))
+    return store.sql(statement)

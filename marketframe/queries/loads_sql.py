@@ -127,3 +127,16 @@ written AS (
 )
 FROM (SELECT market, code, trade_date, outcome FROM judged) LEFT JOIN written USING (market, code, trade_date)
 """
+
+STORE_NAMED_TABLES = f"""
+WITH {ADDED_BARS},
+stored AS (FROM bars UNION ALL FROM added),
+master AS (
+    SELECT market, code, symbol_name, min(trade_date) AS oldest, max(trade_date) AS newest
+    FROM symbols JOIN stored USING (market, code) GROUP BY ALL
+)
+SELECT market, code, year(trade_date) AS trade_year, symbol_name, oldest AS first_date, newest AS last_date,
+    count(*) AS n_bars, min(close_price) FILTER (close_price > 0) AS min_close,
+    max(close_price) FILTER (close_price > 0) AS max_close, last(close_price ORDER BY trade_date) AS last_close
+FROM stored LEFT JOIN master USING (market, code) GROUP BY ALL
+"""

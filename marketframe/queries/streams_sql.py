@@ -84,3 +84,24 @@ SELECT run_id AS request_id, requested_at,
     coalesce(reason, if(final_money IS NULL, 'no_data', 'ok')) AS status, {FIGURES}
 FROM requests LEFT JOIN ({backtest("requested_runs")} FROM figures) USING (run_id)
 """
+
+STREAM_PORTFOLIO_VALUE = f"""{backtest()},
+last_days AS (
+    SELECT run_id, market, trade_date AS held_since, cash, equity AS final_money
+    FROM curve JOIN runs USING (run_id) QUALIFY trade_date = max(trade_date) OVER (PARTITION BY run_id)
+),
+newest AS (
+    FROM (
+        SELECT market, code, trade_date, close_price, false AS is_live FROM bars WHERE close_price > 0
+        UNION ALL
+        SELECT market, code, trade_date, close_price, true FROM ({STREAM_LATEST_CLOSE}))
+    QUALIFY row_number() OVER (PARTITION BY market, code ORDER BY trade_date DESC, is_live DESC) = 1
+)
+SELECT *, {pct("live_money", "final_money")} AS change_pct FROM (
+    SELECT d.run_id, held_since, count(shares) AS n_positions, count(*) FILTER (is_live) AS n_live,
+        final_money, (cash + coalesce(sum(shares * coalesce(close_price, mark)), 0))::BIGINT AS live_money
+    FROM last_days d
+    LEFT JOIN positions p ON p.run_id = d.run_id AND p.trade_date = held_since
+    LEFT JOIN newest n ON n.market = d.market AND n.code = p.code AND n.trade_date > held_since
+    GROUP BY d.run_id, held_since, cash, final_money)
+"""

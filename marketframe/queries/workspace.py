@@ -4,12 +4,13 @@ from pyspark.sql import SparkSession
 
 from marketframe.session import run_together, scratch_path
 from marketframe.sources.inputs import read_input
-from marketframe.sources.store import Store, Table
+from marketframe.sources.store import Store
+from marketframe.sources.tables import Table
 
 
-def open_store(spark: SparkSession, target: str | None) -> Store:
+def open_store(spark: SparkSession, target: str | None, namespace: str | None = None) -> Store:
     """The store at ``target``, or a new one in the shared folder."""
-    return Store(spark, target or scratch_path(spark, "store"))
+    return Store(spark, target or scratch_path(spark, "store"), namespace)
 
 
 def store_with_master(spark: SparkSession, data_dir: str, target: str | None) -> Store:

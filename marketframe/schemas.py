@@ -12,6 +12,8 @@ TIMESTAMP = T.TimestampType()
 
 SYMBOL_KEY = ["market", "code"]
 BAR_KEY = [*SYMBOL_KEY, "trade_date"]
+# Stored bars are bucketed by these. The market is a folder, and Spark does not bucket by a folder.
+BAR_BUCKET_KEY = ["code", "trade_date"]
 
 # Each number of a bar, and the text field of a feed line that it is read from.
 NUMBER_TEXTS = {

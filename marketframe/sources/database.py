@@ -124,7 +124,7 @@ def export_master(
     symbols: DataFrame, connection: Mapping[str, str], table: str, market: str | None = None
 ) -> DataFrame:
     """Replace ``table`` with the master, or with one ``market`` of it, and read it back."""
-    _replace_exactly(master_layout(symbols), connection, table, market)
+    replace_exactly(master_layout(symbols), connection, table, market)
     return _read_by_code(symbols.sparkSession, connection, table, market, DEFAULT_CONNECTIONS)
 
 
@@ -149,7 +149,7 @@ def export_bars(
     bars: DataFrame, connection: Mapping[str, str], table: str, market: str | None = None
 ) -> None:
     """Replace ``table`` with the bars, or those of one ``market``. High and low are not exchanged."""
-    _replace_exactly(price_layout(bars), connection, table, market)
+    replace_exactly(price_layout(bars), connection, table, market)
 
 
 def read_price_dump(
@@ -173,7 +173,10 @@ def _read_by_code(
     return rows.withColumnsRenamed(own_names).select(F.lit(market).alias("market"), "*")
 
 
-def _replace_exactly(rows: DataFrame, connection: Mapping[str, str], table: str, market: str | None) -> None:
+def replace_exactly(
+    rows: DataFrame, connection: Mapping[str, str], table: str, market: str | None = None
+) -> None:
+    """Replace ``table`` with ``rows``, or one ``market`` of them, and make sure that it holds each once."""
     if market is not None:
         rows = rows.where(F.col("market") == market).drop("market").withColumnsRenamed(APPLICATION_NAMES)
     # Key columns need a type that every database can compare; names keep its type for long text.

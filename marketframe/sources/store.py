@@ -1,52 +1,35 @@
-"""The store: a folder of Parquet tables that jobs can change safely.
+"""The store: a folder with the symbol master, the bars, and the quarantine and result tables.
 
-Plain Parquet cannot be updated in place, and an overwrite or append that stops midway leaves a
-table damaged. So every write goes to a new, numbered subfolder, which counts only once Spark has
-put its ``_SUCCESS`` marker there::
+Each is a plain Parquet table::
 
-    bars/write=00000001-replace-<load id>/market=kospi/trade_year=2023/part-....parquet
-    bars/write=00000002-append-<load id>/market=kospi/trade_year=2024/part-....parquet
+    symbols/market=kospi/part-....parquet
+    bars/market=kospi/trade_year=2024/part-..._00003.parquet
 
-A table is its last ``replace`` and the writes after it. A write such as ``append.2`` holds the rows
-of all writes from number 2 on, and stands in for them. A stopped job therefore leaves each table
-whole, a DataFrame keeps showing the table as it was when read, and no file is ever deleted. A
-table must have only one writer at a time.
+The master and the bars also have names in Spark's catalog. Bars are bucketed by code and date, so a load
+finds out which ones are stored without shuffling them.
 """
 
+import hashlib
+import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe import schemas
-from marketframe.operators.pruning import Prefilter, key_filter, range_filter
-from marketframe.schemas import BAR_KEY, INT, STRING, SYMBOL_KEY, struct_of
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's folder name and layout.
-
-    Inserts and upserts match on ``key``. A write may leave out the ``optional`` columns, which are
-    then null; columns that the schema lacks are ignored. ``periods`` divides the partitions further, by
-    named integer expressions of the key that only prefilters get to see.
-    """
-
-    name: str
-    schema: StructType
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    optional: Sequence[str] = ()
-    periods: Mapping[str, str] = field(default_factory=dict)
-
+from marketframe.schemas import BAR_BUCKET_KEY, BAR_KEY, SYMBOL_KEY
+from marketframe.sources.folders import REPLACED, STAGING, Folder
+from marketframe.sources.tables import NamedTable, Table, TableSpec
 
 BY_YEAR = {"trade_year": "year(trade_date)"}
-SYMBOLS = TableSpec("symbols", schemas.SYMBOLS, SYMBOL_KEY, ["market"], ["first_date", "last_date"])
-BARS = TableSpec("bars", schemas.BARS, BAR_KEY, ["market"], periods=BY_YEAR)
+SYMBOLS = TableSpec(
+    "symbols", schemas.SYMBOLS, SYMBOL_KEY, ["market"], optional=["first_date", "last_date"], has_origin=True
+)
+BARS = TableSpec(
+    "bars", schemas.BARS, BAR_KEY, ["market"], periods=BY_YEAR, bucket_by=BAR_BUCKET_KEY, has_origin=True
+)
 
 
 def new_load_id() -> str:
@@ -54,218 +37,70 @@ def new_load_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def _number(folder: str) -> int:
-    return int(folder.removeprefix("write=").split("-")[0])
-
-
-def _mode(folder: str) -> str:
-    return folder.split("-", 2)[1].partition(".")[0]
-
-
-def _first_number(folder: str) -> int:
-    """The number of the oldest write whose rows the folder holds."""
-    return int(folder.split("-", 2)[1].partition(".")[2] or _number(folder))
-
-
-def _load_id(folder: str) -> str:
-    return folder.split("-", 2)[2]
-
+def checked_name(name: str) -> str:
+    """``name``, if it is fit to be part of a table's name and so cannot lead out of the store."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
+        raise ValueError(f"a load id or table name may hold only letters, digits and _.- but is {name!r}")
+    return name
 
-def _write_folders(spark: SparkSession, path: str, finished_only: bool = False) -> list[str]:
-    """The names of a table's write folders, oldest first, on any file system that Spark can use."""
-    marker = "/_SUCCESS" if finished_only else ""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/write=*{marker}")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return sorted(str(file.getPath()).removesuffix(marker).rpartition("/")[2] for file in found)
 
+class Store:
+    """The store at ``root``. SQL reads its tables as ``<namespace>.symbols`` and ``<namespace>.bars``.
 
-class Table:
-    """One table of a store."""
-
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark, self.path, self.spec = spark, path, spec
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._live_folders())
-
-    def read(self, prefilter: Prefilter | None = None) -> DataFrame:
-        """The current rows, or those whose keys pass ``prefilter``; none if the table does not exist."""
-        return self._rows(self._live_folders(), prefilter).selectExpr(*self.spec.schema.names)
-
-    def read_since(self, number: int) -> DataFrame:
-        """The rows of the writes after the one with this number; other files are not opened."""
-        folders = [folder for folder in self._live_folders() if _number(folder) > number]
-        return self._rows(folders).selectExpr(*self.spec.schema.names)
-
-    def history(self) -> dict[int, str]:
-        """The number and load id of the last ``replace`` and of each write since."""
-        return {_number(folder): _load_id(folder) for folder in self._since_replace()}
+    Without a ``namespace``, one is derived from the folder. Opening a store loads nothing.
+    """
 
-    def read_with_origin(self) -> DataFrame:
-        """The current rows, each with the ``write_mode`` and ``load_id`` that stored it."""
-        return self._rows(self._live_folders()).selectExpr(
-            *self.spec.schema.names,
-            "split(write, '[-.]', 3)[1] AS write_mode",
-            "split(write, '-', 3)[2] AS load_id",
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
+        self.spark, self.folder = spark, Folder(spark, root)
+        self.root = self.folder.path
+        place = hashlib.sha256(self.folder.absolute().path.encode()).hexdigest()
+        self.namespace = namespace or f"store_{place[:12]}"
+        if not re.fullmatch(r"\w+", self.namespace, re.ASCII):
+            raise ValueError(f"a namespace may hold only letters, digits and _ but is {namespace!r}")
+        if self.folder.glob("{symbols,bars}/write=*"):
+            raise ValueError(f"{self.root} has the numbered write folders of a version before 0.3")
+        self.symbols, self.bars = (
+            NamedTable(spark, f"{self.root}/{spec.name}", spec, self.namespace) for spec in (SYMBOLS, BARS)
         )
-
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows that were written under ``load_id``; other files are not opened."""
-        folders = [folder for folder in self._live_folders() if _load_id(folder) == load_id]
-        return self._rows(folders).selectExpr(*self.spec.schema.names)
-
-    def read_without(self, load_id: str) -> DataFrame:
-        """The rows as they would be without the writes of ``load_id``."""
-        folders = [folder for folder in self._live_folders() if _load_id(folder) != load_id]
-        return self._rows(folders).selectExpr(*self.spec.schema.names)
-
-    def create(self, reset: bool = False) -> None:
-        """Start the table empty if it is missing, or in any case with ``reset``."""
-        if reset or not self.exists():
-            self.replace(self._scan([]))
-
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(rows, "replace", load_id)
-
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows whose keys are known to be new."""
-        self._write(rows, "append", load_id)
-
-    def insert_new(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add one row for each key that the table lacks, so that a rerun adds nothing."""
-        key = list(self.spec.key)
-        new = rows.dropDuplicates(key)
-        if self.exists():
-            stored = key_filter(rows, key)(self.read(range_filter(rows, key[0])))
-            new = new.join(stored, key, "left_anti")
-        self.append(new, load_id)
-
-    def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add ``rows`` in place of all stored rows with their keys, writing only ``rows``."""
-        self._write(rows, "upsert", load_id)
-
-    def merge(self, rows: DataFrame, is_stored: str, load_id: str | None = None) -> None:
-        """Upsert the materialized ``rows`` that meet the condition ``is_stored``; append the rest.
-
-        These are two writes, but later reads only have to reconcile the rows that were updated.
-        """
-        self.append(rows.where(f"NOT ({is_stored})"), load_id)
-        updates = rows.where(is_stored)
-        if not updates.isEmpty():
-            self.upsert(updates, load_id)
-
-    def compact(self, max_writes: int = 1) -> None:
-        """Rewrite the table as one write if it has more than ``max_writes``; drops load ids."""
-        if len(self._live_folders()) > max_writes:
-            self.replace(self.read().hint("rebalance"))
-
-    def compact_recent(self, max_writes: int) -> None:
-        """Rewrite the newest writes as one if there are more than ``max_writes``; drops their load ids.
-
-        An older write is taken along only if it stands for no more writes than the newer ones do. A row
-        is thus rewritten a logarithmic number of times, and the last ``replace`` never.
-        """
-        live = self._live_folders()
-        older = [folder for folder in live if _mode(folder) != "replace"]
-        if len(live) <= max_writes or len(older) < 2:
-            return
-
-        def n_writes(*folders: str) -> int:
-            return sum(_number(folder) - _first_number(folder) + 1 for folder in folders)
-
-        recent = [older.pop()]
-        while older and (len(live) - len(recent) >= max_writes or n_writes(older[-1]) <= n_writes(*recent)):
-            recent.insert(0, older.pop())
-        mode = "upsert" if "upsert" in map(_mode, recent) else "append"
-        self._write(self._rows(recent).hint("rebalance"), f"{mode}.{_first_number(recent[0])}", None)
-
-    def obsolete_folders(self) -> list[str]:
-        """Replaced and unfinished writes, which an operator may delete while no job runs."""
-        obsolete = set(_write_folders(self.spark, self.path)) - set(self._live_folders())
-        return [f"{self.path}/{folder}" for folder in sorted(obsolete)]
-
-    def _write(self, rows: DataFrame, mode: str, load_id: str | None) -> None:
-        load_id = load_id or new_load_id()
-        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
-            raise ValueError(f"a load id may hold only letters, digits and _.- but is {load_id!r}")
-        last_number = max(map(_number, _write_folders(self.spark, self.path)), default=0)
-        folder = f"write={last_number + 1:08d}-{mode}-{load_id}"
-        omitted = {name: F.lit(None) for name in self.spec.optional if name not in rows.columns}
-        rows = rows.withColumns(omitted).selectExpr(*self.spec.schema.names).to(self.spec.schema)
-        rows = rows.withColumns({name: F.expr(sql) for name, sql in self.spec.periods.items()})
-        partitions = [*self.spec.partition_by, *self.spec.periods]
-        if self.spec.periods and mode != "replace":
-            # Otherwise every task leaves a small file in every period. Spark splits the large periods again.
-            rows = rows.hint("rebalance", *partitions)
-        if self.spec.key:
-            # Sorted files let Parquet statistics skip most of a table when few keys are wanted.
-            rows = rows.sortWithinPartitions(*dict.fromkeys([*partitions, *self.spec.key]))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder}", partitionBy=partitions or None)
-
-    def _rows(self, folders: list[str], prefilter: Prefilter | None = None) -> DataFrame:
-        """The rows of these writes, less those that a later upsert among them has replaced."""
-        prefilter = prefilter or (lambda rows: rows)
-        rows = prefilter(self._scan(folders))
-        upserts = [folder for folder in folders[1:] if _mode(folder) == "upsert"]
-        if not upserts:
-            return rows
-        latest = prefilter(self._scan(upserts)).groupBy(*self.spec.key).agg(F.max("write").alias("upserted"))
-        same_key = [rows[name] == latest[name] for name in self.spec.key]
-        return rows.join(latest, [*same_key, F.expr("write < upserted")], "left_anti")
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = struct_of(self.spec.schema, write=STRING, **dict.fromkeys(self.spec.periods, INT))
-        if not folders:
-            nulls = (f"NULL AS {name}" for name in schema.names)
-            return self.spark.range(0).limit(0).selectExpr(*nulls).to(schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        # Spark reads an empty string back from a partition folder as null.
-        return rows.fillna("", list(self.spec.partition_by)) if self.spec.partition_by else rows
-
-    def _live_folders(self) -> list[str]:
-        live = []
-        for folder in self._since_replace():
-            while live and _number(live[-1]) >= _first_number(folder):
-                live.pop()
-            live.append(folder)
-        return live
-
-    def _since_replace(self) -> list[str]:
-        finished = _write_folders(self.spark, self.path, finished_only=True)
-        replaces = [place for place, folder in enumerate(finished) if _mode(folder) == "replace"]
-        return finished[max(replaces, default=0) :]
-
-
-class Store:
-    """The symbol master, the bar table, and the quarantine and result tables beside them."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, str(root).rstrip("/")
-        self.symbols = self.table(SYMBOLS)
-        self.bars = self.table(BARS)
+        self.refresh()
 
     def table(self, spec: TableSpec) -> Table:
         """The table described by ``spec``, whether or not it exists yet."""
-        return Table(self.spark, f"{self.root}/{spec.name}", spec)
+        named = {SYMBOLS.name: self.symbols, BARS.name: self.bars}
+        return named.get(spec.name) or Table(self.spark, f"{self.root}/{spec.name}", spec)
 
     def create(self, reset: bool = False) -> None:
         """Create the master and the bar table where missing, or empty both with ``reset``."""
         self.bars.create(reset)
         self.symbols.create(reset)
 
+    def refresh(self) -> None:
+        """Let the named tables show what other sessions have written. This session's writes always show."""
+        for table in (self.symbols, self.bars):
+            if table.exists():
+                table.register()
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement on the current tables; ``{store}`` in it stands for the namespace."""
+        self.refresh()
+        return self.spark.sql(statement.replace("{store}", f"`{self.namespace}`"))
+
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the result table ``name`` with ``rows`` and return them as written."""
+        """Replace the result table ``name`` with exactly ``rows``, and return them as written."""
+        if name in (SYMBOLS.name, BARS.name):
+            raise ValueError(f"a result may not take the place of the store's {name}")
         table = self.table(TableSpec(name, rows.schema.toNullable(), partition_by=partition_by))
         table.replace(rows)
         return table.read()
 
     def published(self, name: str) -> DataFrame:
         """The result table ``name`` as it was last published."""
-        finished = _write_folders(self.spark, f"{self.root}/{name}", finished_only=True)
-        if not finished:
-            raise FileNotFoundError(f"nothing has been published as {self.root}/{name}")
-        return self.spark.read.parquet(f"{self.root}/{name}/{finished[-1]}")
+        folder = self.folder / name
+        if not folder.finish_replacement():
+            raise FileNotFoundError(f"nothing has been published as {folder.path}")
+        return self.spark.read.schema(StructType.fromJson(json.loads(folder.note("schema")))).parquet(folder.path)
+
+    def obsolete_folders(self) -> list[str]:
+        """Replaced tables and unfinished replacements, which an operator may delete while no job runs."""
+        kinds = f"{{{REPLACED},{STAGING}}}/*"
+        return sorted(folder.path for pattern in (kinds, f"*/{kinds}") for folder in self.folder.glob(pattern))

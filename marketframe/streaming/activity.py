@@ -20,7 +20,8 @@ from marketframe.operators.prices import BY_SYMBOL
 from marketframe.operators.pruning import key_filter, symbol_filter
 from marketframe.schemas import DATE, LONG, STRING, SYMBOL_KEY, TIMESTAMP, struct_of
 from marketframe.session import materialize, run_together
-from marketframe.sources.store import Store, Table, TableSpec, new_load_id
+from marketframe.sources.store import Store
+from marketframe.sources.tables import Table, TableSpec, by_month
 from marketframe.streaming.runner import start_stream
 
 HOUR_SECONDS = 3_600
@@ -43,13 +44,19 @@ FEED_HEALTH = TableSpec(
         market=STRING, hour_start=TIMESTAMP, n_lines=LONG, n_codes=LONG, n_malformed=LONG, n_future=LONG
     ),
     ["market", "hour_start"],
+    periods=by_month("hour_start"),
 )
 FETCH_LOG = TableSpec("fetch_log", struct_of(_BLOCK, seen=LONG), partition_by=["received_day"])
 FETCH_SLOTS = TableSpec(
-    "fetch_slots", struct_of(schemas.SYMBOL, _BURST, period_start=TIMESTAMP), [*SYMBOL_KEY, "period_start"]
+    "fetch_slots",
+    struct_of(schemas.SYMBOL, _BURST, period_start=TIMESTAMP),
+    [*SYMBOL_KEY, "period_start"],
+    periods=by_month("period_start"),
 )
 # Keyed by symbol: an upsert replaces all its sessions, since a late line can merge two of them.
-FETCH_SESSIONS = TableSpec("fetch_sessions", struct_of(schemas.SYMBOL, _BURST), SYMBOL_KEY)
+FETCH_SESSIONS = TableSpec(
+    "fetch_sessions", struct_of(schemas.SYMBOL, _BURST), SYMBOL_KEY, periods={"shard": "pmod(hash(code), 8)"}
+)
 
 
 def _line_bitmaps(lines: DataFrame, period_seconds: int, **conditions: str) -> DataFrame:
@@ -140,16 +147,15 @@ def update_fetch_sessions(store: Store, feed_rows: DataFrame) -> None:
     slots = store.table(FETCH_SLOTS)
 
     def recount(blocks: DataFrame) -> None:
-        load_id = new_load_id()
         counted = blocks.groupBy(*FETCH_SLOTS.key).agg(
             F.expr("min(received_at) AS session_start"),
             F.expr("max(received_at) AS session_end"),
             F.expr("count(DISTINCT received_at) AS n_replies"),
             F.expr("sum(bit_count(seen)) AS n_lines"),
         )
-        slots.upsert(counted, load_id)
-        of_batch = symbol_filter(slots.read_load(load_id))
-        store.table(FETCH_SESSIONS).upsert(_sessions(of_batch(slots.read())))
+        counted = materialize(counted)
+        slots.upsert(counted)
+        store.table(FETCH_SESSIONS).upsert(_sessions(slots.read(symbol_filter(counted))))
 
     bitmaps = _line_bitmaps(feed_rows, SESSION_PAUSE_SECONDS, seen="true")
     _log_and_recount(store.table(FETCH_LOG), bitmaps, FETCH_SLOTS.key, recount)
@@ -158,11 +164,10 @@ def update_fetch_sessions(store: Store, feed_rows: DataFrame) -> None:
 def stream_feed_health(store: Store, feed_rows: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``FEED_HEALTH`` current: lines, codes and unusable lines per market and UTC hour."""
     handle = partial(update_feed_health, store)
-    return start_stream(feed_rows, store, FEED_HEALTH.name, handle, every, [HEALTH_LOG, FEED_HEALTH])
+    return start_stream(feed_rows, store, FEED_HEALTH.name, handle, every, [HEALTH_LOG])
 
 
 def stream_fetch_sessions(store: Store, feed_rows: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``FETCH_SESSIONS`` current: each symbol's bursts of replies."""
     handle = partial(update_fetch_sessions, store)
-    written = [FETCH_LOG, FETCH_SLOTS, FETCH_SESSIONS]
-    return start_stream(feed_rows, store, FETCH_SESSIONS.name, handle, every, written)
+    return start_stream(feed_rows, store, FETCH_SESSIONS.name, handle, every, [FETCH_LOG])

@@ -11,9 +11,10 @@ from marketframe.operators.feed import LINE_ORDER
 from marketframe.operators.pruning import symbol_filter
 from marketframe.operators.skew import last_per_key
 from marketframe.schemas import BAR_KEY, DATE, DOUBLE, LONG, STRING, SYMBOL_KEY, TIMESTAMP, struct_of
-from marketframe.session import materialize, run_together
-from marketframe.sources.store import Store, TableSpec
-from marketframe.streaming.runner import start_stream
+from marketframe.session import materialize
+from marketframe.sources.store import BY_YEAR, Store
+from marketframe.sources.tables import TableSpec
+from marketframe.streaming.runner import Static, current, start_stream
 
 LATEST_CLOSES = TableSpec(
     "latest_closes",
@@ -26,12 +27,14 @@ LATEST_CLOSES = TableSpec(
         received_at=TIMESTAMP,
     ),
     SYMBOL_KEY,
+    ["market"],
 )
 FEED_CLOSES = TableSpec(
     "feed_closes",
     struct_of(schemas.SYMBOL, trade_date=DATE, received_at=TIMESTAMP, line_id=LONG, close_price=LONG),
     BAR_KEY,
     ["market"],
+    periods=BY_YEAR,
 )
 SYMBOL_DRAWDOWNS = TableSpec(
     "symbol_drawdowns",
@@ -44,6 +47,7 @@ SYMBOL_DRAWDOWNS = TableSpec(
         mdd_pct=DOUBLE,
     ),
     SYMBOL_KEY,
+    ["market"],
 )
 
 
@@ -58,7 +62,7 @@ def newest_lines(feed_rows: DataFrame) -> DataFrame:
 
 
 def stream_latest_closes(
-    store: Store, feed_rows: DataFrame, symbols: DataFrame, every: str | None = None
+    store: Store, feed_rows: DataFrame, symbols: Static, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``LATEST_CLOSES`` at the latest version of each symbol's newest bar.
 
@@ -67,44 +71,37 @@ def stream_latest_closes(
 
     def upsert(changed: DataFrame) -> None:
         # The state is only committed if the batch is read in full, which a join does not promise.
-        store.table(LATEST_CLOSES).upsert(materialize(changed).join(symbols, SYMBOL_KEY))
+        store.table(LATEST_CLOSES).upsert(materialize(changed).join(current(symbols), SYMBOL_KEY))
 
-    return start_stream(newest_lines(feed_rows), store, LATEST_CLOSES.name, upsert, every, [LATEST_CLOSES])
+    return start_stream(newest_lines(feed_rows), store, LATEST_CLOSES.name, upsert, every)
 
 
-def update_drawdowns(store: Store, feed_rows: DataFrame, symbols: DataFrame, bars: DataFrame) -> None:
+def update_drawdowns(store: Store, feed_rows: DataFrame, symbols: Static, bars: Static) -> None:
     """Remember a batch's closes and measure its symbols again.
 
     A correction can lower a peak and a backfill can raise one, so a running maximum would not do.
     """
     table = store.table(FEED_CLOSES)
     versions = last_per_key(_priced_lines(feed_rows), BAR_KEY, LINE_ORDER, ["close_price"])
-    arrivals = materialize(feed.of_known_symbols(versions, symbols))
+    arrivals = materialize(feed.of_known_symbols(versions, current(symbols)))
     of_batch = symbol_filter(arrivals)
-    remembered = of_batch(table.read())
 
     arrival = f"struct({', '.join(LINE_ORDER)})"
-    held = remembered.selectExpr(*BAR_KEY, f"{arrival} AS held")
+    held = table.read(of_batch).selectExpr(*BAR_KEY, f"{arrival} AS held")
     newer = arrivals.join(held, BAR_KEY, "left").where(f"held IS NULL OR {arrival} > held")
+    table.merge(materialize(newer), "held IS NOT NULL")
+
     # Stored closes have no arrival time, so any line of the same date outranks them.
-    candidates = arrivals.unionByName(remembered).unionByName(
-        prices.positive_closes(of_batch(bars)), allowMissingColumns=True
-    )
+    stored = prices.positive_closes(of_batch(current(bars)))
+    candidates = table.read(of_batch).unionByName(stored, allowMissingColumns=True)
     closes = last_per_key(candidates.repartition(*SYMBOL_KEY), BAR_KEY, LINE_ORDER, ["close_price"])
     touched = arrivals.select(*SYMBOL_KEY).distinct()
-    run_together(
-        store.spark,
-        lambda: table.merge(materialize(newer), "held IS NOT NULL"),
-        lambda: store.table(SYMBOL_DRAWDOWNS).upsert(
-            prices.symbol_performance(closes).join(touched, SYMBOL_KEY)
-        ),
-    )
+    store.table(SYMBOL_DRAWDOWNS).upsert(prices.symbol_performance(closes).join(touched, SYMBOL_KEY))
 
 
 def stream_drawdowns(
-    store: Store, feed_rows: DataFrame, symbols: DataFrame, bars: DataFrame, every: str | None = None
+    store: Store, feed_rows: DataFrame, symbols: Static, bars: Static, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``SYMBOL_DRAWDOWNS`` current as new, corrected and backfilled closes arrive."""
     handle = partial(update_drawdowns, store, symbols=symbols, bars=bars)
-    written = [FEED_CLOSES, SYMBOL_DRAWDOWNS]
-    return start_stream(feed_rows, store, SYMBOL_DRAWDOWNS.name, handle, every, written)
+    return start_stream(feed_rows, store, SYMBOL_DRAWDOWNS.name, handle, every, [FEED_CLOSES])

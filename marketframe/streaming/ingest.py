@@ -15,14 +15,15 @@ from marketframe.operators import feed, listings
 from marketframe.operators.pages import PAGE_LINE_ORDER, page_lines
 from marketframe.operators.pruning import bar_filter
 from marketframe.operators.skew import first_per_key
-from marketframe.plans import loads
+from marketframe.plans import intake, loads
 from marketframe.schemas import BAR_KEY, DATE, INT, LONG, SYMBOL_KEY, TIMESTAMP, struct_of
 from marketframe.session import materialize
-from marketframe.sources.store import BARS, BY_YEAR, SYMBOLS, Store, TableSpec
+from marketframe.sources.store import BARS, BY_YEAR, SYMBOLS, Store
+from marketframe.sources.tables import TableSpec
 from marketframe.streaming.runner import start_stream
 
 SYMBOL_ORIGINS = TableSpec(
-    "symbol_origins", struct_of(schemas.SYMBOL, first_seen=TIMESTAMP, list_id=LONG), SYMBOL_KEY
+    "symbol_origins", struct_of(schemas.SYMBOL, first_seen=TIMESTAMP, list_id=LONG), SYMBOL_KEY, ["market"]
 )
 BAR_ORIGINS = TableSpec(
     "bar_origins",
@@ -31,6 +32,7 @@ BAR_ORIGINS = TableSpec(
     ["market"],
     periods=BY_YEAR,
 )
+_BAR_TABLES = [BARS, BAR_ORIGINS, loads.REJECTED_PAGE_LINES]
 
 
 def ingest_code_lists(store: Store, code_lists: DataFrame, code_names: DataFrame) -> None:
@@ -55,8 +57,8 @@ def ingest_code_lists(store: Store, code_lists: DataFrame, code_names: DataFrame
 def ingest_pages(store: Store, bar_pages: DataFrame) -> None:
     """Add one batch of pages to the bar table and widen the recorded coverage."""
     delivery = feed.sift_lines(page_lines(bar_pages), store.symbols.read(), PAGE_LINE_ORDER)
-    loads.store_delivery(store, delivery, loads.REJECTED_PAGE_LINES, partial(_store_earliest, store))
-    loads.record_coverage(store)
+    with loads.covering(store, delivery.versions):
+        loads.store_delivery(store, delivery, loads.REJECTED_PAGE_LINES, partial(_store_earliest, store))
 
 
 def _store_earliest(store: Store, arrivals: DataFrame) -> None:
@@ -65,7 +67,7 @@ def _store_earliest(store: Store, arrivals: DataFrame) -> None:
     stored = store.bars.read(of_batch).selectExpr(*BAR_KEY, "true AS is_stored")
     recorded = origins.read(of_batch).selectExpr(*BAR_KEY, f"{arrival} AS origin")
     winners = materialize(
-        arrivals.join(stored, BAR_KEY, "left")
+        feed.join_stored(arrivals, stored, "left")
         .join(recorded, BAR_KEY, "left")
         .where(f"is_stored IS NULL OR {arrival} <= origin")
     )
@@ -78,14 +80,22 @@ def stream_symbols(
 ) -> StreamingQuery:
     """Add newly listed symbols to the master as the stream ``code_lists`` delivers them."""
     handle = partial(ingest_code_lists, store, code_names=code_names)
-    written = [SYMBOLS, SYMBOL_ORIGINS, loads.REJECTED_CODES]
-    return start_stream(code_lists, store, "symbols", handle, every, written)
+    return start_stream(code_lists, store, "symbols", handle, every, [SYMBOLS, loads.REJECTED_CODES])
 
 
 def stream_bars(store: Store, bar_pages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Store bars as the stream ``bar_pages`` delivers them, and keep the recorded coverage current."""
-    written = [SYMBOLS, BARS, BAR_ORIGINS, loads.REJECTED_PAGE_LINES]
-    return start_stream(bar_pages, store, "bars", partial(ingest_pages, store), every, written)
+    return start_stream(bar_pages, store, "bars", partial(ingest_pages, store), every, _BAR_TABLES)
+
+
+def stream_json_pages(store: Store, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Like ``stream_bars``, from a stream of JSON ``lines`` that is first put through ``take_in_pages``."""
+
+    def handle(batch: DataFrame) -> None:
+        ingest_pages(store, intake.take_in_pages(store, batch))
+
+    appended = [*_BAR_TABLES, intake.PAGES, intake.REJECTED_PAGES]
+    return start_stream(lines, store, "json_pages", handle, every, appended)
 
 
 def streamed_symbols(store: Store) -> DataFrame:

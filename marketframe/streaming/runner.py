@@ -10,10 +10,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe.sources.store import Store, TableSpec
+from marketframe.sources.store import Store
+from marketframe.sources.tables import Table, TableSpec
 
-# A table that every batch writes is read from at most this many folders, however long a job runs.
-MAX_LIVE_WRITES = 24
+# After this many batches, each partition that more than that many have appended to is rewritten.
+COMPACT_EVERY = 16
+
+# A table of the store is read anew for every batch, so that a job follows the loads beside it.
+Static = DataFrame | Table
+
+
+def current(rows: Static) -> DataFrame:
+    """The rows that the next batch should be matched with."""
+    return rows.scan() if isinstance(rows, Table) else rows
 
 
 def start_stream(
@@ -27,12 +36,14 @@ def start_stream(
     """Pass each batch of new or changed ``rows`` to ``handle_batch``, resuming the job ``name``.
 
     The job stops when it has caught up, unless ``every`` gives an interval such as ``"1 minute"``.
+    ``compacting`` names the tables that it appends to, whose files would otherwise grow in number.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         handle_batch(batch)
-        for spec in compacting:
-            store.table(spec).compact_recent(MAX_LIVE_WRITES)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            for spec in compacting:
+                store.table(spec).compact(COMPACT_EVERY)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

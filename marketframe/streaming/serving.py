@@ -10,20 +10,22 @@ from marketframe.operators.metrics import FIGURES
 from marketframe.operators.pruning import key_filter
 from marketframe.operators.requests import accepted_runs, normalize_requests
 from marketframe.plans.backtest import FIGURE_COLUMNS, Backtest
-from marketframe.plans.exports import REJECTED_REQUESTS, quarantine_requests
+from marketframe.plans.exports import BY_REQUEST_MONTH, REJECTED_REQUESTS, quarantine_requests
 from marketframe.schemas import LONG, STRING, TIMESTAMP, struct_of
 from marketframe.session import materialize, run_together
-from marketframe.sources.store import Store, TableSpec
-from marketframe.streaming.runner import start_stream
+from marketframe.sources.store import Store
+from marketframe.sources.tables import TableSpec
+from marketframe.streaming.runner import Static, current, start_stream
 
 BACKTEST_ANSWERS = TableSpec(
     "backtest_answers",
     struct_of(struct_of(request_id=LONG, requested_at=TIMESTAMP, status=STRING), FIGURE_COLUMNS),
     ["request_id"],
+    periods=BY_REQUEST_MONTH,
 )
 
 
-def answer_requests(store: Store, raw_requests: DataFrame, bars: DataFrame) -> None:
+def answer_requests(store: Store, raw_requests: DataFrame, bars: Static) -> None:
     """Backtest those requests of a batch that have no answer yet.
 
     Answers are written last, so a request that has one has also been quarantined if need be.
@@ -35,7 +37,7 @@ def answer_requests(store: Store, raw_requests: DataFrame, bars: DataFrame) -> N
     _, backtest = run_together(
         store.spark,
         lambda: quarantine_requests(store, normalized),
-        lambda: Backtest.of(accepted_runs(normalized), bars),
+        lambda: Backtest.of(accepted_runs(normalized), current(bars)),
     )
     results = backtest.portfolios.join(backtest.figures.select("run_id", *FIGURES), "run_id", "left")
     results = results.selectExpr("run_id AS request_id", "'ok' AS outcome", *FIGURES)
@@ -44,7 +46,7 @@ def answer_requests(store: Store, raw_requests: DataFrame, bars: DataFrame) -> N
 
 
 def stream_backtests(
-    store: Store, raw_requests: DataFrame, bars: DataFrame, every: str | None = None
+    store: Store, raw_requests: DataFrame, bars: Static, every: str | None = None
 ) -> StreamingQuery:
     """Give each request of the stream exactly one row in ``BACKTEST_ANSWERS``."""
     handle = partial(answer_requests, store, bars=bars)

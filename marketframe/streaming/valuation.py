@@ -12,12 +12,13 @@ from marketframe.operators.skew import last_per_key, salted_join
 from marketframe.plans.backtest import Backtest
 from marketframe.schemas import DATE, DOUBLE, INT, LONG, SYMBOL_KEY, struct_of
 from marketframe.session import materialize
-from marketframe.sources.store import Store, TableSpec
+from marketframe.sources.store import Store
+from marketframe.sources.tables import TableSpec, by_id_range
 from marketframe.streaming.boards import newest_lines
-from marketframe.streaming.runner import start_stream
+from marketframe.streaming.runner import Static, current, start_stream
 
 PORTFOLIO_CLOSES = TableSpec(
-    "portfolio_closes", struct_of(schemas.SYMBOL, trade_date=DATE, close_price=LONG), SYMBOL_KEY
+    "portfolio_closes", struct_of(schemas.SYMBOL, trade_date=DATE, close_price=LONG), SYMBOL_KEY, ["market"]
 )
 PORTFOLIO_VALUES = TableSpec(
     "portfolio_values",
@@ -26,6 +27,7 @@ PORTFOLIO_VALUES = TableSpec(
         struct_of(final_money=LONG, live_money=LONG, change_pct=DOUBLE),
     ),
     ["run_id"],
+    periods=by_id_range("run_id"),
 )
 
 
@@ -64,18 +66,18 @@ def portfolio_values(positions: DataFrame, live_closes: DataFrame) -> DataFrame:
 
 
 def stream_portfolio_values(
-    store: Store, feed_rows: DataFrame, symbols: DataFrame, positions: DataFrame, every: str | None = None
+    store: Store, feed_rows: DataFrame, symbols: Static, positions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Write ``PORTFOLIO_VALUES`` for all ``positions``, then update the runs that each batch touches."""
     closes, values = store.table(PORTFOLIO_CLOSES), store.table(PORTFOLIO_VALUES)
     positions = materialize(positions)
-    values.replace(portfolio_values(positions, closes.read()))
+    has_lost_runs = not values.read().join(positions, "run_id", "left_anti").isEmpty()
+    (values.replace if has_lost_runs else values.upsert)(portfolio_values(positions, closes.read()))
 
     def revalue(changed: DataFrame) -> None:
-        changed = of_known_symbols(materialize(changed), symbols)
+        changed = of_known_symbols(materialize(changed), current(symbols))
         closes.upsert(changed)
         touched = salted_join(positions, changed, SYMBOL_KEY, ["run_id"]).select("run_id")
         values.upsert(portfolio_values(positions.join(touched, "run_id", "left_semi"), closes.read()))
 
-    written = [PORTFOLIO_CLOSES, PORTFOLIO_VALUES]
-    return start_stream(newest_lines(feed_rows), store, PORTFOLIO_VALUES.name, revalue, every, written)
+    return start_stream(newest_lines(feed_rows), store, PORTFOLIO_VALUES.name, revalue, every)

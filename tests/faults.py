@@ -1,27 +1,63 @@
-"""Stopping a job at a chosen write, to test that it can be resumed."""
+"""Stopping a job at a chosen write, and spoiling files that a job must not open."""
 
+from collections.abc import Iterable
 from contextlib import contextmanager
 from fnmatch import fnmatch
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
-from marketframe.sources.store import Table
+from marketframe.sources.folders import Folder
+from marketframe.sources.tables import Table
 
 
 @contextmanager
-def stopped_after_writing(table_name: str):
-    """Expect the job in the block to die just after its first write to that table has finished.
+def stopped_after_writing(name: str):
+    """Expect the job in the block to die just after its first write to that table or note has finished.
 
     The name may be a pattern such as ``worklists/*``.
     """
-    write = Table._write
+    write, write_note = Table._write, Folder.write_note
+
+    def stop_at(written: str):
+        if fnmatch(written, name):
+            raise RuntimeError("simulated stop")
 
     def write_then_stop(table, *arguments):
         write(table, *arguments)
-        if fnmatch(table.spec.name, table_name):
+        stop_at(table.spec.name)
+
+    def note_then_stop(folder, note, text):
+        write_note(folder, note, text)
+        stop_at(note)
+
+    with (
+        patch.object(Table, "_write", write_then_stop),
+        patch.object(Folder, "write_note", note_then_stop),
+        pytest.raises(Exception, match="simulated stop"),
+    ):
+        yield
+
+
+@contextmanager
+def stopped_after_moves(n_moves: int):
+    """Expect the job in the block to die once it has moved this many folders."""
+    move, done = Folder.move_to, []
+
+    def move_or_stop(folder, target):
+        if len(done) == n_moves:
             raise RuntimeError("simulated stop")
+        move(folder, target)
+        done.append(target)
+
+    with patch.object(Folder, "move_to", move_or_stop), pytest.raises(RuntimeError, match="simulated stop"):
+        yield
+
 
-    with patch.object(Table, "_write", write_then_stop):
-        with pytest.raises(Exception, match="simulated stop"):
-            yield
+def spoil(files: Iterable[Path]) -> None:
+    """Deliberately corrupt some files, so that any job that opens one fails."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"?" * file.stat().st_size)

@@ -19,6 +19,8 @@ from marketframe.sources.inputs import input_path
 
 # Every other floating-point column is a rounded percentage, and must match to the bit and sign.
 UNROUNDED_COLUMNS = {
+    "alpha_pct",
+    "beta",
     "correlation",
     "growth",
     "index_level",
@@ -26,6 +28,7 @@ UNROUNDED_COLUMNS = {
     "r_squared",
     "sharpe",
     "slope",
+    "tracking_error_pct",
     "volatility_pct",
 }
 

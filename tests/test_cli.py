@@ -40,12 +40,15 @@ def test_a_query_result_can_be_written(spark, tmp_path):
 def test_jobs_build_on_each_other_in_one_store(store, capsys):
     where, data = ["--store", store.root], ["--data", data_folder("sf0.001")]
     cli.main(["init", *where])
+    cli.main(["init", *where, "--reset"])
     cli.main(["nightly", *where, *data, "--load-id", "2024-06-28"])
     n_bars = store.bars.read().count()
     cli.main(["compact", *where])
     cli.main(["run-backtests", *where, *data, "--trigger", "any", "--sale-charge-bps", "30"])
     assert store.bars.read().count() == n_bars > 0
-    assert set(store.bars.obsolete_folders()) <= set(capsys.readouterr().out.splitlines())
+    assert capsys.readouterr().out.splitlines() == store.obsolete_folders() != []
+    cli.main(["sql", *where, "--statement", "SELECT count(*) FROM {store}.bars"])
+    assert f"| {n_bars} |" in capsys.readouterr().out
     assert not store.published("backtest_summary").dropna().isEmpty()
 
 

@@ -16,7 +16,7 @@ from marketframe.queries import loads_sql, studies, studies_sql
 from marketframe.queries.workspace import store_with_prices
 from marketframe.sources.inputs import read_input, read_inputs
 from marketframe.sources.store import Store
-from tests.faults import stopped_after_writing
+from tests.faults import spoil, stopped_after_writing
 from tests.support import assert_same_table, bag, frame, run_sql, values
 
 
@@ -105,19 +105,18 @@ def test_a_one_day_load_parses_once_and_opens_no_other_year(spark, store, feed_o
     old_bar = {"market": "kospi", "code": "A", "trade_date": date(2019, 5, 4), "close_price": 50}
     store.bars.append(frame(spark, "bars", [old_bar]))
     loads.record_coverage(store)
-    (old_file,) = Path(store.bars.path).glob("*/*/trade_year=2019/*.parquet")
-    # Deliberately corrupted, so that any job that opens the file fails.
-    old_file.write_bytes(b"?" * old_file.stat().st_size)
+    spoil(Path(store.bars.path).glob("*/trade_year=2019/*.parquet"))
 
     page = line(0) | {"page_id": 7, "page_lines": [line(4)]}
     delivered = frame(spark, "bar_pages", [page]) if load is loads.load_newer_bars else feed_of(line(4))
-    last_master_write = max(store.symbols.history())
+    other_market = set(Path(store.symbols.path).glob("market=kosdaq/*"))
     with patch.object(feed, "type_lines", wraps=feed.type_lines) as parse:
         load(store, delivered, load_id="today")
     assert parse.call_count == 1
-    assert values(store.bars.read_load("today"), "trade_date") == [(day(4),)]
-    rewritten = store.symbols.read_since(last_master_write)
-    assert values(rewritten) == [("kospi", "A", "a", date(2019, 5, 4), day(4))]
+    added = store.bars.scan().where("trade_year = 2024 AND load_id = 'today'")
+    assert values(added, "trade_date") == [(day(4),)]
+    assert ("kospi", "A", "a", date(2019, 5, 4), day(4)) in values(store.symbols.read())
+    assert set(Path(store.symbols.path).glob("market=kosdaq/*")) == other_market
 
 
 def test_coverage_catches_up_with_a_stopped_load_even_if_another_feed_follows(store, feed_of):

@@ -1,15 +1,24 @@
-"""The tables of the store: replacing, appending, upserting, and surviving a stop."""
+"""The tables of the store: replacing, appending, upserting, naming them in SQL, and surviving a stop."""
 
+import shutil
+from datetime import date
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.operators.catalog import in_market
+from marketframe.plans import loads, refresh
+from marketframe.sources.store import Store
+from marketframe.sources.tables import BUCKETS_SETTING, TableSpec
+from tests.faults import stopped_after_moves
 from tests.support import frame, values
 
+UNNAMED = TableSpec("names", schemas.SYMBOLS, schemas.SYMBOL_KEY, ["market"])
+
 
 @pytest.fixture
 def named(spark):
@@ -20,19 +29,38 @@ def named(spark):
     return build
 
 
+@pytest.fixture
+def bars_in(spark):
+    def build(*years, close=1):
+        bar = {"market": "kospi", "code": "007", "close_price": close}
+        return frame(spark, "bars", [bar | {"trade_date": date(year, 5, 2)} for year in years])
+
+    return build
+
+
+@pytest.fixture(params=["in the catalog", "folder only"])
+def table(request, store):
+    return store.symbols if request.param == "in the catalog" else store.table(UNNAMED)
+
+
 def names(rows) -> list[tuple]:
     return values(rows, "code", "symbol_name")
 
 
-def test_create_keeps_existing_tables_unless_reset(store, named):
+def files(table, partition: str = "") -> set[Path]:
+    return set(Path(table.path, partition).rglob("*.parquet"))
+
+
+def test_create_keeps_existing_tables_unless_reset(spark, store, named):
     store.symbols.append(named(a="kept"))
     assert not store.bars.exists()
     store.create()
     assert store.bars.exists()
-    assert store.bars.read().schema.simpleString() == schemas.BARS.simpleString()
-    assert names(store.symbols.read()) == [("a", "kept")]
+    for bars in (store.bars.read(), spark.table(f"{store.namespace}.bars")):
+        assert bars.schema.simpleString() == schemas.BARS.simpleString() and bars.isEmpty()
+    assert names(store.symbols.read()) == names(spark.table(store.symbols.name)) == [("a", "kept")]
     store.create(reset=True)
-    assert store.symbols.read().isEmpty()
+    assert store.symbols.read().isEmpty() and spark.table(store.symbols.name).isEmpty()
 
 
 def test_an_append_may_leave_out_coverage_but_not_the_name(store, named):
@@ -42,10 +70,10 @@ def test_an_append_may_leave_out_coverage_but_not_the_name(store, named):
         store.symbols.append(named(b="x").drop("symbol_name"))
 
 
-def test_insert_new_keeps_stored_rows_and_drops_repeats(store, named):
-    store.symbols.insert_new(named(a="first"))
-    store.symbols.insert_new(named(a="second", b="new").union(named(b="new")))
-    assert names(store.symbols.read()) == [("a", "first"), ("b", "new")]
+def test_insert_new_keeps_stored_rows_and_drops_repeats(table, named):
+    table.insert_new(named(a="first"))
+    table.insert_new(named(a="second", b="new").union(named(b="new")))
+    assert names(table.read()) == [("a", "first"), ("b", "new")]
 
 
 def test_the_latest_upsert_wins_and_loads_can_be_told_apart(store, named):
@@ -53,87 +81,150 @@ def test_the_latest_upsert_wins_and_loads_can_be_told_apart(store, named):
     table.replace(named(a="1", b="1", c="1"))
     table.upsert(named(a="2", b="2", d="2"), "night-1")
     table.upsert(named(a="3"), "night-2")
-    current = [("a", "3"), ("b", "2"), ("c", "1"), ("d", "2")]
-    assert names(table.read()) == current
+    table.compact(max_writes=0)
+    assert names(table.read()) == [("a", "3"), ("b", "2"), ("c", "1"), ("d", "2")]
     assert names(table.read_load("night-2")) == [("a", "3")]
-    assert ("a", "2") in names(table.read_without("night-2"))
-    table.compact()
-    assert names(table.read()) == current
-    assert len(table.obsolete_folders()) == 3
-
-
-def test_recent_writes_are_compacted_without_rewriting_the_old_ones(store, named):
-    table, current = store.symbols, {"a": "0", "z": "0"}
-    table.replace(named(**current))
-    for number in range(1, 9):
-        written = {"a" if number % 3 == 0 else f"n{number}": str(number)}
-        (table.upsert if "a" in written else table.append)(named(**written))
-        table.compact_recent(max_writes=4)
-        current |= written
-        assert names(table.read()) == sorted(current.items())
-        assert len(table.history()) - len(table.obsolete_folders()) <= 4
-    assert ("z", "0") not in names(table.read_since(1))
-
-
-def test_a_dataframe_keeps_showing_the_table_as_it_was_read(store, named):
-    store.symbols.replace(named(a="old"))
-    before = store.symbols.read()
-    store.symbols.replace(before.withColumn("symbol_name", F.lit("new")))
-    assert names(before) == [("a", "old")]
-    assert names(store.symbols.read()) == [("a", "new")]
-
-
-def test_a_write_without_its_success_marker_does_not_count(store, named):
-    store.symbols.replace(named(a="whole"))
-    unfinished = f"{store.symbols.path}/write=00000002-replace-stopped"
-    writer = named(b="partial").write.partitionBy("market")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
-    assert names(store.symbols.read()) == [("a", "whole")]
-    store.symbols.append(named(c="later"), "stopped")
-    assert names(store.symbols.read()) == [("a", "whole"), ("c", "later")]
-    assert store.symbols.obsolete_folders() == [unfinished]
-
-
-def test_nothing_in_the_target_is_ever_deleted(store, named):
+    assert names(table.read_without("night-1")) == [("a", "3"), ("c", "1")]
+
+
+def test_an_upsert_rewrites_only_its_own_market_and_year(store, bars_in):
+    store.bars.replace(bars_in(2022, 2023).union(bars_in(2023).withColumn("market", F.lit("kosdaq"))))
+    before, touched = files(store.bars), files(store.bars, "market=kospi/trade_year=2023")
+    store.bars.upsert(bars_in(2023, close=2))
+    assert before - files(store.bars) == touched
+    plainly = duckdb.sql(f"SELECT market, trade_year, close_price FROM '{store.bars.path}/**/*.parquet' ORDER BY ALL")
+    assert plainly.fetchall() == [("kosdaq", 2023, 1), ("kospi", 2022, 1), ("kospi", 2023, 2)]
+
+
+def test_compaction_rewrites_only_crowded_partitions(table, named):
+    table.replace(named("kosdaq", z="quiet"))
+    for code in "abc":
+        table.append(named(**{code: "busy"}))
+    quiet = files(table, "market=kosdaq")
+    table.compact(max_writes=2)
+    assert len(files(table, "market=kospi")) == 1 and files(table, "market=kosdaq") == quiet
+    assert sorted(pq.read_table(table.path)["code"].to_pylist()) == ["a", "b", "c", "z"]
+
+
+def test_a_table_can_be_replaced_by_rows_computed_from_itself(table, named):
+    table.replace(named(a="old"))
+    table.replace(table.read().withColumn("symbol_name", F.lit("new")))
+    assert names(table.read()) == [("a", "new")]
+
+
+@pytest.mark.parametrize("write", ["replace", "append", "upsert"])
+def test_a_write_whose_task_fails_changes_nothing(spark, store, table, named, write):
+    table.replace(named(a="whole"))
+    failing = spark.range(4, numPartitions=4).selectExpr(
+        "'kospi' AS market", "string(id) AS code", "if(id = 3, raise_error('broken'), 'partial') AS symbol_name"
+    )
+    with pytest.raises(Exception, match="broken"):
+        getattr(table, write)(failing.unionByName(named(), allowMissingColumns=True))
+    assert names(table.read()) == [("a", "whole")]
+    assert store.obsolete_folders() == []
+
+
+@pytest.mark.parametrize(("n_moves", "shown"), [(0, "old"), (1, "new")])
+def test_a_stop_during_the_swap_leaves_the_old_or_the_new_table_whole(table, named, n_moves, shown):
+    table.replace(named(a="old"))
+    with stopped_after_moves(n_moves):
+        table.replace(named(a="new"))
+    assert names(table.read()) == [("a", shown)]
+
+
+def test_a_partition_that_a_killed_overwrite_had_taken_out_is_put_back(spark, store, table, named):
+    table.replace(named(a="x").union(named("kosdaq", b="y")))
+    staging = Path(table.path, ".spark-staging-killed")
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    shutil.move(Path(table.path, "market=kospi"), staging)
+    assert names(Store(spark, store.root).table(table.spec).read()) == [("a", "x"), ("b", "y")]
+
+
+def test_a_replaced_table_is_kept_aside_and_not_deleted(store, named):
     store.symbols.replace(named(a="x"))
-    before = set(Path(store.root).rglob("*"))
     store.create(reset=True)
-    store.symbols.compact(max_writes=0)
-    assert before <= set(Path(store.root).rglob("*"))
+    (replaced,) = store.obsolete_folders()
+    assert names(store.spark.read.parquet(replaced)) == [("a", "x")]
 
 
 @pytest.mark.parametrize("market", ["", "007", "a/b=c %"])
-def test_odd_market_names_survive_partitioning(store, named, market):
-    store.symbols.replace(named(market, a="x").union(named(b="y")))
-    assert values(in_market(store.symbols.read(), market), "market", "code") == [(market, "a")]
+def test_odd_market_names_survive_partitioning(table, named, market):
+    table.replace(named(market, a="w", c="z").union(named(b="y")))
+    table.upsert(named(market, a="x"))
+    table.compact(max_writes=0)
+    assert names(in_market(table.read(), market)) == [("a", "x"), ("c", "z")]
+    assert table.read().count() == 3
 
 
-def test_files_are_sorted_by_key_so_that_readers_can_skip(store, named):
-    store.symbols.replace(named(c="x", a="x", d="x", b="x").union(named("kosdaq", e="x")).coalesce(1))
-    (file,) = Path(store.symbols.path).glob("*/market=kospi/*.parquet")
+def test_files_are_sorted_by_key_so_that_readers_can_skip(table, named):
+    table.replace(named(c="x", a="x", d="x", b="x").union(named("kosdaq", e="x")))
+    (file,) = files(table, "market=kospi")
     assert pq.read_table(file)["code"].to_pylist() == ["a", "b", "c", "d"]
 
 
-def test_publishing_again_replaces_the_result(store, named):
+def test_publishing_again_leaves_one_plain_table(store, named):
     store.publish("report", named(a="old"), ["market"])
     store.publish("report", named("kosdaq", b="new"), ["market"])
     assert values(store.published("report"), "market", "code") == [("kosdaq", "b")]
+    plain = pq.read_table(f"{store.root}/report")
+    assert set(plain.column_names) == set(schemas.SYMBOLS.names) and plain["code"].to_pylist() == ["b"]
     with pytest.raises(FileNotFoundError):
         store.published("another")
 
 
-def test_a_load_id_cannot_leave_the_table_folder(store, named):
+@pytest.mark.parametrize("table_of", [loads.worklist_table, refresh.replaced_results])
+def test_a_load_id_cannot_leave_the_store(table_of):
     with pytest.raises(ValueError, match="load id"):
-        store.symbols.append(named(a="x"), "../elsewhere")
+        table_of("../elsewhere")
 
 
-def test_a_small_append_from_many_tasks_leaves_one_file_per_year(spark, store):
+def test_an_append_from_many_tasks_leaves_one_file_per_year_and_bucket(spark, store):
     bars = spark.range(730, numPartitions=4).selectExpr(
         "'kospi' AS market",
         "string(id % 5) AS code",
         "date_add(DATE '2021-01-01', int(id * 7 % 730)) AS trade_date",
         *(f"id AS {name}" for name in schemas.BAR_NUMBERS),
     )
+    creating = spark.newSession()
+    creating.conf.set(BUCKETS_SETTING, "3")
+    Store(creating, store.root).create()
     store.bars.append(bars)
-    assert len(store.bars.read().inputFiles()) == 2
+    assert len(files(store.bars)) == 2 * 3
     assert store.bars.read().count() == 730
+
+
+def test_plain_sql_sees_every_write_at_once_and_no_further_column(spark, tmp_path, bars_in):
+    store = Store(spark, tmp_path / "it's here", namespace="prices")
+    statement = "SELECT year(trade_date), close_price FROM prices.bars"
+    store.bars.replace(bars_in(2022))
+    assert spark.sql(statement).collect() == [(2022, 1)]
+    store.bars.append(bars_in(2023))
+    store.bars.upsert(bars_in(2022, close=5))
+    assert sorted(spark.sql(statement).collect()) == [(2022, 5), (2023, 1)]
+    assert spark.sql("SELECT * FROM prices.bars").columns == schemas.BARS.names
+
+
+def test_a_store_is_reopened_from_its_folder_alone_and_follows_other_writers(spark, store, tmp_path, bars_in):
+    store.bars.replace(bars_in(2022))
+    copy = shutil.copytree(store.root, tmp_path / "copy")
+    reader = Store(spark.newSession(), copy, namespace="reopened")
+    assert reader.spark.table("reopened.bars").count() == 1
+    Store(spark, copy).bars.upsert(bars_in(2022, 2024, close=7))
+    assert reader.sql("SELECT sum(close_price) FROM {store}.bars").first()[0] == 14
+
+
+def test_a_namespace_can_move_to_another_store_but_takes_no_foreign_table(spark, tmp_path, named):
+    for name in ("first", "second"):
+        Store(spark, tmp_path / name, namespace="moving").symbols.replace(named(a=name))
+        assert names(spark.table("moving.symbols")) == [("a", name)]
+    spark.range(3).write.saveAsTable("moving.bars_files", path=str(tmp_path / "foreign"))
+    with pytest.raises(ValueError, match="belongs to no store"):
+        Store(spark, tmp_path / "second", namespace="moving").create()
+    assert spark.table("moving.bars_files").count() == 3
+
+
+def test_a_store_of_numbered_writes_is_refused(spark, tmp_path):
+    (tmp_path / "bars" / "write=00000001-replace-a").mkdir(parents=True)
+    with pytest.raises(ValueError, match="numbered write folders"):
+        Store(spark, tmp_path)

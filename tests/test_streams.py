@@ -13,8 +13,9 @@ from marketframe.plans.exports import REJECTED_REQUESTS
 from marketframe.plans.loads import REJECTED_CODES, REJECTED_PAGE_LINES
 from marketframe.queries import streams, streams_sql
 from marketframe.queries.workspace import store_with_prices
-from marketframe.schemas import BAR_PAGES
+from marketframe.schemas import BAR_PAGES, CODE_LISTS
 from marketframe.sources.inputs import input_path, stream_input
+from marketframe.sources.tables import TableSpec
 from marketframe.streaming import activity, ingest, runner
 from tests.faults import stopped_after_writing
 from tests.support import arrow_table, assert_same_table, bag, frame, run_sql, values
@@ -37,6 +38,7 @@ CASES = [
     (streams.stream_feed_health, "feed_rows", ["feed_health_log"], None),
     (streams.stream_fetch_sessions, "feed_rows", ["fetch_log", "fetch_slots"], None),
     (streams.stream_backtest_requests, "raw_requests", ["backtest_answers"], REJECTED_REQUESTS),
+    (streams.stream_portfolio_value, "feed_rows", ["portfolio_closes"], None),
 ]
 
 
@@ -72,7 +74,7 @@ def test_shuffled_batches_and_restarts_give_the_batch_answer(
 def test_a_running_stream_joins_two_sessions_when_a_late_line_bridges_them(
     spark, store, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(runner, "MAX_LIVE_WRITES", 1)
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 1)
     start = datetime(2024, 5, 1, 23, 20, tzinfo=UTC)
 
     def at(minutes: int) -> dict:
@@ -91,7 +93,7 @@ def test_a_running_stream_joins_two_sessions_when_a_late_line_bridges_them(
     finally:
         running.stop()
     assert values(sessions.read(), "n_lines") == [(1,), (3,)]
-    assert sessions.obsolete_folders()
+    assert pq.read_table(sessions.path).num_rows == 2
 
 
 def test_pages_can_land_as_json_and_the_earliest_received_wins(spark, store, tmp_path):
@@ -107,10 +109,16 @@ def test_pages_can_land_as_json_and_the_earliest_received_wins(spark, store, tmp
     assert values(ingest.streamed_bars(store), "code", "close_price", "page_id") == [("007", 10, 1)]
 
 
-def test_many_batches_leave_few_folders_and_rewrite_only_changed_symbols(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_LIVE_WRITES", 3)
-    store.symbols.replace(frame(spark, "symbols", [{"market": "kospi", "code": code} for code in "ABC"]))
-    store.bars.create()
+def folders_and_files(table) -> tuple[int, int]:
+    entries = list(Path(table.path).rglob("*"))
+    return sum(entry.is_dir() for entry in entries), sum(entry.suffix == ".parquet" for entry in entries)
+
+
+def test_batches_of_pages_add_no_folders_and_leave_other_markets_alone(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 3)
+    symbols = [{"market": market, "code": code} for market in ("kospi", "kosdaq") for code in "AB"]
+    store.symbols.replace(frame(spark, "symbols", symbols))
+    other_market = set(Path(store.symbols.path).glob("market=kosdaq/*"))
     for day in range(1, 7):
         page = {"page_id": day, "market": "kospi", "code": "A", "as_of": date(2024, 5, 9), "adjusted": 0}
         page["received_at"] = datetime(2024, 5, 9, day, tzinfo=UTC)
@@ -118,9 +126,27 @@ def test_many_batches_leave_few_folders_and_rewrite_only_changed_symbols(spark,
         land(tmp_path, "bar_pages", day, [page])
     ingest.stream_bars(store, stream_input(spark, str(tmp_path), "bar_pages", 1)).awaitTermination()
 
-    for table in (store.bars, store.table(ingest.BAR_ORIGINS), store.table(REJECTED_PAGE_LINES)):
-        assert table.read().count() == 6
-        assert len(table.history()) - len(table.obsolete_folders()) <= 3
-    reconciled = min(store.symbols.history())
-    rewritten = values(store.symbols.read_since(reconciled), "code", "first_date", "last_date")
-    assert reconciled == 2 and rewritten == [("A", date(2024, 5, 1), date(2024, 5, 6))]
+    for table in (store.table(ingest.BAR_ORIGINS), store.table(REJECTED_PAGE_LINES)):
+        assert table.read().count() == 6 and folders_and_files(table)[1] == 1
+    assert folders_and_files(store.bars)[0] == 3 and store.obsolete_folders() == []
+    assert spark.table(store.bars.name).count() == 6
+    covered = values(spark.table(store.symbols.name).dropna(subset="last_date"), "code", "first_date", "last_date")
+    assert covered == [("A", date(2024, 5, 1), date(2024, 5, 6))]
+    assert set(Path(store.symbols.path).glob("market=kosdaq/*")) == other_market
+
+
+def test_folders_and_files_stay_bounded_over_200_batches(spark, store, tmp_path):
+    log = store.table(TableSpec("log", CODE_LISTS, partition_by=["market_id"]))
+    sizes = []
+
+    def append(batch):
+        log.append(batch)
+        sizes.append(folders_and_files(log))
+
+    for number in range(200):
+        land(tmp_path, "code_lists", number, [{"list_id": number, "market_id": "0"}])
+    batches = stream_input(spark, str(tmp_path), "code_lists", 1)
+    runner.start_stream(batches, store, "log", append, compacting=[log.spec]).awaitTermination()
+    assert values(log.read(), "list_id") == [(number,) for number in range(200)]
+    assert len(sizes) == 200 and max(sizes) <= (2, 2 * runner.COMPACT_EVERY)
+    assert store.obsolete_folders() == []

@@ -7,11 +7,10 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 
 from marketframe.models.luck import luck_test
-from marketframe.operators import metrics, pages, prices, quality, requests
-from marketframe.plans import app_tables, repair, studies
+from marketframe.operators import metrics, pages, prices, quality, realism, requests
+from marketframe.plans import repair, studies
 from marketframe.plans.backtest import Backtest
 from marketframe.sources.inputs import stream_input
-from marketframe.sources.store import Store
 from marketframe.streaming import valuation
 from tests.faults import stopped_after_writing
 from tests.support import frame, values, write_tables
@@ -164,6 +163,44 @@ def test_luck(spark):
     assert values(luck_test(runs, bars)) == [(1, 2, 300, 100, pytest.approx(1 / 3, abs=0.06))]
 
 
+def test_luck_without_a_choice_is_certain(spark):
+    bars = bars_of(spark, A={0: 5, 1: 10, 2: 30}, B={0: 10, 1: 10, 2: 10})
+    runs = run_of(spark, 2, initial_money=100, top_k=2, timing_period=1, codes=list("AB"))
+    assert values(luck_test(runs, bars)) == [(1, 0, 200, 200, 1.0)]
+
+
+def test_luck_does_not_depend_on_the_order_of_rows(spark):
+    bars = bars_of(spark, **{code: {n: 10 + n * ord(code) % 7 for n in range(9)} for code in "ABCDE"})
+    runs = run_of(spark, 8, initial_money=1000, top_k=2, timing_period=1, codes=list("ABCDE"))
+    backwards = bars.orderBy("trade_date", "code", ascending=False).repartition(5)
+    assert values(luck_test(runs, bars)) == values(luck_test(runs, backwards))
+
+
+def test_a_run_that_is_its_whole_market_has_a_beta_of_one(spark):
+    bars = bars_of(spark, A={n: 100 + n * n % 7 for n in range(22)})
+    runs = run_of(spark, 21, initial_money=101, top_k=1, timing_period=1, codes=["A"])
+    epochs = Backtest.of(runs, bars).epochs
+    assert values(realism.market_exposure(runs, epochs, bars)) == [pytest.approx((1, 20, 1, 0, 1, 0), abs=1e-9)]
+    assert realism.market_exposure(runs, epochs, bars, min_days=21).isEmpty()
+
+
+def test_a_market_that_grows_steadily_explains_nothing(spark):
+    bars = bars_of(spark, A={n: 3**n for n in range(22)})
+    runs = run_of(spark, 21, initial_money=3, top_k=1, timing_period=1, codes=["A"])
+    exposure = realism.market_exposure(runs, Backtest.of(runs, bars).epochs, bars)
+    assert values(exposure) == [(1, 20, None, None, None, pytest.approx(0, abs=1e-9))]
+
+
+def test_fills_are_judged_on_net_trades_and_whole_shares(spark):
+    # Ten shares are bought on day 1, and sold and bought back on day 2.
+    bars = bars_of(spark, A={0: 10, 1: 10, 2: 10}).replace(1, 100, "volume")
+    runs = run_of(spark, 2, initial_money=100, top_k=2, timing_period=1, codes=["A", "A"])
+    epochs = Backtest.of(runs, bars).epochs
+    trade = (1, day(1), "A", 10, 10, 100)
+    assert values(realism.fill_audit(runs, epochs, bars)) == [(*trade, "ok", 0)]
+    assert values(realism.fill_audit(runs, epochs, bars, max_share=0.079)) == [(*trade, "too_large", 3)]
+
+
 def test_code_lookup(spark):
     symbols = symbols_of(spark, "007", "0").union(symbols_of(spark, "07", "8", market="kosdaq"))
     charts = frame(spark, "series_requests", [{"request_id": 1, "code": "007"}] * 2)
@@ -177,21 +214,6 @@ def test_code_lookup(spark):
     ]
 
 
-def test_app_tables_out_and_in(spark, store, tmp_path):
-    folder = Store(spark, tmp_path / "application")
-    bars = bars_of(spark, A={0: 5, 1: 7, 2: 2**31}, TOOLONG={0: 1})
-    exported = app_tables.export_app_tables(folder, symbols_of(spark, "A", "B", "TOOLONG"), bars)
-    assert values(exported, "outcome", "close_price", "rdate") == [
-        ("overflow", None, None),
-        ("unknown_symbol", None, None),
-        ("written", 5, 20240102),
-        ("written", 7, 20240102),
-    ]
-    imported = app_tables.import_app_tables(store, folder)
-    totals = values(imported, "code", "recorded_last", "last_date", "n_bars", "n_rejected", "sum_close")
-    assert totals == [("A", day(1), day(1), 2, 0, 12), ("B", None, None, 0, 0, 0)]
-
-
 def test_history_repair(spark, store):
     bars = bars_of(spark, A={1: 10, 2: 0, 5: 10}, B=dict.fromkeys(range(1, 6), 1))
     store.symbols.replace(symbols_of(spark, "A", "B"))
@@ -199,7 +221,14 @@ def test_history_repair(spark, store):
     feed_rows = frame(spark, "feed_rows", [feed_line("A", *quote) for quote in ((2, 21), (2, 22), (3, 0))])
     page = feed_line("A", 0, 0) | {"page_id": 1, "page_lines": [line(3, 31), line(3, 32), line(2, 23)]}
     dump = frame(spark, "legacy_prices", [page | {"date_ymd": 20240101, "close_price": 9}])
-    defects = repair.repair_history(store, bars, feed_rows, frame(spark, "bar_pages", [page]), dump)
+    # This page would fill the last gap, but its prices are B's.
+    misfiled = page | {"page_id": 2, "page_lines": [line(4, 1), line(3, 1)]}
+    sources = feed_rows, frame(spark, "bar_pages", [page, misfiled]), dump
+    with stopped_after_writing("bars"):
+        repair.repair_history(store, bars, *sources)
+    defects = repair.repair_history(store, bars, *sources)
+    assert values(store.published("misfiled_pages"), "page_id", "owner_code") == [(2, "B")]
+    assert values(store.symbols.read(), "code", "first_date") == [("A", day(0)), ("B", day(1))]
     assert values(defects, "trade_date", "defect", "source", "close_price") == [
         (day(0), "older", "legacy", 9),
         (day(2), "bad_close", "feed", 22),
