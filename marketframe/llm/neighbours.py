@@ -1,11 +1,14 @@
 """Approximate nearest neighbours by inner product, found by collision counting.
 
 Vectors are dealt into shards and queries into blocks, both by the hash of their id, so copies of
-one vector cannot crowd a task. Each task indexes one shard and searches it for one block of
-queries; the shards' best are then merged. Nothing is fitted, sampled or broadcast.
+one vector cannot crowd a task. Each vector is sent to one task, which sorts its shard's projections
+once and lets the blocks of queries stream past. The shards' best are then merged. Nothing is fitted,
+sampled or broadcast.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.collision_index import CollisionIndex
-from marketframe.llm.frames import write_step
+from marketframe.llm.frames import for_python, write_step
 
 # The expected size of a shard or a block of queries: so many rows, but no more numbers than this.
 ROWS_PER_PART = 8192
@@ -38,34 +41,22 @@ def nearest_neighbours(
     finding the k-th nearest of a shard; nearer vectors are found more surely.
 
     A query meets the vectors of its own length, except the one with its id. Rows take no part if their
-    id is null or their vector is null, zero, or holds a null or non-finite number. Of several rows
-    with one id, the lowest vector counts. A query without candidates has no rows.
+    id is null or their vector is null, zero, holds a null or non-finite number, or is so long that its
+    product with itself overflows; no other product then can. Of several rows with one id, the lowest
+    vector counts. A query without candidates, as in an empty table, has no rows.
     """
     vectors, queries = write_step(_usable(vectors), "vectors"), write_step(_usable(queries), "queries")
-    n_shards, n_blocks = _n_parts(vectors), _n_parts(queries)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
-            return _FOUND.empty_table()
-        index = CollisionIndex(*_as_matrix(shard), n_projections, recall, seed)
-        query_ids, matrix = _as_matrix(block)
-        found = []
-        for first in range(0, len(matrix), _QUERIES_AT_ONCE):
-            rows = slice(first, first + _QUERIES_AT_ONCE)
-            found += index.search(query_ids[rows], matrix[rows], k)
-        ids, scores = zip(*found, strict=True)
-        asked = np.repeat(query_ids, [len(nearest) for nearest in ids])
-        return pa.table([asked, np.concatenate(ids), np.concatenate(scores)], _FOUND)
-
-    # A cell is light in bytes but heavy in work, so the number of tasks is not left to its size.
-    cell, n_tasks = ["n_values", "shard", "block"], _n_tasks(vectors, n_shards * n_blocks)
-    shards = _in_cells(vectors, "shard", n_shards, "block", n_blocks).repartition(n_tasks, *cell)
-    blocks = _in_cells(queries, "block", n_blocks, "shard", n_shards).repartition(n_tasks, *cell)
+    n_shards = _n_parts(vectors)
+    shards = _parts(vectors, n_shards).selectExpr("part AS shard", "n_values", "NULL AS block", "members")
+    blocks = _parts(queries, _n_parts(queries)).selectExpr(
+        f"explode(sequence(0, {n_shards - 1})) AS shard", "n_values", "part AS block", "members"
+    )
+    in_turn = for_python(shards.union(blocks)).repartitionById(n_shards, "shard")
+    new_index = partial(CollisionIndex, n_projections=n_projections, recall=recall, seed=seed)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        shards.groupBy(*cell)
-        .cogroup(blocks.groupBy(*cell))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+        in_turn.sortWithinPartitions("shard", "n_values", "block")
+        .mapInArrow(partial(_search, new_index, k), "query_id long, vec_id long, score double")
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -75,7 +66,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return (
         vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding")
         .where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
-        .where("forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))")
+        .where("aggregate(embedding, 0D, (total, x) -> total + x * x) < double('inf')")
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
     )
@@ -86,21 +77,32 @@ def _n_parts(vectors: DataFrame) -> int:
     return max(1, math.ceil(n_rows / ROWS_PER_PART), math.ceil(n_values / VALUES_PER_PART))
 
 
-def _n_tasks(vectors: DataFrame, n_cells: int) -> int:
-    return 4 * min(n_cells, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _in_cells(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Each row in its one part of its ``own`` side, once for every part of the ``other`` side."""
-    return rows.selectExpr(
-        "*",
-        "size(embedding) AS n_values",
-        f"pmod(xxhash64(vec_id), {n_own}) AS {own}",
-        f"explode(sequence(0L, {n_other - 1}L)) AS {other}",
-    )
-
-
-def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.reshape(rows.num_rows, -1)
+def _parts(vectors: DataFrame, n_parts: int) -> DataFrame:
+    """One row per ``part`` and length ``n_values``, with its vectors as ``members``."""
+    part = F.pmod(F.xxhash64("vec_id"), n_parts).cast("int").alias("part")
+    members = F.collect_list(F.struct("vec_id", "embedding")).alias("members")
+    return vectors.groupBy(part, F.size("embedding").alias("n_values")).agg(members)
+
+
+def _search(
+    new_index: Callable[..., CollisionIndex], k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A shard comes as a row without a ``block``, just before the blocks of queries of its length."""
+    index, indexed = None, None
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        shard, (ids, matrix) = (row["shard"].as_py(), row["n_values"].as_py()), _as_matrix(row["members"].values)
+        if not row["block"].is_valid:
+            index, indexed = new_index(ids, matrix), shard
+        elif shard == indexed:
+            found = []
+            for first in range(0, len(ids), _QUERIES_AT_ONCE):
+                rows = slice(first, first + _QUERIES_AT_ONCE)
+                found += index.search(ids[rows], matrix[rows], k)
+            nearest, scores = zip(*found, strict=True)
+            asked = np.repeat(ids, list(map(len, nearest)))
+            yield pa.record_batch([asked, np.concatenate(nearest), np.concatenate(scores)], _FOUND)
+
+
+def _as_matrix(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    ids, embeddings = members.sort(by="vec_id").flatten()
+    return ids.to_numpy(), embeddings.flatten().to_numpy().reshape(len(ids), -1)

@@ -60,6 +60,7 @@ def test_shards_and_blocks_with_uneven_norms_and_a_large_group_of_copies(spark):
 
 def test_ties_and_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 1.0]]
+    unusable.append([1e200, -1e200])
     rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -5.0]), (2, [2.0, -5.0]), (1, [-1.0, 0.0])]
     rows = with_clashing_columns(vectors(spark, [*rows, (None, [9.0, 0.0]), *enumerate(unusable, 10)]))
     found = neighbours.nearest_neighbours(rows, rows.where("vec_id = 0 OR vec_id >= 10"))
