@@ -40,7 +40,8 @@ def encode(
     32-bit integers that training loaders read. ``and_decode`` adds what ``decode`` would, without a second
     Python process for every task. ``leaf_chars`` changes the plan, never the result.
 
-    A null text has no tokens. Null and repeated ids are kept, and other columns are ignored.
+    A null text has no tokens. Null and repeated ids are kept, other columns are ignored, and an empty
+    table gives no rows.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
     if not Codec(definition).splits_words():

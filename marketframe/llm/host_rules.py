@@ -41,6 +41,7 @@ def judge_documents(
     in repeated windows. It is kept unless it fails or its host's shrunk failure rate is over
     ``max_host_rate``. Null and empty texts fail. A null host is no host: such documents have no
     ``host_rate`` and stand or fall alone. Repeated rows count each time, and other columns are ignored.
+    Texts of any length are measured whole, and an empty table gives no rows.
     """
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)

@@ -26,7 +26,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
 
     Every row is returned. A null text stays null and has no lines; a text that loses all its lines
     becomes empty. Rows with equal id and text are one document and get the same result. Input
-    columns named like a result are replaced.
+    columns named like a result are replaced. Texts of any length are cut whole; no rows give no rows.
     """
     removals = _per_document(repeated_chunks(docs, window), "chunk-removals")
     rows = join_findings(packed(docs, *doc_key()), removals)

@@ -52,7 +52,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     ``end``, from 0. ``kept`` is the remaining bytes; a cut may fall inside a character.
 
     A null text is empty. Rows with equal ids take nothing from each other. A null id is neither smaller
-    nor larger than any, so such a row stays whole and takes from none. Other columns are ignored.
+    nor larger than any, so such a row stays whole and takes from none. Other columns are ignored. Texts of
+    any length are searched whole, and an empty table gives no rows.
     ``docs`` should be read from files: it is scanned several times, and must keep its order if a task is
     run again.
     """

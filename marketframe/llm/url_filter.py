@@ -40,7 +40,7 @@ def judge_urls(
 
     A null URL is judged as the empty one. Until both models have a URL to learn from, every
     ``log_ratio`` is 0 and every probability one half. Repeated rows count each time and get equal
-    results; other columns are ignored.
+    results; other columns are ignored. URLs of any length are scored whole, and no pages give no rows.
     """
     ruled = apply_rules(pages, rules).withColumn(
         "calibrates", F.pmod(F.xxhash64("url"), CALIBRATION_FOLDS) == 0

@@ -1,10 +1,12 @@
 """Rule statistics against SQL and by hand, and the shrinking of host rates."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 
 from marketframe.llm import host_rules, queries, queries_sql
-from tests.llm.support import documents, given_table, odd_rows, prose, with_clashing_columns
+from tests.llm.support import documents, given_table, odd_rows, prose, split_words, with_clashing_columns
 from tests.support import data_folder, run_sql, values
 
 
@@ -16,6 +18,33 @@ def assert_equals_sql(result, docs):
     assert actual == expected and rates == pytest.approx(wanted, rel=1e-9, nan_ok=True)
 
 
+def plain_statistics(text):
+    words, lines = split_words(text), [line for line in (text or "").split("\n") if split_words(line)]
+    windows = list(zip(words, words[1:], words[2:]))
+    seen = Counter(windows)
+    n_repeated = len({start + i for start, window in enumerate(windows) if seen[window] > 1 for i in range(3)})
+    n_symbols = sum(sign in "#*$%&|<>" for sign in text or "")
+    failed = len(words) < 50 or 2 * n_repeated > len(words)
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), n_repeated, failed
+
+
+def test_statistics_and_verdicts_equal_a_plain_calculation(spark):
+    rows = [(doc["doc_id"], doc["text"], doc["source"]) for doc in given_table("documents").to_pylist()]
+    rows += [(-1 - n, prose(n, 60 if n % 5 == 0 else 9), "mostly short") for n in range(40)]
+    measured, failures = {doc_id: plain_statistics(text) for doc_id, text, _ in rows}, defaultdict(list)
+    for doc_id, _, host in rows:
+        failures[host].append(measured[doc_id][-1])
+    rates, noise = [np.mean(own) for own in failures.values()], np.mean([1 / len(own) for own in failures.values()])
+    mean = np.mean(rates)
+    strength = max((1 - noise) / (np.var(rates, ddof=1) / (mean - mean**2) - noise) - 1, 2)
+    shrunk = {host: (sum(own) + strength * mean) / (len(own) + strength) for host, own in failures.items()}
+    assert shrunk["mostly short"] > 0.5
+    assert values(host_rules.judge_documents(documents(spark, rows))) == [
+        (doc_id, host, *measured[doc_id], pytest.approx(shrunk[host]), shrunk[host] <= 0.5 and not measured[doc_id][-1])
+        for doc_id, _, host in sorted(rows)
+    ]
+
+
 def test_the_given_documents_equal_sql(spark):
     assert_equals_sql(queries.host_quality_verdicts(spark, data_folder("sf0.01")), given_table("documents"))
 

@@ -18,6 +18,27 @@ def label_table(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, label int")
 
 
+def plain_probability(model, text):
+    """The network's forward pass, one chunk and one window at a time."""
+    symbols, size, width = list((text or "").encode()), byte_cnn.CHUNK_BYTES, byte_cnn.FILTER_BYTES
+    symbols += [byte_cnn.PADDING] * (size - len(symbols))
+    n_further, activations = -(-(len(symbols) - size) // (size - width)), []
+    for number in range(n_further + 1):
+        start = number * (len(symbols) - size) // max(n_further, 1)
+        windows = (symbols[first : first + width] for first in range(start, start + size - width + 1))
+        peaks = np.max([model.filters @ model.embedding[window].ravel() for window in windows], axis=0)
+        activations.append(np.maximum(peaks + model.filter_bias, 0))
+    pooled = model.output[0] @ np.mean(activations, axis=0) + model.output[1] @ np.max(activations, axis=0)
+    return 1 / (1 + np.exp(-pooled - model.output_bias[0]))
+
+
+def test_scores_equal_a_plain_forward_pass(spark):
+    data_dir = data_folder("sf0.001")
+    model, docs = queries.fit_quality_model(spark, data_dir), given_table("documents", "sf0.001").to_pylist()
+    scores = dict(values(queries.quality_scores(spark, data_dir), "doc_id", "score"))
+    assert scores == pytest.approx({doc["doc_id"]: plain_probability(model, doc["text"]) for doc in docs}, abs=1e-4)
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     shapes = (weight.shape for weight in vars(ByteCnn.untrained(0.5, random)).values())

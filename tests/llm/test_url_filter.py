@@ -1,12 +1,14 @@
 """URL rules by hand, and the character models against a plain implementation."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketframe.llm import queries, url_filter
+from marketframe.llm.tables import read_table
 from tests.llm.support import given_table, prose, table, with_clashing_columns
 from tests.support import data_folder, values
 
@@ -85,11 +87,35 @@ def test_calibration_puts_even_odds_between_the_verdicts(spark):
 
 
 def test_the_models_agree_with_the_rules_on_the_given_pages(spark):
-    judged = queries.url_verdicts(spark, data_folder("sf0.1")).collect()
+    is_unseen = F.pmod(F.xxhash64("url"), url_filter.CALIBRATION_FOLDS) == 0
+    folds = read_table(spark, data_folder("sf0.1"), "pages").select("page_id", is_unseen.alias("is_unseen"))
+    judged = queries.url_verdicts(spark, data_folder("sf0.1")).join(folds, "page_id", "left").collect()
     page_ids = given_table("pages", "sf0.1")["page_id"].to_pylist()
     assert sorted(row.page_id for row in judged) == sorted(page_ids)
-    agreeing = [(row.allow_probability >= 0.5) == (row.verdict == "allow") for row in judged if row.rule]
-    assert sum(agreeing) > 0.9 * len(agreeing)
+    for is_unseen in (False, True):
+        ruled = [row for row in judged if row.rule and row.is_unseen == is_unseen]
+        assert sum((row.allow_probability >= 0.5) == (row.verdict == "allow") for row in ruled) > 0.9 * len(ruled)
+
+
+def test_the_rules_equal_a_plain_search_on_the_given_pages(spark):
+    expected = []
+    for page in given_table("pages").to_pylist():
+        host, slash, rest = re.split("[?#]", page["url"].partition("://")[2])[0].partition("/")
+        fitting = [
+            (len(domain + prefix), domain + prefix, verdict)
+            for verdict, domain, prefix in queries.URL_RULES
+            if f".{host.lower()}".endswith(f".{domain}") and (slash + rest).startswith(prefix)
+        ]
+        expected.append((page["page_id"], host.lower(), slash + rest, *max(fitting, default=(0, None, None))[1:]))
+    judged = queries.url_verdicts(spark, data_folder("sf0.01"))
+    ruled = judged.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict) AS verdict")
+    assert values(ruled) == sorted(expected)
+
+
+def test_between_rules_of_one_length_block_wins_and_then_the_last_by_name(spark):
+    rules = [("allow", "com", "/ab"), ("block", "a.com", "/"), ("allow", "b.com", "/")]
+    ruled = url_filter.apply_rules(pages(spark, ["http://a.com/ab", "http://b.com/ab"]), rule_table(spark, rules))
+    assert values(ruled, "page_id", "rule", "verdict") == [(0, "a.com/", "block"), (1, "com/ab", "allow")]
 
 
 def test_odd_rows(spark):
