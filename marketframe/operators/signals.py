@@ -67,12 +67,12 @@ def rebalance_schedule(
     )
 
 
-def contenders(signals: DataFrame, max_top_k: int) -> DataFrame:
+def contenders(signals: DataFrame, max_top_k: int, by: str = "momentum_pct") -> DataFrame:
     """Each day's lead signal, which may trigger a rebalance, and at least its ``max_top_k`` best others.
 
     The bound is a constant, so Spark drops all further signals before it shuffles a day together.
     """
-    place = f"row_number() OVER ({_BY_DAY} ORDER BY is_lead DESC, momentum_pct DESC, pos)"
+    place = f"row_number() OVER ({_BY_DAY} ORDER BY is_lead DESC, {by} DESC, pos)"
     return signals.selectExpr("*", f"{place} AS place").where(F.col("place") <= max_top_k + 1).drop("place")
 
 

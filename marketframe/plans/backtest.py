@@ -76,9 +76,7 @@ class Backtest:
     @cached_property
     def picks(self) -> DataFrame:
         """The members wanted at each rebalance, whether or not a share is affordable."""
-        max_top_k = self.panel.selectExpr("max(top_k)").first()[0] or 0
-        ranked = momentum_rank(contenders(self.signals, max_top_k), self.rules.trigger)
-        return momentum_top_k(ranked).drop("n_candidates")
+        return self.pick(self.signals)
 
     @cached_property
     def epochs(self) -> DataFrame:
@@ -95,6 +93,12 @@ class Backtest:
         """The headline figures of each portfolio."""
         return metrics.headline_figures(self.daily)
 
+    def pick(self, signals: DataFrame, by: str = "momentum_pct") -> DataFrame:
+        """The picks that result from ranking ``signals`` by an expression, highest first."""
+        max_top_k = self.panel.selectExpr("max(top_k)").first()[0] or 0
+        ranked = momentum_rank(contenders(signals, max_top_k, by), self.rules.trigger, by)
+        return momentum_top_k(ranked).drop("n_candidates")
+
     def trade(self, picks: DataFrame) -> DataFrame:
         """The epochs that result from trading ``picks`` under these rules."""
         priced = portfolio.price_picks(picks, self.panel, self.rules.fill_delay)

@@ -10,7 +10,7 @@ from marketframe.models.return_forecast import forecast_returns
 from marketframe.operators import metrics, portfolio
 from marketframe.operators.metrics import FIGURES
 from marketframe.operators.panel import market_panel, watch_list_panel
-from marketframe.operators.signals import Trigger, momentum_rank, momentum_top_k
+from marketframe.operators.signals import Trigger, momentum_top_k
 from marketframe.operators.skew import salted_join, series_join, top_per_group
 from marketframe.plans.backtest import Backtest, Rules, daily_results
 from marketframe.schemas import BAR_KEY
@@ -218,8 +218,7 @@ def learned_signal(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """
     backtest = Backtest.of(runs, bars)
     scored = salted_join(backtest.signals, forecast_returns(bars), BAR_KEY, ["run_id", "pos"], "left")
-    ranked = momentum_rank(scored, by="coalesce(forecast, momentum_pct)")
-    picks = materialize(momentum_top_k(ranked))
+    picks = materialize(backtest.pick(scored, by="coalesce(forecast, momentum_pct)"))
     counts = (
         picks.where("pick_rank = 1")
         .groupBy("run_id")
