@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-STAGING = "_staging"
+STAGED = "_staged-"
 REPLACED = "_replaced"
 
 
@@ -24,7 +24,7 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    @property
+    @cached_property
     def parent(self) -> "Folder":
         return Folder(self.spark, self.absolute().path.rpartition("/")[0])
 
@@ -71,22 +71,23 @@ class Folder:
         Until then readers see the old content, and if the block fails they go on seeing it. The old
         folder is not deleted: it moves to ``_replaced`` beside this one, from where it can be put back.
         """
-        staged = self.parent / STAGING / f"{self.name}-{uuid.uuid4().hex}"
+        attempt = f"{self.name}-{uuid.uuid4().hex}"
+        staged = self.parent / (STAGED + attempt)
         try:
             yield staged
         except BaseException:
             self._files.delete(staged._handle, True)
             raise
         if self.exists():
-            self.move_to(self.parent / REPLACED / staged.name)
+            self.move_to(self.parent / REPLACED / attempt)
         staged.move_to(self)
 
     def finish_replacement(self) -> bool:
         """Whether the folder exists, after completing a replacement that stopped between its two moves."""
         if self.exists():
             return True
-        for staged in (self.parent / STAGING).glob(f"{self.name}-{'?' * 32}"):
-            if (self.parent / REPLACED / staged.name).exists():
+        for staged in self.parent.glob(f"{STAGED}{self.name}-{'?' * 32}"):
+            if (self.parent / REPLACED / staged.name.removeprefix(STAGED)).exists():
                 staged.move_to(self)
                 return True
         return False

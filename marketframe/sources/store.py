@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from marketframe import schemas
 from marketframe.schemas import BAR_BUCKET_KEY, BAR_KEY, SYMBOL_KEY
-from marketframe.sources.folders import REPLACED, STAGING, Folder
+from marketframe.sources.folders import REPLACED, STAGED, Folder
 from marketframe.sources.tables import NamedTable, Table, TableSpec
 
 BY_YEAR = {"trade_year": "year(trade_date)"}
@@ -102,5 +102,5 @@ class Store:
 
     def obsolete_folders(self) -> list[str]:
         """Replaced tables and unfinished replacements, which an operator may delete while no job runs."""
-        kinds = f"{{{REPLACED},{STAGING}}}/*"
-        return sorted(folder.path for pattern in (kinds, f"*/{kinds}") for folder in self.folder.glob(pattern))
+        patterns = (below + kind for below in ("", "*/") for kind in (f"{REPLACED}/*", f"{STAGED}*"))
+        return sorted(folder.path for pattern in patterns for folder in self.folder.glob(pattern))
