@@ -8,7 +8,7 @@ and assistant may follow, so the initials of the edits, the *audit*, fix the who
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
@@ -47,10 +47,20 @@ class Edge(NamedTuple):
     head: Hashable
 
 
+class Graph:
+    """Edges, listed under the node that they leave and under the one that they enter."""
+
+    def __init__(self, edges: Iterable[Edge]):
+        self.leaving, self.entering = defaultdict(list), defaultdict(list)
+        for edge in edges:
+            self.leaving[edge.tail].append(edge)
+            self.entering[edge.head].append(edge)
+
+
 class _Frontier:
     """One direction of the search: a heap, and the costs that it has made final."""
 
-    def __init__(self, origin: Hashable, edges_at: Callable[[Hashable], Iterable[Edge]], far_end: str):
+    def __init__(self, origin: Hashable, edges_at: Mapping[Hashable, list[Edge]], far_end: str):
         self.heap, self.settled, self.edges_at, self.far_end = [(0, origin)], {}, edges_at, far_end
 
     def radius(self) -> float:
@@ -63,24 +73,19 @@ class _Frontier:
         """Settle the next node, and return its edges."""
         cost, node = heapq.heappop(self.heap)
         self.settled[node] = cost
-        edges = list(self.edges_at(node))
-        for edge in edges:
-            heapq.heappush(self.heap, (cost + edge.cost, getattr(edge, self.far_end)))
-        return edges
+        for edge in self.edges_at[node]:
+            if (neighbour := getattr(edge, self.far_end)) not in self.settled:
+                heapq.heappush(self.heap, (cost + edge.cost, neighbour))
+        return self.edges_at[node]
 
 
-def cheapest_path(
-    start: Hashable,
-    goal: Hashable,
-    leaving: Callable[[Hashable], Iterable[Edge]],
-    entering: Callable[[Hashable], Iterable[Edge]],
-) -> list[Edge] | None:
+def cheapest_path(graph: Graph, start: Hashable, goal: Hashable) -> list[Edge] | None:
     """Of the cheapest paths between two different nodes, the one with the least labels; None without any.
 
     Dijkstra's search runs from both ends, until the two radii together exceed the best crossing. It
     goes on while they only equal it, so every cheapest path has a crossing that was seen.
     """
-    forward, reverse = _Frontier(start, leaving, "head"), _Frontier(goal, entering, "tail")
+    forward, reverse = _Frontier(start, graph.leaving, "head"), _Frontier(goal, graph.entering, "tail")
     ahead, behind = forward.settled, reverse.settled
     best, crossings = math.inf, []
     edges = forward.advance() + reverse.advance()
@@ -95,7 +100,7 @@ def cheapest_path(
         reach = forward.radius() + reverse.radius()
         if reach > best or reach == math.inf:
             break
-        edges = min(forward, reverse, key=lambda side: len(side.settled)).advance()
+        edges = (forward if len(ahead) <= len(behind) else reverse).advance()
     if not crossings:
         return None
 
@@ -105,24 +110,15 @@ def cheapest_path(
         if (node := waiting.pop()) not in seen:
             seen.add(node)
             remaining[node] = best - ahead[node]
-            waiting += (edge.tail for edge in entering(node) if ahead.get(edge.tail) == ahead[node] - edge.cost)
+            waiting += (e.tail for e in graph.entering[node] if ahead.get(e.tail) == ahead[node] - e.cost)
     # Taking the least label at every step gives the least of all the crossings' concatenated labels.
     path, node = [], start
     while node != goal:
-        path.append(min(e for e in leaving(node) if remaining.get(e.head) == remaining[node] - e.cost))
+        path.append(min(e for e in graph.leaving[node] if remaining.get(e.head) == remaining[node] - e.cost))
         node = path[-1].head
     return path
 
 
-def cheapest_listed_path(start: Hashable, goal: Hashable, edges: Iterable[Edge]) -> list[Edge] | None:
-    """``cheapest_path`` in a graph that is given by all its edges."""
-    leaving, entering = defaultdict(list), defaultdict(list)
-    for edge in edges:
-        leaving[edge.tail].append(edge)
-        entering[edge.head].append(edge)
-    return cheapest_path(start, goal, leaving.__getitem__, entering.__getitem__)
-
-
 class Route(NamedTuple):
     """The best way through some rows from one state to another.
 
@@ -153,14 +149,16 @@ class Lattice:
         entries = [START] if self.is_first else OPEN_STATES
         exits = [ENDED] if self.is_last else OPEN_STATES
         ends = (((0, before), (len(self.initials), after)) for before in entries for after in exits)
-        paths = (cheapest_path(start, goal, self.leaving, self.entering) for start, goal in ends)
+        nodes = ((row, state) for row in range(len(self.initials) + 1) for state in OPEN_STATES)
+        graph = Graph(edge for node in nodes for edge in self.leaving(node))
+        paths = (cheapest_path(graph, start, goal) for start, goal in ends)
         return sorted(_route(path) for path in paths if path)
 
     def leaving(self, node: tuple[int, int]) -> Iterator[Edge]:
         """The edits that are open at a node. An insertion belongs to the row after it, if there is one."""
         row, state = node
         at_end = row == len(self.initials)
-        if state == ENDED or (at_end and not self.is_last):
+        if at_end and not self.is_last:
             return
         role, following = DUE[state]
         yield Edge("I", self.costs.insert, node, (row, following))
@@ -177,11 +175,6 @@ class Lattice:
             elif self.initials[row] == "s" and state == START:
                 yield Edge("K", extra, node, (row + 1, AFTER_SYSTEM))
 
-    def entering(self, node: tuple[int, int]) -> Iterator[Edge]:
-        """The edits that lead to a node."""
-        tails = ((row, state) for row in range(max(node[0] - 1, 0), node[0] + 1) for state in OPEN_STATES)
-        return (edge for tail in tails for edge in self.leaving(tail) if edge.head == node)
-
 
 def _route(path: list[Edge]) -> Route:
     written = [edge for edge in path if edge.label not in ("D", "")]

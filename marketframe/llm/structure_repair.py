@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from marketframe.llm.conversations import number_turns
-from marketframe.llm.edit_lattice import ENDED, START, Costs, Edge, Lattice, cheapest_listed_path
+from marketframe.llm.edit_lattice import ENDED, START, Costs, Edge, Graph, Lattice, cheapest_path
 from marketframe.llm.frames import text_or_empty, write_step
 
 # The rows that one search sees. This never changes a result.
@@ -25,6 +25,7 @@ STRETCH_TURNS = 1024
 FAULTS = ("blank", "duplicate", "truncated")
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
+_TURN = ["conv_id", "place"]
 _STRETCH = ["conv_id", "stretch"]
 _SHAPE = ["initials", "faults", "is_first", "is_last"]
 _ROUTE = "entry int, audit string, exit int, cost long, sources array<int>, roles array<string>"
@@ -44,7 +45,9 @@ class Repair(NamedTuple):
     report: DataFrame
 
 
-def repair_conversations(turns: DataFrame, conv_ids: DataFrame | None = None, costs: Costs = Costs()) -> Repair:
+def repair_conversations(
+    turns: DataFrame, conv_ids: DataFrame | None = None, costs: Costs = Costs()
+) -> Repair:
     """Mend the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     A row has the first fault that applies: blank, without a word; duplicate, with the role and text of
@@ -74,7 +77,7 @@ def _stretches(numbered: DataFrame) -> DataFrame:
     last_sign = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1)).alias("last_sign")
     content = F.expr("unhex(sha2(concat_ws(':', length(role), role, text), 256)) AS content")
     initial = F.expr("if(left(role, 1) IN ('s', 'u', 'a'), left(role, 1), '?') AS initial")
-    rows = write_step(numbered.select("conv_id", "place", "n_turns", initial, last_sign, content), "turn-marks")
+    rows = write_step(numbered.select("conv_id", "place", "n_turns", initial, last_sign, content), "marks")
     originals = rows.groupBy("conv_id", "content").agg(F.min("place").alias("place"))
     fault = """CASE
         WHEN last_sign = '' THEN 'b'
@@ -82,7 +85,7 @@ def _stretches(numbered: DataFrame) -> DataFrame:
         WHEN last_sign NOT IN ('.', '!', '?') THEN 't'
         ELSE '-' END"""
     return (
-        rows.join(originals.selectExpr("conv_id", "place", "true AS is_original"), ["conv_id", "place"], "left")
+        rows.join(originals.selectExpr(*_TURN, "true AS is_original"), _TURN, "left")
         .groupBy("conv_id", F.expr(f"(place - 1) div {STRETCH_TURNS} AS stretch"))
         .agg(
             F.expr(f"sort_array(collect_list(struct(place, initial, {fault} AS fault))) AS marks"),
@@ -102,7 +105,9 @@ def _best_routes(stretches: DataFrame, costs: Costs) -> DataFrame:
     """For each stretch, the route that the best repair of its conversation takes."""
     kind = ArrayType(StructType.fromDDL(_ROUTE))
     schema = StructType(list(stretches.schema)).add("routes", kind)
-    searched = stretches.mapInArrow(partial(_search, costs, to_arrow_type(kind)), schema)
+    # A stretch is light in bytes but heavy in work, so the number of tasks is not left to their size.
+    dealt = stretches.repartition(stretches.sparkSession.sparkContext.defaultParallelism, *_STRETCH)
+    searched = dealt.mapInArrow(partial(_search, costs, to_arrow_type(kind)), schema)
     offered = searched.selectExpr("*", "posexplode(routes) AS (rank, route)")
     routes = write_step(
         offered.selectExpr(*_STRETCH, "is_first AND is_last AS is_whole", "rank", "route.*"), "routes"
@@ -129,11 +134,11 @@ def _search(costs: Costs, kind: pa.DataType, batches: Iterator[pa.RecordBatch])
 def _best_chain(links: pa.Table) -> pa.Table:
     """No audit of a stretch begins another from the same state, so their ranks order the whole audits."""
     edges = [
-        Edge(link["rank"], link["cost"], (link["stretch"], link["entry"]), (link["stretch"] + 1, link["exit"]))
-        for link in links.to_pylist()
+        Edge(rank, cost, (stretch, before), (stretch + 1, after))
+        for _, stretch, rank, before, after, cost in zip(*links.to_pydict().values(), strict=True)
     ]
     goal = next(edge.head for edge in edges if edge.head[1] == ENDED)
-    chain = set(cheapest_listed_path((0, START), goal, edges))
+    chain = set(cheapest_path(Graph(edges), (0, START), goal))
     return links.filter([edge in chain for edge in edges])
 
 
@@ -154,7 +159,7 @@ def _edited(numbered: DataFrame, routes: DataFrame) -> DataFrame:
     edit = "if(new_role IS NULL, 'keep', 'rerole') AS edit"
     return (
         numbered.drop("turn")
-        .join(written, ["conv_id", "place"])
+        .join(written, _TURN)
         .selectExpr("conv_id", "turn", "coalesce(new_role, role) AS role", "text", edit)
         .union(inserted)
     )

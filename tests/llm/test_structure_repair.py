@@ -1,4 +1,4 @@
-"""Conversation repair against trying every edit, and against a plain dynamic program. All turns are made up."""
+"""Conversation repair against trying every edit, and against a dynamic program. All turns are made up."""
 
 from itertools import product
 
@@ -8,7 +8,7 @@ from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 
 from marketframe.llm import conversations, structure_repair
-from marketframe.llm.edit_lattice import Costs, Edge, Lattice, cheapest_listed_path
+from marketframe.llm.edit_lattice import Costs, Edge, Graph, Lattice, cheapest_path
 from marketframe.llm.structure_repair import FAULTS, repair_conversations
 from tests.llm.plain_conversations import (
     chatter,
@@ -30,7 +30,9 @@ def assert_mended_plainly(repair, rows):
     expected = {conv_id: plain_repair(turns) for conv_id, turns in sorted(in_order(rows).items())}
     assert values(repair.report, *REPORT) == [(conv_id, *report) for conv_id, (report, _) in expected.items()]
     assert values(repair.turns, "conv_id", "turn", "role", "text") == [
-        (conv_id, turn, *row) for conv_id, (_, written) in expected.items() for turn, row in enumerate(written)
+        (conv_id, turn, *row)
+        for conv_id, (_, written) in expected.items()
+        for turn, row in enumerate(written)
     ]
 
 
@@ -51,8 +53,8 @@ def test_the_search_agrees_with_a_dynamic_program_on_longer_conversations(turns)
 
 def test_a_later_crossing_of_equal_cost_can_win():
     detour = [Edge("a", 1, 0, 1), Edge("a", 0, 1, 2), Edge("a", 0, 2, 3), Edge("a", 1, 3, 4)]
-    assert cheapest_listed_path(0, 4, [Edge("b", 2, 0, 4), *detour]) == detour
-    assert cheapest_listed_path(4, 0, detour) is None
+    assert cheapest_path(Graph([Edge("b", 2, 0, 4), *detour]), 0, 4) == detour
+    assert cheapest_path(Graph(detour), 4, 0) is None
 
 
 def test_a_repair_worked_by_hand(spark):
