@@ -41,7 +41,9 @@ def number_turns(turns: DataFrame, *tie_breakers: str) -> DataFrame:
     return write_step(in_one_task(short).unionByName(in_pieces), "turns")
 
 
-def joined_sha256(rows: DataFrame, key: str, order: Sequence[str], piece: Column, separator: str) -> DataFrame:
+def joined_sha256(
+    rows: DataFrame, key: str, order: Sequence[str], piece: Column, separator: str
+) -> DataFrame:
     """Per ``key``, the ``sha256`` in hexadecimal of its non-null pieces, joined in ``order``.
 
     SHA-256 cannot be computed in parts, so a key's pieces pass through one task. They are sorted on

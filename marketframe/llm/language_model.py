@@ -41,12 +41,13 @@ _KEY_SEED = 42
 _HASHED = np.uint32(CLASS_BITS + 1)
 _UPDATE = "shard long, block_no long, steps binary, visits binary"
 _RARE = "rare array<struct<key long, context long>>"
+_ENCODED = f"draw long, ids binary, {_RARE}"
 _SCORES = f"n_tokens long, n_known long, log_counts double, gain double, {_RARE}"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``keys`` and ``counts`` of the end and the frequent words; ``tree`` ends in those and the classes."""
+    """The ``keys`` and ``counts`` of the end and the frequent words. ``tree`` has those, then the classes."""
 
     keys: pa.Array
     counts: np.ndarray
@@ -93,9 +94,10 @@ def fit_language_model(
     n_tokens, n_distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     vocabulary, rare = _split_vocabulary(counts, n_tokens, n_frequent, 2**hash_bits, class_tokens)
 
-    encoded = write_step(texts.mapInArrow(partial(_encode, vocabulary), f"draw long, ids binary, {_RARE}"), "ids")
+    encoded = write_step(texts.mapInArrow(partial(_encode, vocabulary), _ENCODED), "token-ids")
     n_steps = n_steps or max(3, math.ceil(math.log(n_tokens / shard_tokens + 1, 4)))
-    weights = _fit_upper_tree(encoded, vocabulary, n_steps, max(1, math.ceil(n_tokens / n_steps / shard_tokens)))
+    n_shards = max(1, math.ceil(n_tokens / n_steps / shard_tokens))
+    weights = _fit_upper_tree(encoded, vocabulary, n_steps, n_shards)
     classes = fit_classes(rare, encoded.select(F.inline("rare")), vocabulary.n_classes)
     return LanguageModel(counts, n_tokens, n_distinct, vocabulary, weights, classes, class_tokens)
 
@@ -119,6 +121,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + n_unknown))
         return F.expr("log_counts + coalesce(log_rare, 0)") - F.col("n_tokens") * log_total
 
+    gain = F.expr("gain + coalesce(rare_gain, 0)")
     return (
         scored.join(rare, "row_no", "left")
         .select(
@@ -126,7 +129,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "n_tokens",
             F.expr("n_known + coalesce(n_rare, 0) AS n_known"),
             normalized(1).alias("base_score"),
-            F.least(normalized(n_classes) + F.expr("gain + coalesce(rare_gain, 0)"), F.lit(0.0)).alias("score"),
+            F.least(normalized(n_classes) + gain, F.lit(0.0)).alias("score"),
         )
         .withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
     )
@@ -214,7 +217,9 @@ def _keys(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, raw, repeat(_KEY_SEED)), np.uint64, len(raw)).view(np.int64)
 
 
-def _read_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+def _read_texts(
+    texts: pa.Array, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Each token's id and context, and each text's number of tokens and list of rare examples.
 
     A frequent word's id is its leaf. Any other word's is a part of its key, so it is a context of its own.
@@ -225,7 +230,8 @@ def _read_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np
     own_leaves = pc.index_in(keys, vocabulary.keys).cast(pa.uint32())
     ids = pc.coalesce(own_leaves, keys.astype(np.uint32) | _HASHED).to_numpy().take(word_nos)
     contexts, is_rare = contexts_of(ids), ids >= _HASHED
-    rare = pa.StructArray.from_arrays([keys[word_nos[is_rare]], contexts[is_rare].view(np.int64)], ["key", "context"])
+    examples = [keys[word_nos[is_rare]], contexts[is_rare].view(np.int64)]
+    rare = pa.StructArray.from_arrays(examples, ["key", "context"])
     return ids, contexts, lengths, to_lists(rare, sums_of(is_rare, lengths))
 
 

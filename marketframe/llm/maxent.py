@@ -90,7 +90,7 @@ def class_tree(masses: np.ndarray, n_rows: int) -> ClassTree:
 
 
 def contexts_of(tokens: np.ndarray) -> np.ndarray:
-    """The ids before each token of some whole texts, nearest lowest. Before a text's start, all are ``END``."""
+    """The ids before each token of whole texts, nearest lowest. Before a text's start, all are ``END``."""
     contexts = np.zeros(len(tokens), np.uint64)
     for _ in range(max(map(max, FEATURES))):
         contexts[1:] = contexts[:-1] << np.uint64(32)
@@ -99,7 +99,9 @@ def contexts_of(tokens: np.ndarray) -> np.ndarray:
     return contexts
 
 
-def context_gains(tree: ClassTree, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+def context_gains(
+    tree: ClassTree, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray
+) -> np.ndarray:
     """Per example, the natural log of its probability over its unigram probability."""
     gains = np.zeros(len(leaves), np.float32)
     for first in range(0, len(leaves), _TOKENS_AT_ONCE):

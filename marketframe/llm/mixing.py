@@ -135,9 +135,10 @@ def _with_copies(
     if not seeds:
         raise ValueError("a mix needs at least one seed")
     sized = docs.select("source", _size(), *doc_key())
-    if len(seeds) > 1:
-        sized = write_step(sized, "document-sizes")
     rates = _rates(sized, weigh, share, max_rate).select(_source_key(), "source_size", "target", "rate")
-    seeded = _with_nearest_seed(sized, rates, seeds) if len(seeds) > 1 else rates.withColumn("seed", F.lit(seeds[0]))
+    if len(seeds) > 1:
+        seeded = _with_nearest_seed(sized, rates, seeds)
+    else:
+        seeded = rates.withColumn("seed", F.lit(seeds[0]))
     rows = packed(docs, _source_key(), _size(), *doc_key())
     return lookup_join(rows, seeded, ["source_key"], DOC_KEY).withColumn("copies", _copies(F.col("seed")))

@@ -90,7 +90,8 @@ def _search(
     """A shard comes as a row without a ``block``, just before the blocks of queries of its length."""
     index, indexed = None, None
     for row in (row for batch in batches for row in batch.to_struct_array()):
-        shard, (ids, matrix) = (row["shard"].as_py(), row["n_values"].as_py()), _as_matrix(row["members"].values)
+        shard = row["shard"].as_py(), row["n_values"].as_py()
+        ids, matrix = _as_matrix(row["members"].values)
         if not row["block"].is_valid:
             index, indexed = new_index(ids, matrix), shard
         elif shard == indexed:

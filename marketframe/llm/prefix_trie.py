@@ -106,7 +106,7 @@ def _roll_up(
 
 
 def _band_chains(visits: DataFrame, height: int) -> DataFrame:
-    """Per conversation and ``band``, the ``chain`` of at most ``height + 1`` nodes from the band root down."""
+    """Per conversation and ``band``, the ``chain`` of its root and at most ``height`` nodes below it."""
     bands = f"array_distinct(array(greatest(depth - 1, 0) div {height}, depth div {height}))"
     return (
         visits.selectExpr("conv_id", "depth", "node", f"explode({bands}) AS band")
@@ -123,7 +123,8 @@ def _visits(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
     numbered = number_turns(turns.select("conv_id", "turn", content, n_words), "content")
 
     halves = (f"bigint(conv(substr(step, {1 + 16 * i}, 16), 16, -10)) AS {h}" for i, h in enumerate(_HALVES))
-    steps = numbered.withColumn("step", F.expr("sha2(concat(content, binary(string(place))), 256)")).selectExpr(
+    step = F.expr("sha2(concat(content, binary(string(place))), 256)")
+    steps = numbered.withColumn("step", step).selectExpr(
         "conv_id", "place AS depth", f"place div {RUN_TURNS} AS run", "n_words", *halves
     )
     earlier_runs = Window.partitionBy("conv_id").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)

@@ -52,7 +52,8 @@ def fit_classes(words: DataFrame, examples: DataFrame, n_classes: int) -> DataFr
         return pa.table([own_words["class_no"][:1], *packed], ["class_no", "keys", "counts", "weights"])
 
     def by_class(rows: DataFrame):
-        return rows.select("*", class_of("key", n_classes)).repartitionById(n_classes, "class_no").groupBy("class_no")
+        classed = rows.select("*", class_of("key", n_classes))
+        return classed.repartitionById(n_classes, "class_no").groupBy("class_no")
 
     return write_step(by_class(words).cogroup(by_class(examples)).applyInArrow(fit, _CLASS), "word-classes")
 

@@ -60,9 +60,11 @@ def drop_near_duplicates(
     with its id that holds its first line, and stays only if it leads the groups of both.
     """
     present = _fingerprinted(docs, shingle_words)
-    members = present if originals is None else present.unionByName(_as_before(docs, originals, shingle_words))
+    members = present
+    if originals is not None:
+        members = present.unionByName(_as_before(docs, originals, shingle_words))
     led = _with_leaders(members, max_distance)
-    followers = led.where("id_key != leader.id_key OR text_key != leader.text_key").select(*DOC_KEY).distinct()
+    followers = led.where("id_key != leader.id_key OR text_key != leader.text_key").select(DOC_KEY).distinct()
     counted = present.groupBy(*DOC_KEY).agg(F.count("*").alias("n_rows"))
     leaders = write_step(counted.join(followers, DOC_KEY, "left_anti"), "simhash-leaders")
     keyed = packed(docs, *doc_key())

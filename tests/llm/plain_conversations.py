@@ -19,9 +19,9 @@ def turns_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def chatter(seed: int, n_conversations: int, max_turns: int, texts: list[str]) -> list[tuple]:
     """Made-up conversations in random row order, whose roles mostly alternate."""
-    draw = random.Random(seed)
+    draw, roles = random.Random(seed), ("user", "assistant", "system")
     rows = [
-        (conv_id, turn, draw.choice([("user", "assistant")[turn % 2]] * 6 + ["system", "user"]), draw.choice(texts))
+        (conv_id, turn, draw.choice([*roles, *[roles[turn % 2]] * 5]), draw.choice(texts))
         for conv_id in range(n_conversations)
         for turn in range(draw.randint(1, max_turns))
     ]
@@ -93,7 +93,7 @@ def plain_faults(turns: list[tuple]) -> str:
 
 
 def every_repair(initials: str, faults: str) -> tuple[int, str]:
-    """The least cost and audit, from trying all edits. Two insertions in a row never pay after a pair."""
+    """The least cost and audit, from trying all edits. Two insertions in a row pay only at the end."""
     insertions = [(0, "", ""), (3, "I", "u"), (3, "I", "a")]
     slots = []
     for initial, fault in zip(initials, faults, strict=True):
@@ -102,7 +102,9 @@ def every_repair(initials: str, faults: str) -> tuple[int, str]:
         slots += [insertions, [(4, "D", ""), *kept]]
     scripts = (tuple(zip(*edits, strict=True)) for edits in product(*slots, [*insertions, (6, "II", "ua")]))
     return min(
-        (sum(costs), "".join(audit)) for costs, audit, roles in scripts if WELL_FORMED.fullmatch("".join(roles))
+        (sum(costs), "".join(audit))
+        for costs, audit, roles in scripts
+        if WELL_FORMED.fullmatch("".join(roles))
     )
 
 
@@ -124,7 +126,8 @@ def plain_repair(turns: list[tuple]) -> tuple[tuple, list[tuple]]:
             best = after([(0, "", None), (3, "I", ("user", "")), (3, "I", ("assistant", ""))])
         if row:
             extra = 3 * (fault == "t")
-            kept = [(extra, "K", row[1:]), *((3 + extra, "R", (new, row[2])) for new in ("user", "assistant"))]
+            reroled = [(3 + extra, "R", (new, row[2])) for new in ("user", "assistant")]
+            kept = [(extra, "K", row[1:]), *reroled]
             best = after([(4, "D", None), *(kept if fault not in "bd" else [])])
     cost, audit, written = min(script for last, script in best.items() if last in ("", "a"))
     numbers = {turn for turn, _, _ in turns} - {None}

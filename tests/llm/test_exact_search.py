@@ -37,7 +37,8 @@ def test_the_given_vectors(spark):
     rows = given_table("embeddings").to_pylist()
     vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in rows}
     probes = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 50 == 0}
-    assert values(queries.exact_top_products(spark, data_folder("sf0.01"))) == every_product(vectors, probes, 5)
+    found = queries.exact_top_products(spark, data_folder("sf0.01"))
+    assert values(found) == every_product(vectors, probes, 5)
 
 
 @pytest.mark.parametrize(("width", "low", "high"), [(1, -9, 9), (2, -(2**30), 2**30), (3, 10**9, 10**9 + 4)])

@@ -22,7 +22,8 @@ def plain_statistics(text):
     words, lines = split_words(text), [line for line in (text or "").split("\n") if split_words(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    n_repeated = len({start + i for start, window in enumerate(windows) if seen[window] > 1 for i in range(3)})
+    repeats = (start for start, window in enumerate(windows) if seen[window] > 1)
+    n_repeated = len({start + offset for start in repeats for offset in range(3)})
     n_symbols = sum(sign in "#*$%&|<>" for sign in text or "")
     failed = len(words) < 50 or 2 * n_repeated > len(words)
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), n_repeated, failed
@@ -34,13 +35,15 @@ def test_statistics_and_verdicts_equal_a_plain_calculation(spark):
     measured, failures = {doc_id: plain_statistics(text) for doc_id, text, _ in rows}, defaultdict(list)
     for doc_id, _, host in rows:
         failures[host].append(measured[doc_id][-1])
-    rates, noise = [np.mean(own) for own in failures.values()], np.mean([1 / len(own) for own in failures.values()])
+    rates = [np.mean(own) for own in failures.values()]
+    noise = np.mean([1 / len(own) for own in failures.values()])
     mean = np.mean(rates)
     strength = max((1 - noise) / (np.var(rates, ddof=1) / (mean - mean**2) - noise) - 1, 2)
     shrunk = {host: (sum(own) + strength * mean) / (len(own) + strength) for host, own in failures.items()}
+    kept = {doc_id for doc_id, _, host in rows if shrunk[host] <= 0.5 and not measured[doc_id][-1]}
     assert shrunk["mostly short"] > 0.5
     assert values(host_rules.judge_documents(documents(spark, rows))) == [
-        (doc_id, host, *measured[doc_id], pytest.approx(shrunk[host]), shrunk[host] <= 0.5 and not measured[doc_id][-1])
+        (doc_id, host, *measured[doc_id], pytest.approx(shrunk[host]), doc_id in kept)
         for doc_id, _, host in sorted(rows)
     ]
 

@@ -51,7 +51,8 @@ def plain_probability(tree, weights, leaf, before_last, last):
         hashes = [feature * 0x9E3779B9_6A09E667 % 2**64 >> 32 for feature in features]
         rows = [tree.first_rows[class_no] + (own * int(tree.n_rows[class_no]) >> 32) for own in hashes]
         odds = tree.priors[class_no] * np.exp(weights[rows].astype(float).sum(axis=0))
-        probability, node = probability * odds[branch] / odds.sum(), len(tree.slots) + 1 - len(tree.priors) + class_no
+        probability *= odds[branch] / odds.sum()
+        node = len(tree.slots) + 1 - len(tree.priors) + class_no
     return probability
 
 
@@ -66,9 +67,12 @@ def plain_score(model, classes, text):
             _, keys, counts, weights = classes[class_no]
             keys, counts = np.frombuffer(keys, np.uint64).tolist(), np.frombuffer(counts, np.int64)
             tree = class_tree(counts + 0.5, counts.sum() // rare_words.TOKENS_PER_ROW)
-            weights, unknown = np.frombuffer(weights, np.float16).reshape(-1, BRANCHES), 0.5 / sum(counts + 0.5, 0.5)
-            known = key in keys and (1 - unknown) * plain_probability(tree, weights, keys.index(key), *ids[-2:])
-            probability *= known or unknown
+            weights = np.frombuffer(weights, np.float16).reshape(-1, BRANCHES)
+            unknown = 0.5 / sum(counts + 0.5, 0.5)
+            if key in keys:
+                probability *= (1 - unknown) * plain_probability(tree, weights, keys.index(key), *ids[-2:])
+            else:
+                probability *= unknown
         score += math.log10(probability)
         ids.append(leaf if key in frequent else key % 2**31 + 2**31)
     return score
@@ -89,7 +93,8 @@ def test_probabilities_sum_to_one_in_any_context(n_tokens):
 def test_a_training_step_follows_the_numerical_gradient():
     draw, before_last, last = np.random.default_rng(0), 5, 9
     tree = class_tree(draw.random(30) + 0.5, 300)
-    before, visits = draw.normal(size=(tree.size, BRANCHES)).astype(np.float32), np.zeros(tree.size, np.float32)
+    before = draw.normal(size=(tree.size, BRANCHES)).astype(np.float32)
+    visits = np.zeros(tree.size, np.float32)
     after = before.copy()
     descend(tree, after, visits, np.array([17]), np.uint64([before_last << 32 | last]))
 
@@ -109,9 +114,10 @@ def test_scores_equal_a_plain_walk_through_both_trees(spark):
     classes = {row.class_no: row for row in model.classes.collect()}
     assert len(classes) == model.vocabulary.n_classes > 2
     # The last text has enough of one unknown word for its class to be shared between tasks.
-    rows = [(0, prose(0, 200, n_distinct=600)), (1, prose(99, 300, n_distinct=900)), (2, None), (3, "new " * 4100)]
+    rows = list(enumerate([prose(0, 200, 600), prose(99, 300, 900), None, "new " * 4100]))
     scored = score_documents(documents(spark, rows), model).orderBy("doc_id").collect()
-    assert [row.score for row in scored] == pytest.approx([plain_score(model, classes, text) for _, text in rows], rel=1e-5)
+    expected = [plain_score(model, classes, text) for _, text in rows]
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-5)
 
 
 def test_context_chooses_between_words_beyond_the_upper_tree(spark):
@@ -119,7 +125,7 @@ def test_context_chooses_between_words_beyond_the_upper_tree(spark):
     cued = [(10 + n, f"w{n % 100} rare{n % 100}") for n in range(600)]
     model = fit_language_model(documents(spark, fillers + cued), n_steps=1)
     assert model.counts.where("count > 6").count() > len(model.vocabulary.keys) == 2**17
-    unseen = [(100 * shift + n, f"w{n} rare{(n + shift) % 100} w7 w7") for shift in (0, 1) for n in range(100)]
+    unseen = [(100 * shift + n, f"w{n} rare{(n + shift) % 100}") for shift in (0, 1) for n in range(100)]
     # Without the upper tree's weights, only the classes of rare words can tell the texts apart.
     lower_part = replace(model, weights=np.zeros_like(model.weights))
     scored = score_documents(documents(spark, unseen), lower_part).orderBy("doc_id").collect()

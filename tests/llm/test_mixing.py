@@ -30,7 +30,8 @@ def test_targets_and_draws_of_the_given_documents_equal_a_plain_calculation(spar
         sizes[doc["source"]] += len(split_words(doc["text"]))
     weights, full = {source: place % 3 + 1 for place, source in enumerate(sorted(sizes))}, set()
     for _ in sizes:
-        level = (sizes.total() - sum(3 * sizes[s] for s in full)) / sum(weights[s] for s in sizes.keys() - full)
+        words_left = sizes.total() - sum(3 * sizes[source] for source in full)
+        level = words_left / sum(weights[source] for source in sizes.keys() - full)
         full = {source for source in sizes if level * weights[source] >= 3 * sizes[source]}
 
     mixed = {row.doc_id: row for row in queries.source_mix(spark, data_folder("sf0.01")).collect()}

@@ -61,7 +61,8 @@ def test_near_copies_go_although_line_dedup_has_cut_them_down(spark, tmp_path):
 
     cut = write_scratch(corpus_pipeline.remove_repeated_lines(spark, docs, data_dir), "cut")
     assert cut.where("doc_id >= 100 AND text NOT LIKE '%\n%'").count() == 60
-    assert {row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, cut, data_dir).collect()} == leaders
+    kept = corpus_pipeline.drop_near_duplicates(spark, cut, data_dir)
+    assert {row.doc_id for row in kept.collect()} == leaders
     # Other texts under the same ids owe nothing to those of the folder.
     unrelated = documents(spark, [(doc_id, prose(-doc_id - 1000, 80)) for doc_id, _ in rows])
     assert corpus_pipeline.drop_near_duplicates(spark, unrelated, data_dir).count() == len(rows)

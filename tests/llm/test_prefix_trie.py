@@ -38,7 +38,9 @@ def test_deep_branches_cross_many_bands(spark, as_on_a_large_cluster, monkeypatc
     monkeypatch.setattr(conversations, "MAX_WINDOW_TURNS", 12)
     # Conversation 100 + n follows one trunk for n turns and then branches off.
     trunk = [
-        (100 + n, turn, "user", "a b" if turn < n else f"branch {n}") for n in range(26) for turn in range(n + n % 3)
+        (100 + n, turn, "user", "a b" if turn < n else f"branch {n}")
+        for n in range(26)
+        for turn in range(n + n % 3)
     ]
     rows = [*chatter(1, 80, 9, ["a b", "c"]), *trunk]
     trie = prefix_trie.build_trie(turns_frame(spark, rows), band_height=band_height)

@@ -36,7 +36,8 @@ def test_scores_equal_a_plain_forward_pass(spark):
     data_dir = data_folder("sf0.001")
     model, docs = queries.fit_quality_model(spark, data_dir), given_table("documents", "sf0.001").to_pylist()
     scores = dict(values(queries.quality_scores(spark, data_dir), "doc_id", "score"))
-    assert scores == pytest.approx({doc["doc_id"]: plain_probability(model, doc["text"]) for doc in docs}, abs=1e-4)
+    expected = {doc["doc_id"]: plain_probability(model, doc["text"]) for doc in docs}
+    assert scores == pytest.approx(expected, abs=1e-4)
 
 
 def test_gradients_equal_finite_differences():

@@ -94,7 +94,8 @@ def test_the_models_agree_with_the_rules_on_the_given_pages(spark):
     assert sorted(row.page_id for row in judged) == sorted(page_ids)
     for is_unseen in (False, True):
         ruled = [row for row in judged if row.rule and row.is_unseen == is_unseen]
-        assert sum((row.allow_probability >= 0.5) == (row.verdict == "allow") for row in ruled) > 0.9 * len(ruled)
+        agreeing = [(row.allow_probability >= 0.5) == (row.verdict == "allow") for row in ruled]
+        assert sum(agreeing) > 0.9 * len(agreeing)
 
 
 def test_the_rules_equal_a_plain_search_on_the_given_pages(spark):
@@ -106,7 +107,8 @@ def test_the_rules_equal_a_plain_search_on_the_given_pages(spark):
             for verdict, domain, prefix in queries.URL_RULES
             if f".{host.lower()}".endswith(f".{domain}") and (slash + rest).startswith(prefix)
         ]
-        expected.append((page["page_id"], host.lower(), slash + rest, *max(fitting, default=(0, None, None))[1:]))
+        _, rule, verdict = max(fitting, default=(0, None, None))
+        expected.append((page["page_id"], host.lower(), slash + rest, rule, verdict))
     judged = queries.url_verdicts(spark, data_folder("sf0.01"))
     ruled = judged.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict) AS verdict")
     assert values(ruled) == sorted(expected)
@@ -114,7 +116,8 @@ def test_the_rules_equal_a_plain_search_on_the_given_pages(spark):
 
 def test_between_rules_of_one_length_block_wins_and_then_the_last_by_name(spark):
     rules = [("allow", "com", "/ab"), ("block", "a.com", "/"), ("allow", "b.com", "/")]
-    ruled = url_filter.apply_rules(pages(spark, ["http://a.com/ab", "http://b.com/ab"]), rule_table(spark, rules))
+    urls = pages(spark, ["http://a.com/ab", "http://b.com/ab"])
+    ruled = url_filter.apply_rules(urls, rule_table(spark, rules))
     assert values(ruled, "page_id", "rule", "verdict") == [(0, "a.com/", "block"), (1, "com/ab", "allow")]
 
 
