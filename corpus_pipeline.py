@@ -43,7 +43,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     as they stand in the data folder.
     """
     originals = read_table(spark, sf_dir, "documents")
-    return simhash.drop_near_duplicates(docs.select(*COLUMNS), shingle_words=3, max_distance=2, originals=originals)
+    return simhash.drop_near_duplicates(
+        docs.select(*COLUMNS), shingle_words=3, max_distance=2, originals=originals
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -366,6 +366,7 @@ def _parser(queries: dict[str, Callable]) -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
+        command.add_argument("--namespace", help="under which the catalog knows the store's tables")
         for option in inspect.signature(job).parameters:
             command.add_argument("--" + option.replace("_", "-"), **OPTIONS[option])
     return parser
@@ -390,5 +391,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif command == "query":
         _deliver(queries[options["name"]](build_session(), options["data"]), options["output"])
     else:
-        job, root = options.pop("job"), options.pop("store")
-        job(Store(build_session(), root), **options)
+        job, root, namespace = map(options.pop, ["job", "store", "namespace"])
+        job(Store(build_session(), root, namespace), **options)

@@ -16,7 +16,7 @@ from marketframe.functions.parsing import parse_integer, parse_ymd
 from marketframe.operators.catalog import bar_coverage
 from marketframe.operators.listings import stored_codes
 from marketframe.operators.pruning import bar_filter
-from marketframe.operators.skew import first_per_key, last_per_key, lookup_join, salted_join
+from marketframe.operators.skew import bucket_join, first_per_key, last_per_key, lookup_join, salted_join
 from marketframe.schemas import BAR_BUCKET_KEY, BAR_KEY, BAR_NUMBERS, NUMBER_TEXTS, SYMBOL_KEY
 from marketframe.session import materialize
 
@@ -125,12 +125,7 @@ def accepted_versions(
 
 def join_stored(incoming: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     """Join on the key of a bar. If ``stored`` is bucketed as in the store, only ``incoming`` is shuffled."""
-    names = {name: f"stored_{name}" for name in BAR_KEY}
-    same_bucket = [F.col(name) == F.col(names[name]) for name in BAR_BUCKET_KEY]
-    # Spark uses buckets only if they cover every equality of a join, so this must not be written as one.
-    same_market = F.expr("market >= stored_market AND market <= stored_market")
-    joined = incoming.join(stored.withColumnsRenamed(names), [*same_bucket, same_market], how)
-    return joined.drop(*names.values())
+    return bucket_join(incoming, stored, BAR_KEY, BAR_BUCKET_KEY, how)
 
 
 def unseen_bars(versions: DataFrame, bars: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from marketframe.functions.parsing import parse_ymd
+from marketframe.operators.feed import join_stored
 from marketframe.schemas import BAR_KEY, BAR_NUMBERS, SYMBOL_KEY
 
 
@@ -33,7 +34,7 @@ def import_outcomes(repaired: DataFrame, symbols: DataFrame, bars: DataFrame) ->
         WHEN is_stored THEN 'stored'
         ELSE 'added' END"""
     return (
-        repaired.join(symbols.selectExpr(*SYMBOL_KEY, "true AS is_known"), SYMBOL_KEY, "left")
-        .join(bars.selectExpr(*BAR_KEY, "true AS is_stored"), BAR_KEY, "left")
+        join_stored(repaired, bars.selectExpr(*BAR_KEY, "true AS is_stored"), "left")
+        .join(symbols.selectExpr(*SYMBOL_KEY, "true AS is_known"), SYMBOL_KEY, "left")
         .selectExpr(*SYMBOL_KEY, "date_ymd", "trade_date", *BAR_NUMBERS, f"{outcome} AS outcome")
     )

@@ -1,6 +1,5 @@
 """Hold a backtest against its market: what the market gave it, and what it could have traded there."""
 
-import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -39,6 +38,7 @@ def market_exposure(runs: DataFrame, epochs: DataFrame, bars: DataFrame, min_day
     levelled = lookup_join(days, materialize(index_levels(bars)), ["market", "trade_date"], ["run_id"])
     in_order = "OVER (PARTITION BY run_id ORDER BY trade_date)"
     x_varies, y_varies = f"max(x) - min(x) > {_ROUNDING} * (1 + max(x))", "min(y) < max(y)"
+    year = TRADING_DAYS_PER_YEAR
     return (
         levelled.selectExpr(
             "run_id", f"equity / lag(equity) {in_order} - 1 AS y", f"level / lag(level) {in_order} - 1 AS x"
@@ -48,9 +48,9 @@ def market_exposure(runs: DataFrame, epochs: DataFrame, bars: DataFrame, min_day
         .agg(
             F.expr("int(count(*)) AS n_days"),
             F.expr(f"if({x_varies}, regr_slope(y, x), NULL) AS beta"),
-            F.expr(f"if({x_varies}, regr_intercept(y, x) * {100 * TRADING_DAYS_PER_YEAR}, NULL) AS alpha_pct"),
+            F.expr(f"if({x_varies}, regr_intercept(y, x) * {year} * 100, NULL) AS alpha_pct"),
             F.expr(f"if({x_varies} AND {y_varies}, regr_r2(y, x), NULL) AS r_squared"),
-            (F.expr("stddev_samp(y - x)") * 100 * math.sqrt(TRADING_DAYS_PER_YEAR)).alias("tracking_error_pct"),
+            F.expr(f"stddev_samp(y - x) * sqrt({year}) * 100 AS tracking_error_pct"),
         )
         .where(F.col("n_days") >= min_days)
     )

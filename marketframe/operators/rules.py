@@ -111,7 +111,7 @@ def with_reason(rows: DataFrame, rules: Sequence[Rule], tables: Mapping[str, Dat
 
 def _explained(judged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     reasons = F.array(*(F.lit(rule.reason or rule.kind) for rule in rules)).cast("array<string>")
-    names = [name for name in judged.schema["row"].dataType.names if name.lower() not in ("rule_no", "reason")]
+    names = [name for name in judged.select("row.*").columns if name.lower() not in ("rule_no", "reason")]
     given = (F.col("row")[name].alias(name) for name in names)
     return judged.select(*given, "rule_no", F.try_element_at(reasons, "rule_no").alias("reason"))
 
@@ -138,7 +138,7 @@ def _judge(
             case "integer":
                 numbers = {name: f"number_{rule_no}_{place}" for place, name in enumerate(rule.columns)}
                 judged = _with_numbers(judged, {numbers[name]: values[name] for name in numbers}, rule.bits)
-                faults = [F.expr(f"{values[name]} IS NOT NULL AND {numbers[name]} IS NULL") for name in numbers]
+                faults = [F.expr(values[name]).isNotNull() & F.isnull(numbers[name]) for name in numbers]
                 values |= numbers
             case "reference":
                 judged = _with_match(judged, checked, tables[rule.table].select(*rule.columns))

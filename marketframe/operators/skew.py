@@ -122,6 +122,22 @@ def lookup_join(
     return salted_join(many, lookup, key, row_id, how)
 
 
+def bucket_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], bucket_by: Sequence[str], how: str
+) -> DataFrame:
+    """Join on ``key`` so that a side that is bucketed by a part of it stays where it is.
+
+    Spark uses buckets only if they cover every equality of a join. The other columns of the key are
+    therefore compared in another way, and should have few values.
+    """
+    names = {name: f"right_{name}" for name in key}
+    conditions = [
+        F.expr(f"{ours} = {theirs}" if ours in bucket_by else f"{ours} >= {theirs} AND {ours} <= {theirs}")
+        for ours, theirs in names.items()
+    ]
+    return left.join(right.withColumnsRenamed(names), conditions, how).drop(*names.values())
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

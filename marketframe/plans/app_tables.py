@@ -84,9 +84,10 @@ def export_app_tables(store: Store, target: ForeignTables, symbols: DataFrame, b
     written_master, written_prices = read_app_tables(target)
     read_back = written_prices.join(written_master, SYMBOL_KEY).withColumn("day", F.col("date_ymd"))
     as_written = {name: F.col(name).cast(INT) for name, kind in read_back.dtypes if kind == "bigint"}
-    sent = prices.passed.select(*BAR_KEY, F.lit("written").alias("outcome"), ymd_number("trade_date").alias("day"))
+    sent = prices.passed.selectExpr(*BAR_KEY, "'written' AS outcome")
     return (
-        sent.join(read_back.withColumns(as_written), [*SYMBOL_KEY, "day"], "left")
+        sent.withColumn("day", ymd_number("trade_date"))
+        .join(read_back.withColumns(as_written), [*SYMBOL_KEY, "day"], "left")
         .drop("day")
         .unionByName(prices.failed.selectExpr(*BAR_KEY, "reason AS outcome"), allowMissingColumns=True)
     )
@@ -113,7 +114,7 @@ def import_app_tables(store: Store, source: ForeignTables, swap_high_low: bool =
         F.count("*").alias("n_bars"), *(F.sum(number).alias(name) for name, number in sums.items())
     )
     quarantines = store.table(REJECTED_LEGACY_PRICES).read(), store.published("unimported_prices")
-    rejected = reduce(DataFrame.union, (rows.select(*SYMBOL_KEY) for rows in quarantines)).groupBy(*SYMBOL_KEY)
+    rejected = reduce(DataFrame.union, (rows.select(SYMBOL_KEY) for rows in quarantines)).groupBy(SYMBOL_KEY)
     counted = ["n_bars", "n_rejected", *sums]
     return (
         store.symbols.read()
@@ -127,7 +128,10 @@ def import_app_tables(store: Store, source: ForeignTables, swap_high_low: bool =
 
 def _with_sound_keys(store: Store, rows: DataFrame, key: list[str], quarantine: str) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
-    rules = [Rule("required", key, reason="key_missing"), Rule("unique", key, order=others, reason="duplicate")]
+    rules = [
+        Rule("required", key, reason="key_missing"),
+        Rule("unique", key, order=others, reason="duplicate"),
+    ]
     result = validate(rows, rules)
     store.publish(quarantine, result.failed)
     return result.passed

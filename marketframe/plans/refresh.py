@@ -70,6 +70,7 @@ def _refresh(store: Store, runs: DataFrame, feed_rows: DataFrame, load_id: str)
     _, recomputed = run_together(store.spark, fill_in_results, load_and_recompute)
     counts, replaced = recomputed.select("run_id", "n_new_bars"), store.table(replaced_results(load_id))
     # Recorded first and only once, since a resumed load may find the results already overwritten.
-    replaced.insert_new(counts.join(results.read(), "run_id").withColumn("old_final_money", F.col("final_money")))
+    old = results.read().withColumnRenamed("final_money", "old_final_money")
+    replaced.insert_new(counts.join(old, "run_id"))
     results.upsert(recomputed)
     return counts.join(replaced.read(), "run_id").join(results.read().drop("initial_money"), "run_id")

@@ -161,11 +161,13 @@ GROUP BY run_id HAVING n_days >= 20
 
 TRADE_FILL_AUDIT = f"""
 WITH netted AS (
-    SELECT run_id, market, trade_date, code, price, sum(if(side = 'buy', shares, -shares))::BIGINT AS net_shares
+    SELECT run_id, market, trade_date, code, price,
+        sum(if(side = 'buy', shares, -shares))::BIGINT AS net_shares
     FROM ({TRADE_LEDGER}) JOIN runs USING (run_id) GROUP BY ALL
 )
 SELECT run_id, trade_date, code, net_shares, price, volume,
-    CASE WHEN coalesce(close_price, 0) <= 0 THEN 'no_price' WHEN coalesce(volume, -1) < 0 THEN 'unknown_volume'
+    CASE WHEN coalesce(close_price, 0) <= 0 THEN 'no_price'
+        WHEN coalesce(volume, -1) < 0 THEN 'unknown_volume'
         WHEN volume = 0 THEN 'halted' WHEN abs(net_shares) > volume // 10 THEN 'too_large'
         ELSE 'ok' END AS verdict,
     CASE WHEN verdict IN ('no_price', 'halted') THEN abs(net_shares)

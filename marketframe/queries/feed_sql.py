@@ -146,7 +146,8 @@ lines AS (
     FROM feed_rows f LEFT JOIN symbols s USING (market, code)
 ),
 judged(table_name, fault) AS (
-    SELECT 'code_names', coalesce(fault, if(row_number() OVER (PARTITION BY fault, code) > 1, 3, 9)) FROM names
+    SELECT 'code_names', coalesce(fault, if(row_number() OVER (PARTITION BY fault, code) > 1, 3, 9))
+    FROM names
     UNION ALL
     SELECT 'feed_rows',
         coalesce(fault, if(row_number() OVER (PARTITION BY fault, market, code, adjusted, day) > 1, 5, 9))

@@ -137,6 +137,7 @@ master AS (
 )
 SELECT market, code, year(trade_date) AS trade_year, symbol_name, oldest AS first_date, newest AS last_date,
     count(*) AS n_bars, min(close_price) FILTER (close_price > 0) AS min_close,
-    max(close_price) FILTER (close_price > 0) AS max_close, last(close_price ORDER BY trade_date) AS last_close
+    max(close_price) FILTER (close_price > 0) AS max_close,
+    last(close_price ORDER BY trade_date) AS last_close
 FROM stored LEFT JOIN master USING (market, code) GROUP BY ALL
 """

@@ -42,7 +42,8 @@ class TableFolder:
     def find(self, name: str) -> Folder | None:
         """Where the table lies, under one of the names that tools give to ``schema.table``."""
         spellings = dict.fromkeys([name, name.replace(".", "/", 1), name.replace(".", ".db/", 1)])
-        places = (Folder(self.spark, self.path) / (way + end) for way in spellings for end in ("", ".parquet"))
+        root = Folder(self.spark, self.path)
+        places = (root / (spelling + suffix) for spelling in spellings for suffix in ("", ".parquet"))
         found = [place for place in places if place.finish_replacement()]
         if len(found) > 1:
             raise ValueError(f"the table {name} is both {found[0].path} and {found[1].path}")
@@ -111,5 +112,6 @@ def _converted(found: T.StructField, wanted: T.StructField, table: str) -> Colum
         given = found.dataType.simpleString()
         raise SchemaError(f"{table} has {found.name} as {given}, where {kind.simpleString()} is needed")
     whole = value.try_cast(kind)
-    unfit = F.raise_error(F.concat(F.lit(f"{table} has no whole number in {found.name}: "), value.cast("string")))
+    message = F.concat(F.lit(f"{table} has no whole number in {found.name}: "), value.cast("string"))
+    unfit = F.raise_error(message)
     return F.when(whole.eqNullSafe(value) | F.isnan(value), whole).otherwise(unfit).alias(wanted.name)

@@ -98,7 +98,8 @@ class Store:
         folder = self.folder / name
         if not folder.finish_replacement():
             raise FileNotFoundError(f"nothing has been published as {folder.path}")
-        return self.spark.read.schema(StructType.fromJson(json.loads(folder.note("schema")))).parquet(folder.path)
+        schema = StructType.fromJson(json.loads(folder.note("schema")))
+        return self.spark.read.schema(schema).parquet(folder.path)
 
     def obsolete_folders(self) -> list[str]:
         """Replaced tables and unfinished replacements, which an operator may delete while no job runs."""

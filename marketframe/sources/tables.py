@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from marketframe.operators.pruning import Prefilter, key_filter, range_filter
+from marketframe.operators.skew import bucket_join
 from marketframe.schemas import INT, LONG, STRING, TIMESTAMP, struct_of
 from marketframe.session import materialize
 from marketframe.sources.folders import Folder
@@ -171,6 +172,8 @@ class Table:
         return rows.withColumns(added).selectExpr(*_quoted(schema.names)).to(schema)
 
     def _with_other_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        if self.spec.bucket_by:
+            return bucket_join(rows, others, self.spec.key, self.spec.bucket_by, "left_anti")
         keys = others.selectExpr(*(f"{name} AS other_{name}" for name in self.spec.key))
         return rows.join(keys, [F.expr(f"{name} <=> other_{name}") for name in self.spec.key], "left_anti")
 
@@ -305,7 +308,9 @@ class NamedTable(Table):
 
     def _in_buckets(self, rows: DataFrame, folder: Folder) -> DataFrame:
         n_buckets = folder.note("buckets")
-        return rows.repartition(int(n_buckets), *self.spec.bucket_by) if n_buckets else self._in_file_order(rows)
+        if not n_buckets:
+            return self._in_file_order(rows)
+        return rows.repartition(int(n_buckets), *self.spec.bucket_by)
 
 
 def _quoted(names: Sequence[str]) -> list[str]:

@@ -43,7 +43,8 @@ def installation(tmp_path):
     """Four tables as PyArrow writes them, each named and laid out in another way."""
     folder = tmp_path / "installation"
     (folder / "stock_code").mkdir(parents=True)
-    master = {"CODE": ["007", ""], "Name": ["seven", "none"], "odate": [20240101, -1], "rdate": [20240109, -1]}
+    dates = {"odate": [20240101, -1], "rdate": [20240109, -1]}
+    master = {"CODE": ["007", ""], "Name": ["seven", "none"], **dates}
     pq.write_table(pa.table(master), folder / "stock_code.kospi.parquet")
     pq.write_table(pa.table({"index": [0, 1], **master})[:1], folder / "stock_code" / "kosdaq.parquet")
 
@@ -58,11 +59,12 @@ def installation(tmp_path):
     return folder
 
 
-def test_a_repeated_export_leaves_exactly_the_stated_columns_and_each_row_once(spark, store, tmp_path, symbols, bars):
+def test_a_repeated_export_leaves_the_stated_columns_and_each_row_once(spark, store, tmp_path, symbols, bars):
     for _ in range(2):
         exported = export_app_tables(store, TableFolder(spark, tmp_path / "app"), symbols, bars)
     assert values(exported, "outcome", "date_ymd", "high_price", "rdate") == [
-        *((outcome, None, None, None) for outcome in ("duplicate", "key_missing", "overflow", "unknown_symbol")),
+        *((reason, None, None, None) for reason in ("duplicate", "key_missing", "overflow")),
+        ("unknown_symbol", None, None, None),
         ("written", 20240101, 9, 20240102),
         ("written", 20240102, 9, 20240102),
     ]
@@ -102,7 +104,8 @@ def test_tables_of_another_tool_are_imported_once_with_high_and_low_exchanged(sp
             ("kospi", "", "none", None, None, None, None, 0, 0, 0, 0, 0, 0, 0, 0),
             ("kospi", "007", "seven", day(1), day(9), day(1), day(2), 2, 3, 10, 18, 2, 2**41, 0, 6),
         ]
-    assert values(store.table(loads.REJECTED_LEGACY_PRICES).read(), "reason") == [("bad_date",), ("unknown_symbol",)]
+    rejected = store.table(loads.REJECTED_LEGACY_PRICES).read()
+    assert values(rejected, "reason") == [("bad_date",), ("unknown_symbol",)]
     assert values(store.published("unimported_prices"), "reason") == [("duplicate",), ("key_missing",)]
 
 
@@ -142,7 +145,7 @@ def test_empty_ambiguous_and_wrongly_typed_tables_are_errors(spark, tmp_path):
 
 def test_the_four_tables_go_through_a_database_and_back(spark, store, tmp_path, symbols, bars):
     tables = TableDatabase(spark, database.session_connection(spark, allow_embedded=True), n_slices=2)
-    assert export_app_tables(store, tables, symbols, bars).where("close_price IS NULL AND odate > 0").count() == 2
+    assert export_app_tables(store, tables, symbols, bars).where("high_price = 9 AND odate > 0").count() == 2
     taken_over = Store(spark, tmp_path / "new")
     import_app_tables(taken_over, tables, swap_high_low=False)
     assert bag(taken_over.bars.read()) == bag(bars.where("code = '007' AND day(trade_date) < 3").distinct())

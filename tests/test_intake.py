@@ -23,7 +23,8 @@ def page(page_id, **fields) -> str:
 
 
 def reasons(spark, lines: list[str]) -> dict[str, str | None]:
-    parsed = parse_lines(spark.createDataFrame([(line,) for line in lines], "value string"), BAR_PAGES).collect()
+    landed = spark.createDataFrame([(line,) for line in lines], "value string")
+    parsed = parse_lines(landed, BAR_PAGES).collect()
     assert all((row.record is None) != (row.reason is None) for row in parsed)
     return {row.value: row.reason for row in parsed}
 
@@ -64,7 +65,8 @@ def test_every_value_arrives_unchanged(spark, store, landing, as_on_a_large_clus
     take_in_pages(store, read_lines(spark, landing))
     first, empty, null = store.table(PAGES).read().orderBy("page_id").toArrow().to_pylist()
     blank = dict.fromkeys(LINE_TEXTS)
-    assert (first["page_lines"], empty["page_lines"], null["page_lines"]) == ([blank | texts, None, blank], [], None)
+    assert first["page_lines"] == [blank | texts, None, blank]
+    assert empty["page_lines"] == [] and null["page_lines"] is None
     assert first["received_at"] == datetime(2024, 5, 9, 10, 0, 0, 123, UTC)
     sizes = values(intake_report(store), "page_id", "n_slots", "n_lines", "n_chars")
     assert sizes == [(1, 3, 1, 16), (2, 0, 0, 0), (3, None, 0, 0)]
@@ -78,7 +80,8 @@ def test_damaged_lines_are_quarantined_once_while_their_neighbours_load(store, l
     for _ in range(2):
         cli.main(["take-in-pages", "--store", store.root, "--landing", str(landing)])
     rejected = store.table(REJECTED_PAGES).read()
-    assert values(rejected, "page_id", "reason") == [(None, "no_page_id"), (2, "not_an_object"), (4, "bad_encoding")]
+    expected = [(None, "no_page_id"), (2, "not_an_object"), (4, "bad_encoding")]
+    assert values(rejected, "page_id", "reason") == expected
     assert values(rejected.where("page_id = 2 AND file LIKE '%/a.json'"), "raw_text") == [(cut,)]
     assert values(store.table(PAGES).read(), "page_id") == [(1,), (3,), (5,)]
     cli.main(["load-pages", "--store", store.root, "--data", store.root])
@@ -95,7 +98,8 @@ def test_a_stream_of_json_files_resumes_and_takes_a_page_that_is_fetched_again(s
     (landing / "evening" / "b.json").write_text(page(2))
     catch_up()
     assert values(ingest.streamed_bars(store), "page_id") == [(1,), (2,)]
-    assert values(intake_report(store), "page_id", "status") == [(1, "loaded"), (2, "loaded"), (2, "quarantined")]
+    report = values(intake_report(store), "page_id", "status")
+    assert report == [(1, "loaded"), (2, "loaded"), (2, "quarantined")]
 
 
 def test_an_empty_landing_folder(spark, store, landing):

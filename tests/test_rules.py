@@ -17,7 +17,8 @@ def texts(spark, *given):
 
 
 def failing(rows, *rules, **tables) -> list:
-    return [text for _, text in values(with_reason(rows, rules, tables).where("rule_no > 0"), "place", "text")]
+    failed = with_reason(rows, rules, tables).where("rule_no > 0")
+    return [text for _, text in values(failed, "place", "text")]
 
 
 def test_each_kind_of_rule_at_its_edges(spark):
@@ -60,8 +61,8 @@ def test_later_rules_see_only_the_rows_and_numbers_that_earlier_ones_left(spark)
     assert [count[2:] for count in result.counts] == [(6, 1, 5), (5, 1, 4), (4, 2, 2), (2, 1, 1)]
 
 
-def test_one_key_with_half_of_the_rows_and_columns_named_like_the_validators_own(spark, as_on_a_large_cluster):
-    own = {name: F.lit("given") for name in ("row", "row_no", "passes", "key_0", "salt", "reason", "odd.name")}
+def test_a_hot_key_and_columns_named_like_the_validators_own(spark, as_on_a_large_cluster):
+    own = dict.fromkeys(["row", "row_no", "passes", "key_0", "salt", "reason", "odd.name"], F.lit("given"))
     rows = spark.range(3000).selectExpr("if(id % 2 = 0, 0, id % 500) AS key").withColumns(own)
     rules = [Rule("reference", ["key"], table="keys"), Rule("unique", ["key", "odd.name"])]
     result = validate(rows, rules, {"keys": spark.range(100).toDF("key")})
@@ -98,7 +99,8 @@ def test_the_command_checks_any_table_by_a_file_of_rules(store, tmp_path, capsys
     rules = tmp_path / "rules.json"
     rules.write_text('[{"kind": "unique", "columns": ["code"]}]')
     for _ in range(2):
-        cli.main(["check-table", "--store", store.root, "--rows", input_path(data_dir, "code_names"), "--rules", str(rules)])
+        given = ["--rows", input_path(data_dir, "code_names"), "--rules", str(rules)]
+        cli.main(["check-table", "--store", store.root, *given])
     assert "| code_names | 1 | unique | 3 | 1 | 2 |" in capsys.readouterr().out
     assert values(store.published("checked/code_names_passed"), "code") == [("A",), ("B",)]
     assert values(store.published("checked/code_names_failed"), "code", "reason") == [("A", "unique")]

@@ -92,8 +92,8 @@ def test_an_upsert_rewrites_only_its_own_market_and_year(store, bars_in):
     before, touched = files(store.bars), files(store.bars, "market=kospi/trade_year=2023")
     store.bars.upsert(bars_in(2023, close=2))
     assert before - files(store.bars) == touched
-    plainly = duckdb.sql(f"SELECT market, trade_year, close_price FROM '{store.bars.path}/**/*.parquet' ORDER BY ALL")
-    assert plainly.fetchall() == [("kosdaq", 2023, 1), ("kospi", 2022, 1), ("kospi", 2023, 2)]
+    plainly = duckdb.sql(f"SELECT market, trade_year, close_price FROM '{store.bars.path}/**/*.parquet'")
+    assert sorted(plainly.fetchall()) == [("kosdaq", 2023, 1), ("kospi", 2022, 1), ("kospi", 2023, 2)]
 
 
 def test_compaction_rewrites_only_crowded_partitions(table, named):
@@ -116,7 +116,9 @@ def test_a_table_can_be_replaced_by_rows_computed_from_itself(table, named):
 def test_a_write_whose_task_fails_changes_nothing(spark, store, table, named, write):
     table.replace(named(a="whole"))
     failing = spark.range(4, numPartitions=4).selectExpr(
-        "'kospi' AS market", "string(id) AS code", "if(id = 3, raise_error('broken'), 'partial') AS symbol_name"
+        "'kospi' AS market",
+        "string(id) AS code",
+        "if(id = 3, raise_error('broken'), 'partial') AS symbol_name",
     )
     with pytest.raises(Exception, match="broken"):
         getattr(table, write)(failing.unionByName(named(), allowMissingColumns=True))

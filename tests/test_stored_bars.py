@@ -54,14 +54,15 @@ def test_requests_open_only_their_own_years(spark, store, n_codes, years):
         {"request_id": no, "code": code, "startenddate": f"01/01/{year} - 12/31/{year}"}
         for no, (code, year) in enumerate(asked)
     ]
-    unanswerable = [{"request_id": -1, "code": "0", "startenddate": text} for text in ("?", "01/01/2024-01/01/2019")]
+    ranges = ("?", "01/01/2024-01/01/2019")
+    unanswerable = [{"request_id": -1, "code": "0", "startenddate": text} for text in ranges]
     charts = requests.normalize_series_requests(frame(spark, "series_requests", forms + unanswerable))
     points = requests.series_points(requests.requested_series(charts, store.bars.scan()))
     assert bag(points.select("code", "trade_date")) == expected
 
-    codes = [str(code) for code in range(n_codes)]
+    watched = {"market": "kosdaq", "codes": [str(code) for code in range(n_codes)]}
     runs = [
-        {"run_id": year, "market": "kosdaq", "start_date": date(year, 1, 1), "end_date": date(year, 6, 1), "codes": codes}
+        {"run_id": year, "start_date": date(year, 1, 1), "end_date": date(year, 6, 1), **watched}
         for year in years
     ]
     prices = panel.universe_prices(panel.watch_entries(frame(spark, "runs", runs), store.bars.scan()))
@@ -69,7 +70,8 @@ def test_requests_open_only_their_own_years(spark, store, n_codes, years):
 
 
 def test_a_range_of_all_time_loses_no_year(spark):
-    bars = spark.sql("SELECT make_date(y, 6, 1) AS trade_date, y AS trade_year FROM VALUES 1, 1899, 2024, 9999 AS t(y)")
+    years = spark.sql("SELECT explode(array(1, 1899, 2024, 9999)) AS trade_year")
+    bars = years.selectExpr("trade_year", "make_date(trade_year, 6, 1) AS trade_date")
     spans = spark.sql("SELECT make_date(1, 1, 1) AS start_date, make_date(20000, 1, 1) AS end_date")
     assert pruning.span_filter(spans)(bars).count() == 4
     assert pruning.span_filter(spans.limit(0))(bars).count() == 0
@@ -98,7 +100,7 @@ def test_a_feed_for_all_symbols_shuffles_no_stored_bar(spark, store, as_on_a_lar
     assert bag(result.select(compared)) == bag(incoming.select(compared)) - bag(stored.select(compared))
 
 
-def test_the_preview_of_a_load_uses_the_buckets_of_a_store(spark, awkward_dir, tmp_path, as_on_a_large_cluster):
+def test_the_preview_of_a_load_uses_a_stores_buckets(spark, awkward_dir, tmp_path, as_on_a_large_cluster):
     preview = bars_insert_new(spark, awkward_dir, store_with_prices(spark, awkward_dir, str(tmp_path)).root)
     assert not any("Exchange" in step for step in steps_from_stored_bars_to_join(preview))
     assert_same_table(preview.toArrow(), run_sql(awkward_dir, feed_sql.BARS_INSERT_NEW))

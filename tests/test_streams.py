@@ -130,7 +130,8 @@ def test_batches_of_pages_add_no_folders_and_leave_other_markets_alone(spark, st
         assert table.read().count() == 6 and folders_and_files(table)[1] == 1
     assert folders_and_files(store.bars)[0] == 3 and store.obsolete_folders() == []
     assert spark.table(store.bars.name).count() == 6
-    covered = values(spark.table(store.symbols.name).dropna(subset="last_date"), "code", "first_date", "last_date")
+    master = spark.table(store.symbols.name)
+    covered = values(master.dropna(subset="last_date"), "code", "first_date", "last_date")
     assert covered == [("A", date(2024, 5, 1), date(2024, 5, 6))]
     assert set(Path(store.symbols.path).glob("market=kosdaq/*")) == other_market
 

@@ -180,7 +180,8 @@ def test_a_run_that_is_its_whole_market_has_a_beta_of_one(spark):
     bars = bars_of(spark, A={n: 100 + n * n % 7 for n in range(22)})
     runs = run_of(spark, 21, initial_money=101, top_k=1, timing_period=1, codes=["A"])
     epochs = Backtest.of(runs, bars).epochs
-    assert values(realism.market_exposure(runs, epochs, bars)) == [pytest.approx((1, 20, 1, 0, 1, 0), abs=1e-9)]
+    (exposure,) = values(realism.market_exposure(runs, epochs, bars))
+    assert exposure == pytest.approx((1, 20, 1, 0, 1, 0), abs=1e-9)
     assert realism.market_exposure(runs, epochs, bars, min_days=21).isEmpty()
 
 
