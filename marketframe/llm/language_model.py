@@ -252,7 +252,8 @@ def _train(
     for batch in batches:
         for shard, texts in zip(batch["shard"].to_pylist(), batch["texts"], strict=True):
             ids = flat_bytes(texts.values).view(np.uint32)
-            own_weights, own_visits = weights.astype(np.float32), visits.copy()
+            # A plain copy would keep the unpickled type object, on which NumPy scatters 30 times slower.
+            own_weights, own_visits = weights.astype(np.float32), visits.astype(np.float32)
             descend(vocabulary.tree, own_weights, own_visits, vocabulary.leaves(ids), contexts_of(ids))
             own_weights -= weights
             yield _update(shard, np.arange(UPDATE_BLOCKS), own_weights, own_visits - visits)

@@ -116,8 +116,7 @@ def descend(
 ) -> None:
     """One pass of mini-batch gradient steps over some examples; it updates ``weights`` and ``visits``."""
     # NumPy scatters two weights at the price of one if they are the parts of a complex number.
-    pairs, pairs_per_row = weights.view(np.complex64).ravel(), BRANCHES // 2
-    pair_nos = np.tile(np.arange(pairs_per_row), BATCH_CHOICES)
+    pair_columns = list(weights.view(np.complex64).T)
     # Taking every n-th example makes each sweep a cross-section of all the texts.
     n = -(-len(leaves) // _TOKENS_AT_ONCE)
     sweeps = (_choices(tree, weights, leaves[first::n], contexts[first::n].copy()) for first in range(n))
@@ -129,11 +128,10 @@ def descend(
             np.add.at(visits, rows, np.float32(1))
             seen = visits.take(rows)
             inertia = np.sqrt(PRIOR_VISITS + seen) / LEARNING_RATE + CURVATURE * (seen - earlier)
-            rates = -1 / (inertia * batch.totals)
-            steps, places = np.repeat(rates, BRANCHES), np.repeat(rows * pairs_per_row, pairs_per_row)
-            steps *= excess.ravel()
-            places += pair_nos[: len(places)]
-            np.add.at(pairs, places, steps.view(np.complex64))
+            steps = (-1 / (inertia * batch.totals)).repeat(BRANCHES).reshape(excess.shape)
+            steps *= excess
+            for column, column_steps in zip(pair_columns, steps.view(np.complex64).T, strict=True):
+                np.add.at(column, rows, column_steps)
 
 
 class _Choices(NamedTuple):
@@ -152,27 +150,34 @@ def _choices(
 ) -> Iterator[_Choices]:
     """All choices on the paths of ``leaves``. Each batch sees the weights as they are by then."""
     for positions, slots in _steps_by_class(tree, leaves):
-        classes = (slots // BRANCHES).astype(np.intp)
-        hashes = ((contexts.take(positions) | ~_FEATURE_MASKS) * _MULTIPLIER >> np.uint64(32)).view(np.int64)
-        rows = tree.first_rows.take(classes) + (hashes * tree.n_rows.take(classes) >> 32)
+        classes = slots // BRANCHES
+        hashes = contexts.take(positions) | ~_FEATURE_MASKS
+        hashes *= _MULTIPLIER
+        hashes >>= 32
+        rows = hashes.view(np.int64)
+        rows *= tree.n_rows.take(classes)
+        rows >>= 32
+        rows += tree.first_rows.take(classes)
         taken = (np.arange(len(slots)) - classes) * BRANCHES + slots
         logits = reduce(iadd, (weights.take(feature_rows, axis=0) for feature_rows in rows))
         odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
         boosts = odds.take(taken)
         odds *= tree.priors.take(classes, axis=0)
-        yield _Choices(positions, rows, odds, np.einsum("ij->i", odds), taken, boosts)
+        yield _Choices(positions, rows, odds, odds @ np.ones(BRANCHES, np.float32), taken, boosts)
 
 
 def _steps_by_class(tree: ClassTree, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of positions in ``leaves``, each with the slot of one node on its leaf's path."""
-    n_classes = len(tree.priors)
-    positions, nodes, levels = np.arange(len(leaves), dtype=np.int32), leaves, []
+    n_leaves = len(tree.slots) + 1 - len(tree.priors)
+    positions, nodes, levels = np.arange(len(leaves)), leaves, []
     while len(nodes):
-        levels.append((positions, tree.slots.take(nodes)))
-        nodes = levels[-1][1] // BRANCHES + (len(tree.slots) + 1 - n_classes)
+        slots = tree.slots.take(nodes).astype(np.int64)
+        # With slot and position in one number, a plain sort orders both.
+        levels.append(slots << 32 | positions)
+        nodes = slots // BRANCHES + n_leaves
         below_root = np.flatnonzero(nodes < len(tree.slots))
         positions, nodes = positions.take(below_root), nodes.take(below_root)
-    positions, slots = map(np.concatenate, zip(*levels, strict=True))
-    order = np.argsort((slots // BRANCHES).astype(np.min_scalar_type(n_classes)), kind="stable")
-    for batch in np.split(order, range(BATCH_CHOICES, len(order), BATCH_CHOICES)):
-        yield positions.take(batch), slots.take(batch)
+    steps = np.concatenate(levels)
+    steps.sort()
+    for batch in np.split(steps, range(BATCH_CHOICES, len(steps), BATCH_CHOICES)):
+        yield batch & 0xFFFFFFFF, batch >> 32
