@@ -43,7 +43,11 @@ def in_fold(n_folds: int, fold: int) -> Column:
 def doc_key() -> list[Column]:
     """The ``DOC_KEY`` columns. They are never null, and order null ids last."""
     id_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID_KEY))
-    return [id_key.alias("id_key"), F.xxhash64(text_or_empty()).alias("text_key")]
+    digest = F.xxhash64(text_or_empty())
+    # Null shares its id key with the largest id, so the sign of the text key tells the two apart.
+    sign = F.when(F.col("doc_id").isNull(), 0).otherwise(-(2**63))
+    text_key = F.when(id_key == NULL_ID_KEY, digest.bitwiseAND(NULL_ID_KEY).bitwiseOR(sign)).otherwise(digest)
+    return [id_key.alias("id_key"), text_key.alias("text_key")]
 
 
 def packed(rows: DataFrame, *columns: Column) -> DataFrame:

@@ -95,3 +95,9 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_the_largest_id_still_comes_before_a_null_one(spark):
+    rows = [(doc_id, prose(seed, 60)) for seed in range(4) for doc_id in (None, 2**63 - 1)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows)).collect()
+    assert [row.doc_id for row in kept] == [2**63 - 1] * 4
