@@ -35,6 +35,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def modified(self) -> int:
+        """When an entry was last added or removed, in milliseconds."""
+        return self._files.getFileStatus(self._handle).getModificationTime()
+
     def glob(self, pattern: str) -> list["Folder"]:
         """What matches ``pattern`` below this folder."""
         found = self._files.globStatus((self / pattern)._handle) or []
@@ -93,16 +97,26 @@ class Folder:
         return False
 
     def finish_overwrite(self, depth: int) -> None:
-        """Put in place the partitions that Spark had taken out, but not yet renewed, when it was killed.
+        """Put in place the partitions that Spark had begun to take out when it was killed.
 
         A dynamic overwrite writes all new partitions to a hidden folder before it touches any old one.
         """
         for marker in self.glob(".spark-staging-*/_SUCCESS"):
             for partition in marker.parent.glob("/".join(["*=*"] * depth)):
                 target = self / "/".join(partition.path.split("/")[-depth:])
+                if target.exists() and target.modified() >= marker.modified():
+                    self._set_aside(target)
                 if not target.exists():
                     partition.move_to(target)
 
+    def clear_for_writing(self) -> None:
+        """Set aside what a killed write has left. Spark would commit its finished tasks with the next one."""
+        for leftover in self.glob("{_temporary,.spark-staging-*}"):
+            self._set_aside(leftover)
+
+    def _set_aside(self, part: "Folder") -> None:
+        part.move_to(self.parent / REPLACED / f"{self.name}-unfinished-{uuid.uuid4().hex}")
+
     @cached_property
     def _handle(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -194,6 +194,7 @@ class Table:
         if mode == "replace" or not self.exists():
             self._write_whole(rows)
         else:
+            self.folder.clear_for_writing()
             self._write_into(rows, mode)
 
     def _write_whole(self, rows: DataFrame) -> None:

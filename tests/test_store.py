@@ -134,13 +134,28 @@ def test_a_stop_during_the_swap_leaves_the_old_or_the_new_table_whole(table, nam
     assert names(table.read()) == [("a", shown)]
 
 
-def test_a_partition_that_a_killed_overwrite_had_taken_out_is_put_back(spark, store, table, named):
-    table.replace(named(a="x").union(named("kosdaq", b="y")))
-    staging = Path(table.path, ".spark-staging-killed")
-    staging.mkdir()
-    (staging / "_SUCCESS").touch()
-    shutil.move(Path(table.path, "market=kospi"), staging)
-    assert names(Store(spark, store.root).table(table.spec).read()) == [("a", "x"), ("b", "y")]
+@pytest.mark.parametrize(
+    ("taken_out", "shown"), [("nothing", "old"), ("market=kospi/*.parquet", "new"), ("market=kospi", "new")]
+)
+def test_a_killed_overwrite_leaves_each_partition_old_or_new(spark, store, table, named, taken_out, shown):
+    table.replace(named(a="old").union(named("kosdaq", b="y")))
+    renewed = table.scan().where("market = 'kospi'").withColumn("symbol_name", F.lit("new"))
+    renewed.write.parquet(f"{table.path}/.spark-staging-killed", partitionBy="market")
+    for entry in list(Path(table.path).glob(taken_out)):
+        shutil.move(entry, store.root)
+
+    reopened = Store(spark, store.root).table(table.spec)
+    assert names(reopened.read()) == [("a", shown), ("b", "y")]
+    reopened.append(named(c="later"))
+    assert names(reopened.read()) == [("a", shown), ("b", "y"), ("c", "later")]
+
+
+def test_the_finished_tasks_of_a_killed_append_are_not_committed_with_its_rerun(table, named):
+    table.replace(named(a="x"))
+    uncommitted = table.scan().withColumn("code", F.lit("b"))
+    uncommitted.write.parquet(f"{table.path}/_temporary/0/task_2024_0001_m_000000", partitionBy="market")
+    table.insert_new(named(b="x"))
+    assert names(table.read()) == [("a", "x"), ("b", "x")]
 
 
 def test_a_replaced_table_is_kept_aside_and_not_deleted(store, named):
