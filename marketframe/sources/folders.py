@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from marketframe.session import scratch_path
+
 STAGED = "_staged-"
 REPLACED = "_replaced"
 
@@ -17,6 +19,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path).rstrip("/")
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, name: str) -> Iterator["Folder"]:
+        """A new folder in the shared one, which is removed when the block ends."""
+        folder = cls(spark, scratch_path(spark, name))
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._handle, True)
+
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
