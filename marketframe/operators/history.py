@@ -31,13 +31,12 @@ def _requested_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
     in_span, is_requested = run_together(
         requests.sparkSession, lambda: span_filter(requests), lambda: among_few_codes(requests)
     )
-    bars = in_span(bars)
     if is_requested is not None:
-        return bars.where(is_requested)
+        return in_span(bars.where(is_requested))
     demand = requests.groupBy(*SYMBOL_KEY).agg(
         F.expr("min(start_date) AS wanted_from"), F.expr("max(end_date) AS wanted_to")
     )
-    return bars.join(demand, SYMBOL_KEY).where("trade_date BETWEEN wanted_from AND wanted_to")
+    return in_span(bars).join(demand, SYMBOL_KEY).where("trade_date BETWEEN wanted_from AND wanted_to")
 
 
 def attach_history(requests: DataFrame, bars: DataFrame, row_id: Sequence[str]) -> DataFrame:
