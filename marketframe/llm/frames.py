@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.session import ARROW_BATCH_BYTES, ARROW_BATCH_LIMIT, write_scratch
+from marketframe.sources.folders import Folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -104,6 +105,15 @@ def write_step(rows: DataFrame, name: str) -> DataFrame:
         return write_scratch(rows, name)
 
 
+@contextmanager
+def passing_step(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``write_step`` for rows that nothing reads after the block; their files go with it."""
+    with Folder.temporary(rows.sparkSession, name) as folder:
+        with _cleaning_shuffles(rows.sparkSession):
+            rows.write.parquet(folder.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 @contextmanager
 def _cleaning_shuffles(spark: SparkSession) -> Iterator[None]:
     """Only the thread that turns the setting on turns it off, so it always ends as the caller had it."""

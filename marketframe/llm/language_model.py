@@ -18,15 +18,17 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from marketframe.llm.arrays import flat_bytes, list_lengths, sums_of, text_portions, to_binaries, to_lists
-from marketframe.llm.frames import ARROW_BATCH_BYTES, doc_key, for_python, text_or_empty, write_step
+from marketframe.llm.frames import doc_key, for_python, passing_step, text_or_empty, write_step
 from marketframe.llm.maxent import BRANCHES, ClassTree, class_tree, context_gains, contexts_of, descend
 from marketframe.llm.rare_words import CLASS_BITS, SMOOTHING, class_of, fit_classes, score_in_classes
+from marketframe.session import ARROW_BATCH_BYTES
 
 # Beyond this many classes of rare words, the classes grow instead. This bounds the upper tree.
 MAX_CLASSES = 2**20
@@ -94,11 +96,11 @@ def fit_language_model(
     n_tokens, n_distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     vocabulary, rare = _split_vocabulary(counts, n_tokens, n_frequent, 2**hash_bits, class_tokens)
 
-    encoded = write_step(texts.mapInArrow(partial(_encode, vocabulary), _ENCODED), "token-ids")
     n_steps = n_steps or max(3, math.ceil(math.log(n_tokens / shard_tokens + 1, 4)))
     n_shards = max(1, math.ceil(n_tokens / n_steps / shard_tokens))
-    weights = _fit_upper_tree(encoded, vocabulary, n_steps, n_shards)
-    classes = fit_classes(rare, encoded.select(F.inline("rare")), vocabulary.n_classes)
+    with passing_step(texts.mapInArrow(partial(_encode, vocabulary), _ENCODED), "token-ids") as encoded:
+        weights = _fit_upper_tree(encoded, vocabulary, n_steps, n_shards)
+        classes = fit_classes(rare, encoded.select(F.inline("rare")), vocabulary.n_classes)
     return LanguageModel(counts, n_tokens, n_distinct, vocabulary, weights, classes, class_tokens)
 
 
@@ -167,8 +169,11 @@ def _fit_upper_tree(encoded: DataFrame, vocabulary: Vocabulary, n_steps: int, n_
             .agg(F.expr("sort_array(collect_set(struct(draw, ids))).ids AS texts"))
             .repartitionById(n_shards, F.col("shard").cast("int"))
         )
-        updates = shards.mapInArrow(partial(_train, vocabulary, weights, visits), _UPDATE)
-        mean = write_step(_average(updates, n_shards), "update").toArrow().sort_by("block_no")
+        start = encoded.sparkSession.sparkContext.broadcast((vocabulary, weights, visits))
+        updates = shards.mapInArrow(partial(_train, start), _UPDATE)
+        with passing_step(_average(updates, n_shards), "update") as averaged:
+            mean = averaged.toArrow().sort_by("block_no")
+        start.destroy()
         if mean.num_rows:
             weights = weights + _numbers(mean, "steps", np.float16).reshape(weights.shape)
             visits = visits + _numbers(mean, "visits", np.float32) / n_shards
@@ -246,9 +251,8 @@ def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"draw": batch["draw"], "ids": to_binaries(ids, lengths), "rare": rare})
 
 
-def _train(
-    vocabulary: Vocabulary, weights: np.ndarray, visits: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _train(start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    vocabulary, weights, visits = start.value
     for batch in batches:
         for shard, texts in zip(batch["shard"].to_pylist(), batch["texts"], strict=True):
             ids = flat_bytes(texts.values).view(np.uint32)
