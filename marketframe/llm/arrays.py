@@ -8,6 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy each keep what they once needed, and Spark reuses a Python process for many stages.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive pieces starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

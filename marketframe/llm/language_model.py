@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from marketframe.llm.arrays import flat_bytes, list_lengths, sums_of, text_portions, to_binaries, to_lists
+from marketframe.llm.arrays import (
+    flat_bytes,
+    list_lengths,
+    release_memory,
+    sums_of,
+    text_portions,
+    to_binaries,
+    to_lists,
+)
 from marketframe.llm.frames import doc_key, for_python, passing_step, text_or_empty, write_step
 from marketframe.llm.maxent import BRANCHES, ClassTree, class_tree, context_gains, contexts_of, descend
 from marketframe.llm.rare_words import CLASS_BITS, SMOOTHING, class_of, fit_classes, score_in_classes
@@ -37,6 +45,8 @@ UPDATE_BLOCKS = 64
 FAN_IN = 64
 
 _END_WORD = ""
+# Scoring takes about 40 times the memory of its text, so it goes through this much at a time.
+_SCORED_BYTES = 3 * 2**19
 # The seed of Spark's own xxhash64, by which a word is known as its key.
 _KEY_SEED = 42
 # Set in every id that is a hash, so that none equals the leaf of a frequent word.
@@ -58,7 +68,9 @@ class Vocabulary:
 
     def leaves(self, ids: np.ndarray) -> np.ndarray:
         """The leaf of each token: its own, or that of its class."""
-        return np.where(ids < _HASHED, ids, len(self.keys) + (ids - _HASHED) % np.uint32(self.n_classes))
+        leaves, is_rare = ids.copy(), ids >= _HASHED
+        leaves[is_rare] = len(self.keys) + (ids[is_rare] - _HASHED) % self.n_classes
+        return leaves
 
 
 @dataclass(frozen=True)
@@ -113,8 +125,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     texts, n_classes = for_python(docs.select("doc_id", text_or_empty())), model.vocabulary.n_classes
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
-    scored = texts.mapInArrow(partial(_score, model.vocabulary, model.weights), schema)
+    upper_tree = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.weights))
+    scored = texts.mapInArrow(partial(_score, upper_tree), schema)
     scored = write_step(scored.withColumn("row_no", F.monotonically_increasing_id()), "model-scores")
+    upper_tree.destroy()
     # The tasks scored each rare word as the unknown one of its class. Known words get the difference here.
     examples = scored.select("row_no", F.inline("rare"))
     rare = score_in_classes(model.classes, examples, n_classes, 2 * model.class_tokens)
@@ -188,7 +202,7 @@ def _average(updates: DataFrame, n_shards: int) -> DataFrame:
         visits = _numbers(block, "visits", np.float32).reshape(block.num_rows, -1, 1)
         steps = _numbers(block, "steps", np.float16).reshape(block.num_rows, -1, BRANCHES)
         mean = (steps * visits).sum(axis=0) / np.maximum(visits.sum(axis=0), 1)
-        shard, block_no = block["shard"][0].as_py() // FAN_IN, block["block_no"][:1].to_numpy()
+        shard, block_no = block["shard"][0].as_py() // FAN_IN, block["block_no"][0].as_py()
         return pa.Table.from_batches([_update(shard, block_no, mean, visits.sum(axis=0))])
 
     while n_shards > 1:
@@ -198,13 +212,9 @@ def _average(updates: DataFrame, n_shards: int) -> DataFrame:
     return updates
 
 
-def _update(shard: int, block_nos: np.ndarray, steps: np.ndarray, visits: np.ndarray) -> pa.RecordBatch:
-    def in_blocks(values: np.ndarray) -> pa.Array:
-        return to_binaries(values.ravel(), np.full(len(block_nos), values.size // len(block_nos)))
-
-    shards = np.full(len(block_nos), shard)
-    columns = [shards, block_nos, in_blocks(steps.astype(np.float16)), in_blocks(visits)]
-    return pa.record_batch(columns, ["shard", "block_no", "steps", "visits"])
+def _update(shard: int, block_no: int, steps: np.ndarray, visits: np.ndarray) -> pa.RecordBatch:
+    row = [shard, block_no, steps.astype(np.float16).tobytes(), visits.tobytes()]
+    return pa.record_batch([[value] for value in row], ["shard", "block_no", "steps", "visits"])
 
 
 def _numbers(table: pa.Table, column: str, kind: type) -> np.ndarray:
@@ -252,6 +262,7 @@ def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _train(start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_memory()
     vocabulary, weights, visits = start.value
     for batch in batches:
         for shard, texts in zip(batch["shard"].to_pylist(), batch["texts"], strict=True):
@@ -259,16 +270,17 @@ def _train(start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             # A plain copy would keep the unpickled type object, on which NumPy scatters 30 times slower.
             own_weights, own_visits = weights.astype(np.float32), visits.astype(np.float32)
             descend(vocabulary.tree, own_weights, own_visits, vocabulary.leaves(ids), contexts_of(ids))
-            own_weights -= weights
-            yield _update(shard, np.arange(UPDATE_BLOCKS), own_weights, own_visits - visits)
+            blocks = (np.split(whole, UPDATE_BLOCKS) for whole in (own_weights, weights, own_visits - visits))
+            for block_no, (after, before, new_visits) in enumerate(zip(*blocks, strict=True)):
+                yield _update(shard, block_no, after - before, new_visits)
 
 
-def _score(
-    vocabulary: Vocabulary, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _score(upper_tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_memory()
+    vocabulary, weights = upper_tree.value
     counts, weights = np.pad(vocabulary.counts, (0, vocabulary.n_classes)), weights.astype(np.float32)
     log_counts = np.log10(counts + SMOOTHING)
-    for batch in text_portions(batches, ARROW_BATCH_BYTES):
+    for batch in text_portions(batches, _SCORED_BYTES):
         ids, contexts, lengths, rare = _read_texts(batch["text"], vocabulary)
         leaves = vocabulary.leaves(ids)
         gains = context_gains(vocabulary.tree, weights, leaves, contexts)

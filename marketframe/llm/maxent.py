@@ -91,12 +91,10 @@ def class_tree(masses: np.ndarray, n_rows: int) -> ClassTree:
 
 def contexts_of(tokens: np.ndarray) -> np.ndarray:
     """The ids before each token of whole texts, nearest lowest. Before a text's start, all are ``END``."""
-    contexts = np.zeros(len(tokens), np.uint64)
-    for _ in range(max(map(max, FEATURES))):
-        contexts[1:] = contexts[:-1] << np.uint64(32)
-        contexts[1:] |= tokens[:-1]
-        contexts[1:][tokens[:-1] == END] = END
-    return contexts
+    before = np.zeros((len(tokens), 2), "<u4")
+    before[1:, 0], before[2:, 1] = tokens[:-1], tokens[:-2]
+    before[before[:, 0] == END, 1] = END
+    return before.view("<u8").ravel()
 
 
 def context_gains(

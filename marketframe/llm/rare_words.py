@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.arrays import flat_bytes
+from marketframe.llm.arrays import flat_bytes, release_memory
 from marketframe.llm.frames import write_step
 from marketframe.llm.maxent import BRANCHES, ClassTree, class_tree, context_gains, descend
 
@@ -40,6 +40,7 @@ def fit_classes(words: DataFrame, examples: DataFrame, n_classes: int) -> DataFr
     """
 
     def fit(own_words: pa.Table, own_examples: pa.Table) -> pa.Table:
+        release_memory()
         own_words = own_words.sort_by([("ending", "ascending"), ("key", "ascending")])
         keys, counts = own_words["key"].to_numpy(), own_words["count"].to_numpy()
         tree = _tree(counts)
@@ -69,6 +70,7 @@ def score_in_classes(classes: DataFrame, examples: DataFrame, n_classes: int, ta
         def unpacked(column: str, kind: type) -> np.ndarray:
             return flat_bytes(model[column].combine_chunks()).view(kind)
 
+        release_memory()
         counts = unpacked("counts", np.int64)
         known, leaves, contexts = _known(own_examples, unpacked("keys", np.int64))
         weights = unpacked("weights", np.float16).astype(np.float32).reshape(-1, BRANCHES)
