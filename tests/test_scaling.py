@@ -69,7 +69,7 @@ def test_reading_one_market_prunes_the_other_partitions(spark):
 def test_a_few_backtests_read_only_the_closes_of_their_own_codes(spark):
     physical = plan(backtests.universe_members(spark, data_folder("sf0.001")))
     assert "close_price" in physical and "volume" not in physical
-    assert "PushedFilters: [In(code" in physical
+    assert "PushedFilters: [IsNotNull(trade_date), In(code" in physical
 
 
 def test_feed_filters_reach_the_scan_and_texts_are_parsed_once(spark):
