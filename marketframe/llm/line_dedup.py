@@ -1,9 +1,9 @@
 """Remove blocks of lines that the corpus repeats, such as menus, footers and licence notices.
 
-A window rolls over each text's worded lines, and each of its positions is a chunk. Chunks overlap and
-depend only on their own lines, so they cover a repeated block from edge to edge wherever it stands.
-Chunk hashes find the suspects, and only their bytes are shuffled and compared. Only built-in Spark
-functions are used.
+A hash that rolls over the hashes of a text's worded lines chooses where chunks end, so an inserted line
+moves no other boundary. Hashes find the chunks that may repeat, and only their bytes are shuffled and
+compared. A block seldom begins and ends at a boundary, so what the repeated chunks leave is compared
+once more in overlapping windows, which cover it from edge to edge. Only built-in Spark functions are used.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from marketframe.llm.frames import DOC_KEY, WORD, doc_key, join_findings, packed, unpacked, write_step
 from marketframe.operators.skew import salted_join
 
+# The mean number of worded lines between two boundaries. It decides the work, never the result.
+CHUNK_LINES = 8
+
 # A chunk's place in the corpus. The lowest place of equal chunks is the one that stays.
 _PLACE = [*DOC_KEY, "first_line"]
 
@@ -42,9 +45,76 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
-    """The ``DOC_KEY``, ``first_line`` (from 0) and ``n_lines`` of every chunk that repeats an earlier one."""
+    """The ``DOC_KEY``, ``first_line`` (from 0) and ``n_lines`` of the repeated chunks and windows."""
+    if window < 1:
+        raise ValueError(f"a chunk needs at least one line, but window is {window}")
     keyed = docs.select(*doc_key(), "text")
-    hashed = write_step(line_chunks(keyed, window), "chunk-hashes")
+    outlines = write_step(line_hashes(keyed), "line-hashes")
+    chunks = _per_document(_confirmed(keyed, content_chunks(outlines, window)), "chunk-repeats")
+    edges = _confirmed(keyed, edge_windows(join_findings(outlines, chunks), window))
+    return chunks.select(*DOC_KEY, F.inline("chunks")).unionByName(edges)
+
+
+def line_hashes(keyed: DataFrame) -> DataFrame:
+    """The outline of each text: the ``hashes`` of its lines, and the numbers of the ``worded`` ones."""
+    line_nos = F.transform("lines", lambda line, i: F.when(line.rlike(WORD), i))
+    return keyed.select(*DOC_KEY, F.split("text", "\n").alias("lines")).select(
+        *DOC_KEY,
+        F.expr("transform(lines, line -> xxhash64(line)) AS hashes"),
+        F.array_compact(line_nos).alias("worded"),
+    )
+
+
+def content_chunks(outlines: DataFrame, window: int = 2) -> DataFrame:
+    """The place, ``n_lines`` and ``chunk_hash`` of each chunk with at least ``window`` worded lines.
+
+    Whether a boundary parts two worded lines depends on those two alone. Chunks begin and end with one.
+    """
+    rolled = "shiftright(hashes[worded[i - 1]], 1) ^ hashes[worded[i]]"
+    is_cut = f"if(i IN (0, size(worded)), true, pmod({rolled}, {CHUNK_LINES}) = 0)"
+    cut = outlines.selectExpr("*", f"filter(sequence(0, size(worded)), i -> {is_cut}) AS cuts")
+    long_enough = f"filter(sequence(1, size(cuts) - 1), j -> cuts[j] - cuts[j - 1] >= {window})"
+    span = _span("worded[cuts[j - 1]]", "worded[cuts[j] - 1] + 1")
+    return _hashed(cut, f"transform({long_enough}, j -> {span})", window)
+
+
+def edge_windows(outlines: DataFrame, window: int = 2) -> DataFrame:
+    """The same for every ``window`` consecutive worded lines that none of a text's repeated ``chunks`` holds.
+
+    A window includes the wordless lines between those. Where wordless lines stand before or after it,
+    it is listed once more with them. One within a repeated chunk goes anyway, and is no first occurrence.
+    """
+    first, last = "worded[i]", f"worded[i + {window - 1}]"
+    before, after = "coalesce(get(worded, i - 1), -1)", f"coalesce(get(worded, i + {window}), size(hashes))"
+    ends = [(first, f"{last} + 1"), (f"{before} + 1", f"{last} + 1"), (first, after)]
+    variants = ", ".join(_span(start, end) for start, end in ends)
+    spans = f"flatten(transform(sequence(0, size(worded) - {window}), i -> array_distinct(array({variants}))))"
+
+    # Per line, where the last chunk to begin at or before it ends.
+    next_start = "coalesce(get(chunks, j + 1).first_line, size(hashes))"
+    runs = f"transform(chunks, (c, j) -> array_repeat(c.first_line + c.n_lines, {next_start} - c.first_line))"
+    reached = outlines.withColumn("chunks", F.sort_array("chunks")).selectExpr(
+        "*", f"concat(array_repeat(0, chunks[0].first_line), flatten({runs})) AS reach"
+    )
+    sticks_out = "s.first_line + s.n_lines > coalesce(reach[s.first_line], 0)"
+    return _hashed(reached, f"filter({spans}, s -> {sticks_out})", window)
+
+
+def _span(start: str, end: str) -> str:
+    return f"struct({start} AS first_line, {end} - ({start}) AS n_lines)"
+
+
+def _hashed(outlines: DataFrame, spans: str, window: int) -> DataFrame:
+    # Within a lambda, slice would copy all of a text's hashes for every span.
+    own_hashes = "transform(sequence(s.first_line, s.first_line + s.n_lines - 1), n -> hashes[n])"
+    chunk_hash = f"xxhash64({own_hashes}) AS chunk_hash"
+    chunks = f"transform({spans}, s -> struct(s.first_line, s.n_lines, {chunk_hash}))"
+    return outlines.selectExpr(*DOC_KEY, f"inline(if(size(worded) < {window}, NULL, {chunks}))")
+
+
+def _confirmed(keyed: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Those of the ``hashed`` chunks whose bytes repeat an earlier one's."""
+    hashed = write_step(hashed, "chunk-hashes")
     repeated_hashes = hashed.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
     suspects = _per_document(_join_summary(hashed, repeated_hashes, "chunk_hash"), "chunk-suspects")
     chunks = write_step(
@@ -64,35 +134,6 @@ def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     )
 
 
-def line_chunks(keyed: DataFrame, window: int = 2) -> DataFrame:
-    """The place, ``n_lines`` and ``chunk_hash`` of every stretch of ``window`` consecutive worded lines.
-
-    A chunk includes the wordless lines between those. Where wordless lines stand before or after it,
-    it is listed once more with them.
-    """
-    if window < 1:
-        raise ValueError(f"a chunk needs at least one line, but window is {window}")
-    line_nos = F.transform("lines", lambda line, i: F.when(line.rlike(WORD), i))
-    first, last = "worded[i]", f"worded[i + {window - 1}]"
-    before, after = "coalesce(get(worded, i - 1), -1)", f"coalesce(get(worded, i + {window}), size(hashes))"
-    variants = ", ".join(
-        f"struct({start} AS first_line, {end} - ({start}) AS n_lines)"
-        for start, end in [(first, f"{last} + 1"), (f"{before} + 1", f"{last} + 1"), (first, after)]
-    )
-    spans = f"transform(sequence(0, size(worded) - {window}), i -> array_distinct(array({variants})))"
-    chunk_hash = "xxhash64(slice(hashes, s.first_line + 1, s.n_lines)) AS chunk_hash"
-    chunks = f"transform(flatten({spans}), s -> struct(s.first_line, s.n_lines, {chunk_hash}))"
-    return (
-        keyed.select(*DOC_KEY, F.split("text", "\n").alias("lines"))
-        .select(
-            *DOC_KEY,
-            F.expr("transform(lines, line -> xxhash64(line)) AS hashes"),
-            F.array_compact(line_nos).alias("worded"),
-        )
-        .selectExpr(*DOC_KEY, f"inline(if(size(worded) < {window}, NULL, {chunks}))")
-    )
-
-
 def _join_summary(chunks: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Salt the hottest keys. Writing ``summary`` first lets adaptive execution split the lesser ones."""
     return salted_join(chunks, write_step(summary, "chunk-summary"), [key], _PLACE)

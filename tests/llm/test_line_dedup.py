@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.llm import line_dedup, queries
+from marketframe.llm.frames import doc_key
 from tests.llm.support import documents, given_rows, odd_rows, prose, split_words, with_clashing_columns
 from tests.support import bag, data_folder
 
@@ -76,6 +77,29 @@ def test_exactly_the_blocks_of_any_length_that_stood_before_go(spark, window):
     assert bag(line_dedup.remove_repeated_chunks(documents(spark, rows), window).select(RESULT)) == expected
 
 
+def test_an_inserted_line_changes_only_the_chunks_around_it(spark):
+    lines = lines_of(1, 400)
+    docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join([*lines[:7], "a new line", *lines[7:]]))])
+    chunks = line_dedup.content_chunks(line_dedup.line_hashes(docs.select(*doc_key(), "text"))).collect()
+    before, after = ({chunk.chunk_hash for chunk in chunks if chunk.id_key == n} for n in (1, 2))
+    assert len(before) > 25 and len(before - after) <= 2 and len(after - before) <= 2
+
+
+def test_a_long_repeat_goes_in_chunks_and_only_their_edges_in_windows(spark):
+    text = "\n".join(lines_of(1, 400))
+    found = line_dedup.repeated_chunks(documents(spark, [(1, text), (2, f"a heading\n{text}")])).collect()
+    assert len(found) < 150 and sum(chunk.n_lines for chunk in found if chunk.n_lines > 2) > 350
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 3, 1000])
+def test_the_length_of_chunks_does_not_change_the_result(spark, monkeypatch, chunk_lines):
+    monkeypatch.setattr(line_dedup, "CHUNK_LINES", chunk_lines)
+    draw = random.Random(chunk_lines)
+    blocks = [draw.choices([*"abcdefghijklmnop", "", "", " "], k=draw.randrange(1, 14)) for _ in range(30)]
+    rows = [(n, "\n".join(sum(draw.choices(blocks, k=draw.randrange(1, 4)), []))) for n in range(80)]
+    assert bag(line_dedup.remove_repeated_chunks(documents(spark, rows)).select(RESULT)) == plain_dedup(rows)
+
+
 def test_wordless_lines_and_runs_of_one_line(spark):
     cases = [
         ("\na\n \nb\n", "\na\n \nb\n"),
@@ -93,12 +117,12 @@ def test_wordless_lines_and_runs_of_one_line(spark):
 
 def test_bytes_decide_even_if_all_hashes_collide(spark, as_on_a_large_cluster):
     rows = [(doc_id, "\n".join(lines_of(doc_id % 4, 9))) for doc_id in range(30)]
-    chunks = line_dedup.line_chunks
+    chunks = line_dedup._hashed
 
     def colliding(*arguments):
         return chunks(*arguments).withColumn("chunk_hash", F.lit(0))
 
-    with patch.object(line_dedup, "line_chunks", colliding):
+    with patch.object(line_dedup, "_hashed", colliding):
         cleaned = line_dedup.remove_repeated_chunks(documents(spark, rows))
     assert bag(cleaned.select(RESULT)) == plain_dedup(rows)
 
