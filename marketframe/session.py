@@ -4,8 +4,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,9 @@ SESSION_DEFAULTS = {
     ARROW_BATCH_LIMIT: str(ARROW_BATCH_BYTES),
 }
 
+# The folders that the innermost ``passing_results`` block has made so far.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizing are left to ``spark-submit``."""
@@ -65,7 +70,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if (made := _passing.get()) is not None:
+        made.append(kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return kept
 
 
 def write_scratch(rows: DataFrame, name: str) -> DataFrame:
@@ -74,12 +82,33 @@ def write_scratch(rows: DataFrame, name: str) -> DataFrame:
     Loops need this: a checkpoint inherits its size estimate, which compounds from pass to pass.
     """
     path = scratch_path(rows.sparkSession, name)
+    if (made := _passing.get()) is not None:
+        made.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove what ``materialize`` and ``write_scratch`` wrote for it.
+
+    Their results cannot be read afterwards. This covers actions that the block passes to ``run_together``,
+    but no other thread's. Without it, Spark drops a checkpoint only after a garbage collection, and a
+    scratch table never, so a job that runs for weeks would fill the shared folder.
+    """
+    made = []
+    outer = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def run_together(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marketframe.session import passing_results
 from marketframe.sources.store import Store
 from marketframe.sources.tables import Table, TableSpec
 
@@ -37,10 +38,12 @@ def start_stream(
 
     The job stops when it has caught up, unless ``every`` gives an interval such as ``"1 minute"``.
     ``compacting`` names the tables that it appends to, whose files would otherwise grow in number.
+    What ``handle_batch`` materializes is removed from the shared folder as soon as its batch ends.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        handle_batch(batch)
+        with passing_results(store.spark):
+            handle_batch(batch)
         if (batch_id + 1) % COMPACT_EVERY == 0:
             for spec in compacting:
                 store.table(spec).compact(COMPACT_EVERY)

@@ -14,6 +14,7 @@ from marketframe.plans.loads import REJECTED_CODES, REJECTED_PAGE_LINES
 from marketframe.queries import streams, streams_sql
 from marketframe.queries.workspace import store_with_prices
 from marketframe.schemas import BAR_PAGES, CODE_LISTS
+from marketframe.session import shared_folder
 from marketframe.sources.inputs import input_path, stream_input
 from marketframe.sources.tables import TableSpec
 from marketframe.streaming import activity, ingest, runner
@@ -124,8 +125,11 @@ def test_batches_of_pages_add_no_folders_and_leave_other_markets_alone(spark, st
         page["received_at"] = datetime(2024, 5, 9, day, tzinfo=UTC)
         page["page_lines"] = [{"date_text": f"2024050{day}"}, {"date_text": "no date"}]
         land(tmp_path, "bar_pages", day, [page])
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("*"))
     ingest.stream_bars(store, stream_input(spark, str(tmp_path), "bar_pages", 1)).awaitTermination()
 
+    assert scratch.is_dir() and set(scratch.rglob("*")) <= before
     for table in (store.table(ingest.BAR_ORIGINS), store.table(REJECTED_PAGE_LINES)):
         assert table.read().count() == 6 and folders_and_files(table)[1] == 1
     assert folders_and_files(store.bars)[0] == 3 and store.obsolete_folders() == []
