@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.frames import DOC_KEY, WORD, doc_key, join_findings, packed, unpacked, write_step
+from marketframe.llm.sieve import sieved_join
 from marketframe.operators.skew import salted_join
 
 # The mean number of worded lines between two boundaries. It decides the work, never the result.
@@ -32,7 +33,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     columns named like a result are replaced. Texts of any length are cut whole; no rows give no rows.
     """
     removals = _per_document(repeated_chunks(docs, window), "chunk-removals")
-    rows = join_findings(packed(docs, *doc_key()), removals)
+    rows = sieved_join(packed(docs, *doc_key()), removals, DOC_KEY)
     removed = "flatten(transform(chunks, c -> sequence(c.first_line, c.first_line + c.n_lines - 1)))"
     remaining = f"transform(array_except(sequence(0, size(lines) - 1), {removed}), i -> lines[i])"
     cleaned = rows.select("row", "chunks", F.split("row.text", "\n").alias("lines")).select(
@@ -118,7 +119,7 @@ def _confirmed(keyed: DataFrame, hashed: DataFrame) -> DataFrame:
     repeated_hashes = hashed.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
     suspects = _per_document(_join_summary(hashed, repeated_hashes, "chunk_hash"), "chunk-suspects")
     chunks = write_step(
-        join_findings(keyed, suspects, "inner")
+        sieved_join(keyed, suspects, DOC_KEY, "inner")
         .select(*DOC_KEY, F.split("text", "\n").alias("lines"), "chunks")
         .select(*DOC_KEY, "lines", F.inline("chunks"))
         .selectExpr(*_PLACE, "n_lines", "array_join(slice(lines, first_line + 1, n_lines), '\\n') AS chunk"),
