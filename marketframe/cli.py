@@ -13,7 +13,7 @@ from marketframe.operators.metrics import FIGURES
 from marketframe.operators.portfolio import trade_ledger
 from marketframe.operators.prices import symbol_closes
 from marketframe.operators.requests import DEFAULT_MARKET
-from marketframe.operators.rules import parse_rules
+from marketframe.operators.rules import Rule, parse_rules
 from marketframe.operators.signals import Trigger
 from marketframe.plans import app_tables, backtest, checks, exports, intake, loads, refresh, repair
 from marketframe.queries import all_queries
@@ -69,9 +69,13 @@ def load_symbols(store: Store, data: str) -> None:
     loads.load_symbols(store, *read_inputs(store.spark, data, "code_lists", "code_names"))
 
 
-def load_bars(store: Store, data: str, market: str | None) -> None:
+def load_bars(store: Store, data: str, market: str | None, line_rules: str | None) -> None:
     """Store the feed's missing bars, filling older holes too."""
-    loads.load_bars(store, read_input(store.spark, data, "feed_rows"), market)
+    loads.load_bars(store, read_input(store.spark, data, "feed_rows"), market, rules=_read_rules(line_rules))
+
+
+def _read_rules(path: str | None) -> list[Rule]:
+    return parse_rules(Path(path).read_text()) if path else []
 
 
 def take_in_pages(store: Store, landing: str) -> None:
@@ -82,19 +86,19 @@ def take_in_pages(store: Store, landing: str) -> None:
 def check_table(store: Store, rows: str, rules: str) -> None:
     """Split any table by a JSON list of rules, which may refer to symbols and bars; print the counts."""
     name, tables = Path(rows).name.removesuffix(".parquet"), {"symbols": store.symbols, "bars": store.bars}
-    given = store.spark.read.parquet(rows), parse_rules(Path(rules).read_text())
+    given = store.spark.read.parquet(rows), _read_rules(rules)
     known = {table_name: table.read() for table_name, table in tables.items()}
     _deliver(checks.check_table(store, name, *given, known).orderBy("rule_no"), None)
 
 
-def load_pages(store: Store, data: str) -> None:
+def load_pages(store: Store, data: str, line_rules: str | None) -> None:
     """Store the bars of landed pages that are newer than anything stored for their symbol."""
-    loads.load_newer_bars(store, read_input(store.spark, data, "bar_pages"))
+    loads.load_newer_bars(store, read_input(store.spark, data, "bar_pages"), rules=_read_rules(line_rules))
 
 
-def apply_corrections(store: Store, data: str) -> None:
+def apply_corrections(store: Store, data: str, line_rules: str | None) -> None:
     """Replace stored bars by the feed's latest versions."""
-    loads.apply_corrections(store, read_input(store.spark, data, "feed_rows"))
+    loads.apply_corrections(store, read_input(store.spark, data, "feed_rows"), rules=_read_rules(line_rules))
 
 
 def import_legacy(store: Store, data: str) -> None:
@@ -331,6 +335,7 @@ OPTIONS = {
     "folder": {"help": "folder of the tables; else the database in spark.marketframe.jdbc.url"},
     "rows": {"required": True, "help": "Parquet file or folder to check"},
     "rules": {"required": True, "help": "JSON file with the list of rules"},
+    "line_rules": {"help": "JSON file with further rules; lines that fail one are quarantined"},
     "statement": {"required": True, "help": "Spark SQL"},
     "reset": {"action": "store_true", "help": "empty the tables even if they exist"},
     "market": {"help": f"by default all markets for a load or a database table, otherwise {DEFAULT_MARKET}"},

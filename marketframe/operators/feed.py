@@ -16,6 +16,7 @@ from marketframe.functions.parsing import parse_integer, parse_ymd
 from marketframe.operators.catalog import bar_coverage
 from marketframe.operators.listings import stored_codes
 from marketframe.operators.pruning import bar_filter
+from marketframe.operators.rules import Rule, with_reason
 from marketframe.operators.skew import bucket_join, first_per_key, last_per_key, lookup_join, salted_join
 from marketframe.schemas import BAR_BUCKET_KEY, BAR_KEY, BAR_NUMBERS, NUMBER_TEXTS, SYMBOL_KEY
 from marketframe.session import materialize
@@ -83,20 +84,30 @@ class Delivery(NamedTuple):
 
 
 def sift_lines(
-    lines: DataFrame, symbols: DataFrame, order: Sequence[str] = tuple(LINE_ORDER), latest: bool = False
+    lines: DataFrame,
+    symbols: DataFrame,
+    order: Sequence[str] = tuple(LINE_ORDER),
+    latest: bool = False,
+    rules: Sequence[Rule] = (),
 ) -> Delivery:
     """Parse ``lines`` once, keeping each bar's first accepted line in ``order``, or its ``latest``.
 
     Malformed, future-dated and orphan lines are rejected, with their texts and a ``reason``. Sound
-    adjusted lines are just not meant for loading.
+    adjusted lines are just not meant for loading. The others must also pass ``rules``, which see their texts
+    and typed fields and may refer to ``symbols``. A line that fails one gives way to its bar's next version.
     """
     reason = F.expr("coalesce(reason, if(is_known, NULL, 'unknown_symbol'))")
     checked = (
         type_lines(flag_known(_on_all_cores(lines, order), symbols, order))
         .withColumn("reason", reason)
         .where("reason IS NOT NULL OR adjusted = 0")
-        .withColumn("rejected", F.when(F.col("reason").isNotNull(), F.struct(*lines.columns, "reason")))
     )
+    if rules:
+        typed = materialize(checked)
+        judged = with_reason(typed.where("reason IS NULL"), rules, {"symbols": symbols})
+        checked = typed.where("reason IS NOT NULL").unionByName(judged.drop("rule_no"))
+    as_rejected = F.when(F.col("reason").isNotNull(), F.struct(*lines.columns, "reason"))
+    checked = checked.withColumn("rejected", as_rejected)
     winners = last_per_key if latest else first_per_key
     sifted = materialize(winners(checked, [*BAR_KEY, "rejected"], order, BAR_NUMBERS))
     return Delivery(

@@ -6,6 +6,7 @@ the symbols and bars that a job writes; see ``Table.read_load``.
 
 A price load parses the feed once, opens only the years of stored bars that the batch touches, and
 shuffles none of them. Only a correction rewrites stored bars, and only its own markets and years.
+Its ``rules`` are the caller's further demands on a line; see ``feed.sift_lines``.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -19,6 +20,7 @@ from marketframe import schemas
 from marketframe.operators import catalog, feed, legacy, listings, pages, prices
 from marketframe.operators.pages import PAGE_LINE_KEY, PAGE_LINE_ORDER
 from marketframe.operators.pruning import bar_filter, symbol_filter
+from marketframe.operators.rules import Rule
 from marketframe.schemas import BOOLEAN, INT, LONG, STRING, SYMBOL_KEY, TIMESTAMP, struct_of
 from marketframe.session import materialize, run_together
 from marketframe.sources.store import Store, checked_name, new_load_id
@@ -142,15 +144,21 @@ def _append_unseen(store: Store, load_id: str | None, versions: DataFrame) -> No
 
 
 def load_bars(
-    store: Store, feed_rows: DataFrame, market: str | None = None, load_id: str | None = None
+    store: Store,
+    feed_rows: DataFrame,
+    market: str | None = None,
+    load_id: str | None = None,
+    rules: Sequence[Rule] = (),
 ) -> None:
     """Store the first accepted version of each bar that is missing, in one market or in all."""
-    delivery = feed.sift_lines(catalog.in_market(feed_rows, market), store.symbols.read())
+    delivery = feed.sift_lines(catalog.in_market(feed_rows, market), store.symbols.read(), rules=rules)
     with covering(store, delivery.versions):
         store_delivery(store, delivery, REJECTED_LINES, partial(_append_unseen, store, load_id))
 
 
-def load_newer_bars(store: Store, bar_pages: DataFrame, load_id: str | None = None) -> None:
+def load_newer_bars(
+    store: Store, bar_pages: DataFrame, load_id: str | None = None, rules: Sequence[Rule] = ()
+) -> None:
     """Store only those bars of the pages that are newer than their symbol's newest stored bar."""
 
     def append_newer(versions: DataFrame) -> None:
@@ -160,18 +168,21 @@ def load_newer_bars(store: Store, bar_pages: DataFrame, load_id: str | None = No
         with covering(store, newer):
             store.bars.append(newer, load_id)
 
-    delivery = feed.sift_lines(pages.page_lines(bar_pages), store.symbols.read(), PAGE_LINE_ORDER)
+    lines = pages.page_lines(bar_pages)
+    delivery = feed.sift_lines(lines, store.symbols.read(), PAGE_LINE_ORDER, rules=rules)
     store_delivery(store, delivery, REJECTED_PAGE_LINES, append_newer)
 
 
-def apply_corrections(store: Store, feed_rows: DataFrame, load_id: str | None = None) -> None:
+def apply_corrections(
+    store: Store, feed_rows: DataFrame, load_id: str | None = None, rules: Sequence[Rule] = ()
+) -> None:
     """Store the latest accepted version of each bar, replacing unfinished and restated ones."""
 
     def merge_changed(versions: DataFrame) -> None:
         changed = feed.changed_bars(versions, store.bars.read(bar_filter(versions)))
         store.bars.merge(materialize(changed), "is_stored", load_id)
 
-    delivery = feed.sift_lines(feed_rows, store.symbols.read(), latest=True)
+    delivery = feed.sift_lines(feed_rows, store.symbols.read(), latest=True, rules=rules)
     with covering(store, delivery.versions):
         store_delivery(store, delivery, REJECTED_LINES, merge_changed)
 

@@ -1,12 +1,14 @@
 """Table rules given as data. All rows are made up, and many are deliberately faulty."""
 
 import json
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketframe import cli
 from marketframe.operators.rules import Rule, parse_rules, validate, with_reason
+from marketframe.plans import loads
 from marketframe.plans.checks import INCOMING_RULES, check_table
 from marketframe.sources.inputs import input_path
 from tests.support import bag, frame, values, write_tables
@@ -104,3 +106,32 @@ def test_the_command_checks_any_table_by_a_file_of_rules(store, tmp_path, capsys
     assert "| code_names | 1 | unique | 3 | 1 | 2 |" in capsys.readouterr().out
     assert values(store.published("checked/code_names_passed"), "code") == [("A",), ("B",)]
     assert values(store.published("checked/code_names_failed"), "code", "reason") == [("A", "unique")]
+
+
+@pytest.mark.parametrize(
+    ("command", "quarantine", "close"),
+    [
+        ("load-bars", loads.REJECTED_LINES, 11),
+        ("load-pages", loads.REJECTED_PAGE_LINES, 11),
+        ("apply-corrections", loads.REJECTED_LINES, 12),
+    ],
+)
+def test_a_price_load_passes_over_the_lines_that_fail_its_rules(store, tmp_path, command, quarantine, close):
+    symbol = {"market": "kospi", "code": "007"}
+    reply = symbol | {"as_of": date(2024, 5, 2), "adjusted": 0}
+    reply["received_at"] = datetime(2024, 5, 2, tzinfo=UTC)
+    lines = [{"date_text": "20240502", "close_text": text} for text in (None, "11", "12", "2147483648", "x")]
+    data = write_tables(
+        tmp_path,
+        feed_rows=[reply | line | {"line_id": line_id} for line_id, line in enumerate(lines)],
+        bar_pages=[reply | {"page_id": 1, "page_no": 1, "page_lines": lines}],
+    )
+    rules = [{"kind": "required", "columns": ["close_price"], "reason": "no_close"}]
+    rules.append({"kind": "integer", "columns": ["close_price"]})
+    (tmp_path / "rules.json").write_text(json.dumps(rules))
+    store.symbols.replace(frame(store.spark, "symbols", [symbol]))
+
+    cli.main([command, "--store", store.root, "--data", data, "--line-rules", str(tmp_path / "rules.json")])
+    assert values(store.bars.read(), "trade_date", "close_price") == [(date(2024, 5, 2), close)]
+    rejected = values(store.table(quarantine).read(), "reason", "close_text")
+    assert rejected == [("bad_number", "x"), ("integer", "2147483648"), ("no_close", None)]
