@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The bitmap has at most 8 MB. With n findings, a share of 1 - exp(-n / SIEVE_BITS) of the other texts is
-# shuffled too: 1.5% at a million, and nearly all beyond some hundred millions.
-SIEVE_BITS = 2**26
+# At most 2,000 pages of 4 kB, just below the size at which Spark doubles a broadcast's memory. With n
+# findings, a share of 1 - exp(-n / SIEVE_BITS) of the other texts is shuffled too: 1.5% at a million,
+# and nearly all beyond some hundred millions.
+SIEVE_BITS = 2000 * 2**15
 
 
 def sieved_join(rows: DataFrame, findings: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
