@@ -21,7 +21,7 @@ from marketframe.queries.workspace import store_with_prices
 from marketframe.schemas import RUNS
 from marketframe.session import build_session, materialize
 from marketframe.sources import database, json_lines
-from marketframe.sources.foreign import ForeignTables, TableDatabase, TableFolder
+from marketframe.sources.foreign import FILE_FORMATS, ForeignTables, TableDatabase, TableFolder
 from marketframe.sources.inputs import read_input, read_inputs, stream_input
 from marketframe.sources.store import BARS, SYMBOLS, Store
 from marketframe.streaming import activity, boards, ingest, serving, valuation
@@ -177,19 +177,23 @@ def import_prices(store: Store, table: str, market: str | None, slices: int, tru
     loads.import_legacy_prices(store, old_prices, swap_high_low=not true_high_low)
 
 
-def export_app_tables(store: Store, folder: str | None) -> None:
+def export_app_tables(store: Store, folder: str | None, file_format: str) -> None:
     """Replace the web application's four tables with the master and the bars."""
-    app_tables.export_app_tables(store, _installation(store, folder), store.symbols.read(), store.bars.read())
+    target = _installation(store, folder, file_format)
+    app_tables.export_app_tables(store, target, store.symbols.read(), store.bars.read())
 
 
-def import_app_tables(store: Store, folder: str | None, true_high_low: bool, output: str | None) -> None:
+def import_app_tables(
+    store: Store, folder: str | None, file_format: str, true_high_low: bool, output: str | None
+) -> None:
     """Take over the web application's four tables; print or write the control totals."""
-    _deliver(app_tables.import_app_tables(store, _installation(store, folder), not true_high_low), output)
+    source = _installation(store, folder, file_format)
+    _deliver(app_tables.import_app_tables(store, source, not true_high_low), output)
 
 
-def _installation(store: Store, folder: str | None) -> ForeignTables:
+def _installation(store: Store, folder: str | None, file_format: str) -> ForeignTables:
     if folder:
-        return TableFolder(store.spark, folder)
+        return TableFolder(store.spark, folder, file_format)
     return TableDatabase(store.spark, database.session_connection(store.spark))
 
 
@@ -333,6 +337,7 @@ OPTIONS = {
     "data": {"required": True, "help": "folder that holds the input tables"},
     "landing": {"required": True, "help": "folder of text files with one JSON page per line"},
     "folder": {"help": "folder of the tables; else the database in spark.marketframe.jdbc.url"},
+    "file_format": {"choices": FILE_FORMATS, "default": "parquet", "help": "of the tables in that folder"},
     "rows": {"required": True, "help": "Parquet file or folder to check"},
     "rules": {"required": True, "help": "JSON file with the list of rules"},
     "line_rules": {"help": "JSON file with further rules; lines that fail one are quarantined"},

@@ -87,19 +87,29 @@ class Folder:
         Until then readers see the old content, and if the block fails they go on seeing it. The old
         folder is not deleted: it moves to ``_replaced`` beside this one, from where it can be put back.
         """
-        attempt = f"{self.name}-{uuid.uuid4().hex}"
-        staged = self.parent / (STAGED + attempt)
+        with self.staging(uuid.uuid4()) as staged:
+            yield staged
+        self._swap_in(staged)
+
+    @contextmanager
+    def staging(self, attempt: uuid.UUID) -> Iterator["Folder"]:
+        """The first half of a ``replacement``, which ``finish_replacement(attempt)`` completes."""
+        staged = self._staged(attempt)
+        if staged.exists():
+            raise FileExistsError(f"{staged.path} belongs to an earlier attempt")
         try:
             yield staged
         except BaseException:
             self._files.delete(staged._handle, True)
             raise
-        if self.exists():
-            self.move_to(self.parent / REPLACED / attempt)
-        staged.move_to(self)
 
-    def finish_replacement(self) -> bool:
-        """Whether the folder exists, after completing a replacement that stopped between its two moves."""
+    def finish_replacement(self, written: uuid.UUID | None = None) -> bool:
+        """Whether the folder exists, after completing a replacement that stopped between its two moves.
+
+        An attempt that is known to be wholly ``written`` is completed even if it stopped before them.
+        """
+        if written and (staged := self._staged(written)).exists():
+            self._swap_in(staged)
         if self.exists():
             return True
         for staged in self.parent.glob(f"{STAGED}{self.name}-{'?' * 32}"):
@@ -126,6 +136,14 @@ class Folder:
         for leftover in self.glob("{_temporary,.spark-staging-*}"):
             self._set_aside(leftover)
 
+    def _staged(self, attempt: uuid.UUID) -> "Folder":
+        return self.parent / f"{STAGED}{self.name}-{attempt.hex}"
+
+    def _swap_in(self, staged: "Folder") -> None:
+        if self.exists():
+            self.move_to(self.parent / REPLACED / staged.name.removeprefix(STAGED))
+        staged.move_to(self)
+
     def _set_aside(self, part: "Folder") -> None:
         part.move_to(self.parent / REPLACED / f"{self.name}-unfinished-{uuid.uuid4().hex}")
 

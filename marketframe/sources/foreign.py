@@ -4,19 +4,27 @@ Nothing about them is taken on trust: a missing table, a missing column or a col
 is an error before any row is read, and never an empty result.
 """
 
+import uuid
 from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketframe.sources import database
+from marketframe.functions.parsing import parse_integer
+from marketframe.sources import csv_dumps, database
 from marketframe.sources.folders import Folder
 
+# Each format, and how the name of a table in it may end.
+FILE_FORMATS = {"parquet": [".parquet"], "orc": [".orc"], "csv": [".csv", ".csv.gz", ".csv.bz2"]}
+
+# The note that names the last replacement whose tables were all written.
+_WRITTEN = "written_replacement"
+
 
 class SchemaError(ValueError):
     """A table lacks a column, or has it with a type that would lose information."""
@@ -34,17 +42,23 @@ class ForeignTables(Protocol):
 
 @dataclass(frozen=True)
 class TableFolder:
-    """Plain Parquet tables, each a file or a folder of files, partitioned or not."""
+    """Plain tables in one of the ``FILE_FORMATS``, each a file or a folder of files, partitioned or not."""
 
     spark: SparkSession
     path: str
+    file_format: str = "parquet"
+
+    def __post_init__(self):
+        if self.file_format not in FILE_FORMATS:
+            raise ValueError(f"a file format is one of {', '.join(FILE_FORMATS)}, not {self.file_format!r}")
 
     def find(self, name: str) -> Folder | None:
         """Where the table lies, under one of the names that tools give to ``schema.table``."""
         spellings = dict.fromkeys([name, name.replace(".", "/", 1), name.replace(".", ".db/", 1)])
-        root = Folder(self.spark, self.path)
-        places = (root / (spelling + suffix) for spelling in spellings for suffix in ("", ".parquet"))
-        found = [place for place in places if place.finish_replacement()]
+        root, suffixes = Folder(self.spark, self.path), ["", *FILE_FORMATS[self.file_format]]
+        places = (root / (spelling + suffix) for spelling in spellings for suffix in suffixes)
+        written = uuid.UUID(note) if (note := root.note(_WRITTEN)) else None
+        found = [place for place in places if place.finish_replacement(written)]
         if len(found) > 1:
             raise ValueError(f"the table {name} is both {found[0].path} and {found[1].path}")
         return found[0] if found else None
@@ -53,8 +67,9 @@ class TableFolder:
         place = self.find(name)
         if place is None:
             raise FileNotFoundError(f"{self.path} has no table {name}")
+        reader = self._reader(place)
         try:
-            rows = self.spark.read.option("mergeSchema", True).parquet(place.path)
+            rows = reader.load(place.path)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
@@ -63,15 +78,29 @@ class TableFolder:
         folders = {part.partition("=")[0] for part in rows.inputFiles()[0].split("/") if "=" in part}
         declared = folders.intersection(schema.names)
         as_found = T.StructType([schema[own.name] if own.name in declared else own for own in rows.schema])
-        return conform(self.spark.read.schema(as_found).parquet(place.path), schema, place.path)
+        rows = reader.schema(as_found).load(place.path)
+        return conform(rows, schema, place.path, from_text=self.file_format == "csv")
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """All tables are written aside before the first is swapped in, so a failure changes none."""
-        with ExitStack() as swaps:
-            places = {name: self.find(name) or Folder(self.spark, self.path) / name for name in tables}
-            staged = {name: swaps.enter_context(places[name].replacement()) for name in reversed(places)}
-            for name, rows in tables.items():
-                rows.write.parquet(staged[name].path)
+        """All tables are written aside before the first is swapped in, so a failure changes none.
+
+        After a stop between the swaps, ``find`` completes them, so ``read`` never mixes two replacements.
+        """
+        root, attempt = Folder(self.spark, self.path), uuid.uuid4()
+        options = csv_dumps.DIALECT if self.file_format == "csv" else {}
+        places = [self.find(name) or root / name for name in tables]
+        with ExitStack() as unfinished:
+            for place, rows in zip(places, tables.values(), strict=True):
+                staged = unfinished.enter_context(place.staging(attempt))
+                rows.write.save(staged.path, self.file_format, **options)
+        root.write_note(_WRITTEN, attempt.hex)
+        for place in places:
+            place.finish_replacement(attempt)
+
+    def _reader(self, place: Folder) -> DataFrameReader:
+        if self.file_format == "csv":
+            return csv_dumps.reader(self.spark, place.path)
+        return self.spark.read.format(self.file_format).option("mergeSchema", True)
 
 
 @dataclass(frozen=True)
@@ -92,26 +121,33 @@ class TableDatabase:
             database.replace_exactly(rows, self.connection, name)
 
 
-def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+def conform(rows: DataFrame, schema: T.StructType, table: str, from_text: bool = False) -> DataFrame:
     """The columns of ``schema``, found by name in any case and order; further columns are left out.
 
     Whole numbers may come in any numeric type, since pandas keeps them as floats once one is missing.
-    NaN is then null, and reading a value that is not whole or does not fit is an error.
+    NaN is then null, and reading a value that is not whole or does not fit is an error. With
+    ``from_text``, for formats without types, they may also be written in digits, as ``7`` or ``7.0``.
     """
     found = {column.name.lower(): column for column in rows.schema}
     if missing := [name for name in schema.names if name.lower() not in found]:
         raise SchemaError(f"{table} lacks {', '.join(missing)}; it has {', '.join(rows.columns)}")
-    return rows.select(*(_converted(found[wanted.name.lower()], wanted, table) for wanted in schema))
+    columns = (_converted(found[wanted.name.lower()], wanted, table, from_text) for wanted in schema)
+    return rows.select(*columns)
 
 
-def _converted(found: T.StructField, wanted: T.StructField, table: str) -> Column:
+def _converted(found: T.StructField, wanted: T.StructField, table: str, from_text: bool) -> Column:
     value, kind = F.col(found.name), wanted.dataType
     if found.dataType in (kind, T.NullType()):
         return value.cast(kind).alias(wanted.name)
-    if not (isinstance(kind, T.IntegralType) and isinstance(found.dataType, T.NumericType)):
+    is_number = isinstance(found.dataType, T.NumericType)
+    if not (isinstance(kind, T.IntegralType) and (is_number or from_text)):
         given = found.dataType.simpleString()
         raise SchemaError(f"{table} has {found.name} as {given}, where {kind.simpleString()} is needed")
-    whole = value.try_cast(kind)
+    if is_number:
+        whole = value.try_cast(kind)
+        fits = whole.eqNullSafe(value) | F.isnan(value)
+    else:
+        whole = parse_integer(f"regexp_replace(`{found.name}`, '[.]0*$', '')").try_cast(kind)
+        fits = whole.isNotNull() | value.isNull()
     message = F.concat(F.lit(f"{table} has no whole number in {found.name}: "), value.cast("string"))
-    unfit = F.raise_error(message)
-    return F.when(whole.eqNullSafe(value) | F.isnan(value), whole).otherwise(unfit).alias(wanted.name)
+    return F.when(fits, whole).otherwise(F.raise_error(message)).alias(wanted.name)

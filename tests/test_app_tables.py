@@ -2,7 +2,9 @@
 
 from datetime import date
 
+import duckdb
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,7 +16,7 @@ from marketframe.sources import database
 from marketframe.sources.foreign import SchemaError, TableDatabase, TableFolder
 from marketframe.sources.store import Store
 from tests.faults import stopped_after_moves
-from tests.support import bag, frame, values
+from tests.support import bag, frame, settings, values
 
 PRICE_COLUMNS = ["code", "date", "open", "low", "high", "close", "count", "money"]
 CODED = struct_of(code=STRING, n=LONG)
@@ -96,6 +98,17 @@ def test_tables_are_swapped_in_order_and_each_stays_whole_at_a_stop(spark, tmp_p
     assert [pq.read_table(tmp_path / name).num_rows for name in ("a.first", "a.last")] == [5, 1]
 
 
+@pytest.mark.parametrize(("has_old", "n_moves"), [(True, 0), (True, 1), (True, 2), (True, 3), (False, 1)])
+def test_a_reader_never_mixes_two_replacements_wherever_the_swaps_stop(spark, tmp_path, has_old, n_moves):
+    folder, names = TableFolder(spark, tmp_path), ("a.first", "a.last")
+    if has_old:
+        folder.replace(dict.fromkeys(names, spark.range(1)))
+    with stopped_after_moves(n_moves):
+        folder.replace(dict.fromkeys(names, spark.range(5)))
+    assert [folder.read(name, struct_of(id=LONG)).count() for name in names] == [5, 5]
+    assert not list(tmp_path.glob("_staged-*"))
+
+
 def test_tables_of_another_tool_are_imported_once_with_high_and_low_exchanged(spark, store, installation):
     for _ in range(2):
         totals = import_app_tables(store, TableFolder(spark, installation))
@@ -143,6 +156,60 @@ def test_empty_ambiguous_and_wrongly_typed_tables_are_errors(spark, tmp_path):
         folder.read("halves", CODED).collect()
 
 
+@pytest.mark.parametrize("file_name", ["coded.csv", "coded.csv.gz"])
+@pytest.mark.parametrize("breaks", [[], ["two\nlines", "\n"]])
+def test_a_text_dump_keeps_every_value_in_both_directions(spark, tmp_path, file_name, breaks):
+    codes = ["007", "", None, " padded\t", 'say "a,b"', '"', "back\\", "\\N", "null", "#1", "한글", *breaks]
+    numbers = [None, -(2**63), 2**63 - 1, *range(len(codes) - 3)]
+    duckdb.from_arrow(pa.table({"N": numbers, "code": codes})).write_csv(str(tmp_path / file_name))
+    folder, expected = TableFolder(spark, tmp_path, "csv"), dict.fromkeys(zip(codes, numbers), 1)
+    rows = folder.read("coded", CODED)
+    assert bag(rows) == expected
+
+    folder.replace({"again": rows})
+    options = "header = true, allow_quoted_nulls = false, columns = {code: 'VARCHAR', n: 'BIGINT'}"
+    written = duckdb.sql(f"FROM read_csv('{tmp_path}/again/*.csv', {options})").fetchall()
+    assert sorted(written, key=repr) == sorted(expected, key=repr)
+
+
+def test_one_large_text_dump_is_split_between_tasks(spark, tmp_path):
+    (tmp_path / "coded.csv").write_text("code,n\r\n" + "".join(f'"0,{n}",{n}.0\r\n' for n in range(1000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        rows = TableFolder(spark, tmp_path, "csv").read("coded", CODED)
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
+        assert values(rows, "n", "code") == [(n, f"0,{n}") for n in range(1000)]
+
+
+# Deliberately damaged second files.
+@pytest.mark.parametrize(
+    ("text", "error"),
+    [
+        ("code,n\n008", "MALFORMED"),
+        ("code,n\n008,1,2\n", "MALFORMED"),
+        ('code,n\n008,"1,5"\n', "no whole number in n: 1,5"),
+        ("n,code\n1,008\n", "header"),
+    ],
+)
+def test_a_damaged_text_dump_is_an_error_and_never_fewer_or_other_values(spark, tmp_path, text, error):
+    (tmp_path / "coded").mkdir()
+    (tmp_path / "coded" / "1.csv").write_text("code,n\n" + "007,1\n" * 9)
+    (tmp_path / "coded" / "2.csv").write_text(text)
+    with pytest.raises(Exception, match=error):
+        TableFolder(spark, tmp_path, "csv").read("coded", CODED).select("n").collect()
+
+
+@pytest.mark.parametrize("file_format", ["csv", "orc"])
+def test_the_four_tables_go_through_other_formats_and_back(spark, store, tmp_path, symbols, bars, file_format):
+    folder = TableFolder(spark, str(tmp_path / "app"), file_format)
+    export_app_tables(store, folder, symbols, bars)
+    prices = ds.dataset(tmp_path / "app" / "stock_kospi.daily_price", format=file_format)
+    assert (prices.schema.names, prices.count_rows()) == (PRICE_COLUMNS, 2)
+    source = ["--folder", folder.path, "--file-format", file_format, "--true-high-low"]
+    cli.main(["import-app-tables", "--store", str(tmp_path / "new"), *source])
+    sound = bars.where("code = '007' AND day(trade_date) < 3").distinct()
+    assert bag(Store(spark, tmp_path / "new").bars.read()) == bag(sound)
+
+
 def test_the_four_tables_go_through_a_database_and_back(spark, store, tmp_path, symbols, bars):
     tables = TableDatabase(spark, database.session_connection(spark, allow_embedded=True), n_slices=2)
     assert export_app_tables(store, tables, symbols, bars).where("high_price = 9 AND odate > 0").count() == 2
