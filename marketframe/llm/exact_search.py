@@ -1,12 +1,14 @@
 """The exactly highest inner products of integer vectors, by pivot-table elimination.
 
-Every vector's distances to the pivots are computed once and written. Tasks then search one shard of
-that table for one block of queries each, and Spark merges the shards' winners. Shards and blocks
-follow from hashes of the ids, so copies of one vector spread like any other rows.
+Every vector's distances to the pivots are written once, in regions of like distances and about equal
+size; ids break ties, so copies of one vector spread like any other rows. A query first searches the
+region most like itself. Its k-th score there is a floor, and it is then sent only to the regions whose
+ceiling reaches that floor. A task searches one shard of a region for one block of its visitors, and
+Spark merges the winners.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,27 +18,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm.arrays import list_lengths, to_lists
+from marketframe.llm.arrays import list_lengths, offsets_of, to_lists
 from marketframe.llm.frames import spread, write_step
-from marketframe.llm.pivot_table import Shard, choose_pivots, pivot_distances
+from marketframe.llm.pivot_table import NO_FLOOR, Regions, Shard, choose_pivots, pivot_distances
 
 # Pivots are chosen among this many vectors at most. They decide the work, never the result.
 PIVOT_SAMPLE = 4096
 # A shard of the table, a block of queries and the sample each hold about this many numbers at most.
 BLOCK_NUMBERS = 2**22
-# A table too small to keep all cores busy is cut finer, but not below this many vectors a shard.
-MIN_SHARD_VECTORS = 4096
+# A table too small to keep all cores busy is cut finer, but not below this many vectors a region.
+MIN_REGION_VECTORS = 4096
+# Every task gets the regions' ranges, 2 MB with 32 pivots. Beyond this number, regions have several shards.
+MAX_REGIONS = 4096
 
 _FOUND = "query_id long, vec_id long, score long"
 
 
 @dataclass(frozen=True)
 class PivotTable:
-    """``n_rows`` written ``rows`` of ``vec_id``, ``vector`` and its ``distances`` to the ``pivots``."""
+    """Written ``rows`` of ``vec_id``, ``vector``, its ``distances`` to the ``pivots`` and its ``region``."""
 
     pivots: np.ndarray
     rows: DataFrame
-    n_rows: int
+    regions: Regions
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -62,7 +66,11 @@ def build_pivot_table(vectors: DataFrame, n_pivots: int = 32) -> PivotTable:
     drawn = usable.where(F.pmod(F.xxhash64("vec_id"), max(1, n_rows // n_sampled)) == 0)
     sample = drawn.orderBy(F.hash("vec_id"), "vec_id").limit(n_sampled).toArrow()
     pivots = choose_pivots(_matrix(sample["vector"], width), min(n_pivots, n_sampled))
-    return PivotTable(pivots, write_step(_with_distances(spread(usable), pivots), "pivot-table"), n_rows)
+
+    n_busy = min(vectors.sparkSession.sparkContext.defaultParallelism, n_rows // MIN_REGION_VECTORS)
+    n_regions = min(MAX_REGIONS, max(1, n_busy, math.ceil(n_rows / _block_rows(pivots))))
+    rows = write_step(_in_regions(_with_distances(spread(usable), pivots), n_regions), "pivot-table")
+    return PivotTable(pivots, rows, _regions(rows, len(pivots)))
 
 
 def top_inner_products(table: PivotTable, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -73,26 +81,75 @@ def top_inner_products(table: PivotTable, queries: DataFrame, k: int = 5) -> Dat
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, but is {k}")
-    probes = write_step(_with_distances(_usable(queries), table.pivots), "pivot-queries")
-    block_rows = max(1, BLOCK_NUMBERS // sum(table.pivots.shape))
-    n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(1, math.ceil(table.n_rows / block_rows), min(n_cores, table.n_rows // MIN_SHARD_VECTORS))
-    n_blocks = max(1, math.ceil(probes.count() / block_rows))
+    at_home = _routed(_with_distances(_usable(queries), table.pivots), table.regions.home, "distances")
+    first_best = write_step(_best(_search_regions(table, at_home, k), k), "pivot-winners")
+    floors = first_best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    floored = at_home.withColumnRenamed("regions", "home").join(floors, "vec_id", "left")
+    floored = floored.withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
+    abroad = _routed(floored, table.regions.reaching, "distances", "floor")
+    others = _search_regions(table, abroad.withColumn("regions", F.array_except("regions", "home")), k)
+    return _best(first_best.drop("rank").unionByName(others), k)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _block_rows(pivots: np.ndarray) -> int:
+    return max(1, BLOCK_NUMBERS // sum(pivots.shape))
+
+
+def _in_regions(rows: DataFrame, n_regions: int) -> DataFrame:
+    """Regions are ranges of the nearest pivot other than the origin, and of the distance to it."""
+    distances = F.slice("distances", 2, F.size("distances"))
+    order = F.array_position(distances, F.array_min(distances)), F.array_min(distances), "vec_id"
+    return rows.repartitionByRange(n_regions, *order).withColumn("region", F.spark_partition_id())
+
+
+def _regions(rows: DataFrame, n_pivots: int) -> Regions:
+    ends = (F.array(*(end(F.col("distances")[i]) for i in range(n_pivots))) for end in (F.min, F.max))
+    numbers, sizes, *ranges = rows.groupBy("region").agg(F.count("*"), *ends).toArrow().sort_by("region")
+    return Regions(numbers.to_numpy(), sizes.to_numpy(), *(_matrix(end, n_pivots) for end in ranges))
 
-    def dealt(rows: DataFrame, cells: str):
-        placed = rows.selectExpr("*", f"explode(CAST({cells} AS ARRAY<INT>)) AS cell")
-        return placed.repartitionById(n_shards * n_blocks, "cell").groupBy("cell")
+
+def _routed(probes: DataFrame, choose: Callable[..., np.ndarray], *arguments: str) -> DataFrame:
+    """``probes``, written, with the ``regions`` that ``choose`` returns for their columns ``arguments``."""
+    n_at_once = max(1, BLOCK_NUMBERS // MAX_REGIONS)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches, n_at_once):
+            chosen = list(map(choose, *(rows[name].to_numpy(zero_copy_only=False) for name in arguments)))
+            yield rows.append_column("regions", pa.array(chosen, pa.list_(pa.int32())))
+
+    return write_step(probes.mapInArrow(route, f"{probes.schema.toDDL()}, regions array<int>"), "pivot-routes")
+
+
+def _search_regions(table: PivotTable, routed: DataFrame, k: int) -> DataFrame:
+    """The winners of each shard of each query's ``regions``. A region without visitors is not shuffled."""
+    floor = "floor" if "floor" in routed.columns else F.lit(NO_FLOOR).alias("floor")
+    visits = routed.select("vec_id", "vector", "distances", floor, F.explode("regions").alias("region"))
+    visited, n_visits = (column.to_numpy() for column in visits.groupBy("region").count().toArrow())
+    if not len(visited):
+        return routed.selectExpr("vec_id AS query_id", "vec_id", "0L AS score").limit(0)
+    sizes = table.regions.sizes[np.searchsorted(table.regions.numbers, visited)]
+    n_shards, n_blocks = (-(-n_rows // _block_rows(table.pivots)) for n_rows in (sizes, n_visits))
+    cells = offsets_of(n_shards * n_blocks)
+    grid = pa.table({"region": visited, "n_shards": n_shards, "n_blocks": n_blocks, "first_cell": cells[:-1]})
+    grid = F.broadcast(routed.sparkSession.createDataFrame(grid))
+
+    def dealt(rows: DataFrame, own: str, other: str):
+        one, each = f"pmod(xxhash64(vec_id), n_{own}s)", f"explode(sequence(0, n_{other}s - 1))"
+        placed = rows.join(grid, "region").selectExpr("*", f"{one} AS {own}", f"{each} AS {other}")
+        numbered = placed.selectExpr(*rows.columns, "int(first_cell + block * n_shards + shard) AS cell")
+        return numbered.repartitionById(int(cells[-1]), "cell").groupBy("cell")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search(shard, block, table_shape, k)
 
     table_shape = table.pivots.shape
-    shard_no, block_no = (f"pmod(xxhash64(vec_id), {n})" for n in (n_shards, n_blocks))
-    shards = dealt(table.rows, f"sequence({shard_no}, {n_shards * n_blocks - 1}, {n_shards})")
-    blocks = dealt(probes, f"sequence({block_no} * {n_shards}, ({block_no} + 1) * {n_shards} - 1)")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = shards.cogroup(blocks).applyInArrow(search, _FOUND).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    shards, blocks = dealt(table.rows, "shard", "block"), dealt(visits, "block", "shard")
+    return shards.cogroup(blocks).applyInArrow(search, _FOUND)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -114,11 +171,13 @@ def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 def _measure(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_pivots, width = pivots.shape
-    n_at_once = max(1, BLOCK_NUMBERS // width)
-    for batch in batches:
-        for rows in (batch.slice(first, n_at_once) for first in range(0, batch.num_rows, n_at_once)):
-            distances = pivot_distances(_matrix(rows["vector"], width), pivots)
-            yield rows.append_column("distances", to_lists(distances.ravel(), np.full(len(rows), n_pivots)))
+    for rows in _slices(batches, max(1, BLOCK_NUMBERS // width)):
+        distances = pivot_distances(_matrix(rows["vector"], width), pivots)
+        yield rows.append_column("distances", to_lists(distances.ravel(), np.full(len(rows), n_pivots)))
+
+
+def _slices(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, n_rows) for batch in batches for first in range(0, batch.num_rows, n_rows))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -138,7 +197,7 @@ def _search(rows: pa.Table, block: pa.Table, table_shape: tuple[int, int], k: in
     winners = [np.empty((3, 0), np.int64)]
     if rows.num_rows:
         shard = Shard(*columns(rows))
-        for query_id, query, distances in zip(*columns(block), strict=True):
-            ids, scores, _ = shard.search(query_id, query, distances, k)
+        for query_id, query, distances, floor in zip(*columns(block), block["floor"].to_numpy(), strict=True):
+            ids, scores, _ = shard.search(query_id, query, distances, k, floor)
             winners.append(np.stack([np.full(len(ids), query_id), ids, scores]))
     return pa.table(list(np.hstack(winners)), ["query_id", "vec_id", "score"])

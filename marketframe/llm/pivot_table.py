@@ -3,7 +3,8 @@
 For any pivot p, the distance of q and x is at least ``|d(q, p) - d(x, p)|``, and so at least the
 largest of these over all pivots. As ``2 q.x = |q|^2 + |x|^2 - d(q, x)^2``, that lower bound on the
 distance is a ceiling on the inner product. Candidates are evaluated from the highest ceiling down,
-until the next ceiling is below the k-th best score.
+until the next ceiling is below the k-th best score. The ranges of a whole region's distances give a
+ceiling for all its vectors in the same way.
 """
 
 from typing import NamedTuple
@@ -13,16 +14,25 @@ import numpy as np
 # Distances are kept in single precision. Bounds give way by this share, which is more than their rounding.
 _SLACK = 2.0**-20
 _FIRST_STEP = 64
+# The floor of a query that any score may still win.
+NO_FLOOR = -(2**63)
 
 
 def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
-    """The origin and up to ``n_pivots - 1`` rows of ``sample``, each the farthest from those before it."""
+    """The origin and up to ``n_pivots - 1`` rows of ``sample``, each the farthest from those chosen before.
+
+    They are listed as a walk from the origin to the nearest one left, so neighbours in the list are close.
+    """
     pivots = np.zeros((1, sample.shape[1]), np.int64)
     gaps = pivot_distances(sample, pivots)[:, 0]
     while len(pivots) < n_pivots and gaps.any():
         pivots = np.vstack([pivots, sample[gaps.argmax()]])
         gaps = np.minimum(gaps, pivot_distances(sample, pivots[-1:])[:, 0])
-    return pivots
+    walk, between = [0], pivot_distances(pivots, pivots)
+    while len(walk) < len(pivots):
+        between[:, walk[-1]] = np.inf
+        walk.append(between[walk[-1]].argmin())
+    return pivots[walk]
 
 
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -34,6 +44,31 @@ def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors, dtype=np.float64).sum(axis=-1)
 
 
+class Regions:
+    """Per region (rows) and pivot (columns), the ``nearest`` and ``farthest`` of its vectors' distances."""
+
+    def __init__(self, numbers: np.ndarray, sizes: np.ndarray, nearest: np.ndarray, farthest: np.ndarray):
+        self.numbers, self.sizes = numbers, sizes
+        self.nearest, self.farthest = nearest.astype(np.float64), farthest.astype(np.float64)
+
+    def ceilings(self, distances: np.ndarray) -> np.ndarray:
+        """For each region, a number that no inner product with a query at these ``distances`` can exceed."""
+        apart = np.maximum(self.nearest - distances, distances - self.farthest).max(axis=1)
+        rounding = _SLACK * self.farthest.max(axis=1, initial=distances.max())
+        # The first pivot is the origin, so distances to it are lengths.
+        squares = self.farthest[:, 0] ** 2 + float(distances[0]) ** 2
+        return (squares * (1 + _SLACK) - np.maximum(apart - rounding, 0) ** 2) / 2
+
+    def home(self, distances: np.ndarray) -> np.ndarray:
+        """The number of the one region, if there is any, whose distances are most like the query's."""
+        misfit = np.maximum(self.farthest - distances, distances - self.nearest).sum(axis=1)
+        return self.numbers[np.argsort(misfit, kind="stable")[:1]]
+
+    def reaching(self, distances: np.ndarray, floor: int) -> np.ndarray:
+        """The numbers of the regions that may hold a score of ``floor`` or more."""
+        return self.numbers[self.ceilings(distances) >= floor]
+
+
 class Found(NamedTuple):
     """A query's best candidates in order, and how many inner products it took to be sure of them."""
 
@@ -60,24 +95,26 @@ class Shard:
         at_least = np.maximum(apart.astype(np.float64) - rounding, 0)
         return ((self.squares + _squared_lengths(query)) * (1 + _SLACK) - at_least**2) / 2
 
-    def search(self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> Found:
-        """The ``k`` highest inner products with vectors of other ids, ties to the smaller id.
+    def search(
+        self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int, floor: int = NO_FLOOR
+    ) -> Found:
+        """The ``k`` highest inner products from ``floor`` up with vectors of other ids, ties to the smaller.
 
         Candidates are taken in steps that double. One whose ceiling equals the k-th best score is
         still evaluated, as it may win the tie.
         """
         ceilings = self.ceilings(query, distances)
-        waiting = np.argsort(-ceilings)
-        waiting = waiting[self.ids[waiting] != query_id]
+        waiting = np.flatnonzero((ceilings >= floor) & (self.ids != query_id))
+        waiting = waiting[np.argsort(-ceilings[waiting])]
         best, scores, n_evaluated = waiting[:0], np.empty(0, np.int64), 0
         while len(waiting):
             step, waiting = np.split(waiting, [max(_FIRST_STEP, k, n_evaluated)])
             n_evaluated += len(step)
             best, scores = np.append(best, step), np.append(scores, self._products(step, query))
             if len(best) >= k:
-                kth_score = np.partition(scores, -k)[-k]
-                best, scores = best[scores >= kth_score], scores[scores >= kth_score]
-                waiting = waiting[ceilings[waiting] >= kth_score]
+                floor = max(floor, np.partition(scores, -k)[-k])
+            best, scores = best[scores >= floor], scores[scores >= floor]
+            waiting = waiting[ceilings[waiting] >= floor]
         order = np.lexsort((self.ids[best], -scores))[:k]
         return Found(self.ids[best[order]], scores[order], n_evaluated)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from marketframe.llm import exact_search, queries
-from marketframe.llm.pivot_table import Shard, choose_pivots, pivot_distances
+from marketframe.llm.pivot_table import Regions, Shard, choose_pivots, pivot_distances
 from tests.llm.support import given_table, table, with_clashing_columns
 from tests.support import data_folder, values
 
@@ -45,8 +45,9 @@ def test_the_given_vectors(spark):
 def test_no_product_exceeds_its_ceiling_even_where_bounds_are_tight(width, low, high):
     vectors = np.random.default_rng(width).integers(low, high, (400, width))
     shard, distances = shard_of(vectors)
-    listed = dict(enumerate(vectors.tolist()))
+    listed, alone = dict(enumerate(vectors.tolist())), Regions(shard.ids, np.ones(400), distances, distances)
     for row in range(40):
+        assert (alone.ceilings(distances[row]) >= vectors @ vectors[row]).all()
         assert (shard.ceilings(vectors[row], distances[row]) >= vectors @ vectors[row]).all()
         ids, scores, _ = shard.search(row, vectors[row], distances[row], 5)
         assert list(zip(ids, scores)) == [found[2:] for found in every_product(listed, {row: listed[row]}, 5)]
@@ -60,12 +61,31 @@ def test_the_pivots_eliminate_most_of_clustered_vectors():
     assert np.mean(evaluated) < 0.5 * len(vectors)
 
 
-def test_many_shards_and_blocks_with_ties_and_one_very_common_vector(spark, monkeypatch):
+def test_queries_among_clustered_vectors_are_sent_to_few_regions(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "BLOCK_NUMBERS", 4000)
+    search_regions, n_visits = exact_search._search_regions, []
+
+    def counting(pivot_table, routed, k):
+        assert len(pivot_table.regions.numbers) == 24
+        n_visits.append(routed.selectExpr("sum(size(regions))").first()[0])
+        return search_regions(pivot_table, routed, k)
+
+    monkeypatch.setattr(exact_search, "_search_regions", counting)
+    centres = np.tile(1000 * np.eye(8, dtype=np.int64), (300, 1))
+    vectors = dict(enumerate((centres + np.random.default_rng(2).integers(-9, 10, centres.shape)).tolist()))
+    probes = {vec_id: vectors[vec_id] for vec_id in range(0, 2400, 25)}
+    assert search(spark, vectors.items(), probes.items(), 5) == every_product(vectors, probes, 5)
+    assert sum(n_visits) < 0.3 * 24 * len(probes)
+
+
+@pytest.mark.parametrize(("max_regions", "k"), [(4096, 7), (2, 7), (4096, 150)])
+def test_many_shards_and_blocks_with_ties_and_one_very_common_vector(spark, monkeypatch, max_regions, k):
     monkeypatch.setattr(exact_search, "BLOCK_NUMBERS", 3600)
+    monkeypatch.setattr(exact_search, "MAX_REGIONS", max_regions)
     vectors = dict(enumerate(np.random.default_rng(1).integers(-2, 3, (450, 4)).tolist()))
     vectors |= dict.fromkeys(range(0, 450, 3), [2, 2, 0, -1])
     probes = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 2}
-    assert search(spark, vectors.items(), probes.items(), 7) == every_product(vectors, probes, 7)
+    assert search(spark, vectors.items(), probes.items(), k) == every_product(vectors, probes, k)
 
 
 def test_odd_rows(spark):
