@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.schemas import INPUTS
+from marketframe.sources.folders import Folder
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -23,8 +24,15 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Follow one table of a data folder as a stream, picking up its files as they land."""
+    """Follow one table of a data folder as a stream, picking up its files as they land.
+
+    The table may be partitioned. If by a declared column, one partition must be there at the start.
+    """
     # A stream source must be a folder or a pattern; the pattern {name} also matches a single file.
     pattern = input_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    table = Folder(spark, input_path(data_dir, name))
+    if table.glob("*=*/*"):
+        # Behind a pattern, Spark would expect the partition columns but read each batch without them.
+        reader = reader.option("basePath", table.path)
+    return reader.parquet(pattern).select(*INPUTS[name].names)

@@ -155,3 +155,12 @@ def test_folders_and_files_stay_bounded_over_200_batches(spark, store, tmp_path)
     assert values(log.read(), "list_id") == [(number,) for number in range(200)]
     assert len(sizes) == 200 and max(sizes) <= (2, 2 * runner.COMPACT_EVERY)
     assert store.obsolete_folders() == []
+
+
+@pytest.mark.parametrize("partitions", [["code"], ["day"], ["day", "code"]])
+def test_a_stream_follows_a_partitioned_landing_folder(spark, store, tmp_path, partitions):
+    names = arrow_table("code_names", [{"code": "007", "symbol_name": "seven"}]).append_column("day", [[1]])
+    pq.write_to_dataset(names, input_path(str(tmp_path), "code_names"), partitions)
+    rows, seen = stream_input(spark, str(tmp_path), "code_names"), []
+    runner.start_stream(rows, store, "names", lambda batch: seen.extend(values(batch))).awaitTermination()
+    assert seen == [("007", "seven")]
