@@ -235,15 +235,16 @@ def stream_symbols(store: Store, data: str, every: str | None) -> None:
     ingest.stream_symbols(store, lists, names, every).awaitTermination()
 
 
-def stream_bars(store: Store, data: str, every: str | None) -> None:
+def stream_bars(store: Store, data: str, every: str | None, line_rules: str | None) -> None:
     """Store bars as feed pages land."""
     pages = stream_input(store.spark, data, "bar_pages")
-    ingest.stream_bars(store, pages, every).awaitTermination()
+    ingest.stream_bars(store, pages, every, _read_rules(line_rules)).awaitTermination()
 
 
-def stream_json_pages(store: Store, landing: str, every: str | None) -> None:
+def stream_json_pages(store: Store, landing: str, every: str | None, line_rules: str | None) -> None:
     """Store bars as feed pages land as JSON text."""
-    ingest.stream_json_pages(store, json_lines.stream_lines(store.spark, landing), every).awaitTermination()
+    lines = json_lines.stream_lines(store.spark, landing)
+    ingest.stream_json_pages(store, lines, every, _read_rules(line_rules)).awaitTermination()
 
 
 def stream_latest_closes(store: Store, data: str, every: str | None) -> None:

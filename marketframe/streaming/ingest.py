@@ -5,6 +5,7 @@ that it added came from. That record is written before the rows themselves, so a
 always tell its own additions from rows that were there before.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from marketframe import schemas
 from marketframe.operators import feed, listings
 from marketframe.operators.pages import PAGE_LINE_ORDER, page_lines
 from marketframe.operators.pruning import bar_filter
+from marketframe.operators.rules import Rule
 from marketframe.operators.skew import first_per_key
 from marketframe.plans import intake, loads
 from marketframe.schemas import BAR_KEY, DATE, INT, LONG, SYMBOL_KEY, TIMESTAMP, struct_of
@@ -54,9 +56,9 @@ def ingest_code_lists(store: Store, code_lists: DataFrame, code_names: DataFrame
     loads.add_symbols(store, candidates.join(master, SYMBOL_KEY, "left_anti"))
 
 
-def ingest_pages(store: Store, bar_pages: DataFrame) -> None:
+def ingest_pages(store: Store, bar_pages: DataFrame, rules: Sequence[Rule] = ()) -> None:
     """Add one batch of pages to the bar table and widen the recorded coverage."""
-    delivery = feed.sift_lines(page_lines(bar_pages), store.symbols.read(), PAGE_LINE_ORDER)
+    delivery = feed.sift_lines(page_lines(bar_pages), store.symbols.read(), PAGE_LINE_ORDER, rules=rules)
     with loads.covering(store, delivery.versions):
         loads.store_delivery(store, delivery, loads.REJECTED_PAGE_LINES, partial(_store_earliest, store))
 
@@ -83,21 +85,36 @@ def stream_symbols(
     return start_stream(code_lists, store, "symbols", handle, every, [SYMBOLS, loads.REJECTED_CODES])
 
 
-def stream_bars(store: Store, bar_pages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Store bars as the stream ``bar_pages`` delivers them, and keep the recorded coverage current."""
-    return start_stream(bar_pages, store, "bars", partial(ingest_pages, store), every, _BAR_TABLES)
+def stream_bars(
+    store: Store, bar_pages: DataFrame, every: str | None = None, rules: Sequence[Rule] = ()
+) -> StreamingQuery:
+    """Store bars as the stream ``bar_pages`` delivers them, and keep the recorded coverage current.
+
+    ``rules`` are further demands on a line, as in the batch loads. None may be of the kind ``unique``.
+    """
+    _refuse_unique(rules)
+    handle = partial(ingest_pages, store, rules=rules)
+    return start_stream(bar_pages, store, "bars", handle, every, _BAR_TABLES)
 
 
-def stream_json_pages(store: Store, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_json_pages(
+    store: Store, lines: DataFrame, every: str | None = None, rules: Sequence[Rule] = ()
+) -> StreamingQuery:
     """Like ``stream_bars``, from a stream of JSON ``lines`` that is first put through ``take_in_pages``."""
+    _refuse_unique(rules)
 
     def handle(batch: DataFrame) -> None:
-        ingest_pages(store, intake.take_in_pages(store, batch))
+        ingest_pages(store, intake.take_in_pages(store, batch), rules)
 
     appended = [*_BAR_TABLES, intake.PAGES, intake.REJECTED_PAGES]
     return start_stream(lines, store, "json_pages", handle, every, appended)
 
 
+def _refuse_unique(rules: Sequence[Rule]) -> None:
+    if any(rule.kind == "unique" for rule in rules):
+        raise ValueError("a stream takes no unique rule, as its outcome would depend on where batches end")
+
+
 def streamed_symbols(store: Store) -> DataFrame:
     """The symbols that ``stream_symbols`` has added, with the list that first held each."""
     names = store.symbols.read().select(*SYMBOL_KEY, "symbol_name")

@@ -7,7 +7,9 @@ from datetime import UTC, datetime
 import pytest
 
 from marketframe import cli
+from marketframe.operators.rules import Rule
 from marketframe.plans.intake import PAGES, REJECTED_PAGES, intake_report, take_in_pages
+from marketframe.plans.loads import REJECTED_PAGE_LINES
 from marketframe.schemas import BAR_PAGES, LINE_TEXTS
 from marketframe.sources.json_lines import parse_lines, read_lines, stream_lines
 from marketframe.streaming import ingest
@@ -105,3 +107,32 @@ def test_a_stream_of_json_files_resumes_and_takes_a_page_that_is_fetched_again(s
 def test_an_empty_landing_folder(spark, store, landing):
     take_in_pages(store, read_lines(spark, landing))
     assert intake_report(store).isEmpty()
+
+
+@pytest.mark.parametrize("command", ["stream-json-pages", "stream-bars"])
+def test_a_stream_passes_over_the_lines_that_fail_its_rules(store, landing, tmp_path, command):
+    rules = tmp_path / "rules.json"
+    rules.write_text('[{"kind": "integer", "columns": ["close_price"], "reason": "too_wide"}]')
+    source = ["--data", store.root] if command == "stream-bars" else ["--landing", str(landing)]
+    stream = [command, "--store", store.root, *source, "--line-rules", str(rules)]
+
+    def land(page_id: int, close: int) -> None:
+        lines = [{"date_text": "20240502", "close_text": str(close)}]
+        (landing / f"{page_id}.json").write_text(page(page_id, page_lines=lines))
+        if command == "stream-bars":
+            take_in_pages(store, read_lines(store.spark, str(landing)))
+
+    land(2, 11)
+    cli.main(stream)
+    # Without the rule, this earlier page would replace the stored bar.
+    land(1, 2**31)
+    with stopped_after_writing(REJECTED_PAGE_LINES.name):
+        cli.main(stream)
+    cli.main(stream)
+    assert values(ingest.streamed_bars(store), "close_price", "page_id") == [(11, 2)]
+    assert values(store.table(REJECTED_PAGE_LINES).read(), "page_id", "reason") == [(1, "too_wide")]
+
+
+def test_a_stream_refuses_a_rule_that_depends_on_its_batches(spark, store, landing):
+    with pytest.raises(ValueError, match="no unique rule"):
+        ingest.stream_json_pages(store, stream_lines(spark, str(landing)), rules=[Rule("unique", ["code"])])
