@@ -28,7 +28,7 @@ PIVOT_SAMPLE = 4096
 BLOCK_NUMBERS = 2**22
 # A table too small to keep all cores busy is cut finer, but not below this many vectors a region.
 MIN_REGION_VECTORS = 4096
-# Every task gets the regions' ranges, 2 MB with 32 pivots. Beyond this number, regions have several shards.
+# Every task gets the regions' ranges, 3 MB with 32 pivots. Beyond this number, regions have several shards.
 MAX_REGIONS = 4096
 
 _FOUND = "query_id long, vec_id long, score long"
@@ -108,9 +108,10 @@ def _in_regions(rows: DataFrame, n_regions: int) -> DataFrame:
 
 
 def _regions(rows: DataFrame, n_pivots: int) -> Regions:
-    ends = (F.array(*(end(F.col("distances")[i]) for i in range(n_pivots))) for end in (F.min, F.max))
-    numbers, sizes, *ranges = rows.groupBy("region").agg(F.count("*"), *ends).toArrow().sort_by("region")
-    return Regions(numbers.to_numpy(), sizes.to_numpy(), *(_matrix(end, n_pivots) for end in ranges))
+    by_pivot = [F.col("distances")[i] for i in range(n_pivots)]
+    summaries = (F.array(*map(summary, by_pivot)) for summary in (F.min, F.avg, F.max))
+    numbers, sizes, *found = rows.groupBy("region").agg(F.count("*"), *summaries).toArrow().sort_by("region")
+    return Regions(numbers.to_numpy(), sizes.to_numpy(), *(_matrix(summary, n_pivots) for summary in found))
 
 
 def _routed(probes: DataFrame, choose: Callable[..., np.ndarray], *arguments: str) -> DataFrame:
@@ -122,7 +123,8 @@ def _routed(probes: DataFrame, choose: Callable[..., np.ndarray], *arguments: st
             chosen = list(map(choose, *(rows[name].to_numpy(zero_copy_only=False) for name in arguments)))
             yield rows.append_column("regions", pa.array(chosen, pa.list_(pa.int32())))
 
-    return write_step(probes.mapInArrow(route, f"{probes.schema.toDDL()}, regions array<int>"), "pivot-routes")
+    routed = probes.mapInArrow(route, f"{probes.schema.toDDL()}, regions array<int>")
+    return write_step(routed, "pivot-routes")
 
 
 def _search_regions(table: PivotTable, routed: DataFrame, k: int) -> DataFrame:

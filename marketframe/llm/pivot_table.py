@@ -44,11 +44,24 @@ def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors, dtype=np.float64).sum(axis=-1)
 
 
-class Regions:
-    """Per region (rows) and pivot (columns), the ``nearest`` and ``farthest`` of its vectors' distances."""
+def _highest_first(values: np.ndarray) -> np.ndarray:
+    """The falling order of ``values`` to a 65,535th of their range, which a radix sort finds in two passes."""
+    below_top = values.max(initial=-np.inf) - values
+    return np.argsort((below_top * (65535 / below_top.max(initial=1))).astype(np.uint16), kind="stable")
+
 
-    def __init__(self, numbers: np.ndarray, sizes: np.ndarray, nearest: np.ndarray, farthest: np.ndarray):
-        self.numbers, self.sizes = numbers, sizes
+class Regions:
+    """Per region (rows) and pivot (columns), the ``nearest``, ``mean`` and ``farthest`` of the distances."""
+
+    def __init__(
+        self,
+        numbers: np.ndarray,
+        sizes: np.ndarray,
+        nearest: np.ndarray,
+        mean: np.ndarray,
+        farthest: np.ndarray,
+    ):
+        self.numbers, self.sizes, self.mean = numbers, sizes, mean
         self.nearest, self.farthest = nearest.astype(np.float64), farthest.astype(np.float64)
 
     def ceilings(self, distances: np.ndarray) -> np.ndarray:
@@ -61,7 +74,7 @@ class Regions:
 
     def home(self, distances: np.ndarray) -> np.ndarray:
         """The number of the one region, if there is any, whose distances are most like the query's."""
-        misfit = np.maximum(self.farthest - distances, distances - self.nearest).sum(axis=1)
+        misfit = _squared_lengths(self.mean - distances)
         return self.numbers[np.argsort(misfit, kind="stable")[:1]]
 
     def reaching(self, distances: np.ndarray, floor: int) -> np.ndarray:
@@ -105,16 +118,19 @@ class Shard:
         """
         ceilings = self.ceilings(query, distances)
         waiting = np.flatnonzero((ceilings >= floor) & (self.ids != query_id))
-        waiting = waiting[np.argsort(-ceilings[waiting])]
+        waiting = waiting[_highest_first(ceilings[waiting])]
+        ceilings = ceilings[waiting]
         best, scores, n_evaluated = waiting[:0], np.empty(0, np.int64), 0
-        while len(waiting):
-            step, waiting = np.split(waiting, [max(_FIRST_STEP, k, n_evaluated)])
+        while len(waiting) and ceilings.max() >= floor:
+            n_next = max(_FIRST_STEP, k, n_evaluated)
+            step = waiting[:n_next][ceilings[:n_next] >= floor]
+            waiting, ceilings = waiting[n_next:], ceilings[n_next:]
             n_evaluated += len(step)
             best, scores = np.append(best, step), np.append(scores, self._products(step, query))
             if len(best) >= k:
                 floor = max(floor, np.partition(scores, -k)[-k])
-            best, scores = best[scores >= floor], scores[scores >= floor]
-            waiting = waiting[ceilings[waiting] >= floor]
+            in_the_race = np.flatnonzero(scores >= floor)
+            best, scores = best[in_the_race], scores[in_the_race]
         order = np.lexsort((self.ids[best], -scores))[:k]
         return Found(self.ids[best[order]], scores[order], n_evaluated)
 

@@ -45,7 +45,7 @@ def test_the_given_vectors(spark):
 def test_no_product_exceeds_its_ceiling_even_where_bounds_are_tight(width, low, high):
     vectors = np.random.default_rng(width).integers(low, high, (400, width))
     shard, distances = shard_of(vectors)
-    listed, alone = dict(enumerate(vectors.tolist())), Regions(shard.ids, np.ones(400), distances, distances)
+    listed, alone = dict(enumerate(vectors.tolist())), Regions(shard.ids, np.ones(400), *[distances] * 3)
     for row in range(40):
         assert (alone.ceilings(distances[row]) >= vectors @ vectors[row]).all()
         assert (shard.ceilings(vectors[row], distances[row]) >= vectors @ vectors[row]).all()
