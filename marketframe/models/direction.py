@@ -68,7 +68,9 @@ def predict_direction(bars: DataFrame, score_from: date) -> DataFrame:
     if training.isEmpty():
         probability = F.lit(0.5)
     else:
-        scored = LogisticRegression(regParam=REGULARIZATION).fit(training).transform(scored)
-        probability = vector_to_array("probability")[1]
+        model = LogisticRegression(regParam=REGULARIZATION).fit(training)
+        # A fitted model holds its session, which cannot be sent to tasks once it has observed a metric.
+        terms = (vector_to_array("features")[i] * float(w) for i, w in enumerate(model.coefficients.toArray()))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     bounded = F.greatest(F.lit(MIN_PROBABILITY), F.least(F.lit(1 - MIN_PROBABILITY), probability))
     return scored.select(*SYMBOL_KEY, "month_start", "label", bounded.alias("probability"))

@@ -10,8 +10,9 @@ from marketframe import cli
 from marketframe.operators.rules import Rule, parse_rules, validate, with_reason
 from marketframe.plans import loads
 from marketframe.plans.checks import INCOMING_RULES, check_table
+from marketframe.queries import models
 from marketframe.sources.inputs import input_path
-from tests.support import bag, frame, values, write_tables
+from tests.support import bag, data_folder, frame, values, write_tables
 
 
 def texts(spark, *given):
@@ -135,3 +136,9 @@ def test_a_price_load_passes_over_the_lines_that_fail_its_rules(store, tmp_path,
     assert values(store.bars.read(), "trade_date", "close_price") == [(date(2024, 5, 2), close)]
     rejected = values(store.table(quarantine).read(), "reason", "close_text")
     assert rejected == [("bad_number", "x"), ("integer", "2147483648"), ("no_close", None)]
+
+
+def test_a_model_can_be_applied_in_a_session_that_has_counted_rule_failures(spark):
+    validate(texts(spark, "a"), [Rule("required", ["text"])])
+    chances = values(models.direction_classifier(spark, data_folder("sf0.001")), "probability")
+    assert chances and all(0 < chance < 1 for (chance,) in chances)
