@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.parsing import blank_sql
 from marketframe.operators.feed import type_lines
+from marketframe.operators.pruning import key_filter
 from marketframe.operators.skew import first_per_key, salted_join
 from marketframe.schemas import FETCH, SYMBOL_KEY
 from marketframe.session import materialize
@@ -69,14 +70,17 @@ def misfiled_pages(pages: DataFrame, bars: DataFrame) -> DataFrame:
     """Pages of which at least half matches another symbol's stored bars, and better than their own.
 
     Lines are compared as quotes of date, close and volume. Joining all quotes to all bars would
-    pair up every page and symbol that share a common quote. Instead, pages that their own symbol
-    explains are set aside, equal pages and equal symbols are examined once, and a page only against
-    symbols that can win.
+    pair up every page and symbol that share a common quote. Instead, pages of which all other symbols
+    together hold less than half are set aside, and so are those that their own symbol explains. Equal
+    pages and equal symbols are examined once, and a page only against symbols that can win.
     """
     stored = bars.where("close_price > 0 AND volume > 0").select(*SYMBOL_KEY, *_QUOTE)
-    suspects = materialize(_suspect_pages(pages, stored))
+    contested = key_filter(materialize(_contested_pages(pages, stored)), ["page_id"])(pages)
+    page_quotes = materialize(_page_quotes(contested).distinct())
+    quoted = materialize(key_filter(page_quotes, _QUOTE)(stored).join(page_quotes, _QUOTE, "left_semi"))
+    suspects = materialize(_suspect_pages(page_quotes, quoted))
     quotes = suspects.selectExpr("content_id", "n_needed", "inline(quotes)").distinct()
-    holders = materialize(_distinct_holders(quotes, stored))
+    holders = materialize(_distinct_holders(quotes, quoted))
     matches = (
         _possible_owners(quotes, holders)
         .join(quotes, "content_id")
@@ -93,14 +97,48 @@ def misfiled_pages(pages: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _suspect_pages(pages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Pages with quotes that their own symbol lacks; another symbol must match ``n_needed``."""
+def _page_quotes(pages: DataFrame) -> DataFrame:
+    """The quote of each line that can be compared, repeats included."""
     return (
         type_lines(page_lines(pages.where("adjusted = 0")))
         .where("bad_fields = '' AND close_price > 0 AND volume > 0")
         .select("page_id", *SYMBOL_KEY, *_QUOTE)
-        .distinct()
-        .join(stored.selectExpr("*", "true AS is_own"), [*SYMBOL_KEY, *_QUOTE], "left")
+    )
+
+
+def _contested_pages(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids of the pages of whose quotes other symbols, taken together, may hold at least half.
+
+    A quote is settled by its first other holder, so common ones make no pairs. Quotes are looked up
+    by their hashes, which sort faster. Those found count once per line and the others once per hash, so a
+    collision can only keep a page that could have been left out.
+    """
+    held = stored.select(F.xxhash64(*_QUOTE), *SYMBOL_KEY).toDF("held_hash", "held_market", "held_code")
+    same_hash = F.col("held_hash") == F.col("quote_hash").outer()
+    same_market = F.col("held_market").eqNullSafe(F.col("page_market").outer())
+    same_code = F.col("held_code").eqNullSafe(F.col("page_code").outer())
+    elsewhere = held.where(same_hash & ~(same_market & same_code))
+    page = ["page_id", "page_market", "page_code"]
+    return (
+        _page_quotes(pages)
+        .select("page_id", *SYMBOL_KEY, F.xxhash64(*_QUOTE))
+        .toDF(*page, "quote_hash")
+        # One shuffle then serves both the count of repeats and the lookup.
+        .repartition("quote_hash")
+        .groupBy(*page, "quote_hash")
+        .agg(F.count("*").alias("n_lines"))
+        .withColumn("is_elsewhere", elsewhere.exists())
+        .groupBy(*page)
+        .agg(F.expr("sum(if(is_elsewhere, n_lines, 0)) >= count_if(NOT is_elsewhere) AS is_contested"))
+        .where("is_contested")
+        .select("page_id")
+    )
+
+
+def _suspect_pages(page_quotes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Pages with quotes that their own symbol lacks; another symbol must match ``n_needed``."""
+    return (
+        page_quotes.join(stored.selectExpr("*", "true AS is_own"), [*SYMBOL_KEY, *_QUOTE], "left")
         .groupBy("page_id", *SYMBOL_KEY)
         .agg(
             F.expr("int(count(*)) AS n_compared"),

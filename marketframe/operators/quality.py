@@ -57,27 +57,54 @@ def market_days(bars: DataFrame) -> DataFrame:
     return counts.selectExpr("market", "trade_date", f"2 * n_bars >= {n_active} AS is_trading")
 
 
-def history_gaps(bars: DataFrame) -> DataFrame:
-    """The maximal stretches of market trading days that are missing inside a symbol's history."""
+def history_gaps(bars: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """The maximal stretches of market trading days that are missing inside a symbol's history.
+
+    A caller that already has the ``market_days`` of these bars may give them as ``calendar``.
+    """
     in_order = "(PARTITION BY market ORDER BY trade_date)"
     trading_date = "if(is_trading, trade_date, NULL)"
-    days = market_days(bars).selectExpr(
+    days = (market_days(bars) if calendar is None else calendar).selectExpr(
         "*",
         f"int(count_if(is_trading) OVER {in_order}) AS n_through",
         f"lag({trading_date}) IGNORE NULLS OVER {in_order} AS day_before",
         f"lead({trading_date}) IGNORE NULLS OVER {in_order} AS day_after",
     )
-    is_inner = f"lag(true) OVER {BY_DATE} AND lead(true) OVER {BY_DATE}"
+    days = materialize(days)
+    ends = _run_ends(lookup_join(bars.select(*BAR_KEY), days, ["market", "trade_date"], ["code"]))
+    by_day = "(PARTITION BY market, code ORDER BY n_through, is_trading DESC)"
+    is_inner = f"lag(true) OVER {by_day} AND lead(true) OVER {by_day}"
     # A bar on a stray date splits no gap; it only matters as the first or last of its symbol.
     return (
-        lookup_join(bars.select(*BAR_KEY), materialize(days), ["market", "trade_date"], ["code"], "inner")
+        lookup_join(ends, days.drop("trade_date").distinct(), ["market", "n_through", "is_trading"], ["code"])
         .selectExpr("*", f"{is_inner} AS is_inner")
         .where("is_trading OR is_inner IS NULL")
         .selectExpr(
             *SYMBOL_KEY,
-            f"lag(day_after) OVER {BY_DATE} AS gap_start",
+            f"lag(day_after) OVER {by_day} AS gap_start",
             "day_before AS gap_end",
-            f"n_through - int(is_trading) - lag(n_through) OVER {BY_DATE} AS n_missing",
+            f"if(continues, 0, n_through - int(is_trading) - lag(n_through) OVER {by_day}) AS n_missing",
         )
         .where("n_missing > 0")
     )
+
+
+def _run_ends(bars: DataFrame) -> DataFrame:
+    """The stray bars and the ends of each unbroken run of trading days; the later end ``continues`` it.
+
+    A symbol's days, numbered by ``n_through``, are packed 64 to a bitmap before the shuffle, so the bars
+    inside a run are never moved or sorted. A run is cut where its bitmap ends.
+    """
+    return (
+        bars.groupBy(*SYMBOL_KEY, "is_trading", F.expr("n_through - n_through % 64 AS first_day"))
+        .agg(F.expr("bit_or(shiftleft(1L, n_through % 64)) AS held"))
+        .selectExpr("*", "if(is_trading, shiftleft(held, 1), 0) AS after_held")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("bit_get(held & ~(after_held & shiftrightunsigned(held, 1)), bit) = 1")
+        .selectExpr(
+            *SYMBOL_KEY,
+            "is_trading",
+            "first_day + bit AS n_through",
+            "bit_get(after_held, bit) = 1 AS continues",
+        )
+    )

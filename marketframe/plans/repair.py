@@ -5,28 +5,41 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.parsing import parse_ymd
 from marketframe.operators import catalog, feed, legacy, pages, quality
 from marketframe.operators.pruning import bar_filter
 from marketframe.operators.skew import first_per_key, last_per_key, lookup_join
 from marketframe.plans.loads import covering
 from marketframe.schemas import BAR_KEY, BAR_NUMBERS, BARS, SYMBOL_KEY
-from marketframe.session import materialize
+from marketframe.session import materialize, run_together
 from marketframe.sources.store import Store
 
 
 def best_donors(
-    symbols: DataFrame, feed_rows: DataFrame, bar_pages: DataFrame, legacy_prices: DataFrame
+    symbols: DataFrame,
+    feed_rows: DataFrame,
+    bar_pages: DataFrame,
+    legacy_prices: DataFrame,
+    needs: DataFrame | None = None,
 ) -> DataFrame:
-    """Per bar of a known symbol, the latest version with a positive close from its best ``source``."""
+    """Per bar of a known symbol, the latest version with a positive close from its best ``source``.
+
+    With the materialized ``needs`` of ``history_needs``, only for the bars that would mend a defect. Other
+    lines are then dropped by their date, before their numbers are parsed and their versions compared.
+    """
 
     def latest(lines: DataFrame, order: list[str]) -> DataFrame:
-        return last_per_key(feed.usable_lines(lines).where("close_price > 0"), BAR_KEY, order, BAR_NUMBERS)
+        # The generator keeps the date from being parsed once per condition.
+        dated = lines.select("*", F.explode(F.array(parse_ymd("date_text"))).alias("trade_date"))
+        usable = feed.usable_lines(_needed(dated, needs, order).drop("trade_date"))
+        return last_per_key(usable.where("close_price > 0"), BAR_KEY, order, BAR_NUMBERS)
 
+    dump = legacy.repair_dump(legacy_prices).where("trade_date IS NOT NULL AND close_price > 0")
     page_lines = pages.page_lines(bar_pages).withColumn("earliness", -F.col("line_no"))
     sources = {
         "feed": latest(feed_rows, feed.LINE_ORDER),
         "pages": latest(page_lines, ["received_at", "page_id", "earliness"]),
-        "legacy": legacy.repair_dump(legacy_prices).where("trade_date IS NOT NULL AND close_price > 0"),
+        "legacy": _needed(dump, needs, ["trade_date"]),
     }
     offers = (
         rows.select(*BARS.names, F.lit(name).alias("source"), F.lit(rank).alias("rank"))
@@ -36,21 +49,43 @@ def best_donors(
     return feed.of_known_symbols(best.drop("rank"), symbols)
 
 
-def history_defects(bars: DataFrame, donors: DataFrame) -> DataFrame:
-    """Each ``defect``: an unusable close, a missing trading day, or a donor older than the history."""
-    trading_days = materialize(quality.market_days(bars).where("is_trading"))
-    in_gaps = quality.history_gaps(bars).selectExpr(
+def _needed(rows: DataFrame, needs: DataFrame | None, row_id: list[str]) -> DataFrame:
+    """The rows whose symbol and date are among ``needs``, or all rows if that is None."""
+    if needs is None:
+        return rows
+    is_needed = "trade_date < first_date OR array_contains(hole_days, unix_date(trade_date))"
+    return lookup_join(rows, needs, SYMBOL_KEY, row_id).where(is_needed).select(rows.columns)
+
+
+def history_holes(bars: DataFrame) -> DataFrame:
+    """Each ``defect`` that shows in the bars alone: an unusable close or a missing trading day."""
+    calendar = materialize(quality.market_days(bars))
+    in_gaps = quality.history_gaps(bars, calendar).selectExpr(
         *SYMBOL_KEY, "explode(sequence(gap_start, gap_end)) AS trade_date"
     )
     found = {
         "bad_close": bars.where("(close_price > 0) IS NOT TRUE"),
-        "gap": lookup_join(in_gaps, trading_days, ["market", "trade_date"], ["code"]),
-        "older": donors.join(catalog.bar_coverage(bars), SYMBOL_KEY).where("trade_date < first_date"),
+        "gap": lookup_join(in_gaps, calendar.where("is_trading"), ["market", "trade_date"], ["code"]),
     }
     named = (rows.select(*BAR_KEY, F.lit(name).alias("defect")) for name, rows in found.items())
     return reduce(DataFrame.union, named)
 
 
+def history_needs(bars: DataFrame, holes: DataFrame) -> DataFrame:
+    """Per symbol with bars, the dates that want a donor: all before ``first_date``, and ``hole_days``.
+
+    These are the dates of its ``holes`` as days since 1970, so the calendar bounds their number.
+    """
+    listed = holes.groupBy(*SYMBOL_KEY).agg(F.expr("collect_set(unix_date(trade_date)) AS hole_days"))
+    return catalog.bar_coverage(bars).select(*SYMBOL_KEY, "first_date").join(listed, SYMBOL_KEY, "left")
+
+
+def history_defects(holes: DataFrame, needs: DataFrame, donors: DataFrame) -> DataFrame:
+    """Each ``defect``: one of the ``holes``, or a donor older than the history."""
+    older = donors.join(needs, SYMBOL_KEY).where("trade_date < first_date")
+    return holes.union(older.select(*BAR_KEY, F.lit("older").alias("defect")))
+
+
 def repair_history(
     store: Store, bars: DataFrame, feed_rows: DataFrame, bar_pages: DataFrame, legacy_prices: DataFrame
 ) -> DataFrame:
@@ -58,14 +93,23 @@ def repair_history(
 
     Returns every defect with its donor. A rerun with the same ``bars`` gives the same rows and tables.
     """
-    misfiled = store.publish("misfiled_pages", pages.misfiled_pages(bar_pages, bars))
+
+    def find_holes() -> tuple[DataFrame, DataFrame]:
+        holes = materialize(history_holes(bars))
+        return holes, materialize(history_needs(bars, holes))
+
+    def quarantine() -> DataFrame:
+        return store.publish("misfiled_pages", pages.misfiled_pages(bar_pages, bars))
+
+    (holes, needs), misfiled = run_together(store.spark, find_holes, quarantine)
     trusted_pages = bar_pages.join(misfiled, "page_id", "left_anti")
-    donors = materialize(best_donors(store.symbols.read(), feed_rows, trusted_pages, legacy_prices))
-    defects = history_defects(bars, donors).join(donors, BAR_KEY, "left")
+    donors = materialize(best_donors(store.symbols.read(), feed_rows, trusted_pages, legacy_prices, needs))
+    defects = history_defects(holes, needs, donors).join(donors, BAR_KEY, "left")
     defects = materialize(defects.fillna({"source": "none"}))
 
     mended = defects.where("source != 'none'")
-    changed = materialize(feed.changed_bars(mended, store.bars.read(bar_filter(mended))))
+    stored = _needed(store.bars.read(bar_filter(mended)), needs, ["trade_date"])
+    changed = materialize(feed.changed_bars(mended, stored))
     with covering(store, changed):
         store.bars.merge(changed, "is_stored")
     store.publish("refetch_list", defects.where("source = 'none'").select(*BAR_KEY, "defect"))
